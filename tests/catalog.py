@@ -1,0 +1,12 @@
+"""The jobs whose result a SQL file states, each with the name of that file."""
+
+from pathlib import Path
+
+import featuretable
+from featuretable.jobs import JOBS
+
+# Incremental jobs must end with what the batch job gives.
+_BATCH_EQUIVALENTS = {"gold_table_refresh": "gold_features", "stream_penalty_rollup": "penalty_rollup"}
+_SQL_FILES = {path.stem for path in Path(featuretable.__file__).parent.rglob("*.sql")}
+
+STATED_JOBS = {name: name for name in JOBS if name in _SQL_FILES} | _BATCH_EQUIVALENTS

@@ -21,6 +21,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
+def text_array(values: Iterable[str]) -> str:
+    """SQL for an array of strings, which may be empty."""
+    return f"CAST(array({', '.join(map(literal, values))}) AS ARRAY<STRING>)"
+
+
 def one_of(expression: str, values: Iterable[str]) -> str:
     """SQL that tests ``expression`` against a list of strings, which may be empty."""
     listed = ", ".join(literal(value) for value in sorted(values))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuretable.functions.expressions import column, literal, quoted
+from featuretable.operators.combine import listing, union_all
 
 # 2**14 registers give distinct counts with a standard error below 1%.
 _SKETCH_BITS = 14
@@ -29,23 +30,26 @@ def broken_rules(rules: Mapping[str, Column]) -> Column:
     return F.nullif(F.concat_ws(",", *(F.when(broken, rule) for rule, broken in rules.items())), F.lit(""))
 
 
-def parse_losses(df: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
-    """For each text column and its parsed form: how many cells are ``missing``, ``parsed`` and ``unreadable``.
-
-    ``top_unreadable`` is the most frequent unreadable cell, ties going to the first in sort order. Readable cells,
-    which are nearly all of them, are never grouped: their number follows from the table's row count.
-    """
-    losses = (
-        F.when(value.isNull(), F.struct(F.lit(name).alias("column_name"), column(name).alias("cell")))
+def parse_outcomes(df: DataFrame, parsed: Mapping[str, Column]) -> DataFrame:
+    """One row per cell of the given text columns, saying whether its parsed form exists and, if not, what it held."""
+    outcomes = (
+        F.struct(F.lit(name).alias("column_name"), value.isNotNull().alias("is_parsed"), column(name).alias("cell"))
         for name, value in parsed.items()
     )
-    lost = df.select(F.explode(F.array(*losses)).alias("loss")).where("loss IS NOT NULL").select("loss.*")
-    sizes = df.agg(F.count("*").alias("rows")).withColumn("column_name", F.explode(F.lit(list(parsed))))
-    counts = lost.groupBy("column_name", "cell").count().unionByName(sizes, allowMissingColumns=True)
-    return counts.groupBy("column_name").agg(
-        F.expr("coalesce(sum(count) FILTER (WHERE cell IS NULL), 0) AS missing"),
-        F.expr("max(rows) - coalesce(sum(count), 0) AS parsed"),
-        F.expr("coalesce(sum(count) FILTER (WHERE cell IS NOT NULL), 0) AS unreadable"),
+    cells = df.select(F.inline(F.array(*outcomes))).withColumn("cell", F.expr("IF(is_parsed, NULL, cell)"))
+    return union_all([cells, listing(df.sparkSession, "column_name", parsed)])
+
+
+def parse_losses(outcomes: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Per column of :func:`parse_outcomes`, how many cells are ``missing``, ``parsed`` and ``unreadable``.
+
+    ``top_unreadable`` is the most frequent unreadable cell, ties going to the first in sort order.
+    """
+    counts = outcomes.groupBy(*by, "column_name", "is_parsed", "cell").count()
+    return counts.groupBy(*by, "column_name").agg(
+        F.expr("sum(IF(NOT is_parsed AND cell IS NULL, count, 0)) AS missing"),
+        F.expr("sum(IF(is_parsed, count, 0)) AS parsed"),
+        F.expr("sum(IF(cell IS NOT NULL, count, 0)) AS unreadable"),
         F.expr("min_by(cell, struct(-count, cell)) FILTER (WHERE cell IS NOT NULL) AS top_unreadable"),
     )
 

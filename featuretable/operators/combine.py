@@ -3,12 +3,18 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuretable.functions.expressions import quoted, text_array
 from featuretable.runtime import broadcast_if_small
 
 
+def listing(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
+    """A one-column table of a few names, in order, such as the things that a report must have a row for."""
+    return spark.range(0, 1, numPartitions=1).selectExpr(f"explode({text_array(values)}) AS {quoted(name)}")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables, aligning columns by name and filling absent ones with null. Repeated rows stay."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretable.functions.expressions import column, literal, quoted
-from featuretable.operators.combine import union_all
+from featuretable.functions.expressions import column, literal, quoted, text_array
+from featuretable.operators.combine import listing, union_all
 from featuretable.runtime import LOOKUP_ROWS, collect_lookup
 
 OTHER = "Other"
@@ -53,7 +53,7 @@ def count_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def sweep_rare_cutoffs(df: DataFrame, columns: Sequence[str], cutoffs: Sequence[int]) -> DataFrame:
     """For each column and cutoff, how many levels and rows :func:`bucket_rare` would keep and pool."""
     sizes = count_levels(df, columns).groupBy("column_name", F.isnull("level").alias("is_null"), "uses").count()
-    every_column = df.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    every_column = listing(df.sparkSession, "column_name", columns)
     swept = union_all([sizes, every_column]).withColumn("min_count", F.explode(F.lit(list(cutoffs))))
     kept, bucketed = "NOT is_null AND uses >= min_count", "NOT is_null AND uses < min_count"
 
@@ -88,6 +88,9 @@ def one_hot(df: DataFrame, columns: Sequence[str], max_levels: int = LOOKUP_ROWS
 
 def to_long(wide: DataFrame, keys: Sequence[str], value_type: str) -> DataFrame:
     """One ``feature`` and ``value`` row per cell of a wide feature table, giving a schema that data cannot change."""
-    if len(wide.columns) == len(keys):
-        return wide.selectExpr(*keys, "string(NULL) AS feature", f"CAST(NULL AS {value_type}) AS value").where("false")
-    return wide.unpivot(list(keys), None, "feature", "value").withColumn("value", F.col("value").cast(value_type))
+    # Levels may differ only in case, which makes their names ambiguous, so the columns are addressed by position.
+    positions = {f"_{position}": name for position, name in enumerate(wide.columns) if name not in keys}
+    numbered = wide.toDF(*(name if name in keys else f"_{position}" for position, name in enumerate(wide.columns)))
+    values = f"CAST(array({', '.join(positions)}) AS ARRAY<{value_type}>)"
+    cells = numbered.selectExpr(*keys, f"posexplode({values}) AS (_position, value)")
+    return cells.selectExpr(*keys, f"{text_array(positions.values())}[_position] AS feature", "value")

@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretable.functions.expressions import quoted
+from featuretable.runtime import collect_lookup
+
+MAX_FOLDS = 100
 
 # With more groups than this, hashing fills the folds about as evenly as balancing them would.
 BALANCED_GROUPS = 1000
 
 
+def list_folds(df: DataFrame, fold: str) -> list:
+    """The sorted values of a fold column. Each fold costs a pass over the data, so too many are an error."""
+    return sorted(row[0] for row in collect_lookup(df.select(fold).dropna().distinct(), "folds", MAX_FOLDS))
+
+
 def assign_group_folds(df: DataFrame, group: str, output: str, folds: int = 5) -> DataFrame:
     """Add a fold number from 0 that is the same for all rows of a group, null being one group.
 

@@ -10,11 +10,11 @@ from pyspark.sql.types import NumericType
 from featuretable.functions.expressions import column, quoted
 from featuretable.operators.combine import attach_statistics
 from featuretable.operators.dedupe import keep_last
-from featuretable.operators.quantiles import largest_group, quantiles
+from featuretable.operators.quantiles import quantiles
 from featuretable.operators.rollup import drop_null_keys
 from featuretable.operators.scale import sample_deviation
 from featuretable.operators.schema import columns_of_type
-from featuretable.runtime import materialize
+from featuretable.runtime import broadcast_if_small, materialize
 
 IQR_MULTIPLIER = 1.5
 FENCES = ("lower_fence", "upper_fence")
@@ -80,8 +80,8 @@ def trim_until_stable(df: DataFrame, value: str, by: Sequence[str], multiplier:
     Returns one row per group: the ``rounds`` that removed something, ``start_count``, ``kept_count``, the last
     fences, ``kept_mean`` and ``kept_std``. A group that is stable takes no part in later passes.
     """
-    remaining = materialize(drop_null_keys(df, [*by, value]).select(*by, column(value).alias("_value")))
-    group_rows = largest_group(remaining, by)
+    values = materialize(drop_null_keys(df, [*by, value]).select(*by, column(value).alias("_value")))
+    groups, group_rows = values.groupBy(*by).count().agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
     described = [
         F.count("*").alias("kept_count"),
         F.avg("_value").alias("kept_mean"),
@@ -89,16 +89,17 @@ def trim_until_stable(df: DataFrame, value: str, by: Sequence[str], multiplier:
         F.min("_value").alias("_least"),
         F.max("_value").alias("_greatest"),
     ]
-    stable = _within_fences(F.col("_least")) & _within_fences(F.col("_greatest"))
-    history = None
+    least, greatest = F.col("_least"), F.col("_greatest")
+    # What is left of a group is always one range of its values, so its extremes stand for all earlier removals.
+    survives = F.col("_value").between(least, greatest) & _within_fences(F.col("_value"))
+    remaining, history = values, None
     for completed in count():
         fences = iqr_fences(remaining, "_value", by, multiplier, group_rows=group_rows, also=described)
         fences = fences.withColumn("rounds", F.lit(completed))
         history = materialize(fences if history is None else history.unionByName(fences))
-        unstable = history.where((F.col("rounds") == completed) & ~stable).select(*by, *FENCES)
+        unstable = history.where((F.col("rounds") == completed) & ~(_within_fences(least) & _within_fences(greatest)))
         if unstable.isEmpty():
             break
-        kept = attach_statistics(remaining, unstable, by).where(_within_fences(F.col("_value")))
-        remaining = materialize(kept.drop(*FENCES))
+        remaining = values.join(broadcast_if_small(unstable, groups), list(by)).where(survives).select(*values.columns)
     final = keep_last(history, by, ["rounds"], start_count=F.max("kept_count"))
     return final.select(*by, "rounds", "start_count", "kept_count", *FENCES, "kept_mean", "kept_std")

@@ -1,17 +1,19 @@
 """Centring and scaling numeric columns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from featuretable.functions.expressions import column, quoted
 from featuretable.functions.numbers import zscore
 from featuretable.operators.combine import attach_statistics
+from featuretable.operators.folds import list_folds
 from featuretable.operators.quantiles import medians
 from featuretable.operators.rollup import drop_null_keys
 from featuretable.operators.schema import select_available
-from featuretable.runtime import collect_lookup, materialize
+from featuretable.runtime import broadcast_if_small, materialize
 
 
 def sample_deviation(name: str) -> Column:
@@ -42,19 +44,24 @@ def zscore_by_peers(df: DataFrame, value: str, peer_groups: Mapping[str, Sequenc
     return scored
 
 
-def _scaling(values: Sequence[str]) -> Column:
-    """An aggregate ``_scaling`` with a ``[centre, divisor]`` pair per SQL expression. A constant divides by 1."""
-    pairs = (
-        f"IF(min({value}) = max({value}), array(double(min({value})), 1D), array(avg({value}), stddev_pop({value})))"
-        for value in values
+def _scaling(df: DataFrame, values: Iterable[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per group, the array ``_scaling`` with the centre and divisor of each SQL expression. A constant divides by 1.
+
+    The values are aggregated as rows, not side by side, so the generated code stays small however many there are.
+    """
+    cells = df.selectExpr(*by, f"posexplode(CAST(array({', '.join(values)}) AS ARRAY<DOUBLE>)) AS (_position, _x)")
+    learned = cells.groupBy(*by, "_position").agg(
+        F.expr("IF(min(_x) = max(_x), min(_x), avg(_x)) AS centre"),
+        F.expr("IF(min(_x) = max(_x), 1D, stddev_pop(_x)) AS divisor"),
     )
-    return F.expr(f"array({', '.join(pairs)}) AS _scaling")
+    in_order = "sort_array(collect_list(struct(_position, array(centre, divisor) AS pair)))"
+    return learned.groupBy(*by).agg(F.expr(f"{in_order}.pair AS _scaling"))
 
 
 def _scaled(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
     return df.withColumns(
         {
-            name: F.expr(f"try_divide({value} - _scaling[{position}][0], _scaling[{position}][1])")
+            name: F.expr(f"try_divide({value} - get(_scaling, {position})[0], get(_scaling, {position})[1])")
             for position, (name, value) in enumerate(values.items())
         }
     )
@@ -62,11 +69,8 @@ def _scaled(df: DataFrame, values: Mapping[str, str]) -> DataFrame:
 
 def standard_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each column mean 0 and population deviation 1. A constant column becomes 0; nulls stay null."""
-    if not columns:
-        return df
     values = {name: quoted(name) for name in columns}
-    attached = attach_statistics(df, df.agg(_scaling(list(values.values()))))
-    return _scaled(attached, values).drop("_scaling")
+    return _scaled(attach_statistics(df, _scaling(df, values.values())), values).drop("_scaling")
 
 
 def scale_out_of_fold(df: DataFrame, columns: Sequence[str], fold: str) -> DataFrame:
@@ -74,14 +78,14 @@ def scale_out_of_fold(df: DataFrame, columns: Sequence[str], fold: str) -> DataF
 
     ``fold`` must not be null. A column without any value in the other folds gives null.
     """
-    folds = [row[0] for row in collect_lookup(df.select(fold).distinct(), "folds", max_rows=100)]
-    other_folds = F.array_remove(F.lit(folds).cast(f"array<{df.schema[fold].dataType.simpleString()}>"), F.col(fold))
+    folds = list_folds(df, fold)
+    other_folds = F.array_remove(F.lit(folds).cast(ArrayType(df.schema[fold].dataType)), F.col(fold))
     training = df.select(F.explode(other_folds).alias(fold), *map(quoted, columns))
 
     values = {name: f"coalesce({quoted(name)}, _medians[{position}])" for position, name in enumerate(columns)}
-    fills = F.broadcast(materialize(medians(training, columns, [fold], group_rows=df.count())))
-    scaling = training.join(fills, fold).groupBy(fold).agg(_scaling(list(values.values())))
-    attached = df.join(F.broadcast(scaling.join(fills, fold)), fold, "left")
+    fills = materialize(medians(training, columns, [fold], group_rows=df.count()))
+    scaling = _scaling(training.join(broadcast_if_small(fills, len(folds)), fold), values.values(), [fold])
+    attached = df.join(broadcast_if_small(scaling.join(fills, fold), len(folds)), fold, "left")
     return select_available(_scaled(attached, values), df.columns)
 
 

@@ -10,7 +10,7 @@ from featuretable.functions.headers import Role, exact_role, matched_names, reso
 from featuretable.functions.numbers import parse_number
 from featuretable.operators.clean import DATE_LIKE_NAMES
 from featuretable.operators.rollup import roll_up, sum_or_zero
-from featuretable.plans.facility_key import with_ccn
+from featuretable.plans.facility_key import keyed
 from featuretable.plans.layouts import COUNT_NAMES, HEALTH_DATE_NAMES, KEY_ROLE, LAYOUTS
 from featuretable.plans.roster.cleaning import FREE_TEXT, SPINE
 from featuretable.sources.archive import read_cells, read_records, usable
@@ -52,7 +52,7 @@ def count_totals(files: DataFrame) -> DataFrame:
     """Per key and name of a count-like column in the survey summary files, the ``total`` of its readable cells."""
     key = resolved_roles("column_names", [KEY_ROLE])[KEY_ROLE.name]
     counts = F.array_except(matched_names("column_names", COUNT_NAMES), F.array(key))
-    cells = with_ccn(read_cells(of_extract(files, "survey_summary"), counts, [KEY_ROLE]))
+    cells = keyed(read_cells(of_extract(files, "survey_summary"), counts, [KEY_ROLE]))
     return roll_up(cells.withColumn("total", parse_number("cell")), ["ccn", "column_name"], {"total": sum_or_zero})
 
 

@@ -16,7 +16,6 @@ from featuretable.plans.archive.extracts import (
 from featuretable.plans.events.citations import severity_totals
 from featuretable.plans.events.penalties import penalty_totals
 from featuretable.plans.events.surveys import last_surveys, with_recency
-from featuretable.plans.facility_key import with_ccn
 from featuretable.plans.gold.queries import load_settings
 from featuretable.plans.gold.run import SURVEY_TOTALS_OUTPUT, publish_gold
 from featuretable.plans.layouts import MEASURE_ROLES
@@ -96,7 +95,7 @@ def survey_totals_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def measures_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the records of all measure files as one long table, unsigned and with nothing dropped."""
     records = read_records(of_extract(_load_files(spark, data_dir), *MEASURE_SOURCES), MEASURE_ROLES)
-    return typed_measures(with_ccn(records.withColumnRenamed("kind", "source")), ["file_id", "record_no", "source"])
+    return typed_measures(records.withColumnRenamed("kind", "source"), ["file_id", "record_no", "source"])
 
 
 def gold_table_from_files(

@@ -11,7 +11,7 @@ from featuretable.functions.expressions import evaluated_once
 from featuretable.functions.numbers import rate_per_exposure
 from featuretable.operators.impute import UNKNOWN
 from featuretable.operators.rollup import roll_up, within_lookback
-from featuretable.plans.facility_key import with_ccn
+from featuretable.plans.facility_key import keyed, with_ccn
 from featuretable.plans.roster.cleaning import BEDS, attach_state
 
 # Weight of each scope and severity grade: it doubles with every level of harm.
@@ -28,10 +28,9 @@ SEVERITY_TOTALS = {SEVERITY_SUM: F.sum}
 
 
 def weighted_citations(extract: DataFrame) -> DataFrame:
-    """Every citation with ``ccn``, its parsed ``survey_date``, ``severity_letter`` and ``severity_weight``."""
+    """Every citation with its parsed ``survey_date``, ``severity_letter`` and ``severity_weight``."""
     return (
-        with_ccn(extract)
-        .withColumn("survey_date", evaluated_once(parse_date("survey_date")))
+        extract.withColumn("survey_date", evaluated_once(parse_date("survey_date")))
         .withColumn("severity_letter", first_letter("scope_severity_code", GRADE_WEIGHTS))
         .withColumn("severity_weight", code_weight("severity_letter", GRADE_WEIGHTS))
     )
@@ -45,7 +44,8 @@ def severity_shares(extract: DataFrame) -> DataFrame:
 def severity_totals(extract: DataFrame, as_of: date, window_months: int) -> DataFrame:
     """Per key with a citation in the window: ``citation_count`` and the sum of the weights."""
     recent = within_lookback(severity_shares(extract), "survey_date", as_of, window_months)
-    return roll_up(recent.withColumn("citation_count", F.lit(1)), ["ccn"], {"citation_count": F.sum, **SEVERITY_TOTALS})
+    counted = keyed(recent).withColumn("citation_count", F.lit(1))
+    return roll_up(counted, ["ccn"], {"citation_count": F.sum, **SEVERITY_TOTALS})
 
 
 def with_severity_rate(totals: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def with_severity_rate(totals: DataFrame) -> DataFrame:
 
 def monthly_severity(extract: DataFrame, roster: DataFrame) -> DataFrame:
     """Per state and survey month: the dated citations, the sum of their weights and how many have the top weight."""
-    citations = attach_state(weighted_citations(extract).where("survey_date IS NOT NULL"), roster)
+    citations = attach_state(with_ccn(weighted_citations(extract).where("survey_date IS NOT NULL")), roster)
     return citations.groupBy(
         F.coalesce("state", F.lit(UNKNOWN)).alias("state"),
         F.trunc(F.col("survey_date").cast("date"), "month").alias("survey_month"),

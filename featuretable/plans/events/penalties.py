@@ -10,14 +10,14 @@ from featuretable.functions.dates import parse_date
 from featuretable.functions.expressions import evaluated_once
 from featuretable.functions.numbers import parse_number
 from featuretable.operators.rollup import roll_up, sum_or_zero, within_lookback
-from featuretable.plans.facility_key import with_ccn
+from featuretable.plans.facility_key import keyed
 
 PENALTY_TOTALS = {"penalty_events_36mo": F.sum, "total_fines_usd_36mo": sum_or_zero, "had_any_payment_denial": F.max}
 
 
 def typed_penalties(extract: DataFrame) -> DataFrame:
-    """Every penalty with ``ccn``, its parsed ``issued_date`` and ``fine_amount``, and ``is_denial``."""
-    dated = with_ccn(extract).withColumn("issued_date", evaluated_once(parse_date("issued_date")))
+    """Every penalty with its parsed ``issued_date`` and ``fine_amount``, and ``is_denial``."""
+    dated = extract.withColumn("issued_date", evaluated_once(parse_date("issued_date")))
     return dated.withColumns({"fine_amount": parse_number("fine_amount"), "is_denial": parse_flag("payment_denial")})
 
 
@@ -31,4 +31,4 @@ def penalty_shares(extract: DataFrame) -> DataFrame:
 def penalty_totals(extract: DataFrame, as_of: date, window_months: int) -> DataFrame:
     """Per key with a penalty in the window: how many, the sum of the fines and whether any denied payment."""
     recent = within_lookback(penalty_shares(extract), "issued_date", as_of, window_months)
-    return roll_up(recent, ["ccn"], PENALTY_TOTALS)
+    return roll_up(keyed(recent), ["ccn"], PENALTY_TOTALS)

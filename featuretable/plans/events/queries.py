@@ -19,6 +19,7 @@ from featuretable.plans.events.incentives import first_multipliers
 from featuretable.plans.events.penalties import penalty_totals, typed_penalties
 from featuretable.plans.events.scenarios import features_by_snapshot, features_by_window
 from featuretable.plans.events.surveys import last_surveys, survey_totals, with_recency
+from featuretable.plans.facility_key import with_ccn
 from featuretable.plans.roster.cleaning import BEDS, attach_state
 from featuretable.plans.roster.queries import load_facilities
 from featuretable.plans.settings import RELEASE_DATE, WINDOW_MONTHS
@@ -32,7 +33,7 @@ def recent_penalties(
 ) -> DataFrame:
     """List the typed penalties inside the look-back window, to trace a facility's penalty features to their rows."""
     penalties = typed_penalties(TableFolder(spark, data_dir).extract("penalties"))
-    return within_lookback(penalties, "issued_date", as_of, window_months).select(
+    return with_ccn(within_lookback(penalties, "issued_date", as_of, window_months)).select(
         "row_no", "ccn", "issued_date", "fine_amount", "is_denial", days_since("issued_date", as_of).alias("days_ago")
     )
 
@@ -56,7 +57,7 @@ def recent_weighted_citations(
     """List the citations inside the look-back window with their grade, its weight and the facility's state."""
     tables = TableFolder(spark, data_dir)
     recent = within_lookback(weighted_citations(tables.extract("health_citations")), "survey_date", as_of, window_months)
-    return attach_state(recent, load_facilities(tables, ["state"])).select(
+    return attach_state(with_ccn(recent), load_facilities(tables, ["state"])).select(
         "row_no", "ccn", "state", "survey_date", "severity_letter", "severity_weight"
     )
 

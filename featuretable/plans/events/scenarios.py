@@ -19,7 +19,7 @@ from featuretable.plans.events.citations import (
 )
 from featuretable.plans.events.penalties import PENALTY_TOTALS, penalty_shares
 from featuretable.plans.events.surveys import DAYS_SINCE_SURVEY, SURVEY_DATE_TOTALS, health_surveys, with_recency
-from featuretable.plans.facility_key import with_ccn
+from featuretable.plans.facility_key import keyed
 from featuretable.plans.roster.cleaning import BEDS, facilities
 
 
@@ -31,7 +31,8 @@ def features_by_window(extracts: Mapping[str, DataFrame], as_of: date, windows:
         return {months: is_recent(date_column, as_of, months) for months in windows}
 
     spine = facilities(extracts["provider_info"], [BEDS]).withColumn(label, F.explode(F.lit(sorted(set(windows)))))
-    penalties, citations = penalty_shares(extracts["penalties"]), severity_shares(extracts["health_citations"])
+    penalties = penalty_shares(keyed(extracts["penalties"]))
+    citations = severity_shares(keyed(extracts["health_citations"]))
     parts = [
         roll_up_scenarios(penalties, ["ccn"], PENALTY_TOTALS, label, recent("issued_date")),
         roll_up_scenarios(citations, ["ccn"], SEVERITY_TOTALS, label, recent("survey_date")),
@@ -51,14 +52,16 @@ def features_by_snapshot(extracts: Mapping[str, DataFrame], snapshots: Sequence[
     def seen_and_recent(date_column: str) -> dict[date, Column]:
         return {day: seen[day] & is_recent(date_column, day, window_months) for day in snapshots}
 
-    listings = with_ccn(extracts["provider_info"]).withColumn("listing", F.struct("row_no", BEDS))
+    listings = keyed(extracts["provider_info"]).withColumn("listing", F.struct("row_no", BEDS))
     first_seen = roll_up_scenarios(listings, ["ccn"], {"listing": F.min}, label, seen)
     spine = parse_numbers(first_seen.select("ccn", label, f"listing.{BEDS}"), [BEDS])
-    penalties, citations = penalty_shares(extracts["penalties"]), severity_shares(extracts["health_citations"])
+    penalties = penalty_shares(keyed(extracts["penalties"]))
+    citations = severity_shares(keyed(extracts["health_citations"]))
+    surveys = health_surveys(keyed(extracts["survey_dates"]))
     parts = [
         roll_up_scenarios(penalties, ["ccn"], PENALTY_TOTALS, label, seen_and_recent("issued_date")),
         roll_up_scenarios(citations, ["ccn"], SEVERITY_TOTALS, label, seen_and_recent("survey_date")),
-        roll_up_scenarios(health_surveys(extracts["survey_dates"]), ["ccn"], SURVEY_DATE_TOTALS, label, seen),
+        roll_up_scenarios(surveys, ["ccn"], SURVEY_DATE_TOTALS, label, seen),
     ]
     features = with_recency(with_severity_rate(assemble_wide(spine, parts, ["ccn", label])), F.col(label))
     return features.select(label, "ccn", *PENALTY_TOTALS, SEVERITY_RATE, DAYS_SINCE_SURVEY)

@@ -10,7 +10,7 @@ from featuretable.functions.dates import days_since, latest_date, parse_date
 from featuretable.functions.headers import match_names
 from featuretable.operators.clean import parse_numbers
 from featuretable.operators.rollup import roll_up, sum_or_zero
-from featuretable.plans.facility_key import with_ccn
+from featuretable.plans.facility_key import keyed
 from featuretable.plans.layouts import COUNT_NAMES, HEALTH_DATE_NAMES
 
 LAST_SURVEY = "last_health_survey_date"
@@ -19,14 +19,14 @@ SURVEY_DATE_TOTALS = {LAST_SURVEY: F.max}
 
 
 def health_surveys(extract: DataFrame) -> DataFrame:
-    """Every row with ``ccn`` and the latest date in whichever health survey columns the extract has."""
+    """Every row with the latest date in whichever health survey columns the extract has."""
     dates = [parse_date(name) for name in match_names(extract.columns, HEALTH_DATE_NAMES)]
-    return with_ccn(extract).withColumn(LAST_SURVEY, latest_date(dates))
+    return extract.withColumn(LAST_SURVEY, latest_date(dates))
 
 
 def last_surveys(extract: DataFrame) -> DataFrame:
     """Per key, the date of its last health survey; null if none of its rows has one."""
-    return roll_up(health_surveys(extract), ["ccn"], SURVEY_DATE_TOTALS)
+    return roll_up(health_surveys(keyed(extract)), ["ccn"], SURVEY_DATE_TOTALS)
 
 
 def with_recency(surveys: DataFrame, as_of: date | Column) -> DataFrame:
@@ -37,4 +37,4 @@ def with_recency(surveys: DataFrame, as_of: date | Column) -> DataFrame:
 def survey_totals(extract: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Per key, the sum of each given column, by default of those with a count-like name. Unreadable cells add 0."""
     columns = match_names(extract.columns, COUNT_NAMES) if columns is None else columns
-    return roll_up(parse_numbers(with_ccn(extract), columns), ["ccn"], dict.fromkeys(columns, sum_or_zero))
+    return roll_up(parse_numbers(keyed(extract), columns), ["ccn"], dict.fromkeys(columns, sum_or_zero))

@@ -8,8 +8,13 @@ from featuretable.functions.keys import normalize_key
 
 
 def with_ccn(extract: DataFrame) -> DataFrame:
-    """Add ``ccn``, derived from the key as it was typed."""
-    return extract.withColumn("ccn", evaluated_once(normalize_key("provider_number")))
+    """Add ``ccn``, derived from the key as it was typed; null if that has no digits."""
+    return extract.withColumn("ccn", normalize_key("provider_number"))
+
+
+def keyed(extract: DataFrame) -> DataFrame:
+    """Add ``ccn`` and keep the rows that have one."""
+    return extract.withColumn("ccn", evaluated_once(normalize_key("provider_number"))).where("ccn IS NOT NULL")
 
 
 def look_up_by_ccn(rows: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from featuretable.plans.events.incentives import MULTIPLIER
 from featuretable.plans.events.penalties import PENALTY_TOTALS
 from featuretable.plans.events.surveys import DAYS_SINCE_SURVEY, LAST_SURVEY, with_recency
 from featuretable.plans.gold.summaries import Tables, summarize
+from featuretable.plans.layouts import LAYOUTS
 from featuretable.plans.measures.panel import SERIES, signed
 from featuretable.plans.measures.scores import (
     PEER_GROUP,
@@ -30,6 +31,13 @@ class MissingRosterError(ValueError):
     """Raised when a run has no roster, without which there are no facilities to describe."""
 
 
+def require_roster(extracts: Tables) -> None:
+    """Fail before any work is done if the roster is absent."""
+    if "provider_info" not in extracts:
+        file_name = LAYOUTS["provider_info"].file_name
+        raise MissingRosterError(f"The provider roster (provider_info, published as {file_name}) is required.")
+
+
 def _quality_scores(summaries: Tables, benchmarks: DataFrame | None, settings: Settings) -> DataFrame:
     latest = signed(summaries["measures"].select(*SERIES, "value"), settings.lower_is_better)
     located = attach_state(latest, summaries["roster"])
@@ -40,8 +48,6 @@ def _quality_scores(summaries: Tables, benchmarks: DataFrame | None, settings: S
 
 def domain_features(summaries: Tables, benchmarks: DataFrame | None, settings: Settings) -> dict[str, DataFrame]:
     """Turn each summary into its features per key. Measures are scored against benchmarks if given, else peers."""
-    if "roster" not in summaries:
-        raise MissingRosterError("Gold needs the provider roster (provider_info); only the other extracts are optional.")
     features = dict(summaries)
     if "surveys" in summaries:
         features["surveys"] = with_recency(summaries["surveys"], settings.as_of)
@@ -72,6 +78,7 @@ def complete(assembled: DataFrame, settings: Settings) -> DataFrame:
 
 def assemble_extracts(extracts: Tables, settings: Settings) -> DataFrame:
     """The observed features of each facility, from conformed text extracts keyed by name."""
+    require_roster(extracts)
     return assemble(domain_features(summarize(extracts, settings), extracts.get("state_us_averages"), settings))
 
 

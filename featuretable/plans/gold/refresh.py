@@ -9,7 +9,7 @@ import json
 
 from pyspark.sql import DataFrame
 
-from featuretable.plans.gold.features import assemble, complete, domain_features
+from featuretable.plans.gold.features import assemble, complete, domain_features, require_roster
 from featuretable.plans.gold.run import GOLD
 from featuretable.plans.gold.summaries import DOMAINS, Tables, merge_summaries, summarize
 from featuretable.plans.settings import Settings
@@ -45,6 +45,8 @@ def refresh_gold(store: VersionedFolder, delivery: str, extracts: Tables, settin
     """
     if store.includes(delivery):
         return store.read(GOLD)
+    if store.current() is None:
+        require_roster(extracts)
     spark = store.spark
     merged = merge_summaries(_stored_tables(store, settings), summarize(extracts, settings))
     if _BENCHMARKS in extracts:

@@ -1,20 +1,21 @@
 """A whole run: from a folder of CSV extracts to published domain tables, Gold, a manifest and a report."""
 
 from collections.abc import Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretable.operators.combine import union_all
+from featuretable.operators.combine import listing, union_all
 from featuretable.operators.schema import conform
 from featuretable.plans.events.surveys import survey_totals
-from featuretable.plans.gold.features import MissingRosterError, assemble, complete, domain_features
+from featuretable.plans.gold.features import assemble, complete, domain_features, require_roster
 from featuretable.plans.gold.summaries import Tables, summarize
 from featuretable.plans.layouts import LAYOUTS
 from featuretable.plans.measures.panel import MEASURE_SOURCES, measure_rows, signed, typed_measures
 from featuretable.plans.settings import Settings
-from featuretable.runtime import map_concurrently, materialize
+from featuretable.runtime import job_pool, map_concurrently, materialize
 from featuretable.sources.csv_files import align_row_orders, read_csv, read_csv_text, write_csv
 from featuretable.sources.directions import read_lower_is_better
 from featuretable.sources.filesystem import exists, join_path, write_text
@@ -58,9 +59,8 @@ class GoldRun:
             for name in sorted(self.written)
         )
         counts = keys.groupBy("output").agg(F.count("*").alias("records"), F.count_distinct("ccn").alias("keys"))
-        outputs = spark.range(0, 1, numPartitions=1).select(F.explode(F.lit(list(self.tables))).alias("output"))
         keyed = [name for name, table in self.tables.items() if "ccn" in table.columns]
-        return outputs.join(counts, "output", "left").select(
+        return listing(spark, "output", self.tables).join(counts, "output", "left").select(
             "output",
             F.col("output").isin(*self.written).alias("written"),
             F.zeroifnull("records").alias("row_count"),
@@ -70,16 +70,16 @@ class GoldRun:
 
 def manifest(gold: DataFrame) -> DataFrame:
     """One ``feature`` row per column of Gold, in order, since the columns depend on which inputs a run had."""
-    return gold.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(gold.columns)).alias("feature"))
+    return listing(gold.sparkSession, "feature", gold.columns)
 
 
-def _report(roster: DataFrame, gold: DataFrame, written: frozenset[str], settings: Settings) -> str:
+def _report(roster: DataFrame, gold: DataFrame, settings: Settings) -> str:
     lines = [
         "Gold feature table run",
         f"As of {settings.as_of}, window {settings.window_months} months, rare-level cutoff {settings.rare_cutoff}",
         f"Roster rows: {roster.count()}",
         f"Distinct Gold keys: {gold.agg(F.count_distinct('ccn')).first()[0]}",
-        f"Tables written: {', '.join(sorted(written))}",
+        f"Gold columns: {len(gold.columns)}",
     ]
     return "\n".join(lines) + "\n"
 
@@ -95,6 +95,13 @@ def _detail_tables(extracts: Tables, settings: Settings) -> dict[str, DataFrame]
     return tables
 
 
+def _write_output(name: str, table: DataFrame, folder: str) -> bool:
+    if name not in (GOLD, MANIFEST) and table.isEmpty():
+        return False
+    write_csv(table, join_path(folder, name))
+    return True
+
+
 def publish_gold(
     spark: SparkSession, extracts: Tables, output_dir: str | None, settings: Settings, also: Tables | None = None
 ) -> GoldRun:
@@ -103,29 +110,29 @@ def publish_gold(
     Domain tables without rows, and such tables in ``also``, are skipped. The outputs replace those of earlier runs
     in one step, as the current version of ``output_dir``; a run that stops leaves the earlier ones current.
     """
-    pending = summarize(extracts, settings, whole_roster=True)
-    summaries = map_concurrently(spark, lambda domain: materialize(pending[domain]), pending)
-    features = domain_features(summaries, extracts.get("state_us_averages"), settings)
-    if "measures" in features:
-        features["measures"] = materialize(features["measures"])
-    tables = {DOMAIN_OUTPUTS[domain]: table for domain, table in features.items()}
-    tables |= {**_detail_tables(extracts, settings), **(also or {})}
-
-    with VersionedFolder(spark, output_dir).publish() as folder:
-
-        def write(name: str) -> DataFrame | None:
-            table = materialize(complete(assemble(features), settings)) if name == GOLD else tables[name]
-            if name != GOLD and table.isEmpty():
-                return None
-            write_csv(table, join_path(folder, name))
-            return table
-
-        results = map_concurrently(spark, write, [GOLD, *tables])
-        gold = results[GOLD]
-        tables |= {GOLD: gold, MANIFEST: manifest(gold)}
-        write_csv(tables[MANIFEST], join_path(folder, MANIFEST))
-        written = frozenset(name for name, table in results.items() if table is not None) | {MANIFEST}
-        write_text(spark, join_path(folder, REPORT), _report(features["roster"], gold, written, settings))
+    require_roster(extracts)
+    tables: dict[str, DataFrame] = {}
+    writes: dict[str, Future[bool]] = {}
+    with VersionedFolder(spark, output_dir).publish() as folder, job_pool(spark) as submit:
+
+        def start_writing(outputs: Tables) -> None:
+            tables.update(outputs)
+            writes.update({name: submit(_write_output, name, table, folder) for name, table in outputs.items()})
+
+        pending = summarize(extracts, settings, whole_roster=True)
+        running = {domain: submit(materialize, summary) for domain, summary in pending.items()}
+        start_writing({**_detail_tables(extracts, settings), **(also or {})})
+        summaries = {domain: summary.result() for domain, summary in running.items()}
+
+        features = domain_features(summaries, extracts.get("state_us_averages"), settings)
+        if "measures" in features:
+            features["measures"] = materialize(features["measures"])
+        start_writing({DOMAIN_OUTPUTS[domain]: table for domain, table in features.items()})
+
+        gold = materialize(complete(assemble(features), settings))
+        start_writing({GOLD: gold, MANIFEST: manifest(gold)})
+        write_text(spark, join_path(folder, REPORT), _report(features["roster"], gold, settings))
+        written = frozenset(name for name, write in writes.items() if write.result())
     return GoldRun(folder, tables, written)
 
 
@@ -173,7 +180,4 @@ def run_gold(
     settings = settings or Settings()
     if direction_file:
         settings = replace(settings, lower_is_better=read_lower_is_better(spark, direction_file))
-    extracts = read_extracts(spark, input_dir, **reading)
-    if "provider_info" not in extracts:
-        raise MissingRosterError(f"{input_dir} has no provider roster, by default {LAYOUTS['provider_info'].file_name}.")
-    return publish_gold(spark, extracts, output_dir, settings)
+    return publish_gold(spark, read_extracts(spark, input_dir, **reading), output_dir, settings)

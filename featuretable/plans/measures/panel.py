@@ -10,8 +10,7 @@ from featuretable.functions.numbers import negate_where, parse_number
 from featuretable.operators.clean import parse_dates
 from featuretable.operators.combine import stack_sources
 from featuretable.operators.dedupe import keep_last
-from featuretable.operators.rollup import drop_null_keys
-from featuretable.plans.facility_key import with_ccn
+from featuretable.plans.facility_key import keyed, with_ccn
 
 # The measure extracts and the source label of their rows.
 MEASURE_SOURCES = {"qm_claims": "claims", "qm_mds": "mds"}
@@ -24,9 +23,14 @@ LATEST_ORDER = ("period_end", *LISTING_ORDER)
 
 
 def measure_rows(extracts: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of whichever measure extracts are given, still as text, with ``source`` and ``ccn``."""
+    """The rows of whichever measure extracts are given, still as text, with their ``source``."""
     sources = {source: extracts[name] for name, source in MEASURE_SOURCES.items() if name in extracts}
-    return with_ccn(stack_sources(sources, "source"))
+    return stack_sources(sources, "source")
+
+
+def series_rows(rows: DataFrame) -> DataFrame:
+    """Add ``ccn`` and keep the rows that have both a key and a measure."""
+    return keyed(rows.where("measure_id IS NOT NULL"))
 
 
 def with_value(rows: DataFrame) -> DataFrame:
@@ -41,7 +45,7 @@ def with_period_end(rows: DataFrame) -> DataFrame:
 
 def typed_measures(rows: DataFrame, identifiers: Sequence[str] = LISTING_ORDER) -> DataFrame:
     """Every row with its value and period parsed, led by the columns that identify it."""
-    typed = parse_dates(with_value(rows), ["period_start", "period_end"])
+    typed = parse_dates(with_value(with_ccn(rows)), ["period_start", "period_end"])
     return typed.select(*identifiers, *SERIES, "value", "period_start", "period_end")
 
 
@@ -57,7 +61,7 @@ def latest_rows(rows: DataFrame, carry: Sequence[str] = (), **totals: Column) ->
     Only the period is parsed for every row; the value is parsed for the winners. ``carry`` names further columns to
     keep from the winner, and ``totals`` are aggregates over all rows of the pair.
     """
-    candidates = drop_null_keys(rows, SERIES).select(
+    candidates = series_rows(rows).select(
         *SERIES, "measure_value", *carry, parse_date("period_end").alias("period_end"), *LISTING_ORDER
     )
     latest = with_value(keep_last(candidates, SERIES, LATEST_ORDER, **totals))
@@ -66,4 +70,5 @@ def latest_rows(rows: DataFrame, carry: Sequence[str] = (), **totals: Column) ->
 
 def last_listed_rows(rows: DataFrame) -> DataFrame:
     """Per key and measure, the row listed last: the rule for files without periods. Null keys form groups too."""
-    return with_value(keep_last(rows.select(*LISTING_ORDER, *SERIES, "measure_value"), SERIES, LISTING_ORDER))
+    candidates = with_ccn(rows).select(*LISTING_ORDER, *SERIES, "measure_value")
+    return with_value(keep_last(candidates, SERIES, LISTING_ORDER))

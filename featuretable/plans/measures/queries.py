@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretable.functions.dates import quarter_ends
-from featuretable.functions.expressions import evaluated_once, is_listed, literal
+from featuretable.functions.expressions import evaluated_once, is_listed, text_array
 from featuretable.functions.numbers import clip, parse_number
 from featuretable.operators.clean import parse_dates
 from featuretable.operators.correlate import correlations
 from featuretable.operators.outliers import FENCES, find_outliers, iqr_fences, trim_until_stable
 from featuretable.operators.quantiles import largest_group
+from featuretable.plans.facility_key import with_ccn
 from featuretable.plans.measures.panel import (
     LISTING_ORDER,
     MEASURE_SOURCES,
@@ -32,7 +33,7 @@ from featuretable.plans.measures.scores import (
     peer_zscores,
     typed_benchmarks,
 )
-from featuretable.plans.measures.store import LATEST_TABLE, merge_delivery
+from featuretable.plans.measures.store import LATEST_TABLE, merge_delivery, summarize_delivery
 from featuretable.plans.roster.cleaning import attach_state
 from featuretable.plans.roster.queries import load_facilities
 from featuretable.plans.settings import RELEASE_DATE
@@ -87,7 +88,7 @@ def latest_measures_upsert(
     tables, store = TableFolder(spark, data_dir), VersionedFolder(spark, output_dir)
     rows, lower_is_better = load_measure_rows(tables), tables.measure_ids("lower_is_better")
     for delivery, period in delivery_periods(delivery_dates).items():
-        merge_delivery(store, delivery, received_between(rows, *period), lower_is_better)
+        merge_delivery(store, delivery, summarize_delivery(received_between(rows, *period), lower_is_better))
     return store.read(LATEST_TABLE)
 
 
@@ -140,7 +141,7 @@ def clip_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     rows = load_measure_rows(tables).where(is_listed("measure_id", tables.measure_ids("unit = 'proportion'")))
     value, confirmed = F.col("value"), is_listed("measure_id", tables.measure_ids("bounds_confirmed"))
-    return with_value(rows).select(
+    return with_value(with_ccn(rows)).select(
         *LISTING_ORDER,
         *SERIES,
         value,
@@ -154,7 +155,7 @@ def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = load_measure_rows(TableFolder(spark, data_dir))
     group_rows = largest_group(rows, ["measure_id"])
     outliers = find_outliers(_readable_values(rows), "value", ["measure_id"], group_rows=group_rows)
-    return outliers.select(*LISTING_ORDER, *SERIES, "value", *FENCES)
+    return with_ccn(outliers).select(*LISTING_ORDER, *SERIES, "value", *FENCES)
 
 
 def approx_measure_fences(spark: SparkSession, data_dir: str, accuracy: int = 2000) -> DataFrame:
@@ -175,13 +176,13 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = load_measure_rows(tables).where(is_listed("measure_id", measures))
     latest = signed(latest_rows(rows), tables.measure_ids("lower_is_better"))
     # Ids may differ only in case, which column names cannot, so the columns are named by position.
-    ids, positions = f"array({', '.join(map(literal, measures))})", [str(i + 1) for i in range(len(measures))]
+    ids, positions = text_array(measures), [str(i + 1) for i in range(len(measures))]
     numbered = latest.withColumn("position", F.expr(f"string(array_position({ids}, measure_id))"))
     wide = numbered.groupBy("ccn").pivot("position", positions).agg(F.max("value"))
     pairs = correlations(wide, positions).where("int(feature_a) < int(feature_b) AND pair_count > 0")
     return pairs.selectExpr(
-        f"string(element_at({ids}, int(feature_a))) AS measure_a",
-        f"string(element_at({ids}, int(feature_b))) AS measure_b",
+        f"element_at({ids}, int(feature_a)) AS measure_a",
+        f"element_at({ids}, int(feature_b)) AS measure_b",
         "pair_count",
         "correlation",
     )

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 from featuretable.functions.dates import midnight
 from featuretable.functions.numbers import zscore
 from featuretable.operators.clean import parse_numbers
-from featuretable.operators.combine import attach_statistics
 from featuretable.operators.dedupe import keep_first, keep_last
 from featuretable.operators.rollup import drop_null_keys
 from featuretable.operators.scale import group_moments, zscore_by_peers
 from featuretable.plans.layouts import BENCHMARK_STATISTICS
-from featuretable.plans.measures.panel import LATEST_ORDER, SERIES, signed, with_period_end, with_value
+from featuretable.plans.measures.panel import LATEST_ORDER, SERIES, series_rows, signed, with_period_end, with_value
 from featuretable.runtime import materialize
 
 PEER_GROUP = ("state", "measure_id")
@@ -39,7 +38,7 @@ def typed_benchmarks(extract: DataFrame, lower_is_better: Collection[str]) -> Da
 
 def benchmark_zscores(measures: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """Add both z-scores from the row of :func:`typed_benchmarks` for the state and measure, and ``has_benchmark``."""
-    matched = attach_statistics(measures, benchmarks.withColumn("_matched", F.lit(True)), PEER_GROUP)
+    matched = measures.join(benchmarks.withColumn("_matched", F.lit(True)), list(PEER_GROUP), "left")
     return matched.select(
         *measures.columns,
         zscore(F.col("value"), F.col("state_mean"), F.col("state_std")).alias("qm_z_state"),
@@ -72,7 +71,7 @@ def latest_rows_on(rows: DataFrame, days: Sequence[date], label: str) -> DataFra
     forward until the next winner takes over, so the full history is neither copied nor sorted per day.
     """
     days = sorted(set(days))
-    dated = with_period_end(drop_null_keys(rows, SERIES))
+    dated = with_period_end(series_rows(rows))
     ended = (F.when(F.col("period_end") < midnight(day + timedelta(days=1)), i) for i, day in enumerate(days))
     candidates = dated.select(*SERIES, F.coalesce(*ended).alias("_from"), *LATEST_ORDER, "measure_value")
     winners = with_value(keep_last(candidates.where("_from IS NOT NULL"), [*SERIES, "_from"], LATEST_ORDER))

@@ -13,17 +13,21 @@ from featuretable.sources.versions import VersionedFolder
 LATEST_TABLE = "latest_measures"
 
 
-def merge_delivery(store: VersionedFolder, delivery: str, rows: DataFrame, lower_is_better: Collection[str]) -> None:
-    """Merge a delivery's measure rows into the stored table, unless a delivery of that name was merged before.
+def summarize_delivery(rows: DataFrame, lower_is_better: Collection[str]) -> DataFrame:
+    """A delivery's latest row of each key and measure, signed, with the number of its rows in ``rows_seen``."""
+    return signed(latest_rows(rows, rows_seen=F.count("*")), lower_is_better)
+
+
+def merge_delivery(store: VersionedFolder, delivery: str, summary: DataFrame) -> None:
+    """Merge a delivery's summary into the stored table, unless a delivery of that name was merged before.
 
     An incoming row replaces the stored one only if it is the later one, so deliveries may come in any order.
-    ``rows_seen`` counts all rows of a key and measure. Earlier deliveries are not read again.
+    Earlier deliveries are not read again.
     """
     if store.includes(delivery):
         return
-    merged = signed(latest_rows(rows, rows_seen=F.count("*")), lower_is_better)
-    stored = store.read(LATEST_TABLE)
+    merged, stored = summary, store.read(LATEST_TABLE, summary.schema)
     if stored is not None:
-        merged = keep_last(stored.unionByName(merged), SERIES, LATEST_ORDER, rows_seen=F.sum("rows_seen"))
+        merged = keep_last(stored.unionByName(summary), SERIES, LATEST_ORDER, rows_seen=F.sum("rows_seen"))
     with store.publish(delivery) as folder:
         merged.write.parquet(join_path(folder, LATEST_TABLE))

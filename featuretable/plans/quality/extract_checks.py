@@ -12,10 +12,9 @@ from featuretable.functions.numbers import parse_number
 from featuretable.operators.audit import count_violations
 from featuretable.operators.combine import stack_sources, union_all
 from featuretable.operators.impute import UNKNOWN, flag_name
-from featuretable.operators.rollup import drop_null_keys
 from featuretable.plans.events.surveys import LAST_SURVEY, health_surveys
 from featuretable.plans.facility_key import with_ccn
-from featuretable.plans.measures.panel import SERIES, measure_rows, with_period_end, with_value
+from featuretable.plans.measures.panel import SERIES, measure_rows, series_rows, with_period_end, with_value
 from featuretable.plans.quality.roster_checks import checkable_listings, value_rules
 
 
@@ -77,7 +76,7 @@ def conflicting_periods(rows: DataFrame) -> DataFrame:
     period = [*SERIES, "period_end"]
     last_row = {source: F.max(F.when(F.col("source") == source, F.col("row_no"))) for source in ("claims", "mds")}
     values = (
-        with_value(drop_null_keys(with_period_end(rows), period))
+        with_value(with_period_end(series_rows(rows)).where("period_end IS NOT NULL"))
         .groupBy(*period, "value")
         .agg(F.count("*").alias("rows"), *(last.alias(source) for source, last in last_row.items()))
     )
@@ -94,7 +93,7 @@ def conflicting_periods(rows: DataFrame) -> DataFrame:
 
 def arrival_quality(rows: DataFrame) -> DataFrame:
     """Per source and day of arrival, the measure rows and how many of them have each kind of defect."""
-    parsed = rows.withColumns({"value": parse_number("measure_value"), "period_end": parse_date("period_end")})
+    parsed = with_period_end(with_ccn(rows)).withColumn("value", parse_number("measure_value"))
     return parsed.groupBy("source", F.col("received_at").cast("date").alias("received_date")).agg(
         F.count("*").alias("row_count"),
         F.expr("count_if(ccn IS NULL) AS keyless_rows"),

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretable.functions.dates import parse_date
+from featuretable.functions.expressions import is_listed
 from featuretable.functions.keys import is_canonical_key
 from featuretable.functions.numbers import parse_number
-from featuretable.operators.audit import estimate_cardinalities, parse_losses
+from featuretable.operators.audit import estimate_cardinalities, parse_losses, parse_outcomes
 from featuretable.operators.clean import clean_texts, null_missing_cells
 from featuretable.operators.combine import stack_sources
 from featuretable.plans.facility_key import with_ccn
@@ -25,6 +26,7 @@ from featuretable.plans.quality.extract_checks import (
 from featuretable.plans.quality.roster_checks import ACCEPTED, QUARANTINED, judge_listings, key_problems
 from featuretable.plans.roster.cleaning import FREE_TEXT, HIGH_CARDINALITY, LOW_CARDINALITY, NUMBERS
 from featuretable.plans.settings import IMPUTED_FEATURES, RELEASE_DATE
+from featuretable.runtime import materialize
 from featuretable.sources.sinks import publish
 from featuretable.sources.tables import TableFolder
 
@@ -65,13 +67,13 @@ def validate_roster(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Judge every listing, and publish the accepted and the quarantined ones as CSV with their cells as delivered."""
     tables = TableFolder(spark, data_dir)
     listings = null_missing_cells(tables.table("provider_info").withColumn("delivered", F.struct("*")))
-    judged = judge_listings(listings, tables.states)
+    judged = materialize(judge_listings(listings, tables.states).select("row_no", "ccn", "status", "reasons", "delivered"))
     outputs = {
         ACCEPTED: judged.where(F.col("status") == ACCEPTED).select("delivered.*", "ccn"),
         QUARANTINED: judged.where(F.col("status") == QUARANTINED).select("delivered.*", "ccn", "reasons"),
     }
     publish(outputs, output_dir)
-    return judged.select("row_no", "ccn", "status", "reasons")
+    return judged.drop("delivered")
 
 
 def domain_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,14 +83,14 @@ def domain_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cells of each number and date column that cannot be read, and name the most frequent of them."""
-    tables, reports = TableFolder(spark, data_dir), {}
+    tables, outcomes = TableFolder(spark, data_dir), {}
     for name, (numbers, dates) in TYPED_COLUMNS.items():
         parsed = {column: parse_number(column) for column in numbers} | {column: parse_date(column) for column in dates}
-        kind = F.when(F.col("column_name").isin(*dates), "date").otherwise("number")
-        reports[name] = parse_losses(tables.extract(name), parsed).withColumn("kind", kind)
-    return stack_sources(reports, "table_name").select(
-        "table_name", "column_name", "kind", "missing", "parsed", "unreadable", "top_unreadable"
-    )
+        outcomes[name] = parse_outcomes(tables.extract(name), parsed)
+    losses = parse_losses(stack_sources(outcomes, "table_name"), by=["table_name"])
+    is_date = is_listed("column_name", {column for _, dates in TYPED_COLUMNS.values() for column in dates})
+    kind = F.when(is_date, "date").otherwise("number").alias("kind")
+    return losses.select("table_name", "column_name", kind, "missing", "parsed", "unreadable", "top_unreadable")
 
 
 def approx_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,15 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuretable.operators.combine import union_all
+from featuretable.operators.folds import list_folds
 from featuretable.operators.scale import standard_scale
 from featuretable.operators.schema import available, split_by_type
 from featuretable.plans.preparation.matrix import TARGET
 from featuretable.plans.roster.cleaning import LOW_CARDINALITY, RATING_RANGE, RATINGS
-from featuretable.runtime import collect_lookup, map_concurrently, materialize
+from featuretable.runtime import map_concurrently, materialize
 
 # A light ridge penalty keeps the fit unique although indicators and flags overlap.
 RIDGE_PENALTY = 0.01
-MAX_FOLDS = 100
 
 
 def is_labelled() -> Column:
@@ -65,7 +65,7 @@ def with_prediction(facilities: DataFrame, model: PipelineModel | None) -> DataF
 def predict_out_of_fold(labelled: DataFrame, fold: str, pipeline: Pipeline) -> DataFrame:
     """Add to each row the ``prediction`` of the pipeline as fitted to the other folds. All folds are fitted at once."""
     stored = materialize(labelled)
-    folds = sorted(row[0] for row in collect_lookup(stored.select(fold).distinct(), "folds", MAX_FOLDS))
+    folds = list_folds(stored, fold)
     if len(folds) < 2:
         return with_prediction(stored, None)
 

@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -48,10 +49,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` and mark it for broadcast if it is small; a large one is joined by shuffling."""
-    stored = materialize(df)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast if it is small; a large one is left to be joined by shuffling.
+
+    Unless the caller knows a bound on its rows, the table is materialized and counted.
+    """
+    if max_rows is None:
+        df = materialize(df)
+        max_rows = df.count()
+    return F.broadcast(df) if max_rows <= BROADCAST_ROWS else df
 
 
 def collect_lookup(df: DataFrame, description: str, max_rows: int = LOOKUP_ROWS) -> list[Row]:
@@ -62,8 +68,20 @@ def collect_lookup(df: DataFrame, description: str, max_rows: int = LOOKUP_ROWS)
     return rows
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
-    """Run an independent Spark action per item side by side, so that small jobs do not leave the cluster idle."""
+@contextmanager
+def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``submit(action, *args)``, which starts a Spark action without waiting for it. The block ends after all.
+
+    Independent actions that run side by side keep the cluster busy while each of them is in a small stage.
+    """
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        yield lambda action, *args: pool.submit(inheritable_thread_target(spark)(action), *args)
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Run an independent Spark action for each item, all at the same time, and return the results by item."""
+    with job_pool(spark) as submit:
+        futures = {item: submit(action, item) for item in items}
     return {item: future.result() for item, future in futures.items()}

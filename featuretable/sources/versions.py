@@ -17,6 +17,7 @@ from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from featuretable.runtime import new_folder
 from featuretable.sources.filesystem import exists, join_path, list_names, write_text
@@ -43,12 +44,12 @@ class VersionedFolder:
         label = quote(delivery, safe="")
         return any(marker.partition("-")[2] == label for marker in list_names(self.spark, self._markers))
 
-    def read(self, table: str) -> DataFrame | None:
+    def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
         """A Parquet table of the current publication, or None if there is no such table."""
         folder = self.current()
         if folder is None or not exists(self.spark, join_path(folder, table)):
             return None
-        return self.spark.read.parquet(join_path(folder, table))
+        return self.spark.read.load(join_path(folder, table), "parquet", schema)
 
     @contextmanager
     def publish(self, delivery: str | None = None) -> Iterator[str]:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featuretable.plans.facility_key import with_ccn
 from featuretable.plans.layouts import KEY_ROLE
-from featuretable.sources.archive import parse_files, read_named_records, unusable
+from featuretable.sources.archive import LOADED, parse_files, read_named_records, unusable
 from featuretable.sources.filesystem import exists, join_path
 from featuretable.sources.sinks import write_parquet, write_tables
 from featuretable.streaming.store import StreamStore
@@ -20,6 +20,16 @@ INGESTED_SCHEMAS = {
 }
 
 
+def _store_files(files: DataFrame, folder: str) -> None:
+    location = join_path(folder, "records")
+    records = with_ccn(read_named_records(files, [KEY_ROLE])).select("file_id", "record_no", "ccn", "cells", "kind")
+    records.write.partitionBy("kind").parquet(location)
+    stored = files.sparkSession.read.schema(INGESTED_SCHEMAS["records"]).parquet(location)
+    counts = stored.groupBy("file_id").agg(F.count("*").alias("record_count"), F.count("ccn").alias("keyed_records"))
+    ledger = files.select("file_id", "kind", "status").join(counts, "file_id", "left").fillna(0)
+    write_tables({"ledger": ledger, "quarantine": unusable(files)}, folder, write_parquet)
+
+
 def ingest_files(store: StreamStore, arriving: DataFrame) -> StreamingQuery:
     """Append the records of usable files by kind, quarantine the other files whole, and note every file in a ledger.
 
@@ -27,22 +37,19 @@ def ingest_files(store: StreamStore, arriving: DataFrame) -> StreamingQuery:
     """
     batches = store.folder(_BATCHES)
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
+    def ingest(files: DataFrame, batch_id: int) -> None:
         delivery = f"batch_{batch_id}"
         if batches.includes(delivery):
             return
-        files = parse_files(batch)
-        records = with_ccn(read_named_records(files, [KEY_ROLE])).select("file_id", "record_no", "ccn", "cells", "kind")
-        with batches.publish(delivery) as folder:
-            records.write.partitionBy("kind").parquet(join_path(folder, "records"))
-            stored = batch.sparkSession.read.schema(INGESTED_SCHEMAS["records"]).parquet(join_path(folder, "records"))
-            counts = stored.groupBy("file_id").agg(
-                F.count("*").alias("record_count"), F.count("ccn").alias("keyed_records")
-            )
-            ledger = files.select("file_id", "kind", "status").join(counts, "file_id", "left").fillna(0)
-            write_tables({"ledger": ledger, "quarantine": unusable(files)}, folder, write_parquet)
-
-    return store.start(arriving, ingest)
+        files.persist()
+        try:
+            with batches.publish(delivery) as folder:
+                _store_files(files, folder)
+        finally:
+            files.unpersist()
+
+    content_if_unusable = F.when(F.col("status") != LOADED, F.col("content"))
+    return store.start(parse_files(arriving).withColumn("content", content_if_unusable), ingest)
 
 
 def read_ingested(store: StreamStore, table: str) -> DataFrame:

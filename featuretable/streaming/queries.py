@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from featuretable.operators.dedupe import keep_first
 from featuretable.plans.events.citations import monthly_severity
 from featuretable.plans.events.penalties import penalty_totals
-from featuretable.plans.facility_key import with_ccn
+from featuretable.plans.facility_key import keyed
 from featuretable.plans.measures.panel import MEASURE_SOURCES, measure_rows
 from featuretable.plans.quality.extract_checks import arrival_quality
 from featuretable.plans.roster.cleaning import BEDS, clean_listings
 from featuretable.plans.roster.queries import load_facilities
 from featuretable.plans.settings import RELEASE_DATE, WINDOW_MONTHS
+from featuretable.runtime import materialize
 from featuretable.sources.tables import TableFolder
 from featuretable.streaming.ingest import ingest_files, read_ingested
 from featuretable.streaming.scores import SCORES_SCHEMA, SCORES_TABLE, maintain_scores
@@ -39,7 +40,7 @@ def stream_roster(
 ) -> DataFrame:
     """Keep each facility's first listing and the number of its listings, in whatever order they arrive."""
     tables = TableFolder(spark, data_dir)
-    listings = with_ccn(tables.stream_extract("provider_info", files_per_batch)).where("ccn IS NOT NULL")
+    listings = keyed(tables.stream_extract("provider_info", files_per_batch))
     wanted = listings.select("ccn", "row_no", "provider_name", "state", BEDS, "overall_rating")
     roster = clean_listings(keep_first(wanted, ["ccn"], ["row_no"], listings=F.count("*")), tables.states)
     return _catch_up("roster", roster, ["ccn"], output_dir)
@@ -58,7 +59,8 @@ def stream_monthly_severity(
 ) -> DataFrame:
     """Keep citation severity by state and survey month current, revising a month whenever a late row lands."""
     tables = TableFolder(spark, data_dir)
-    months = monthly_severity(tables.stream_extract("health_citations", files_per_batch), load_facilities(tables, ["state"]))
+    roster = materialize(load_facilities(tables, ["state"]))
+    months = monthly_severity(tables.stream_extract("health_citations", files_per_batch), roster)
     return _catch_up("monthly_severity", months, ["state", "survey_month"], output_dir)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from featuretable.plans.measures.scores import benchmark_zscores, composite_scores, typed_benchmarks
-from featuretable.plans.measures.store import LATEST_TABLE, merge_delivery
+from featuretable.plans.measures.store import LATEST_TABLE, merge_delivery, summarize_delivery
 from featuretable.plans.roster.cleaning import attach_state
+from featuretable.runtime import materialize
 from featuretable.streaming.store import StreamStore
 
 SCORES_TABLE = "facility_scores"
@@ -29,10 +30,12 @@ def maintain_scores(
     published = typed_benchmarks(benchmarks, lower_is_better)
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        merge_delivery(latest_store, f"batch_{batch_id}", batch, lower_is_better)
-        touched = latest_store.read(LATEST_TABLE).join(batch.select("ccn").distinct(), "ccn", "left_semi")
+        arrived = materialize(summarize_delivery(batch, lower_is_better))
+        merge_delivery(latest_store, f"batch_{batch_id}", arrived)
+        latest = latest_store.read(LATEST_TABLE, arrived.schema)
+        touched = latest.join(arrived.select("ccn").distinct(), "ccn", "left_semi")
         zscores = benchmark_zscores(attach_state(touched, roster), published)
         scores = composite_scores(zscores, measure_count=F.count("*"), latest_period_end=F.max("period_end"))
         store.upsert(SCORES_TABLE, scores, ["ccn"])
 
-    return store.start(rows, rescore)
+    return store.start(rows.drop("period_start", "received_at"), rescore)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from featuretable.session import create_session
+from tests.odd_tables import blank_rows, odd_rows, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +31,14 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def datasets(data_root, tmp_path_factory) -> dict[str, Path]:
+    """Folders of input tables: the sample, odd rows, rows that have only a key, and no rows at all."""
+    return {
+        "sample": data_root / "sf0.01",
+        "odd": write_tables(tmp_path_factory.mktemp("odd"), odd_rows()),
+        "blank": write_tables(tmp_path_factory.mktemp("blank"), blank_rows()),
+        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
+    }

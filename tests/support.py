@@ -1,14 +1,21 @@
 """Comparing results, and writing small tables for the jobs to read."""
 
+import contextlib
+import csv
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from featuretable.expected_sql import statement
 from featuretable.sources.tables import SCHEMAS
 
 TOLERANCE = 1e-9
@@ -62,3 +69,32 @@ def write_table(path: Path, name: str, rows: Iterable[Mapping]) -> None:
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in fields])
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
+
+
+def query(data_dir: Path, name: str) -> pd.DataFrame:
+    """The result of one of the library's SQL files."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement(name)).df()
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A small table. Going through Arrow spares starting Python workers to read the rows."""
+    struct = StructType.fromDDL(schema)
+    cells = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(cells, to_arrow_schema(struct)), struct)
+
+
+def read_csv_folder(folder: str | Path) -> list[dict[str, str]]:
+    """The records of a folder of headed CSV parts, read without Spark."""
+    records = []
+    for part in sorted(Path(folder).glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
+def physical_plan(df: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()

@@ -1,14 +1,54 @@
-"""Every job with an exactly statable result gives what its SQL gives."""
+"""Every job with an exactly statable result gives what its SQL gives in DuckDB."""
+
+from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
+import featuretable
 from featuretable.expected_sql import statement
 from featuretable.jobs import JOBS
-from tests.catalog import STATED_JOBS
 from tests.support import assert_matches_sql
 
+SQL_FILES = {path.stem for path in Path(featuretable.__file__).parent.rglob("*.sql")}
+
+# Incremental jobs must end with what the batch job gives.
+BATCH_EQUIVALENTS = {"gold_table_refresh": "gold_features", "stream_penalty_rollup": "penalty_rollup"}
+STATED = {name: name for name in JOBS if name in SQL_FILES} | BATCH_EQUIVALENTS
+
+# Jobs that learn statistics or report on fixed things, and so could go wrong when there is nothing to learn from.
+SENSITIVE_TO_NO_DATA = (
+    "run_report", "gold_table_from_files", "target_correlation", "correlation_matrix", "measure_correlations",
+    "impute_by_column_type", "one_hot_categories", "standard_scale", "iqr_filter", "out_of_fold_scaling",
+    "rare_cutoff_sweep", "audit_rules", "domain_coverage", "parse_loss_report", "measure_outliers",
+    "trim_outliers_until_stable", "stream_file_ingest", "stream_penalty_rollup",
+)
+
+CASES = [(dataset, name) for dataset in ("sample", "odd") for name in STATED] + [
+    (dataset, name) for dataset in ("blank", "empty") for name in SENSITIVE_TO_NO_DATA
+]
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, datasets, request):
+    """The selected comparisons, started a few at a time because one small job leaves most cores idle."""
+
+    def compare(dataset: str, name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, str(datasets[dataset])), statement(STATED[name]), datasets[dataset])
+
+    selected = (item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames)
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_sql(comparisons, case):
+    comparisons[case].result()
+
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(JOBS[name](spark, str(data_dir)), statement(STATED_JOBS[name]), data_dir)
+def test_only_estimates_and_models_lack_sql():
+    assert JOBS.keys() - STATED.keys() == {
+        "approx_cardinalities", "approx_measure_fences", "approx_state_median_impute", "group_folds",
+        "rating_cv_by_region", "rating_cv_by_state", "rating_linear_model", "score_unrated_facilities",
+    }

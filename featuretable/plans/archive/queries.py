@@ -22,7 +22,7 @@ from featuretable.plans.layouts import MEASURE_ROLES
 from featuretable.plans.measures.panel import MEASURE_SOURCES, typed_measures
 from featuretable.plans.roster.cleaning import facilities
 from featuretable.plans.settings import RELEASE_DATE, WINDOW_MONTHS
-from featuretable.runtime import materialize, new_folder
+from featuretable.runtime import materialize, materialize_table
 from featuretable.sources.archive import list_header_columns, parse_files, read_cells, read_records, unusable
 from featuretable.sources.sinks import publish, write_parquet
 from featuretable.sources.tables import TableFolder
@@ -105,9 +105,7 @@ def gold_table_from_files(
 
     The files are parsed once and stored by kind, so that each domain reads its own share and not the whole archive.
     """
-    parsed, location = _load_files(spark, data_dir), new_folder(spark, "parsed-files")
-    parsed.write.partitionBy("kind").parquet(location)
-    files = spark.read.schema(parsed.schema).parquet(location)
+    files = materialize_table(_load_files(spark, data_dir), partition_by=["kind"])
     extracts = {name: archived_extract(files, name) for name in ARCHIVED_EXTRACTS}
     also = {SURVEY_TOTALS_OUTPUT: count_totals(files), "unusable_files": unusable(files)}
     return publish_gold(spark, extracts, output_dir, load_settings(TableFolder(spark, data_dir), as_of), also).gold

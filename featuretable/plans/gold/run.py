@@ -141,14 +141,12 @@ def read_extracts(
     input_dir: str,
     file_names: Mapping[str, str] | None = None,
     role_overrides: Mapping[str, Mapping[str, str]] | None = None,
-    multiline: bool = True,
 ) -> dict[str, DataFrame]:
     """Read and conform whichever extracts the folder holds.
 
     Args:
         file_names: File names by extract, where they differ from the published ones.
         role_overrides: By extract, the normalized column name to use for a role instead of searching for it.
-        multiline: Whether cells may hold line breaks; see ``read_csv_text``.
     """
     unknown = {*(file_names or {}), *(role_overrides or {})} - LAYOUTS.keys()
     if unknown:
@@ -156,7 +154,7 @@ def read_extracts(
     paths = {name: join_path(input_dir, (file_names or {}).get(name, layout.file_name)) for name, layout in LAYOUTS.items()}
 
     def read(name: str) -> DataFrame:
-        text = read_csv_text(spark, paths[name], multiline=multiline, ordered=LAYOUTS[name].ordered)
+        text = read_csv_text(spark, paths[name], ordered=LAYOUTS[name].ordered)
         return conform(text, LAYOUTS[name].roles, (role_overrides or {}).get(name))
 
     extracts = map_concurrently(spark, read, [name for name, path in paths.items() if exists(spark, path)])

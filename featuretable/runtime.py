@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -49,6 +49,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`materialize` but as Parquet, for a large result of which each later step reads only a part."""
+    location = new_folder(df.sparkSession, "table")
+    df.write.partitionBy(*partition_by).parquet(location)
+    return df.sparkSession.read.schema(df.schema).parquet(location)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark a narrow table for broadcast if it is small; a large one is left to be joined by shuffling.
 

@@ -9,35 +9,52 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from featuretable.functions.expressions import column
 from featuretable.operators.clean import null_missing_cells
 from featuretable.operators.schema import columns_of_type, normalize_headers
-from featuretable.sources.filesystem import is_folder
+from featuretable.sources.filesystem import is_folder, total_bytes
+from featuretable.sources.large_csv import PLACE, has_multiline_cells, read_multiline_csv
 
 ROW_ORDER = "row_no"
 
 # RFC 4180 doubles a quote, where Spark would put a backslash before it. Spaces around a cell belong to it.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# A file with quoted line breaks cannot be split, so files are kept small enough to be read back in parallel.
+# A file up to this size is read by one task.
+LARGE_FILE_BYTES = 256 * 2**20
+
+# Splitting files with quoted line breaks takes about this many times the work of reading each in one task. It pays
+# only if a single file would otherwise keep the cluster waiting.
+SPLITTING_COST = 12
+
+# Written files are kept small enough never to need splitting.
 _RECORDS_PER_FILE = 1_000_000
 
 
-def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True, ordered: bool = False) -> DataFrame:
-    """Read a CSV file, or a folder of parts with one header, with every column as text, so leading zeros survive.
+def _file_sizes(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The bytes in all files, and a bound on those in any one file that can be split; a compressed one cannot."""
+    total = total_bytes(spark, path)
+    if total <= LARGE_FILE_BYTES:
+        return total, total
+    files = spark.read.load(str(path), "binaryFile").where(~F.col("path").rlike(r"\.(gz|zst|lz4|snappy|deflate)$"))
+    return total, files.agg(F.max("length")).first()[0] or 0
 
-    Headers are normalized and missing spellings become null.
 
-    Args:
-        multiline: Allow line breaks in quoted cells. Each file is then read by one task; without them, Spark can
-            split a large file.
-        ordered: Unless the file has a ``row_no`` column of its own, add one that sorts in file order.
+def read_csv_text(spark: SparkSession, path: str, *, ordered: bool = False) -> DataFrame:
+    """Read a CSV file, or a folder of parts with one header, with every column as text, so leading zeros survive.
+
+    Headers are normalized and missing spellings become null. Quoted cells may hold line breaks, and large files are
+    split among tasks even then. ``ordered`` adds a ``row_no`` that sorts in file order, unless the file has its own.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=not is_folder(spark, path))
-    table = normalize_headers(reader.csv(str(path)))
-    if ordered and ROW_ORDER in table.columns:
-        table = table.withColumn(ROW_ORDER, F.col(ROW_ORDER).try_cast("bigint"))
+    has_parts = is_folder(spark, path)
+    total, largest = _file_sizes(spark, path)
+    multiline = largest <= LARGE_FILE_BYTES or has_multiline_cells(spark, path)
+    table = normalize_headers(spark.read.csv(str(path), **_DIALECT, multiLine=multiline, enforceSchema=not has_parts))
+    if multiline and largest > max(LARGE_FILE_BYTES, SPLITTING_COST * total / spark.sparkContext.defaultParallelism):
+        table = read_multiline_csv(spark, path, table.columns, check_headers=has_parts)
     elif ordered:
-        place = "_metadata.file_path AS file, _metadata.file_block_start AS block, monotonically_increasing_id() AS row"
-        table = table.withColumn(ROW_ORDER, F.expr(f"struct({place})"))
-    return null_missing_cells(table)
+        table = table.withColumn("_place", F.expr(f"struct({', '.join(PLACE)})"))
+    if ordered:
+        order = F.col(ROW_ORDER).try_cast("bigint") if ROW_ORDER in table.columns else F.col("_place")
+        table = table.withColumn(ROW_ORDER, order)
+    return null_missing_cells(table.drop("_place"))
 
 
 def align_row_orders(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

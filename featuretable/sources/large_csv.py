@@ -1,0 +1,133 @@
+"""Reading a very large CSV file with many tasks although its cells hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot tell whether it is inside
+a quoted cell. Here the file is read as lines, block by block. Each block works out how it ends for both possible
+starts, and chaining those answers settles the true start of each.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from featuretable.functions.csv_text import ends_inside_quotes, split_cells
+from featuretable.functions.expressions import evaluated_once, quoted, text_array
+from featuretable.functions.headers import normalized_names
+from featuretable.operators.combine import attach_statistics, union_all
+from featuretable.operators.dedupe import keep_last
+from featuretable.runtime import materialize, materialize_table
+
+# Where a row lies: its file, the offset of its block in the file, and a number that rises within the block.
+PLACE = ("_metadata.file_path AS file", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS row")
+
+_FILE, _BLOCK = ("file",), ("file", "block")
+_NOT_BLANK = "text NOT IN ('', '\\r')"
+
+
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.text(str(path), lineSep="\n")
+
+
+def has_multiline_cells(spark: SparkSession, path: str) -> bool:
+    """Whether any record of the CSV files continues on another line."""
+    return not _lines(spark, path).where(ends_inside_quotes("value", starts_inside=False)).isEmpty()
+
+
+def _in_order(within: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*within).orderBy("block", "row")
+
+
+def _so_far(within: Sequence[str]) -> WindowSpec:
+    return _in_order(within).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _chain(steps: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Given whether each step ends inside quotes from either start, work that out for all steps up to each one.
+
+    A step keeps the state, flips it, or settles it whatever it was. So the state is that of the last settling
+    step, or the start, flipped once for each flip since.
+    """
+    flipped = steps.withColumn("flips", F.expr("count_if(from_outside > from_inside)").over(_so_far(within)))
+    settled = F.last(F.expr("IF(from_outside = from_inside, from_outside - flips, NULL)"), ignorenulls=True)
+    return flipped.withColumn("settled", settled.over(_so_far(within))).withColumns(
+        {
+            "from_outside": F.expr("pmod(flips + coalesce(settled, 0), 2)"),
+            "from_inside": F.expr("pmod(flips + coalesce(settled, 1), 2)"),
+        }
+    )
+
+
+def _quote_states(marks: DataFrame) -> DataFrame:
+    """Add whether each line ``continues`` a quoted cell and whether it leaves one open.
+
+    ``marks`` holds the lines with quotes, as no others change the state, and at least one line of every block.
+    """
+    steps = marks.withColumns(
+        {
+            "from_outside": ends_inside_quotes("text", starts_inside=False).cast("int"),
+            "from_inside": ends_inside_quotes("text", starts_inside=True).cast("int"),
+        }
+    )
+    steps = materialize(_chain(steps.drop("text"), _BLOCK))
+    ends = _chain(keep_last(steps.select(*_BLOCK, "row", "from_outside", "from_inside"), _BLOCK, ["row"]), _FILE)
+    starts = ends.select(*_BLOCK, (F.lag("from_outside", default=0).over(_in_order(_FILE)) == 1).alias("starts_inside"))
+    return (
+        attach_statistics(steps, starts, _BLOCK)
+        .withColumn("is_open", F.expr("IF(starts_inside, from_inside, from_outside) = 1"))
+        .withColumn("continues", F.coalesce(F.lag("is_open").over(_in_order(_BLOCK)), "starts_inside"))
+    )
+
+
+def _special_lines(lines: DataFrame) -> DataFrame:
+    """``row`` and state of the lines that are not simply one record of data: headers and parts of longer records."""
+    bounds = lines.groupBy(*_BLOCK).agg(
+        F.min("row").alias("first_row"),
+        F.max("row").alias("last_row"),
+        F.expr(f"min(row) FILTER (WHERE block = 0 AND {_NOT_BLANK}) AS header_row"),
+    )
+    marks = attach_statistics(lines, bounds, _BLOCK).where("""contains(text, '"') OR row IN (first_row, header_row)""")
+    before_next_mark = F.coalesce(F.lead("row").over(_in_order(_BLOCK)) - 1, "last_row")
+    return (
+        _quote_states(marks)
+        .withColumns({"through": before_next_mark, "is_header": F.expr("row <=> header_row")})
+        .where("is_open OR continues OR is_header")
+        .selectExpr("is_open", "continues", "is_header", "posexplode(sequence(row, IF(is_open, through, row))) AS (i, row)")
+        .selectExpr("row", "is_open", "continues OR i > 0 AS continues", "is_header")
+    )
+
+
+def _join_pieces(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Append to each piece of text that ``is_open`` the one that follows it."""
+    ended_before = F.count_if(~F.col("is_open")).over(_so_far(within)) - (~F.col("is_open")).cast("int")
+    in_order = F.expr("sort_array(collect_list(struct(block, row, text, is_open, continues))) AS parts")
+    records = pieces.withColumn("record", ended_before).groupBy(*within, "record")
+    return records.agg(in_order, F.max("is_header").alias("is_header")).selectExpr(
+        "file",
+        "parts[0].block AS block",
+        "parts[0].row AS row",
+        "array_join(parts.text, '\\n') AS text",
+        "element_at(parts, -1).is_open AS is_open",
+        "parts[0].continues AS continues",
+        "is_header",
+    )
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    # Spark may cut a file differently on each scan, so the numbered lines are stored once.
+    lines = materialize_table(_lines(spark, path).selectExpr(*PLACE, "value AS text"))
+    lines = attach_statistics(lines, _special_lines(lines), ["row"])
+    pieces = materialize(_join_pieces(lines.where("is_open IS NOT NULL"), _BLOCK))
+    spans_blocks = F.col("is_open") | F.col("continues")
+    records = [lines.where("is_open IS NULL"), pieces.where(~spans_blocks), _join_pieces(pieces.where(spans_blocks), _FILE)]
+    filled = union_all(records).where(_NOT_BLANK)
+    return filled.withColumn("text", F.expr("IF(endswith(text, '\\r'), substr(text, 1, length(text) - 1), text)"))
+
+
+def read_multiline_csv(spark: SparkSession, path: str, names: Sequence[str], check_headers: bool) -> DataFrame:
+    """The records of headed CSV files as text columns with the given normalized ``names``, and their ``_place``."""
+    records = _records(spark, path).withColumn("cells", evaluated_once(split_cells("text")))
+    differs = F.lit(check_headers) & (normalized_names("cells") != F.expr(text_array(names)))
+    mismatch = F.raise_error(F.concat(F.lit("The header differs from that of the other parts in "), "file"))
+    data = records.where(F.when(F.col("is_header"), F.when(differs, mismatch).otherwise(False)).otherwise(True))
+    cells = (f"get(cells, {position}) AS {quoted(name)}" for position, name in enumerate(names))
+    return data.selectExpr(*cells, "struct(file, block, row) AS _place")

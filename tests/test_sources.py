@@ -1,5 +1,6 @@
 """Reading and writing files. All corrupted text here is made up for the tests."""
 
+import random
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from featuretable.runtime import collect_lookup, materialize, shared_folder
+from featuretable.sources import csv_files
 from featuretable.sources.archive import parse_files, read_cells, read_named_records
 from featuretable.sources.csv_files import read_csv_text, write_csv
 from featuretable.sources.directions import read_lower_is_better
@@ -39,24 +41,49 @@ def test_a_byte_order_mark_and_windows_line_ends_are_not_data(spark, tmp_path):
     assert_rows(table.select("amount_usd", "no"), [("1", "a\nb"), ("3", None)])
 
 
-@pytest.mark.parametrize("note", ["plain", '"two\nlines, ""quoted"""', '5" pipe'])
-def test_a_large_file_is_read_by_many_tasks_and_keeps_its_order(spark, tmp_path, note):
+@pytest.fixture
+def splitting(spark, monkeypatch):
+    """A session for which every file is large, and is cut into blocks of a kilobyte."""
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_files, "SPLITTING_COST", 0)
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    for part in range(2):
-        records = "".join(f"{number},{note}\n" for number in range(part * 2000, part * 3000 + 2000))
-        (tmp_path / f"part-{part}.csv").write_text("n,note\n" + records)
-    table = read_csv_text(session, tmp_path, ordered=True)
-    rows = table.repartition(5).orderBy("row_no").collect()
-    assert [row.n for row in rows] == [str(number) for number in range(5000)]
-    assert {row.note for row in rows} == {read_csv_folder(tmp_path)[0]["note"]}
-
-
-def test_parts_with_different_headers_are_an_error(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    session.conf.set("spark.sql.files.maxPartitionBytes", 1024)
+    return session
+
+
+PLAIN_NOTES = {"plain": "plain", '"a, b"': "a, b", '5" pipe': '5" pipe', '5"': '5"', "": None}
+MULTILINE_NOTES = {
+    '"two\nlines, ""quoted"""': 'two\nlines, "quoted"',
+    '"\n\n"': "\n\n",
+    '"looks like\n1,""a"",record\n"""': 'looks like\n1,"a",record\n"',
+}
+
+
+@pytest.mark.parametrize("notes", [PLAIN_NOTES, PLAIN_NOTES | MULTILINE_NOTES], ids=["plain", "multiline"])
+@pytest.mark.parametrize("ending", ["\n", "\r\n\r\n"])
+def test_large_files_are_read_by_many_tasks_and_keep_their_order(splitting, tmp_path, notes, ending):
+    rng = random.Random(0)
+    rows = [(str(number), *rng.choices(list(notes), k=2)) for number in range(900)]
+    for part, records in enumerate([rows[:300], rows[300:]]):
+        text = ending.join(",".join(record) for record in [("n", "First", '"Second"'), *records])
+        (tmp_path / f"part-{part}.csv").write_bytes(text.encode("utf-8-sig"))
+    read = read_csv_text(splitting, tmp_path, ordered=True).repartition(5).orderBy("row_no").collect()
+    assert [(row.n, row.first, row.second) for row in read] == [(n, notes[a], notes[b]) for n, a, b in rows]
+    assert len({row.row_no.block for row in read}) > 5
+
+
+def test_a_cell_may_span_several_blocks(splitting, tmp_path):
+    essay = "a line, of text\n" * 500
+    (tmp_path / "a.csv").write_text(f'\n"Long\nText",n\n"{essay}",1\nshort,2\n"{essay}"\n')
+    assert_rows(read_csv_text(splitting, tmp_path / "a.csv"), [(essay, "1"), ("short", "2"), (essay, None)])
+
+
+@pytest.mark.parametrize("session", ["spark", "splitting"])
+def test_parts_with_different_headers_are_an_error(request, tmp_path, session):
+    (tmp_path / "a.csv").write_text('x,y\n1,"2\n"\n')
     (tmp_path / "b.csv").write_text("y,x\n2,1\n")
     with pytest.raises(Exception, match="header"):
-        read_csv_text(spark, tmp_path).collect()
+        read_csv_text(request.getfixturevalue(session), tmp_path).collect()
 
 
 def test_archive_statuses_and_cells(spark):

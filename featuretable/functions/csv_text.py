@@ -54,4 +54,5 @@ def has_wider_record(records: str, header: str) -> Column:
     """
     width = f"size({quoted(header)})"
     commas = "octet_length(record) - octet_length(replace(record, ','))"
-    return F.expr(f"exists({quoted(records)}, record -> {commas} >= {width} AND size({_raw_cells('record')}) > {width})")
+    is_wider = f"{commas} >= {width} AND size({_raw_cells('record')}) > {width}"
+    return F.expr(f"exists({quoted(records)}, record -> {is_wider})")

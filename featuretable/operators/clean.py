@@ -34,12 +34,11 @@ def clean_texts(df: DataFrame, columns: Iterable[str], placeholders: Sequence[st
 
 
 def relabel(
-    df: DataFrame, columns: Iterable[str], case: str | None = None, recodes: Mapping[str, Mapping[str, str]] | None = None
+    df: DataFrame, columns: Sequence[str], case: str | None = None, mapping: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Put clean labels into ``"upper"`` or ``"title"`` case, then replace whole labels by each column's recode."""
-    columns = list(columns)
+    """Put clean labels into ``"upper"`` or ``"title"`` case, then replace the whole labels that ``mapping`` lists."""
     cased = _replace(df, columns, _CASES[case]) if case else df
-    return cased.withColumns({name: recode(name, labels) for name, labels in (recodes or {}).items() if name in columns})
+    return _replace(cased, columns, lambda name: recode(name, mapping)) if mapping else cased
 
 
 def validate_codes(df: DataFrame, columns: Sequence[str], allowed: Iterable[str]) -> DataFrame:

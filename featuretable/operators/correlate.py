@@ -1,13 +1,15 @@
 """Pearson correlations between the columns of a table, each over the rows where both columns are present."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from featuretable.functions.expressions import literal, quoted
+from featuretable.functions.expressions import quoted, text_array
+from featuretable.operators.schema import columns_of_type
 
 _MOMENTS = "a int, b int, n double, mean_a double, mean_b double, squares_a double, squares_b double, products double"
 _RANGES = "least_a double, least_b double, greatest_a double, greatest_b double"
@@ -31,6 +33,7 @@ def _partition_moments(df: DataFrame) -> DataFrame:
             origin = np.nansum(values, axis=0) / np.maximum(weights.sum(axis=0), 1)
             centred = np.where(present, values - origin, 0.0)
 
+            # Merge the batch into the running moments (Chan, Golub and LeVeque, 1979).
             added = weights.T @ weights
             offset = centred.T @ weights / np.maximum(added, 1)
             shift = origin[:, None] + offset - mean
@@ -40,6 +43,7 @@ def _partition_moments(df: DataFrame) -> DataFrame:
             mean += share * shift
             n += added
 
+            # Extremes tell exactly whether a column is constant. Columns with the same gaps share one pass.
             alike: dict[bytes, list[int]] = {}
             for b in range(width):
                 alike.setdefault(present[:, b].tobytes(), []).append(b)
@@ -57,38 +61,33 @@ def _partition_moments(df: DataFrame) -> DataFrame:
     return df.mapInArrow(summarize, schema)
 
 
-def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``feature_a``, ``feature_b``, ``pair_count`` and ``correlation`` for every ordered pair of the columns.
+def _merge_moments(parts: DataFrame) -> DataFrame:
+    """Combine the partitions' moments, correcting for how far each partition's mean lies from the overall one."""
+    pair = Window.partitionBy("a", "b")
+    overall = {side: F.try_divide(F.expr(f"sum(n * mean_{side})").over(pair), F.sum("n").over(pair)) for side in "ab"}
+    shifted = parts.withColumns({f"shift_{side}": F.col(f"mean_{side}") - mean for side, mean in overall.items()})
+    return shifted.groupBy("a", "b").agg(
+        F.expr("bigint(sum(n)) AS pair_count"),
+        F.expr("min(least_a) < max(greatest_a) AND min(least_b) < max(greatest_b) AS varies"),
+        F.expr("sum(products + n * shift_a * shift_b) AS products"),
+        F.expr("sum(squares_a + n * shift_a * shift_a) AS squares_a"),
+        F.expr("sum(squares_b + n * shift_b * shift_b) AS squares_b"),
+    )
 
-    The correlation is null if either column is constant over the rows the two share. The table is read once, and
-    what is shuffled depends on its width and number of partitions, not on its rows.
-    """
+
+def _correlate(df: DataFrame, features: Mapping[str, str]) -> DataFrame:
+    """The correlation matrix of ``features``, which maps each feature's name to its column."""
     spark = df.sparkSession
-    if not columns:
+    if not features:
         return spark.createDataFrame([], "feature_a string, feature_b string, pair_count bigint, correlation double")
-    values = df.selectExpr(*(f"double({quoted(name)}) AS _{position}" for position, name in enumerate(columns)))
+    values = df.selectExpr(*(f"double({quoted(name)}) AS _{i}" for i, name in enumerate(features.values())))
     # A row of nulls counts for no pair, but makes an empty table report every pair.
     blank = spark.range(0, 1, numPartitions=1).selectExpr(*(f"double(NULL) AS {name}" for name in values.columns))
-    parts = _partition_moments(values.union(blank))
-
-    pair = Window.partitionBy("a", "b")
-    overall = {side: F.try_divide(F.sum(F.expr(f"n * mean_{side}")).over(pair), F.sum("n").over(pair)) for side in "ab"}
-    merged = (
-        parts.withColumns({f"shift_{side}": F.col(f"mean_{side}") - mean for side, mean in overall.items()})
-        .groupBy("a", "b")
-        .agg(
-            F.expr("bigint(sum(n)) AS pair_count"),
-            F.expr("min(least_a) < max(greatest_a) AND min(least_b) < max(greatest_b) AS varies"),
-            F.expr("sum(products + n * shift_a * shift_b) AS products"),
-            F.expr("sum(squares_a + n * shift_a * shift_a) AS squares_a"),
-            F.expr("sum(squares_b + n * shift_b * shift_b) AS squares_b"),
-        )
-    )
-    names = f"array({', '.join(map(literal, columns))})"
+    moments = _merge_moments(_partition_moments(values.union(blank)))
     both_orders = "inline(array_distinct(array(struct(a AS x, b AS y), struct(b AS x, a AS y))))"
-    return merged.selectExpr("*", both_orders).selectExpr(
-        f"{names}[x] AS feature_a",
-        f"{names}[y] AS feature_b",
+    return moments.selectExpr("*", both_orders).selectExpr(
+        f"{text_array(features)}[x] AS feature_a",
+        f"{text_array(features)}[y] AS feature_b",
         "pair_count",
         """CASE WHEN varies AND squares_a > 0 AND squares_b > 0
                 THEN IF(a = b, 1D, greatest(-1D, least(1D, products / sqrt(squares_a) / sqrt(squares_b))))
@@ -96,6 +95,24 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """``feature_a``, ``feature_b``, ``pair_count`` and ``correlation`` for every ordered pair of the columns.
+
+    By default all numeric columns are taken. The correlation is null if either is constant over the rows the two
+    share. The table is read once, and what is shuffled depends on its width and partitions, not on its rows.
+    """
+    columns = columns_of_type(df, NumericType) if columns is None else columns
+    return _correlate(df, {name: name for name in columns})
+
+
+def correlate_series(df: DataFrame, keys: Sequence[str], label: str, value: str, series: Sequence[str]) -> DataFrame:
+    """:func:`correlations` between the listed labels of a long table that has one value per key and label."""
+    # Labels may differ only in case, which column names cannot, so the columns are named by position.
+    columns = {name: str(position) for position, name in enumerate(series, start=1)}
+    numbered = df.withColumn("_column", F.expr(f"string(array_position({text_array(series)}, {quoted(label)}))"))
+    return _correlate(numbered.groupBy(*keys).pivot("_column", list(columns.values())).agg(F.max(value)), columns)
+
+
 def rank_by_target(matrix: DataFrame, target: str) -> DataFrame:
     """Rank the features of a correlation matrix by signed correlation with ``target``, highest first, nulls last.
 

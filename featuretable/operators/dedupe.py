@@ -13,14 +13,18 @@ from featuretable.functions.expressions import quoted
 
 
 def _keep(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column], totals: dict[str, Column]
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    pick: Callable[[Column], Column],
+    totals: dict[str, Column],
 ) -> DataFrame:
     kept = [name for name in df.columns if name not in totals]
     fields = [*order, *(name for name in kept if name not in keys and name not in order)]
     row = F.expr(f"struct({', '.join(map(quoted, fields))})")
     grouping = [quoted(key) for key in keys]
     if len(grouping) > 1:
-        # Spark sorts for this aggregate and compares only the leading key cheaply, so that one should tell groups apart.
+        # Spark sorts for this aggregate, and sorts fastest when the leading key alone tells the groups apart.
         grouping.insert(0, F.xxhash64(*grouping).alias("_group"))
     groups = df.groupBy(*grouping).agg(pick(row).alias("_row"), *(total.alias(name) for name, total in totals.items()))
     return groups.selectExpr(*(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in kept), *totals)

@@ -34,14 +34,9 @@ def bucket_rare(df: DataFrame, columns: Sequence[str], min_count: int = 50, labe
     )
 
 
-def frequency_name(name: str) -> str:
-    """The name of the column that holds the frequency of the levels of ``name``."""
-    return f"{name}_freq"
-
-
 def frequency_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_freq``, the number of rows that share the row's level; 0 for null."""
-    return _with_level_counts(df, columns, lambda name, uses: {frequency_name(name): F.coalesce(uses, F.lit(0))})
+    return _with_level_counts(df, columns, lambda name, uses: {f"{name}_freq": F.coalesce(uses, F.lit(0))})
 
 
 def count_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,11 +74,11 @@ def one_hot(df: DataFrame, columns: Sequence[str], max_levels: int = LOOKUP_ROWS
         return df
     found = collect_lookup(count_levels(df, columns).where("level IS NOT NULL"), "levels to one-hot encode", max_levels)
     kept = [name for name in df.columns if name not in columns]
-    levels = [
-        (name, level) for name in columns for level in sorted(row.level for row in found if row.column_name == name)[1:]
-    ]
-    encoded = df.selectExpr(*map(quoted, kept), *(f"int({quoted(name)} <=> {literal(level)})" for name, level in levels))
-    return encoded.toDF(*kept, *(f"{name}_{level}" for name, level in levels))
+    levels = {name: sorted(row.level for row in found if row.column_name == name) for name in columns}
+    indicators = [(name, level) for name in columns for level in levels[name][1:]]
+    tests = (f"int({quoted(name)} <=> {literal(level)})" for name, level in indicators)
+    encoded = df.selectExpr(*map(quoted, kept), *tests)
+    return encoded.toDF(*kept, *(f"{name}_{level}" for name, level in indicators))
 
 
 def to_long(wide: DataFrame, keys: Sequence[str], value_type: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from featuretable.functions.expressions import quoted
+from featuretable.functions.expressions import literal, quoted
 from featuretable.operators.combine import attach_statistics
 from featuretable.operators.quantiles import medians
 from featuretable.operators.schema import columns_of_type, select_available, split_by_type
@@ -24,6 +24,15 @@ def flag_missing(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.selectExpr("*", *(f"int({quoted(name)} IS NULL) AS {quoted(flag_name(name))}" for name in columns))
 
 
+def flagged_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """One row per cell of the flagged columns, with its ``feature``, ``value`` and ``was_missing`` beside ``keep``."""
+    cells = (
+        f"struct({literal(name)} AS feature, {quoted(name)} AS value, {quoted(flag_name(name))} AS was_missing)"
+        for name in columns
+    )
+    return df.selectExpr(*keep, f"inline(array({', '.join(cells)}))")
+
+
 def _fill_medians(
     df: DataFrame, columns: Sequence[str], by: Sequence[str], accuracy: int | None, group_rows: int | None = None
 ) -> DataFrame:

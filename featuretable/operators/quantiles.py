@@ -50,15 +50,15 @@ def quantiles(
         group_rows: An upper bound on the size of a group, if the caller knows one; otherwise groups are counted.
         also: Further named aggregates to compute in the same pass.
     """
-    rows = drop_null_keys(df, by)
+    rows, names = drop_null_keys(df, by), [quoted(name) for name in columns]
     wanted = f"array({', '.join(f'{float(p)!r}D' for p in probabilities)})"
     if accuracy:
-        estimates = (f"approx_percentile(double({name}), {wanted}, {accuracy}) AS {name}" for name in map(quoted, columns))
+        estimates = (f"approx_percentile(double({name}), {wanted}, {accuracy}) AS {name}" for name in names)
         return rows.groupBy(*by).agg(*map(F.expr, estimates), *also)
 
     candidates = largest_group(rows, by) if group_rows is None else group_rows
     if candidates <= TASK_VALUES:
-        exact = (f"percentile({name}, {wanted}) AS {name}" for name in map(quoted, columns))
+        exact = (f"percentile({name}, {wanted}) AS {name}" for name in names)
         return rows.groupBy(*by).agg(*map(F.expr, exact), *also)
 
     brackets = {(name, p): f"_bracket_{i}_{j}" for i, name in enumerate(columns) for j, p in enumerate(probabilities)}

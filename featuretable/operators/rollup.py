@@ -6,8 +6,6 @@ results. Rolling up earlier rollups therefore gives the rollup of all their rows
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +15,6 @@ from featuretable.functions.expressions import quoted
 
 Totals = Mapping[str, Callable[[str], Column]]
 
-_SCENARIOS_PER_WORD = 63
-
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows in which none of the keys is null."""
@@ -48,14 +44,11 @@ def roll_up_scenarios(
 ) -> DataFrame:
     """:func:`roll_up` under several row filters in one scan, with the scenario's name in the column ``label``.
 
-    Rows are first reduced by the set of scenarios in which they count, held as bits. Only those partial totals are
-    copied to each scenario, so the work per input row hardly grows with the number of scenarios.
+    Rows are first reduced by the set of scenarios in which they count. Only those partial totals are copied to each
+    scenario, so the work per input row hardly grows with the number of scenarios.
     """
-    bits = [divmod(position, _SCENARIOS_PER_WORD) for position in range(len(scenarios))]
-    words: dict[str, list[Column]] = {}
-    for (word, bit), counts in zip(bits, scenarios.values()):
-        words.setdefault(f"_scenarios_{word}", []).append(F.when(counts, 1 << bit).otherwise(0).cast("bigint"))
-    marked = df.withColumns({name: reduce(add, terms) for name, terms in words.items()})
-    partial = roll_up(marked, [*keys, *words], totals)
-    names = (F.when(F.expr(f"getbit(_scenarios_{word}, {bit}) = 1"), name) for (word, bit), name in zip(bits, scenarios))
-    return roll_up(partial.withColumn(label, F.explode(F.array(*names))), [*keys, label], totals)
+    marks = {name: f"_counts_in_{position}" for position, name in enumerate(scenarios)}
+    marked = df.withColumns({marks[name]: counts.eqNullSafe(True) for name, counts in scenarios.items()})
+    partial = roll_up(marked, [*keys, *marks.values()], totals)
+    names = F.array(*(F.when(F.col(mark), name) for name, mark in marks.items()))
+    return roll_up(partial.withColumn(label, F.explode(names)), [*keys, label], totals)

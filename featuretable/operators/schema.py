@@ -23,15 +23,14 @@ def normalize_headers(df: DataFrame) -> DataFrame:
 def conform(df: DataFrame, roles: Sequence[Role], overrides: Mapping[str, str] | None = None) -> DataFrame:
     """Rename the column that fills each role to that role's standard name. Other columns pass through.
 
-    A role that nothing fills becomes a null column, or empties the table if it is required.
+    A role that nothing fills becomes a null column, or empties the table if it is required. A column that has a
+    standard name but lost the role to another is kept as ``unused_<name>``.
     """
     chosen = resolve_roles(df.columns, roles, overrides)
-    replaced = {*chosen.values(), *(role.column for role in roles)}
     sources = {role.column: quoted(chosen[role.name]) if chosen[role.name] else "string(NULL)" for role in roles}
-    conformed = df.selectExpr(
-        *(f"{source} AS {quoted(name)}" for name, source in sources.items()),
-        *(quoted(name) for name in df.columns if name not in replaced),
-    )
+    others = [name for name in df.columns if name not in chosen.values()]
+    sources |= {f"unused_{name}" if name in sources else name: quoted(name) for name in others}
+    conformed = df.selectExpr(*(f"{source} AS {quoted(name)}" for name, source in sources.items()))
     incomplete = any(role.required and chosen[role.name] is None for role in roles)
     return conformed.where(F.lit(False)) if incomplete else conformed
 

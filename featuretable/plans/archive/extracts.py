@@ -1,24 +1,22 @@
 """Turning the parsed files of an archive into the same text extracts that the other jobs take."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuretable.functions.dates import parse_date
-from featuretable.functions.headers import Role, exact_role, matched_names, resolved_roles
+from featuretable.functions.headers import exact_role, matched_names, resolved_roles
 from featuretable.functions.numbers import parse_number
 from featuretable.operators.clean import DATE_LIKE_NAMES
 from featuretable.operators.rollup import roll_up, sum_or_zero
 from featuretable.plans.facility_key import keyed
-from featuretable.plans.layouts import COUNT_NAMES, HEALTH_DATE_NAMES, KEY_ROLE, LAYOUTS
+from featuretable.plans.layouts import COUNT_NAMES, GOLD_EXTRACTS, HEALTH_DATE_NAMES, KEY_ROLE, LAYOUTS
 from featuretable.plans.roster.cleaning import FREE_TEXT, SPINE
 from featuretable.sources.archive import read_cells, read_records, usable
 
 ROSTER_ROLES = (KEY_ROLE, *map(exact_role, dict.fromkeys((*FREE_TEXT, *SPINE))))
 
 # The extracts that feed Gold and can be delivered as files.
-ARCHIVED_EXTRACTS = tuple(name for name, layout in LAYOUTS.items() if layout.kind and name != "survey_summary")
+ARCHIVED_EXTRACTS = tuple(name for name in GOLD_EXTRACTS if LAYOUTS[name].kind)
 
 
 def of_extract(files: DataFrame, *names: str) -> DataFrame:
@@ -39,11 +37,11 @@ def archived_extract(files: DataFrame, name: str) -> DataFrame:
 
 def column_roles(files: DataFrame) -> DataFrame:
     """Per usable file and role of its kind, the column that fills it or null. Any kind has at least a key."""
-    kinds: dict[Sequence[Role], list[str]] = {}
-    for layout in LAYOUTS.values():
-        if layout.kind:
-            kinds.setdefault(layout.roles, []).append(layout.kind)
-    by_kind = (F.when(F.col("kind").isin(names), resolved_roles("column_names", roles)) for roles, names in kinds.items())
+    by_kind = (
+        F.when(F.col("kind") == layout.kind, resolved_roles("column_names", layout.roles))
+        for layout in LAYOUTS.values()
+        if layout.kind
+    )
     resolved = F.coalesce(*by_kind, resolved_roles("column_names", [KEY_ROLE]))
     return usable(files).select("file_id", F.explode(resolved).alias("role", "column_name"))
 

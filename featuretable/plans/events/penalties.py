@@ -12,7 +12,8 @@ from featuretable.functions.numbers import parse_number
 from featuretable.operators.rollup import roll_up, sum_or_zero, within_lookback
 from featuretable.plans.facility_key import keyed
 
-PENALTY_TOTALS = {"penalty_events_36mo": F.sum, "total_fines_usd_36mo": sum_or_zero, "had_any_payment_denial": F.max}
+DENIAL_FLAG = "had_any_payment_denial"
+PENALTY_TOTALS = {"penalty_events_36mo": F.sum, "total_fines_usd_36mo": sum_or_zero, DENIAL_FLAG: F.max}
 
 
 def typed_penalties(extract: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def typed_penalties(extract: DataFrame) -> DataFrame:
 def penalty_shares(extract: DataFrame) -> DataFrame:
     """Every typed penalty with what it adds to each of ``PENALTY_TOTALS``."""
     return typed_penalties(extract).selectExpr(
-        "*", "1L AS penalty_events_36mo", "fine_amount AS total_fines_usd_36mo", "is_denial AS had_any_payment_denial"
+        "*", "1L AS penalty_events_36mo", "fine_amount AS total_fines_usd_36mo", f"is_denial AS {DENIAL_FLAG}"
     )
 
 

@@ -56,7 +56,8 @@ def recent_weighted_citations(
 ) -> DataFrame:
     """List the citations inside the look-back window with their grade, its weight and the facility's state."""
     tables = TableFolder(spark, data_dir)
-    recent = within_lookback(weighted_citations(tables.extract("health_citations")), "survey_date", as_of, window_months)
+    citations = weighted_citations(tables.extract("health_citations"))
+    recent = within_lookback(citations, "survey_date", as_of, window_months)
     return attach_state(with_ccn(recent), load_facilities(tables, ["state"])).select(
         "row_no", "ccn", "state", "survey_date", "severity_letter", "severity_weight"
     )
@@ -110,7 +111,11 @@ def lookback_sweep(
 
 
 def point_in_time_features(
-    spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE, quarters: int = 8, window_months: int = WINDOW_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = RELEASE_DATE,
+    quarters: int = 8,
+    window_months: int = WINDOW_MONTHS,
 ) -> DataFrame:
     """Backfill the penalty, severity and recency features as they were known at each past quarter end."""
     extracts = TableFolder(spark, data_dir).extracts(["provider_info", "penalties", "health_citations", "survey_dates"])

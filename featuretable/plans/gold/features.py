@@ -24,6 +24,7 @@ from featuretable.plans.roster.cleaning import SPINE, attach_state, encode_locat
 from featuretable.plans.settings import Settings
 from featuretable.runtime import materialize
 
+BENCHMARKS = "state_us_averages"
 ASSEMBLED_COLUMNS = ("ccn", *SPINE, *PENALTY_TOTALS, LAST_SURVEY, DAYS_SINCE_SURVEY, SEVERITY_RATE, MULTIPLIER, *SCORES)
 
 
@@ -79,7 +80,7 @@ def complete(assembled: DataFrame, settings: Settings) -> DataFrame:
 def assemble_extracts(extracts: Tables, settings: Settings) -> DataFrame:
     """The observed features of each facility, from conformed text extracts keyed by name."""
     require_roster(extracts)
-    return assemble(domain_features(summarize(extracts, settings), extracts.get("state_us_averages"), settings))
+    return assemble(domain_features(summarize(extracts, settings), extracts.get(BENCHMARKS), settings))
 
 
 def build_gold(extracts: Tables, settings: Settings) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH by_state AS (
     SELECT
         *,
-        coalesce(observed, if(state IS NULL, NULL, median(observed) OVER (PARTITION BY state, feature))) AS partly_filled
+        coalesce(observed, if(state IS NULL, NULL, median(observed) OVER (PARTITION BY state, feature)))
+            AS partly_filled
     FROM {values_to_fill}
 ),
 overall AS (

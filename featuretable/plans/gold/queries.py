@@ -5,12 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featuretable.plans.gold.features import assemble_extracts, build_gold
+from featuretable.plans.gold.features import BENCHMARKS, assemble_extracts, build_gold
 from featuretable.plans.gold.refresh import refresh_gold
-from featuretable.plans.gold.run import publish_gold
-from featuretable.plans.layouts import LAYOUTS
+from featuretable.plans.gold.run import GOLD, publish_gold
+from featuretable.plans.layouts import GOLD_EXTRACTS, LAYOUTS
 from featuretable.plans.settings import RELEASE_DATE, Settings
-from featuretable.sources.tables import TableFolder, delivery_periods, received_between
+from featuretable.sources.deliveries import pending_deliveries
+from featuretable.sources.tables import TableFolder
 from featuretable.sources.versions import VersionedFolder
 
 
@@ -22,16 +23,18 @@ def load_settings(tables: TableFolder, as_of: date = RELEASE_DATE) -> Settings:
 def assemble_features(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE) -> DataFrame:
     """Put the observed features of all domains beside each facility, before anything is filled, pooled or recoded."""
     tables = TableFolder(spark, data_dir)
-    return assemble_extracts(tables.extracts(LAYOUTS), load_settings(tables, as_of))
+    return assemble_extracts(tables.extracts(GOLD_EXTRACTS), load_settings(tables, as_of))
 
 
 def gold_features(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE) -> DataFrame:
     """Build Gold for use in the same application, without publishing any table."""
     tables = TableFolder(spark, data_dir)
-    return build_gold(tables.extracts(LAYOUTS), load_settings(tables, as_of))
+    return build_gold(tables.extracts(GOLD_EXTRACTS), load_settings(tables, as_of))
 
 
-def run_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RELEASE_DATE) -> DataFrame:
+def run_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RELEASE_DATE
+) -> DataFrame:
     """Publish Gold with all its domain tables, then read the files back and report what each of them holds."""
     tables = TableFolder(spark, data_dir)
     return publish_gold(spark, tables.extracts(LAYOUTS), output_dir, load_settings(tables, as_of)).inventory()
@@ -44,13 +47,14 @@ def gold_table_refresh(
     as_of: date = RELEASE_DATE,
     delivery_dates: Sequence[date] = (date(2025, 7, 1),),
 ) -> DataFrame:
-    """Store Gold from the rows received before the first delivery date, then refresh it with each later period."""
+    """Refresh a stored Gold table with the rows received since its last refresh, and return it.
+
+    A new store is built from the rows received before the first delivery date, and then refreshed period by period.
+    """
     tables, store = TableFolder(spark, data_dir), VersionedFolder(spark, output_dir)
-    extracts, settings = tables.extracts(LAYOUTS), load_settings(tables, as_of)
-    for delivery, period in delivery_periods(delivery_dates).items():
-        delivered = {
-            name: received_between(extract, *period) if "received_at" in extract.columns else extract
-            for name, extract in extracts.items()
-        }
-        gold = refresh_gold(store, delivery, delivered, settings)
-    return gold
+    extracts, settings = tables.extracts(GOLD_EXTRACTS), load_settings(tables, as_of)
+    benchmarks = {BENCHMARKS: extracts.pop(BENCHMARKS)}
+    for delivery, belongs in pending_deliveries(store, extracts.values(), delivery_dates).items():
+        delivered = {name: extract.where(belongs) for name, extract in extracts.items()}
+        refresh_gold(store, delivery, delivered | benchmarks, settings)
+    return store.read(GOLD)

@@ -7,9 +7,9 @@ because one new row can move a median or a frequency for every facility.
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from featuretable.plans.gold.features import assemble, complete, domain_features, require_roster
+from featuretable.plans.gold.features import BENCHMARKS, assemble, complete, domain_features, require_roster
 from featuretable.plans.gold.run import GOLD
 from featuretable.plans.gold.summaries import DOMAINS, Tables, merge_summaries, summarize
 from featuretable.plans.settings import Settings
@@ -18,43 +18,43 @@ from featuretable.sources.filesystem import join_path, list_names, read_text, wr
 from featuretable.sources.sinks import write_parquet, write_tables
 from featuretable.sources.versions import VersionedFolder
 
-_BENCHMARKS = "state_us_averages"
 _BASIS_FILE = "summary_settings.json"
 
 
 def _basis(settings: Settings) -> str:
     """The settings that are built into stored summaries and so cannot change between deliveries."""
-    return json.dumps({"as_of": str(settings.as_of), "window": settings.window_months, "states": sorted(settings.states)})
+    return json.dumps(
+        {"as_of": str(settings.as_of), "window_months": settings.window_months, "states": sorted(settings.states)}
+    )
 
 
-def _stored_tables(store: VersionedFolder, settings: Settings) -> dict[str, DataFrame]:
-    spark, folder = store.spark, store.current()
-    if folder is None:
-        return {}
-    if read_text(spark, join_path(folder, _BASIS_FILE)) != _basis(settings):
-        raise ValueError(f"{store.root} was built with another as-of date, window or state list; use a new folder.")
-    names = [name for name in list_names(spark, folder) if name in (*DOMAINS, _BENCHMARKS)]
+def _read_state(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The summaries and benchmarks that one version of the store holds."""
+    names = [name for name in list_names(spark, folder) if name in (*DOMAINS, BENCHMARKS)]
     return map_concurrently(spark, lambda name: spark.read.parquet(join_path(folder, name)), names)
 
 
-def refresh_gold(store: VersionedFolder, delivery: str, extracts: Tables, settings: Settings) -> DataFrame:
-    """Take in a delivery of new rows, unless one of that name was taken in before, and return the stored Gold.
+def refresh_gold(store: VersionedFolder, delivery: str, extracts: Tables, settings: Settings) -> None:
+    """Take a delivery of new rows into the store's table ``gold``, unless one of that name was taken in before.
 
     The first delivery must hold a roster; later ones may hold any extracts. Delivered benchmarks replace the stored
     ones. Summaries and Gold are published together, so a refresh that stops changes nothing and can be repeated.
     """
     if store.includes(delivery):
-        return store.read(GOLD)
-    if store.current() is None:
+        return
+    spark, earlier = store.spark, store.current()
+    if earlier is None:
         require_roster(extracts)
-    spark = store.spark
-    merged = merge_summaries(_stored_tables(store, settings), summarize(extracts, settings))
-    if _BENCHMARKS in extracts:
-        merged[_BENCHMARKS] = extracts[_BENCHMARKS]
+    elif read_text(spark, join_path(earlier, _BASIS_FILE)) != _basis(settings):
+        raise ValueError(f"{store.root} was built with another as-of date, window or state list; use a new folder.")
+
+    merged = merge_summaries(_read_state(spark, earlier) if earlier else {}, summarize(extracts, settings))
+    if BENCHMARKS in extracts:
+        merged[BENCHMARKS] = extracts[BENCHMARKS]
     with store.publish(delivery) as folder:
-        write_tables(merged, folder, write_parquet)
-        stored = {name: spark.read.schema(table.schema).parquet(join_path(folder, name)) for name, table in merged.items()}
-        benchmarks = stored.pop(_BENCHMARKS, None)
-        write_parquet(complete(assemble(domain_features(stored, benchmarks, settings)), settings), join_path(folder, GOLD))
         write_text(spark, join_path(folder, _BASIS_FILE), _basis(settings))
-    return store.read(GOLD)
+        write_tables(merged, folder, write_parquet)
+        summaries = _read_state(spark, folder)
+        benchmarks = summaries.pop(BENCHMARKS, None)
+        gold = complete(assemble(domain_features(summaries, benchmarks, settings)), settings)
+        write_parquet(gold, join_path(folder, GOLD))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from featuretable.operators.combine import listing, union_all
 from featuretable.operators.schema import conform
 from featuretable.plans.events.surveys import survey_totals
-from featuretable.plans.gold.features import assemble, complete, domain_features, require_roster
+from featuretable.plans.gold.features import BENCHMARKS, assemble, complete, domain_features, require_roster
 from featuretable.plans.gold.summaries import Tables, summarize
 from featuretable.plans.layouts import LAYOUTS
 from featuretable.plans.measures.panel import MEASURE_SOURCES, measure_rows, signed, typed_measures
@@ -124,7 +124,7 @@ def publish_gold(
         start_writing({**_detail_tables(extracts, settings), **(also or {})})
         summaries = {domain: summary.result() for domain, summary in running.items()}
 
-        features = domain_features(summaries, extracts.get("state_us_averages"), settings)
+        features = domain_features(summaries, extracts.get(BENCHMARKS), settings)
         if "measures" in features:
             features["measures"] = materialize(features["measures"])
         start_writing({DOMAIN_OUTPUTS[domain]: table for domain, table in features.items()})
@@ -151,7 +151,8 @@ def read_extracts(
     unknown = {*(file_names or {}), *(role_overrides or {})} - LAYOUTS.keys()
     if unknown:
         raise ValueError(f"Unknown extracts {sorted(unknown)}; expected some of {list(LAYOUTS)}.")
-    paths = {name: join_path(input_dir, (file_names or {}).get(name, layout.file_name)) for name, layout in LAYOUTS.items()}
+    file_names = {name: layout.file_name for name, layout in LAYOUTS.items()} | dict(file_names or {})
+    paths = {name: join_path(input_dir, file_name) for name, file_name in file_names.items()}
 
     def read(name: str) -> DataFrame:
         text = read_csv_text(spark, paths[name], ordered=LAYOUTS[name].ordered)

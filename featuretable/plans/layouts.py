@@ -58,3 +58,7 @@ LAYOUTS = {
         "NH_StateUSAverages_Sep2025.csv", None, tuple(map(exact_role, BENCHMARK_STATISTICS)), ordered=True
     ),
 }
+
+# The extracts that have a facility key, and those that feed Gold.
+KEYED_EXTRACTS = tuple(name for name, layout in LAYOUTS.items() if KEY_ROLE in layout.roles)
+GOLD_EXTRACTS = tuple(name for name in LAYOUTS if name != "survey_summary")

@@ -1,5 +1,7 @@
 WITH listed AS (
-    SELECT ccn, measure_id, value FROM {winning_measures} JOIN measure_dictionary USING (measure_id) WHERE value IS NOT NULL
+    SELECT ccn, measure_id, value
+    FROM {winning_measures} JOIN measure_dictionary USING (measure_id)
+    WHERE value IS NOT NULL
 )
 SELECT
     a.measure_id AS measure_a,

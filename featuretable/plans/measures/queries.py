@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretable.functions.dates import quarter_ends
-from featuretable.functions.expressions import evaluated_once, is_listed, text_array
+from featuretable.functions.expressions import evaluated_once, is_listed
 from featuretable.functions.numbers import clip, parse_number
 from featuretable.operators.clean import parse_dates
-from featuretable.operators.correlate import correlations
+from featuretable.operators.correlate import correlate_series
 from featuretable.operators.outliers import FENCES, find_outliers, iqr_fences, trim_until_stable
 from featuretable.operators.quantiles import largest_group
 from featuretable.plans.facility_key import with_ccn
@@ -38,8 +38,9 @@ from featuretable.plans.roster.cleaning import attach_state
 from featuretable.plans.roster.queries import load_facilities
 from featuretable.plans.settings import RELEASE_DATE
 from featuretable.runtime import materialize
+from featuretable.sources.deliveries import pending_deliveries
 from featuretable.sources.sinks import publish
-from featuretable.sources.tables import TableFolder, delivery_periods, received_between
+from featuretable.sources.tables import TableFolder
 from featuretable.sources.versions import VersionedFolder
 
 
@@ -84,11 +85,14 @@ def latest_measures_upsert(
     output_dir: str | None = None,
     delivery_dates: Sequence[date] = (date(2025, 1, 1), date(2025, 7, 1)),
 ) -> DataFrame:
-    """Merge the rows received between the delivery dates, period by period, into a stored table of latest values."""
+    """Merge the rows received since the last call into a stored table of latest values, and return it.
+
+    The rows are merged period by period, cut at the delivery dates.
+    """
     tables, store = TableFolder(spark, data_dir), VersionedFolder(spark, output_dir)
     rows, lower_is_better = load_measure_rows(tables), tables.measure_ids("lower_is_better")
-    for delivery, period in delivery_periods(delivery_dates).items():
-        merge_delivery(store, delivery, summarize_delivery(received_between(rows, *period), lower_is_better))
+    for delivery, belongs in pending_deliveries(store, [rows], delivery_dates).items():
+        merge_delivery(store, delivery, summarize_delivery(rows.where(belongs), lower_is_better))
     return store.read(LATEST_TABLE)
 
 
@@ -124,8 +128,9 @@ def score_history(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE
     """Track each key's peer scores over the last completed quarters, carrying its latest known values forward."""
     tables = TableFolder(spark, data_dir)
     days = quarter_ends(as_of - timedelta(days=1), quarters)
-    latest = signed(latest_rows_on(load_measure_rows(tables), days, "quarter_end"), tables.measure_ids("lower_is_better"))
-    zscores = peer_zscores(attach_state(latest, load_facilities(tables, ["state"])), within=["quarter_end"])
+    latest = latest_rows_on(load_measure_rows(tables), days, "quarter_end")
+    located = attach_state(signed(latest, tables.measure_ids("lower_is_better")), load_facilities(tables, ["state"]))
+    zscores = peer_zscores(located, within=["quarter_end"])
     return composite_scores(zscores, ["quarter_end", "ccn"], measure_count=F.count("value"))
 
 
@@ -165,7 +170,7 @@ def approx_measure_fences(spark: SparkSession, data_dir: str, accuracy: int = 20
 
 
 def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trim each measure's latest values until no outlier is left, giving a mean and deviation that tails cannot skew."""
+    """Trim each measure's latest values until no outlier is left, giving a robust mean and deviation."""
     return trim_until_stable(latest_rows(load_measure_rows(TableFolder(spark, data_dir))), "value", ["measure_id"])
 
 
@@ -175,14 +180,7 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = tables.measure_ids()
     rows = load_measure_rows(tables).where(is_listed("measure_id", measures))
     latest = signed(latest_rows(rows), tables.measure_ids("lower_is_better"))
-    # Ids may differ only in case, which column names cannot, so the columns are named by position.
-    ids, positions = text_array(measures), [str(i + 1) for i in range(len(measures))]
-    numbered = latest.withColumn("position", F.expr(f"string(array_position({ids}, measure_id))"))
-    wide = numbered.groupBy("ccn").pivot("position", positions).agg(F.max("value"))
-    pairs = correlations(wide, positions).where("int(feature_a) < int(feature_b) AND pair_count > 0")
-    return pairs.selectExpr(
-        f"element_at({ids}, int(feature_a)) AS measure_a",
-        f"element_at({ids}, int(feature_b)) AS measure_b",
-        "pair_count",
-        "correlation",
+    pairs = correlate_series(latest, ["ccn"], "measure_id", "value", measures)
+    return pairs.where("feature_a < feature_b AND pair_count > 0").withColumnsRenamed(
+        {"feature_a": "measure_a", "feature_b": "measure_b"}
     )

@@ -20,6 +20,7 @@ zscores AS (
     WINDOW local AS (PARTITION BY quarter_end, state, measure_id), nation AS (PARTITION BY quarter_end, measure_id)
 )
 SELECT
-    quarter_end, ccn, count(value) AS measure_count, avg(qm_z_state) AS qm_domain_z_state, avg(qm_z_us) AS qm_domain_z_us
+    quarter_end, ccn, count(value) AS measure_count,
+    avg(qm_z_state) AS qm_domain_z_state, avg(qm_z_us) AS qm_domain_z_us
 FROM zscores
 GROUP BY ALL

@@ -1,5 +1,8 @@
 WITH RECURSIVE trimmed(measure_id, rounds, start_count, kept) AS (
-    SELECT measure_id, 0, count(*), list(unsigned) FROM {winning_measures} WHERE unsigned IS NOT NULL GROUP BY measure_id
+    SELECT measure_id, 0, count(*), list(unsigned)
+    FROM {winning_measures}
+    WHERE unsigned IS NOT NULL
+    GROUP BY measure_id
     UNION ALL
     SELECT
         measure_id,

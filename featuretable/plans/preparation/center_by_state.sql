@@ -8,5 +8,6 @@ WITH features AS (
 SELECT
     ccn,
     state,
-    if(state = 'Unknown', NULL, COLUMNS('(.*_.*)') - median(COLUMNS('(.*_.*)')) OVER (PARTITION BY state)) AS '\1_centered'
+    if(state = 'Unknown', NULL, COLUMNS('(.*_.*)') - median(COLUMNS('(.*_.*)')) OVER (PARTITION BY state))
+        AS '\1_centered'
 FROM features

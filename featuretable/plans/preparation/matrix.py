@@ -1,15 +1,12 @@
-"""From Gold to a purely numeric training matrix."""
+"""Which of Gold's columns a model is trained on."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from featuretable.operators.encode import one_hot
-from featuretable.operators.impute import flag_name, impute_median
-from featuretable.operators.outliers import iqr_filter
-from featuretable.operators.scale import standard_scale
-from featuretable.operators.schema import available, split_by_type
+from featuretable.operators.impute import flag_name
+from featuretable.operators.matrix import training_matrix
+from featuretable.operators.schema import select_available, split_by_type
+from featuretable.plans.events.penalties import DENIAL_FLAG
 from featuretable.plans.roster.cleaning import LOW_CARDINALITY
-from featuretable.runtime import materialize
 
 TARGET = "overall_rating"
 
@@ -17,16 +14,8 @@ TARGET = "overall_rating"
 def build_model_matrix(gold: DataFrame) -> DataFrame:
     """One row per facility that is no outlier: ``ccn``, the scaled numeric columns and one-hot category indicators.
 
-    Remaining nulls take the median, and columns without any value are dropped. Flags are not tested for outliers,
-    since every facility with a rare flag would be one. County and ZIP enter through their frequencies.
+    The city is left out. County and ZIP enter through their frequencies, and the survey date through the days since.
     """
     numeric, _ = split_by_type(gold)
-    categories = available(gold, LOW_CARDINALITY)
-    table = materialize(gold.select("ccn", *numeric, *categories))
-    observed = table.agg(F.count("*"), *map(F.count, numeric)).first()[1:]
-    numeric = [name for name, values in zip(numeric, observed) if values]
-    flags = {"had_any_payment_denial", *map(flag_name, gold.columns)}
-
-    filled = impute_median(table.select("ccn", *numeric, *categories), numeric)
-    survivors = materialize(iqr_filter(filled, [name for name in numeric if name not in flags]))
-    return one_hot(standard_scale(survivors, numeric), categories)
+    features = select_available(gold, ["ccn", *numeric, *LOW_CARDINALITY])
+    return training_matrix(features, ["ccn"], flags={DENIAL_FLAG, *map(flag_name, numeric)})

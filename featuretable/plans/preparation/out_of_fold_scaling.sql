@@ -3,7 +3,9 @@ WITH numbers AS (
     FROM {roster_numbers} LEFT JOIN state_codes USING (state)
 ),
 training AS (
-    SELECT held_out.region_name, feature, observed, median(observed) OVER (PARTITION BY held_out.region_name, feature) AS fill
+    SELECT
+        held_out.region_name, feature, observed,
+        median(observed) OVER (PARTITION BY held_out.region_name, feature) AS fill
     FROM (SELECT DISTINCT region_name FROM numbers) held_out JOIN numbers ON numbers.region_name <> held_out.region_name
 ),
 learned AS (
@@ -16,5 +18,6 @@ scaled AS (
     FROM numbers LEFT JOIN learned USING (region_name, feature)
 )
 PIVOT scaled ON feature IN (
-    'number_of_certified_beds', 'average_number_of_residents_per_day', 'staffing_rating', 'rn_staffing_rating', 'qm_rating'
+    'number_of_certified_beds', 'average_number_of_residents_per_day',
+    'staffing_rating', 'rn_staffing_rating', 'qm_rating'
 ) USING max(value) GROUP BY ccn, region_name

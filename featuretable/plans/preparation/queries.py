@@ -1,5 +1,7 @@
 """Jobs that prepare the roster and Gold for modelling."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,13 +9,19 @@ from featuretable.operators import outliers, scale
 from featuretable.operators.correlate import correlations, rank_by_target
 from featuretable.operators.encode import one_hot, to_long
 from featuretable.operators.folds import assign_group_folds
-from featuretable.operators.impute import UNKNOWN, fill_unknown, flag_missing, flag_name, impute_by_type, impute_group_median
-from featuretable.operators.schema import split_by_type
+from featuretable.operators.impute import (
+    UNKNOWN,
+    fill_unknown,
+    flag_missing,
+    flagged_cells,
+    impute_by_type,
+    impute_group_median,
+)
 from featuretable.plans.gold.queries import assemble_features, gold_features
 from featuretable.plans.preparation.matrix import TARGET, build_model_matrix
 from featuretable.plans.roster.cleaning import LOW_CARDINALITY, NUMBERS, SPINE, standardize_categories, with_region
 from featuretable.plans.roster.queries import load_facilities
-from featuretable.plans.settings import IMPUTED_FEATURES
+from featuretable.plans.settings import IMPUTED_FEATURES, RELEASE_DATE
 from featuretable.runtime import materialize
 from featuretable.sources.sinks import publish, write_parquet
 from featuretable.sources.tables import TableFolder
@@ -30,12 +38,10 @@ def impute_state_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_state_median_impute(spark: SparkSession, data_dir: str, accuracy: int = 1000) -> DataFrame:
-    """Fill missing sizes and ratings with medians estimated in one pass, listing each value beside what was observed."""
-    features = (f"struct('{name}' AS feature, {flag_name(name)} AS was_missing, {name} AS value)" for name in NUMBERS)
-    filled = _imputed_by_state(TableFolder(spark, data_dir), accuracy)
-    return filled.selectExpr("ccn", "state", f"inline(array({', '.join(features)}))").selectExpr(
-        "ccn", "feature", "state", "IF(was_missing = 0, value, NULL) AS observed", "was_missing", "value"
-    )
+    """Fill missing sizes and ratings with estimated medians, which need fewer passes, and list every cell."""
+    cells = flagged_cells(_imputed_by_state(TableFolder(spark, data_dir), accuracy), NUMBERS, ["ccn", "state"])
+    observed = F.when(F.col("was_missing") == 0, F.col("value"))
+    return cells.select("ccn", "feature", "state", observed.alias("observed"), "was_missing", "value")
 
 
 def impute_by_column_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +71,8 @@ def group_folds(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame
     """Assign folds by state and by region, so that validation measures how a model carries over to unseen places."""
     tables = TableFolder(spark, data_dir)
     roster = materialize(fill_unknown(with_region(load_facilities(tables, ["state"]), tables.regions)))
-    return assign_group_folds(assign_group_folds(roster, "state", "state_fold", folds), "region_name", "region_fold", folds)
+    by_state = assign_group_folds(roster, "state", "state_fold", folds)
+    return assign_group_folds(by_state, "region_name", "region_fold", folds)
 
 
 def out_of_fold_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,35 +83,36 @@ def out_of_fold_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     return scale.scale_out_of_fold(materialize(roster.select("ccn", "region_name", *features)), features, "region_name")
 
 
-def center_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def center_by_state(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE) -> DataFrame:
     """Express Gold's filled features as distances from their state's median, to compare facilities within a state."""
-    gold = gold_features(spark, data_dir).select("ccn", "state", *IMPUTED_FEATURES)
+    gold = gold_features(spark, data_dir, as_of).select("ccn", "state", *IMPUTED_FEATURES)
     peers = gold.withColumn("peer_state", F.nullif("state", F.lit(UNKNOWN)))
     return scale.center_by_group(peers, IMPUTED_FEATURES, ["peer_state"]).drop("peer_state", *IMPUTED_FEATURES)
 
 
-def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_matrix(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE) -> DataFrame:
     """Correlate all numeric features over the facilities where both were observed, so that fills dilute nothing."""
-    observed = assemble_features(spark, data_dir)
-    numeric, _ = split_by_type(observed)
-    return correlations(observed, numeric)
+    return correlations(assemble_features(spark, data_dir, as_of))
 
 
-def model_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RELEASE_DATE
+) -> DataFrame:
     """Turn Gold into a numeric training matrix. The wide table is published; its cells are returned as rows."""
-    matrix = build_model_matrix(gold_features(spark, data_dir))
+    matrix = build_model_matrix(gold_features(spark, data_dir, as_of))
     publish({"model_matrix": matrix}, output_dir, write_parquet)
     return to_long(matrix, ["ccn"], "double")
 
 
-def model_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_correlations(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE) -> DataFrame:
     """Correlate every pair of the training matrix's features, to find those that carry the same information."""
-    matrix = build_model_matrix(gold_features(spark, data_dir))
-    return correlations(matrix, [name for name in matrix.columns if name != "ccn"])
+    return correlations(build_model_matrix(gold_features(spark, data_dir, as_of)))
 
 
-def target_correlation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def target_correlation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RELEASE_DATE
+) -> DataFrame:
     """Rank the training matrix's features by correlation with the overall rating, and publish the full matrix."""
-    matrix = materialize(model_correlations(spark, data_dir))
+    matrix = materialize(model_correlations(spark, data_dir, as_of))
     publish({"model_correlations": matrix}, output_dir)
     return rank_by_target(matrix, TARGET)

@@ -4,8 +4,15 @@ WITH uses AS (
     GROUP BY ccn
 ),
 candidates AS (
-    SELECT *, unnest(['no_key', 'not_six_digits', 'repeated']) AS problem FROM {cleaned_listings} LEFT JOIN uses USING (ccn)
+    SELECT *, unnest(['no_key', 'not_six_digits', 'repeated']) AS problem
+    FROM {cleaned_listings} LEFT JOIN uses USING (ccn)
 )
-SELECT row_no, problem, provider_number, ccn, ccn_rows, ccn_spellings, row_no IS NOT DISTINCT FROM first_row_no AS is_kept
+SELECT
+    row_no, problem, provider_number, ccn, ccn_rows, ccn_spellings,
+    row_no IS NOT DISTINCT FROM first_row_no AS is_kept
 FROM candidates
-WHERE CASE problem WHEN 'no_key' THEN ccn IS NULL WHEN 'not_six_digits' THEN ccn <> provider_number ELSE ccn_rows > 1 END
+WHERE CASE problem
+    WHEN 'no_key' THEN ccn IS NULL
+    WHEN 'not_six_digits' THEN ccn <> provider_number
+    ELSE ccn_rows > 1
+END

@@ -11,12 +11,14 @@ from featuretable.functions.expressions import is_listed, literal
 from featuretable.functions.numbers import parse_number
 from featuretable.operators.audit import count_violations
 from featuretable.operators.combine import stack_sources, union_all
-from featuretable.operators.impute import UNKNOWN, flag_name
+from featuretable.operators.impute import UNKNOWN, flagged_cells
 from featuretable.plans.events.surveys import LAST_SURVEY, health_surveys
 from featuretable.plans.facility_key import with_ccn
 from featuretable.plans.measures.panel import SERIES, measure_rows, series_rows, with_period_end, with_value
 from featuretable.plans.quality.roster_checks import checkable_listings, value_rules
 
+AUDITED_EXTRACTS = ("provider_info", "penalties", "health_citations", "survey_dates", "qm_claims", "qm_mds")
+
 
 def rule_violations(
     extracts: Mapping[str, DataFrame], states: Collection[str], proportions: Collection[str], as_of: date
@@ -24,16 +26,13 @@ def rule_violations(
     """Per rule, the rows checked and those that break it: roster values, proportions, and dates after ``as_of``."""
     now = midnight(as_of)
     proportion = F.when(is_listed("measure_id", proportions), parse_number("measure_value"))
-    measures = measure_rows(extracts).withColumn("proportion", proportion)
+    measure_rules = {"proportion_range": ~proportion.between(0, 1), "period_end_future": parse_date("period_end") > now}
     checks = [
         (checkable_listings(extracts["provider_info"]), value_rules(states)),
         (extracts["penalties"], {"penalty_date_future": parse_date("issued_date") > now}),
         (extracts["health_citations"], {"citation_date_future": parse_date("survey_date") > now}),
         (health_surveys(extracts["survey_dates"]), {"survey_date_future": F.col(LAST_SURVEY) > now}),
-        (
-            measures,
-            {"proportion_range": ~F.col("proportion").between(0, 1), "period_end_future": parse_date("period_end") > now},
-        ),
+        (measure_rows(extracts), measure_rules),
     ]
     return union_all(count_violations(rows, rules) for rows, rules in checks)
 
@@ -49,9 +48,8 @@ def key_spellings(extracts: Mapping[str, DataFrame], by: Sequence[str] = ()) ->
 
 def coverage(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Per extract other than the roster: its keyless and orphan rows, and the facilities it covers and misses."""
-    per_key = key_spellings(extracts, ["table_name"]).groupBy("ccn").agg(
-        *(F.expr(f"coalesce(sum(row_count) FILTER (WHERE table_name = {literal(name)}), 0) AS {name}") for name in extracts)
-    )
+    rows_in = (F.expr(f"sum(IF(table_name = {literal(name)}, row_count, 0)) AS {name}") for name in extracts)
+    per_key = key_spellings(extracts, ["table_name"]).groupBy("ccn").agg(*rows_in)
     listed, orphan = "ccn IS NOT NULL AND provider_info > 0", "ccn IS NOT NULL AND provider_info = 0"
     rows = (
         f"""struct(
@@ -106,19 +104,12 @@ def arrival_quality(rows: DataFrame) -> DataFrame:
 
 def imputation_by_state(gold: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per state and flagged feature of Gold: how many facilities were filled, with what value and from where."""
-    cells = (f"struct({literal(name)} AS feature, {name} AS value, {flag_name(name)} = 1 AS filled)" for name in features)
-    counts = (
-        gold.selectExpr("state", f"inline(array({', '.join(cells)}))")
-        .groupBy("state", "feature")
-        .agg(
-            F.count("*").alias("facilities"),
-            F.count_if("filled").alias("imputed"),
-            F.max(F.when(F.col("filled"), F.col("value"))).alias("fill_value"),
-        )
+    counts = flagged_cells(gold, features, ["state"]).groupBy("state", "feature").agg(
+        F.count("*").alias("facilities"),
+        F.sum("was_missing").alias("imputed"),
+        F.avg("was_missing").alias("imputed_share"),
+        F.expr("max(value) FILTER (WHERE was_missing = 1) AS fill_value"),
     )
     has_own_median = (F.col("state") != UNKNOWN) & (F.col("imputed") < F.col("facilities"))
-    source = F.when(F.isnotnull("fill_value"), F.when(has_own_median, "state").otherwise("overall"))
-    share = F.col("imputed") / F.col("facilities")
-    return counts.select(
-        "state", "feature", "facilities", "imputed", share.alias("imputed_share"), "fill_value", source.alias("fill_source")
-    )
+    source = F.when(has_own_median, "state").otherwise("overall")
+    return counts.withColumn("fill_source", F.when(F.isnotnull("fill_value"), source))

@@ -41,7 +41,8 @@ outcomes AS (
         *,
         if(regexp_matches(column_name, '_date$|^period_'), 'date', 'number') AS kind,
         CASE WHEN @cell(raw) IS NULL THEN 'missing'
-             WHEN if(kind = 'date', @date(raw) IS NULL, @number(raw) IS NULL) THEN 'unreadable' ELSE 'parsed' END AS outcome
+             WHEN if(kind = 'date', @date(raw) IS NULL, @number(raw) IS NULL) THEN 'unreadable'
+             ELSE 'parsed' END AS outcome
     FROM (SELECT table_name, column_name, raw, sum(counted) AS uses FROM cells GROUP BY ALL)
 )
 SELECT

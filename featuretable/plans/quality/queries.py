@@ -14,9 +14,10 @@ from featuretable.operators.clean import clean_texts, null_missing_cells
 from featuretable.operators.combine import stack_sources
 from featuretable.plans.facility_key import with_ccn
 from featuretable.plans.gold.queries import gold_features
-from featuretable.plans.layouts import BENCHMARK_STATISTICS, KEY_ROLE, LAYOUTS
+from featuretable.plans.layouts import BENCHMARK_STATISTICS, KEYED_EXTRACTS
 from featuretable.plans.measures.queries import load_measure_rows
 from featuretable.plans.quality.extract_checks import (
+    AUDITED_EXTRACTS,
     conflicting_periods,
     coverage,
     imputation_by_state,
@@ -30,8 +31,6 @@ from featuretable.runtime import materialize
 from featuretable.sources.sinks import publish
 from featuretable.sources.tables import TableFolder
 
-KEYED_EXTRACTS = tuple(name for name, layout in LAYOUTS.items() if KEY_ROLE in layout.roles)
-
 # Per extract, its number columns and its date columns.
 TYPED_COLUMNS = {
     "provider_info": (NUMBERS, ()),
@@ -48,8 +47,10 @@ TYPED_COLUMNS = {
 
 def normalize_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map every spelling of a facility key in any extract to its six-digit form, with the number of its rows."""
-    spellings = key_spellings(TableFolder(spark, data_dir).extracts(KEYED_EXTRACTS)).where("provider_number IS NOT NULL")
-    return spellings.select("provider_number", "ccn", "row_count", is_canonical_key("provider_number").alias("is_canonical"))
+    spellings = key_spellings(TableFolder(spark, data_dir).extracts(KEYED_EXTRACTS))
+    return spellings.where("provider_number IS NOT NULL").select(
+        "provider_number", "ccn", "row_count", is_canonical_key("provider_number").alias("is_canonical")
+    )
 
 
 def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +61,16 @@ def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_rules(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE) -> DataFrame:
     """Count the rows with impossible sizes, ratings, states or proportions, or with dates in the future."""
     tables = TableFolder(spark, data_dir)
-    return rule_violations(tables.extracts(KEYED_EXTRACTS), tables.states, tables.measure_ids("unit = 'proportion'"), as_of)
+    proportions = tables.measure_ids("unit = 'proportion'")
+    return rule_violations(tables.extracts(AUDITED_EXTRACTS), tables.states, proportions, as_of)
 
 
 def validate_roster(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Judge every listing, and publish the accepted and the quarantined ones as CSV with their cells as delivered."""
     tables = TableFolder(spark, data_dir)
     listings = null_missing_cells(tables.table("provider_info").withColumn("delivered", F.struct("*")))
-    judged = materialize(judge_listings(listings, tables.states).select("row_no", "ccn", "status", "reasons", "delivered"))
+    verdicts = judge_listings(listings, tables.states)
+    judged = materialize(verdicts.select("row_no", "ccn", "status", "reasons", "delivered"))
     outputs = {
         ACCEPTED: judged.where(F.col("status") == ACCEPTED).select("delivered.*", "ccn"),
         QUARANTINED: judged.where(F.col("status") == QUARANTINED).select("delivered.*", "ccn", "reasons"),
@@ -94,12 +97,12 @@ def parse_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct keys of each extract and the levels of each roster text, to size runs and pick encodings."""
+    """Estimate each extract's distinct keys and each roster text's levels, to size runs and choose encodings."""
     estimates = {}
     for name, extract in TableFolder(spark, data_dir).extracts(KEYED_EXTRACTS).items():
         texts = (*FREE_TEXT, *HIGH_CARDINALITY, *LOW_CARDINALITY) if name == "provider_info" else ()
         estimates[name] = estimate_cardinalities(clean_texts(with_ccn(extract), texts), ["ccn", *texts])
-    return stack_sources(estimates, "table_name").select("table_name", "column_name", "filled_rows", "distinct_estimate")
+    return stack_sources(estimates, "table_name").selectExpr("table_name", "* EXCEPT (table_name)")
 
 
 def conflicting_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +110,6 @@ def conflicting_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicting_periods(load_measure_rows(TableFolder(spark, data_dir)))
 
 
-def missingness_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def missingness_by_state(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE) -> DataFrame:
     """Show per state how much of each Gold feature is filled in rather than observed, and what it was filled with."""
-    return imputation_by_state(gold_features(spark, data_dir), IMPUTED_FEATURES)
+    return imputation_by_state(gold_features(spark, data_dir, as_of), IMPUTED_FEATURES)

@@ -35,7 +35,7 @@ def value_rules(states: Collection[str]) -> dict[str, Column]:
 
 
 def _with_key_use(listings: DataFrame) -> DataFrame:
-    """Add ``ccn`` and, for listings that have one, how it is used: ``ccn_rows``, ``ccn_spellings``, ``first_row_no``."""
+    """Add ``ccn`` and, where there is one, its ``ccn_rows``, ``ccn_spellings`` and ``first_row_no``."""
     spellings = listings.groupBy("provider_number").agg(F.count("*").alias("rows"), F.min("row_no").alias("row_no"))
     use = with_ccn(spellings).groupBy("ccn").agg(
         F.sum("rows").alias("ccn_rows"), F.count("*").alias("ccn_spellings"), F.min("row_no").alias("first_row_no")

@@ -8,10 +8,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretable.operators.combine import union_all
+from featuretable.operators.combine import listing, union_all
 from featuretable.operators.folds import list_folds
 from featuretable.operators.scale import standard_scale
 from featuretable.operators.schema import available, split_by_type
+from featuretable.plans.events.penalties import DENIAL_FLAG
 from featuretable.plans.preparation.matrix import TARGET
 from featuretable.plans.roster.cleaning import LOW_CARDINALITY, RATING_RANGE, RATINGS
 from featuretable.runtime import map_concurrently, materialize
@@ -19,38 +20,48 @@ from featuretable.runtime import map_concurrently, materialize
 # A light ridge penalty keeps the fit unique although indicators and flags overlap.
 RIDGE_PENALTY = 0.01
 
+_LOWEST, _HIGHEST = RATING_RANGE
+
 
 def is_labelled() -> Column:
     """Whether a facility has an overall rating that a model can learn from."""
-    return F.coalesce(F.col(TARGET).between(*RATING_RANGE), F.lit(False))
+    return F.coalesce(F.col(TARGET).between(_LOWEST, _HIGHEST), F.lit(False))
 
 
-def rating_pipeline(gold: DataFrame) -> Pipeline:
-    """A ridge regression on Gold's columns that learns all its preparation from the rows it is fitted to.
+def _numeric_inputs(gold: DataFrame) -> dict[str, str]:
+    """The model's numeric inputs as SQL expressions that are never null.
 
-    A null, or a rating off the scale, enters as 0 with an indicator that lets the model learn its own fill. Other
-    numbers are damped by ``asinh``, because fines and rates have heavy tails. A category level that training did
-    not see has no effect. County and ZIP enter through their frequencies.
+    A null, or a rating off the scale, enters as 0 beside an indicator that lets the model learn its own fill. Other
+    numbers are damped by ``asinh``, because fines and rates have heavy tails.
     """
-    lowest, highest = RATING_RANGE
     numeric, _ = split_by_type(gold, exclude=[TARGET])
-    prepared = {}
+    inputs = {}
     for name in numeric:
-        value = f"IF({name} BETWEEN {lowest} AND {highest}, {name}, NULL)" if name in RATINGS else f"asinh({name})"
-        prepared[f"{name}_input"] = f"coalesce({value}, 0D)"
-        if name in (*RATINGS, "had_any_payment_denial"):
-            prepared[f"{name}_absent"] = f"double({value} IS NULL)"
-    categories = available(gold, LOW_CARDINALITY)
+        value = f"IF({name} BETWEEN {_LOWEST} AND {_HIGHEST}, {name}, NULL)" if name in RATINGS else f"asinh({name})"
+        inputs[f"{name}_input"] = f"coalesce({value}, 0D)"
+        if name in (*RATINGS, DENIAL_FLAG):
+            inputs[f"{name}_absent"] = f"double({value} IS NULL)"
+    return inputs
+
+
+def rating_pipeline(gold: DataFrame) -> Pipeline:
+    """A ridge regression on Gold's columns that learns all its preparation from the rows it is fitted to.
+
+    State and the categories are one-hot encoded, and a level that training did not see has no effect. County and
+    ZIP enter through their frequencies. The ``prediction`` is clipped to the rating scale.
+    """
+    inputs, categories = _numeric_inputs(gold), available(gold, LOW_CARDINALITY)
     indexes, vectors = [f"{name}_index" for name in categories], [f"{name}_vector" for name in categories]
-    inputs = ", ".join(f"{expression} AS {name}" for name, expression in prepared.items())
+    derived = ", ".join(f"{expression} AS {name}" for name, expression in inputs.items())
+    clipped = f"least({_HIGHEST}D, greatest({_LOWEST}D, estimate)) AS prediction"
     return Pipeline(
         stages=[
-            SQLTransformer(statement=f"SELECT *, {inputs} FROM __THIS__"),
-            StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
+            StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep"),
             OneHotEncoder(inputCols=indexes, outputCols=vectors),
-            VectorAssembler(inputCols=[*prepared, *vectors], outputCol="features"),
+            VectorAssembler(inputCols=[*inputs, *vectors], outputCol="features"),
             LinearRegression(labelCol=TARGET, predictionCol="estimate", regParam=RIDGE_PENALTY),
-            SQLTransformer(statement=f"SELECT *, least({highest}D, greatest({lowest}D, estimate)) AS prediction FROM __THIS__"),
+            SQLTransformer(statement=f"SELECT *, {clipped} FROM __THIS__"),
         ]
     )
 
@@ -62,8 +73,8 @@ def with_prediction(facilities: DataFrame, model: PipelineModel | None) -> DataF
     return model.transform(facilities).select(*facilities.columns, "prediction")
 
 
-def predict_out_of_fold(labelled: DataFrame, fold: str, pipeline: Pipeline) -> DataFrame:
-    """Add to each row the ``prediction`` of the pipeline as fitted to the other folds. All folds are fitted at once."""
+def predict_out_of_fold(labelled: DataFrame, fold: str) -> DataFrame:
+    """Add to each row of Gold the ``prediction`` of a model fitted to the other folds. All are fitted at once."""
     stored = materialize(labelled)
     folds = list_folds(stored, fold)
     if len(folds) < 2:
@@ -71,7 +82,8 @@ def predict_out_of_fold(labelled: DataFrame, fold: str, pipeline: Pipeline) -> D
 
     def predict(held_out: object) -> DataFrame:
         is_held_out = F.col(fold) == held_out
-        return with_prediction(stored.where(is_held_out), pipeline.copy().fit(stored.where(~is_held_out)))
+        model = rating_pipeline(stored.drop(fold)).fit(stored.where(~is_held_out))
+        return with_prediction(stored.where(is_held_out), model)
 
     return union_all(map_concurrently(stored.sparkSession, predict, folds).values())
 
@@ -81,22 +93,28 @@ def fold_errors(predicted: DataFrame, fold: str) -> DataFrame:
     folds = materialize(
         predicted.groupBy(fold).agg(
             F.count("*").alias("test_rows"),
-            F.sum(TARGET).alias("total"),
+            F.sum(TARGET).alias("stars"),
             F.var_pop(TARGET).alias("variance"),
             F.expr(f"sqrt(avg(pow(prediction - {TARGET}, 2))) AS model_rmse"),
         )
     )
-    rows, total = folds.agg(F.sum("test_rows"), F.sum("total")).first()
-    train_rows = (rows or 0) - F.col("test_rows")
-    bias = F.col("total") / F.col("test_rows") - F.try_divide((total or 0.0) - F.col("total"), train_rows)
-    baseline = F.sqrt(F.col("variance") + bias * bias)
-    return folds.select(fold, "test_rows", train_rows.alias("train_rows"), baseline.alias("baseline_rmse"), "model_rmse")
+    all_rows, all_stars = folds.agg(F.zeroifnull(F.sum("test_rows")), F.zeroifnull(F.sum("stars"))).first()
+    train_rows = all_rows - F.col("test_rows")
+    bias = F.col("stars") / F.col("test_rows") - F.try_divide(all_stars - F.col("stars"), train_rows)
+    return folds.select(
+        fold,
+        "test_rows",
+        train_rows.alias("train_rows"),
+        F.sqrt(F.col("variance") + bias * bias).alias("baseline_rmse"),
+        "model_rmse",
+    )
 
 
 def linear_terms(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
     """Least-squares coefficients of the standardized features: stars gained per deviation. Constant ones get 0."""
     stored = materialize(labelled.select(TARGET, *features))
-    rows, mean, *varies = stored.agg(F.count("*"), F.avg(TARGET), *(F.min(name) < F.max(name) for name in features)).first()
+    spreads = (F.min(name) < F.max(name) for name in features)
+    rows, mean, *varies = stored.agg(F.count("*"), F.avg(TARGET), *spreads).first()
     terms = {"intercept": mean, **dict.fromkeys(features, 0.0 if rows else None)}
     informative = [name for name, differs in zip(features, varies) if differs]
     if informative:
@@ -104,7 +122,7 @@ def linear_terms(labelled: DataFrame, features: Sequence[str]) -> DataFrame:
         vectors = VectorAssembler(inputCols=informative, outputCol="features").transform(scaled)
         model = LinearRegression(labelCol=TARGET, solver="normal", maxIter=1000, tol=1e-12).fit(vectors)
         terms |= zip(informative, model.coefficients.toArray().tolist())
-    listed = (F.struct(F.lit(term).alias("term"), F.lit(value).cast("double").alias("coefficient")) for term, value in terms.items())
-    return labelled.sparkSession.range(0, 1, numPartitions=1).select(
-        F.inline(F.array(*listed)), F.lit(rows).cast("bigint").alias("training_rows")
+    coefficients = F.map_from_arrays(F.lit(list(terms)), F.lit(list(terms.values())).cast("array<double>"))
+    return listing(labelled.sparkSession, "term", terms).withColumns(
+        {"coefficient": coefficients[F.col("term")], "training_rows": F.lit(rows).cast("bigint")}
     )

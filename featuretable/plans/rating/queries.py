@@ -1,5 +1,7 @@
 """Jobs that fit, validate and apply models of the overall rating."""
 
+from datetime import date
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from featuretable.plans.rating.models import (
     with_prediction,
 )
 from featuretable.plans.roster.cleaning import with_region
-from featuretable.plans.settings import IMPUTED_FEATURES
+from featuretable.plans.settings import IMPUTED_FEATURES, RELEASE_DATE
 from featuretable.runtime import materialize
 from featuretable.sources.filesystem import join_path
 from featuretable.sources.tables import TableFolder
@@ -25,32 +27,34 @@ from featuretable.sources.versions import VersionedFolder
 MODEL = "rating_model"
 
 
-def rating_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_linear_model(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE) -> DataFrame:
     """Regress the overall rating on Gold's filled features, to show which of them go with more or fewer stars."""
-    return linear_terms(gold_features(spark, data_dir).where(is_labelled()), IMPUTED_FEATURES)
+    return linear_terms(gold_features(spark, data_dir, as_of).where(is_labelled()), IMPUTED_FEATURES)
 
 
-def rating_cv_by_state(spark: SparkSession, data_dir: str, folds: int = 5) -> DataFrame:
+def rating_cv_by_state(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE, folds: int = 5) -> DataFrame:
     """Predict each rated facility with a model that has seen no facility of its state."""
-    gold = gold_features(spark, data_dir)
-    labelled = assign_group_folds(gold.where(is_labelled()), "state", "fold", folds)
-    return predict_out_of_fold(labelled, "fold", rating_pipeline(gold)).select("ccn", "state", TARGET, "fold", "prediction")
+    labelled = assign_group_folds(gold_features(spark, data_dir, as_of).where(is_labelled()), "state", "fold", folds)
+    return predict_out_of_fold(labelled, "fold").select("ccn", "state", TARGET, "fold", "prediction")
 
 
-def rating_cv_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_cv_by_region(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE) -> DataFrame:
     """Hold out each region in turn, and compare the model's error there with that of guessing the mean rating."""
-    gold = gold_features(spark, data_dir)
-    labelled = with_region(gold.where(is_labelled()), TableFolder(spark, data_dir).regions)
-    return fold_errors(predict_out_of_fold(labelled, "region_name", rating_pipeline(gold)), "region_name")
+    labelled = gold_features(spark, data_dir, as_of).where(is_labelled())
+    located = with_region(labelled, TableFolder(spark, data_dir).regions)
+    return fold_errors(predict_out_of_fold(located, "region_name"), "region_name")
 
 
-def score_unrated_facilities(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train on all rated facilities, publish the model with its preparation, and score every facility with that copy."""
-    gold = materialize(gold_features(spark, data_dir))
+def score_unrated_facilities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RELEASE_DATE
+) -> DataFrame:
+    """Train on all rated facilities, publish the model with its preparation, and score all facilities with it."""
+    gold = materialize(gold_features(spark, data_dir, as_of))
     labelled, model = gold.where(is_labelled()), None
     if not labelled.isEmpty():
         with VersionedFolder(spark, output_dir).publish() as folder:
             rating_pipeline(gold).fit(labelled).save(join_path(folder, MODEL))
         model = PipelineModel.load(join_path(folder, MODEL))
-    label = F.when(is_labelled(), F.col(TARGET))
-    return with_prediction(gold, model).select("ccn", is_labelled().alias("is_labelled"), label.alias("label"), "prediction")
+    return with_prediction(gold, model).select(
+        "ccn", is_labelled().alias("is_labelled"), F.when(is_labelled(), F.col(TARGET)).alias("label"), "prediction"
+    )

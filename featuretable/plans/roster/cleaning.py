@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretable.functions.expressions import is_listed
+from featuretable.functions.headers import match_names
 from featuretable.functions.text import recode
 from featuretable.operators.clean import clean_texts, parse_numbers, relabel, validate_codes
 from featuretable.operators.dedupe import keep_first
@@ -30,8 +31,11 @@ SPINE = ("state", *NUMBERS, *CATEGORIES, "city", *HIGH_CARDINALITY)
 
 
 def clean_listings(listings: DataFrame, states: Collection[str] = STATE_CODES) -> DataFrame:
-    """Parse the numbers, validate the state and clean the texts that are present. Other columns pass through."""
-    typed = parse_numbers(listings, available(listings, NUMBERS))
+    """Parse the numbers, validate the state and clean the texts that are present. Other columns pass through.
+
+    Variants of the numbers, such as ``long_stay_qm_rating``, are parsed too.
+    """
+    typed = parse_numbers(listings, match_names(listings.columns, ["|".join(NUMBERS)]))
     cleaned = clean_texts(typed, available(listings, (*FREE_TEXT, *CATEGORIES, *HIGH_CARDINALITY)))
     return validate_codes(cleaned, available(listings, ["state"]), states)
 
@@ -53,7 +57,8 @@ def facilities(listings: DataFrame, columns: Iterable[str] = SPINE, states: Coll
 
 def standardize_categories(roster: DataFrame, ownership_classes: Mapping[str, str] = OWNERSHIP_CLASSES) -> DataFrame:
     """Title-case the cleaned category columns and fold ownership labels into their classes."""
-    return relabel(roster, available(roster, CATEGORIES), "title", {"ownership_type": ownership_classes})
+    titled = relabel(roster, available(roster, CATEGORIES), "title")
+    return relabel(titled, available(roster, ["ownership_type"]), mapping=ownership_classes)
 
 
 def encode_locations(roster: DataFrame, rare_cutoff: int = RARE_CUTOFF) -> DataFrame:
@@ -74,4 +79,5 @@ def attach_state(rows: DataFrame, roster: DataFrame) -> DataFrame:
 
 def with_region(roster: DataFrame, regions: Mapping[str, str]) -> DataFrame:
     """Add ``region_name``. Facilities without a valid state form the region ``Unknown``."""
-    return roster.withColumn("region_name", F.when(is_listed("state", regions), recode("state", regions)).otherwise(UNKNOWN))
+    region = F.when(is_listed("state", regions), recode("state", regions)).otherwise(UNKNOWN)
+    return roster.withColumn("region_name", region)

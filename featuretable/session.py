@@ -9,7 +9,8 @@ DEFAULTS = {
     "spark.app.name": "featuretable",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Recording the Python call site of every expression triples the time it takes to build a wide plan.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One Gold run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuretable.functions.csv_text import first_record, has_wider_record, split_cells, split_records
-from featuretable.functions.expressions import evaluated_once, one_of
+from featuretable.functions.expressions import evaluated_once, literal, one_of, quoted
 from featuretable.functions.headers import Role, normalized_names, resolved_roles
 from featuretable.functions.text import MISSING_SPELLINGS
 from featuretable.operators.clean import null_missing_cells
+from featuretable.operators.rollup import drop_null_keys
 
 LOADED = "loaded"
 
@@ -61,6 +62,16 @@ def unusable(files: DataFrame) -> DataFrame:
     return files.where(F.col("status") != LOADED).drop("lines", "column_names")
 
 
+def _locate_roles(files: DataFrame, roles: Sequence[Role]) -> DataFrame:
+    """Add, under each role's standard column name, the index of the file's column that fills it, or null."""
+    if not roles:
+        return files
+    indexes = {role.column: f"int(array_position(column_names, _roles[{literal(role.name)}])) - 1" for role in roles}
+    resolved = files.withColumn("_roles", evaluated_once(resolved_roles("column_names", roles)))
+    located = resolved.withColumns({name: F.expr(index) for name, index in indexes.items()})
+    return drop_null_keys(located, [role.column for role in roles if role.required])
+
+
 def read_records(
     files: DataFrame, roles: Sequence[Role] = (), carry: Sequence[str] = (), keep_empty: bool = False
 ) -> DataFrame:
@@ -70,25 +81,17 @@ def read_records(
     record all read as null. ``carry`` names further columns of ``files`` to keep. With ``keep_empty``, a file that
     has only a header gives one record of nulls, numbered 0.
     """
-    resolved = usable(files)
-    positions = {role.column: f"_position_{number}" for number, role in enumerate(roles)}
-    if roles:
-        resolved = resolved.withColumn("_roles", evaluated_once(resolved_roles("column_names", roles))).withColumns(
-            {
-                positions[role.column]: (F.array_position("column_names", F.col("_roles")[role.name]) - 1).cast("int")
-                for role in roles
-            }
-        )
-    for role in roles:
-        if role.required:
-            resolved = resolved.where(F.isnotnull(positions[role.column]))
-
-    kept = ["file_id", "kind", *carry]
+    kept, role_columns = ["file_id", "kind", *carry], [role.column for role in roles]
     explode = F.posexplode_outer if keep_empty else F.posexplode
-    lines = resolved.select(*kept, *positions.values(), explode(F.expr("slice(lines, 2, size(lines))")).alias("_i", "_line"))
-    records = lines.withColumns({"record_no": F.expr("coalesce(_i + 1, 0)"), "cells": evaluated_once(split_cells("_line"))})
-    filled = (F.get("cells", F.col(position)).alias(name) for name, position in positions.items())
-    return null_missing_cells(records.select(*kept, "record_no", "cells", *filled), list(positions))
+    after_header = explode(F.expr("slice(lines, 2, size(lines))")).alias("_index", "_line")
+    lines = _locate_roles(usable(files), roles).select(*kept, *role_columns, after_header)
+    records = lines.withColumn("cells", evaluated_once(split_cells("_line"))).selectExpr(
+        *kept,
+        "coalesce(_index + 1, 0) AS record_no",
+        "cells",
+        *(f"get(cells, {name}) AS {name}" for name in map(quoted, role_columns)),
+    )
+    return null_missing_cells(records, role_columns)
 
 
 def read_cells(

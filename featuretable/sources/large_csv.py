@@ -91,7 +91,8 @@ def _special_lines(lines: DataFrame) -> DataFrame:
         _quote_states(marks)
         .withColumns({"through": before_next_mark, "is_header": F.expr("row <=> header_row")})
         .where("is_open OR continues OR is_header")
-        .selectExpr("is_open", "continues", "is_header", "posexplode(sequence(row, IF(is_open, through, row))) AS (i, row)")
+        .withColumnRenamed("row", "mark")
+        .selectExpr("*", "posexplode(sequence(mark, IF(is_open, through, mark))) AS (i, row)")
         .selectExpr("row", "is_open", "continues OR i > 0 AS continues", "is_header")
     )
 
@@ -118,8 +119,8 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
     lines = attach_statistics(lines, _special_lines(lines), ["row"])
     pieces = materialize(_join_pieces(lines.where("is_open IS NOT NULL"), _BLOCK))
     spans_blocks = F.col("is_open") | F.col("continues")
-    records = [lines.where("is_open IS NULL"), pieces.where(~spans_blocks), _join_pieces(pieces.where(spans_blocks), _FILE)]
-    filled = union_all(records).where(_NOT_BLANK)
+    rejoined = [pieces.where(~spans_blocks), _join_pieces(pieces.where(spans_blocks), _FILE)]
+    filled = union_all([lines.where("is_open IS NULL"), *rejoined]).where(_NOT_BLANK)
     return filled.withColumn("text", F.expr("IF(endswith(text, '\\r'), substr(text, 1, length(text) - 1), text)"))
 
 

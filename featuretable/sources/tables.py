@@ -1,21 +1,19 @@
 """A folder of Parquet tables: the extracts as text, an archive of delivered files and two lookups."""
 
 from collections.abc import Iterable
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from featuretable.functions.dates import midnight
 from featuretable.operators.clean import null_missing_cells
 from featuretable.runtime import collect_lookup
 from featuretable.sources.filesystem import join_path
 
 
 def _extract(text_columns: str, numbered: bool = True, dated: bool = True) -> str:
-    fields = [f"{name} string" for name in text_columns.split()]
-    return ", ".join(["row_no bigint"] * numbered + fields + ["received_at timestamp_ntz"] * dated)
+    fields = ["row_no bigint"] if numbered else []
+    fields += [f"{name} string" for name in text_columns.split()]
+    return ", ".join([*fields, "received_at timestamp_ntz"] if dated else fields)
 
 
 _MEASURES = _extract("provider_number measure_id measure_value period_start period_end")
@@ -93,16 +91,3 @@ class TableFolder:
         """The ids of the dictionary's measures that meet a SQL condition, such as ``lower_is_better``."""
         listed = self.table("measure_dictionary").where(condition).select("measure_id")
         return sorted(row.measure_id for row in collect_lookup(listed, "dictionary measures"))
-
-
-def received_between(extract: DataFrame, start: date | None, end: date | None) -> DataFrame:
-    """The rows that landed from the start of the day ``start`` up to the start of ``end``. None leaves a side open."""
-    if start:
-        extract = extract.where(F.col("received_at") >= midnight(start))
-    return extract.where(F.col("received_at") < midnight(end)) if end else extract
-
-
-def delivery_periods(boundaries: Iterable[date]) -> dict[str, tuple[date | None, date | None]]:
-    """Cut all time at the given days, and name each period so that it can identify a delivery."""
-    edges = [None, *sorted(boundaries), None]
-    return {f"{start or 'first'}_to_{end or 'last'}": (start, end) for start, end in zip(edges, edges[1:])}

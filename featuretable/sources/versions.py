@@ -14,7 +14,7 @@ There is one writer at a time. Expiring superseded folders is left to the storag
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -39,10 +39,13 @@ class VersionedFolder:
         """The folder of the newest complete publication."""
         return next(reversed(self.versions()), None)
 
+    def deliveries(self) -> list[str]:
+        """The names of the deliveries for which a publication was completed, oldest first."""
+        return [unquote(marker.partition("-")[2]) for marker in list_names(self.spark, self._markers) if "-" in marker]
+
     def includes(self, delivery: str) -> bool:
-        """Whether a publication was completed for this delivery, so that taking it in again would count it twice."""
-        label = quote(delivery, safe="")
-        return any(marker.partition("-")[2] == label for marker in list_names(self.spark, self._markers))
+        """Whether taking in this delivery would count it a second time."""
+        return delivery in self.deliveries()
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
         """A Parquet table of the current publication, or None if there is no such table."""
@@ -57,6 +60,7 @@ class VersionedFolder:
         taken = [int(name) for name in list_names(self.spark, self.root) if name.isdecimal()]
         number = f"{max(taken, default=0) + 1:08d}"
         folder = join_path(self.root, number)
+        # Claims the number, so that neither a restart nor a second writer can use the same folder.
         write_text(self.spark, join_path(folder, "_STARTED"), "")
         yield folder
         marker = f"{number}-{quote(delivery, safe='')}" if delivery else number

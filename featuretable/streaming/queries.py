@@ -5,6 +5,7 @@ Each call takes in the parts that have landed since the last call with the same
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,11 +48,15 @@ def stream_roster(
 
 
 def stream_penalty_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
+    as_of: date = RELEASE_DATE,
 ) -> DataFrame:
-    """Keep each key's penalty count, fines and denial flag current, for a window that ends on the release date."""
+    """Keep each key's penalty count, fines and denial flag current. A resumed stream must keep its ``as_of``."""
     penalties = TableFolder(spark, data_dir).stream_extract("penalties", files_per_batch)
-    return _catch_up("penalty_rollup", penalty_totals(penalties, RELEASE_DATE, WINDOW_MONTHS), ["ccn"], output_dir)
+    return _catch_up("penalty_rollup", penalty_totals(penalties, as_of, WINDOW_MONTHS), ["ccn"], output_dir)
 
 
 def stream_monthly_severity(
@@ -90,7 +95,7 @@ def stream_facility_scores(
 def stream_file_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Store the records of arriving CSV files by kind, quarantine unusable files, and return the ledger of all files."""
+    """Store the records of arriving CSV files by kind, quarantine unusable files, and return the ledger."""
     store = StreamStore(spark, output_dir)
     ingest_files(store, TableFolder(spark, data_dir).stream_table("extract_files", files_per_batch)).awaitTermination()
     return read_ingested(store, "ledger")

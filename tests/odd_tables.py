@@ -6,6 +6,7 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
+from featuretable.plans.roster.cleaning import SPINE
 from featuretable.sources.tables import SCHEMAS
 from tests.support import write_table
 
@@ -22,8 +23,13 @@ HOT_KEY = "000777"
 
 _MISSING = [None, "", "NA", "#N/A", "1.#IND", "null", "None"]
 _KEYS = [f"{number:06d}" for number in range(100, 140)]
-_ODD_KEYS = ["101", "101.0", " 000102 ", "CCN 000103", "99000104", "14E247", "14A999", "tbd", "\uff11\uff12\uff13", "000105\n", "0"]
-_ODD_NUMBERS = ["$1,200.50", "12%", "1e3", ".5", "+3", " 4 ", "5.", "-0", "0", "-7", "(5)", "1d", "inf", "1e999", "<11", "\t2"]
+_ODD_KEYS = [
+    "101", "101.0", " 000102 ", "CCN 000103", "99000104", "14E247",
+    "14A999", "tbd", "\uff11\uff12\uff13", "000105\n", "0",
+]
+_ODD_NUMBERS = [
+    "$1,200.50", "12%", "1e3", ".5", "+3", " 4 ", "5.", "-0", "0", "-7", "(5)", "1d", "inf", "1e999", "<11", "\t2",
+]
 _ODD_DATES = [
     "2022-10-15 23:59:59", "2022-10-16", "2025-09-29 10:00:00", "2025-09-30", "2025-09-30 10:00:00", "2031-01-01",
     "2024-09-08", "2024-09-08 00:30:00", "1/2/2025", " 20250102 ", "2025-02-30", "2024-02-29", "13/01/2025",
@@ -31,7 +37,8 @@ _ODD_DATES = [
 ]
 _ODD_TEXTS = [
     "\ufb01ne  care\u2122", "a\u200bb", "\u201cQ\u201d it\u2019s", "line\r\nbreak", 'say "hi", \\ ok', " N/A ", "--",
-    "unknown", "UNKNOWN", "Other", "Unknown", "\u200b", "caf\u00e9 o'neil 3rd", "\uff34\uff38", "a.b `c` ${d}", "\U0001f3e1",
+    "unknown", "UNKNOWN", "Other", "Unknown", "\u200b", "caf\u00e9 o'neil 3rd",
+    "\uff34\uff38", "a.b `c` ${d}", "\U0001f3e1",
 ]
 _USUAL = {
     "state": [*REGIONS, "AL", "AL", "tx", " ny ", "ZZ"],
@@ -45,7 +52,7 @@ _USUAL = {
 }
 _SIZES = {"provider_info": 90, "vbp_performance": 60, "state_us_averages": 70, "qm_claims": 500, "qm_mds": 900}
 _HEADERS = {
-    "roster": [{name.replace("_", " ").title(): name} for name in [f.split()[0] for f in SCHEMAS["provider_info"].split(", ")][2:-1]],
+    "roster": [{name.replace("_", " ").title(): name} for name in ("provider_name", *SPINE)],
     "penalties": [
         {"Penalty Date": "issued_date", "Effective From": "issued_date"},
         {"Penalty Type": "text"},
@@ -55,7 +62,11 @@ _HEADERS = {
     "citations": [
         {"Survey Type": "text"},
         {"Survey Date": "survey_date", "Visit Day": "survey_date"},
-        {"Scope/Severity": "scope_severity_code", "Severity 2": "scope_severity_code", "severity": "scope_severity_code"},
+        {
+            "Scope/Severity": "scope_severity_code",
+            "Severity 2": "scope_severity_code",
+            "severity": "scope_severity_code",
+        },
     ],
     "survey_dates": [
         {"Health Survey Date": "survey_date", "Health Inspection Date": "survey_date"},
@@ -97,7 +108,9 @@ def _cell(rng: random.Random, column: str) -> str | None:
 
 def _arrival(rng: random.Random) -> datetime:
     boundaries = [datetime(2025, 1, 1), datetime(2025, 7, 1), datetime(2024, 3, 31), datetime(2024, 9, 8, 0, 30)]
-    return rng.choice(boundaries) if rng.random() < 0.2 else datetime(2023, 6, 1) + timedelta(hours=rng.randrange(20_000))
+    if rng.random() < 0.2:
+        return rng.choice(boundaries)
+    return datetime(2023, 6, 1) + timedelta(hours=rng.randrange(20_000))
 
 
 def extract_rows(name: str, seed: int = 0) -> list[dict]:
@@ -115,10 +128,13 @@ def extract_rows(name: str, seed: int = 0) -> list[dict]:
 
 def _csv_file(rng: random.Random, kind: str) -> str:
     key = {name: "provider_number" for name in ("CCN", " Provider Number ", "Former CCN", "Facility No.", "ccn count")}
-    columns = [rng.choice(list(names.items())) for names in [key, *_HEADERS[kind]] if rng.random() < 0.9] or [("x", "text")]
+    columns = [rng.choice(list(names.items())) for names in [key, *_HEADERS[kind]] if rng.random() < 0.9]
+    columns.append(("Remark", "text"))
     rng.shuffle(columns)
     text = io.StringIO()
-    writer = csv.writer(text, lineterminator=rng.choice(["\n", "\r\n"]), quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+    writer = csv.writer(
+        text, lineterminator=rng.choice(["\n", "\r\n"]), quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    )
     writer.writerow(header for header, _ in columns)
     for _ in range(rng.randrange(25)):
         record = [_cell(rng, column) for _, column in columns]
@@ -150,10 +166,10 @@ def odd_rows(seed: int = 0) -> dict[str, list[dict]]:
 def blank_rows() -> dict[str, list[dict]]:
     """Rows that have a key and nothing else."""
     kept = {"row_no", "provider_number", "received_at", "file_id", "kind", "file_name"}
-    return {
-        name: rows if name in ("state_codes", "measure_dictionary") else [{k: row[k] for k in kept & row.keys()} for row in rows]
-        for name, rows in odd_rows().items()
-    }
+    tables = odd_rows()
+    for name in tables.keys() - {"state_codes", "measure_dictionary"}:
+        tables[name] = [{column: row[column] for column in kept & row.keys()} for row in tables[name]]
+    return tables
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> Path:

@@ -29,9 +29,12 @@ def test_cardinalities(spark, datasets, dataset):
 
 @on_all_datasets
 def test_measure_fences(spark, datasets, dataset):
-    measures = dict(iter(query(datasets[dataset], "typed_measures").dropna(subset="unsigned").groupby("measure_id").unsigned))
+    readable = query(datasets[dataset], "typed_measures").dropna(subset="unsigned")
+    measures = {measure: rows.unsigned for measure, rows in readable.groupby("measure_id")}
     fences = JOBS["approx_measure_fences"](spark, str(datasets[dataset])).collect()
-    assert sorted((row.measure_id, row.value_count) for row in fences) == [(key, len(cells)) for key, cells in measures.items()]
+    assert sorted((row.measure_id, row.value_count) for row in fences) == [
+        (key, len(cells)) for key, cells in measures.items()
+    ]
     for row in fences:
         for estimate, probability in [(row.q1, 0.25), (row.median, 0.5), (row.q3, 0.75)]:
             assert_near_quantile(estimate, measures[row.measure_id], probability, 0.001)

@@ -66,8 +66,11 @@ def test_long_texts_are_cleaned_whole(spark):
     assert evaluate(spark, clean_text("cell"), [tidy, tidy + "\t"]) == [tidy, tidy]
 
 
+_CHARACTERS = st.characters(max_codepoint=0x33FF, exclude_categories=["Cn"]) | st.sampled_from(" -.na")
+
+
 @in_batches
-@given(many(st.text(st.characters(max_codepoint=0x33FF, exclude_categories=["Cn"]) | st.sampled_from(" -.na"), max_size=8)))
+@given(many(st.text(_CHARACTERS, max_size=8)))
 def test_clean_text_agrees_with_python(spark, cells):
     invisible = dict.fromkeys([0x200B, 0x200C, 0x200D, 0xFEFF])
     straight = {0x2018: "'", 0x2019: "'", 0x201C: '"', 0x201D: '"'}
@@ -92,7 +95,9 @@ def test_literals_survive_the_sql_parser(spark):
 
 
 def test_normalize_key(spark):
-    expected = {"15009": "015009", "1234567": "234567", "15009.0": "015009", "14E247": "000014", "abc": None, None: None}
+    expected = {
+        "15009": "015009", "1234567": "234567", "15009.0": "015009", "14E247": "000014", "abc": None, None: None,
+    }
     assert_maps(spark, normalize_key("cell"), expected)
     assert_maps(spark, normalize_key("cell", width=3), {"7": "007", "12345": "345"})
 
@@ -107,7 +112,9 @@ def test_normalize_key_agrees_with_python_and_is_idempotent(spark, cells):
 
 def test_parse_number(spark):
     readable = {"$1,200.50": 1200.5, "12%": 12, "1e3": 1000, ".5": 0.5, "5.": 5, " +3 ": 3, "-$4": -4, "9" * 40: 1e40}
-    unreadable = ["(5)", "1d", "1f", "0x1p3", "NaN", "inf", "Infinity", "1e999", "9" * 400, "1 2", "1\n", "$", ".", None]
+    unreadable = [
+        "(5)", "1d", "1f", "0x1p3", "NaN", "inf", "Infinity", "1e999", "9" * 400, "1 2", "1\n", "$", ".", None,
+    ]
     assert_maps(spark, parse_number("cell"), readable | dict.fromkeys(unreadable))
 
 
@@ -123,7 +130,9 @@ def test_clip_keeps_nulls(spark):
 def test_parse_date(spark):
     readable = dict.fromkeys(["2025-01-02", "1/2/2025", "01/02/2025", " 20250102 "], datetime(2025, 1, 2))
     readable["2024-09-08 00:30:00"] = datetime(2024, 9, 8, 0, 30)
-    unreadable = ["2025-02-30", "13/1/2025", "2025-1-2", "2025", "00000101", "2025-01-02 24:00:00", "2025-01-02T10:00:00"]
+    unreadable = [
+        "2025-02-30", "13/1/2025", "2025-1-2", "2025", "00000101", "2025-01-02 24:00:00", "2025-01-02T10:00:00",
+    ]
     assert_maps(spark, parse_date("cell"), readable | dict.fromkeys([*unreadable, None]))
 
 
@@ -138,7 +147,9 @@ def test_days_since_rounds_down(spark):
 
 
 def test_recent_includes_the_boundary_the_future_and_the_undated(spark):
-    expected = {datetime(2022, 10, 15, 23, 59): False, datetime(2022, 10, 16): True, datetime(2030, 1, 1): True, None: True}
+    expected = {
+        datetime(2022, 10, 15, 23, 59): False, datetime(2022, 10, 16): True, datetime(2030, 1, 1): True, None: True,
+    }
     assert_maps(spark, is_recent("cell", date(2025, 9, 30), 36), expected, "timestamp_ntz")
 
 
@@ -159,7 +170,9 @@ def test_parse_flag(spark):
 
 
 def test_grades(spark):
-    assert_maps(spark, first_letter("cell", GRADE_WEIGHTS), {"c": "C", "SS=G": "G", "Level G": "L", "Z": None, None: None})
+    assert_maps(
+        spark, first_letter("cell", GRADE_WEIGHTS), {"c": "C", "SS=G": "G", "Level G": "L", "Z": None, None: None}
+    )
     assert_maps(spark, code_weight("cell", GRADE_WEIGHTS), {"C": 1, "D": 2, "I": 4, "L": 8, None: 0})
 
 
@@ -178,7 +191,10 @@ def test_both_forms_of_header_normalization_agree(spark, header):
     ("roles", "names", "expected"),
     [
         (PENALTY_ROLES, "ccn penalty_date penalty_type fine_amount", ["ccn", "penalty_date", "fine_amount", None]),
-        (CITATION_ROLES, "former_ccn provider_number survey_type survey_date", ["provider_number", None, "survey_date"]),
+        (
+            CITATION_ROLES, "former_ccn provider_number survey_type survey_date",
+            ["provider_number", None, "survey_date"]
+        ),
         (CITATION_ROLES, "severity_2 severity", [None, "severity", None]),
         (MEASURE_ROLES, "period_start_date rate value", [None, None, "value", "period_start_date", None]),
     ],
@@ -211,7 +227,8 @@ def test_both_forms_of_role_resolution_agree(spark, headers):
 )
 def test_csv_text_round_trips(spark, records, ending, start):
     text = io.StringIO()
-    csv.writer(text, lineterminator=ending, quoting=csv.QUOTE_ALL if ending == "\n" else csv.QUOTE_MINIMAL).writerows(records)
+    quoting = csv.QUOTE_ALL if ending == "\n" else csv.QUOTE_MINIMAL
+    csv.writer(text, lineterminator=ending, quoting=quoting).writerows(records)
     [lines] = evaluate(spark, split_records("cell"), [start + text.getvalue()])
     assert evaluate(spark, split_cells("cell"), lines) == records
 

@@ -88,6 +88,10 @@ def deliver(folder: Path, files: dict[str, str]) -> str:
     return str(folder)
 
 
+def tables_in(folder: Path) -> set[str]:
+    return {path.name for path in folder.iterdir() if path.is_dir()}
+
+
 def stop(*_):
     raise KeyboardInterrupt
 
@@ -112,7 +116,7 @@ def test_gold_is_as_worked_out(finished):
 
 def test_published_files(finished):
     folder = Path(finished.folder)
-    assert {path.name for path in folder.iterdir() if path.is_dir()} == finished.tables.keys() - {"clean_survey_summary"}
+    assert tables_in(folder) == finished.tables.keys() - {"clean_survey_summary"}
     assert [record["feature"] for record in read_csv_folder(folder / "manifest")] == list(EXPECTED_GOLD)
     assert sorted(record["ccn"] for record in read_csv_folder(folder / "gold")) == EXPECTED_GOLD["ccn"]
     roster = {record["ccn"]: record for record in read_csv_folder(folder / "clean_provider_info")}
@@ -148,7 +152,8 @@ def test_an_absent_domain_takes_only_its_own_columns(extracts, absent, lost):
 def test_extracts_with_nothing_but_keys_give_null_features(spark, tmp_path):
     files = dict.fromkeys(LAYOUTS, "ccn\n7\n") | {"qm_claims": ""}
     gold = build_gold(run.read_extracts(spark, deliver(tmp_path / "in", files)), SETTINGS).first()
-    assert (gold.ccn, gold.penalty_events_36mo, gold.total_fines_usd_36mo, gold.had_any_payment_denial) == ("000007", 1, 0, 0)
+    assert gold.ccn == "000007"
+    assert (gold.penalty_events_36mo, gold.total_fines_usd_36mo, gold.had_any_payment_denial) == (1, 0, 0)
     assert {gold.severity_rate_per_100_beds, gold.vbp_incentive_multiplier, gold.qm_domain_z_us} == {None}
 
 
@@ -166,14 +171,19 @@ def test_benchmarks_replace_peers_and_their_means_are_signed(spark, extracts, tm
 
 
 def test_the_caller_chooses_what_is_filled_and_how(extracts):
-    settings = replace(SETTINGS, imputed=[*IMPUTED_FEATURES, "had_any_payment_denial"], zero_filled=["penalty_events_36mo"])
+    settings = replace(
+        SETTINGS, imputed=[*IMPUTED_FEATURES, "had_any_payment_denial"], zero_filled=["penalty_events_36mo"]
+    )
     unfined = build_gold(extracts, settings).where("ccn = '000003'").first()
-    assert (unfined.penalty_events_36mo, unfined.penalty_events_36mo_was_missing, unfined.had_any_payment_denial) == (0, 1, 0.5)
+    assert (unfined.penalty_events_36mo, unfined.penalty_events_36mo_was_missing) == (0, 1)
+    assert unfined.had_any_payment_denial == 0.5
 
 
 def test_file_names_and_roles_can_be_overridden(spark, tmp_path):
     (tmp_path / "fines.csv").write_text("Home,Fine,Paid\n1,5,3\n")
-    read = run.read_extracts(spark, tmp_path, {"penalties": "fines.csv"}, {"penalties": {"key": "home", "amount": "paid"}})
+    read = run.read_extracts(
+        spark, tmp_path, {"penalties": "fines.csv"}, {"penalties": {"key": "home", "amount": "paid"}}
+    )
     assert_rows(read["penalties"].select("provider_number", "fine_amount"), [("1", "3")])
     with pytest.raises(ValueError, match="Unknown extracts"):
         run.read_extracts(spark, tmp_path, {"fines": "fines.csv"})
@@ -189,7 +199,7 @@ def test_a_rerun_replaces_all_outputs_even_after_a_stop(spark, extracts, tmp_pat
 
     run.publish_gold(spark, roster, tmp_path, SETTINGS)
     current = Path(VersionedFolder(spark, tmp_path).current())
-    assert {path.name for path in current.iterdir() if path.is_dir()} == {"clean_provider_info", "gold", "manifest"}
+    assert tables_in(current) == {"clean_provider_info", "gold", "manifest"}
 
 
 def test_a_refresh_counts_each_delivery_once_whatever_stops_it(spark, extracts, tmp_path, monkeypatch):
@@ -198,7 +208,8 @@ def test_a_refresh_counts_each_delivery_once_whatever_stops_it(spark, extracts,
     first = {"provider_info": extracts["provider_info"], "penalties": penalties.where("issued_date IS NULL")}
     second = extracts | {"penalties": penalties.where("issued_date IS NOT NULL")}
     del second["provider_info"]
-    earlier = refresh.refresh_gold(store, "first", first, SETTINGS).collect()
+    refresh.refresh_gold(store, "first", first, SETTINGS)
+    earlier = store.read("gold").collect()
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(refresh, "complete", stop)
@@ -206,7 +217,8 @@ def test_a_refresh_counts_each_delivery_once_whatever_stops_it(spark, extracts,
     assert_rows(store.read("gold"), earlier)
 
     for delivery, rows in [("second", second), ("second", second), ("first", first)]:
-        assert_rows(refresh.refresh_gold(store, delivery, rows, SETTINGS), zip(*EXPECTED_GOLD.values()))
+        refresh.refresh_gold(store, delivery, rows, SETTINGS)
+        assert_rows(store.read("gold"), zip(*EXPECTED_GOLD.values()))
     with pytest.raises(ValueError, match="another as-of date"):
         refresh.refresh_gold(store, "third", second, replace(SETTINGS, window_months=12))
 
@@ -221,7 +233,8 @@ def test_command_line_build(spark, tmp_path, capsys):
 
 
 def test_command_line_job(spark, datasets, tmp_path, capsys):
-    main(["job", "penalty_rollup", "--data-dir", str(datasets["odd"]), "--out-dir", str(tmp_path), "--as-of", "2026-01-01"])
+    folders = ["--data-dir", str(datasets["odd"]), "--out-dir", str(tmp_path)]
+    main(["job", "penalty_rollup", *folders, "--as-of", "2026-01-01"])
     result = spark.read.parquet(f"{capsys.readouterr().out.strip()}/penalty_rollup")
     assert result.count() == len(read_csv_folder(tmp_path / "tables" / "00000001" / "clean_penalties_36mo")) > 0
 

@@ -1,5 +1,7 @@
 """Streams and merges give the batch result however rows are batched, and wherever a run is stopped."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +13,7 @@ from featuretable.sources import versions
 from featuretable.sources.tables import TableFolder
 from featuretable.streaming.ingest import read_ingested, read_ingested_records
 from featuretable.streaming.store import StreamStore
-from tests.odd_tables import archive_rows, odd_rows
+from tests.odd_tables import archive_rows, odd_rows, write_tables
 from tests.support import assert_matches_sql, assert_rows, query, write_table
 
 # Per stream, the tables that arrive and the SQL file that states its final table.
@@ -76,7 +78,9 @@ def test_ingest_stores_records_by_kind_and_unusable_files_whole(spark, datasets,
 
     cells = query(datasets["odd"], "scan_csv_files")[["file_id", "record_no", "column_name", "cell"]]
     expected = [cell for cell in cells.itertuples(index=False) if files[cell.file_id]["kind"] == "penalties"]
-    assert_rows(read_ingested_records(store, "penalties").selectExpr("file_id", "record_no", "explode(cells)"), expected)
+    assert_rows(
+        read_ingested_records(store, "penalties").selectExpr("file_id", "record_no", "explode(cells)"), expected
+    )
 
     unusable = query(datasets["odd"], "unusable_files").itertuples()
     quarantine = read_ingested(store, "quarantine").select("file_id", "status", "content")
@@ -89,3 +93,17 @@ def test_deliveries_merge_in_any_order_and_only_once(spark, datasets, tmp_path):
         delivered = load_measure_rows(tables).where(f"year(received_at) = {year}")
         merge_delivery(store, str(year), summarize_delivery(delivered, tables.measure_ids("lower_is_better")))
     assert_matches_sql(store.read(LATEST_TABLE), statement("latest_measures_upsert"), datasets["odd"])
+
+
+@pytest.mark.parametrize(
+    ("job", "sql_name"), [("latest_measures_upsert", "latest_measures_upsert"), ("gold_table_refresh", "gold_features")]
+)
+def test_a_later_call_takes_in_exactly_the_rows_that_landed_since(spark, datasets, tmp_path, job, sql_name):
+    so_far = {
+        name: [row for row in rows if name == "state_us_averages" or row.get("received_at", datetime.min).year < 2025]
+        for name, rows in odd_rows().items()
+    }
+    for data_dir in (write_tables(tmp_path / "earlier", so_far), datasets["odd"], datasets["odd"]):
+        stored = JOBS[job](spark, str(data_dir), str(tmp_path / "store"), delivery_dates=())
+    assert len(versions.VersionedFolder(spark, tmp_path / "store").versions()) == 2
+    assert_matches_sql(stored, statement(sql_name), datasets["odd"])

@@ -53,12 +53,14 @@ def test_validate_codes(spark):
 
 def test_ownership_is_recoded_on_whole_labels(spark):
     labels = one_column(spark, "string", ["GOVERNMENT - COUNTY", "for profit", "government - city", None])
-    recoded = relabel(labels, ["x"], "title", {"x": OWNERSHIP_CLASSES})
+    recoded = relabel(labels, ["x"], "title", OWNERSHIP_CLASSES)
     assert [row.x for row in recoded.collect()] == ["Government", "For-Profit", "Government - City", None]
 
 
 def test_only_columns_that_hold_dates_are_promoted(spark):
-    table = frame(spark, "survey_type string, end_date string, code string", [("Fire", "2025-01-02", "20250102"), ("", "x", "")])
+    table = frame(
+        spark, "survey_type string, end_date string, code string", [("Fire", "2025-01-02", "20250102"), ("", "x", "")]
+    )
     assert_rows(promote_dates(table), [("Fire", datetime(2025, 1, 2), "20250102"), ("", None, "")])
 
 
@@ -67,7 +69,9 @@ def test_whole_rows_are_kept_by_order(spark, partitions):
     rows = [("a", 1, None), ("a", 2, "x"), (None, 4, "y"), (None, 3, "z"), ("b", None, "p"), ("b", 0, "q")]
     table = frame(spark, "key string, place int, cell string", rows).repartition(partitions)
     assert_rows(keep_first(table, ["key"], ["place"]), [("a", 1, None), (None, 3, "z"), ("b", None, "p")])
-    assert_rows(keep_last(table, ["key"], ["place"], n=F.count("*")), [("a", 2, "x", 2), (None, 4, "y", 2), ("b", 0, "q", 2)])
+    assert_rows(
+        keep_last(table, ["key"], ["place"], n=F.count("*")), [("a", 2, "x", 2), (None, 4, "y", 2), ("b", 0, "q", 2)]
+    )
 
 
 def test_roll_up_drops_null_keys_and_sums_nulls_to_zero(spark):
@@ -78,12 +82,16 @@ def test_roll_up_drops_null_keys_and_sums_nulls_to_zero(spark):
 
 def test_any_number_of_scenarios_rolls_up_in_one_scan(spark):
     table = spark.range(80).selectExpr("id % 2 AS key", "id AS x")
-    totals = roll_up_scenarios(table, ["key"], {"x": F.sum}, "below", {limit: F.col("x") < limit for limit in range(70)})
+    totals = roll_up_scenarios(
+        table, ["key"], {"x": F.sum}, "below", {limit: F.col("x") < limit for limit in range(70)}
+    )
     assert_rows(totals, [(key, limit, sum(range(key, limit, 2))) for key in (0, 1) for limit in range(key + 1, 70)])
 
 
 def test_stacking_aligns_by_name_and_keeps_repeats(spark):
-    stacked = stack_sources({"p": frame(spark, "a int", [(1,), (1,)]), "q": frame(spark, "b int, a int", [(3, 2)])}, "source")
+    stacked = stack_sources(
+        {"p": frame(spark, "a int", [(1,), (1,)]), "q": frame(spark, "b int, a int", [(3, 2)])}, "source"
+    )
     assert_rows(stacked.select("source", "a", "b"), [("p", 1, None), ("p", 1, None), ("q", 2, 3)])
 
 
@@ -94,7 +102,10 @@ def test_assembly_keeps_the_spine_and_never_matches_null_keys(spark):
 
 
 def test_the_overall_median_is_taken_after_the_group_fill(spark):
-    rows = [(1, "AL", 0.98), (2, "AL", None), (3, "AL", None), (4, "TX", 1.02), (5, None, None), (6, None, 7.0), (7, "NY", None)]
+    rows = [
+        (1, "AL", 0.98), (2, "AL", None), (3, "AL", None),
+        (4, "TX", 1.02), (5, None, None), (6, None, 7.0), (7, "NY", None),
+    ]
     table = frame(spark, "id int, state string, x double", rows).withColumn("never", F.lit(None).cast("double"))
     filled = impute_group_median(flag_missing(table, ["x"]), ["x", "never"], ["state"])
     assert_rows(filled, [(number, state, x or 0.98, None, int(x is None)) for number, state, x in rows])
@@ -141,7 +152,10 @@ def test_standard_scale_uses_the_population_deviation(spark):
 
 
 def test_peer_zscores_use_the_sample_deviation(spark):
-    scored = [("a", 10.0, -1.0), ("a", 20.0, 0.0), ("a", 30.0, 1.0), ("a", None, None), ("lone", 7.0, None), (None, 1.0, None)]
+    scored = [
+        ("a", 10.0, -1.0), ("a", 20.0, 0.0), ("a", 30.0, 1.0),
+        ("a", None, None), ("lone", 7.0, None), (None, 1.0, None),
+    ]
     scored += [("flat", 0.1, None)] * 21
     table = frame(spark, "key string, x double", [row[:2] for row in scored]).repartition(7)
     assert_rows(zscore_by_peers(table, "x", {"z": ["key"]}), scored)
@@ -149,7 +163,9 @@ def test_peer_zscores_use_the_sample_deviation(spark):
 
 def test_center_by_group(spark):
     table = frame(spark, "key string, x double", [("a", 1.0), ("a", 4.0), ("b", 9.0), (None, 2.0)])
-    assert_rows(center_by_group(table, ["x"], ["key"]), [("a", 1.0, -1.5), ("a", 4.0, 1.5), ("b", 9.0, 0.0), (None, 2.0, None)])
+    assert_rows(
+        center_by_group(table, ["x"], ["key"]), [("a", 1.0, -1.5), ("a", 4.0, 1.5), ("b", 9.0, 0.0), (None, 2.0, None)]
+    )
 
 
 def test_out_of_fold_scaling_learns_from_the_other_folds_only(spark):

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on very large extracts."""
 
 import re
+from datetime import datetime
 
 import pytest
 
@@ -8,7 +9,8 @@ from featuretable.jobs import JOBS
 from featuretable.operators.impute import impute_group_median
 from featuretable.plans.events.citations import severity_totals
 from featuretable.plans.settings import RELEASE_DATE
-from featuretable.sources.tables import TableFolder, received_between
+from featuretable.sources.deliveries import received_between
+from featuretable.sources.tables import TableFolder
 from tests.support import physical_plan
 
 
@@ -51,13 +53,17 @@ def test_no_python_no_cross_join_and_no_window_over_raw_rows(plan_of, job):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window", " ".join(operators(plan_of(job))))
 
 
-@pytest.mark.parametrize(("job", "scans"), [("lookback_sweep", 3), ("point_in_time_features", 4), ("parse_loss_report", 9)])
+@pytest.mark.parametrize(
+    ("job", "scans"), [("lookback_sweep", 3), ("point_in_time_features", 4), ("parse_loss_report", 9)]
+)
 def test_each_extract_is_scanned_once(plan_of, job, scans):
     assert operators(plan_of(job)).count("Scan") == scans
 
 
 def test_a_rollup_reads_three_columns_and_parses_each_date_once(spark, datasets):
-    plan = physical_plan(severity_totals(TableFolder(spark, datasets["odd"]).extract("health_citations"), RELEASE_DATE, 36))
+    plan = physical_plan(
+        severity_totals(TableFolder(spark, datasets["odd"]).extract("health_citations"), RELEASE_DATE, 36)
+    )
     assert "ReadSchema: struct<provider_number:string,survey_date:string,scope_severity_code:string>" in plan
     assert plan.count("try_cast") == 1
 
@@ -69,7 +75,8 @@ def test_archive_jobs_push_the_kind_down_and_split_each_file_once(plan_of):
 
 
 def test_a_delivery_period_is_pushed_down(spark, datasets):
-    delivery = received_between(TableFolder(spark, datasets["odd"]).extract("qm_mds"), RELEASE_DATE, None)
+    july = received_between(datetime(2025, 7, 1), datetime(2025, 8, 1))
+    delivery = TableFolder(spark, datasets["odd"]).extract("qm_mds").where(july)
     assert "GreaterThanOrEqual(received_at" in physical_plan(delivery)
 
 

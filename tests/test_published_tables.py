@@ -64,7 +64,9 @@ def test_the_ranking_comes_with_the_full_matrix(run_job):
 def test_every_listing_is_accepted_or_quarantined_with_its_cells_as_delivered(run_job):
     _, folder = run_job("validate_roster")
     accepted, quarantined = read_csv_folder(folder / "accepted"), read_csv_folder(folder / "quarantined")
-    delivered = {str(row["row_no"]): (row["state"] or "", row["qm_rating"] or "") for row in extract_rows("provider_info")}
+    delivered = {
+        str(row["row_no"]): (row["state"] or "", row["qm_rating"] or "") for row in extract_rows("provider_info")
+    }
     written = [(record["row_no"], (record["state"], record["qm_rating"])) for record in accepted + quarantined]
     assert sorted(written) == sorted(delivered.items())
     assert len({record["ccn"] for record in accepted}) == len(accepted) > 0

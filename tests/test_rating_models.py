@@ -24,7 +24,8 @@ def rmse(errors) -> float:
 
 def small_gold(spark, ratings):
     rows = [(str(i), "ABC"[i % 3], float(i % 7), None, float(rating)) for i, rating in enumerate(ratings)]
-    return frame(spark, "ccn string, state string, size double, qm_rating double, overall_rating double", rows)
+    gold = frame(spark, "ccn string, state string, size double, qm_rating double, overall_rating double", rows)
+    return gold.withColumn("fold", F.col("state"))
 
 
 @pytest.mark.parametrize("dataset", ["sample", "odd"])
@@ -59,7 +60,9 @@ def test_validation_by_region_beats_the_mean(spark, datasets):
     regions = pd.read_parquet(datasets["sample"] / "state_codes.parquet").set_index("state").region_name
     region = gold.state.map(regions).fillna("Unknown")
     report = JOBS["rating_cv_by_region"](spark, str(datasets["sample"]))
-    splits = {name: (gold.overall_rating[region == name], gold.overall_rating[region != name]) for name in region.unique()}
+    splits = {
+        name: (gold.overall_rating[region == name], gold.overall_rating[region != name]) for name in region.unique()
+    }
     expected = [(name, len(test), len(train), rmse(test - train.mean())) for name, (test, train) in splits.items()]
     assert_rows(report.drop("model_rmse"), expected)
     ratio = "sqrt(sum(test_rows * pow(model_rmse, 2)) / sum(test_rows * pow(baseline_rmse, 2)))"
@@ -68,18 +71,25 @@ def test_validation_by_region_beats_the_mean(spark, datasets):
 
 def test_a_folds_own_ratings_do_not_reach_its_predictions(spark):
     def predictions_for_a(ratings):
-        gold = small_gold(spark, ratings)
-        return predict_out_of_fold(gold, "state", rating_pipeline(gold)).where("state = 'A'").select("ccn", "prediction")
+        return predict_out_of_fold(small_gold(spark, ratings), "fold").where("fold = 'A'").select("ccn", "prediction")
 
     ratings = [1 + i % 5 for i in range(30)]
     changed_in_a = [5 if i % 3 == 0 else rating for i, rating in enumerate(ratings)]
     assert_rows(predictions_for_a(changed_in_a), predictions_for_a(ratings).collect())
 
 
+def test_folds_fitted_at_once_agree_with_folds_fitted_in_turn(spark):
+    gold = small_gold(spark, [1 + i * i % 5 for i in range(30)])
+    expected = []
+    for fold in "ABC":
+        model = rating_pipeline(gold).fit(gold.where(F.col("fold") != fold))
+        expected += with_prediction(gold.where(F.col("fold") == fold), model).collect()
+    assert_rows(predict_out_of_fold(gold, "fold"), expected)
+
+
 @pytest.mark.parametrize(("ratings", "expected"), [([4], [None]), ([4, 2], [2.0, 4.0]), ([3] * 6, [3.0] * 6)])
 def test_validation_with_next_to_no_training_rows(spark, ratings, expected):
-    gold = small_gold(spark, ratings)
-    predicted = predict_out_of_fold(gold, "state", rating_pipeline(gold)).select("ccn", "prediction")
+    predicted = predict_out_of_fold(small_gold(spark, ratings), "fold").select("ccn", "prediction")
     assert_rows(predicted, [(str(i), prediction) for i, prediction in enumerate(expected)])
 
 
@@ -91,9 +101,8 @@ def test_the_stored_model_scores_every_facility(spark, datasets, tmp_path):
     assert rmse(rated.prediction - rated.label) <= 0.85 * rated.label.std(ddof=0)
 
     model = PipelineModel.load(f"{VersionedFolder(spark, tmp_path).current()}/rating_model")
-    stranger = spark.range(1).select(
-        *((F.lit("never seen") if gold[name].dtype == object else F.lit(None).cast("double")).alias(name) for name in gold)
-    )
+    cells = {name: F.lit("never seen") if gold[name].dtype == object else F.lit(None).cast("double") for name in gold}
+    stranger = spark.range(1).withColumns(cells)
     assert 1 <= with_prediction(stranger, model).first().prediction <= 5
 
 
@@ -105,6 +114,8 @@ def test_odd_rows_get_predictions_on_the_scale(spark, datasets, job):
 
 def test_without_any_rating_nothing_is_predicted(spark, datasets):
     blank = str(datasets["blank"])
-    assert_rows(JOBS["rating_linear_model"](spark, blank), [(term, None, 0) for term in ["intercept", *IMPUTED_FEATURES]])
+    assert_rows(
+        JOBS["rating_linear_model"](spark, blank), [(term, None, 0) for term in ["intercept", *IMPUTED_FEATURES]]
+    )
     assert_rows(JOBS["score_unrated_facilities"](spark, blank).drop("ccn").distinct(), [(False, None, None)])
     assert JOBS["rating_cv_by_region"](spark, blank).count() == 0

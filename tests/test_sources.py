@@ -27,7 +27,9 @@ def test_cells_survive_a_csv_round_trip(spark, tmp_path):
     table = read_csv_text(spark, tmp_path / "table")
     assert table.columns == ["free_text", "n"]
     assert_rows(table, [*rows, (None, "last")])
-    assert sorted(record["Free Text"] for record in read_csv_folder(tmp_path / "table")) == sorted([*AWKWARD_CELLS, "NA"])
+    assert sorted(record["Free Text"] for record in read_csv_folder(tmp_path / "table")) == sorted(
+        [*AWKWARD_CELLS, "NA"]
+    )
 
 
 def test_timestamps_are_written_in_a_layout_that_is_read_back(spark, tmp_path):
@@ -94,7 +96,9 @@ def test_archive_statuses_and_cells(spark):
     assert_rows(files.select("file_id", "status"), enumerate(statuses))
     cells = read_cells(files).select("record_no", "column_name", "cell")
     assert_rows(cells, [(1, "a", "1,2"), (1, "b", None), (2, "a", " 007"), (2, "b", None)])
-    assert [row.cells for row in read_named_records(files).collect()] == [{"a": "1,2", "b": None}, {"a": " 007", "b": None}]
+    assert [row.cells for row in read_named_records(files).collect()] == [
+        {"a": "1,2", "b": None}, {"a": " 007", "b": None},
+    ]
 
 
 @pytest.mark.parametrize(

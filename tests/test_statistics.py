@@ -3,7 +3,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from featuretable import runtime
 from featuretable.operators import quantiles
@@ -79,7 +78,8 @@ def trim_by_brute_force(cells):
         lower, upper = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
         inside = kept[(kept >= lower - 1e-9) & (kept <= upper + 1e-9)]
         if len(inside) == len(kept):
-            return removals, len(cells), len(kept), lower, upper, kept.mean(), kept.std(ddof=1) if len(kept) > 1 else None
+            deviation = kept.std(ddof=1) if len(kept) > 1 else None
+            return removals, len(cells), len(kept), lower, upper, kept.mean(), deviation
         kept, removals = inside, removals + 1
 
 
@@ -116,9 +116,10 @@ def test_correlations_agree_with_pandas(spark):
 
 
 def test_ranking_is_signed_with_nulls_last_and_ties_by_name(spark):
-    table = spark.range(5).select(
-        F.col("id").alias("target"), (F.col("id") * 0.1).alias("copy"), (-F.col("id")).alias("inverse"), F.lit(1).alias("flat")
-    )
+    table = spark.range(5).selectExpr("id AS target", "id * 0.1D AS copy", "-id AS inverse", "1 AS flat")
     matrix = runtime.materialize(correlations(table, table.columns))
-    assert_rows(rank_by_target(matrix, "target"), [("copy", 1.0, 1), ("target", 1.0, 2), ("inverse", -1.0, 3), ("flat", None, 4)])
+    assert_rows(
+        rank_by_target(matrix, "target"),
+        [("copy", 1.0, 1), ("target", 1.0, 2), ("inverse", -1.0, 3), ("flat", None, 4)]
+    )
     assert rank_by_target(matrix, "absent").where("correlation IS NULL").count() == 4

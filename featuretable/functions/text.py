@@ -21,6 +21,7 @@ _STRAIGHT_QUOTES = "''\"\""
 _ZERO_WIDTH = "\u200b\u200c\u200d\ufeff"
 _WHITE_SPACE = r"(?U)[\s\x1c-\x1f]+"
 _TIDY_ASCII = r"\A[!-~]++(?: [!-~]++)*+\z"
+_PLAIN_WORDS = r"\A[A-Za-z ]*\z"
 _LETTER_RUNS = r"\p{LC}+|\P{LC}+"
 
 
@@ -48,8 +49,9 @@ def clean_text(name: str, placeholders: Iterable[str] = PLACEHOLDERS) -> Column:
 
 def title_case(name: str) -> Column:
     """Capitalize every run of cased letters: ``for-profit`` gives ``For-Profit``, where ``initcap`` needs a space."""
-    runs = f"regexp_extract_all({quoted(name)}, {literal(_LETTER_RUNS)}, 0)"
-    return F.expr(f"array_join(transform({runs}, run -> initcap(run)), '')")
+    cell = quoted(name)
+    by_run = f"transform(regexp_extract_all({cell}, {literal(_LETTER_RUNS)}, 0), run -> initcap(run))"
+    return F.expr(f"IF({cell} RLIKE {literal(_PLAIN_WORDS)}, initcap({cell}), array_join({by_run}, ''))")
 
 
 def recode(name: str, mapping: Mapping[str, str]) -> Column:

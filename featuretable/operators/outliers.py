@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from featuretable.functions.expressions import column, quoted
+from featuretable.functions.expressions import column
 from featuretable.operators.combine import attach_statistics
 from featuretable.operators.dedupe import keep_last
-from featuretable.operators.quantiles import quantiles
+from featuretable.operators.quantiles import named_quantiles
 from featuretable.operators.rollup import drop_null_keys
 from featuretable.operators.scale import sample_deviation
 from featuretable.operators.schema import columns_of_type
@@ -27,28 +27,17 @@ def _within_fences(value: Column) -> Column:
     return value.between(F.col("lower_fence") - _TOLERANCE, F.col("upper_fence") + _TOLERANCE)
 
 
+def with_fences(quartiles: DataFrame, multiplier: float = IQR_MULTIPLIER) -> DataFrame:
+    """Add both fences to rows that hold ``q1`` and ``q3``."""
+    reach = f"{float(multiplier)!r}D * (q3 - q1)"
+    return quartiles.selectExpr("*", f"q1 - {reach} AS lower_fence", f"q3 + {reach} AS upper_fence")
+
+
 def iqr_fences(
-    df: DataFrame,
-    value: str,
-    by: Sequence[str] = (),
-    multiplier: float = IQR_MULTIPLIER,
-    *,
-    accuracy: int | None = None,
-    group_rows: int | None = None,
-    also: Sequence[Column] = (),
+    df: DataFrame, value: str, by: Sequence[str] = (), multiplier: float = IQR_MULTIPLIER, **options
 ) -> DataFrame:
-    """``q1``, ``median``, ``q3`` and both fences per group. The keyword arguments are those of ``quantiles``."""
-    found = quantiles(df, [value], [0.25, 0.5, 0.75], by, accuracy=accuracy, group_rows=group_rows, also=also)
-    q1, median, q3 = (f"{quoted(value)}[{position}]" for position in range(3))
-    reach = f"{float(multiplier)!r}D * ({q3} - {q1})"
-    return found.selectExpr(
-        f"* EXCEPT ({quoted(value)})",
-        f"{q1} AS q1",
-        f"{median} AS median",
-        f"{q3} AS q3",
-        f"{q1} - {reach} AS lower_fence",
-        f"{q3} + {reach} AS upper_fence",
-    )
+    """The quartiles and fences of each group. The ``options`` are those of ``quantiles``."""
+    return with_fences(named_quantiles(df, value, {"q1": 0.25, "q3": 0.75}, by, **options), multiplier)
 
 
 def iqr_filter(df: DataFrame, columns: Sequence[str], multiplier: float = IQR_MULTIPLIER) -> DataFrame:

@@ -6,7 +6,7 @@ error is bounded. Clipping the values to the bracket does not move the quantile,
 few distinct values to hold.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -93,14 +93,15 @@ def _narrow(value: Column, probability: float, bracket: Column) -> Column:
     )
 
 
-def medians(
-    df: DataFrame,
-    columns: Sequence[str],
-    by: Sequence[str] = (),
-    *,
-    accuracy: int | None = None,
-    group_rows: int | None = None,
+def named_quantiles(
+    df: DataFrame, value: str, wanted: Mapping[str, float], by: Sequence[str] = (), **options
 ) -> DataFrame:
-    """One row per non-null group with the array ``_medians``, in the order of ``columns``."""
-    found = quantiles(df, columns, [0.5], by, accuracy=accuracy, group_rows=group_rows)
+    """:func:`quantiles` of one column, each in a column of its own under the name that ``wanted`` gives it."""
+    found = quantiles(df, [value], list(wanted.values()), by, **options).withColumnRenamed(value, "_found")
+    return found.withColumns({name: F.get("_found", position) for position, name in enumerate(wanted)}).drop("_found")
+
+
+def medians(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), **options) -> DataFrame:
+    """:func:`quantiles` at one half, as the single array ``_medians`` in the order of ``columns``."""
+    found = quantiles(df, columns, [0.5], by, **options)
     return found.selectExpr(*by, f"array({', '.join(f'{quoted(name)}[0]' for name in columns)}) AS _medians")

@@ -11,8 +11,8 @@ from featuretable.functions.expressions import evaluated_once, is_listed
 from featuretable.functions.numbers import clip, parse_number
 from featuretable.operators.clean import parse_dates
 from featuretable.operators.correlate import correlate_series
-from featuretable.operators.outliers import FENCES, find_outliers, iqr_fences, trim_until_stable
-from featuretable.operators.quantiles import largest_group
+from featuretable.operators.outliers import FENCES, find_outliers, trim_until_stable, with_fences
+from featuretable.operators.quantiles import largest_group, named_quantiles
 from featuretable.plans.facility_key import with_ccn
 from featuretable.plans.measures.panel import (
     LISTING_ORDER,
@@ -166,7 +166,8 @@ def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_measure_fences(spark: SparkSession, data_dir: str, accuracy: int = 2000) -> DataFrame:
     """Estimate each measure's quartiles and fences over its full history in one pass, to ``1 / accuracy`` in rank."""
     values = _readable_values(load_measure_rows(TableFolder(spark, data_dir)))
-    return iqr_fences(values, "value", ["measure_id"], accuracy=accuracy, also=[F.count("*").alias("value_count")])
+    wanted, counted = {"q1": 0.25, "median": 0.5, "q3": 0.75}, F.count("*").alias("value_count")
+    return with_fences(named_quantiles(values, "value", wanted, ["measure_id"], accuracy=accuracy, also=[counted]))
 
 
 def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:

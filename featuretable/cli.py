@@ -84,6 +84,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command and print the folder that it published."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    if options.run is _refresh and options.as_of is None:
+        parser.error("refresh needs --as-of, which must be the same for all deliveries")
     try:
         print(options.run(SparkSession.getActiveSession() or create_session(), options))
     except (MissingRosterError, FileNotFoundError) as error:

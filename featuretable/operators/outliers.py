@@ -10,11 +10,11 @@ from pyspark.sql.types import NumericType
 from featuretable.functions.expressions import column
 from featuretable.operators.combine import attach_statistics
 from featuretable.operators.dedupe import keep_last
-from featuretable.operators.quantiles import named_quantiles
+from featuretable.operators.quantiles import largest_group, named_quantiles
 from featuretable.operators.rollup import drop_null_keys
 from featuretable.operators.scale import sample_deviation
 from featuretable.operators.schema import columns_of_type
-from featuretable.runtime import broadcast_if_small, materialize
+from featuretable.runtime import broadcast_if_small, materialize, size_in_bytes
 
 IQR_MULTIPLIER = 1.5
 FENCES = ("lower_fence", "upper_fence")
@@ -70,7 +70,7 @@ def trim_until_stable(df: DataFrame, value: str, by: Sequence[str], multiplier:
     fences, ``kept_mean`` and ``kept_std``. A group that is stable takes no part in later passes.
     """
     values = materialize(drop_null_keys(df, [*by, value]).select(*by, column(value).alias("_value")))
-    groups, group_rows = values.groupBy(*by).count().agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
+    group_rows = largest_group(values, by)
     described = [
         F.count("*").alias("kept_count"),
         F.avg("_value").alias("kept_mean"),
@@ -81,7 +81,7 @@ def trim_until_stable(df: DataFrame, value: str, by: Sequence[str], multiplier:
     least, greatest = F.col("_least"), F.col("_greatest")
     # What is left of a group is always one range of its values, so its extremes stand for all earlier removals.
     survives = F.col("_value").between(least, greatest) & _within_fences(F.col("_value"))
-    remaining, history = values, None
+    remaining, history, fence_bytes = values, None, None
     for completed in count():
         fences = iqr_fences(remaining, "_value", by, multiplier, group_rows=group_rows, also=described)
         fences = fences.withColumn("rounds", F.lit(completed))
@@ -89,6 +89,8 @@ def trim_until_stable(df: DataFrame, value: str, by: Sequence[str], multiplier:
         unstable = history.where((F.col("rounds") == completed) & ~(_within_fences(least) & _within_fences(greatest)))
         if unstable.isEmpty():
             break
-        remaining = values.join(broadcast_if_small(unstable, groups), list(by)).where(survives).select(*values.columns)
+        fence_bytes = fence_bytes or size_in_bytes(unstable)
+        fenced = values.join(broadcast_if_small(unstable, fence_bytes), list(by))
+        remaining = fenced.where(survives).select(*values.columns)
     final = keep_last(history, by, ["rounds"], start_count=F.max("kept_count"))
     return final.select(*by, "rounds", "start_count", "kept_count", *FENCES, "kept_mean", "kept_std")

@@ -13,7 +13,7 @@ from featuretable.operators.folds import list_folds
 from featuretable.operators.quantiles import medians
 from featuretable.operators.rollup import drop_null_keys
 from featuretable.operators.schema import select_available
-from featuretable.runtime import broadcast_if_small, materialize
+from featuretable.runtime import broadcast_if_small
 
 
 def sample_deviation(name: str) -> Column:
@@ -83,9 +83,9 @@ def scale_out_of_fold(df: DataFrame, columns: Sequence[str], fold: str) -> DataF
     training = df.select(F.explode(other_folds).alias(fold), *map(quoted, columns))
 
     values = {name: f"coalesce({quoted(name)}, _medians[{position}])" for position, name in enumerate(columns)}
-    fills = materialize(medians(training, columns, [fold], group_rows=df.count()))
-    scaling = _scaling(training.join(broadcast_if_small(fills, len(folds)), fold), values.values(), [fold])
-    attached = df.join(broadcast_if_small(scaling.join(fills, fold), len(folds)), fold, "left")
+    fills = broadcast_if_small(medians(training, columns, [fold], group_rows=df.count()))
+    scaling = _scaling(training.join(fills, fold), values.values(), [fold])
+    attached = attach_statistics(df.join(fills, fold, "left"), scaling, [fold])
     return select_available(_scaled(attached, values), df.columns)
 
 

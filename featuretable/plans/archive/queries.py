@@ -23,40 +23,59 @@ from featuretable.plans.measures.panel import MEASURE_SOURCES, typed_measures
 from featuretable.plans.roster.cleaning import facilities
 from featuretable.plans.settings import RELEASE_DATE, WINDOW_MONTHS
 from featuretable.runtime import materialize, materialize_table
-from featuretable.sources.archive import list_header_columns, parse_files, read_cells, read_records, unusable
+from featuretable.sources.archive import (
+    has_large_file,
+    list_header_columns,
+    parse_files,
+    read_cells,
+    read_records,
+    spread_large_files,
+    unusable,
+)
 from featuretable.sources.sinks import publish, write_parquet
 from featuretable.sources.tables import TableFolder
 
 
-def _load_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_files(TableFolder(spark, data_dir).table("extract_files")).drop("content")
+def _load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TableFolder(spark, data_dir).table("extract_files")
+
+
+def _load_files(spark: SparkSession, data_dir: str, *extracts: str) -> DataFrame:
+    """The parsed files of the named extracts, or all files, laid out for reading their records."""
+    archive = _load_archive(spark, data_dir)
+    wanted = of_extract(archive, *extracts) if extracts else archive
+    files = parse_files(wanted).drop("content")
+    return spread_large_files(files) if has_large_file(wanted) else files
+
+
+def _load_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return archived_extract(_load_files(spark, data_dir, name), name)
 
 
 def unusable_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files that yield no records, with the reason in ``status``, so that their offices can resend them."""
-    return unusable(_load_files(spark, data_dir))
+    return unusable(parse_files(_load_archive(spark, data_dir))).drop("content")
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every cell of every usable file as text, and publish the list of unusable files as CSV."""
-    files = _load_files(spark, data_dir)
-    publish({"unusable_files": unusable(files)}, output_dir)
-    return read_cells(files).select("file_id", "record_no", "column_no", "column_name", "cell")
+    publish({"unusable_files": unusable_files(spark, data_dir)}, output_dir)
+    return read_cells(_load_files(spark, data_dir)).select("file_id", "record_no", "column_no", "column_name", "cell")
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snake-case the header of every file and point out the names that collide within a file."""
-    return list_header_columns(TableFolder(spark, data_dir).table("extract_files"))
+    return list_header_columns(_load_archive(spark, data_dir))
 
 
 def resolve_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which column of each file is taken as its key, date, amount and so on, to check the name matching."""
-    return column_roles(_load_files(spark, data_dir))
+    return column_roles(parse_files(_load_archive(spark, data_dir)))
 
 
 def promote_date_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide per survey file which date-like columns hold dates, and publish the files' cells typed accordingly."""
-    files = of_extract(_load_files(spark, data_dir), "survey_dates")
+    files = _load_files(spark, data_dir, "survey_dates")
     profile = materialize(profile_date_columns(files))
     publish({"typed_survey_cells": typed_cells(files, profile)}, output_dir, write_parquet)
     return profile
@@ -64,7 +83,7 @@ def promote_date_columns(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def roster_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build one row per facility from its first roster record; columns that this record's file lacks are null."""
-    listings = archived_extract(_load_files(spark, data_dir), "provider_info")
+    listings = _load_extract(spark, data_dir, "provider_info")
     return facilities(listings, states=TableFolder(spark, data_dir).states)
 
 
@@ -72,19 +91,19 @@ def penalty_rollup_from_files(
     spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE, window_months: int = WINDOW_MONTHS
 ) -> DataFrame:
     """Roll up recent penalties over all penalty files, whatever each calls its date, amount and denial columns."""
-    return penalty_totals(archived_extract(_load_files(spark, data_dir), "penalties"), as_of, window_months)
+    return penalty_totals(_load_extract(spark, data_dir, "penalties"), as_of, window_months)
 
 
 def severity_rollup_from_files(
     spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE, window_months: int = WINDOW_MONTHS
 ) -> DataFrame:
     """Count and weigh recent citations over all citation files, whatever each calls its grade and date columns."""
-    return severity_totals(archived_extract(_load_files(spark, data_dir), "health_citations"), as_of, window_months)
+    return severity_totals(_load_extract(spark, data_dir, "health_citations"), as_of, window_months)
 
 
 def survey_recency_from_files(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE) -> DataFrame:
     """Find each key's last health survey over files that have any number of health date columns."""
-    return with_recency(last_surveys(archived_extract(_load_files(spark, data_dir), "survey_dates")), as_of)
+    return with_recency(last_surveys(_load_extract(spark, data_dir, "survey_dates")), as_of)
 
 
 def survey_totals_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +113,7 @@ def survey_totals_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measures_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the records of all measure files as one long table, unsigned and with nothing dropped."""
-    records = read_records(of_extract(_load_files(spark, data_dir), *MEASURE_SOURCES), MEASURE_ROLES)
+    records = read_records(_load_files(spark, data_dir, *MEASURE_SOURCES), MEASURE_ROLES)
     return typed_measures(records.withColumnRenamed("kind", "source"), ["file_id", "record_no", "source"])
 
 

@@ -1,10 +1,13 @@
 """``ccn``, the six-digit certification number that identifies a facility in every extract."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from featuretable.functions.expressions import evaluated_once
-from featuretable.functions.keys import normalize_key
+from featuretable.functions.keys import KEY_WIDTH, normalize_key
+from featuretable.runtime import broadcast_if_small
+
+# What Spark needs at most to hold a number or a short code.
+_BYTES_PER_CELL = 16
 
 
 def with_ccn(extract: DataFrame) -> DataFrame:
@@ -20,7 +23,8 @@ def keyed(extract: DataFrame) -> DataFrame:
 def look_up_by_ccn(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Left-join a lookup that has one row per ``ccn`` and a few numbers or codes, leaving ``rows`` unshuffled.
 
-    Six digits allow a million keys, so such a lookup stays within tens of megabytes however large the extracts
-    grow. Broadcasting it also means that a facility with a large share of the rows slows no task down.
+    Six digits allow a million keys, so such a lookup has a size bound however large the extracts grow. Broadcasting
+    it also means that a facility with a large share of the rows slows no task down.
     """
-    return rows.join(F.broadcast(lookup), "ccn", "left")
+    max_bytes = 10**KEY_WIDTH * len(lookup.columns) * _BYTES_PER_CELL
+    return rows.join(broadcast_if_small(lookup, max_bytes), "ccn", "left")

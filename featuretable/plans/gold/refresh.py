@@ -8,12 +8,16 @@ because one new row can move a median or a frequency for every facility.
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from featuretable.operators.schema import columns_of_type
 from featuretable.plans.gold.features import BENCHMARKS, assemble, complete, domain_features, require_roster
 from featuretable.plans.gold.run import GOLD
 from featuretable.plans.gold.summaries import DOMAINS, Tables, merge_summaries, summarize
 from featuretable.plans.settings import Settings
 from featuretable.runtime import map_concurrently
+from featuretable.sources.csv_files import ROW_ORDER
 from featuretable.sources.filesystem import join_path, list_names, read_text, write_text
 from featuretable.sources.sinks import write_parquet, write_tables
 from featuretable.sources.versions import VersionedFolder
@@ -34,6 +38,13 @@ def _read_state(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return map_concurrently(spark, lambda name: spark.read.parquet(join_path(folder, name)), names)
 
 
+def _after_earlier_deliveries(extract: DataFrame, earlier_deliveries: int) -> DataFrame:
+    """Make rows that are ordered only by their place in a file sort after those of all earlier deliveries."""
+    if ROW_ORDER not in columns_of_type(extract, StructType):
+        return extract
+    return extract.withColumn(ROW_ORDER, F.struct(F.lit(earlier_deliveries).alias("delivery"), f"{ROW_ORDER}.*"))
+
+
 def refresh_gold(store: VersionedFolder, delivery: str, extracts: Tables, settings: Settings) -> None:
     """Take a delivery of new rows into the store's table ``gold``, unless one of that name was taken in before.
 
@@ -48,7 +59,9 @@ def refresh_gold(store: VersionedFolder, delivery: str, extracts: Tables, settin
     elif read_text(spark, join_path(earlier, _BASIS_FILE)) != _basis(settings):
         raise ValueError(f"{store.root} was built with another as-of date, window or state list; use a new folder.")
 
-    merged = merge_summaries(_read_state(spark, earlier) if earlier else {}, summarize(extracts, settings))
+    position = len(store.versions())
+    ordered = {name: _after_earlier_deliveries(extract, position) for name, extract in extracts.items()}
+    merged = merge_summaries(_read_state(spark, earlier) if earlier else {}, summarize(ordered, settings))
     if BENCHMARKS in extracts:
         merged[BENCHMARKS] = extracts[BENCHMARKS]
     with store.publish(delivery) as folder:

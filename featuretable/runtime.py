@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 64 * 2**20
 LOOKUP_ROWS = 10_000
 CONCURRENT_JOBS = 10
 
@@ -56,15 +56,20 @@ def materialize_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFr
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark a narrow table for broadcast if it is small; a large one is left to be joined by shuffling.
+def size_in_bytes(df: DataFrame) -> int:
+    """The size of a table's rows written as JSON, which is about what they take in a hash table."""
+    return df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
 
-    Unless the caller knows a bound on its rows, the table is materialized and counted.
+
+def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
+    """Mark a table for broadcast if it is small; a large one is left to be joined by shuffling.
+
+    Unless the caller knows a bound on its size, the table is materialized and measured.
     """
-    if max_rows is None:
+    if max_bytes is None:
         df = materialize(df)
-        max_rows = df.count()
-    return F.broadcast(df) if max_rows <= BROADCAST_ROWS else df
+        max_bytes = size_in_bytes(df)
+    return F.broadcast(df) if max_bytes <= BROADCAST_BYTES else df
 
 
 def collect_lookup(df: DataFrame, description: str, max_rows: int = LOOKUP_ROWS) -> list[Row]:

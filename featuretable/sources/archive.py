@@ -1,7 +1,7 @@
 """An archive of CSV files: a table with ``file_id``, ``kind`` and the file's text in ``content``.
 
-Every file is read under its own header, where it lies. Nothing here shuffles or leaves the JVM, and no header is
-collected, so the number of files and of distinct layouts is unlimited.
+Every file is read under its own header, in the JVM. No header is collected, so the number of files and of distinct
+layouts is unlimited, and only the records of unusually large files are shuffled.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,10 @@ from featuretable.operators.rollup import drop_null_keys
 
 LOADED = "loaded"
 
+# The records of a larger file are shared out among tasks, in chunks.
+LARGE_FILE_BYTES = 2**20
+CHUNK_RECORDS = 2000
+
 
 def _with_header(files: DataFrame, header_record: Column) -> DataFrame:
     headed = files.withColumn("_record", header_record).withColumn("header", split_cells("_record"))
@@ -37,19 +41,39 @@ def list_header_columns(archive: DataFrame) -> DataFrame:
 
 
 def parse_files(archive: DataFrame) -> DataFrame:
-    """Add each file's ``column_names``, its ``lines`` (the header and the records, still quoted) and its ``status``.
+    """Add each file's ``column_names``, its ``records`` (still quoted) and its ``status``.
 
     The status is ``loaded``, or else the first reason why the file is unusable: ``no_header``, ``name_collision``
     (two equal normalized names) or ``long_record`` (more cells than the header has).
     """
-    files = _with_header(archive.withColumn("lines", split_records("content")), F.get("lines", 0))
+    lines = archive.withColumns({"_lines": split_records("content"), "_is_large": _is_large(), "_skipped": F.lit(0)})
+    files = _with_header(lines, F.get("_lines", 0)).withColumn("records", F.expr("slice(_lines, 2, size(_lines))"))
     status = (
         F.when(F.isnull("header"), "no_header")
         .when(F.expr("size(array_distinct(column_names)) < size(column_names)"), "name_collision")
-        .when(has_wider_record("lines", "header"), "long_record")
+        .when(has_wider_record("records", "header"), "long_record")
         .otherwise(LOADED)
     )
-    return files.withColumn("status", evaluated_once(status)).drop("header")
+    return files.withColumn("status", evaluated_once(status)).drop("header", "_lines")
+
+
+def _is_large() -> Column:
+    return F.expr(f"coalesce(octet_length(content) > {LARGE_FILE_BYTES}, false)")
+
+
+def has_large_file(archive: DataFrame) -> bool:
+    """Whether :func:`spread_large_files` would have anything to do."""
+    return not archive.where(_is_large()).isEmpty()
+
+
+def spread_large_files(files: DataFrame) -> DataFrame:
+    """Cut each large usable file into one row per chunk and redistribute those, so that many tasks read it."""
+    starts = f"sequence(0, IF(status = {literal(LOADED)}, greatest(size(records) - 1, 0), 0), {CHUNK_RECORDS})"
+    chunk = f"struct(start AS _skipped, slice(records, start + 1, {CHUNK_RECORDS}) AS records)"
+    chunked = files.where("_is_large").selectExpr(
+        "* EXCEPT (_skipped, records)", f"inline(transform({starts}, start -> {chunk}))"
+    )
+    return files.where("NOT _is_large").unionByName(chunked.repartition("file_id", "_skipped"))
 
 
 def usable(files: DataFrame) -> DataFrame:
@@ -59,7 +83,7 @@ def usable(files: DataFrame) -> DataFrame:
 
 def unusable(files: DataFrame) -> DataFrame:
     """The parsed files that were set aside, with ``status`` as the reason."""
-    return files.where(F.col("status") != LOADED).drop("lines", "column_names")
+    return files.where(F.col("status") != LOADED).drop("column_names", "records", "_is_large", "_skipped")
 
 
 def _locate_roles(files: DataFrame, roles: Sequence[Role]) -> DataFrame:
@@ -82,12 +106,15 @@ def read_records(
     has only a header gives one record of nulls, numbered 0.
     """
     kept, role_columns = ["file_id", "kind", *carry], [role.column for role in roles]
-    explode = F.posexplode_outer if keep_empty else F.posexplode
-    after_header = explode(F.expr("slice(lines, 2, size(lines))")).alias("_index", "_line")
-    lines = _locate_roles(usable(files), roles).select(*kept, *role_columns, after_header)
+    # For an inner explode Spark would add a filter on the array, and split each file again to evaluate it.
+    lines = _locate_roles(usable(files), roles).select(
+        *kept, *role_columns, "_skipped", F.posexplode_outer("records").alias("_index", "_line")
+    )
+    if not keep_empty:
+        lines = lines.where("_index IS NOT NULL")
     records = lines.withColumn("cells", evaluated_once(split_cells("_line"))).selectExpr(
         *kept,
-        "coalesce(_index + 1, 0) AS record_no",
+        "coalesce(_skipped + _index + 1, 0) AS record_no",
         "cells",
         *(f"get(cells, {name}) AS {name}" for name in map(quoted, role_columns)),
     )

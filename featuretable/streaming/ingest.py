@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from featuretable.plans.facility_key import with_ccn
 from featuretable.plans.layouts import KEY_ROLE
-from featuretable.sources.archive import LOADED, parse_files, read_named_records, unusable
+from featuretable.sources.archive import LOADED, parse_files, read_named_records, spread_large_files, unusable
 from featuretable.sources.filesystem import exists, join_path
 from featuretable.sources.sinks import write_parquet, write_tables
 from featuretable.streaming.store import StreamStore
@@ -22,8 +22,8 @@ INGESTED_SCHEMAS = {
 
 def _store_files(files: DataFrame, folder: str) -> None:
     location = join_path(folder, "records")
-    records = with_ccn(read_named_records(files, [KEY_ROLE])).select("file_id", "record_no", "ccn", "cells", "kind")
-    records.write.partitionBy("kind").parquet(location)
+    records = with_ccn(read_named_records(spread_large_files(files), [KEY_ROLE]))
+    records.select("file_id", "record_no", "ccn", "cells", "kind").write.partitionBy("kind").parquet(location)
     stored = files.sparkSession.read.schema(INGESTED_SCHEMAS["records"]).parquet(location)
     counts = stored.groupBy("file_id").agg(F.count("*").alias("record_count"), F.count("ccn").alias("keyed_records"))
     ledger = files.select("file_id", "kind", "status").join(counts, "file_id", "left").fillna(0)

@@ -223,6 +223,14 @@ def test_a_refresh_counts_each_delivery_once_whatever_stops_it(spark, extracts,
         refresh.refresh_gold(store, "third", second, replace(SETTINGS, window_months=12))
 
 
+def test_without_row_numbers_an_earlier_delivery_comes_first(spark, tmp_path):
+    store = VersionedFolder(spark, tmp_path / "store")
+    for delivery, roster in [("july", "ccn,city\n9,Other\n1,First\n"), ("august", "ccn,city\n1,Second\n")]:
+        extracts = run.read_extracts(spark, deliver(tmp_path / delivery, {"provider_info": roster}))
+        refresh.refresh_gold(store, delivery, extracts, SETTINGS)
+    assert_rows(store.read("gold"), [("000001", "First"), ("000009", "Other")])
+
+
 def test_command_line_build(spark, tmp_path, capsys):
     data_dir = deliver(tmp_path / "in", {"provider_info": DELIVERY["provider_info"]})
     (tmp_path / "in" / "fines.csv").write_text(DELIVERY["penalties"])
@@ -240,6 +248,7 @@ def test_command_line_job(spark, datasets, tmp_path, capsys):
 
 
 def test_command_line_reports_a_missing_roster(spark, tmp_path, capsys):
+    folders = ["--data-dir", str(tmp_path), "--out-dir", str(tmp_path / "out")]
     with pytest.raises(SystemExit, match="1"):
-        main(["refresh", "--data-dir", str(tmp_path), "--out-dir", str(tmp_path / "out"), "--delivery", "july"])
+        main(["refresh", *folders, "--as-of", "2025-09-30", "--delivery", "july"])
     assert "roster" in capsys.readouterr().err

@@ -8,6 +8,7 @@ import pytest
 import featuretable
 from featuretable.expected_sql import statement
 from featuretable.jobs import JOBS
+from featuretable.sources import archive
 from tests.support import assert_matches_sql
 
 SQL_FILES = {path.stem for path in Path(featuretable.__file__).parent.rglob("*.sql")}
@@ -47,6 +48,15 @@ def test_job_matches_its_sql(comparisons, case):
     comparisons[case].result()
 
 
+@pytest.mark.parametrize(
+    "name", ["scan_csv_files", "promote_date_columns", "gold_table_from_files", "stream_file_ingest"]
+)
+def test_spreading_large_files_changes_nothing(spark, datasets, monkeypatch, name):
+    monkeypatch.setattr(archive, "LARGE_FILE_BYTES", 7)
+    monkeypatch.setattr(archive, "CHUNK_RECORDS", 4)
+    assert_matches_sql(JOBS[name](spark, str(datasets["odd"])), statement(name), datasets["odd"])
+
+
 def test_only_estimates_and_models_lack_sql():
     assert JOBS.keys() - STATED.keys() == {
         "approx_cardinalities", "approx_measure_fences", "approx_state_median_impute", "group_folds",

@@ -58,7 +58,7 @@ def test_overall_medians_of_several_columns_are_exact(values, groups):
 def test_imputation_is_the_same_when_nothing_fits_a_task_or_a_broadcast(values, monkeypatch):
     expected = impute_group_median(values, ["x"], ["key"]).collect()
     monkeypatch.setattr(quantiles, "TASK_VALUES", 1000)
-    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
     assert_rows(impute_group_median(values, ["x"], ["key"]), expected)
 
 
@@ -67,7 +67,7 @@ def test_statistics_are_broadcast_only_while_they_are_small(spark, monkeypatch):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     table = session.range(10)
     assert "BroadcastHashJoin" in physical_plan(attach_statistics(table, table.groupBy("id").count(), ["id"]))
-    monkeypatch.setattr(runtime, "BROADCAST_ROWS", 9)
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 100)
     assert "BroadcastHashJoin" not in physical_plan(attach_statistics(table, table.groupBy("id").count(), ["id"]))
 
 

@@ -7,7 +7,7 @@ They follow RFC 4180: records end in LF or CRLF, and a quoted cell may hold comm
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from featuretable.functions.expressions import literal, quoted
+from featuretable.functions.expressions import column, literal, quoted
 
 _BYTE_ORDER_MARK = "\ufeff"
 _OPEN_QUOTE = r'"[^"]*(?:""[^"]*)*+'
@@ -47,12 +47,8 @@ def ends_inside_quotes(name: str, starts_inside: bool) -> Column:
     return F.expr(f"""IF(contains({line}, '"'), {reopened} RLIKE {literal(_UNFINISHED_LINE)}, {starts_inside})""")
 
 
-def has_wider_record(records: str, header: str) -> Column:
-    """Whether any of the ``records`` has more cells than the array ``header``.
-
-    Only a record with enough commas, quoted or not, has to be split to find out.
-    """
-    width = f"size({quoted(header)})"
-    commas = "octet_length(record) - octet_length(replace(record, ','))"
-    is_wider = f"{commas} >= {width} AND size({_raw_cells('record')}) > {width}"
-    return F.expr(f"exists({quoted(records)}, record -> {is_wider})")
+def has_wider_record(name: str, width: Column) -> Column:
+    """Whether any record of a file has more than ``width`` cells, found in one pass that splits nothing."""
+    before, after = rf"\A{_BYTE_ORDER_MARK}?+(?:{_CELL}(?:,{_CELL}){{0,", r"}+(?:\r?\n|\z))*+\z"
+    all_records_fit = F.concat(F.lit(before), (width - 1).cast("string"), F.lit(after))
+    return ~F.regexp_like(column(name), all_records_fit)

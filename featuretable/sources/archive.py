@@ -23,14 +23,14 @@ LARGE_FILE_BYTES = 2**20
 CHUNK_RECORDS = 2000
 
 
-def _with_header(files: DataFrame, header_record: Column) -> DataFrame:
-    headed = files.withColumn("_record", header_record).withColumn("header", split_cells("_record"))
+def _with_header(files: DataFrame) -> DataFrame:
+    headed = files.withColumn("_record", first_record("content")).withColumn("header", split_cells("_record"))
     return headed.withColumn("column_names", normalized_names("header")).drop("_record")
 
 
 def list_header_columns(archive: DataFrame) -> DataFrame:
     """Each header cell of each file, with its normalized name and whether another column of the file shares it."""
-    return _with_header(archive, first_record("content")).selectExpr(
+    return _with_header(archive).selectExpr(
         "file_id",
         """inline(transform(column_names, (name, i) -> struct(
             i + 1 AS column_no,
@@ -46,15 +46,20 @@ def parse_files(archive: DataFrame) -> DataFrame:
     The status is ``loaded``, or else the first reason why the file is unusable: ``no_header``, ``name_collision``
     (two equal normalized names) or ``long_record`` (more cells than the header has).
     """
-    lines = archive.withColumns({"_lines": split_records("content"), "_is_large": _is_large(), "_skipped": F.lit(0)})
-    files = _with_header(lines, F.get("_lines", 0)).withColumn("records", F.expr("slice(_lines, 2, size(_lines))"))
     status = (
         F.when(F.isnull("header"), "no_header")
         .when(F.expr("size(array_distinct(column_names)) < size(column_names)"), "name_collision")
-        .when(has_wider_record("records", "header"), "long_record")
+        .when(has_wider_record("content", F.size("header")), "long_record")
         .otherwise(LOADED)
     )
-    return files.withColumn("status", evaluated_once(status)).drop("header", "_lines")
+    after_header = F.expr("slice(_lines, 2, size(_lines))")
+    return (
+        _with_header(archive)
+        .withColumn("status", evaluated_once(status))
+        .withColumn("_lines", split_records("content"))
+        .withColumns({"records": after_header, "_is_large": _is_large(), "_skipped": F.lit(0)})
+        .drop("header", "_lines")
+    )
 
 
 def _is_large() -> Column:

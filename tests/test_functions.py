@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from featuretable.functions.codes import code_weight, first_letter, parse_flag
-from featuretable.functions.csv_text import split_cells, split_records
+from featuretable.functions.csv_text import has_wider_record, split_cells, split_records
 from featuretable.functions.dates import DateLayout, days_since, is_recent, latest_date, parse_date, quarter_ends
 from featuretable.functions.expressions import literal
 from featuretable.functions.headers import normalize_name, normalized_names, resolve_roles, resolved_roles
@@ -231,6 +231,9 @@ def test_csv_text_round_trips(spark, records, ending, start):
     csv.writer(text, lineterminator=ending, quoting=quoting).writerows(records)
     [lines] = evaluate(spark, split_records("cell"), [start + text.getvalue()])
     assert evaluate(spark, split_cells("cell"), lines) == records
+    widths = [1, 2, 3, 4]
+    wider = F.array(*(has_wider_record("cell", F.lit(width)) for width in widths))
+    assert evaluate(spark, wider, [start + text.getvalue()]) == [[max(map(len, records)) > width for width in widths]]
 
 
 def test_csv_text_copes_with_huge_cells_and_stray_quotes(spark):

@@ -13,7 +13,7 @@ from featuretable.operators.folds import list_folds
 from featuretable.operators.quantiles import medians
 from featuretable.operators.rollup import drop_null_keys
 from featuretable.operators.schema import select_available
-from featuretable.runtime import broadcast_if_small
+from featuretable.runtime import broadcast_if_small, map_concurrently
 
 
 def sample_deviation(name: str) -> Column:
@@ -36,10 +36,13 @@ def zscore_by_peers(df: DataFrame, value: str, peer_groups: Mapping[str, Sequenc
 
     It is null for a row without a group and in a group with fewer than two distinct values.
     """
-    scored = df
-    for output, by in peer_groups.items():
-        attached = attach_statistics(scored, group_moments(df, value, by, "_peer"), by)
-        score = zscore(column(value), F.col("_peer_mean"), F.col("_peer_std"))
+
+    def learn(output: str) -> DataFrame:
+        return broadcast_if_small(group_moments(df, value, peer_groups[output], "_peer"))
+
+    scored, score = df, zscore(column(value), F.col("_peer_mean"), F.col("_peer_std"))
+    for output, moments in map_concurrently(df.sparkSession, learn, peer_groups).items():
+        attached = scored.join(moments, list(peer_groups[output]), "left")
         scored = select_available(attached.withColumn(output, score), [*scored.columns, output])
     return scored
 

@@ -45,9 +45,13 @@ def read_csv_text(spark: SparkSession, path: str, *, ordered: bool = False) -> D
     """
     has_parts = is_folder(spark, path)
     total, largest = _file_sizes(spark, path)
-    multiline = largest <= LARGE_FILE_BYTES or has_multiline_cells(spark, path)
+    is_large = largest > LARGE_FILE_BYTES
+    holds_up_cluster = is_large and largest > SPLITTING_COST * total / spark.sparkContext.defaultParallelism
+
+    # Spark splits files by itself if told that no cell holds a line break, which is worth checking for large ones.
+    multiline = not is_large or has_multiline_cells(spark, path)
     table = normalize_headers(spark.read.csv(str(path), **_DIALECT, multiLine=multiline, enforceSchema=not has_parts))
-    if multiline and largest > max(LARGE_FILE_BYTES, SPLITTING_COST * total / spark.sparkContext.defaultParallelism):
+    if multiline and holds_up_cluster:
         table = read_multiline_csv(spark, path, table.columns, check_headers=has_parts)
     elif ordered:
         table = table.withColumn("_place", F.expr(f"struct({', '.join(PLACE)})"))

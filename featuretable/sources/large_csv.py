@@ -24,13 +24,9 @@ _FILE, _BLOCK = ("file",), ("file", "block")
 _NOT_BLANK = "text NOT IN ('', '\\r')"
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(str(path), lineSep="\n")
-
-
 def has_multiline_cells(spark: SparkSession, path: str) -> bool:
-    """Whether any record of the CSV files continues on another line."""
-    return not _lines(spark, path).where(ends_inside_quotes("value", starts_inside=False)).isEmpty()
+    """Whether any quoted cell of the CSV files holds a line feed or a carriage return."""
+    return not spark.read.text(str(path)).where(ends_inside_quotes("value", starts_inside=False)).isEmpty()
 
 
 def _in_order(within: Sequence[str]) -> WindowSpec:
@@ -115,7 +111,7 @@ def _join_pieces(pieces: DataFrame, within: Sequence[str]) -> DataFrame:
 
 def _records(spark: SparkSession, path: str) -> DataFrame:
     # Spark may cut a file differently on each scan, so the numbered lines are stored once.
-    lines = materialize_table(_lines(spark, path).selectExpr(*PLACE, "value AS text"))
+    lines = materialize_table(spark.read.text(str(path), lineSep="\n").selectExpr(*PLACE, "value AS text"))
     lines = attach_statistics(lines, _special_lines(lines), ["row"])
     pieces = materialize(_join_pieces(lines.where("is_open IS NOT NULL"), _BLOCK))
     spans_blocks = F.col("is_open") | F.col("continues")

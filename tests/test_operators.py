@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,11 +13,12 @@ from featuretable.operators.combine import assemble_wide, stack_sources
 from featuretable.operators.dedupe import keep_first, keep_last
 from featuretable.operators.encode import bucket_rare, frequency_encode, one_hot, to_long
 from featuretable.operators.impute import fill_unknown, flag_missing, impute_by_type, impute_group_median
+from featuretable.operators.matrix import training_matrix
 from featuretable.operators.outliers import iqr_filter
 from featuretable.operators.rollup import roll_up, roll_up_scenarios, sum_or_zero
 from featuretable.operators.scale import center_by_group, scale_out_of_fold, standard_scale, zscore_by_peers
 from featuretable.operators.schema import conform, normalize_headers, select_available, split_by_type
-from featuretable.plans.layouts import INCENTIVE_ROLES, PENALTY_ROLES
+from featuretable.plans.layouts import INCENTIVE_ROLES, KEY_ROLE, PENALTY_ROLES
 from featuretable.plans.settings import OWNERSHIP_CLASSES, STATE_CODES
 from tests.support import assert_rows, frame
 
@@ -40,6 +42,11 @@ def test_conform_renames_roles_and_nulls_the_unfilled(spark):
     assert conform(table, INCENTIVE_ROLES).count() == 0
 
 
+def test_conform_keeps_a_column_that_lost_its_role(spark):
+    table = frame(spark, "provider_number string, cms_certification_number string", [("old", "new")])
+    assert conform(table, [KEY_ROLE]).first().asDict() == {"provider_number": "new", "unused_provider_number": "old"}
+
+
 def test_columns_are_chosen_by_presence_and_type(spark):
     table = frame(spark, "id bigint, b string, a double, day date", [])
     assert select_available(table, ["a", "absent", "b"]).columns == ["a", "b"]
@@ -185,6 +192,15 @@ def test_iqr_filter_depends_on_column_order(spark):
     assert (iqr_filter(table, ["a", "b"]).count(), iqr_filter(table, ["b", "a"]).count()) == (3, 4)
 
 
+def test_a_training_matrix_is_filled_trimmed_scaled_and_encoded(spark):
+    rows = [(1, 1.0, 0, "a"), (2, 3.0, 0, "b"), (3, None, 0, "b"), (4, 1.0, 1, None), (5, 99.0, 0, "c")]
+    table = frame(spark, "id int, x double, rare int, level string", rows).withColumn("never", F.lit(None).cast("int"))
+    matrix = training_matrix(table, ["id"], flags=["rare"])
+    assert matrix.columns == ["id", "x", "rare", "level_b"]
+    x, rare = np.array([1, 3, 2, 1]), np.array([0, 0, 0, 1])
+    assert_rows(matrix, zip([1, 2, 3, 4], (x - x.mean()) / x.std(), (rare - rare.mean()) / rare.std(), [0, 1, 1, 1]))
+
+
 def test_folds_are_balanced_and_keep_groups_together(spark):
     table = one_column(spark, "string", [*"aaaabbcd", None, None, None, None])
     assigned = folds.assign_group_folds(table, "x", "fold", folds=3)

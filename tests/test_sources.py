@@ -74,6 +74,11 @@ def test_large_files_are_read_by_many_tasks_and_keep_their_order(splitting, tmp_
     assert len({row.row_no.block for row in read}) > 5
 
 
+def test_a_quoted_carriage_return_in_a_large_file_is_data(splitting, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'x,y\n1,"old\rmac"\n')
+    assert_rows(read_csv_text(splitting, tmp_path / "a.csv"), [("1", "old\rmac")])
+
+
 def test_a_cell_may_span_several_blocks(splitting, tmp_path):
     essay = "a line, of text\n" * 500
     (tmp_path / "a.csv").write_text(f'\n"Long\nText",n\n"{essay}",1\nshort,2\n"{essay}"\n')

@@ -7,36 +7,43 @@ from pyspark.sql import functions as F
 
 from featuretable.functions.expressions import column, literal, quoted, text_array
 from featuretable.operators.combine import listing, union_all
-from featuretable.runtime import LOOKUP_ROWS, collect_lookup
+from featuretable.runtime import LOOKUP_ROWS, broadcast_if_small, collect_lookup
 
 OTHER = "Other"
 
 
 def _with_level_counts(
-    df: DataFrame, columns: Sequence[str], derive: Callable[[str, Column], dict[str, Column]]
+    df: DataFrame, columns: Sequence[str], derive: Callable[[str, Column], dict[str, Column]], max_bytes: int | None
 ) -> DataFrame:
-    """Add the columns that ``derive`` makes of each column's name and the number of rows that share its level.
-
-    There may be as many levels as rows, so Spark chooses the join from the size that the counts turn out to have.
-    """
+    """Add the columns that ``derive`` makes of each column's name and the number of rows that share its level."""
     result = df
     for name in columns:
         counts = df.groupBy(column(name).alias("_level")).agg(F.count("*").alias("_uses"))
-        joined = result.join(counts, column(name) == F.col("_level"), "left")
+        joined = result.join(broadcast_if_small(counts, max_bytes), column(name) == F.col("_level"), "left")
         result = joined.withColumns(derive(name, F.col("_uses"))).drop("_level", "_uses")
     return result
 
 
-def bucket_rare(df: DataFrame, columns: Sequence[str], min_count: int = 50, label: str = OTHER) -> DataFrame:
-    """Pool the levels that fewer than ``min_count`` rows have under one label. Nulls stay null."""
-    return _with_level_counts(
-        df, columns, lambda name, uses: {name: F.when(uses < min_count, label).otherwise(column(name))}
-    )
+def bucket_rare(
+    df: DataFrame, columns: Sequence[str], min_count: int = 50, label: str = OTHER, max_bytes: int | None = None
+) -> DataFrame:
+    """Pool the levels that fewer than ``min_count`` rows have under one label. Nulls stay null.
+
+    ``max_bytes`` is a bound on the size of a column's levels, which spares measuring them.
+    """
+
+    def pooled(name: str, uses: Column) -> dict[str, Column]:
+        return {name: F.when(uses < min_count, label).otherwise(column(name))}
+
+    return _with_level_counts(df, columns, pooled, max_bytes)
 
 
-def frequency_encode(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_freq``, the number of rows that share the row's level; 0 for null."""
-    return _with_level_counts(df, columns, lambda name, uses: {f"{name}_freq": F.coalesce(uses, F.lit(0))})
+def frequency_encode(df: DataFrame, columns: Sequence[str], max_bytes: int | None = None) -> DataFrame:
+    """Add ``<column>_freq``, the number of rows that share the row's level; 0 for null.
+
+    ``max_bytes`` is as for :func:`bucket_rare`.
+    """
+    return _with_level_counts(df, columns, lambda name, uses: {f"{name}_freq": F.zeroifnull(uses)}, max_bytes)
 
 
 def count_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,6 +7,7 @@ from featuretable.functions.dates import parse_date
 from featuretable.functions.headers import exact_role, matched_names, resolved_roles
 from featuretable.functions.numbers import parse_number
 from featuretable.operators.clean import DATE_LIKE_NAMES
+from featuretable.operators.combine import attach_statistics
 from featuretable.operators.rollup import roll_up, sum_or_zero
 from featuretable.plans.facility_key import keyed
 from featuretable.plans.layouts import COUNT_NAMES, GOLD_EXTRACTS, HEALTH_DATE_NAMES, KEY_ROLE, LAYOUTS
@@ -77,7 +78,7 @@ def profile_date_columns(files: DataFrame) -> DataFrame:
 def typed_cells(files: DataFrame, profile: DataFrame) -> DataFrame:
     """Every cell of the usable files: as ``timestamp`` if the profile promotes its column, otherwise as ``text``."""
     promoted = profile.where("promoted").groupBy("file_id").agg(F.collect_list("column_name").alias("date_columns"))
-    cells = read_cells(files.join(promoted, "file_id", "left"), carry=["date_columns"])
+    cells = read_cells(attach_statistics(files, promoted, ["file_id"]), carry=["date_columns"])
     is_date = F.coalesce(F.array_contains("date_columns", F.col("column_name")), F.lit(False))
     return cells.select(
         "file_id",

@@ -15,6 +15,7 @@ from featuretable.operators.impute import UNKNOWN, fill_unknown
 from featuretable.operators.schema import available, select_available
 from featuretable.plans.facility_key import look_up_by_ccn, with_ccn
 from featuretable.plans.settings import OWNERSHIP_CLASSES, RARE_CUTOFF, STATE_CODES
+from featuretable.runtime import size_in_bytes
 
 BEDS = "number_of_certified_beds"
 RESIDENTS = "average_number_of_residents_per_day"
@@ -67,7 +68,9 @@ def encode_locations(roster: DataFrame, rare_cutoff: int = RARE_CUTOFF) -> DataF
     In this order a missing location never counts as rare, and both pools get their pooled frequency.
     """
     locations = available(roster, HIGH_CARDINALITY)
-    return frequency_encode(fill_unknown(bucket_rare(roster, locations, rare_cutoff), exclude=["ccn"]), locations)
+    max_bytes = size_in_bytes(roster.select(*locations))
+    labelled = fill_unknown(bucket_rare(roster, locations, rare_cutoff, max_bytes=max_bytes), exclude=["ccn"])
+    return frequency_encode(labelled, locations, max_bytes)
 
 
 def attach_state(rows: DataFrame, roster: DataFrame) -> DataFrame:

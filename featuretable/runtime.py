@@ -62,14 +62,15 @@ def size_in_bytes(df: DataFrame) -> int:
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
-    """Mark a table for broadcast if it is small; a large one is left to be joined by shuffling.
+    """Mark a table for broadcast if it is small.
 
-    Unless the caller knows a bound on its size, the table is materialized and measured.
+    Unless ``max_bytes``, a bound that the caller knows, shows that it is, the table is materialized and measured.
+    A large one is then joined by shuffling both sides, which lets adaptive execution split hot keys.
     """
-    if max_bytes is None:
-        df = materialize(df)
-        max_bytes = size_in_bytes(df)
-    return F.broadcast(df) if max_bytes <= BROADCAST_BYTES else df
+    if max_bytes is not None and max_bytes <= BROADCAST_BYTES:
+        return F.broadcast(df)
+    stored = materialize(df)
+    return F.broadcast(stored) if size_in_bytes(stored) <= BROADCAST_BYTES else stored
 
 
 def collect_lookup(df: DataFrame, description: str, max_rows: int = LOOKUP_ROWS) -> list[Row]:

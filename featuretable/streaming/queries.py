@@ -85,7 +85,7 @@ def stream_facility_scores(
     maintain_scores(
         store,
         _measure_stream(tables, files_per_batch),
-        load_facilities(tables, ["state"]),
+        materialize(load_facilities(tables, ["state"])),
         tables.extract("state_us_averages"),
         tables.measure_ids("lower_is_better"),
     ).awaitTermination()

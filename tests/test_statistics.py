@@ -71,6 +71,18 @@ def test_statistics_are_broadcast_only_while_they_are_small(spark, monkeypatch):
     assert "BroadcastHashJoin" not in physical_plan(attach_statistics(table, table.groupBy("id").count(), ["id"]))
 
 
+def test_a_hot_group_is_split_when_its_statistics_are_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    table = session.range(0, 50_000, numPartitions=8).selectExpr("id", "IF(id % 50 = 0, id, 0) AS key")
+    joined = attach_statistics(table, table.groupBy("key").count(), ["key"])
+    assert len(joined.collect()) == 50_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def trim_by_brute_force(cells):
     kept, removals = cells, 0
     while True:

@@ -140,8 +140,9 @@ def test_a_stopped_publication_is_invisible(spark, tmp_path):
 def test_checkpoints_go_to_the_configured_folder(spark):
     configured = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(configured.glob("*/rdd-*"))
-    assert materialize(spark.range(3)).count() == 3
-    assert set(configured.glob("*/rdd-*")) > before and shared_folder(spark) == str(configured)
+    stored = materialize(spark.range(3))
+    assert len(set(configured.glob("*/rdd-*")) - before) == 1
+    assert stored.count() == 3 and shared_folder(spark) == str(configured)
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

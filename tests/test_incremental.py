@@ -1,5 +1,6 @@
 """Streams and merges give the batch result however rows are batched, and wherever a run is stopped."""
 
+import time
 from datetime import datetime
 
 import pytest
@@ -7,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from featuretable.expected_sql import statement
 from featuretable.jobs import JOBS
+from featuretable.plans.events.penalties import penalty_totals
 from featuretable.plans.measures.queries import load_measure_rows
 from featuretable.plans.measures.store import LATEST_TABLE, merge_delivery, summarize_delivery
+from featuretable.plans.settings import RELEASE_DATE, WINDOW_MONTHS
 from featuretable.sources import versions
 from featuretable.sources.tables import TableFolder
 from featuretable.streaming.ingest import read_ingested, read_ingested_records
@@ -67,6 +70,26 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, tmp_path, monk
     assert_matches_sql(catch_up(), statement(sql_name), data_dir)
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    rows, folder = odd_rows()["penalties"], tmp_path / "in" / "penalties.parquet"
+    folder.mkdir(parents=True)
+    store = StreamStore(spark, tmp_path / "out", interval="100 milliseconds")
+    rollup = penalty_totals(TableFolder(spark, folder.parent).stream_extract("penalties"), RELEASE_DATE, WINDOW_MONTHS)
+    running = store.maintain("rollup", rollup, ["ccn"])
+    try:
+        for part in range(2):
+            write_table(tmp_path / "landing.parquet", "penalties", rows[part::2])
+            (tmp_path / "landing.parquet").rename(folder / f"part-{part}.parquet")
+            deadline = time.monotonic() + 120
+            while len(store.folder("rollup").versions()) <= part:
+                assert running.isActive and time.monotonic() < deadline
+                time.sleep(0.1)
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert_matches_sql(store.read("rollup", rollup.schema), statement("penalty_rollup"), folder.parent)
+
+
 def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "penalties.parquet").mkdir()
     assert JOBS["stream_penalty_rollup"](spark, str(tmp_path)).count() == 0

@@ -27,9 +27,8 @@ def test_cells_survive_a_csv_round_trip(spark, tmp_path):
     table = read_csv_text(spark, tmp_path / "table")
     assert table.columns == ["free_text", "n"]
     assert_rows(table, [*rows, (None, "last")])
-    assert sorted(record["Free Text"] for record in read_csv_folder(tmp_path / "table")) == sorted(
-        [*AWKWARD_CELLS, "NA"]
-    )
+    read_without_spark = [record["Free Text"] for record in read_csv_folder(tmp_path / "table")]
+    assert sorted(read_without_spark) == sorted([*AWKWARD_CELLS, "NA"])
 
 
 def test_timestamps_are_written_in_a_layout_that_is_read_back(spark, tmp_path):

@@ -10,6 +10,9 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# Counted for each row besides its content, so that a bound on bytes also bounds the number of empty rows.
+ROW_OVERHEAD_BYTES = 64
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, so that every output bit depends on every input bit."""
@@ -84,5 +87,5 @@ def struct_column(**fields: np.ndarray | pa.Array) -> pa.Array:
 def byte_slices(column: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Divide the rows of a string or binary column into runs of at most ``max_bytes`` plus one row."""
     _, offsets = unpack(column)
-    _, sizes = runs(offsets[:-1] // max_bytes)
+    _, sizes = runs((offsets[:-1] + ROW_OVERHEAD_BYTES * np.arange(len(column))) // max_bytes)
     return (slice(start, end) for start, end in pairwise(offsets_of(sizes).tolist()))

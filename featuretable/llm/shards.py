@@ -17,6 +17,7 @@ from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from featuretable.llm.arrays import ROW_OVERHEAD_BYTES
 from featuretable.llm.tasks import Batches, map_batches, map_column
 from featuretable.sources.filesystem import join_path, qualified
 from featuretable.sources.versions import VersionedFolder
@@ -26,7 +27,6 @@ MAX_SHARDS = 2**15
 MANIFEST = "manifest"
 
 _SAMPLES_PER_SHARD = 32
-_ROW_OVERHEAD_BYTES = 64
 
 
 def shard_order(key: str, *content: str) -> Column:
@@ -45,7 +45,7 @@ def shard_bounds(rows: DataFrame, order: Column, size: Column, shard_bytes: int
     sample is bounded: rather than there being more than ``MAX_SHARDS``, the shards grow.
     """
     uniform = order["tie"] / 2.0**64 + 0.5
-    weighed = rows.select(order.alias("order"), (uniform / (size + _ROW_OVERHEAD_BYTES)).alias("priority"))
+    weighed = rows.select(order.alias("order"), (uniform / (size + ROW_OVERHEAD_BYTES)).alias("priority"))
     sample = weighed.where(F.col("priority") < _SAMPLES_PER_SHARD / shard_bytes).orderBy("priority")
     orders = sample.limit(MAX_SHARDS * _SAMPLES_PER_SHARD).toArrow()["order"].combine_chunks()
     return np.unique(np.sort(_sortable(orders))[_SAMPLES_PER_SHARD::_SAMPLES_PER_SHARD])

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from featuretable.llm.chat_layouts import canonical_turns
 from featuretable.llm.chat_template import ChatTemplate, format_chats, text_under_mask
+from featuretable.llm.cross_entropy import score_cross_entropy
 from featuretable.llm.decontamination import find_contamination
+from featuretable.llm.near_duplicates import find_near_duplicates
 from featuretable.llm.packing import cut_into_pieces, pack_pieces
 from featuretable.llm.quality import COUNTS, judge_quality, measure_quality
 from featuretable.llm.token_files import read_token_files, write_token_files
 from featuretable.llm.tokens import TOKEN, tokenizer_path
+from featuretable.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from featuretable.llm.urls import judge_urls
 from featuretable.llm.warc import read_warc, resolve_revisits, write_warc
 from featuretable.operators.combine import listing
-from featuretable.runtime import materialize_table
+from featuretable.runtime import broadcast_if_small, materialize_table
 from featuretable.sources.filesystem import join_path
 
 SEQUENCE_TOKENIZER, SEQUENCE_END_ID = "byte_bpe_50k.json", 0
@@ -49,6 +52,23 @@ def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
+def _is_held_out() -> Column:
+    return F.expr("crc32(string(doc_id)) % 4 <=> 2")
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The classifier learned from the labelled documents. A quarter of the ids is held out to test it."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels the classifier was not allowed to see."""
+    score = toxicity_model(spark, data_dir).score().alias("score")
+    scored = read_table(spark, data_dir, "documents").select("doc_id", _is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it against thresholds learned for its language and source."""
     measured = measure_quality(read_table(spark, data_dir, "documents")).select("doc_id", "lang", "source", *COUNTS)
@@ -141,3 +161,15 @@ def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
         "record_type",
         "IF(record_type = 'revisit', response.page_id, NULL) AS refers_to",
     )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the id of its class of exact and near copies."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents")).select("doc_id", "class_id")
+
+
+def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how much every document resembles those labelled as good, compared with the corpus as a whole."""
+    good = read_table(spark, data_dir, "labels").where("quality = 1").selectExpr("doc_id", "true AS is_good").distinct()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_cross_entropy(docs.join(broadcast_if_small(good), "doc_id", "left"), F.col("is_good"))

@@ -141,7 +141,7 @@ def _score(block: pa.Table, answers: pa.Table, shards: int, vocabulary: Vocabula
 
     def bits_per_token(model: int, is_member: np.ndarray | bool) -> np.ndarray:
         def of_others(counts: np.ndarray, in_document: np.ndarray) -> np.ndarray:
-            return (counts - is_member * in_document) * (model_sizes[0] / model_sizes[model])
+            return (counts - is_member * in_document) * (model_sizes[0] / max(model_sizes[model], 1))
 
         unigrams = vocabulary.counts[model]
         prior = (of_others(unigrams[token], own_token) + 1) / (

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from featuretable.functions.expressions import column, literal, quoted
 
 _BYTE_ORDER_MARK = "\ufeff"
-_OPEN_QUOTE = r'"[^"]*(?:""[^"]*)*+'
-_QUOTED_PART = rf'(?:{_OPEN_QUOTE}")?+'
+_QUOTED_PART = r'(?:"[^"]*(?:""[^"]*)*+")?+'
 _CELL = _QUOTED_PART + r"[^,\r\n]*(?:\r(?!\n)[^,\r\n]*)*+"
 _RECORD = rf"(?!\r?\n|\z|\A{_BYTE_ORDER_MARK}){_CELL}(?:,{_CELL})*+"
 _CELL_BEFORE_COMMA = rf"({_QUOTED_PART}[^,]*),"
-_UNFINISHED_LINE = rf'\A(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*,)*+{_OPEN_QUOTE}\z'
 
 
 def _raw_cells(record: str) -> str:
@@ -40,13 +38,6 @@ def split_cells(name: str) -> Column:
         IF(contains({record}, '"'), transform({_raw_cells(record)}, cell -> {unquoted}), split({record}, ','))""")
 
 
-def ends_inside_quotes(name: str, starts_inside: bool) -> Column:
-    """Whether a line leaves a quoted cell open, so that its record goes on in the next line."""
-    line = quoted(name)
-    reopened = f"""'"' || {line}""" if starts_inside else line
-    return F.expr(f"""IF(contains({line}, '"'), {reopened} RLIKE {literal(_UNFINISHED_LINE)}, {starts_inside})""")
-
-
 def has_wider_record(name: str, width: Column) -> Column:
     """Whether any record of a file has more than ``width`` cells, found in one pass that splits nothing."""
     before, after = rf"\A{_BYTE_ORDER_MARK}?+(?:{_CELL}(?:,{_CELL}){{0,", r"}+(?:\r?\n|\z))*+\z"

@@ -1,64 +1,81 @@
 """Headed CSV files, read as text and written so that every cell survives the trip."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
-from featuretable.functions.expressions import column
+from featuretable.functions.expressions import column, literal, quoted
 from featuretable.operators.clean import null_missing_cells
 from featuretable.operators.schema import columns_of_type, normalize_headers
-from featuretable.sources.filesystem import is_folder, total_bytes
-from featuretable.sources.large_csv import PLACE, has_multiline_cells, read_multiline_csv
+from featuretable.sources.filesystem import is_folder
 
 ROW_ORDER = "row_no"
 
 # RFC 4180 doubles a quote, where Spark would put a backslash before it. Spaces around a cell belong to it.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# A file up to this size is read by one task.
-LARGE_FILE_BYTES = 256 * 2**20
+# Left to itself, Spark's parser takes the first line end that it sees for the only kind, and merges other records.
+_MULTILINE = {"multiLine": True, "lineSep": "\n"}
 
-# Splitting files with quoted line breaks takes about this many times the work of reading each in one task. It pays
-# only if a single file would otherwise keep the cluster waiting.
-SPLITTING_COST = 12
+# Where a row lies: its file, the offset of its block in the file, and a number that rises within the block.
+_PLACE = "_metadata.file_path AS file, _metadata.file_block_start AS block, monotonically_increasing_id() AS row"
 
 # Written files are kept small enough never to need splitting.
 _RECORDS_PER_FILE = 1_000_000
 
 
-def _file_sizes(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The bytes in all files, and a bound on those in any one file that can be split; a compressed one cannot."""
-    total = total_bytes(spark, path)
-    if total <= LARGE_FILE_BYTES:
-        return total, total
-    files = spark.read.load(str(path), "binaryFile").where(~F.col("path").rlike(r"\.(gz|zst|lz4|snappy|deflate)$"))
-    return total, files.agg(F.max("length")).first()[0] or 0
+def _check_header(names: Sequence[str], path: str) -> None:
+    if names == ["\r"]:
+        raise ValueError(f"{path} must begin with its header, not with a blank line.")
+    if re.search(r"\r(?!\n|\Z)", ",".join(names)):
+        raise ValueError(f"The lines of {path} end in a bare carriage return; convert them to LF or CRLF.")
 
 
-def read_csv_text(spark: SparkSession, path: str, *, ordered: bool = False) -> DataFrame:
+def _without_line_ends(table: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """Remove the carriage return that a CRLF leaves on the last filled cell of a record."""
+    names = [quoted(name) for name in cells]
+    trimmed = (
+        F.expr(rf"IF({following} IS NULL AND endswith({name}, '\r'), left({name}, length({name}) - 1), {name})")
+        for name, following in zip(names, [*names[1:], "NULL"])
+    )
+    return table.withColumns(dict(zip(cells, trimmed)))
+
+
+def _with_row_numbers(table: DataFrame, path: str) -> DataFrame:
+    problem = f"concat({literal(f'{path} has a {ROW_ORDER} that is not a whole number: ')}, coalesce({ROW_ORDER}, ''))"
+    return table.withColumn(ROW_ORDER, F.expr(f"coalesce(try_cast({ROW_ORDER} AS BIGINT), raise_error({problem}))"))
+
+
+def read_csv_text(spark: SparkSession, path: str, *, ordered: bool = False, single_line: bool = False) -> DataFrame:
     """Read a CSV file, or a folder of parts with one header, with every column as text, so leading zeros survive.
 
-    Headers are normalized and missing spellings become null. Quoted cells may hold line breaks, and large files are
-    split among tasks even then. ``ordered`` adds a ``row_no`` that sorts in file order, unless the file has its own.
+    Headers are normalized and missing spellings become null. Records end in LF or CRLF, even mixed, so a carriage
+    return at the very end of one is never data. Blank lines are skipped. ``ordered`` adds a ``row_no`` that sorts in
+    file order, unless the file has its own, which must then be a whole number in every record.
+
+    Quoted cells may hold line breaks, and therefore each file is read by one task. Declare with ``single_line`` that
+    none does, and Spark splits large files among tasks.
     """
-    has_parts = is_folder(spark, path)
-    total, largest = _file_sizes(spark, path)
-    is_large = largest > LARGE_FILE_BYTES
-    holds_up_cluster = is_large and largest > SPLITTING_COST * total / spark.sparkContext.defaultParallelism
-
-    # Spark splits files by itself if told that no cell holds a line break, which is worth checking for large ones.
-    multiline = not is_large or has_multiline_cells(spark, path)
-    table = normalize_headers(spark.read.csv(str(path), **_DIALECT, multiLine=multiline, enforceSchema=not has_parts))
-    if multiline and holds_up_cluster:
-        table = read_multiline_csv(spark, path, table.columns, check_headers=has_parts)
-    elif ordered:
-        table = table.withColumn("_place", F.expr(f"struct({', '.join(PLACE)})"))
-    if ordered:
-        order = F.col(ROW_ORDER).try_cast("bigint") if ROW_ORDER in table.columns else F.col("_place")
-        table = table.withColumn(ROW_ORDER, order)
-    return null_missing_cells(table.drop("_place"))
+    options = _DIALECT | {"enforceSchema": not is_folder(spark, path)} | ({} if single_line else _MULTILINE)
+    raw = spark.read.options(**options).csv(str(path))
+    _check_header(raw.columns, path)
+    table = normalize_headers(raw)
+    cells = table.columns
+    if ordered and ROW_ORDER not in cells:
+        table = table.withColumn(ROW_ORDER, F.expr(f"struct({_PLACE})"))
+    if cells:
+        first, *others = map(quoted, cells)
+        is_blank = " AND ".join([rf"btrim({first}, ' \t\r') <=> ''", *(f"{name} IS NULL" for name in others)])
+        table = _without_line_ends(table.where(f"NOT ({is_blank})"), cells)
+    return null_missing_cells(_with_row_numbers(table, path) if ordered and ROW_ORDER in cells else table)
+
+
+def without_file_order(table: DataFrame) -> DataFrame:
+    """Drop a ``row_no`` that only records where a row lay in the input files."""
+    return table.drop(ROW_ORDER) if ROW_ORDER in columns_of_type(table, StructType) else table
 
 
 def align_row_orders(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -75,7 +92,7 @@ def align_row_orders(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """Read back, as text, a table with these columns that :func:`write_csv` wrote."""
     schema = StructType([StructField(name, StringType()) for name in columns])
-    return spark.read.options(**_DIALECT, multiLine=True).csv(str(path), schema=schema)
+    return spark.read.options(**_DIALECT, **_MULTILINE).csv(str(path), schema=schema)
 
 
 def write_csv(df: DataFrame, path: str, records_per_file: int = _RECORDS_PER_FILE) -> None:

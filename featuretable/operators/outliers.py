@@ -14,7 +14,7 @@ from featuretable.operators.quantiles import largest_group, named_quantiles
 from featuretable.operators.rollup import drop_null_keys
 from featuretable.operators.scale import sample_deviation
 from featuretable.operators.schema import columns_of_type
-from featuretable.runtime import broadcast_if_small, materialize, size_in_bytes
+from featuretable.runtime import broadcast_if_small, materialize, measure_size
 
 IQR_MULTIPLIER = 1.5
 FENCES = ("lower_fence", "upper_fence")
@@ -89,7 +89,7 @@ def trim_until_stable(df: DataFrame, value: str, by: Sequence[str], multiplier:
         unstable = history.where((F.col("rounds") == completed) & ~(_within_fences(least) & _within_fences(greatest)))
         if unstable.isEmpty():
             break
-        fence_bytes = fence_bytes or size_in_bytes(unstable)
+        fence_bytes = fence_bytes or measure_size(unstable).bytes
         fenced = values.join(broadcast_if_small(unstable, fence_bytes), list(by))
         remaining = fenced.where(survives).select(*values.columns)
     final = keep_last(history, by, ["rounds"], start_count=F.max("kept_count"))

@@ -6,12 +6,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from featuretable.sources.filesystem import remove_at_exit
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 64 * 2**20
 LOOKUP_ROWS = 10_000
@@ -23,10 +25,16 @@ Result = TypeVar("Result")
 _checkpoint_lock = threading.Lock()
 
 
+def _temporary_folder(spark: SparkSession) -> str:
+    folder = f"file:{tempfile.mkdtemp(prefix='featuretable-')}"
+    remove_at_exit(spark, folder)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a single-machine session without that setting falls back to a temporary folder.
+    Only a single-machine session without that setting falls back to a temporary folder, which ends with it.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
@@ -34,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="featuretable-"))
+            context.setCheckpointDir(configured or _temporary_folder(spark))
     return configured or context.getCheckpointDir()
 
 
@@ -50,15 +58,26 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def materialize_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`materialize` but as Parquet, for a large result of which each later step reads only a part."""
+    """Like :func:`materialize` but as Parquet, for a large result of which each later step reads only a part.
+
+    The copy is removed when the application ends.
+    """
     location = new_folder(df.sparkSession, "table")
     df.write.partitionBy(*partition_by).parquet(location)
+    remove_at_exit(df.sparkSession, location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
-def size_in_bytes(df: DataFrame) -> int:
-    """The size of a table's rows written as JSON, which is about what they take in a hash table."""
-    return df.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+class Size(NamedTuple):
+    """The number of a table's rows, and their size written as JSON, which is about what they take in a hash table."""
+
+    rows: int
+    bytes: int
+
+
+def measure_size(df: DataFrame) -> Size:
+    """Measure a table in one pass."""
+    return Size(*df.selectExpr("count(*)", "coalesce(sum(octet_length(to_json(struct(*)))), 0)").first())
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame:
@@ -70,7 +89,7 @@ def broadcast_if_small(df: DataFrame, max_bytes: int | None = None) -> DataFrame
     if max_bytes is not None and max_bytes <= BROADCAST_BYTES:
         return F.broadcast(df)
     stored = materialize(df)
-    return F.broadcast(stored) if size_in_bytes(stored) <= BROADCAST_BYTES else stored
+    return F.broadcast(stored) if measure_size(stored).bytes <= BROADCAST_BYTES else stored
 
 
 def collect_lookup(df: DataFrame, description: str, max_rows: int = LOOKUP_ROWS) -> list[Row]:

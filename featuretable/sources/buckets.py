@@ -1,0 +1,79 @@
+"""A stored table that is updated by key, at a cost that follows the update and not the table."""
+
+import json
+from collections.abc import Callable, Collection, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from featuretable.operators.dedupe import keep_last
+from featuretable.runtime import materialize
+from featuretable.sources.filesystem import join_path, read_text, write_text
+from featuretable.sources.versions import VersionedFolder
+
+# Part of the stored format. With at most a million facilities, a bucket has some 30,000.
+BUCKETS = 32
+
+_INDEX = "buckets.json"
+
+
+def _bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).alias("bucket")
+
+
+def touched_buckets(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The buckets that the rows belong to."""
+    return rows.agg(F.collect_set(_bucket(keys))).first()[0]
+
+
+class BucketedTable:
+    """Rows in hash buckets. A version holds only the buckets that changed, and an index of where all of them lie.
+
+    So the folder of an older version may be expired only if the current index does not name it.
+    """
+
+    def __init__(self, folder: VersionedFolder, schema: StructType | str):
+        self.folder = folder
+        self.schema = schema
+
+    def locations(self) -> dict[int, str]:
+        """The path, within the table's folder, of each bucket that has rows."""
+        current = self.folder.current()
+        return dict(json.loads(read_text(self.folder.spark, join_path(current, _INDEX)))) if current else {}
+
+    def read(self, buckets: Collection[int] = range(BUCKETS)) -> DataFrame:
+        """The current rows, or those in some buckets."""
+        paths = (join_path(self.folder.root, path) for bucket, path in self.locations().items() if bucket in buckets)
+        return self.folder.spark.read.schema(self.schema).parquet(*paths)
+
+    def merge(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        delivery: str | None = None,
+    ) -> None:
+        """Replace the buckets that ``changes`` touch by ``combine(their rows, changes)``, which must keep every key.
+
+        ``keys`` must be the same in every call. A ``delivery`` that was merged before has no effect.
+        """
+        if delivery and self.folder.includes(delivery):
+            return
+        changes = materialize(changes)
+        touched, locations = touched_buckets(changes, keys), self.locations()
+        merged = combine(self.read(touched), changes).select("*", _bucket(keys))
+        with self.folder.publish(delivery) as folder:
+            merged.repartition(BUCKETS, "bucket").write.partitionBy("bucket").parquet(join_path(folder, "rows"))
+            version = folder.rpartition("/")[2]
+            locations |= {bucket: join_path(version, "rows", f"bucket={bucket}") for bucket in touched}
+            write_text(self.folder.spark, join_path(folder, _INDEX), json.dumps(sorted(locations.items())))
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Insert or replace rows by key. The changes are whole rows, so applying them twice does no harm."""
+
+        def replace_rows(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = stored.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)))
+            return keep_last(both, keys, ["_is_new"]).drop("_is_new")
+
+        self.merge(changes, keys, replace_rows)

@@ -31,10 +31,10 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files in a folder."""
-    filesystem, location = _locate(spark, path)
-    return filesystem.getContentSummary(location).getLength()
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Remove a scratch folder when the application ends. It must be one that the application itself has just made."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.deleteOnExit(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -55,10 +55,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. An existing file is an error."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, rewrite: bool = False) -> None:
+    """Create a small file. An existing file is an error, unless it is one that is meant to be rewritten."""
     filesystem, location = _locate(spark, path)
-    stream = filesystem.create(location, False)
+    stream = filesystem.create(location, rewrite)
     try:
         stream.write(bytearray(content))
     finally:

@@ -1,4 +1,4 @@
-"""Publishing a set of tables all at once, without overwriting anything.
+"""Publishing a set of tables all at once, without overwriting any.
 
 Spark cannot replace several tables atomically, and its overwrite mode deletes the old data before the new data
 exists. So each publication goes into a new numbered folder, and counts only once its marker file is there::
@@ -6,21 +6,31 @@ exists. So each publication goes into a new numbered folder, and counts only onc
     <root>/00000001/gold/...
     <root>/00000002/gold/...       left by a run that was stopped; ignored
     <root>/00000003/gold/...       the current version
+    <root>/CURRENT                 holds "00000003", for readers outside this library
     <root>/_published/00000001
     <root>/_published/00000003
+    <root>/_deliveries/july        holds the number of the latest attempt to take in that delivery
 
-There is one writer at a time. Expiring superseded folders is left to the storage's retention rules.
+Finding the current version or a delivery takes a few file lookups, however many versions there are. There is one
+writer at a time. Expiring superseded folders is left to the storage's retention rules.
 """
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote, unquote
+from itertools import count
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from featuretable.runtime import new_folder
-from featuretable.sources.filesystem import exists, join_path, list_names, write_text
+from featuretable.sources.filesystem import exists, join_path, list_names, read_text, write_bytes, write_text
+
+CURRENT_FILE = "CURRENT"
+
+
+def _name(number: int) -> str:
+    return f"{number:08d}"
 
 
 class VersionedFolder:
@@ -31,23 +41,27 @@ class VersionedFolder:
         self.root = str(root) if root else new_folder(spark, "output")
         self._markers = join_path(self.root, "_published")
 
+    def folder(self, number: int) -> str:
+        """The folder of a publication."""
+        return join_path(self.root, _name(number))
+
     def versions(self) -> list[str]:
         """The folders of all complete publications, oldest first."""
-        return [join_path(self.root, marker.partition("-")[0]) for marker in list_names(self.spark, self._markers)]
+        return [join_path(self.root, marker) for marker in list_names(self.spark, self._markers)]
+
+    def current_number(self) -> int:
+        """The number of the newest complete publication, or 0."""
+        return self._find_end()[0]
 
     def current(self) -> str | None:
         """The folder of the newest complete publication."""
-        return next(reversed(self.versions()), None)
-
-    def deliveries(self) -> list[str]:
-        """The names of the deliveries for which a publication was completed, oldest first."""
-        return [unquote(marker.partition("-")[2]) for marker in list_names(self.spark, self._markers) if "-" in marker]
+        return self.folder(number) if (number := self.current_number()) else None
 
     def includes(self, delivery: str) -> bool:
         """Whether taking in this delivery would count it a second time."""
-        return delivery in self.deliveries()
+        return self._is_published(self._read_number(self._delivery_file(delivery)))
 
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame | None:
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame | None:
         """A Parquet table of the current publication, or None if there is no such table."""
         folder = self.current()
         if folder is None or not exists(self.spark, join_path(folder, table)):
@@ -57,11 +71,34 @@ class VersionedFolder:
     @contextmanager
     def publish(self, delivery: str | None = None) -> Iterator[str]:
         """Yield a new folder to write into. It becomes the current version if the block ends without an error."""
-        taken = [int(name) for name in list_names(self.spark, self.root) if name.isdecimal()]
-        number = f"{max(taken, default=0) + 1:08d}"
-        folder = join_path(self.root, number)
+        number = self._find_end()[1]
         # Claims the number, so that neither a restart nor a second writer can use the same folder.
-        write_text(self.spark, join_path(folder, "_STARTED"), "")
-        yield folder
-        marker = f"{number}-{quote(delivery, safe='')}" if delivery else number
-        write_text(self.spark, join_path(self._markers, marker), "")
+        write_text(self.spark, join_path(self.folder(number), "_STARTED"), "")
+        yield self.folder(number)
+        if delivery:
+            self._write_number(self._delivery_file(delivery), number)
+        write_text(self.spark, join_path(self._markers, _name(number)), "")
+        self._write_number(join_path(self.root, CURRENT_FILE), number)
+
+    def _find_end(self) -> tuple[int, int]:
+        """The current number and the first free one. ``CURRENT`` only shortens the search, as a stop may outdate it."""
+        current = self._read_number(join_path(self.root, CURRENT_FILE))
+        if not self._is_published(current):
+            current = max(map(int, list_names(self.spark, self._markers)), default=0)
+        for number in count(current + 1):
+            if not exists(self.spark, self.folder(number)):
+                return current, number
+            if self._is_published(number):
+                current = number
+
+    def _is_published(self, number: int) -> bool:
+        return exists(self.spark, join_path(self._markers, _name(number)))
+
+    def _delivery_file(self, delivery: str) -> str:
+        return join_path(self.root, "_deliveries", quote(delivery, safe="").replace(".", "%2E"))
+
+    def _read_number(self, path: str) -> int:
+        return int(read_text(self.spark, path) or 0) if exists(self.spark, path) else 0
+
+    def _write_number(self, path: str, number: int) -> None:
+        write_bytes(self.spark, path, _name(number).encode(), rewrite=True)

@@ -8,8 +8,9 @@ from types import SimpleNamespace
 import pytest
 
 from featuretable.runtime import collect_lookup, materialize, shared_folder
-from featuretable.sources import csv_files
+from featuretable.sources import versions
 from featuretable.sources.archive import parse_files, read_cells, read_named_records
+from featuretable.sources.buckets import BUCKETS, BucketedTable
 from featuretable.sources.csv_files import read_csv_text, write_csv
 from featuretable.sources.directions import read_lower_is_better
 from featuretable.sources.versions import VersionedFolder
@@ -43,10 +44,8 @@ def test_a_byte_order_mark_and_windows_line_ends_are_not_data(spark, tmp_path):
 
 
 @pytest.fixture
-def splitting(spark, monkeypatch):
-    """A session for which every file is large, and is cut into blocks of a kilobyte."""
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 0)
-    monkeypatch.setattr(csv_files, "SPLITTING_COST", 0)
+def splitting(spark):
+    """A session that cuts files into blocks of a kilobyte, where it may."""
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 1024)
     return session
@@ -60,17 +59,49 @@ MULTILINE_NOTES = {
 }
 
 
-@pytest.mark.parametrize("notes", [PLAIN_NOTES, PLAIN_NOTES | MULTILINE_NOTES], ids=["plain", "multiline"])
+@pytest.mark.parametrize("single_line", [True, False])
 @pytest.mark.parametrize("ending", ["\n", "\r\n\r\n"])
-def test_large_files_are_read_by_many_tasks_and_keep_their_order(splitting, tmp_path, notes, ending):
-    rng = random.Random(0)
+def test_files_keep_their_order_and_are_split_if_declared_single_line(splitting, tmp_path, single_line, ending):
+    rng, notes = random.Random(0), PLAIN_NOTES if single_line else PLAIN_NOTES | MULTILINE_NOTES
     rows = [(str(number), *rng.choices(list(notes), k=2)) for number in range(900)]
     for part, records in enumerate([rows[:300], rows[300:]]):
         text = ending.join(",".join(record) for record in [("n", "First", '"Second"'), *records])
         (tmp_path / f"part-{part}.csv").write_bytes(text.encode("utf-8-sig"))
-    read = read_csv_text(splitting, tmp_path, ordered=True).repartition(5).orderBy("row_no").collect()
+    table = read_csv_text(splitting, tmp_path, ordered=True, single_line=single_line)
+    read = table.repartition(5).orderBy("row_no").collect()
     assert [(row.n, row.first, row.second) for row in read] == [(n, notes[a], notes[b]) for n, a, b in rows]
-    assert len({row.row_no.block for row in read}) > 5
+    assert (len({row.row_no.block for row in read}) > 5) == single_line
+
+
+@pytest.mark.parametrize("single_line", [True, False])
+@pytest.mark.parametrize(
+    ("content", "expected"),
+    [
+        (b"name,beds\r\nA,10\nB,20\r\nC,30\n", [("A", "10"), ("B", "20"), ("C", "30")]),
+        (b'name,beds\nA,10\r\nB,"20"\r\nC\r\nD,\r\nE,NA\r\n', [("A", "10"), ("B", "20"), *zip("CDE", [None] * 3)]),
+        (b"name,beds\n   \nA,10\n \r\n\r\n,\n", [("A", "10"), (None, None)]),
+        (b'name,beds\n"The "Best" Home",10\r\nB,20\n', [('"The "Best" Home"', "10"), ("B", "20")]),
+    ],
+    ids=["lf_after_crlf", "crlf_after_lf", "blank_lines", "stray_quotes"],
+)
+def test_untidy_files_give_the_same_rows_split_or_not(spark, tmp_path, content, expected, single_line):
+    (tmp_path / "a.csv").write_bytes(content)
+    assert_rows(read_csv_text(spark, tmp_path / "a.csv", single_line=single_line).select("name", "beds"), expected)
+
+
+@pytest.mark.parametrize(
+    ("content", "message"),
+    [
+        (b'name,beds\r"A\nB",10\rC,20\r', "bare carriage return"),
+        (b"\r\nname,beds\r\nA,10\r\n", "must begin with its header"),
+        (b'row_no,name\n1,A\n"1,000",B\n', "not a whole number: 1,000"),
+        (b"row_no,name\n,A\n", "not a whole number"),
+    ],
+)
+def test_files_that_would_be_misread_are_errors(spark, tmp_path, content, message):
+    (tmp_path / "a.csv").write_bytes(content)
+    with pytest.raises(Exception, match=message):
+        read_csv_text(spark, tmp_path / "a.csv", ordered=True).collect()
 
 
 def test_a_quoted_carriage_return_in_a_large_file_is_data(splitting, tmp_path):
@@ -136,6 +167,25 @@ def test_a_stopped_publication_is_invisible(spark, tmp_path):
     assert (store.read("t").count(), store.includes("second"), len(store.versions())) == (3, True, 2)
 
 
+def test_a_fixed_file_names_the_current_version_and_spares_listing_them(spark, tmp_path, monkeypatch):
+    store = VersionedFolder(spark, tmp_path)
+    for delivery in ("a", "..", "c"):
+        with store.publish(delivery):
+            monkeypatch.setattr(versions, "list_names", None)
+    assert (tmp_path / "CURRENT").read_text() == "00000003"
+    versions.write_bytes(spark, tmp_path / "CURRENT", b"00000001", rewrite=True)
+    assert (store.current(), store.includes(".."), store.includes("d")) == (str(tmp_path / "00000003"), True, False)
+
+
+def test_a_batch_with_one_key_rewrites_one_bucket(spark, tmp_path):
+    table = BucketedTable(VersionedFolder(spark, tmp_path), "id long, note string")
+    table.upsert(spark.range(1000).selectExpr("id", "'old' AS note"), ["id"])
+    table.upsert(frame(spark, table.schema, [(7, "new")]), ["id"])
+    table.upsert(frame(spark, table.schema, []), ["id"])
+    assert [len(list(Path(version).glob("rows/bucket=*"))) for version in table.folder.versions()] == [BUCKETS, 1, 0]
+    assert_rows(table.read(), [(key, "new" if key == 7 else "old") for key in range(1000)])
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     configured = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(configured.glob("*/rdd-*"))

@@ -1,13 +1,16 @@
 """Putting tables side by side or one after another."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretable.functions.expressions import quoted, text_array
-from featuretable.runtime import broadcast_if_small
+from featuretable.functions.expressions import column, is_listed, quoted, text_array
+from featuretable.runtime import LOOKUP_ROWS, broadcast_if_small
+
+# Distinct strings to look values up in: a few that become part of a plan, or a one-column table to be joined.
+Listed = Collection[str] | DataFrame
 
 
 def listing(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
@@ -15,6 +18,19 @@ def listing(spark: SparkSession, name: str, values: Iterable[str]) -> DataFrame:
     return spark.range(0, 1, numPartitions=1).selectExpr(f"explode({text_array(values)}) AS {quoted(name)}")
 
 
+def as_listed(values: DataFrame) -> Listed:
+    """The strings in a one-column table, in the form that is cheapest to look values up in."""
+    rows = values.dropna().take(LOOKUP_ROWS + 1)
+    return sorted(row[0] for row in rows) if len(rows) <= LOOKUP_ROWS else broadcast_if_small(values.distinct())
+
+
+def mark_listed(df: DataFrame, name: str, listed: Listed, mark: str) -> DataFrame:
+    """Add ``mark``, which is true where the column equals a listed string exactly, and false or null elsewhere."""
+    if not isinstance(listed, DataFrame):
+        return df.withColumn(mark, is_listed(name, listed))
+    return df.join(listed.toDF(mark), column(name) == F.col(mark), "left").withColumn(mark, F.isnotnull(mark))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables, aligning columns by name and filling absent ones with null. Repeated rows stay."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
@@ -30,13 +46,16 @@ def assemble_wide(spine: DataFrame, parts: Iterable[DataFrame], keys: Sequence[s
     return reduce(lambda wide, part: wide.join(part, list(keys), "left"), parts, spine)
 
 
-def attach_statistics(df: DataFrame, statistics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def attach_statistics(
+    df: DataFrame, statistics: DataFrame, by: Sequence[str] = (), max_bytes: int | None = None
+) -> DataFrame:
     """Give every row the statistics of its group; rows without a group get nulls.
 
     Joining a small aggregate back leaves the rows where they are, whereas a window would send each whole group to
-    one task. Without ``by`` the statistics are a single row and become constants.
+    one task. Without ``by`` the statistics are a single row and become constants. ``max_bytes`` is a bound on their
+    size, which spares measuring them.
     """
     if by:
-        return df.join(broadcast_if_small(statistics), list(by), "left")
+        return df.join(broadcast_if_small(statistics, max_bytes), list(by), "left")
     values = zip(statistics.schema, statistics.first())
     return df.withColumns({field.name: F.lit(value).cast(field.dataType) for field, value in values})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from featuretable.functions.expressions import column, literal, quoted, text_array
 from featuretable.operators.combine import listing, union_all
-from featuretable.runtime import LOOKUP_ROWS, broadcast_if_small, collect_lookup
+from featuretable.runtime import LOOKUP_ROWS, Size, broadcast_if_small, collect_lookup, measure_size
 
 OTHER = "Other"
 
@@ -52,6 +52,28 @@ def count_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return cells.groupBy("column_name", "level").agg(F.count("*").alias("uses"))
 
 
+def pool_and_count(
+    df: DataFrame, columns: Sequence[str], min_count: int, null_label: str, size: Size | None = None
+) -> DataFrame:
+    """:func:`bucket_rare`, a label for nulls, and :func:`frequency_encode` of text columns, from a single count.
+
+    ``size`` is that of these columns or more, if the caller has measured it.
+    """
+    if not columns:
+        return df
+    label = F.when(F.isnull("level"), null_label).when(F.col("uses") < min_count, OTHER).otherwise(F.col("level"))
+    labelled = count_levels(df, columns).withColumn("label", label)
+    frequencies = labelled.groupBy("column_name", "label").agg(F.sum("uses").alias("_uses"))
+    levels = labelled.join(frequencies.hint("merge"), ["column_name", "label"])
+    lookup = levels.selectExpr("array(column_name, level) AS _level", "label AS _label", "_uses")
+    # At worst every cell is a level of its own, which the lookup holds twice and with a count.
+    lookup = broadcast_if_small(lookup, 4 * (size or measure_size(df.select(*map(quoted, columns)))).bytes)
+    for name in columns:
+        joined = df.join(lookup, F.array(F.lit(name), column(name)) == F.col("_level"), "left")
+        df = joined.withColumns({name: F.col("_label"), f"{name}_freq": F.col("_uses")}).drop(*lookup.columns)
+    return df
+
+
 def sweep_rare_cutoffs(df: DataFrame, columns: Sequence[str], cutoffs: Sequence[int]) -> DataFrame:
     """For each column and cutoff, how many levels and rows :func:`bucket_rare` would keep and pool."""
     sizes = count_levels(df, columns).groupBy("column_name", F.isnull("level").alias("is_null"), "uses").count()

@@ -1,15 +1,17 @@
 """Cross-validation folds that keep groups together."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuretable.functions.expressions import quoted
-from featuretable.runtime import collect_lookup
+from featuretable.operators.combine import attach_statistics
+from featuretable.operators.schema import select_available
+from featuretable.runtime import collect_lookup, materialize
 
 MAX_FOLDS = 100
 
-# With more groups than this, hashing fills the folds about as evenly as balancing them would.
-BALANCED_GROUPS = 1000
+# Groups of equal size are ranked in this many runs, so that no task has to rank them all.
+_RUNS_PER_SIZE = 256
 
 
 def list_folds(df: DataFrame, fold: str) -> list:
@@ -17,21 +19,32 @@ def list_folds(df: DataFrame, fold: str) -> list:
     return sorted(row[0] for row in collect_lookup(df.select(fold).dropna().distinct(), "folds", MAX_FOLDS))
 
 
+def _ranked(sizes: DataFrame) -> DataFrame:
+    """For each group, largest first, the ``groups_before`` and ``rows_before`` it, and ``all_rows``.
+
+    Only one row per run meets in one task, and n rows have at most sqrt(2n) different group sizes.
+    """
+    in_runs, run = sizes.withColumn("run", F.pmod("_group", F.lit(_RUNS_PER_SIZE))), ["rows", "run"]
+    earlier = Window.orderBy(F.desc("rows"), "run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = in_runs.groupBy(run).count().select(
+        *run,
+        F.zeroifnull(F.sum("count").over(earlier)).alias("first_group"),
+        F.zeroifnull(F.expr("sum(count * rows)").over(earlier)).alias("first_row"),
+        F.expr("sum(count * rows) OVER () AS all_rows"),
+    )
+    placed = in_runs.join(starts, run).withColumn("place", F.rank().over(Window.partitionBy(run).orderBy("_group")) - 1)
+    return placed.selectExpr("*", "first_group + place AS groups_before", "first_row + place * rows AS rows_before")
+
+
 def assign_group_folds(df: DataFrame, group: str, output: str, folds: int = 5) -> DataFrame:
     """Add a fold number from 0 that is the same for all rows of a group, null being one group.
 
-    The largest group goes first, each into the fold with the fewest rows so far. So folds are of similar size, none
-    is empty while there are enough groups, and the order of the rows has no influence.
+    The groups are lined up, largest first, and the line is cut into equal shares of the rows; a group larger than a
+    share is a fold of its own. So no fold is empty while there are enough groups, and row order has no influence.
     """
-    fingerprint = f"xxhash64({quoted(group)})"
-    sizes = df.groupBy(F.expr(fingerprint)).count().take(BALANCED_GROUPS + 1)
-    if not sizes or len(sizes) > BALANCED_GROUPS:
-        return df.withColumn(output, F.expr(f"int(pmod({fingerprint}, {folds}))"))
-
-    loads = [0] * folds
-    entries = []
-    for group_hash, rows in sorted(sizes, key=lambda size: (-size[1], size[0])):
-        lightest = loads.index(min(loads))
-        loads[lightest] += rows
-        entries.append(f"{group_hash}L, {lightest}")
-    return df.withColumn(output, F.expr(f"map({', '.join(entries)})[{fingerprint}]"))
+    marked = df.withColumn("_group", F.xxhash64(quoted(group)))
+    sizes = materialize(marked.groupBy("_group").agg(F.count("*").alias("rows")))
+    fold = F.expr(f"int(least(groups_before, rows_before * {folds} DIV all_rows))")
+    dealt = _ranked(sizes).select("_group", fold.alias("_fold"))
+    assigned = attach_statistics(marked, dealt, ["_group"]).withColumn(output, F.col("_fold"))
+    return select_available(assigned, dict.fromkeys([*df.columns, output]))

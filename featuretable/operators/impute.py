@@ -10,9 +10,12 @@ from featuretable.functions.expressions import literal, quoted
 from featuretable.operators.combine import attach_statistics
 from featuretable.operators.quantiles import medians
 from featuretable.operators.schema import columns_of_type, select_available, split_by_type
+from featuretable.runtime import Size, measure_size
 
 UNKNOWN = "Unknown"
 
+_BYTES_PER_MEDIAN = 8
+
 
 def flag_name(name: str) -> str:
     """The name of the column that marks where ``name`` was missing."""
@@ -34,11 +37,16 @@ def flagged_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str]) ->
 
 
 def _fill_medians(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str], accuracy: int | None, group_rows: int | None = None
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str],
+    accuracy: int | None,
+    group_rows: int | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     if not columns:
         return df
-    attached = attach_statistics(df, medians(df, columns, by, accuracy=accuracy, group_rows=group_rows), by)
+    attached = attach_statistics(df, medians(df, columns, by, accuracy=accuracy, group_rows=group_rows), by, max_bytes)
     filled = {name: F.expr(f"coalesce({quoted(name)}, _medians[{position}])") for position, name in enumerate(columns)}
     return select_available(attached.withColumns(filled), df.columns)
 
@@ -49,14 +57,18 @@ def impute_median(df: DataFrame, columns: Sequence[str], accuracy: int | None =
 
 
 def impute_group_median(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str], accuracy: int | None = None
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], accuracy: int | None = None, size: Size | None = None
 ) -> DataFrame:
     """Fill nulls with their group's median, and what remains with the median of the column so filled.
 
-    Rows with a null in ``by`` belong to no group. With an empty ``by`` only the second step applies.
+    Rows with a null in ``by`` belong to no group. With an empty ``by`` only the second step applies. ``size`` is
+    that of the columns ``by`` or more, if the caller has measured it.
     """
-    rows = None if accuracy else df.count()
-    by_group = _fill_medians(df, columns, by, accuracy, rows) if by else df
+    rows = max_bytes = None
+    if not accuracy:
+        rows, key_bytes = size or measure_size(select_available(df, by))
+        max_bytes = key_bytes + rows * len(columns) * _BYTES_PER_MEDIAN
+    by_group = _fill_medians(df, columns, by, accuracy, rows, max_bytes) if by else df
     return _fill_medians(by_group, columns, (), accuracy, rows)
 
 

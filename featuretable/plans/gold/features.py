@@ -20,9 +20,15 @@ from featuretable.plans.measures.scores import (
     peer_zscores,
     typed_benchmarks,
 )
-from featuretable.plans.roster.cleaning import SPINE, attach_state, encode_locations, standardize_categories
+from featuretable.plans.roster.cleaning import (
+    HIGH_CARDINALITY,
+    SPINE,
+    attach_state,
+    encode_locations,
+    standardize_categories,
+)
 from featuretable.plans.settings import Settings
-from featuretable.runtime import materialize
+from featuretable.runtime import materialize, measure_size
 
 BENCHMARKS = "state_us_averages"
 ASSEMBLED_COLUMNS = ("ccn", *SPINE, *PENALTY_TOTALS, LAST_SURVEY, DAYS_SINCE_SURVEY, SEVERITY_RATE, MULTIPLIER, *SCORES)
@@ -62,19 +68,28 @@ def domain_features(summaries: Tables, benchmarks: DataFrame | None, settings: S
 def assemble(features: Tables) -> DataFrame:
     """Put the features of all domains beside each facility of the roster. A domain without its rows gives nulls."""
     spine = select_available(features["roster"].where("ccn IS NOT NULL"), ["ccn", *SPINE])
-    wide = assemble_wide(spine, (part for domain, part in features.items() if domain != "roster"), ["ccn"])
+    # Each part has at most a million rows and is already partitioned by key, so broadcasting it would only add a job.
+    parts = (part.hint("shuffle_hash") for domain, part in features.items() if domain != "roster")
+    wide = assemble_wide(spine, parts, ["ccn"])
     return select_available(with_severity_rate(wide) if "citations" in features else wide, ASSEMBLED_COLUMNS)
 
 
+def flag_gaps(standardized: DataFrame, settings: Settings) -> tuple[DataFrame, list[str]]:
+    """Flag the missing numbers and set those to 0 for which no data means that. Also name the flagged columns."""
+    imputed = [name for name in standardized.columns if name in settings.imputed]
+    return flag_missing(standardized, imputed).fillna(0, available(standardized, settings.zero_filled)), imputed
+
+
 def complete(assembled: DataFrame, settings: Settings) -> DataFrame:
     """Standardize the categories, flag and fill the missing numbers, and encode the locations.
 
     Numbers are filled before missing text is labelled, so that ``Unknown`` never acts as a state with a median.
     """
     stored = materialize(standardize_categories(assembled, settings.ownership_classes))
-    imputed = [name for name in stored.columns if name in settings.imputed]
-    flagged = flag_missing(stored, imputed).fillna(0, available(stored, settings.zero_filled))
-    return encode_locations(impute_group_median(flagged, imputed, available(stored, ["state"])), settings.rare_cutoff)
+    flagged, imputed = flag_gaps(stored, settings)
+    size = measure_size(select_available(stored, ["state", *HIGH_CARDINALITY]))
+    filled = impute_group_median(flagged, imputed, available(stored, ["state"]), size=size)
+    return encode_locations(filled, settings.rare_cutoff, size)
 
 
 def assemble_extracts(extracts: Tables, settings: Settings) -> DataFrame:

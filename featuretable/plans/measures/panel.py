@@ -1,15 +1,16 @@
 """The measure rows of both sources as one long table, and the latest row of each facility and measure."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 
 from featuretable.functions.dates import parse_date
-from featuretable.functions.expressions import evaluated_once, is_listed
+from featuretable.functions.expressions import column, evaluated_once
 from featuretable.functions.numbers import negate_where, parse_number
 from featuretable.operators.clean import parse_dates
-from featuretable.operators.combine import stack_sources
+from featuretable.operators.combine import Listed, mark_listed, stack_sources
 from featuretable.operators.dedupe import keep_last
+from featuretable.operators.rollup import drop_null_keys
 from featuretable.plans.facility_key import keyed, with_ccn
 
 # The measure extracts and the source label of their rows.
@@ -49,10 +50,10 @@ def typed_measures(rows: DataFrame, identifiers: Sequence[str] = LISTING_ORDER)
     return typed.select(*identifiers, *SERIES, "value", "period_start", "period_end")
 
 
-def signed(measures: DataFrame, lower_is_better: Collection[str], columns: Sequence[str] = ("value",)) -> DataFrame:
+def signed(measures: DataFrame, lower_is_better: Listed, columns: Sequence[str] = ("value",)) -> DataFrame:
     """Negate the listed measures, so that a higher number is always the better one."""
-    is_inverse = is_listed("measure_id", lower_is_better)
-    return measures.withColumns({name: negate_where(is_inverse, name) for name in columns})
+    marked = mark_listed(measures, "measure_id", lower_is_better, "_is_inverse")
+    return marked.withColumns({name: negate_where(column("_is_inverse"), name) for name in columns}).drop("_is_inverse")
 
 
 def latest_rows(rows: DataFrame, carry: Sequence[str] = (), **totals: Column) -> DataFrame:
@@ -68,6 +69,11 @@ def latest_rows(rows: DataFrame, carry: Sequence[str] = (), **totals: Column) ->
     return latest.select(*SERIES, "value", *carry, *LATEST_ORDER, *totals)
 
 
+def latest_typed_rows(typed: DataFrame) -> DataFrame:
+    """:func:`latest_rows` for rows that :func:`typed_measures` has already parsed."""
+    return keep_last(drop_null_keys(typed, SERIES).select(*SERIES, "value", *LATEST_ORDER), SERIES, LATEST_ORDER)
+
+
 def last_listed_rows(rows: DataFrame) -> DataFrame:
     """Per key and measure, the row listed last: the rule for files without periods. Null keys form groups too."""
     candidates = with_ccn(rows).select(*LISTING_ORDER, *SERIES, "measure_value")

@@ -1,6 +1,6 @@
 """Scoring measures against the state and the nation, with statistics from the data or from published benchmarks."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from featuretable.functions.dates import midnight
 from featuretable.functions.numbers import zscore
 from featuretable.operators.clean import parse_numbers
+from featuretable.operators.combine import Listed, attach_statistics
 from featuretable.operators.dedupe import keep_first, keep_last
 from featuretable.operators.rollup import drop_null_keys
 from featuretable.operators.scale import group_moments, zscore_by_peers
@@ -29,7 +30,7 @@ def peer_zscores(measures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return zscore_by_peers(materialize(measures), "value", groups)
 
 
-def typed_benchmarks(extract: DataFrame, lower_is_better: Collection[str]) -> DataFrame:
+def typed_benchmarks(extract: DataFrame, lower_is_better: Listed) -> DataFrame:
     """The first benchmark of each state and measure, with its means signed like the values they are compared to."""
     listed = drop_null_keys(extract.select("row_no", *PEER_GROUP, *BENCHMARK_STATISTICS), PEER_GROUP)
     first = parse_numbers(keep_first(listed, PEER_GROUP, ["row_no"]), BENCHMARK_STATISTICS)
@@ -38,7 +39,7 @@ def typed_benchmarks(extract: DataFrame, lower_is_better: Collection[str]) -> Da
 
 def benchmark_zscores(measures: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """Add both z-scores from the row of :func:`typed_benchmarks` for the state and measure, and ``has_benchmark``."""
-    matched = measures.join(benchmarks.withColumn("_matched", F.lit(True)), list(PEER_GROUP), "left")
+    matched = attach_statistics(measures, benchmarks.withColumn("_matched", F.lit(True)), PEER_GROUP)
     return matched.select(
         *measures.columns,
         zscore(F.col("value"), F.col("state_mean"), F.col("state_std")).alias("qm_z_state"),

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from featuretable.functions.dates import midnight, parse_date
-from featuretable.functions.expressions import is_listed, literal
+from featuretable.functions.expressions import literal
 from featuretable.functions.numbers import parse_number
 from featuretable.operators.audit import count_violations
-from featuretable.operators.combine import stack_sources, union_all
+from featuretable.operators.combine import Listed, mark_listed, stack_sources, union_all
 from featuretable.operators.impute import UNKNOWN, flagged_cells
 from featuretable.plans.events.surveys import LAST_SURVEY, health_surveys
 from featuretable.plans.facility_key import with_ccn
@@ -21,18 +21,18 @@ AUDITED_EXTRACTS = ("provider_info", "penalties", "health_citations", "survey_da
 
 
 def rule_violations(
-    extracts: Mapping[str, DataFrame], states: Collection[str], proportions: Collection[str], as_of: date
+    extracts: Mapping[str, DataFrame], states: Collection[str], proportions: Listed, as_of: date
 ) -> DataFrame:
     """Per rule, the rows checked and those that break it: roster values, proportions, and dates after ``as_of``."""
     now = midnight(as_of)
-    proportion = F.when(is_listed("measure_id", proportions), parse_number("measure_value"))
+    proportion = F.when(F.col("is_proportion"), parse_number("measure_value"))
     measure_rules = {"proportion_range": ~proportion.between(0, 1), "period_end_future": parse_date("period_end") > now}
     checks = [
         (checkable_listings(extracts["provider_info"]), value_rules(states)),
         (extracts["penalties"], {"penalty_date_future": parse_date("issued_date") > now}),
         (extracts["health_citations"], {"citation_date_future": parse_date("survey_date") > now}),
         (health_surveys(extracts["survey_dates"]), {"survey_date_future": F.col(LAST_SURVEY) > now}),
-        (measure_rows(extracts), measure_rules),
+        (mark_listed(measure_rows(extracts), "measure_id", proportions, "is_proportion"), measure_rules),
     ]
     return union_all(count_violations(rows, rules) for rows, rules in checks)
 

@@ -61,7 +61,7 @@ def audit_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_rules(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE) -> DataFrame:
     """Count the rows with impossible sizes, ratings, states or proportions, or with dates in the future."""
     tables = TableFolder(spark, data_dir)
-    proportions = tables.measure_ids("unit = 'proportion'")
+    proportions = tables.measures("unit = 'proportion'")
     return rule_violations(tables.extracts(AUDITED_EXTRACTS), tables.states, proportions, as_of)
 
 

@@ -10,12 +10,12 @@ from featuretable.functions.headers import match_names
 from featuretable.functions.text import recode
 from featuretable.operators.clean import clean_texts, parse_numbers, relabel, validate_codes
 from featuretable.operators.dedupe import keep_first
-from featuretable.operators.encode import bucket_rare, frequency_encode
+from featuretable.operators.encode import pool_and_count
 from featuretable.operators.impute import UNKNOWN, fill_unknown
 from featuretable.operators.schema import available, select_available
 from featuretable.plans.facility_key import look_up_by_ccn, with_ccn
 from featuretable.plans.settings import OWNERSHIP_CLASSES, RARE_CUTOFF, STATE_CODES
-from featuretable.runtime import size_in_bytes
+from featuretable.runtime import Size
 
 BEDS = "number_of_certified_beds"
 RESIDENTS = "average_number_of_residents_per_day"
@@ -62,15 +62,13 @@ def standardize_categories(roster: DataFrame, ownership_classes: Mapping[str, st
     return relabel(titled, available(roster, ["ownership_type"]), mapping=ownership_classes)
 
 
-def encode_locations(roster: DataFrame, rare_cutoff: int = RARE_CUTOFF) -> DataFrame:
+def encode_locations(roster: DataFrame, rare_cutoff: int = RARE_CUTOFF, size: Size | None = None) -> DataFrame:
     """Pool rare counties and ZIP codes, label all missing text, and add the frequencies of the resulting labels.
 
     In this order a missing location never counts as rare, and both pools get their pooled frequency.
     """
-    locations = available(roster, HIGH_CARDINALITY)
-    max_bytes = size_in_bytes(roster.select(*locations))
-    labelled = fill_unknown(bucket_rare(roster, locations, rare_cutoff, max_bytes=max_bytes), exclude=["ccn"])
-    return frequency_encode(labelled, locations, max_bytes)
+    encoded = pool_and_count(roster, available(roster, HIGH_CARDINALITY), rare_cutoff, UNKNOWN, size)
+    return fill_unknown(encoded, exclude=["ccn"])
 
 
 def attach_state(rows: DataFrame, roster: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from featuretable.operators.clean import null_missing_cells
+from featuretable.operators.combine import Listed, as_listed
 from featuretable.runtime import collect_lookup
 from featuretable.sources.filesystem import join_path
 
@@ -53,13 +54,19 @@ class TableFolder:
         self.spark = spark
         self.folder = str(folder)
 
-    def table(self, name: str) -> DataFrame:
-        """A table as it is stored."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(join_path(self.folder, f"{name}.parquet"))
+    def table(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
+        """A table as it is stored, or only some of its :meth:`parts`."""
+        paths = (join_path(self.folder, part) for part in ([f"{name}.parquet"] if parts is None else parts))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
 
-    def extract(self, name: str) -> DataFrame:
+    def parts(self, name: str) -> DataFrame:
+        """The files of a table, without reading them: each ``part`` as a path within the folder, and its ``bytes``."""
+        files = self.spark.read.load(join_path(self.folder, f"{name}.parquet"), "binaryFile")
+        return files.selectExpr(f"regexp_extract(path, '.*/({name}[.]parquet(/.*)?)$') AS part", "length AS bytes")
+
+    def extract(self, name: str, parts: Iterable[str] | None = None) -> DataFrame:
         """An extract with its missing spellings turned into null."""
-        return null_missing_cells(self.table(name))
+        return null_missing_cells(self.table(name, parts))
 
     def extracts(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several extracts by name."""
@@ -87,7 +94,11 @@ class TableFolder:
         """The valid state codes."""
         return sorted(self.regions)
 
+    def measures(self, condition: str) -> Listed:
+        """The ids of the dictionary's measures, however many, that meet a SQL condition such as ``lower_is_better``."""
+        return as_listed(self.table("measure_dictionary").where(condition).select("measure_id"))
+
     def measure_ids(self, condition: str = "true") -> list[str]:
-        """The ids of the dictionary's measures that meet a SQL condition, such as ``lower_is_better``."""
+        """Like :meth:`measures` but always a list, for uses in which each id becomes a column or a line of a file."""
         listed = self.table("measure_dictionary").where(condition).select("measure_id")
         return sorted(row.measure_id for row in collect_lookup(listed, "dictionary measures"))

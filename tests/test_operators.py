@@ -209,11 +209,18 @@ def test_folds_are_balanced_and_keep_groups_together(spark):
     assert_rows(folds.assign_group_folds(table.repartition(5), "x", "fold", folds=3), assigned.collect())
 
 
-def test_very_many_groups_are_hashed_into_folds(spark):
-    assigned = folds.assign_group_folds(spark.range(10_000).selectExpr("id % 5000 AS x"), "x", "fold")
-    assert assigned.distinct().count() == 5000
+@pytest.mark.parametrize("groups", [3, 57, 5000])
+def test_one_rule_deals_any_number_of_groups(spark, groups):
+    assigned = folds.assign_group_folds(spark.range(12_000).selectExpr(f"id % {groups} AS x"), "x", "fold")
+    assert assigned.distinct().count() == groups
     sizes = dict(assigned.groupBy("fold").count().collect())
-    assert sorted(sizes) == [0, 1, 2, 3, 4] and min(sizes.values()) > 1700
+    assert sorted(sizes) == list(range(min(groups, 5)))
+    assert all(abs(size - 12_000 / len(sizes)) <= 12_000 / groups + 1 for size in sizes.values())
+
+
+def test_a_dominant_group_leaves_no_fold_empty(spark):
+    assigned = folds.assign_group_folds(one_column(spark, "string", [*"a" * 90, *"bcdef"]), "x", "fold")
+    assert_rows(assigned.groupBy("fold").count(), [(0, 90), (1, 1), (2, 1), (3, 1), (4, 2)])
 
 
 def test_rules_skip_rows_that_lack_a_value(spark):

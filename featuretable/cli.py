@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from featuretable.jobs import JOBS
 from featuretable.plans.gold.features import MissingRosterError
 from featuretable.plans.gold.refresh import refresh_gold
-from featuretable.plans.gold.run import read_extracts, run_gold
+from featuretable.plans.gold.run import read_extracts, run_gold, run_in_place, warn_of_unused_directions
 from featuretable.plans.layouts import LAYOUTS
 from featuretable.plans.settings import RARE_CUTOFF, WINDOW_MONTHS, Settings
 from featuretable.session import create_session
@@ -30,18 +30,26 @@ def _file_name(argument: str) -> tuple[str, str]:
 def _settings(spark: SparkSession, options: argparse.Namespace) -> Settings:
     directions = options.measure_direction_config
     lower_is_better = read_lower_is_better(spark, directions) if directions else ()
-    return Settings(options.as_of or date.today(), options.months_window, options.min_count_rare, lower_is_better)
+    as_of, layouts = options.as_of or date.today(), options.date_layout
+    return Settings(as_of, options.months_window, options.min_count_rare, lower_is_better, date_layouts=layouts)
+
+
+def _reading(options: argparse.Namespace) -> dict:
+    return {"file_names": dict(options.file), "single_line": options.single_line, "spread": options.spread}
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> str:
-    settings = _settings(spark, options)
-    return run_gold(spark, options.data_dir, options.out_dir, settings, file_names=dict(options.file)).folder
+    return run_gold(spark, options.data_dir, options.out_dir, _settings(spark, options), **_reading(options)).folder
+
+
+def _build_in_place(spark: SparkSession, options: argparse.Namespace) -> str:
+    return run_in_place(spark, options.data_dir, _settings(spark, options), **_reading(options)).folder
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
-    store = VersionedFolder(spark, options.out_dir)
-    extracts = read_extracts(spark, options.data_dir, dict(options.file))
-    refresh_gold(store, options.delivery, extracts, _settings(spark, options))
+    store, settings = VersionedFolder(spark, options.out_dir), _settings(spark, options)
+    warn_of_unused_directions(spark, options.data_dir, settings)
+    refresh_gold(store, options.delivery, read_extracts(spark, options.data_dir, **_reading(options)), settings)
     return store.current()
 
 
@@ -53,30 +61,39 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> str:
     return publish({options.name: result}, join_path(options.out_dir, "result"), write_parquet)
 
 
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--data-dir", required=True, help="folder that holds the input")
-    common.add_argument("--out-dir", required=True, help="folder to publish into")
-    common.add_argument("--as-of", type=date.fromisoformat, help="day that windows and recency are measured from")
-
-    gold = argparse.ArgumentParser(add_help=False, parents=[common])
+def _gold_options() -> argparse.ArgumentParser:
+    gold, repeatable = argparse.ArgumentParser(add_help=False), {"action": "append", "default": []}
     gold.add_argument("--months-window", type=int, default=WINDOW_MONTHS, help="look-back window in 30-day months")
     gold.add_argument("--min-count-rare", type=int, default=RARE_CUTOFF, help="pool locations with fewer facilities")
-    gold.add_argument("--measure-direction-config", help="YAML file that lists measures under lower_is_better")
+    gold.add_argument("--file", type=_file_name, metavar="EXTRACT=FILE", help="use another file name", **repeatable)
+    gold.add_argument("--date-layout", metavar="PATTERN", help="also read dates like 'MMM d, yyyy'", **repeatable)
     gold.add_argument(
-        "--file", type=_file_name, action="append", default=[], metavar="EXTRACT=FILE", help="use another file name"
+        "--single-line", choices=LAYOUTS, metavar="EXTRACT", help="has no line breaks in cells; split it", **repeatable
     )
+    gold.add_argument("--spread", action="store_true", help="share out the records of files that cannot be split")
+    return gold
+
+
+def _parser() -> argparse.ArgumentParser:
+    source, target, directed = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    source.add_argument("--data-dir", required=True, help="folder that holds the input")
+    source.add_argument("--as-of", type=date.fromisoformat, help="day that windows and recency are measured from")
+    target.add_argument("--out-dir", required=True, help="folder to publish into")
+    directed.add_argument("--measure-direction-config", help="YAML file that lists measures under lower_is_better")
+    common, gold = [source, target], [source, _gold_options(), target, directed]
 
     parser = argparse.ArgumentParser(prog="featuretable", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("build", parents=[gold], help="build Gold from CSV extracts").set_defaults(run=_build)
-    refresh = commands.add_parser("refresh", parents=[gold], help="merge a delivery of CSV extracts into stored Gold")
+    commands.add_parser("build", parents=gold, help="build Gold from CSV extracts").set_defaults(run=_build)
+    in_place = commands.add_parser("in-place", parents=gold[:2], help="build Gold inside a folder, with its directions")
+    in_place.set_defaults(run=_build_in_place, measure_direction_config=None)
+    refresh = commands.add_parser("refresh", parents=gold, help="merge a delivery of CSV extracts into stored Gold")
     refresh.add_argument("--delivery", required=True, help="unique name of the delivery; a repeat has no effect")
     refresh.set_defaults(run=_refresh)
     jobs = commands.add_parser("job", help="run one job on a folder of Parquet tables")
     names = jobs.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, job in JOBS.items():
-        names.add_parser(name, parents=[common], help=inspect.getdoc(job).splitlines()[0]).set_defaults(run=_run_job)
+        names.add_parser(name, parents=common, help=inspect.getdoc(job).splitlines()[0]).set_defaults(run=_run_job)
     return parser
 
 

@@ -3,6 +3,7 @@
 Each ``.sql`` file beside a job is one ``SELECT`` over the input tables. Three shorthands keep the files readable:
 ``{name}`` stands for the result of another file, ``@number(column)`` for one of the cell readers below, and the
 comment ``-- replace a by b`` makes the files that follow use ``{b}`` for ``{a}``, to run the same steps on other input.
+``{earlier_name}`` is ``{name}`` over only the rows that were received before the last delivery.
 """
 
 import re
@@ -53,6 +54,11 @@ def _expand_readers(sql: str) -> str:
     return re.sub(r"@(\w+)\(([\w.]+)\)", expand, sql)
 
 
+def _before_last_delivery(sql: str) -> str:
+    extracts = "provider_info|penalties|survey_dates|health_citations|vbp_performance|qm_claims|qm_mds"
+    return re.sub(rf"FROM ({extracts})\b", r"FROM (FROM \1 WHERE received_at < TIMESTAMP '2025-07-01')", sql)
+
+
 def statement(name: str, folders: Iterable[Path] = ()) -> str:
     """The self-contained statement of the file ``<name>.sql``, found in this package or in ``folders``."""
     files = {path.stem: path for folder in (_PACKAGE, *folders) for path in folder.rglob("*.sql")}
@@ -61,7 +67,9 @@ def statement(name: str, folders: Iterable[Path] = ()) -> str:
 
     def include(step: str) -> str:
         step = replacements.get(step, step)
-        if step not in steps:
+        if step.startswith("earlier_"):
+            steps[step] = _before_last_delivery(statement(step.removeprefix("earlier_"), folders))
+        elif step not in steps:
             sql = _unfoldings() if step == "unfoldings" else files[step].read_text(encoding="utf-8")
             replacements.update(re.findall(r"^-- replace (\w+) by (\w+)$", sql, re.MULTILINE))
             steps[step] = _expand_readers(re.sub(r"\{([a-z_]+)\}", lambda used: include(used[1]), sql))

@@ -61,6 +61,11 @@ def days_since(name: str, as_of: date | Column) -> Column:
     return (F.datediff(F.lit(as_of), day) - past_midnight.cast("int")).cast("bigint")
 
 
+def last_counted_day(name: str) -> Column:
+    """The day that decides for how long a moment :func:`is_recent`: its own, or for an unknown one the last of all."""
+    return F.coalesce(column(name).cast("date").cast("timestamp_ntz"), midnight(date.max))
+
+
 def is_recent(name: str, as_of: date, months: int) -> Column:
     """Whether a moment is at most ``months`` 30-day months before ``as_of``. Future and unknown moments are."""
     moment = column(name)

@@ -10,11 +10,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretable.functions.dates import is_recent
+from featuretable.functions.dates import is_recent, last_counted_day
 from featuretable.functions.expressions import quoted
 
 Totals = Mapping[str, Callable[[str], Column]]
 
+EVENT_DAY = "event_day"
+
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows in which none of the keys is null."""
@@ -39,6 +41,13 @@ def roll_up(df: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
     return keyed.groupBy(*keys).agg(*(total(quoted(name)).alias(name) for name, total in totals.items()))
 
 
+def roll_up_events(df: DataFrame, keys: Sequence[str], totals: Totals, date_column: str, by_day: bool) -> DataFrame:
+    """:func:`roll_up`, and if ``by_day`` with one row per ``EVENT_DAY``, so that a window can later move past it."""
+    if not by_day:
+        return roll_up(df, keys, totals)
+    return roll_up(df.withColumn(EVENT_DAY, last_counted_day(date_column)), [*keys, EVENT_DAY], totals)
+
+
 def roll_up_scenarios(
     df: DataFrame, keys: Sequence[str], totals: Totals, label: str, scenarios: Mapping[object, Column]
 ) -> DataFrame:

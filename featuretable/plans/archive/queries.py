@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featuretable.functions.keys import normalize_key
 from featuretable.plans.archive.extracts import (
     ARCHIVED_EXTRACTS,
     archived_extract,
@@ -22,14 +23,13 @@ from featuretable.plans.layouts import MEASURE_ROLES
 from featuretable.plans.measures.panel import MEASURE_SOURCES, typed_measures
 from featuretable.plans.roster.cleaning import facilities
 from featuretable.plans.settings import RELEASE_DATE, WINDOW_MONTHS
-from featuretable.runtime import materialize, materialize_table
+from featuretable.runtime import materialize
 from featuretable.sources.archive import (
-    has_large_file,
     list_header_columns,
     parse_files,
     read_cells,
     read_records,
-    spread_large_files,
+    stored_files,
     unusable,
 )
 from featuretable.sources.sinks import publish, write_parquet
@@ -41,11 +41,9 @@ def _load_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load_files(spark: SparkSession, data_dir: str, *extracts: str) -> DataFrame:
-    """The parsed files of the named extracts, or all files, laid out for reading their records."""
+    """The parsed files of the named extracts, or all files."""
     archive = _load_archive(spark, data_dir)
-    wanted = of_extract(archive, *extracts) if extracts else archive
-    files = parse_files(wanted).drop("content")
-    return spread_large_files(files) if has_large_file(wanted) else files
+    return parse_files(of_extract(archive, *extracts) if extracts else archive).drop("content")
 
 
 def _load_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,8 +57,9 @@ def unusable_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read every cell of every usable file as text, and publish the list of unusable files as CSV."""
-    publish({"unusable_files": unusable_files(spark, data_dir)}, output_dir)
-    return read_cells(_load_files(spark, data_dir)).select("file_id", "record_no", "column_no", "column_name", "cell")
+    files = stored_files(_load_files(spark, data_dir))
+    publish({"unusable_files": unusable(files)}, output_dir)
+    return read_cells(files).select("file_id", "record_no", "column_no", "column_name", "cell")
 
 
 def normalize_headers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +74,7 @@ def resolve_column_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promote_date_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Decide per survey file which date-like columns hold dates, and publish the files' cells typed accordingly."""
-    files = _load_files(spark, data_dir, "survey_dates")
+    files = stored_files(_load_files(spark, data_dir, "survey_dates"))
     profile = materialize(profile_date_columns(files))
     publish({"typed_survey_cells": typed_cells(files, profile)}, output_dir, write_parquet)
     return profile
@@ -108,7 +107,7 @@ def survey_recency_from_files(spark: SparkSession, data_dir: str, as_of: date =
 
 def survey_totals_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total every count-like column of the summary files per key, keeping differently named columns apart."""
-    return count_totals(_load_files(spark, data_dir))
+    return count_totals(_load_files(spark, data_dir, "survey_summary"))
 
 
 def measures_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,11 +119,12 @@ def measures_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_table_from_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RELEASE_DATE
 ) -> DataFrame:
-    """Build and publish Gold from the archive, scoring measures against peers.
+    """Build and publish Gold from the archive, scoring measures against peers. Records without a key are dropped.
 
     The files are parsed once and stored by kind, so that each domain reads its own share and not the whole archive.
     """
-    files = materialize_table(_load_files(spark, data_dir), partition_by=["kind"])
-    extracts = {name: archived_extract(files, name) for name in ARCHIVED_EXTRACTS}
+    files = stored_files(_load_files(spark, data_dir), partition_by=["kind"])
+    has_key = normalize_key("provider_number").isNotNull()
+    extracts = {name: archived_extract(files, name).where(has_key) for name in ARCHIVED_EXTRACTS}
     also = {SURVEY_TOTALS_OUTPUT: count_totals(files), "unusable_files": unusable(files)}
     return publish_gold(spark, extracts, output_dir, load_settings(TableFolder(spark, data_dir), as_of), also).gold

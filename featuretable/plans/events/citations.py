@@ -10,7 +10,7 @@ from featuretable.functions.dates import parse_date
 from featuretable.functions.expressions import evaluated_once
 from featuretable.functions.numbers import rate_per_exposure
 from featuretable.operators.impute import UNKNOWN
-from featuretable.operators.rollup import roll_up, within_lookback
+from featuretable.operators.rollup import roll_up_events, within_lookback
 from featuretable.plans.facility_key import keyed, with_ccn
 from featuretable.plans.roster.cleaning import BEDS, attach_state
 
@@ -41,11 +41,11 @@ def severity_shares(extract: DataFrame) -> DataFrame:
     return weighted_citations(extract).withColumnRenamed("severity_weight", SEVERITY_SUM)
 
 
-def severity_totals(extract: DataFrame, as_of: date, window_months: int) -> DataFrame:
+def severity_totals(extract: DataFrame, as_of: date, window_months: int, by_day: bool = False) -> DataFrame:
     """Per key with a citation in the window: ``citation_count`` and the sum of the weights."""
     recent = within_lookback(severity_shares(extract), "survey_date", as_of, window_months)
     counted = keyed(recent).withColumn("citation_count", F.lit(1))
-    return roll_up(counted, ["ccn"], {"citation_count": F.sum, **SEVERITY_TOTALS})
+    return roll_up_events(counted, ["ccn"], {"citation_count": F.sum, **SEVERITY_TOTALS}, "survey_date", by_day)
 
 
 def with_severity_rate(totals: DataFrame) -> DataFrame:

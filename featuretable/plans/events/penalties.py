@@ -9,7 +9,7 @@ from featuretable.functions.codes import parse_flag
 from featuretable.functions.dates import parse_date
 from featuretable.functions.expressions import evaluated_once
 from featuretable.functions.numbers import parse_number
-from featuretable.operators.rollup import roll_up, sum_or_zero, within_lookback
+from featuretable.operators.rollup import roll_up_events, sum_or_zero, within_lookback
 from featuretable.plans.facility_key import keyed
 
 DENIAL_FLAG = "had_any_payment_denial"
@@ -29,7 +29,7 @@ def penalty_shares(extract: DataFrame) -> DataFrame:
     )
 
 
-def penalty_totals(extract: DataFrame, as_of: date, window_months: int) -> DataFrame:
+def penalty_totals(extract: DataFrame, as_of: date, window_months: int, by_day: bool = False) -> DataFrame:
     """Per key with a penalty in the window: how many, the sum of the fines and whether any denied payment."""
     recent = within_lookback(penalty_shares(extract), "issued_date", as_of, window_months)
-    return roll_up(keyed(recent), ["ccn"], PENALTY_TOTALS)
+    return roll_up_events(keyed(recent), ["ccn"], PENALTY_TOTALS, "issued_date", by_day)

@@ -1,23 +1,31 @@
 """Jobs that build Gold from the Parquet tables."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featuretable.operators.changes import cell_changes
 from featuretable.plans.gold.features import BENCHMARKS, assemble_extracts, build_gold
-from featuretable.plans.gold.refresh import refresh_gold
+from featuretable.plans.gold.frozen import apply_preparation, store_preparation
+from featuretable.plans.gold.refresh import advance_gold, refresh_gold
 from featuretable.plans.gold.run import GOLD, publish_gold
 from featuretable.plans.layouts import GOLD_EXTRACTS, LAYOUTS
 from featuretable.plans.settings import RELEASE_DATE, Settings
-from featuretable.sources.deliveries import pending_deliveries
+from featuretable.sources.deliveries import pending_deliveries, received_between
+from featuretable.sources.filesystem import join_path
+from featuretable.sources.sinks import publish, write_parquet
 from featuretable.sources.tables import TableFolder
 from featuretable.sources.versions import VersionedFolder
 
+# The day on which the release's last quarterly delivery begins.
+LAST_DELIVERY = date(2025, 7, 1)
+
 
 def load_settings(tables: TableFolder, as_of: date = RELEASE_DATE) -> Settings:
     """The default settings, with the valid states and the measure directions taken from the lookup tables."""
-    return Settings(as_of, lower_is_better=tables.measure_ids("lower_is_better"), states=tables.states)
+    return Settings(as_of, lower_is_better=tables.measures("lower_is_better"), states=tables.states)
 
 
 def assemble_features(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE) -> DataFrame:
@@ -40,21 +48,74 @@ def run_report(
     return publish_gold(spark, tables.extracts(LAYOUTS), output_dir, load_settings(tables, as_of)).inventory()
 
 
+def _refresh(store: VersionedFolder, tables: TableFolder, settings: Settings, delivery_dates: Sequence[date]) -> None:
+    delivered = [name for name in GOLD_EXTRACTS if name != BENCHMARKS]
+    for delivery, extracts in pending_deliveries(store, tables, delivered, delivery_dates):
+        refresh_gold(store, delivery, extracts | tables.extracts([BENCHMARKS]), settings)
+
+
 def gold_table_refresh(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     as_of: date = RELEASE_DATE,
-    delivery_dates: Sequence[date] = (date(2025, 7, 1),),
+    delivery_dates: Sequence[date] = (LAST_DELIVERY,),
 ) -> DataFrame:
-    """Refresh a stored Gold table with the rows received since its last refresh, and return it.
+    """Refresh a stored Gold table with the parts that have landed since its last refresh, and return it.
 
-    A new store is built from the rows received before the first delivery date, and then refreshed period by period.
+    The new rows are taken in period by period, cut at the delivery dates.
     """
     tables, store = TableFolder(spark, data_dir), VersionedFolder(spark, output_dir)
-    extracts, settings = tables.extracts(GOLD_EXTRACTS), load_settings(tables, as_of)
-    benchmarks = {BENCHMARKS: extracts.pop(BENCHMARKS)}
-    for delivery, belongs in pending_deliveries(store, extracts.values(), delivery_dates).items():
-        delivered = {name: extract.where(belongs) for name, extract in extracts.items()}
-        refresh_gold(store, delivery, delivered | benchmarks, settings)
+    _refresh(store, tables, load_settings(tables, as_of), delivery_dates)
+    return store.read(GOLD)
+
+
+def gold_table_advance_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = RELEASE_DATE,
+    later_dates: Sequence[date] = (date(2025, 12, 31), date(2026, 3, 31)),
+) -> DataFrame:
+    """Store Gold as of one day, then move it to each later date without its extracts, so that old events drop out."""
+    tables, store = TableFolder(spark, data_dir), VersionedFolder(spark, output_dir)
+    settings = load_settings(tables, as_of)
+    _refresh(store, tables, settings, delivery_dates=())
+    for day in later_dates:
+        advance_gold(store, replace(settings, as_of=day))
     return store.read(GOLD)
+
+
+def gold_changes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = RELEASE_DATE,
+    delivery_date: date = LAST_DELIVERY,
+) -> DataFrame:
+    """Store Gold before and after the rows received from a day on, and publish the cells that this delivery changed."""
+    tables, store = TableFolder(spark, data_dir), VersionedFolder(spark, output_dir)
+    _refresh(store, tables, load_settings(tables, as_of), [delivery_date])
+    old, new = (spark.read.parquet(join_path(version, GOLD)) for version in store.versions()[-2:])
+    folder = publish({"cells": cell_changes(old, new, "ccn")}, join_path(store.root, "changes"), write_parquet)
+    return spark.read.parquet(join_path(folder, "cells"))
+
+
+def apply_stored_preparation(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = RELEASE_DATE,
+    training_end: date = LAST_DELIVERY,
+) -> DataFrame:
+    """Complete all facilities with stored medians, levels and frequencies, so that features keep their meaning.
+
+    If ``output_dir`` holds none yet, they are first learned from the rows received before ``training_end``.
+    """
+    tables, store = TableFolder(spark, data_dir), VersionedFolder(spark, output_dir)
+    extracts, settings = tables.extracts(GOLD_EXTRACTS), load_settings(tables, as_of)
+    if store.current() is None:
+        was_known = received_between(None, training_end)
+        training = {name: rows if name == BENCHMARKS else rows.where(was_known) for name, rows in extracts.items()}
+        store_preparation(store, assemble_extracts(training, settings), settings)
+    return apply_preparation(store, assemble_extracts(extracts, settings), settings)

@@ -1,11 +1,13 @@
-"""Keeping a stored Gold table current as deliveries land.
+"""Keeping a stored Gold table current as deliveries land and time passes.
 
 The store holds the domain summaries beside Gold. A delivery is summarized on its own and merged into them, so the
 cost follows the size of the delivery and the number of facilities, not the history. Gold is then derived anew,
-because one new row can move a median or a frequency for every facility.
+because one new row can move a median or a frequency for every facility. Events are summarized by day, so they can
+leave the window when the as-of date advances.
 """
 
 import json
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql.types import StructType
 from featuretable.operators.schema import columns_of_type
 from featuretable.plans.gold.features import BENCHMARKS, assemble, complete, domain_features, require_roster
 from featuretable.plans.gold.run import GOLD
-from featuretable.plans.gold.summaries import DOMAINS, Tables, merge_summaries, summarize
+from featuretable.plans.gold.summaries import DOMAINS, Tables, merge_summaries, over_all_days, summarize
 from featuretable.plans.settings import Settings
 from featuretable.runtime import map_concurrently
 from featuretable.sources.csv_files import ROW_ORDER
@@ -25,11 +27,16 @@ from featuretable.sources.versions import VersionedFolder
 _BASIS_FILE = "summary_settings.json"
 
 
-def _basis(settings: Settings) -> str:
-    """The settings that are built into stored summaries and so cannot change between deliveries."""
-    return json.dumps(
-        {"as_of": str(settings.as_of), "window_months": settings.window_months, "states": sorted(settings.states)}
-    )
+def _basis(settings: Settings) -> dict:
+    """The settings that are built into stored summaries."""
+    return {"as_of": str(settings.as_of), "window_months": settings.window_months, "states": sorted(settings.states)}
+
+
+def _check_basis(stored: Mapping, wanted: Mapping, root: str) -> None:
+    if wanted["as_of"] < stored["as_of"]:
+        raise ValueError(f"{root} is as of {stored['as_of']} and cannot go back; use a new folder.")
+    if {**stored, "as_of": wanted["as_of"]} != wanted:
+        raise ValueError(f"{root} was built with another window or state list; use a new folder.")
 
 
 def _read_state(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -38,36 +45,43 @@ def _read_state(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return map_concurrently(spark, lambda name: spark.read.parquet(join_path(folder, name)), names)
 
 
-def _after_earlier_deliveries(extract: DataFrame, earlier_deliveries: int) -> DataFrame:
+def _after_earlier_deliveries(extract: DataFrame, earlier_version: int) -> DataFrame:
     """Make rows that are ordered only by their place in a file sort after those of all earlier deliveries."""
     if ROW_ORDER not in columns_of_type(extract, StructType):
         return extract
-    return extract.withColumn(ROW_ORDER, F.struct(F.lit(earlier_deliveries).alias("delivery"), f"{ROW_ORDER}.*"))
+    return extract.withColumn(ROW_ORDER, F.struct(F.lit(earlier_version).alias("delivery"), f"{ROW_ORDER}.*"))
 
 
 def refresh_gold(store: VersionedFolder, delivery: str, extracts: Tables, settings: Settings) -> None:
     """Take a delivery of new rows into the store's table ``gold``, unless one of that name was taken in before.
 
     The first delivery must hold a roster; later ones may hold any extracts. Delivered benchmarks replace the stored
-    ones. Summaries and Gold are published together, so a refresh that stops changes nothing and can be repeated.
+    ones. The as-of date may advance, but not go back. Summaries and Gold are published together, so a refresh that
+    stops changes nothing and can be repeated.
     """
     if store.includes(delivery):
         return
     spark, earlier = store.spark, store.current()
     if earlier is None:
         require_roster(extracts)
-    elif read_text(spark, join_path(earlier, _BASIS_FILE)) != _basis(settings):
-        raise ValueError(f"{store.root} was built with another as-of date, window or state list; use a new folder.")
+    else:
+        _check_basis(json.loads(read_text(spark, join_path(earlier, _BASIS_FILE))), _basis(settings), store.root)
 
-    position = len(store.versions())
-    ordered = {name: _after_earlier_deliveries(extract, position) for name, extract in extracts.items()}
-    merged = merge_summaries(_read_state(spark, earlier) if earlier else {}, summarize(ordered, settings))
+    version = store.current_number()
+    ordered = {name: _after_earlier_deliveries(extract, version) for name, extract in extracts.items()}
+    state = _read_state(spark, earlier) if earlier else {}
+    merged = merge_summaries(state, summarize(ordered, settings, by_day=True), settings)
     if BENCHMARKS in extracts:
         merged[BENCHMARKS] = extracts[BENCHMARKS]
     with store.publish(delivery) as folder:
-        write_text(spark, join_path(folder, _BASIS_FILE), _basis(settings))
+        write_text(spark, join_path(folder, _BASIS_FILE), json.dumps(_basis(settings)))
         write_tables(merged, folder, write_parquet)
-        summaries = _read_state(spark, folder)
+        summaries = over_all_days(_read_state(spark, folder))
         benchmarks = summaries.pop(BENCHMARKS, None)
         gold = complete(assemble(domain_features(summaries, benchmarks, settings)), settings)
         write_parquet(gold, join_path(folder, GOLD))
+
+
+def advance_gold(store: VersionedFolder, settings: Settings) -> None:
+    """Move the stored Gold table to the settings' as-of date, without reading any extract. A repeat has no effect."""
+    refresh_gold(store, f"as_of_{settings.as_of}", {}, settings)

@@ -1,6 +1,7 @@
 """A whole run: from a folder of CSV extracts to published domain tables, Gold, a manifest and a report."""
 
-from collections.abc import Mapping
+import warnings
+from collections.abc import Collection, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass, replace
 
@@ -11,18 +12,21 @@ from featuretable.operators.combine import listing, union_all
 from featuretable.operators.schema import conform
 from featuretable.plans.events.surveys import survey_totals
 from featuretable.plans.gold.features import BENCHMARKS, assemble, complete, domain_features, require_roster
-from featuretable.plans.gold.summaries import Tables, summarize
+from featuretable.plans.gold.summaries import Tables, summarize, with_usual_dates
 from featuretable.plans.layouts import LAYOUTS
-from featuretable.plans.measures.panel import MEASURE_SOURCES, measure_rows, signed, typed_measures
+from featuretable.plans.measures.panel import MEASURE_SOURCES, latest_typed_rows, measure_rows, signed, typed_measures
 from featuretable.plans.settings import Settings
-from featuretable.runtime import job_pool, map_concurrently, materialize
-from featuretable.sources.csv_files import align_row_orders, read_csv, read_csv_text, write_csv
+from featuretable.runtime import job_pool, map_concurrently, materialize, materialize_table
+from featuretable.sources.csv_files import align_row_orders, read_csv, read_csv_text, without_file_order, write_csv
 from featuretable.sources.directions import read_lower_is_better
 from featuretable.sources.filesystem import exists, join_path, write_text
 from featuretable.sources.versions import VersionedFolder
 
 GOLD, MANIFEST, REPORT = "gold", "manifest", "report.txt"
 
+# What a folder of extracts may hold besides them.
+DIRECTION_FILE, OUTPUT_FOLDER = "measure_direction.yaml", "outputs"
+
 # The name under which each domain's features are published.
 DOMAIN_OUTPUTS = {
     "roster": "clean_provider_info",
@@ -84,17 +88,6 @@ def _report(roster: DataFrame, gold: DataFrame, settings: Settings) -> str:
     return "\n".join(lines) + "\n"
 
 
-def _detail_tables(extracts: Tables, settings: Settings) -> dict[str, DataFrame]:
-    """The domain tables that are published for tracing but do not feed Gold."""
-    tables = {}
-    if "survey_summary" in extracts:
-        tables[SURVEY_TOTALS_OUTPUT] = survey_totals(extracts["survey_summary"])
-    if MEASURE_SOURCES.keys() & extracts.keys():
-        typed = signed(typed_measures(measure_rows(extracts), ["source"]), settings.lower_is_better)
-        tables[MEASURES_OUTPUT] = typed.selectExpr("* EXCEPT (source)", "source")
-    return tables
-
-
 def _write_output(name: str, table: DataFrame, folder: str) -> bool:
     if name not in (GOLD, MANIFEST) and table.isEmpty():
         return False
@@ -119,15 +112,25 @@ def publish_gold(
             tables.update(outputs)
             writes.update({name: submit(_write_output, name, table, folder) for name, table in outputs.items()})
 
-        pending = summarize(extracts, settings, whole_roster=True)
+        measures = {name: extract for name, extract in extracts.items() if name in MEASURE_SOURCES}
+        others = {name: extract for name, extract in extracts.items() if name not in measures}
+        pending = summarize(others, settings, whole_roster=True)
         running = {domain: submit(materialize, summary) for domain, summary in pending.items()}
-        start_writing({**_detail_tables(extracts, settings), **(also or {})})
+        start_writing(also or {})
+        if "survey_summary" in extracts:
+            start_writing({SURVEY_TOTALS_OUTPUT: survey_totals(extracts["survey_summary"])})
+        if measures:
+            # The largest input is read and parsed once, for both its long table and its summary.
+            typed = materialize_table(typed_measures(measure_rows(with_usual_dates(measures, settings))))
+            long_table = signed(typed, settings.lower_is_better).selectExpr("* EXCEPT (source, row_no)", "source")
+            start_writing({MEASURES_OUTPUT: long_table})
+            running["measures"] = submit(materialize, latest_typed_rows(typed))
         summaries = {domain: summary.result() for domain, summary in running.items()}
 
         features = domain_features(summaries, extracts.get(BENCHMARKS), settings)
         if "measures" in features:
             features["measures"] = materialize(features["measures"])
-        start_writing({DOMAIN_OUTPUTS[domain]: table for domain, table in features.items()})
+        start_writing({DOMAIN_OUTPUTS[domain]: without_file_order(table) for domain, table in features.items()})
 
         gold = materialize(complete(assemble(features), settings))
         start_writing({GOLD: gold, MANIFEST: manifest(gold)})
@@ -141,27 +144,41 @@ def read_extracts(
     input_dir: str,
     file_names: Mapping[str, str] | None = None,
     role_overrides: Mapping[str, Mapping[str, str]] | None = None,
+    single_line: Collection[str] = (),
+    spread: bool = False,
 ) -> dict[str, DataFrame]:
     """Read and conform whichever extracts the folder holds.
 
     Args:
         file_names: File names by extract, where they differ from the published ones.
         role_overrides: By extract, the normalized column name to use for a role instead of searching for it.
+        single_line: The extracts in which no cell holds a line break. Spark splits their large files among tasks.
+        spread: Deal out the records of the other extracts right after one task per file has found them, so that all
+            further work is shared. That pays if an extract is a single large file.
     """
-    unknown = {*(file_names or {}), *(role_overrides or {})} - LAYOUTS.keys()
+    unknown = {*(file_names or {}), *(role_overrides or {}), *single_line} - LAYOUTS.keys()
     if unknown:
         raise ValueError(f"Unknown extracts {sorted(unknown)}; expected some of {list(LAYOUTS)}.")
     file_names = {name: layout.file_name for name, layout in LAYOUTS.items()} | dict(file_names or {})
     paths = {name: join_path(input_dir, file_name) for name, file_name in file_names.items()}
 
     def read(name: str) -> DataFrame:
-        text = read_csv_text(spark, paths[name], ordered=LAYOUTS[name].ordered)
+        text = read_csv_text(spark, paths[name], ordered=LAYOUTS[name].ordered, single_line=name in single_line)
+        if spread and name not in single_line:
+            text = text.hint("rebalance")
         return conform(text, LAYOUTS[name].roles, (role_overrides or {}).get(name))
 
     extracts = map_concurrently(spark, read, [name for name, path in paths.items() if exists(spark, path)])
     return extracts | align_row_orders({name: extracts[name] for name in MEASURE_SOURCES if name in extracts})
 
 
+def warn_of_unused_directions(spark: SparkSession, input_dir: str, settings: Settings) -> None:
+    """Warn if no measure is negated although the folder has a direction file, since scores then have the wrong sign."""
+    path = join_path(input_dir, DIRECTION_FILE)
+    if not settings.lower_is_better and exists(spark, path):
+        warnings.warn(f"{path} is not used unless it is named as the direction file.", stacklevel=3)
+
+
 def run_gold(
     spark: SparkSession,
     input_dir: str,
@@ -179,4 +196,16 @@ def run_gold(
     settings = settings or Settings()
     if direction_file:
         settings = replace(settings, lower_is_better=read_lower_is_better(spark, direction_file))
+    else:
+        warn_of_unused_directions(spark, input_dir, settings)
     return publish_gold(spark, read_extracts(spark, input_dir, **reading), output_dir, settings)
+
+
+def run_in_place(spark: SparkSession, folder: str, settings: Settings | None = None, **reading) -> GoldRun:
+    """:func:`run_gold` on a folder as it is: with its ``measure_direction.yaml``, if any, and into its ``outputs``.
+
+    The file ``outputs/CURRENT`` names the subfolder that holds the latest complete run.
+    """
+    directions = join_path(folder, DIRECTION_FILE)
+    found = directions if exists(spark, directions) else None
+    return run_gold(spark, folder, join_path(folder, OUTPUT_FOLDER), settings, found, **reading)

@@ -8,44 +8,63 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from featuretable.functions.date_patterns import respell_date
+from featuretable.functions.headers import match_names
 from featuretable.operators.dedupe import keep_first, keep_last
-from featuretable.operators.rollup import roll_up
+from featuretable.operators.rollup import EVENT_DAY, roll_up, within_lookback
 from featuretable.operators.schema import select_available
 from featuretable.plans.events.citations import SEVERITY_TOTALS, severity_totals
 from featuretable.plans.events.incentives import first_multipliers
 from featuretable.plans.events.penalties import PENALTY_TOTALS, penalty_totals
 from featuretable.plans.events.surveys import SURVEY_DATE_TOTALS, last_surveys
+from featuretable.plans.layouts import LAYOUTS
 from featuretable.plans.measures.panel import LATEST_ORDER, MEASURE_SOURCES, SERIES, latest_rows, measure_rows
 from featuretable.plans.roster.cleaning import SPINE, first_listings
 from featuretable.plans.settings import Settings
 
 Tables = Mapping[str, DataFrame]
 
+_EVENT_TOTALS = {"penalties": PENALTY_TOTALS, "citations": SEVERITY_TOTALS}
 _REDUCERS = {
     "roster": partial(keep_first, keys=["ccn"], order=["row_no"]),
-    "penalties": partial(roll_up, keys=["ccn"], totals=PENALTY_TOTALS),
+    "penalties": partial(roll_up, keys=["ccn", EVENT_DAY], totals=PENALTY_TOTALS),
     "surveys": partial(roll_up, keys=["ccn"], totals=SURVEY_DATE_TOTALS),
-    "citations": partial(roll_up, keys=["ccn"], totals=SEVERITY_TOTALS),
+    "citations": partial(roll_up, keys=["ccn", EVENT_DAY], totals=SEVERITY_TOTALS),
     "incentives": partial(keep_first, keys=["ccn"], order=["row_no"]),
     "measures": partial(keep_last, keys=SERIES, order=LATEST_ORDER),
 }
 DOMAINS = tuple(_REDUCERS)
 
 
-def summarize(extracts: Tables, settings: Settings, whole_roster: bool = False) -> dict[str, DataFrame]:
-    """Summarize the domain of each extract that is given. The roster keeps only Gold's columns unless asked."""
-    summaries = {}
+def with_usual_dates(extracts: Tables, settings: Settings) -> dict[str, DataFrame]:
+    """Rewrite the dates that are in one of the settings' further layouts in a usual one."""
+
+    def respelled(name: str, extract: DataFrame) -> DataFrame:
+        dates = match_names(extract.columns, LAYOUTS[name].date_names)
+        return extract.withColumns({column: respell_date(column, settings.date_layouts) for column in dates})
+
+    return {name: respelled(name, extract) if settings.date_layouts else extract for name, extract in extracts.items()}
+
+
+def summarize(
+    extracts: Tables, settings: Settings, whole_roster: bool = False, by_day: bool = False
+) -> dict[str, DataFrame]:
+    """Summarize the domain of each extract that is given.
+
+    The roster keeps only Gold's columns unless asked. ``by_day`` keeps the penalties and citations of different days
+    apart, which is the form in which summaries are stored and merged.
+    """
+    extracts, summaries, window = with_usual_dates(extracts, settings), {}, (settings.as_of, settings.window_months)
     if "provider_info" in extracts:
         listings = extracts["provider_info"]
         wanted = listings if whole_roster else select_available(listings, ["row_no", "provider_number", *SPINE])
         summaries["roster"] = first_listings(wanted, settings.states)
     if "penalties" in extracts:
-        summaries["penalties"] = penalty_totals(extracts["penalties"], settings.as_of, settings.window_months)
+        summaries["penalties"] = penalty_totals(extracts["penalties"], *window, by_day)
     if "survey_dates" in extracts:
         summaries["surveys"] = last_surveys(extracts["survey_dates"])
     if "health_citations" in extracts:
-        totals = severity_totals(extracts["health_citations"], settings.as_of, settings.window_months)
-        summaries["citations"] = totals.select("ccn", *SEVERITY_TOTALS)
+        summaries["citations"] = severity_totals(extracts["health_citations"], *window, by_day).drop("citation_count")
     if "vbp_performance" in extracts:
         summaries["incentives"] = first_multipliers(extracts["vbp_performance"])
     if MEASURE_SOURCES.keys() & extracts.keys():
@@ -53,9 +72,19 @@ def summarize(extracts: Tables, settings: Settings, whole_roster: bool = False)
     return summaries
 
 
-def merge_summaries(earlier: Tables, later: Tables) -> dict[str, DataFrame]:
-    """Combine the summaries of two deliveries. A domain that only one of them has is taken as it is."""
+def merge_summaries(earlier: Tables, later: Tables, settings: Settings) -> dict[str, DataFrame]:
+    """Combine the summaries by day of two deliveries, leaving out the days that the window has passed."""
     merged = {**earlier, **later}
     for domain in earlier.keys() & later.keys():
         merged[domain] = _REDUCERS[domain](earlier[domain].unionByName(later[domain], allowMissingColumns=True))
+    for domain in earlier.keys() & _EVENT_TOTALS.keys():
+        merged[domain] = within_lookback(merged[domain], EVENT_DAY, settings.as_of, settings.window_months)
     return merged
+
+
+def over_all_days(summaries: Tables) -> dict[str, DataFrame]:
+    """Turn summaries by day into plain ones."""
+    return {
+        domain: roll_up(summary, ["ccn"], _EVENT_TOTALS[domain]) if domain in _EVENT_TOTALS else summary
+        for domain, summary in summaries.items()
+    }

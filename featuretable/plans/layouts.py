@@ -37,18 +37,22 @@ COUNT_NAMES = ("count|complaint|revisit|deficien|tag",)
 
 @dataclass(frozen=True)
 class Layout:
-    """One extract: its published file name, its ``kind`` in an archive, its roles and whether row order matters."""
+    """One extract: its published file name, its ``kind`` in an archive, its roles and whether row order matters.
+
+    ``date_names`` are the patterns for the names of its date columns, once these have their standard names.
+    """
 
     file_name: str
     kind: str | None
     roles: tuple[Role, ...] = (KEY_ROLE,)
     ordered: bool = False
+    date_names: tuple[str, ...] = ("^(issued_date|survey_date|period_start|period_end)$",)
 
 
 LAYOUTS = {
     "provider_info": Layout("NH_ProviderInfo_Sep2025.csv", "roster", ordered=True),
     "penalties": Layout("NH_Penalties_Sep2025.csv", "penalties", PENALTY_ROLES),
-    "survey_dates": Layout("NH_SurveyDates_Sep2025.csv", "survey_dates"),
+    "survey_dates": Layout("NH_SurveyDates_Sep2025.csv", "survey_dates", date_names=HEALTH_DATE_NAMES),
     "survey_summary": Layout("NH_SurveySummary_Sep2025.csv", "survey_summary"),
     "health_citations": Layout("NH_HealthCitations_Sep2025.csv", "citations", CITATION_ROLES),
     "vbp_performance": Layout("FY_2025_SNF_VBP_Facility_Performance.csv", "vbp", INCENTIVE_ROLES, ordered=True),

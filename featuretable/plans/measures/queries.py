@@ -10,9 +10,10 @@ from featuretable.functions.dates import quarter_ends
 from featuretable.functions.expressions import evaluated_once, is_listed
 from featuretable.functions.numbers import clip, parse_number
 from featuretable.operators.clean import parse_dates
+from featuretable.operators.combine import Listed, mark_listed
 from featuretable.operators.correlate import correlate_series
 from featuretable.operators.outliers import FENCES, find_outliers, trim_until_stable, with_fences
-from featuretable.operators.quantiles import largest_group, named_quantiles
+from featuretable.operators.quantiles import named_quantiles
 from featuretable.plans.facility_key import with_ccn
 from featuretable.plans.measures.panel import (
     LISTING_ORDER,
@@ -33,15 +34,14 @@ from featuretable.plans.measures.scores import (
     peer_zscores,
     typed_benchmarks,
 )
-from featuretable.plans.measures.store import LATEST_TABLE, merge_delivery, summarize_delivery
+from featuretable.plans.measures.store import latest_store, merge_delivery, summarize_delivery
 from featuretable.plans.roster.cleaning import attach_state
 from featuretable.plans.roster.queries import load_facilities
 from featuretable.plans.settings import RELEASE_DATE
-from featuretable.runtime import materialize
+from featuretable.runtime import materialize, materialize_table
 from featuretable.sources.deliveries import pending_deliveries
 from featuretable.sources.sinks import publish
 from featuretable.sources.tables import TableFolder
-from featuretable.sources.versions import VersionedFolder
 
 
 def load_measure_rows(tables: TableFolder) -> DataFrame:
@@ -49,7 +49,7 @@ def load_measure_rows(tables: TableFolder) -> DataFrame:
     return measure_rows(tables.extracts(MEASURE_SOURCES))
 
 
-def _located_latest(tables: TableFolder, lower_is_better: Sequence[str]) -> DataFrame:
+def _located_latest(tables: TableFolder, lower_is_better: Listed) -> DataFrame:
     latest = signed(latest_rows(load_measure_rows(tables)), lower_is_better)
     return attach_state(latest, load_facilities(tables, ["state"])).select(*SERIES, "state", "value")
 
@@ -62,7 +62,7 @@ def _readable_values(rows: DataFrame) -> DataFrame:
 def measures_long(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type both measure extracts as one long table in which higher is always better, and publish it as CSV."""
     tables = TableFolder(spark, data_dir)
-    measures = signed(typed_measures(load_measure_rows(tables)), tables.measure_ids("lower_is_better"))
+    measures = materialize_table(signed(typed_measures(load_measure_rows(tables)), tables.measures("lower_is_better")))
     publish({"clean_qm_long": measures}, output_dir)
     return measures
 
@@ -71,7 +71,7 @@ def latest_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick each key's most recent period of every measure; assessments win ties with claims, then later rows do."""
     tables = TableFolder(spark, data_dir)
     latest = parse_dates(latest_rows(load_measure_rows(tables), carry=["period_start"]), ["period_start"])
-    return signed(latest, tables.measure_ids("lower_is_better"))
+    return signed(latest, tables.measures("lower_is_better"))
 
 
 def last_listed_measures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,27 +85,26 @@ def latest_measures_upsert(
     output_dir: str | None = None,
     delivery_dates: Sequence[date] = (date(2025, 1, 1), date(2025, 7, 1)),
 ) -> DataFrame:
-    """Merge the rows received since the last call into a stored table of latest values, and return it.
+    """Merge the parts that landed since the last call into a stored table of latest values, and return it signed.
 
-    The rows are merged period by period, cut at the delivery dates.
+    The new rows are merged period by period, cut at the delivery dates.
     """
-    tables, store = TableFolder(spark, data_dir), VersionedFolder(spark, output_dir)
-    rows, lower_is_better = load_measure_rows(tables), tables.measure_ids("lower_is_better")
-    for delivery, belongs in pending_deliveries(store, [rows], delivery_dates).items():
-        merge_delivery(store, delivery, summarize_delivery(rows.where(belongs), lower_is_better))
-    return store.read(LATEST_TABLE)
+    tables, store = TableFolder(spark, data_dir), latest_store(spark, output_dir)
+    for delivery, extracts in pending_deliveries(store.folder, tables, MEASURE_SOURCES, delivery_dates):
+        merge_delivery(store, delivery, summarize_delivery(measure_rows(extracts)))
+    return signed(store.read(), tables.measures("lower_is_better"))
 
 
 def measure_zscores_peer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many deviations each latest value lies from those of the same state and of the nation."""
     tables = TableFolder(spark, data_dir)
-    return peer_zscores(_located_latest(tables, tables.measure_ids("lower_is_better")))
+    return peer_zscores(_located_latest(tables, tables.measures("lower_is_better")))
 
 
 def measure_zscores_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many deviations each latest value lies from its published benchmark, and where there is none."""
     tables = TableFolder(spark, data_dir)
-    lower_is_better = tables.measure_ids("lower_is_better")
+    lower_is_better = tables.measures("lower_is_better")
     benchmarks = typed_benchmarks(tables.extract("state_us_averages"), lower_is_better)
     return benchmark_zscores(_located_latest(tables, lower_is_better), benchmarks)
 
@@ -129,7 +128,7 @@ def score_history(spark: SparkSession, data_dir: str, as_of: date = RELEASE_DATE
     tables = TableFolder(spark, data_dir)
     days = quarter_ends(as_of - timedelta(days=1), quarters)
     latest = latest_rows_on(load_measure_rows(tables), days, "quarter_end")
-    located = attach_state(signed(latest, tables.measure_ids("lower_is_better")), load_facilities(tables, ["state"]))
+    located = attach_state(signed(latest, tables.measures("lower_is_better")), load_facilities(tables, ["state"]))
     zscores = peer_zscores(located, within=["quarter_end"])
     return composite_scores(zscores, ["quarter_end", "ccn"], measure_count=F.count("value"))
 
@@ -144,8 +143,9 @@ def rebuild_benchmarks(spark: SparkSession, data_dir: str, output_dir: str | Non
 def clip_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag proportions outside 0 to 1, and clip them only where the dictionary confirms those bounds."""
     tables = TableFolder(spark, data_dir)
-    rows = load_measure_rows(tables).where(is_listed("measure_id", tables.measure_ids("unit = 'proportion'")))
-    value, confirmed = F.col("value"), is_listed("measure_id", tables.measure_ids("bounds_confirmed"))
+    rows = mark_listed(load_measure_rows(tables), "measure_id", tables.measures("unit = 'proportion'"), "is_proportion")
+    rows = mark_listed(rows.where("is_proportion"), "measure_id", tables.measures("bounds_confirmed"), "is_confirmed")
+    value, confirmed = F.col("value"), F.col("is_confirmed")
     return with_value(with_ccn(rows)).select(
         *LISTING_ORDER,
         *SERIES,
@@ -157,9 +157,9 @@ def clip_proportions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values in the full history that lie outside their measure's exact interquartile fences."""
-    rows = load_measure_rows(TableFolder(spark, data_dir))
-    group_rows = largest_group(rows, ["measure_id"])
-    outliers = find_outliers(_readable_values(rows), "value", ["measure_id"], group_rows=group_rows)
+    values = _readable_values(load_measure_rows(TableFolder(spark, data_dir)))
+    stored = materialize_table(values.select(*LISTING_ORDER, "provider_number", "measure_id", "value"))
+    outliers = find_outliers(stored, "value", ["measure_id"])
     return with_ccn(outliers).select(*LISTING_ORDER, *SERIES, "value", *FENCES)
 
 
@@ -180,7 +180,7 @@ def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     measures = tables.measure_ids()
     rows = load_measure_rows(tables).where(is_listed("measure_id", measures))
-    latest = signed(latest_rows(rows), tables.measure_ids("lower_is_better"))
+    latest = signed(latest_rows(rows), tables.measures("lower_is_better"))
     pairs = correlate_series(latest, ["ccn"], "measure_id", "value", measures)
     return pairs.where("feature_a < feature_b AND pair_count > 0").withColumnsRenamed(
         {"feature_a": "measure_a", "feature_b": "measure_b"}

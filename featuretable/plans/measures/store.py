@@ -1,33 +1,39 @@
-"""A stored table of the latest measure values, kept current delivery by delivery."""
+"""A stored table of the latest measure values, kept current delivery by delivery.
 
-from collections.abc import Collection
+Values are stored unsigned, so that a change of the dictionary applies to old and new rows alike.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretable.operators.dedupe import keep_last
-from featuretable.plans.measures.panel import LATEST_ORDER, SERIES, latest_rows, signed
-from featuretable.sources.filesystem import join_path
+from featuretable.plans.measures.panel import LATEST_ORDER, SERIES, latest_rows
+from featuretable.sources.buckets import BucketedTable
 from featuretable.sources.versions import VersionedFolder
 
-LATEST_TABLE = "latest_measures"
+LATEST_SCHEMA = (
+    "ccn string, measure_id string, value double, period_end timestamp_ntz, source string, row_no long, rows_seen long"
+)
 
 
-def summarize_delivery(rows: DataFrame, lower_is_better: Collection[str]) -> DataFrame:
-    """A delivery's latest row of each key and measure, signed, with the number of its rows in ``rows_seen``."""
-    return signed(latest_rows(rows, rows_seen=F.count("*")), lower_is_better)
+def latest_store(spark: SparkSession, root: str | None = None) -> BucketedTable:
+    """The table under ``root``. All rows of a facility share a bucket."""
+    return BucketedTable(VersionedFolder(spark, root), LATEST_SCHEMA)
 
 
-def merge_delivery(store: VersionedFolder, delivery: str, summary: DataFrame) -> None:
+def summarize_delivery(rows: DataFrame) -> DataFrame:
+    """A delivery's latest row of each key and measure, with the number of its rows in ``rows_seen``."""
+    return latest_rows(rows, rows_seen=F.count("*"))
+
+
+def _later_rows(stored: DataFrame, summary: DataFrame) -> DataFrame:
+    return keep_last(stored.unionByName(summary), SERIES, LATEST_ORDER, rows_seen=F.sum("rows_seen"))
+
+
+def merge_delivery(store: BucketedTable, delivery: str, summary: DataFrame) -> None:
     """Merge a delivery's summary into the stored table, unless a delivery of that name was merged before.
 
     An incoming row replaces the stored one only if it is the later one, so deliveries may come in any order.
     Earlier deliveries are not read again.
     """
-    if store.includes(delivery):
-        return
-    merged, stored = summary, store.read(LATEST_TABLE, summary.schema)
-    if stored is not None:
-        merged = keep_last(stored.unionByName(summary), SERIES, LATEST_ORDER, rows_seen=F.sum("rows_seen"))
-    with store.publish(delivery) as folder:
-        merged.write.parquet(join_path(folder, LATEST_TABLE))
+    store.merge(summary, ["ccn"], _later_rows, delivery)

@@ -4,6 +4,9 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
+from featuretable.functions.date_patterns import compile_pattern
+from featuretable.operators.combine import Listed
+
 # The day that the September 2025 release of the extracts describes.
 RELEASE_DATE = date(2025, 9, 30)
 
@@ -55,17 +58,21 @@ class Settings:
         ownership_classes: Recodes for title-cased ownership labels.
         imputed: The features to flag and fill; add the ratings here to have them filled too.
         zero_filled: Features for which no data means 0 rather than the median, such as the penalty count.
+        date_layouts: Further layouts of dates in any extract, such as ``MMM d, yyyy``. They are tried first.
     """
 
     as_of: date = field(default_factory=date.today)
     window_months: int = WINDOW_MONTHS
     rare_cutoff: int = RARE_CUTOFF
-    lower_is_better: Collection[str] = ()
+    lower_is_better: Listed = ()
     states: Collection[str] = STATE_CODES
     ownership_classes: Mapping[str, str] = field(default_factory=OWNERSHIP_CLASSES.copy)
     imputed: Sequence[str] = IMPUTED_FEATURES
     zero_filled: Sequence[str] = ()
+    date_layouts: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if self.window_months < 0 or self.rare_cutoff < 0:
             raise ValueError("The window and the rare-level cutoff cannot be negative.")
+        for layout in self.date_layouts:
+            compile_pattern(layout)

@@ -1,7 +1,7 @@
 """An archive of CSV files: a table with ``file_id``, ``kind`` and the file's text in ``content``.
 
 Every file is read under its own header, in the JVM. No header is collected, so the number of files and of distinct
-layouts is unlimited, and only the records of unusually large files are shuffled.
+layouts is unlimited. A file is one cell, so it never exceeds 2 GB, and at most the records of large files are shuffled.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from featuretable.functions.headers import Role, normalized_names, resolved_role
 from featuretable.functions.text import MISSING_SPELLINGS
 from featuretable.operators.clean import null_missing_cells
 from featuretable.operators.rollup import drop_null_keys
+from featuretable.runtime import materialize_table
 
 LOADED = "loaded"
 
@@ -66,11 +67,6 @@ def _is_large() -> Column:
     return F.expr(f"coalesce(octet_length(content) > {LARGE_FILE_BYTES}, false)")
 
 
-def has_large_file(archive: DataFrame) -> bool:
-    """Whether :func:`spread_large_files` would have anything to do."""
-    return not archive.where(_is_large()).isEmpty()
-
-
 def spread_large_files(files: DataFrame) -> DataFrame:
     """Cut each large usable file into one row per chunk and redistribute those, so that many tasks read it."""
     starts = f"sequence(0, IF(status = {literal(LOADED)}, greatest(size(records) - 1, 0), 0), {CHUNK_RECORDS})"
@@ -81,6 +77,12 @@ def spread_large_files(files: DataFrame) -> DataFrame:
     return files.where("NOT _is_large").unionByName(chunked.repartition("file_id", "_skipped"))
 
 
+def stored_files(files: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Parsed files for a job that uses them more than once: stored after one read, with the large ones spread."""
+    stored = materialize_table(files, [*partition_by, "_is_large"])
+    return stored if stored.where("_is_large").isEmpty() else spread_large_files(stored)
+
+
 def usable(files: DataFrame) -> DataFrame:
     """The parsed files that yield records."""
     return files.where(F.col("status") == LOADED)

@@ -1,35 +1,69 @@
-"""Cutting tables that grow into deliveries, by the time at which each row landed."""
+"""Taking in the parts of growing tables exactly once.
 
-from collections.abc import Iterable
-from datetime import date, datetime, time, timedelta
+A ledger beside the store lists every part that has been seen. A call records the new parts there, as one *landing*,
+before any of their rows are merged, and the next call first finishes a landing that was interrupted. ``received_at``
+only divides a landing into deliveries, so a row counts however old its stamp is.
+"""
+
+import json
+from collections.abc import Collection, Iterable, Iterator
+from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from featuretable.functions.dates import midnight
 from featuretable.operators.combine import union_all
+from featuretable.sources.filesystem import join_path, read_text, write_text
+from featuretable.sources.tables import TableFolder
 from featuretable.sources.versions import VersionedFolder
 
-_PREFIX = "received_before_"
+Delivery = tuple[str, dict[str, DataFrame]]
+
+_LANDING_FILE = "landing.json"
+
+
+def received_between(start: date | None, end: date | None) -> Column:
+    """Whether a row landed from the day ``start`` on and before the day ``end``. One without a stamp landed last."""
+    received = F.col("received_at")
+    from_start = received >= midnight(start) if start else F.lit(True)
+    return from_start & (received < midnight(end)) if end else from_start | received.isNull()
 
 
-def received_between(start: datetime | None, end: datetime) -> Column:
-    """Whether a row landed before ``end`` and, if there is a ``start``, not before that."""
-    before_end = f"received_at < TIMESTAMP_NTZ '{end}'"
-    return F.expr(f"received_at >= TIMESTAMP_NTZ '{start}' AND {before_end}" if start else before_end)
+def _last_landing(ledger: VersionedFolder) -> dict | None:
+    folder = ledger.current()
+    return json.loads(read_text(ledger.spark, join_path(folder, _LANDING_FILE))) if folder else None
+
+
+def _deliveries(landing: dict, store: VersionedFolder, tables: TableFolder, names: Iterable[str]) -> Iterator[Delivery]:
+    parts = {name: [part for part in landing["new"] if part.split("/")[0] == f"{name}.parquet"] for name in names}
+    for start, end in pairwise([None, *map(date.fromisoformat, landing["cut_days"]), None]):
+        delivery, belongs = f"landing_{landing['number']}_from_{start or 'start'}", received_between(start, end)
+        if not store.includes(delivery):
+            yield delivery, {name: tables.extract(name, parts[name]).where(belongs) for name in parts}
 
 
 def pending_deliveries(
-    store: VersionedFolder, tables: Iterable[DataFrame], cut_days: Iterable[date] = ()
-) -> dict[str, Column]:
-    """The name and row condition of each delivery that the store has yet to take in, oldest first.
+    store: VersionedFolder, tables: TableFolder, names: Collection[str], cut_days: Iterable[date] = ()
+) -> Iterator[Delivery]:
+    """The name and the extracts of each delivery that the store has yet to take in, oldest first.
 
-    A delivery ends at the start of each of the ``cut_days``, and the last one just after the newest row. Its name
-    records that end, so the next call carries on from there.
+    The caller publishes each under its name before asking for the next. A delivery ends at the start of each of the
+    ``cut_days``. Parts that were taken in may be removed, but one whose size has changed since is an error.
     """
-    newest = union_all(table.select("received_at") for table in tables).agg(F.max("received_at")).first()[0]
-    last = (newest or datetime(1970, 1, 1)) + timedelta(microseconds=1)
-    cuts = {min(datetime.combine(day, time()), last) for day in cut_days} | {last}
-    taken = (name.removeprefix(_PREFIX) for name in store.deliveries() if name.startswith(_PREFIX))
-    covered = max(map(datetime.fromisoformat, taken), default=None)
-    ends = sorted(cut for cut in cuts if covered is None or cut > covered)
-    return {_PREFIX + end.isoformat(): received_between(start, end) for start, end in zip([covered, *ends], ends)}
+    ledger = VersionedFolder(store.spark, join_path(store.root, "_landings"))
+    last = _last_landing(ledger)
+    if last:
+        yield from _deliveries(last, store, tables, names)
+
+    seen, present = last["seen"] if last else {}, dict(union_all(map(tables.parts, names)).collect())
+    if changed := sorted(part for part in seen.keys() & present.keys() if seen[part] != present[part]):
+        raise ValueError(f"{changed[0]} has changed since {store.root} took it in; deliver new rows as new parts.")
+    new = sorted(present.keys() - seen.keys())
+    if new or not last:
+        number, cuts = last["number"] + 1 if last else 1, sorted({f"{day:%Y-%m-%d}" for day in cut_days})
+        landing = {"number": number, "new": new, "cut_days": cuts, "seen": seen | present}
+        with ledger.publish() as folder:
+            write_text(store.spark, join_path(folder, _LANDING_FILE), json.dumps(landing))
+        yield from _deliveries(landing, store, tables, names)

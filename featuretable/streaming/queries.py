@@ -26,8 +26,9 @@ from featuretable.streaming.scores import SCORES_SCHEMA, SCORES_TABLE, maintain_
 from featuretable.streaming.store import StreamStore
 
 
-def _catch_up(table: str, aggregate: DataFrame, keys: Sequence[str], output_dir: str | None) -> DataFrame:
+def _catch_up(table: str, aggregate: DataFrame, keys: Sequence[str], output_dir: str | None, **basis) -> DataFrame:
     store = StreamStore(aggregate.sparkSession, output_dir)
+    store.require_basis(basis)
     store.maintain(table, aggregate, keys).awaitTermination()
     return store.read(table, aggregate.schema)
 
@@ -54,9 +55,10 @@ def stream_penalty_rollup(
     files_per_batch: int | None = None,
     as_of: date = RELEASE_DATE,
 ) -> DataFrame:
-    """Keep each key's penalty count, fines and denial flag current. A resumed stream must keep its ``as_of``."""
+    """Keep each key's penalty count, fines and denial flag current. Resuming with another ``as_of`` is an error."""
     penalties = TableFolder(spark, data_dir).stream_extract("penalties", files_per_batch)
-    return _catch_up("penalty_rollup", penalty_totals(penalties, as_of, WINDOW_MONTHS), ["ccn"], output_dir)
+    totals = penalty_totals(penalties, as_of, WINDOW_MONTHS)
+    return _catch_up("penalty_rollup", totals, ["ccn"], output_dir, as_of=as_of, window_months=WINDOW_MONTHS)
 
 
 def stream_monthly_severity(
@@ -87,7 +89,7 @@ def stream_facility_scores(
         _measure_stream(tables, files_per_batch),
         materialize(load_facilities(tables, ["state"])),
         tables.extract("state_us_averages"),
-        tables.measure_ids("lower_is_better"),
+        tables.measures("lower_is_better"),
     ).awaitTermination()
     return store.read(SCORES_TABLE, SCORES_SCHEMA)
 

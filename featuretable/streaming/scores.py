@@ -1,41 +1,57 @@
 """Benchmark quality scores that follow a stream of measure rows."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from featuretable.operators.combine import Listed, union_all
+from featuretable.plans.measures.panel import signed
 from featuretable.plans.measures.scores import benchmark_zscores, composite_scores, typed_benchmarks
-from featuretable.plans.measures.store import LATEST_TABLE, merge_delivery, summarize_delivery
+from featuretable.plans.measures.store import LATEST_SCHEMA, merge_delivery, summarize_delivery
 from featuretable.plans.roster.cleaning import attach_state
 from featuretable.runtime import materialize
+from featuretable.sources.buckets import touched_buckets
+from featuretable.sources.filesystem import exists, join_path, read_text, write_bytes
 from featuretable.streaming.store import StreamStore
 
-SCORES_TABLE = "facility_scores"
+LATEST_TABLE, SCORES_TABLE = "latest_measures", "facility_scores"
 SCORES_SCHEMA = (
     "ccn string, measure_count bigint, latest_period_end timestamp_ntz, qm_domain_z_state double, qm_domain_z_us double"
 )
 
 
+def _fingerprint(*tables: DataFrame) -> str:
+    hashes = union_all(table.selectExpr("xxhash64(to_json(struct(*))) AS hash") for table in tables)
+    return str(hashes.agg(F.bit_xor("hash")).first()[0])
+
+
 def maintain_scores(
-    store: StreamStore, rows: DataFrame, roster: DataFrame, benchmarks: DataFrame, lower_is_better: Collection[str]
+    store: StreamStore, rows: DataFrame, roster: DataFrame, benchmarks: DataFrame, lower_is_better: Listed
 ) -> StreamingQuery:
     """Keep the latest measure rows in one stored table, and rescore the facilities that each batch touches.
 
     A newer row withdraws the z-scores of the one it supersedes, which a running average could not do. So a touched
     facility is scored afresh from its stored latest rows. Both steps can be repeated after a stop without effect.
+    If the roster, the benchmarks or the directions differ from those of the last start, all facilities are rescored.
     """
-    latest_store = store.folder(LATEST_TABLE)
+    latest, scores = store.table(LATEST_TABLE, LATEST_SCHEMA), store.table(SCORES_TABLE, SCORES_SCHEMA)
     published = typed_benchmarks(benchmarks, lower_is_better)
 
-    def rescore(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(summarize_delivery(batch, lower_is_better))
-        merge_delivery(latest_store, f"batch_{batch_id}", arrived)
-        latest = latest_store.read(LATEST_TABLE, arrived.schema)
-        touched = latest.join(arrived.select("ccn").distinct(), "ccn", "left_semi")
-        zscores = benchmark_zscores(attach_state(touched, roster), published)
-        scores = composite_scores(zscores, measure_count=F.count("*"), latest_period_end=F.max("period_end"))
-        store.upsert(SCORES_TABLE, scores, ["ccn"])
-
-    return store.start(rows.drop("period_start", "received_at"), rescore)
+    def rescore(stored: DataFrame) -> None:
+        zscores = benchmark_zscores(attach_state(signed(stored, lower_is_better), roster), published)
+        totals = {"measure_count": F.count("*"), "latest_period_end": F.max("period_end")}
+        scores.upsert(composite_scores(zscores, **totals), ["ccn"])
+
+    def take_in(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(summarize_delivery(batch))
+        merge_delivery(latest, f"batch_{batch_id}", arrived)
+        rescore(latest.read(touched_buckets(arrived, ["ccn"])).join(arrived.select("ccn").distinct(), "ccn", "semi"))
+
+    scored_with = join_path(store.root, "scored_with")
+    lookups = _fingerprint(roster, signed(published.withColumn("value", F.lit(1.0)), lower_is_better))
+    if not exists(store.spark, scored_with) or read_text(store.spark, scored_with) != lookups:
+        write_bytes(store.spark, scored_with, b"unknown", rewrite=True)
+        if latest.locations():
+            rescore(latest.read())
+        write_bytes(store.spark, scored_with, lookups.encode(), rewrite=True)
+    return store.start(rows.drop("period_start", "received_at"), take_in)

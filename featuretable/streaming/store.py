@@ -1,19 +1,17 @@
 """Where a stream keeps its progress and its tables."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from featuretable.operators.dedupe import keep_last
 from featuretable.runtime import new_folder
-from featuretable.sources.filesystem import join_path
+from featuretable.sources.buckets import BucketedTable
+from featuretable.sources.filesystem import exists, join_path, read_text, write_text
 from featuretable.sources.versions import VersionedFolder
 
-_ROWS = "rows"
-
 
 class StreamStore:
     """A stream's checkpoint and output tables under one root. Starting again on the same root resumes the stream.
@@ -31,22 +29,27 @@ class StreamStore:
         writer = stream.writeStream.outputMode("update").trigger(**self._trigger).foreachBatch(handle_batch)
         return writer.option("checkpointLocation", join_path(self.root, "checkpoint")).start()
 
+    def require_basis(self, settings: Mapping[str, object]) -> None:
+        """Record the settings that are built into the stream's state, and refuse to resume with others."""
+        path, basis = join_path(self.root, "basis.json"), json.dumps(settings, default=str, sort_keys=True)
+        if not exists(self.spark, path):
+            write_text(self.spark, path, basis)
+        elif (stored := read_text(self.spark, path)) != basis:
+            raise ValueError(f"{self.root} was started with {stored}, not {basis}; use a new folder.")
+
     def maintain(self, table: str, aggregate: DataFrame, keys: Sequence[str]) -> StreamingQuery:
         """Keep ``table`` equal to a streaming aggregate that has one row per ``keys``."""
-        return self.start(aggregate, lambda changes, _: self.upsert(table, changes, keys))
+        stored = self.table(table, aggregate.schema)
+        return self.start(aggregate, lambda changes, _: stored.upsert(changes, keys))
 
     def folder(self, table: str) -> VersionedFolder:
         """The published versions of a table."""
         return VersionedFolder(self.spark, join_path(self.root, table))
 
+    def table(self, table: str, schema: StructType | str) -> BucketedTable:
+        """A table that batches update by key."""
+        return BucketedTable(self.folder(table), schema)
+
     def read(self, table: str, schema: StructType | str) -> DataFrame:
-        """The current rows of an upserted table; none before the first batch."""
-        current = self.folder(table).current()
-        return self.spark.read.schema(schema).parquet(*([join_path(current, _ROWS)] if current else []))
-
-    def upsert(self, table: str, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Insert or replace rows by key. The changes are whole rows, so applying them twice does no harm."""
-        stored = self.read(table, changes.schema)
-        both = stored.withColumn("_is_new", F.lit(False)).unionByName(changes.withColumn("_is_new", F.lit(True)))
-        with self.folder(table).publish() as folder:
-            keep_last(both, keys, ["_is_new"]).drop("_is_new").write.parquet(join_path(folder, _ROWS))
+        """The current rows of such a table; none before the first batch."""
+        return self.table(table, schema).read()

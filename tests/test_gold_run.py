@@ -7,12 +7,15 @@ from pathlib import Path
 import pytest
 
 from featuretable.cli import main
+from featuretable.operators.changes import cell_changes
 from featuretable.plans.gold import refresh, run
 from featuretable.plans.gold.features import MissingRosterError, assemble_extracts, build_gold
+from featuretable.plans.gold.frozen import apply_preparation, store_preparation
 from featuretable.plans.layouts import LAYOUTS
 from featuretable.plans.settings import IMPUTED_FEATURES, Settings
+from featuretable.runtime import materialize
 from featuretable.sources.versions import VersionedFolder
-from tests.support import assert_rows, read_csv_folder
+from tests.support import assert_rows, frame, read_csv_folder
 
 SETTINGS = Settings(date(2025, 9, 30), rare_cutoff=2, lower_is_better=["READMIT"])
 
@@ -219,8 +222,77 @@ def test_a_refresh_counts_each_delivery_once_whatever_stops_it(spark, extracts,
     for delivery, rows in [("second", second), ("second", second), ("first", first)]:
         refresh.refresh_gold(store, delivery, rows, SETTINGS)
         assert_rows(store.read("gold"), zip(*EXPECTED_GOLD.values()))
-    with pytest.raises(ValueError, match="another as-of date"):
+    with pytest.raises(ValueError, match="another window"):
         refresh.refresh_gold(store, "third", second, replace(SETTINGS, window_months=12))
+    with pytest.raises(ValueError, match="cannot go back"):
+        refresh.refresh_gold(store, "third", second, replace(SETTINGS, as_of=date(2025, 9, 29)))
+
+
+def test_events_leave_the_window_as_the_date_advances(spark, extracts, tmp_path):
+    store = VersionedFolder(spark, tmp_path)
+    delivered = {name: extracts[name] for name in ("provider_info", "penalties", "survey_dates")}
+    refresh.refresh_gold(store, "all", delivered, SETTINGS)
+    shown = ["total_fines_usd_36mo", "total_fines_usd_36mo_was_missing", "had_any_payment_denial"]
+    next_day, much_later = date(2025, 10, 1), date(2028, 9, 30)
+    for day, expected in [
+        (next_day, [(200, 0, 0, 11), (0, 0, 1, 31)]),
+        (much_later, [(200, 0, 0, 1106), (200, 1, None, 1126)]),
+        (next_day, [(200, 0, 0, 1106), (200, 1, None, 1126)]),
+    ]:
+        refresh.advance_gold(store, replace(SETTINGS, as_of=day))
+        assert_rows(
+            store.read("gold").where("ccn < '000003'").select(*shown, "days_since_last_health_survey"), expected
+        )
+
+
+def test_stored_preparation_gives_its_own_gold_and_treats_each_later_row_alone(spark, extracts, tmp_path):
+    store, training = VersionedFolder(spark, tmp_path), materialize(assemble_extracts(extracts, SETTINGS))
+    store_preparation(store, training, SETTINGS)
+    assert_rows(apply_preparation(store, training, SETTINGS), zip(*EXPECTED_GOLD.values()))
+    later = [("7", "AL", None, "Adams"), ("8", "WY", None, "Unseen"), ("9", "WY", 5.0, "Unseen")]
+    table = frame(spark, "ccn string, state string, number_of_certified_beds double, county string", later)
+    expected = [("7", "AL", 75, "Adams", 1, 3), ("8", "WY", 75, "Other", 1, 1), ("9", "WY", 5, "Other", 0, 1)]
+    assert_rows(apply_preparation(store, table, SETTINGS), expected)
+    assert len(store.versions()) == 1
+
+
+def test_changed_cells(spark):
+    schema = "id int, x double, x_was_missing int, seen timestamp_ntz"
+    old = frame(spark, schema, [(1, 1e6, 0, None), (2, 5.0, 1, None), (3, 7.0, None, None)])
+    new = frame(spark, schema, [(1, 1e6 + 1e-4, 0, datetime(2025, 9, 7)), (2, 6.0, 1, None), (4, None, 1, None)])
+    expected = [
+        (1, "seen", "changed", None, None, None, "2025-09-07 00:00:00", False),
+        (2, "x", "changed", 5.0, 6.0, None, None, True),
+        (3, "x", "removed", 7.0, None, None, None, False),
+        (4, "x_was_missing", "added", None, 1.0, None, None, False),
+    ]
+    assert_rows(cell_changes(old, new, "id"), expected)
+    assert cell_changes(new, new, "id").isEmpty()
+
+
+def test_mixed_line_ends_change_no_number_and_file_order_is_not_published(spark, tmp_path):
+    roster = "ccn,city,number_of_certified_beds\n1,First,10\r\n2,B,20\r\n3,C,30\n1,Second,40\r\n"
+    folder = deliver(tmp_path / "in", {"provider_info": roster})
+    (tmp_path / "in" / run.DIRECTION_FILE).write_text("lower_is_better: [READMIT]")
+    with pytest.warns(UserWarning, match="measure_direction.yaml is not used"):
+        finished = run.run_gold(spark, folder, tmp_path / "out", spread=True)
+    assert_rows(finished.gold, [("000001", 10, "First", 0), ("000002", 20, "B", 0), ("000003", 30, "C", 0)])
+    assert "row_no" not in read_csv_folder(Path(finished.folder) / "clean_provider_info")[0]
+
+
+def test_command_line_run_in_place_with_further_date_layouts(spark, tmp_path):
+    issued = ["2021-03-04T10:00:00", "Mar 4, 2021", "Mar 4, 2025", "Feb 30, 2021", "20210304"]
+    fines = "ccn,date,fine\n" + "".join(f'1,"{day}",{2**place}\n' for place, day in enumerate(issued))
+    files = {"provider_info": DELIVERY["provider_info"], "penalties": fines, "qm_mds": DELIVERY["qm_mds"]}
+    folder = Path(deliver(tmp_path / "in", files))
+    (folder / run.DIRECTION_FILE).write_text("lower_is_better: [READMIT]")
+    layouts = ["--date-layout", "yyyy-MM-dd'T'HH:mm:ss", "--date-layout", "MMM d, yyyy"]
+    main(["in-place", "--data-dir", str(folder), "--as-of", "2025-09-30", "--single-line", "qm_mds", *layouts])
+    current = folder / "outputs" / (folder / "outputs" / "CURRENT").read_text()
+    assert read_csv_folder(current / "clean_penalties_36mo")[0]["total_fines_usd_36mo"] == "12.0"
+    assert sorted(record["value"] for record in read_csv_folder(current / "clean_qm_long")) == ["-20.0", "-30.0"]
+    with pytest.raises(ValueError, match="date layout"):
+        Settings(date_layouts=["yy-MM-dd"])
 
 
 def test_without_row_numbers_an_earlier_delivery_comes_first(spark, tmp_path):

@@ -1,7 +1,7 @@
 """Streams and merges give the batch result however rows are batched, and wherever a run is stopped."""
 
 import time
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,14 +9,16 @@ from pyspark.errors import StreamingQueryException
 from featuretable.expected_sql import statement
 from featuretable.jobs import JOBS
 from featuretable.plans.events.penalties import penalty_totals
+from featuretable.plans.measures import queries as measure_jobs
+from featuretable.plans.measures.panel import signed
 from featuretable.plans.measures.queries import load_measure_rows
-from featuretable.plans.measures.store import LATEST_TABLE, merge_delivery, summarize_delivery
+from featuretable.plans.measures.store import latest_store, merge_delivery, summarize_delivery
 from featuretable.plans.settings import RELEASE_DATE, WINDOW_MONTHS
 from featuretable.sources import versions
 from featuretable.sources.tables import TableFolder
 from featuretable.streaming.ingest import read_ingested, read_ingested_records
 from featuretable.streaming.store import StreamStore
-from tests.odd_tables import archive_rows, odd_rows, write_tables
+from tests.odd_tables import archive_rows, odd_rows
 from tests.support import assert_matches_sql, assert_rows, query, write_table
 
 # Per stream, the tables that arrive and the SQL file that states its final table.
@@ -111,22 +113,69 @@ def test_ingest_stores_records_by_kind_and_unusable_files_whole(spark, datasets,
 
 
 def test_deliveries_merge_in_any_order_and_only_once(spark, datasets, tmp_path):
-    tables, store = TableFolder(spark, datasets["odd"]), versions.VersionedFolder(spark, tmp_path)
+    tables, store = TableFolder(spark, datasets["odd"]), latest_store(spark, tmp_path)
     for year in (2025, 2023, 2025, 2024, 2023):
         delivered = load_measure_rows(tables).where(f"year(received_at) = {year}")
-        merge_delivery(store, str(year), summarize_delivery(delivered, tables.measure_ids("lower_is_better")))
-    assert_matches_sql(store.read(LATEST_TABLE), statement("latest_measures_upsert"), datasets["odd"])
+        merge_delivery(store, str(year), summarize_delivery(delivered))
+    stored = signed(store.read(), tables.measures("lower_is_better"))
+    assert_matches_sql(stored, statement("latest_measures_upsert"), datasets["odd"])
 
 
 @pytest.mark.parametrize(
     ("job", "sql_name"), [("latest_measures_upsert", "latest_measures_upsert"), ("gold_table_refresh", "gold_features")]
 )
-def test_a_later_call_takes_in_exactly_the_rows_that_landed_since(spark, datasets, tmp_path, job, sql_name):
-    so_far = {
-        name: [row for row in rows if name == "state_us_averages" or row.get("received_at", datetime.min).year < 2025]
-        for name, rows in odd_rows().items()
-    }
-    for data_dir in (write_tables(tmp_path / "earlier", so_far), datasets["odd"], datasets["odd"]):
+def test_a_later_call_takes_in_all_new_parts_whatever_their_stamps(spark, tmp_path, job, sql_name):
+    rows, data_dir, lagging = odd_rows(), tmp_path / "in", ("penalties", "qm_mds")
+    for name, table in rows.items():
+        write_table(data_dir / f"{name}.parquet" / "first.parquet", name, table[::2] if name in lagging else table)
+    JOBS[job](spark, str(data_dir), str(tmp_path / "store"), delivery_dates=())
+
+    for name in lagging:
+        stamps = [datetime(2020, 1, 1), max(row["received_at"] for row in rows[name][::2]), datetime(2030, 1, 1)]
+        late = [row | {"received_at": stamps[place % 3]} for place, row in enumerate(rows[name][1::2])]
+        write_table(data_dir / f"{name}.parquet" / "late one.parquet", name, late)
+    for _ in range(2):
         stored = JOBS[job](spark, str(data_dir), str(tmp_path / "store"), delivery_dates=())
     assert len(versions.VersionedFolder(spark, tmp_path / "store").versions()) == 2
-    assert_matches_sql(stored, statement(sql_name), datasets["odd"])
+    assert_matches_sql(stored, statement(sql_name), data_dir)
+
+    write_table(data_dir / "qm_mds.parquet" / "first.parquet", "qm_mds", rows["qm_mds"])
+    with pytest.raises(ValueError, match="has changed"):
+        JOBS[job](spark, str(data_dir), str(tmp_path / "store"))
+
+
+def test_a_landing_that_was_stopped_between_deliveries_is_finished_first(spark, tmp_path, monkeypatch):
+    rows, data_dir = odd_rows(), tmp_path / "in"
+
+    def merge_and_stop(*arguments):
+        merge_delivery(*arguments)
+        raise KeyboardInterrupt
+
+    for name in ("measure_dictionary", "qm_claims", "qm_mds"):
+        write_table(data_dir / f"{name}.parquet" / "0.parquet", name, rows[name][::2])
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(measure_jobs, "merge_delivery", merge_and_stop)
+        measure_jobs.latest_measures_upsert(spark, str(data_dir), str(tmp_path / "store"))
+    write_table(data_dir / "qm_mds.parquet" / "1.parquet", "qm_mds", rows["qm_mds"][1::2])
+    stored = measure_jobs.latest_measures_upsert(spark, str(data_dir), str(tmp_path / "store"), delivery_dates=())
+    assert_matches_sql(stored, statement("latest_measures_upsert"), data_dir)
+
+
+@pytest.mark.parametrize("job", ["latest_measures_upsert", "stream_facility_scores"])
+def test_a_changed_dictionary_applies_to_the_stored_rows_too(spark, tmp_path, job):
+    rows, data_dir = odd_rows(), tmp_path / "in"
+    for name, table in rows.items():
+        write_table(data_dir / f"{name}.parquet", name, table)
+    JOBS[job](spark, str(data_dir), str(tmp_path / "store"))
+    reversed_directions = [
+        row | {"lower_is_better": not row.get("lower_is_better")} for row in rows["measure_dictionary"]
+    ]
+    write_table(data_dir / "measure_dictionary.parquet", "measure_dictionary", reversed_directions)
+    assert_matches_sql(JOBS[job](spark, str(data_dir), str(tmp_path / "store")), statement(job), data_dir)
+
+
+def test_a_stream_refuses_to_resume_with_another_as_of_date(spark, tmp_path):
+    (tmp_path / "penalties.parquet").mkdir()
+    JOBS["stream_penalty_rollup"](spark, str(tmp_path), str(tmp_path / "out"))
+    with pytest.raises(ValueError, match="use a new folder"):
+        JOBS["stream_penalty_rollup"](spark, str(tmp_path), str(tmp_path / "out"), as_of=date(2026, 1, 1))

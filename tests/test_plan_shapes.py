@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs hold up on very large extracts."""
 
 import re
+import uuid
 from datetime import datetime
 
 import pytest
@@ -84,3 +85,49 @@ def test_imputing_more_columns_adds_no_step(spark):
     table = spark.range(9).selectExpr("id % 2 AS key", *(f"nullif(id, {i}) AS x{i}" for i in range(6)))
     plans = [operators(physical_plan(impute_group_median(table, table.columns[1:end], ["key"]))) for end in (2, 7)]
     assert plans[0] == plans[1]
+
+
+def scans_of(spark, source: str, action) -> int:
+    """How often the queries that ``action`` runs scan a source, according to Spark's record of their plans."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    label = f"counting scans {uuid.uuid4()}"
+    spark.sparkContext.setJobDescription(label)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    recent = history.executionsList().takeRight(100)
+    executions = (recent.apply(place) for place in range(recent.size()))
+    scans = (
+        node.desc()
+        for execution in executions
+        if execution.description() == label
+        for nodes in [history.planGraph(execution.executionId()).allNodes()]
+        for node in map(nodes.apply, range(nodes.size()))
+    )
+    return sum(bool(re.search(source, scan)) for scan in scans)
+
+
+@pytest.mark.parametrize(
+    ("job", "raw_column", "tables"),
+    [
+        ("measures_long", "measure_value", 2),
+        ("measure_outliers", "measure_value", 2),
+        ("run_report", "measure_value", 2),
+        ("scan_csv_files", "content", 1),
+        ("survey_totals_from_files", "content", 1),
+    ],
+)
+def test_a_whole_call_scans_each_large_table_once(spark, datasets, job, raw_column, tables):
+    source = rf"FileScan parquet \[[^]]*\b{raw_column}#"
+    assert scans_of(spark, source, lambda: JOBS[job](spark, str(datasets["odd"])).collect()) == tables
+
+
+def test_gold_takes_fewer_than_thirty_jobs(spark, datasets):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "counting jobs")
+    try:
+        JOBS["gold_features"](spark, str(datasets["sample"])).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("counting jobs")) < 30

@@ -23,22 +23,16 @@ class Shingles(NamedTuple):
     def of(cls, texts: pa.Array, size: int) -> "Shingles":
         """Each run of ``size`` normalized words. A shorter text is one shingle: its words, or if none its bytes."""
         words = Words.normalized(texts)
-        offsets = offsets_of(np.maximum(words.counts - size + 1, 1))
+        full = np.maximum(words.counts - size + 1, 0)
+        offsets = offsets_of(np.maximum(full, 1))
         hashes = np.empty(offsets[-1], np.uint64)
-        hashes[ranges(offsets[:-1], np.maximum(words.counts - size + 1, 0))] = words.gram_hashes(size)[
-            words.gram_starts(size)
-        ]
-        for count in np.unique(words.counts[words.counts < size]):
-            short = np.flatnonzero(words.counts == count)
+        hashes[ranges(offsets[:-1], full)] = words.gram_hashes(size)[words.gram_starts(size)]
+        for count in np.unique(words.counts[full == 0]):
+            short, bounds = np.flatnonzero(words.counts == count), words.text_offsets
             if count:
                 hashes[offsets[short]] = words.gram_hashes(count)[words.offsets[short]]
             else:
-                hashes[offsets[short]] = span_hashes(words.data, words.text_offsets[short], words.text_offsets[short + 1])
-        return cls.sort(hashes, offsets)
-
-    @classmethod
-    def sort(cls, hashes: np.ndarray, offsets: np.ndarray) -> "Shingles":
-        """Sort each text's hashes in place."""
+                hashes[offsets[short]] = span_hashes(words.data, bounds[short], bounds[short + 1])
         for of_text in np.split(hashes, offsets[1:-1]):
             of_text.sort()
         return cls(hashes, offsets)

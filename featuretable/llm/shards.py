@@ -121,7 +121,9 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(join_path(folder, MANIFEST))
 
 
-def read_files(manifest: DataFrame, folder: str, read: Callable[[pa.NativeFile, dict], Batches], schema: str) -> DataFrame:
+def read_files(
+    manifest: DataFrame, folder: str, read: Callable[[pa.NativeFile, dict], Batches], schema: str
+) -> DataFrame:
     """Call ``read(file, manifest row)`` for each listed file, in a task of its own."""
     uri = qualified(manifest.sparkSession, folder)
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from featuretable.functions.expressions import column
 from featuretable.llm.arrays import byte_slices
 from featuretable.runtime import broadcast_if_small, new_folder
-from featuretable.sources.filesystem import join_path, write_bytes
+from featuretable.sources.filesystem import remove_at_exit, write_bytes
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -31,10 +31,11 @@ def _ship_package(context: SparkContext) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in _PACKAGE.rglob("*.py"):
-            archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
+            archive.writestr(zipfile.ZipInfo(source.relative_to(_PACKAGE.parent).as_posix()), source.read_bytes())
     spark = SparkSession.active()
-    path = join_path(new_folder(spark, "code"), f"{_PACKAGE.name}-tasks.zip")
+    path = f"{new_folder(spark, _PACKAGE.name)}.zip"
     write_bytes(spark, path, content.getvalue())
+    remove_at_exit(spark, path)
     context.addPyFile(path)
 
 

@@ -49,7 +49,7 @@ class _Documents(NamedTuple):
 
 
 class TokenFile:
-    """Random access to the documents of one file. Only the coded boundaries and ``doc_id`` values are held in memory."""
+    """Random access to the documents of one file. Only its two coded indexes are held in memory."""
 
     def __init__(self, file: pa.NativeFile):
         self._file = file
@@ -154,9 +154,8 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the ids of all documents before it, and ``ids`` holds little-endian unsigned 32-bit integers.
     """
     earlier_files = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    manifest = shards.read_manifest(spark, folder).withColumn("start", F.zeroifnull(F.sum("tokens").over(earlier_files)))
     return shards.read_files(
-        manifest,
+        shards.read_manifest(spark, folder).withColumn("start", F.zeroifnull(F.sum("tokens").over(earlier_files))),
         folder,
         lambda file, entry: TokenFile(file).batches(entry["start"]),
         "doc_id long, start long, ids binary",

@@ -42,9 +42,13 @@ _RECORDS = """page_id long, url string, date string, record_type string, record_
     payload_digest string, payload binary"""
 
 
+def _block_digest(block: bytes) -> str:
+    return f"sha256:{hashlib.sha256(block).hexdigest()}"
+
+
 def _member(headers: dict[str, object], block: bytes) -> bytes:
     """A compressed record. Headers without a value are left out."""
-    fields = headers | {"WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    fields = headers | {"WARC-Block-Digest": _block_digest(block), "Content-Length": len(block)}
     head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)])
     return gzip.compress(b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE]), _COMPRESSION_LEVEL, mtime=0)
 
@@ -163,7 +167,7 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
             name, _, value = line.decode().partition(": ")
             headers[name] = value
         block = stream.read(int(headers["Content-Length"]))
-        if headers["WARC-Block-Digest"] != f"sha256:{hashlib.sha256(block).hexdigest()}":
+        if headers["WARC-Block-Digest"] != _block_digest(block):
             raise ValueError(f"The record {headers['WARC-Record-ID']} does not match its digest.")
         stream.read(len(_BLANK_LINE))
         yield headers, block

@@ -22,7 +22,8 @@ def records(spark, values):
 
 
 def test_field_paths_ignore_order_values_and_list_lengths():
-    assert field_paths('{"b": [{"c": 1}, {"c": null, "d": {"e": []}}], "a": 2}') == ["a", "b", "b[].c", "b[].d", "b[].d.e"]
+    record = '{"b": [{"c": 1}, {"c": null, "d": {"e": []}}], "a": 2}'
+    assert field_paths(record) == ["a", "b", "b[].c", "b[].d", "b[].d.e"]
     assert field_paths("[" * 100_000) == field_paths("3") == []
 
 
@@ -35,7 +36,11 @@ def test_layouts_become_canonical_turns(spark):
         ({"conversations": [{"from": "human", "value": "Hi"}, {"from": "gpt", "value": "Yo"}]}, "dialogue", EXCHANGE),
         ({"request": {"messages": [USER_MESSAGE]}, "response": {"content": "Yo"}}, "request_log", EXCHANGE),
         ({"instruction": "Hi", "input": "", "output": "Yo"}, "instruction", EXCHANGE),
-        ({"instruction": "A", "context": "B", "response": 4}, "instruction_context", [("user", "A\n\nB"), ("assistant", "4")]),
+        (
+            {"instruction": "A", "context": "B", "response": 4},
+            "instruction_context",
+            [("user", "A\n\nB"), ("assistant", "4")],
+        ),
         ({"system": "Be brief", "prompt": "Hi", "completion": "Yo"}, "completion", [("system", "Be brief"), *EXCHANGE]),
         ({"question": "[1]", "answer": long}, "question", [("user", "[1]"), ("assistant", long)]),
         ({"ask": "Hi", "reply": {"text": "Yo"}}, None, None),
@@ -63,7 +68,9 @@ def test_rows_are_gathered_in_turn_order(spark):
 def test_the_format_and_its_mask(spark):
     chats = frame(spark, TURNS, [([("user", "😀"), ("assistant", "\\</turn>"), (None, None)],), ([],), (None,)])
     text = "<turn>user<text>😀</turn>\n<turn>assistant<text>\\\\<\\/turn></turn>\n<turn><text></turn>\n"
-    formatted = format_chats(with_clashing_columns(chats, "formatted")).select("formatted", "loss_spans", text_under_mask())
+    formatted = format_chats(with_clashing_columns(chats, "formatted")).select(
+        "formatted", "loss_spans", text_under_mask()
+    )
     assert_rows(formatted, [(text, [(46, 56)], "\\</turn>"), ("", [], ""), (None, [], "")])
     assert format_chats(canonical_turns(records(spark, []))).isEmpty()
 
@@ -77,7 +84,10 @@ def test_hostile_texts_round_trip_and_forge_no_marker(spark, template):
     def hostile():
         return "".join(pick.choices(fragments, k=pick.randint(0, 8)))
 
-    chats = [[(pick.choice(["assistant", hostile()]), hostile()) for _ in range(turns)] for turns in [*range(9)] * 30 + [5000]]
+    chats = [
+        [(pick.choice(["assistant", hostile()]), hostile()) for _ in range(turns)]
+        for turns in [*range(9)] * 30 + [5000]
+    ]
     read_back = format_chats(frame(spark, TURNS, [(chat,) for chat in chats]), template).select(
         "turns", template.parse(F.col("formatted")), text_under_mask(template), "formatted"
     )

@@ -52,7 +52,9 @@ def test_odd_documents_and_items(spark):
     ]
     docs, expected = documents(spark, rows), [brute_force(text, items, 10) for _, text in rows]
     assert [found[1] for found in expected[-4:]] == [10, 0, 0, 43]
-    assert_rows(find_contamination(docs, benchmark(spark, items)), [(row[0], *hits) for row, hits in zip(rows, expected)])
+    assert_rows(
+        find_contamination(docs, benchmark(spark, items)), [(row[0], *hits) for row, hits in zip(rows, expected)]
+    )
     kept = drop_contaminated(docs, benchmark(spark, items))
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [row for row, hits in zip(rows, expected) if not hits[1]])

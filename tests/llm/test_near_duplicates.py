@@ -49,8 +49,12 @@ def groups_of(nodes, links):
 
 def brute_force(rows):
     texts = [shingle_weights(text) for _, text in rows]
-    overlapping = ((a, b) for a, b in combinations(range(len(rows)), 2) if not texts[a].keys().isdisjoint(texts[b].keys()))
-    group = groups_of(range(len(rows)), ((a, b) for a, b in overlapping if by_definition(texts[a], texts[b]) > 0.8 - 1e-9))
+    overlapping = (
+        (a, b) for a, b in combinations(range(len(rows)), 2) if not texts[a].keys().isdisjoint(texts[b].keys())
+    )
+    group = groups_of(
+        range(len(rows)), ((a, b) for a, b in overlapping if by_definition(texts[a], texts[b]) > 0.8 - 1e-9)
+    )
     for number, (doc_id, _) in enumerate(rows):
         ids = {rows[member][0] for member in group[number]} - {None}
         yield doc_id, min(ids, default=None), len(group[number])
@@ -63,7 +67,7 @@ def test_probability_jaccard_follows_its_definition(left, right):
 
 
 @pytest.mark.parametrize(
-    "texts", [("a " * 50 + "b c", "a " + "b " * 50 + "d"), (prose(0, 30_000), edited(prose(0, 30_000), 6000, 1))], ids=len
+    "texts", [("a " * 50 + "b c", "a " + "b " * 50 + "d"), (prose(0, 30_000), edited(prose(0, 30_000), 6000, 1))]
 )
 def test_signatures_estimate_the_similarity_whatever_else_is_in_the_batch(texts):
     left, right = signatures(Shingles.of(pa.array(texts), 1), 4096)
@@ -73,7 +77,9 @@ def test_signatures_estimate_the_similarity_whatever_else_is_in_the_batch(texts)
 
 def test_components_of_a_path_and_a_star_over_several_tasks(spark):
     nodes = random.Random(0).sample(range(-(10**9), 10**9), 400)
-    links = [*pairwise(nodes[:150]), *((nodes[150], leaf) for leaf in nodes[150:300]), *zip(nodes[300::2], nodes[301::2])]
+    links = [
+        *pairwise(nodes[:150]), *((nodes[150], leaf) for leaf in nodes[150:300]), *zip(nodes[300::2], nodes[301::2])
+    ]
     found = connected_components(frame(spark, "a long, b long", links), links_per_task=80)
     assert_rows(found, [(node, min(group)) for node, group in groups_of(nodes, links).items()])
 

@@ -46,17 +46,20 @@ def test_merged_sketches_give_quantiles_within_their_accuracy(spark):
 
 
 def test_thresholds_adapt_to_language_and_source(spark):
+    def plain(seed):
+        return prose(seed, 60)
+
     def marked_up(seed):
-        return prose(seed, 60).replace(" ", "* ")
+        return plain(seed).replace(" ", "* ")
 
     def compounds(seed):
-        return prose(seed, 60).replace(" ", "verwaltung ")
+        return plain(seed).replace(" ", "verwaltung ")
 
     def repeating(words):
         return f"a b c d e {prose('filler', words - 10)} a b c d e"
 
-    usual = [(prose, "en", "news"), (marked_up, "en", "code"), (compounds, "de", "news"), (prose, None, None)]
-    cases = [((write(seed, 60) if write is prose else write(seed), *group), False, []) for write, *group in usual for seed in range(60)]
+    usual = [(plain, "en", "news"), (marked_up, "en", "code"), (compounds, "de", "news"), (plain, None, None)]
+    cases = [((write(seed), *group), False, []) for write, *group in usual for seed in range(60)]
     cases += [
         ((marked_up("odd"), "en", "news"), False, ["symbols"]),
         ((marked_up("odd"), None, None), False, ["symbols"]),

@@ -24,7 +24,8 @@ from tests.support import assert_rows
 
 BYTE_BPE, WORD_BPE = "byte_bpe_50k.json", "word_bpe_49k.json"
 
-FRAGMENTS = [*" \n\t\r.,'!1aZé\u0301\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000Σ日😀", "  ", "'s", " the", "<|endoftext|>"]
+CHARACTERS = " \n\t\r.,'!1aZé\u0301\x00\x1c\x85\xa0\u1680\u2003\u2028\u3000Σ日😀"
+FRAGMENTS = [*CHARACTERS, "  ", "'s", " the", "<|endoftext|>"]
 
 
 def definition(file_name: str) -> str:
@@ -51,7 +52,8 @@ def test_a_tokenizer_that_looks_beyond_word_ends_encodes_whole_texts():
     altered["pre_tokenizer"]["add_prefix_space"] = True
     encoder, text = Encoder(json.dumps(altered)), "one, two.\nthree"
     assert not encoder.respects_word_ends
-    assert encoder.encode(pa.array([text]), 0)[0].tolist() == [*Tokenizer.from_str(json.dumps(altered)).encode(text).ids, 0]
+    ids, _ = encoder.encode(pa.array([text]), end_id=0)
+    assert ids.tolist() == [*Tokenizer.from_str(json.dumps(altered)).encode(text).ids, 0]
 
 
 @settings(deadline=None)

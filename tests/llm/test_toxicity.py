@@ -27,7 +27,9 @@ def test_grams_stay_within_words_and_ignore_case_and_punctuation():
 
 def test_unseen_and_odd_texts_are_classified(spark):
     training = [(number, prose(number, 40) + f" {INSULTS[number % 3]}" * (number % 4 == 0)) for number in range(400)]
-    known = [*((number, int(number % 4 == 0)) for number in range(400)), (0, 0), (1, None), (None, 1), (-2, 0), (777, 1)]
+    known = [
+        *((number, int(number % 4 == 0)) for number in range(400)), (0, 0), (1, None), (None, 1), (-2, 0), (777, 1)
+    ]
     model = fit_toxicity(documents(spark, [*training, *ODD_DOCUMENTS]), labels(spark, known), max_examples=300)
 
     clean = [*ODD_DOCUMENTS, *((number, prose(("new", number), 40)) for number in range(50))]
@@ -49,7 +51,8 @@ def test_without_evidence_all_texts_score_alike(spark, known, score):
 
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
-    scored = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id").toPandas()
+    known = queries.read_table(spark, folder, "labels")
+    scored = queries.toxicity_scores(spark, folder).join(known, "doc_id").toPandas()
     assert (scored.predicted == (scored.score >= THRESHOLD)).all()
     held_out = scored[scored.held_out]
     assert held_out.predicted[held_out.toxic == 1].mean() > 0.9

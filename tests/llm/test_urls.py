@@ -31,7 +31,13 @@ CASES = [
     ("http://É.spam.invalid/x", "É.spam.invalid", "/x", None, "block"),
     ("http://É.spam.invalid/x", "É.spam.invalid", "/x", None, "block"),
     ("http://spam.invalid/fine\n", "spam.invalid", "/fine\n", "spam.invalid/fine", "allow"),
-    ("http://" + "a." * 50_000 + "test/" + "p" * 100_000, "a." * 50_000 + "test", "/" + "p" * 100_000, "test/", "allow"),
+    (
+        "http://" + "a." * 50_000 + "test/" + "p" * 100_000,
+        "a." * 50_000 + "test",
+        "/" + "p" * 100_000,
+        "test/",
+        "allow",
+    ),
     ("news.test/es/", "", "", None, "allow"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),

@@ -1,11 +1,13 @@
 """Finding benchmark text in training documents by winnowing.
 
 Of the k-gram hashes in each window of words, only the smallest is kept as a fingerprint. Equal windows keep the same
-one, so every shared window shows in a join of fingerprints. A fingerprint carries the words around it, and each joined
-pair is extended word by word in both directions. The result is therefore exact, and no whole text is shuffled.
+one, so every shared window shows in a join of fingerprints. A fingerprint carries the words around it, so a hit can be
+extended in both directions into whole windows, which are then matched word for word. The result is therefore exact,
+no whole text is shuffled, and a phrase that is common in both documents and items does not pair them all.
 """
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +24,17 @@ WINDOW_WORDS = 10
 GRAM_WORDS = 5
 
 # A sparse filter, so that the first probe already turns nearly all of a clean document's fingerprints away.
-_FILTER_ROOM = 16
+_FILTER_ROOM = 4
 
 _PLACE_MASK = np.uint64(2**16 - 1)
-_FINGERPRINTED = """n_words long,
-    seeds array<struct<fingerprint long, width long, position long, before array<string>, after array<string>>>"""
+_FINGERPRINTED = "n_words long, seeds array<struct<fingerprint long, width int, start long, context array<string>>>"
+
+
+class _Matches(NamedTuple):
+    """A narrow row for every document, and a row for each window that it shares with the benchmark."""
+
+    scanned: DataFrame
+    windows: DataFrame
 
 
 def winnow(words: Words, width: int, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +57,7 @@ def _fingerprints(
 ) -> Column:
     """``n_words`` of ``text``, and as ``seeds`` its fingerprints for each window width that ``is_wanted`` accepts.
 
-    A seed has as many words ``before`` its position (nearest first) and ``after`` it as a window around it can hold.
+    A seed's ``context`` has the words of all windows that hold its k-gram, from the word number ``start`` on.
     """
 
     def fingerprint(texts: pa.Array) -> pa.Array:
@@ -63,25 +71,30 @@ def _fingerprints(
         text = np.searchsorted(words.offsets, at, "right") - 1
         position = at - words.offsets[text]
         back = np.minimum(np.maximum(width - gram_words, 0), position)
-        forward = np.minimum(width, words.counts[text] - position)
-        before = list_column(words.strings(np.repeat(at - 1, back) - ranges(0, back)), offsets_of(back))
-        after = list_column(words.strings(ranges(at, forward)), offsets_of(forward))
-        rows = struct_column(fingerprint=hashes, width=width, position=position, before=before, after=after)
+        size = back + np.minimum(width, words.counts[text] - position)
+        context = list_column(words.strings(ranges(at - back, size)), offsets_of(size))
+        rows = struct_column(fingerprint=hashes, width=width.astype(np.int32), start=position - back, context=context)
         return struct_column(n_words=words.counts, seeds=list_column(rows, np.searchsorted(at, words.offsets)))
 
     return map_texts("text", fingerprint, _FINGERPRINTED)
 
 
-def _item_seeds(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
-    """The distinct seeds of each item, for its own window width: an item shorter than a window is one window."""
+def _extend(seeds: DataFrame) -> DataFrame:
+    """Replace each seed's context by every ``window`` in it, with its own ``start``."""
+    windows = "transform(sequence(1, size(context) - width + 1), at -> array_join(slice(context, at, width), ' '))"
+    extended = seeds.selectExpr("*", f"posexplode_outer({windows}) AS (shift, window)")
+    return extended.withColumn("start", F.col("start") + F.col("shift")).drop("context", "shift")
+
+
+def _item_windows(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:
+    """The fingerprints of each item and the windows around them. An item shorter than a window is one window."""
 
     def has_width(words: Words, width: int, at: np.ndarray, _: np.ndarray) -> np.ndarray:
         return np.minimum(words.counts, window_words)[words.text_numbers[at]] == width
 
     found = _fingerprints(range(1, window_words + 1), gram_words, has_width)
     seeds = benchmark.select("item_id", found["seeds"].alias("seeds")).select("item_id", F.inline("seeds"))
-    contexts = seeds.selectExpr("item_id", "fingerprint", "width", "before AS item_before", "after AS item_after")
-    return materialize_table(contexts.distinct())
+    return materialize_table(_extend(seeds).drop("start").distinct())
 
 
 def _scan(docs: DataFrame, items: DataFrame, window_words: int, gram_words: int) -> DataFrame:
@@ -93,27 +106,14 @@ def _scan(docs: DataFrame, items: DataFrame, window_words: int, gram_words: int)
     return materialize_table(docs.select(document_key().alias("key"), found.alias("found")).select("key", "found.*"))
 
 
-def _equal_run(left: str, right: str) -> Column:
-    """How many leading words two arrays share."""
-    is_equal = F.zip_with(left, right, lambda ours, theirs: ours.eqNullSafe(theirs))
-    return F.array_position(F.array_append(is_equal, False), False) - 1
-
-
-def _hits(scanned: DataFrame, items: DataFrame) -> DataFrame:
-    """The runs of words, at least a window long, that a document shares with an item."""
-    pairs = scanned.select("key", F.inline("seeds")).join(broadcast_if_small(items), ["fingerprint", "width"])
-    start = F.col("position") - _equal_run("before", "item_before")
-    end = F.col("position") + _equal_run("after", "item_after")
-    extended = pairs.select("key", "item_id", "width", start.alias("start"), end.alias("end"))
-    return extended.where(F.col("end") - F.col("start") >= F.col("width"))
-
-
-def _match(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int) -> tuple[DataFrame, DataFrame]:
+def _match(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int, how: str) -> _Matches:
     if not 1 <= gram_words <= window_words <= _PLACE_MASK:
         raise ValueError(f"Expected 1 <= gram_words <= window_words <= {_PLACE_MASK}.")
-    items = _item_seeds(benchmark, window_words, gram_words)
+    items = _item_windows(benchmark, window_words, gram_words)
     scanned = _scan(docs, items, window_words, gram_words)
-    return scanned, _hits(scanned, items)
+    fingerprints = broadcast_if_small(items.select("fingerprint").distinct())
+    hits = scanned.select("key", F.inline("seeds")).join(fingerprints, "fingerprint", "semi")
+    return _Matches(scanned, _extend(hits).join(broadcast_if_small(items), ["fingerprint", "width", "window"], how))
 
 
 def find_contamination(
@@ -129,12 +129,13 @@ def find_contamination(
     A null or empty text has no words and matches nothing. An item without an id hits words but is not listed. With an
     empty benchmark, all documents are clean. Other columns are ignored.
     """
-    scanned, hits = _match(docs, benchmark, window_words, gram_words)
-    # A set holds at most a few runs per word of the document, however many items or copies there are.
-    gathered = hits.groupBy("key").agg(
-        F.collect_set(F.struct("start", "end")).alias("runs"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    scanned, windows = _match(docs, benchmark, window_words, gram_words, "inner")
+    # A set holds at most one window per width and word of the document, however many items or copies there are.
+    gathered = windows.groupBy("key").agg(
+        F.expr("collect_set(struct(start AS first, start + width - 1 AS last)) AS runs"),
+        F.expr("sort_array(collect_set(item_id)) AS item_ids"),
     )
-    hit = F.expr("sort_array(array_distinct(flatten(transform(runs, run -> sequence(run.start, run.end - 1)))))")
+    hit = F.expr("sort_array(array_distinct(flatten(transform(runs, run -> sequence(run.first, run.last)))))")
     contaminated = gathered.withColumn("hit", hit).selectExpr(
         "key",
         "item_ids",
@@ -153,5 +154,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, gram_words: int = GRAM_WORDS
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` hits no word."""
-    _, hits = _match(docs, benchmark, window_words, gram_words)
-    return without_documents(docs, hits.select("key").distinct())
+    windows = _match(docs, benchmark, window_words, gram_words, "semi").windows
+    return without_documents(docs, windows.select("key").distinct())

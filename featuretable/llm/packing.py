@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from featuretable.functions.expressions import column
 from featuretable.llm.arrays import byte_slices, offsets_of, owners, pack, ranges
-from featuretable.llm.shards import roll
+from featuretable.llm.shards import MAX_SHARDS, roll
 from featuretable.llm.tasks import SLICE_BYTES, Batches, map_batches, text_of
 from featuretable.llm.tokens import load_encoder, share_tokenizer
 
@@ -129,9 +129,10 @@ def pack_pieces(
 ) -> DataFrame:
     """Give each row of :func:`cut_into_pieces` a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
-    Pieces are dealt by hash to one task per ``DOCUMENTS_PER_TASK`` of the ``documents``, so every task sees the same
-    mix of lengths, and a group of copies is spread like any other documents. Further columns are carried along, and
-    those with the names of the two new ones are replaced. No pieces give no rows.
+    Pieces are dealt by hash to a number of tasks that follows the number of ``documents``. So every task sees the same
+    mix of lengths, and a group of copies is spread like any other documents. A task packs ``pool_tokens`` at a time.
+    Further columns are carried along, and those with the names of the two new ones are replaced. No pieces give no
+    rows.
     """
     carried = pieces.drop("sequence_id", "offset")
 
@@ -144,7 +145,7 @@ def pack_pieces(
             yield from placed.to_batches()
             next_id += bins.max() + 1
 
-    tasks = max(math.ceil(documents / DOCUMENTS_PER_TASK), 1)
+    tasks = min(documents // DOCUMENTS_PER_TASK + 1, MAX_SHARDS)
     # The order mixes the documents, and is total so that a task that is run again packs the same sequences.
     order = [F.xxhash64("doc_id", "piece"), F.xxhash64(*map(column, carried.columns))]
     dealt = carried.repartition(tasks, "doc_id", "piece", "length").sortWithinPartitions(*order)

@@ -47,10 +47,8 @@ def assert_rows(actual: DataFrame, expected: Iterable[Sequence]) -> None:
 def connect(data_dir: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view per input table."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = data_dir / f"{name}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in data_dir.glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 

@@ -1,20 +1,17 @@
 """The jobs whose results SQL can state, against DuckDB."""
 
-import duckdb
 import pytest
 
 from featuretable.expected_sql import statement
 from featuretable.llm import queries
-from tests.support import assert_rows
+from tests.support import assert_rows, connect
 
 
 @pytest.mark.parametrize("job", [queries.benchmark_overlap, queries.url_verdicts, queries.warc_round_trip])
 def test_job_matches_its_sql(spark, data_root, job):
     folder = data_root / "sf0.01"
     result = job(spark, str(folder))
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark", "pages"):
-            connection.read_parquet(str(folder / f"{table}.parquet")).create_view(table)
+    with connect(folder) as connection:
         expected = connection.sql(statement(job.__name__))
         assert result.columns == expected.columns
         assert_rows(result, expected.fetchall())

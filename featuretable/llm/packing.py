@@ -26,8 +26,8 @@ from featuretable.llm.tokens import load_encoder, share_tokenizer
 CAPACITY = 2048
 DOCUMENTS_PER_TASK = 20_000
 
-# The most tokens that a task holds and packs together: 160 MiB of ids.
-POOL_TOKENS = 40 * 2**20
+# The most tokens that a task holds and packs together: 64 MiB of ids.
+POOL_TOKENS = 2**24
 
 _RELAXED_SLACKS = (2, 8, 32, 128)
 

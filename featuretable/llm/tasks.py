@@ -22,6 +22,9 @@ Batches = Iterator[pa.RecordBatch]
 # Text is processed in slices of this size, which bounds a worker's memory and keeps its arrays in the CPU's cache.
 SLICE_BYTES = 2**18
 
+# Spark's default of 64 MiB is held several times over, outside the heap of the executor and in its Python workers.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 _PACKAGE = Path(__file__).parents[1]
 
 
@@ -39,6 +42,13 @@ def _ship_package(context: SparkContext) -> None:
     context.addPyFile(path)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the code, and have Spark send small Arrow batches unless the session has chosen a size."""
+    _ship_package(spark.sparkContext)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_of(name: str) -> Column:
     """A text column in which null is empty and bytes that are not UTF-8 are U+FFFD."""
     return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
@@ -46,7 +56,7 @@ def text_of(name: str) -> Column:
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
-    _ship_package(df.sparkSession.sparkContext)
+    _prepare(df.sparkSession)
     return df.mapInArrow(function, schema)
 
 
@@ -56,7 +66,7 @@ def map_column(values: Column, function: Callable[[pa.Array], pa.Array], return_
     def apply(batch: pa.Array) -> pa.Array:
         return function(batch)
 
-    _ship_package(SparkSession.active().sparkContext)
+    _prepare(SparkSession.active())
     # The mark only keeps the optimizer from evaluating the function a second time for a filter on its result.
     return F.arrow_udf(apply, return_type).asNondeterministic()(values)
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from featuretable.functions.dates import midnight
 from featuretable.functions.numbers import zscore
 from featuretable.operators.clean import parse_numbers
-from featuretable.operators.combine import Listed, attach_statistics
+from featuretable.operators.combine import Listed
 from featuretable.operators.dedupe import keep_first, keep_last
 from featuretable.operators.rollup import drop_null_keys
 from featuretable.operators.scale import group_moments, zscore_by_peers
 from featuretable.plans.layouts import BENCHMARK_STATISTICS
 from featuretable.plans.measures.panel import LATEST_ORDER, SERIES, series_rows, signed, with_period_end, with_value
-from featuretable.runtime import materialize
+from featuretable.runtime import broadcast_if_small, materialize, measure_size
 
 PEER_GROUP = ("state", "measure_id")
 SCORES = ("qm_domain_z_state", "qm_domain_z_us")
@@ -31,15 +31,19 @@ def peer_zscores(measures: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def typed_benchmarks(extract: DataFrame, lower_is_better: Listed) -> DataFrame:
-    """The first benchmark of each state and measure, with its means signed like the values they are compared to."""
+    """The first benchmark of each state and measure, with its means signed like the values they are compared to.
+
+    States are skewed, so the result is marked for broadcast if the text that it comes from is small.
+    """
     listed = drop_null_keys(extract.select("row_no", *PEER_GROUP, *BENCHMARK_STATISTICS), PEER_GROUP)
     first = parse_numbers(keep_first(listed, PEER_GROUP, ["row_no"]), BENCHMARK_STATISTICS)
-    return signed(first, lower_is_better, ["state_mean", "us_mean"]).drop("row_no")
+    typed = signed(first, lower_is_better, ["state_mean", "us_mean"]).drop("row_no")
+    return broadcast_if_small(typed, measure_size(listed).bytes)
 
 
 def benchmark_zscores(measures: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """Add both z-scores from the row of :func:`typed_benchmarks` for the state and measure, and ``has_benchmark``."""
-    matched = attach_statistics(measures, benchmarks.withColumn("_matched", F.lit(True)), PEER_GROUP)
+    matched = measures.join(benchmarks.withColumn("_matched", F.lit(True)), list(PEER_GROUP), "left")
     return matched.select(
         *measures.columns,
         zscore(F.col("value"), F.col("state_mean"), F.col("state_std")).alias("qm_z_state"),

@@ -74,6 +74,31 @@ def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, data])
 
 
+def pack_varints(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """:func:`pack` for integers that are not negative and mostly small, at seven bits to a byte (LEB128)."""
+    starts = offsets_of(np.searchsorted(1 << np.arange(7, 63, 7), values, "right") + 1)
+    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        longer = np.flatnonzero(values > 0x7F)
+        data[at] = values.astype(np.uint8)
+        data[at[longer]] |= 0x80
+        at, values = at[longer] + 1, values[longer] >> 7
+    return pack(data, starts[offsets])
+
+
+def unpack_varints(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """Undo :func:`pack_varints`."""
+    data, offsets = unpack(column)
+    ends = np.flatnonzero(data < 0x80)
+    values, longer = data[ends].astype(np.int64), np.flatnonzero(data[ends - 1] > 0x7F)
+    at = ends[longer] - 1
+    while len(longer):
+        values[longer] = values[longer] << 7 | data[at] & 0x7F
+        goes_on = data[at - 1] > 0x7F
+        longer, at = longer[goes_on], at[goes_on] - 1
+    return values, np.searchsorted(ends, offsets)
+
+
 def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     """An array column whose rows are the values between consecutive offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -14,12 +14,14 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretable.llm.arrays import byte_slices, mix, offsets_of, owners, pack, runs, unpack
+from featuretable.llm.arrays import byte_slices, mix, offsets_of, owners, pack_varints, runs, unpack_varints
 from featuretable.llm.tasks import SLICE_BYTES, Batches, map_batches, text_of
 from featuretable.llm.words import Words
+from featuretable.runtime import materialize_table
 
 VOCABULARY_SIZE = 500_000
 MIN_WORD_COUNT = 2
@@ -37,9 +39,6 @@ _ID_BITS = 20
 _ID_MASK, _BIGRAM_MASK = 2**_ID_BITS - 1, 4**_ID_BITS - 1
 _COUNTING_BYTES = 2**22
 
-_ASKED = np.dtype([("bigram", np.int64), ("counts", np.uint32, 2)])
-_ANSWERED = np.dtype([("counts", np.int64, 2)])
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -52,12 +51,12 @@ class Vocabulary:
     def _index(self) -> pd.Index:
         return pd.Index(self.hashes)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """Each text's tokens, ending in the boundary, as 32-bit ids."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's tokens, ending in the boundary, and the texts' offsets. Frequent words have small ids."""
         words = Words.normalized(texts)
         places = self._index.get_indexer(words.hashes.view(np.int64))
-        ids = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD).astype(np.int32)
-        return pack(np.insert(ids, words.offsets[1:], _BOUNDARY), offsets_of(words.counts + 1))
+        ids = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD)
+        return np.insert(ids, words.offsets[1:], _BOUNDARY), offsets_of(words.counts + 1)
 
 
 def _tally(keys: np.ndarray, in_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +69,7 @@ def _tally(keys: np.ndarray, in_target: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _count_words(batches: Batches) -> Batches:
-    """Partial counts by word hash. The two smallest hashes stand for all documents and for all words."""
+    """Partial counts by word hash. The hashes 0 and 1 stand for all documents and for all words."""
     for batch in batches:
         for rows in byte_slices(batch["text"], _COUNTING_BYTES):
             words, is_target = Words.normalized(batch["text"][rows]), batch["is_target"][rows].to_numpy(False)
@@ -92,10 +91,22 @@ def _fit_vocabulary(rows: DataFrame, size: int, min_count: int) -> Vocabulary:
     return Vocabulary(chosen["word"].to_numpy()[_FIRST_WORD:], counts)
 
 
+def _encode_blocks(batches: Batches, vocabulary: Vocabulary, block_tokens: int) -> Batches:
+    """Replace texts by their ``ids``. Blocks are cut by position, so that no key or text can make one large."""
+    first_block, tokens_before = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        for rows in byte_slices(batch["text"], SLICE_BYTES):
+            ids, offsets = vocabulary.encode(batch["text"][rows])
+            blocks = pa.array(first_block + (tokens_before + offsets[:-1]) // block_tokens)
+            tokens_before += len(ids)
+            numbered = batch[rows].drop_columns("text").append_column("block", blocks)
+            yield numbered.append_column("ids", pack_varints(ids, offsets))
+
+
 def _bigrams(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Each token of a block together with the one before it, and the number of tokens in each document."""
-    ids, offsets = unpack(block["ids"], np.int32)
-    return np.roll(ids, 1).astype(np.int64) << _ID_BITS | ids, np.diff(offsets)
+    ids, offsets = unpack_varints(block["ids"])
+    return np.roll(ids, 1) << _ID_BITS | ids, np.diff(offsets)
 
 
 def _route(bigrams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,27 +117,32 @@ def _route(bigrams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _ask(block: pa.Table, shards: int) -> pa.Table:
+    """A message to each shard, with three numbers per bigram: its distance from the one before, and its two counts."""
     bigrams, sizes = _bigrams(block)
     distinct, counts = _tally(bigrams, np.repeat(block["is_target"].to_numpy(), sizes))
     order, owner = _route(distinct, shards)
     shard, asked = runs(owner)
-    message = pack(np.rec.fromarrays([distinct[order], counts[order]], _ASKED), offsets_of(asked))
+    offsets, gaps = offsets_of(asked), np.diff(distinct[order], prepend=0)
+    gaps[offsets[:-1]] = distinct[order[offsets[:-1]]]
+    message = pack_varints(np.column_stack([gaps, counts.take(order, axis=0)]).ravel(), 3 * offsets)
     return pa.table({"block": pa.repeat(block["block"][0], len(shard)), "shard": shard, "message": message})
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    asked, offsets = unpack(questions["message"], _ASKED)
-    bigram, _ = pd.factorize(asked["bigram"])
-    answered = np.empty(len(asked), _ANSWERED)
-    for model, counts in enumerate(asked["counts"].T):
-        answered["counts"][:, model] = np.bincount(bigram, counts)[bigram]
-    return questions.drop_columns("message").append_column("message", pack(answered, offsets))
+    """A reply to each message of a shard, with the two total counts of each bigram in it."""
+    numbers, offsets = unpack_varints(questions["message"])
+    (gaps, *counts), offsets = numbers.reshape(-1, 3).T, offsets // 3
+    reached = offsets_of(gaps)
+    bigram, _ = pd.factorize(reached[1:] - np.repeat(reached[offsets[:-1]], np.diff(offsets)))
+    totals = np.column_stack([np.bincount(bigram, of_model) for of_model in counts]).astype(np.int64)
+    replies = pack_varints(totals.take(bigram, axis=0).ravel(), 2 * offsets)
+    return questions.drop_columns("message").append_column("message", replies)
 
 
 def _score(block: pa.Table, answers: pa.Table, shards: int, vocabulary: Vocabulary, smoothing: float) -> pa.Table:
     bigrams, sizes = _bigrams(block)
     distinct, _ = runs(np.sort(bigrams))
-    totals = unpack(answers.sort_by("shard")["message"], _ANSWERED)[0]["counts"]
+    totals = unpack_varints(answers.sort_by("shard")["message"])[0].reshape(-1, 2)
 
     # One entry for each distinct bigram of each document, with the document's own counts of it and of its two tokens.
     entry, own = runs(np.sort(owners(sizes) << 2 * _ID_BITS | bigrams))
@@ -181,12 +197,10 @@ def score_cross_entropy(
     rows = docs.select(F.col("doc_id").cast("long"), flag, text_of("text").alias("text"))
     fitted = _fit_vocabulary(rows, vocabulary_size, min_word_count)
     vocabulary = docs.sparkSession.sparkContext.broadcast(fitted)
-    blocks = shards = int(fitted.counts[1].sum()) // block_tokens + 1
+    shards = int(fitted.counts[1].sum()) // block_tokens + 1
 
     def encode(batches: Batches) -> Batches:
-        for batch in batches:
-            for part in byte_slices(batch["text"], SLICE_BYTES):
-                yield batch[part].drop_columns("text").append_column("ids", vocabulary.value.encode(batch["text"][part]))
+        return _encode_blocks(batches, vocabulary.value, block_tokens)
 
     def ask(block: pa.Table) -> pa.Table:
         return _ask(block, shards)
@@ -194,8 +208,7 @@ def score_cross_entropy(
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         return _score(block, answers, shards, vocabulary.value, smoothing)
 
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
-    encoded = map_batches(dealt, encode, "doc_id long, is_target boolean, block long, ids binary")
+    encoded = materialize_table(map_batches(rows, encode, "doc_id long, is_target boolean, block long, ids binary"))
     messages = "block long, shard long, message binary"
     answers = encoded.groupBy("block").applyInArrow(ask, messages).groupBy("shard").applyInArrow(_answer, messages)
     scores = "doc_id long, is_target boolean, n_tokens long, target_bits double, background_bits double, score double"

@@ -5,9 +5,13 @@ import random
 from collections import Counter
 from itertools import chain, pairwise
 
+import numpy as np
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from featuretable.llm import queries
+from featuretable.llm.arrays import offsets_of, pack_varints, unpack_varints
 from featuretable.llm.cross_entropy import SMOOTHING, UNIGRAM_SHARE, score_cross_entropy
 from tests.llm.support import ODD_DOCUMENTS, documents, normalized_words
 from tests.support import assert_rows
@@ -37,6 +41,12 @@ def brute_force(rows, is_target, min_count=2):
         yield doc_id, flags[number], len(bigrams[number]), target, background, target - background
 
 
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1))))
+def test_variable_length_integers_round_trip(rows):
+    values, offsets = np.fromiter(chain.from_iterable(rows), np.int64), offsets_of([len(row) for row in rows])
+    assert [part.tolist() for part in unpack_varints(pack_varints(values, offsets))] == [list(values), list(offsets)]
+
+
 def test_sharded_counts_give_the_scores_of_plain_counting(spark):
     pick = random.Random(0)
     topics = ["the cat sat on a mat".split(), "the fund rose by a point".split()]

@@ -78,7 +78,7 @@ def _followers(candidates: DataFrame) -> DataFrame:
     """Each ``bucket`` with its most central text, the ``pivot``, and each other ``node`` in it."""
     members = candidates.select("node", "centrality", F.explode("buckets").alias("bucket"))
     pivots = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node"))["node"].alias("pivot"))
-    return materialize(members.join(pivots, "bucket").where("node != pivot").drop("centrality"))
+    return materialize(members.join(broadcast_if_small(pivots), "bucket").where("node != pivot").drop("centrality"))
 
 
 def _verify(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
@@ -106,7 +106,7 @@ def _open_nodes(followers: DataFrame, components: DataFrame) -> DataFrame:
     """The texts that share a bucket with a text of another component, and may not have been compared with it."""
     placed = _with_component(followers, components)
     buckets = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("is_open"))
-    return placed.join(buckets.where("is_open"), "bucket", "semi").select("node", "component").distinct()
+    return placed.join(broadcast_if_small(buckets.where("is_open")), "bucket").select("node", "component").distinct()
 
 
 def _list_shingles(batches: Batches) -> Batches:
@@ -128,11 +128,12 @@ def _prefixes(texts: DataFrame, threshold: float) -> DataFrame:
     frequencies = listed.groupBy("shingle").agg(
         F.count("*").alias("frequency"), (F.min("component") < F.max("component")).alias("is_shared")
     )
-    commoner = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle").rowsBetween(Window.unboundedPreceding, 0)
+    commoner = Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle")
     rest = F.struct(
         F.row_number().over(commoner).alias("count"), F.sum(F.col("weight") - 1).over(commoner).alias("extra"), "total"
     )
-    ranked = listed.join(frequencies.where("is_shared"), "shingle").withColumn("rest", rest)
+    # Adaptive execution splits the join's hot shingles only if the aggregate on the other side is a stored table.
+    ranked = listed.join(materialize_table(frequencies.where("is_shared")), "shingle").withColumn("rest", rest)
     prefixes = ranked.where(_share(F.col("rest"), F.col("rest.count")) >= threshold - _ROUNDING)
     return materialize(prefixes.select("shingle", "node", "component", "rest"))
 
@@ -146,8 +147,8 @@ def _remaining_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """Pairs of ``node`` and ``pivot`` from different components, among which are all that are similar.
 
     If the shingles that two texts share have the shares p and q of their weights, their similarity is at most
-    1 / (1/p + 1/q - 1). So one of the two, the pivot, has a share of at least 2t / (1 + t). A text is tested against the
-    best case of each component before its pivots, so that the members of one component never meet.
+    1 / (1/p + 1/q - 1). So one of the two, the pivot, has a share of at least 2t / (1 + t). A text is tested against
+    the best case of each component before its pivots, so that the members of one component never meet.
     """
     prefixes = _prefixes(texts, threshold)
     pivots = (
@@ -157,7 +158,7 @@ def _remaining_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     )
     group = ["shingle", "pivot_component", "pivot_size"]
     best_case = "max(pivot_rest.count) AS count, max(pivot_rest.extra) AS extra, min(pivot_rest.total) AS total"
-    best_cases = pivots.groupBy(group).agg(F.expr(f"struct({best_case})").alias("pivot_rest"))
+    best_cases = materialize_table(pivots.groupBy(group).agg(F.expr(f"struct({best_case})").alias("pivot_rest")))
 
     shared = F.least("rest.count", "pivot_rest.count")
     p, q = _share(F.col("rest"), shared), _share(F.col("pivot_rest"), shared)

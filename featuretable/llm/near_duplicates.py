@@ -58,19 +58,26 @@ class Similarity:
 
 
 def _candidates(signed: DataFrame) -> DataFrame:
-    """The texts that share ``buckets`` with another text. The fuller those are, the greater its ``centrality``."""
-    members = signed.select(F.col("key.text_hash").alias("node"), F.explode("buckets").alias("bucket"))
+    """The texts that share ``buckets`` with another, each with the ``key`` of one document that has it.
+
+    The fuller those buckets are, the greater the text's ``centrality``.
+    """
+    members = signed.selectExpr("key.doc_id", "key.text_hash AS node", "explode(buckets) AS bucket")
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), (F.min("node") < F.max("node")).alias("mixed"))
     shared = members.join(broadcast_if_small(buckets.where("mixed").drop("mixed")), "bucket")
-    gathered = shared.groupBy("node").agg(F.collect_set(F.struct("bucket", "size")).alias("shared"))
+    gathered = shared.groupBy("node").agg(
+        F.expr("struct(min(doc_id) AS doc_id, node AS text_hash) AS key"),
+        F.expr("collect_set(struct(bucket, size)) AS shared"),
+    )
     centrality = "aggregate(shared.size, 0L, (total, size) -> total + size) AS centrality"
-    return materialize(gathered.selectExpr("node", "shared.bucket AS buckets", centrality))
+    return materialize(gathered.selectExpr("node", "key", "shared.bucket AS buckets", centrality))
 
 
 def _shingles_of(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles of each candidate. Reading the documents again costs less than storing the shingles of all."""
-    texts = docs.select(document_key()["text_hash"].alias("node"), "text")
-    wanted = texts.join(broadcast_if_small(candidates.select("node")), "node", "semi").dropDuplicates(["node"])
+    texts = docs.select(document_key().alias("key"), "text")
+    chosen = texts.join(broadcast_if_small(candidates.select("key")), "key", "semi")
+    wanted = chosen.selectExpr("key.text_hash AS node", "text").dropDuplicates(["node"])
     return materialize_table(wanted.select("node", map_texts("text", similarity.shingles, "binary").alias("shingles")))
 
 

@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One Gold run generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Also the smallest split. At the default of 4 MiB, a single task parses some 400,000 compressed rows of text.
+    "spark.sql.files.openCostInBytes": str(2**20),
 }
 
 

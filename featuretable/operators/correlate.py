@@ -1,6 +1,7 @@
 """Pearson correlations between the columns of a table, each over the rows where both columns are present."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -9,19 +10,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from featuretable.functions.expressions import quoted, text_array
+from featuretable.operators.combine import union_all
 from featuretable.operators.schema import columns_of_type
 
+# A task pairs two tiles of at most so many columns, so that none of its matrices exceeds 8 MB.
+TILE_COLUMNS = 500
+
 _MOMENTS = "a int, b int, n double, mean_a double, mean_b double, squares_a double, squares_b double, products double"
 _RANGES = "least_a double, least_b double, greatest_a double, greatest_b double"
 
 
-def _partition_moments(df: DataFrame) -> DataFrame:
-    """Reduce each partition to one row of moments per pair of columns, using matrix products.
+def _partition_moments(df: DataFrame, left: Sequence[int], right: Sequence[int]) -> DataFrame:
+    """Reduce each partition to one row of moments per pair of a ``left`` and a ``right`` column, by matrix products.
 
     The work function is nested so that Spark sends it to the executors, which then need no copy of this package.
     In every matrix, entry ``[a, b]`` describes column ``a`` over the rows where ``b`` is present too.
     """
-    width = len(df.columns)
+    positions, names = sorted({*left, *right}), df.columns
+    width = len(positions)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, mean, squares, products = np.zeros((4, width, width))
@@ -52,13 +58,14 @@ def _partition_moments(df: DataFrame) -> DataFrame:
                 least[:, group] = np.fmin(least[:, group], np.fmin.reduce(rows, initial=np.inf)[:, None])
                 greatest[:, group] = np.fmax(greatest[:, group], np.fmax.reduce(rows, initial=-np.inf)[:, None])
 
-        a, b = np.indices((width, width), dtype=np.int32)
+        a, b = np.array(positions, np.int32)[np.indices((width, width))]
+        wanted = (a <= b) & np.isin(a, left) & np.isin(b, right)
         matrices = [a, b, n, mean, mean.T, squares, squares.T, products, least, least.T, greatest, greatest.T]
-        yield pa.record_batch([matrix[a <= b] for matrix in matrices], names=fields)
+        yield pa.record_batch([matrix[wanted] for matrix in matrices], names=fields)
 
     schema = f"{_MOMENTS}, {_RANGES}"
     fields = [field.split()[0] for field in schema.split(", ")]
-    return df.mapInArrow(summarize, schema)
+    return df.select([names[position] for position in positions]).mapInArrow(summarize, schema)
 
 
 def _merge_moments(parts: DataFrame) -> DataFrame:
@@ -83,7 +90,9 @@ def _correlate(df: DataFrame, features: Mapping[str, str]) -> DataFrame:
     values = df.selectExpr(*(f"double({quoted(name)}) AS _{i}" for i, name in enumerate(features.values())))
     # A row of nulls counts for no pair, but makes an empty table report every pair.
     blank = spark.range(0, 1, numPartitions=1).selectExpr(*(f"double(NULL) AS {name}" for name in values.columns))
-    moments = _merge_moments(_partition_moments(values.union(blank)))
+    rows, tiles = values.union(blank), batched(range(len(features)), TILE_COLUMNS)
+    parts = (_partition_moments(rows, left, right) for left, right in combinations_with_replacement(tiles, 2))
+    moments = _merge_moments(union_all(parts))
     both_orders = "inline(array_distinct(array(struct(a AS x, b AS y), struct(b AS x, a AS y))))"
     return moments.selectExpr("*", both_orders).selectExpr(
         f"{text_array(features)}[x] AS feature_a",
@@ -99,7 +108,8 @@ def correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     """``feature_a``, ``feature_b``, ``pair_count`` and ``correlation`` for every ordered pair of the columns.
 
     By default all numeric columns are taken. The correlation is null if either is constant over the rows the two
-    share. The table is read once, and what is shuffled depends on its width and partitions, not on its rows.
+    share. Each column is read once for every ``TILE_COLUMNS`` columns, and what is shuffled depends on the table's
+    width and partitions, not on its rows.
     """
     columns = columns_of_type(df, NumericType) if columns is None else columns
     return _correlate(df, {name: name for name in columns})

@@ -7,7 +7,7 @@ import pytest
 from featuretable import runtime
 from featuretable.operators import quantiles
 from featuretable.operators.combine import attach_statistics
-from featuretable.operators.correlate import correlations, rank_by_target
+from featuretable.operators.correlate import TILE_COLUMNS, correlations, rank_by_target
 from featuretable.operators.impute import impute_group_median
 from featuretable.operators.outliers import trim_until_stable
 from tests.support import assert_rows, frame, physical_plan
@@ -102,7 +102,9 @@ def test_trimming_agrees_with_brute_force(values, groups, monkeypatch, limit):
     assert_rows(trimmed, [(key, *trim_by_brute_force(cells)) for key, cells in groups.items() if key != "hot"])
 
 
-def test_correlations_agree_with_pandas(spark):
+@pytest.mark.parametrize("tile_columns", [TILE_COLUMNS, 3])
+def test_correlations_agree_with_pandas(spark, monkeypatch, tile_columns):
+    monkeypatch.setattr("featuretable.operators.correlate.TILE_COLUMNS", tile_columns)
     rng = np.random.default_rng(3)
     base = rng.normal(size=30_000)
     table = pd.DataFrame(

@@ -9,7 +9,8 @@ WITH rules(rule_host, rule_path, rule_verdict) AS (
     FROM pages
 )
 SELECT page_id, host, path, rule_host || rule_path AS rule, coalesce(rule_verdict, CASE
-    WHEN regexp_matches(host, '(^|\.)(ads-track|adult-x|casino-win|cheap-pills|free-bets|spam-farm)\.example\.(com|net|org)$')
+    WHEN regexp_matches(host,
+        '(^|[.@])(ads-track|adult-x|casino-win|cheap-pills|free-bets|spam-farm)\.example\.(com|net|org)\.?(:\d*)?$')
     THEN 'block' ELSE 'allow' END) AS verdict
 FROM urls LEFT JOIN rules ON ends_with('.' || host, '.' || rule_host) AND starts_with(path, rule_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule_host || rule_path) DESC) = 1

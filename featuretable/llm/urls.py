@@ -19,6 +19,11 @@ def _lower(host: Column) -> Column:
     return F.translate(host, ascii_uppercase, ascii_lowercase)
 
 
+def _domain(host: Column) -> Column:
+    """The name that a host is reached by: without user information, port or final dot."""
+    return F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(?::\d*+)?\z", "")
+
+
 def split_url(name: str) -> Column:
     """The lower-cased ``host`` after the first ``://`` and the ``path`` after it. Without ``://``, both are empty."""
     host, path = (F.regexp_extract(text_of(name), _HOST_AND_PATH, group) for group in (1, 2))
@@ -36,7 +41,7 @@ def _entries(rules: DataFrame, blocked_domains: DataFrame | None) -> DataFrame:
     host = _lower(text_of("host"))
     entries = rules.select(_entry(F.lit(True), host, text_of("path"), text_of("verdict") != "allow").alias("key"))
     if blocked_domains is not None:
-        entries = entries.union(blocked_domains.select(_entry(F.lit(False), host, F.lit(""), F.lit(True))))
+        entries = entries.union(blocked_domains.select(_entry(F.lit(False), _domain(host), F.lit(""), F.lit(True))))
     return materialize(entries.where("key.host != ''"))
 
 
@@ -48,7 +53,8 @@ def _possible_entries(entries: DataFrame) -> Column:
     short_enough = F.expr(f"filter(CAST(array({listed}) AS ARRAY<{shape_type}>), s -> s.path_size <= length(path))")
 
     def entry(shape: Column) -> Column:
-        parent = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
+        host = F.when(shape["is_rule"], F.col("host")).otherwise(_domain(F.col("host")))
+        parent = F.call_function("substring_index", host, F.lit("."), -shape["labels"])
         return _entry(shape["is_rule"], parent, F.left("path", shape["path_size"]), shape["blocks"])
 
     return F.transform(short_enough, entry)
@@ -66,7 +72,9 @@ def judge_urls(
     ``rules`` has ``host``, ``path`` and ``verdict``, where anything but ``allow`` blocks. A rule fits its host and all
     subdomains if the URL's path starts with its own, which is empty if null. The longest rule wins, then the longer
     host, then ``block``. Without a fitting rule, a URL is blocked if it lies under a ``host`` of ``blocked_domains``,
-    and allowed otherwise, as is a null or malformed URL. Repeated entries and those without a host have no effect.
+    and allowed otherwise, as is a null or malformed URL. Rules take a host as it is written, whereas a blocked domain
+    cannot hide behind user information, a port or a final dot. Repeated entries and those without a host have no
+    effect.
 
     Every row stays, with its other columns; those with the names of the four new ones are replaced. ``pages`` must
     give the same URLs each time it is read. See :func:`featuretable.llm.bloom.keep_listed` for the last two arguments.

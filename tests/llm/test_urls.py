@@ -30,6 +30,12 @@ CASES = [
     ("ftp://tie.invalid#top", "tie.invalid", "", "tie.invalid", "block"),
     ("http://É.spam.invalid/x", "É.spam.invalid", "/x", None, "block"),
     ("http://É.spam.invalid/x", "É.spam.invalid", "/x", None, "block"),
+    ("http://spam.invalid:8080/x", "spam.invalid:8080", "/x", None, "block"),
+    ("http://www.spam.invalid./x", "www.spam.invalid.", "/x", None, "block"),
+    ("http://news.test:1@Spam.invalid.:/x", "news.test:1@spam.invalid.:", "/x", None, "block"),
+    ("http://spam.invalid@other.invalid/x", "spam.invalid@other.invalid", "/x", None, "allow"),
+    ("http://[::1]:80/x", "[::1]:80", "/x", None, "allow"),
+    ("http://news.test:80/es/", "news.test:80", "/es/", None, "allow"),
     ("http://spam.invalid/fine\n", "spam.invalid", "/fine\n", "spam.invalid/fine", "allow"),
     (
         "http://" + "a." * 50_000 + "test/" + "p" * 100_000,

@@ -5,6 +5,9 @@ stage before it kept. Its result is stored as Parquet in the shared folder, so a
 stage. The filters return the rows they keep unchanged, with all their columns, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +16,13 @@ from featuretable.llm.near_duplicates import drop_near_duplicates
 from featuretable.llm.packing import pack_documents
 from featuretable.llm.quality import drop_low_quality
 from featuretable.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENIZER, read_table, toxicity_model
+from featuretable.llm.stages import describe_stages, publish_stages, tables_fingerprint
 from featuretable.llm.tokens import tokenizer_path
 from featuretable.llm.toxicity import drop_toxic
 from featuretable.runtime import materialize_table
+from featuretable.session import create_session
+
+INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +61,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+    """Apply all stages to the folder's ``documents``. The result lasts as long as the application."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like :func:`run`, but keep and return every stage's result. A stopped run goes on after its last whole stage."""
+    fingerprint = tables_fingerprint(spark, sf_dir, INPUT_TABLES)
+    return publish_stages(read_table(spark, sf_dir, "documents"), STAGES, sf_dir, output_dir, fingerprint)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Publish the stages from the command line, and print how many rows each of them left."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data-dir", required=True, help=f"folder with the tables {', '.join(INPUT_TABLES)}")
+    parser.add_argument("--out-dir", required=True, help="folder to publish into; name it again to resume a run")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or create_session()
+    results = publish(spark, options.data_dir, options.out_dir)
+    print(describe_stages(read_table(spark, options.data_dir, "documents"), results))
+
+
+if __name__ == "__main__":
+    main()

@@ -47,3 +47,15 @@ def test_a_run_packs_most_of_the_sample(spark, data_root):
     packed = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
     assert documents / 2 < packed.where("piece = 0").count() < documents
     assert packed.where("offset + length > 2048 OR length(ids) != 4 * length").isEmpty()
+
+
+def test_the_command_publishes_each_stage_once(spark, data_root, tmp_path, capsys):
+    reports = []
+    for _ in range(2):
+        corpus_pipeline.main(["--data-dir", str(data_root / "sf0.001"), "--out-dir", str(tmp_path)])
+        reports.append(capsys.readouterr().out)
+    assert reports[0] == reports[1]
+    assert {(tmp_path / name / "CURRENT").read_text() for name, _ in corpus_pipeline.STAGES} == {"00000001"}
+    kept, packed = (pq.read_table(tmp_path / name / "00000001" / "rows") for name in ("decontamination", "packing"))
+    assert set(packed["doc_id"].to_pylist()) == set(kept["doc_id"].to_pylist())
+    assert reports[0].endswith(f"packing: {len(kept)} rows in, {len(packed)} out\n")

@@ -6,9 +6,10 @@ from all documents, are scaled to the size of the target's.
 
 The bigram counts are never in one place. Each block of documents sends its distinct bigrams with their counts to the
 shards that own them, and each shard answers with the totals. However frequent a bigram is, a block sends it once.
+Nor is the vocabulary in one place: its most frequent words are broadcast, and a block looks up its others in a join.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -18,12 +19,23 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretable.llm.arrays import byte_slices, mix, offsets_of, owners, pack_varints, runs, unpack_varints
+from featuretable.llm.arrays import (
+    GOLDEN,
+    byte_slices,
+    mix,
+    offsets_of,
+    owners,
+    pack,
+    pack_varints,
+    runs,
+    unpack,
+    unpack_varints,
+)
 from featuretable.llm.tasks import SLICE_BYTES, Batches, map_batches, text_of
 from featuretable.llm.words import Words
 from featuretable.runtime import materialize_table
 
-VOCABULARY_SIZE = 500_000
+BROADCAST_WORDS = 500_000
 MIN_WORD_COUNT = 2
 BLOCK_TOKENS = 2**19
 
@@ -35,28 +47,52 @@ UNIGRAM_SHARE = 0.5
 # One token both ends a document and stands before its first word. Another stands for all words outside the vocabulary.
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 
-_ID_BITS = 20
-_ID_MASK, _BIGRAM_MASK = 2**_ID_BITS - 1, 4**_ID_BITS - 1
 _COUNTING_BYTES = 2**22
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the known words, and each token's ``counts`` in the target (row 0) and background (row 1)."""
+    """A part of a vocabulary: the ``hashes`` of its words, and its tokens' ``counts`` in the target and background.
+
+    ``size`` is the number of tokens in the whole vocabulary, and ``model_sizes`` are the two sums of all their counts.
+    """
 
     hashes: np.ndarray
     counts: np.ndarray
+    size: int
+    model_sizes: np.ndarray
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.hashes)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's tokens, ending in the boundary, and the texts' offsets. Frequent words have small ids."""
+    @property
+    def n_ids(self) -> int:
+        """The number of tokens in this part."""
+        return self.counts.shape[1]
+
+    @property
+    def is_whole(self) -> bool:
+        """Whether every word outside this part is unknown."""
+        return self.n_ids == self.size
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """Each text's tokens, ending in the boundary, the texts' offsets, and the hashes of their pending words.
+
+        Frequent words have small ids. A pending word has the unknown token until it is looked up.
+        """
         words = Words.normalized(texts)
         places = self._index.get_indexer(words.hashes.view(np.int64))
         ids = np.where(places < 0, _UNKNOWN, places + _FIRST_WORD)
-        return np.insert(ids, words.offsets[1:], _BOUNDARY), offsets_of(words.counts + 1)
+        missed = np.flatnonzero((places < 0) & (not self.is_whole))
+        pending = pack(words.hashes[missed], np.searchsorted(missed, words.offsets))
+        return np.insert(ids, words.offsets[1:], _BOUNDARY), offsets_of(words.counts + 1), pending
+
+    def with_words(self, words: pa.Table) -> "Vocabulary":
+        """This part followed by rows of ``word``, ``target`` and ``background``."""
+        hashes = np.append(self.hashes, words["word"].to_numpy())
+        counts = np.hstack([self.counts, [words["target"].to_numpy(), words["background"].to_numpy()]])
+        return replace(self, hashes=hashes, counts=counts)
 
 
 def _tally(keys: np.ndarray, in_target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -79,16 +115,22 @@ def _count_words(batches: Batches) -> Batches:
             yield pa.record_batch({"word": hashes, "target": target, "background": background})
 
 
-def _fit_vocabulary(rows: DataFrame, size: int, min_count: int) -> Vocabulary:
+def _fit_vocabulary(rows: DataFrame, head_words: int, min_count: int) -> tuple[Vocabulary, DataFrame]:
+    """The head of the vocabulary, which is its most frequent words, and a table of all its words."""
     counted = map_batches(rows.drop("doc_id"), _count_words, "word long, target long, background long")
-    words = counted.groupBy("word").agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+    sums = F.sum("target").alias("target"), F.sum("background").alias("background")
     is_total = F.col("word").isin(_BOUNDARY, _UNKNOWN)
-    order = [F.when(is_total, F.col("word")).asc_nulls_last(), F.desc("target"), F.desc("background"), "word"]
-    chosen = words.where(is_total | (F.col("target") >= min_count)).orderBy(*order).limit(size + _FIRST_WORD).toArrow()
-    counts = np.zeros((2, max(len(chosen), _FIRST_WORD)), np.int64)
-    counts[:, : len(chosen)] = chosen["target"].to_numpy(), chosen["background"].to_numpy()
-    counts[:, _UNKNOWN] -= counts[:, _FIRST_WORD:].sum(axis=1)
-    return Vocabulary(chosen["word"].to_numpy()[_FIRST_WORD:], counts)
+    kept = materialize_table(counted.groupBy("word").agg(*sums).where(is_total | (F.col("target") >= min_count)))
+
+    totals, kinds = np.zeros((3, 3), np.int64), F.when(is_total, F.col("word")).otherwise(_FIRST_WORD)
+    for kind, *figures in kept.groupBy(kinds).agg(*sums, F.count("*")).collect():
+        totals[kind] = figures
+    (documents, all_words, known_words), size = totals[:, :2], int(totals[_FIRST_WORD, 2]) + _FIRST_WORD
+    counts = np.column_stack([documents, all_words - known_words])
+
+    known = kept.where(~is_total)
+    frequent = known.orderBy(F.desc("target"), F.desc("background"), "word").limit(head_words).toArrow()
+    return Vocabulary(np.empty(0, np.int64), counts, size, documents + all_words).with_words(frequent), known
 
 
 def _encode_blocks(batches: Batches, vocabulary: Vocabulary, block_tokens: int) -> Batches:
@@ -96,17 +138,40 @@ def _encode_blocks(batches: Batches, vocabulary: Vocabulary, block_tokens: int)
     first_block, tokens_before = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
         for rows in byte_slices(batch["text"], SLICE_BYTES):
-            ids, offsets = vocabulary.encode(batch["text"][rows])
+            ids, offsets, pending = vocabulary.encode(batch["text"][rows])
             blocks = pa.array(first_block + (tokens_before + offsets[:-1]) // block_tokens)
             tokens_before += len(ids)
             numbered = batch[rows].drop_columns("text").append_column("block", blocks)
-            yield numbered.append_column("ids", pack_varints(ids, offsets))
+            yield numbered.append_column("ids", pack_varints(ids, offsets)).append_column("pending", pending)
 
 
-def _bigrams(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Each token of a block together with the one before it, and the number of tokens in each document."""
+def _pending_words(block: pa.Table) -> pa.Table:
+    """The distinct words that a block has to look up."""
+    words, _ = runs(np.sort(unpack(block["pending"], np.int64)[0]))
+    return pa.table({"block": pa.repeat(block["block"][0], len(words)), "word": words})
+
+
+def _bigrams(block: pa.Table, found: pa.Table, head: Vocabulary) -> tuple[np.ndarray, np.ndarray, Vocabulary]:
+    """Each token of a block together with the one before it, the tokens per document, and the block's vocabulary.
+
+    That is the head followed by the words ``found`` for this block, whose ids mean nothing in another.
+    """
     ids, offsets = unpack_varints(block["ids"])
-    return np.roll(ids, 1) << _ID_BITS | ids, np.diff(offsets)
+    vocabulary = head
+    if len(found):
+        places = pd.Index(found["word"].to_numpy()).get_indexer(unpack(block["pending"], np.int64)[0])
+        ids[ids == _UNKNOWN] = np.where(places < 0, _UNKNOWN, places + head.n_ids)
+        vocabulary = head.with_words(found)
+    return np.roll(ids, 1) * vocabulary.n_ids + ids, np.diff(offsets), vocabulary
+
+
+def _shared_keys(bigrams: np.ndarray, vocabulary: Vocabulary, head: Vocabulary) -> np.ndarray:
+    """What all blocks call these bigrams: a short number within the head, and otherwise a hash of the two hashes."""
+    context, token = np.divmod(bigrams, vocabulary.n_ids)
+    keys, rare = context * head.n_ids + token, np.flatnonzero(np.maximum(context, token) >= head.n_ids)
+    hashes = np.append([_BOUNDARY, _UNKNOWN], vocabulary.hashes).view(np.uint64)
+    keys[rare] = mix(hashes[context[rare]] * GOLDEN + hashes[token[rare]]) >> 1
+    return keys
 
 
 def _route(bigrams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -116,10 +181,11 @@ def _route(bigrams: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
     return order, shard[order].astype(np.int64)
 
 
-def _ask(block: pa.Table, shards: int) -> pa.Table:
+def _ask(block: pa.Table, found: pa.Table, shards: int, head: Vocabulary) -> pa.Table:
     """A message to each shard, with three numbers per bigram: its distance from the one before, and its two counts."""
-    bigrams, sizes = _bigrams(block)
-    distinct, counts = _tally(bigrams, np.repeat(block["is_target"].to_numpy(), sizes))
+    bigrams, sizes, vocabulary = _bigrams(block, found, head)
+    keys = _shared_keys(bigrams, vocabulary, head)
+    distinct, counts = _tally(keys, np.repeat(block["is_target"].to_numpy(), sizes))
     order, owner = _route(distinct, shards)
     shard, asked = runs(owner)
     offsets, gaps = offsets_of(asked), np.diff(distinct[order], prepend=0)
@@ -139,21 +205,25 @@ def _answer(questions: pa.Table) -> pa.Table:
     return questions.drop_columns("message").append_column("message", replies)
 
 
-def _score(block: pa.Table, answers: pa.Table, shards: int, vocabulary: Vocabulary, smoothing: float) -> pa.Table:
-    bigrams, sizes = _bigrams(block)
+def _score(block: pa.Table, replies: pa.Table, shards: int, head: Vocabulary, smoothing: float) -> pa.Table:
+    found, answers = (replies.filter(replies[name].is_valid()) for name in ("word", "shard"))
+    bigrams, sizes, vocabulary = _bigrams(block, found, head)
     distinct, _ = runs(np.sort(bigrams))
+    keys = _shared_keys(distinct, vocabulary, head)
+    asked, _ = runs(np.sort(keys))
     totals = unpack_varints(answers.sort_by("shard")["message"])[0].reshape(-1, 2)
 
     # One entry for each distinct bigram of each document, with the document's own counts of it and of its two tokens.
-    entry, own = runs(np.sort(owners(sizes) << 2 * _ID_BITS | bigrams))
-    document, context, token = entry >> 2 * _ID_BITS, entry >> _ID_BITS & _ID_MASK, entry & _ID_MASK
-    answer = pd.Index(distinct[_route(distinct, shards)[0]]).get_indexer(entry & _BIGRAM_MASK)
-    own_tokens, entries = runs(entry >> _ID_BITS)
+    entry, own = runs(np.sort(owners(sizes) * len(distinct) + pd.Index(distinct).get_indexer(bigrams)))
+    document, bigram = np.divmod(entry, len(distinct))
+    context, token = np.divmod(distinct[bigram], vocabulary.n_ids)
+    answer = pd.Index(asked[_route(asked, shards)[0]]).get_indexer(keys)[bigram]
+    own_tokens, entries = runs(document * vocabulary.n_ids + context)
     own_counts = np.add.reduceat(own, offsets_of(entries)[:-1])
     own_context = np.repeat(own_counts, entries)
-    own_token = own_counts[np.searchsorted(own_tokens, document << _ID_BITS | token)]
+    own_token = own_counts[np.searchsorted(own_tokens, document * vocabulary.n_ids + token)]
 
-    model_sizes = vocabulary.counts.sum(axis=1)
+    model_sizes = vocabulary.model_sizes
 
     def bits_per_token(model: int, is_member: np.ndarray | bool) -> np.ndarray:
         def of_others(counts: np.ndarray, in_document: np.ndarray) -> np.ndarray:
@@ -161,7 +231,7 @@ def _score(block: pa.Table, answers: pa.Table, shards: int, vocabulary: Vocabula
 
         unigrams = vocabulary.counts[model]
         prior = (of_others(unigrams[token], own_token) + 1) / (
-            of_others(model_sizes[model], sizes[document]) + len(unigrams)
+            of_others(model_sizes[model], sizes[document]) + vocabulary.size
         )
         seen, context_seen = of_others(totals[answer, model], own), of_others(unigrams[context], own_context)
         in_context = (seen + smoothing * prior) / (context_seen + smoothing)
@@ -175,7 +245,7 @@ def _score(block: pa.Table, answers: pa.Table, shards: int, vocabulary: Vocabula
 def score_cross_entropy(
     docs: DataFrame,
     is_target: Column,
-    vocabulary_size: int = VOCABULARY_SIZE,
+    broadcast_words: int = BROADCAST_WORDS,
     min_word_count: int = MIN_WORD_COUNT,
     smoothing: float = SMOOTHING,
     block_tokens: int = BLOCK_TOKENS,
@@ -187,29 +257,33 @@ def score_cross_entropy(
     A document's own counts are left out of both models, so being in the target does not improve its score. To score
     against a separate corpus, append that as rows that are the target.
 
-    The vocabulary has the words seen ``min_word_count`` times in the target, at most the ``vocabulary_size`` most
-    frequent; all other words count as one unknown token. A null or empty text is scored by its end token alone.
-    Without any target, all scores are 0. Other columns are ignored, and ``block_tokens`` changes only the cost.
+    The vocabulary has every word seen ``min_word_count`` times in the target; all other words count as one unknown
+    token. A null or empty text is scored by its end token alone. Without any target, all scores are 0. Other columns
+    are ignored, and ``broadcast_words`` and ``block_tokens`` change only the cost.
     """
-    if vocabulary_size + _FIRST_WORD > 2**_ID_BITS:
-        raise ValueError(f"The vocabulary can have at most {2**_ID_BITS - _FIRST_WORD} words.")
     flag = F.coalesce(is_target, F.lit(False)).alias("is_target")
     rows = docs.select(F.col("doc_id").cast("long"), flag, text_of("text").alias("text"))
-    fitted = _fit_vocabulary(rows, vocabulary_size, min_word_count)
-    vocabulary = docs.sparkSession.sparkContext.broadcast(fitted)
-    shards = int(fitted.counts[1].sum()) // block_tokens + 1
+    fitted, known = _fit_vocabulary(rows, broadcast_words, min_word_count)
+    head = docs.sparkSession.sparkContext.broadcast(fitted)
+    shards = int(fitted.model_sizes[1]) // block_tokens + 1
 
     def encode(batches: Batches) -> Batches:
-        return _encode_blocks(batches, vocabulary.value, block_tokens)
+        return _encode_blocks(batches, head.value, block_tokens)
+
+    def ask(block: pa.Table, found: pa.Table) -> pa.Table:
+        return _ask(block, found, shards, head.value)
 
-    def ask(block: pa.Table) -> pa.Table:
-        return _ask(block, shards)
+    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
+        return _score(block, replies, shards, head.value, smoothing)
 
-    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _score(block, answers, shards, vocabulary.value, smoothing)
+    tokens = "doc_id long, is_target boolean, block long, ids binary, pending binary"
+    encoded = materialize_table(map_batches(rows, encode, tokens))
+    pending = encoded.select("block", "pending").groupBy("block").applyInArrow(_pending_words, "block long, word long")
+    looked_up = pending.join(known.hint("merge"), "word")
+    found = looked_up.limit(0) if fitted.is_whole else materialize_table(looked_up)
 
-    encoded = materialize_table(map_batches(rows, encode, "doc_id long, is_target boolean, block long, ids binary"))
-    messages = "block long, shard long, message binary"
-    answers = encoded.groupBy("block").applyInArrow(ask, messages).groupBy("shard").applyInArrow(_answer, messages)
+    blocks, messages = encoded.groupBy("block"), "block long, shard long, message binary"
+    questions = blocks.cogroup(found.groupBy("block")).applyInArrow(ask, messages)
+    replies = questions.groupBy("shard").applyInArrow(_answer, messages).unionByName(found, allowMissingColumns=True)
     scores = "doc_id long, is_target boolean, n_tokens long, target_bits double, background_bits double, score double"
-    return encoded.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, scores)
+    return blocks.cogroup(replies.groupBy("block")).applyInArrow(score, scores)

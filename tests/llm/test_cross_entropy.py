@@ -58,10 +58,26 @@ def test_sharded_counts_give_the_scores_of_plain_counting(spark):
     assert max(row[-1] for row in expected[-40::2]) < min(row[-1] for row in expected[-39::2])
 
 
-def test_the_vocabulary_keeps_the_most_frequent_words(spark):
+def test_the_vocabulary_keeps_words_that_are_not_broadcast(spark):
     rows = [(1, "a a a b b c c"), (2, "a b b a c d d")]
-    scores = score_cross_entropy(documents(spark, rows), F.lit(True), vocabulary_size=2)
-    assert_rows(scores, brute_force(rows, lambda _: True, min_count=4))
+    scores = score_cross_entropy(documents(spark, rows), F.lit(True), broadcast_words=2)
+    assert_rows(scores, brute_force(rows, lambda _: True))
+
+
+def test_blocks_agree_on_the_words_that_they_look_up(spark):
+    pick, words = random.Random(0), [f"w{n}" for n in range(200)]
+    rows = [*ODD_DOCUMENTS, *((n, " ".join(pick.choices(words[: 5 * n + 5], k=40))) for n in range(40))]
+    expected = list(brute_force(rows, lambda doc_id: doc_id is not None and doc_id % 2 == 0))
+    docs, is_target = documents(spark, rows), F.expr("doc_id % 2 = 0")
+    for broadcast_words in (0, 5):
+        assert_rows(score_cross_entropy(docs, is_target, broadcast_words, block_tokens=500), expected)
+
+
+def test_a_vocabulary_of_over_a_million_words_is_kept_whole(spark):
+    words = [f"w{n}" for n in range(2**20 + 10)]
+    rows = [(1, " ".join(words)), (2, " ".join(words)), (3, " ".join([*words[:50], "other"]))]
+    scores = score_cross_entropy(documents(spark, rows), F.expr("doc_id < 3"))
+    assert_rows(scores.where("doc_id = 3"), [next(brute_force(rows[::-1], lambda doc_id: doc_id < 3))])
 
 
 def test_no_target_and_no_rows(spark):

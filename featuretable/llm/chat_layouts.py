@@ -6,20 +6,43 @@ which says where roles and texts are found, and Spark's JSON functions fetch the
 
 import hashlib
 import json
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import getitem
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretable.llm.tasks import map_texts, text_of, unused_name, with_fields
+from featuretable.functions.expressions import quoted
+from featuretable.llm.arrays import ROW_OVERHEAD_BYTES, offsets_of
+from featuretable.llm.tasks import Batches, map_batches, map_texts, text_of, unused_name, with_fields
+from featuretable.runtime import broadcast_if_small
+
+BLOCK_BYTES = 2**20
+
+Getter = Callable[..., Column]
+
+# Left to itself, Spark's JSON parser gives up on a text of over 20 million characters, a long number or deep nesting.
+_NO_LIMITS = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 
 _IDENTITY = pa.struct({"fingerprint": pa.string(), "paths": pa.list_(pa.string()), "layout": pa.string()})
 
 
-def _get(value: Column, path: str, kind: str = "string") -> Column:
-    return F.try_variant_get(value, f"$.{path}", kind)
+def _from_variant(value: Column, path: str, is_list: bool = False) -> Column:
+    return F.try_variant_get(value, f"$.{path}", "array<variant>" if is_list else "string")
+
+
+def _from_text(value: Column, path: str, is_list: bool = False) -> Column:
+    """Like :func:`_from_variant` for JSON text. It parses the text anew, but has no limit on its size."""
+    steps = [name or int(index) for index, name in re.findall(r"\[(\d+)\]|([^.\[]+)", path)]
+    schema = "array<string>" if is_list else "string"
+    for step in reversed(steps):
+        schema = f"array<{schema}>" if isinstance(step, int) else f"struct<{quoted(step)}: {schema}>"
+    return reduce(getitem, steps, F.from_json(value, schema, _NO_LIMITS))
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -40,16 +63,16 @@ class Messages:
         """The field paths without which a record is not of this layout."""
         return {f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"}
 
-    def turns(self, record: Column) -> Column:
-        """The turns in a parsed record."""
-        return F.transform(_get(record, self.path, "array<variant>"), lambda message: self._turn(message))
+    def turns(self, record: Column, get: Getter) -> Column:
+        """The turns in a record whose fields ``get`` fetches."""
+        return F.transform(get(record, self.path, is_list=True), lambda message: self._turn(message, get))
 
-    def _turn(self, message: Column) -> Column:
-        role = written = _get(message, self.role)
+    def _turn(self, message: Column, get: Getter) -> Column:
+        role = written = get(message, self.role)
         for name, canonical in self.role_names.items():
             role = F.when(written == name, canonical).otherwise(role)
-        parts = F.transform(_get(message, self.text, "array<variant>"), lambda part: _get(part, "text"))
-        return _turn(role, F.coalesce(F.array_join(parts, ""), _get(message, self.text)))
+        parts = F.transform(get(message, self.text, is_list=True), lambda part: get(part, "text"))
+        return _turn(role, F.coalesce(F.array_join(parts, ""), get(message, self.text)))
 
 
 @dataclass(frozen=True)
@@ -66,11 +89,11 @@ class Field:
         """The field paths without which a record is not of this layout."""
         return set() if self.optional else {self.path}
 
-    def turns(self, record: Column) -> Column:
-        """The turn, if any, in a parsed record."""
-        text = main = _get(record, self.path)
+    def turns(self, record: Column, get: Getter) -> Column:
+        """The turn, if any, in a record whose fields ``get`` fetches."""
+        text = main = get(record, self.path)
         if self.appendix:
-            text = F.concat_ws("\n\n", main, F.nullif(_get(record, self.appendix), F.lit("")))
+            text = F.concat_ws("\n\n", main, F.nullif(get(record, self.appendix), F.lit("")))
         is_present = main.isNotNull() | F.lit(not self.optional)
         return F.slice(F.array(_turn(F.lit(self.role), text)), 1, is_present.cast("int"))
 
@@ -132,16 +155,27 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
     """Add the ``fingerprint``, ``paths`` and ``layout`` of each JSON ``record``, and its ``turns`` of role and text.
 
     Of the layouts whose paths a record has, the one that needs most wins, then the first. Further fields do no harm.
-    A null role or text is empty. A record that is null, not JSON, beyond what Spark's variant type can hold, or of no
-    known layout stays, with null ``turns``. Rows are independent; columns of the four new names are replaced.
+    A null role or text is empty. A record that is null, not JSON, or of no known layout stays, with null ``turns``.
+    One that Spark's variant type cannot hold is read from its text, which is slower; if Spark cannot parse that
+    either, it raises an error. Rows are independent; columns of the four new names are replaced.
     """
+
+    def convert(record: Column, get: Getter) -> Column:
+        converted = (
+            F.when(F.col("layout") == name, F.concat(*(part.turns(record, get) for part in parts)))
+            for name, parts in layouts.items()
+        )
+        return F.coalesce(*converted)
+
     parsed = unused_name(records)
     identified = with_fields(records, _identify("record", layouts)).withColumn(parsed, F.try_parse_json("record"))
-    converted = (
-        F.when(F.col("layout") == name, F.concat(*(part.turns(F.col(parsed)) for part in parts)))
-        for name, parts in layouts.items()
+    fields = F.from_json(text_of("record"), "map<string, string>", _NO_LIMITS | {"mode": "FAILFAST"})
+    turns = (
+        F.when(F.isnull("layout"), None)
+        .when(F.isnotnull(parsed), convert(F.col(parsed), _from_variant))
+        .when(fields.isNotNull(), convert(text_of("record"), _from_text))
     )
-    return identified.withColumn("turns", F.when(F.col(parsed).isNotNull(), F.coalesce(*converted))).drop(parsed)
+    return identified.withColumn("turns", turns).drop(parsed)
 
 
 def layout_census(converted: DataFrame) -> DataFrame:
@@ -150,12 +184,43 @@ def layout_census(converted: DataFrame) -> DataFrame:
     return converted.groupBy("fingerprint", "paths", "layout").agg(*counts)
 
 
+def _gather(rows: DataFrame, *keys: str) -> DataFrame:
+    turn = F.struct(F.isnull("turn"), "turn", _turn(text_of("role"), text_of("text")).alias("content"))
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(turn))["content"].alias("turns"))
+
+
 def gather_turns(rows: DataFrame) -> DataFrame:
     """One row of ``conv_id`` and canonical ``turns`` per conversation, from rows of ``turn``, ``role`` and ``text``.
 
     Rows without a turn number come last, ties are ordered by role and text, and repeated rows all count. A null role
     or text is empty, and rows without a ``conv_id`` are one conversation. A conversation becomes a single training
-    text, so like any text it must fit into one cell.
+    text, so like any text it must fit into one cell; :func:`gather_turn_blocks` takes conversations of any length.
     """
-    turn = F.struct(F.isnull("turn"), "turn", _turn(text_of("role"), text_of("text")).alias("content"))
-    return rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn))["content"].alias("turns"))
+    return _gather(rows, "conv_id")
+
+
+def gather_turn_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, DataFrame]:
+    """:func:`gather_turns` of the conversations of at most ``block_bytes``, and a table of the longer ones in blocks.
+
+    That has rows of ``conv_id``, ``block`` and about ``block_bytes`` of whole ``turns``, which in the order of
+    ``block`` make up the conversation. Many tasks share a long one, and where they cut it can differ between runs.
+    """
+
+    def number_blocks(batches: Batches) -> Batches:
+        first_block, bytes_before = TaskContext.get().partitionId() << 32, 0
+        for batch in batches:
+            starts = bytes_before + offsets_of(batch["bytes"].to_numpy())
+            bytes_before = starts[-1]
+            yield batch.append_column("block", pa.array(first_block + starts[:-1] // block_bytes))
+
+    turns = rows.select("conv_id", "turn", text_of("role").alias("role"), text_of("text").alias("text"))
+    sized = turns.withColumn("bytes", F.octet_length("text").cast("long") + F.octet_length("role") + ROW_OVERHEAD_BYTES)
+    totals = sized.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum("bytes").alias("total"))
+    long_ids = broadcast_if_small(totals.where(F.col("total") > block_bytes).select("long_id"))
+    short, long = (sized.join(long_ids, F.expr("conv_id <=> long_id"), how) for how in ("anti", "semi"))
+
+    # Spark collects a sample of the keys to choose the ranges, so they hold only the beginning of a text.
+    order = "conv_id", F.asc_nulls_last("turn"), "role"
+    ordered = long.repartitionByRange(*order, F.substring("text", 1, 256)).sortWithinPartitions(*order, "text")
+    numbered = map_batches(ordered, number_blocks, ordered.withColumn("block", F.col("bytes")).schema)
+    return gather_turns(short), _gather(numbered, "conv_id", "block")

@@ -5,8 +5,14 @@ text), ``pages`` (page_id, url, html) and ``conversations`` (conv_id, turn, role
 ids, are reported as sizes and digests, which makes two runs cheap to compare.
 """
 
+import hashlib
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from featuretable.llm.chat_layouts import canonical_turns
 from featuretable.llm.chat_template import ChatTemplate, format_chats, text_under_mask
@@ -15,6 +21,7 @@ from featuretable.llm.decontamination import find_contamination
 from featuretable.llm.near_duplicates import find_near_duplicates
 from featuretable.llm.packing import cut_into_pieces, pack_pieces
 from featuretable.llm.quality import COUNTS, judge_quality, measure_quality
+from featuretable.llm.tasks import Batches, map_batches
 from featuretable.llm.token_files import read_token_files, write_token_files
 from featuretable.llm.tokens import TOKEN, tokenizer_path
 from featuretable.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
@@ -105,25 +112,54 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_round_trip(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format each JSON ``record``, and report the turns and the trained text that can be read back from the result."""
+def _read_back_chats(records: DataFrame, template: ChatTemplate, *keys: str) -> DataFrame:
     read_back = format_chats(canonical_turns(records), template).select(
-        "conv_id",
+        *keys,
         template.parse(F.col("formatted")).alias("turns"),
         text_under_mask(template).alias("trained"),
         F.length("formatted").cast("long").alias("formatted_chars"),
         "layout",
     )
     transcript = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')")
-    return read_back.select(
-        "conv_id",
-        F.array_size("turns").cast("long").alias("n_turns"),
-        _sha256(transcript).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        _sha256("trained").alias("loss_sha256"),
-        "formatted_chars",
-        "layout",
-    )
+    sizes = {"n_turns": F.array_size("turns").cast("long"), "loss_chars": F.length("trained").cast("long")}
+    return read_back.withColumns({"transcript": transcript, **sizes}).drop("turns")
+
+
+def _chat_report(read_back: DataFrame) -> DataFrame:
+    turns, trained = _sha256("transcript").alias("turns_sha256"), _sha256("trained").alias("loss_sha256")
+    return read_back.select("conv_id", "n_turns", turns, "loss_chars", trained, "formatted_chars", "layout")
+
+
+def chat_round_trip(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format each JSON ``record``, and report the turns and the trained text that can be read back from the result."""
+    return _chat_report(_read_back_chats(records, template, "conv_id"))
+
+
+def chat_blocks_round_trip(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """:func:`chat_round_trip` for conversations that have one ``record`` of a known layout per ``block`` of turns.
+
+    Blocks are converted, formatted and read back independently. SHA-256 cannot be computed in parts, so at the end a
+    conversation's blocks stream through one task. Its ``layout`` is that of its last block.
+    """
+    read_back = _read_back_chats(records, template, "conv_id", "block")
+    schema = _chat_report(read_back).schema
+    arrow_schema = to_arrow_schema(schema)
+
+    def report(batches: Batches) -> Batches:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, blocks in groupby(rows, itemgetter("conv_id")):
+            turns, trained = hashlib.sha256(), hashlib.sha256()
+            sizes = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+            for block in blocks:
+                if block["layout"] is None:
+                    raise ValueError(f"Block {block['block']} of conversation {conv_id} has no known layout.")
+                turns.update(block["transcript"].encode())
+                trained.update(block["trained"].encode())
+                sizes = {name: size + block[name] for name, size in sizes.items()}
+            digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": trained.hexdigest()}
+            yield pa.RecordBatch.from_pylist([block | sizes | digests], arrow_schema)
+
+    return map_batches(read_back.repartition("conv_id").sortWithinPartitions("conv_id", "block"), report, schema)
 
 
 def token_file_round_trip(

@@ -6,7 +6,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from featuretable.llm.chat_layouts import Field, canonical_turns, field_paths, gather_turns, layout_census
+from featuretable.llm.chat_layouts import (
+    Field,
+    canonical_turns,
+    field_paths,
+    gather_turn_blocks,
+    gather_turns,
+    layout_census,
+)
 from featuretable.llm.chat_template import ChatTemplate, format_chats, text_under_mask
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_rows, frame
@@ -58,6 +65,40 @@ def test_layouts_become_canonical_turns(spark):
     assert_rows(declared.where("layout = 'own'").select("turns"), [(EXCHANGE,), (EXCHANGE,)])
 
 
+def test_a_record_too_large_for_a_variant_is_converted(spark):
+    size = 21_000_000
+    record = F.concat(F.lit('{"messages": [{"role": "user", "content": "'), F.repeat(F.lit("a"), "id"), F.lit('"}]}'))
+    table = spark.range(size, size + 1, 1, 1).select(record.alias("record"))
+    converted = canonical_turns(table).selectExpr("try_parse_json(record) IS NULL", "turns.role", "len(turns[0].text)")
+    assert_rows(converted, [(True, ["user"], size)])
+
+
+def test_records_read_from_their_text_give_the_same_turns(spark):
+    parts = {"role": "assistant", "content": [{"text": "Y"}, {"type": "image"}, {"text": "o"}]}
+    like_parts = {"role": None, "content": '[{"text": "😀"}]'}
+    cases = [
+        ({"messages": [USER_MESSAGE, parts, like_parts]}, [*EXCHANGE, ("", like_parts["content"])]),
+        ({"system": "", "conversations": [{"from": "human", "value": ""}]}, [("system", ""), ("user", "")]),
+        ({"request": {"messages": [USER_MESSAGE]}, "response": {"content": "Yo"}}, EXCHANGE),
+        ({"instruction": "A", "context": "B", "response": 4}, [("user", "A\n\nB"), ("assistant", "4")]),
+    ]
+    # A variant cannot hold a repeated key either.
+    texts = [start + json.dumps(record)[1:] for start in ("{", '{"id": 1, "id": 2, ') for record, _ in cases]
+    assert_rows(canonical_turns(records(spark, texts)).select("turns"), [(turns,) for _, turns in cases] * 2)
+
+
+def test_long_conversations_are_gathered_in_ordered_blocks(spark):
+    turns = [("user", f"text {n:03}") for n in range(300)]
+    rows = [(conv_id, n // 2 if n < 250 else None, *turn) for conv_id in (1, None) for n, turn in enumerate(turns)]
+    table = frame(spark, "conv_id long, turn long, role string, text string", [(2, 0, "user", "Hi"), *rows[::-1]])
+    whole, blocks = gather_turn_blocks(table, block_bytes=1000)
+    assert_rows(whole, [(2, [("user", "Hi")])])
+    ordered = sorted(blocks.collect(), key=lambda row: row.block)
+    assert max(len(row.turns) for row in ordered) < 20
+    for conv_id in (1, None):
+        assert [turn for row in ordered if row.conv_id == conv_id for turn in row.turns] == turns
+
+
 def test_rows_are_gathered_in_turn_order(spark):
     rows = [(1, None, "user", "d"), (1, 10, None, None), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a")]
     table = frame(spark, "conv_id long, turn long, role string, text string", [*rows, (None, 0, "user", "e")])

@@ -44,3 +44,12 @@ def datasets(data_root, tmp_path_factory) -> dict[str, Path]:
         "blank": write_tables(tmp_path_factory.mktemp("blank"), blank_rows()),
         "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
     }
+
+
+@pytest.fixture
+def small_tasks(spark):
+    """Keep Spark from merging the few rows of a test into one task."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)

@@ -114,3 +114,25 @@ def byte_slices(column: pa.Array, max_bytes: int) -> Iterator[slice]:
     _, offsets = unpack(column)
     _, sizes = runs((offsets[:-1] + ROW_OVERHEAD_BYTES * np.arange(len(column))) // max_bytes)
     return (slice(start, end) for start, end in pairwise(offsets_of(sizes).tolist()))
+
+
+def _passage_end(ahead: bytes) -> int:
+    """Where to cut before the last of these bytes: after a late line break, else a space, else a whole character."""
+    size = len(ahead) - 1
+    end = ahead.rfind(b"\n", size // 2, size) + 1 or ahead.rfind(b" ", 0, size) + 1 or size
+    while ahead[end] & 0xC0 == 0x80:
+        end -= 1
+    return end
+
+
+def cut_passages(texts: pa.Array, max_bytes: int) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts, without copying them, into passages of at most ``max_bytes``. Also gives each text's first passage."""
+    data, offsets = unpack(texts)
+    cuts = []
+    for row in np.flatnonzero(np.diff(offsets) > max_bytes):
+        start = offsets[row]
+        while offsets[row + 1] - start > max_bytes:
+            start += _passage_end(data[start : start + max_bytes + 1].tobytes())
+            cuts.append(start)
+    bounds = np.sort(np.append(offsets, np.array(cuts, np.int64)))
+    return pack(data, bounds).view(pa.string()), np.arange(len(offsets)) + np.searchsorted(cuts, offsets)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from featuretable.llm import quality_classifier
 from featuretable.llm.chat_layouts import canonical_turns
 from featuretable.llm.chat_template import ChatTemplate, format_chats, text_under_mask
 from featuretable.llm.cross_entropy import score_cross_entropy
@@ -209,3 +210,12 @@ def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     good = read_table(spark, data_dir, "labels").where("quality = 1").selectExpr("doc_id", "true AS is_good").distinct()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return score_cross_entropy(docs.join(broadcast_if_small(good), "doc_id", "left"), F.col("is_good"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a learned quality classifier. The labels of a fifth of the ids are held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), F.expr("crc32(string(doc_id)) % 5 <=> 0")
+    classifier = quality_classifier.fit_quality_classifier(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = quality_classifier.score_quality(docs.select("doc_id", "text"), classifier)
+    predicted = (F.col("score") >= quality_classifier.THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "weakest_term")

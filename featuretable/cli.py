@@ -14,8 +14,10 @@ from featuretable.plans.gold.run import read_extracts, run_gold, run_in_place, w
 from featuretable.plans.layouts import LAYOUTS
 from featuretable.plans.settings import RARE_CUTOFF, WINDOW_MONTHS, Settings
 from featuretable.session import create_session
+from featuretable.sources.csv_damage import DamagedFileError, reporting_damage
 from featuretable.sources.directions import read_lower_is_better
 from featuretable.sources.filesystem import join_path
+from featuretable.sources.outputs import OutputFolder
 from featuretable.sources.sinks import publish, write_parquet
 from featuretable.sources.versions import VersionedFolder
 
@@ -39,11 +41,18 @@ def _reading(options: argparse.Namespace) -> dict:
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> str:
-    return run_gold(spark, options.data_dir, options.out_dir, _settings(spark, options), **_reading(options)).folder
+    reading = _reading(options) | {"reject_damaged": options.reject_damaged}
+    return run_gold(spark, options.data_dir, options.out_dir, _settings(spark, options), **reading).folder
 
 
 def _build_in_place(spark: SparkSession, options: argparse.Namespace) -> str:
-    return run_in_place(spark, options.data_dir, _settings(spark, options), **_reading(options)).folder
+    reading = _reading(options) | {"reject_damaged": options.reject_damaged}
+    return run_in_place(spark, options.data_dir, _settings(spark, options), **reading).folder
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> str:
+    OutputFolder(spark, options.out_dir).recover()
+    return options.out_dir
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
@@ -75,18 +84,21 @@ def _gold_options() -> argparse.ArgumentParser:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, target, directed = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    source, target, directed, lenient = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     source.add_argument("--data-dir", required=True, help="folder that holds the input")
     source.add_argument("--as-of", type=date.fromisoformat, help="day that windows and recency are measured from")
     target.add_argument("--out-dir", required=True, help="folder to publish into")
     directed.add_argument("--measure-direction-config", help="YAML file that lists measures under lower_is_better")
+    lenient.add_argument("--reject-damaged", action="store_true", help="list damaged files and go on without them")
     common, gold = [source, target], [source, _gold_options(), target, directed]
 
     parser = argparse.ArgumentParser(prog="featuretable", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("build", parents=gold, help="build Gold from CSV extracts").set_defaults(run=_build)
-    in_place = commands.add_parser("in-place", parents=gold[:2], help="build Gold inside a folder, with its directions")
+    commands.add_parser("build", parents=[*gold, lenient], help="build Gold from CSV extracts").set_defaults(run=_build)
+    in_place = commands.add_parser("in-place", parents=[*gold[:2], lenient], help="build Gold inside a folder as it is")
     in_place.set_defaults(run=_build_in_place, measure_direction_config=None)
+    recover = commands.add_parser("recover", parents=[target], help="finish a build that stopped while committing")
+    recover.set_defaults(run=_recover)
     refresh = commands.add_parser("refresh", parents=gold, help="merge a delivery of CSV extracts into stored Gold")
     refresh.add_argument("--delivery", required=True, help="unique name of the delivery; a repeat has no effect")
     refresh.set_defaults(run=_refresh)
@@ -104,6 +116,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.run is _refresh and options.as_of is None:
         parser.error("refresh needs --as-of, which must be the same for all deliveries")
     try:
-        print(options.run(SparkSession.getActiveSession() or create_session(), options))
-    except (MissingRosterError, FileNotFoundError) as error:
+        with reporting_damage():
+            print(options.run(SparkSession.getActiveSession() or create_session(), options))
+    except (MissingRosterError, DamagedFileError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"featuretable: {error}\n")

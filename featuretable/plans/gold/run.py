@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass, replace
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +18,20 @@ from featuretable.plans.layouts import LAYOUTS
 from featuretable.plans.measures.panel import MEASURE_SOURCES, latest_typed_rows, measure_rows, signed, typed_measures
 from featuretable.plans.settings import Settings
 from featuretable.runtime import job_pool, map_concurrently, materialize, materialize_table
-from featuretable.sources.csv_files import align_row_orders, read_csv, read_csv_text, without_file_order, write_csv
+from featuretable.sources.csv_damage import DamagedFile, reporting_damage
+from featuretable.sources.csv_files import (
+    align_row_orders,
+    find_damaged_files,
+    read_csv,
+    read_csv_text,
+    without_file_order,
+    write_csv,
+)
 from featuretable.sources.directions import read_lower_is_better
 from featuretable.sources.filesystem import exists, join_path, write_text
-from featuretable.sources.versions import VersionedFolder
+from featuretable.sources.outputs import OutputFolder
 
-GOLD, MANIFEST, REPORT = "gold", "manifest", "report.txt"
+GOLD, MANIFEST, REPORT, REJECTED = "gold", "manifest", "report.txt", "rejected_files"
 
 # What a folder of extracts may hold besides them.
 DIRECTION_FILE, OUTPUT_FOLDER = "measure_direction.yaml", "outputs"
@@ -38,6 +47,10 @@ DOMAIN_OUTPUTS = {
 }
 SURVEY_TOTALS_OUTPUT = "clean_survey_summary"
 MEASURES_OUTPUT = "clean_qm_long"
+OUTPUTS = (GOLD, MANIFEST, REPORT, REJECTED, SURVEY_TOTALS_OUTPUT, MEASURES_OUTPUT, *DOMAIN_OUTPUTS.values())
+
+# The damaged files of each extract.
+Rejections = Mapping[str, Collection[DamagedFile]]
 
 
 @dataclass(frozen=True)
@@ -77,36 +90,49 @@ def manifest(gold: DataFrame) -> DataFrame:
     return listing(gold.sparkSession, "feature", gold.columns)
 
 
-def _report(roster: DataFrame, gold: DataFrame, settings: Settings) -> str:
+def _rejection_list(spark: SparkSession, rejected: Rejections) -> DataFrame:
+    rows = [{"extract": name, **damaged._asdict()} for name, files in rejected.items() for damaged in files]
+    schema = pa.schema(dict.fromkeys(("extract", *DamagedFile._fields), pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1)
+
+
+def _report(roster: DataFrame, gold: DataFrame, settings: Settings, rejected: Rejections) -> str:
     lines = [
         "Gold feature table run",
         f"As of {settings.as_of}, window {settings.window_months} months, rare-level cutoff {settings.rare_cutoff}",
         f"Roster rows: {roster.count()}",
         f"Distinct Gold keys: {gold.agg(F.count_distinct('ccn')).first()[0]}",
         f"Gold columns: {len(gold.columns)}",
+        f"Rejected files: {sum(map(len, rejected.values()))}",
     ]
     return "\n".join(lines) + "\n"
 
 
 def _write_output(name: str, table: DataFrame, folder: str) -> bool:
-    if name not in (GOLD, MANIFEST) and table.isEmpty():
+    if name not in (GOLD, MANIFEST, REJECTED) and table.isEmpty():
         return False
     write_csv(table, join_path(folder, name))
     return True
 
 
 def publish_gold(
-    spark: SparkSession, extracts: Tables, output_dir: str | None, settings: Settings, also: Tables | None = None
+    spark: SparkSession,
+    extracts: Tables,
+    output_dir: str | None,
+    settings: Settings,
+    also: Tables | None = None,
+    rejected: Rejections | None = None,
 ) -> GoldRun:
     """Build Gold from conformed text extracts and publish it with its domain tables, manifest and report.
 
-    Domain tables without rows, and such tables in ``also``, are skipped. The outputs replace those of earlier runs
-    in one step, as the current version of ``output_dir``; a run that stops leaves the earlier ones current.
+    Domain tables without rows, and such tables in ``also``, are skipped. The outputs have fixed names in
+    ``output_dir``, and replace those of earlier runs only once all are written. ``rejected`` files are listed too.
     """
     require_roster(extracts)
     tables: dict[str, DataFrame] = {}
     writes: dict[str, Future[bool]] = {}
-    with VersionedFolder(spark, output_dir).publish() as folder, job_pool(spark) as submit:
+    target = OutputFolder(spark, output_dir)
+    with target.publish([*OUTPUTS, *(also or {})]) as folder, job_pool(spark) as submit:
 
         def start_writing(outputs: Tables) -> None:
             tables.update(outputs)
@@ -117,6 +143,8 @@ def publish_gold(
         pending = summarize(others, settings, whole_roster=True)
         running = {domain: submit(materialize, summary) for domain, summary in pending.items()}
         start_writing(also or {})
+        if rejected is not None:
+            start_writing({REJECTED: _rejection_list(spark, rejected)})
         if "survey_summary" in extracts:
             start_writing({SURVEY_TOTALS_OUTPUT: survey_totals(extracts["survey_summary"])})
         if measures:
@@ -125,6 +153,9 @@ def publish_gold(
             long_table = signed(typed, settings.lower_is_better).selectExpr("* EXCEPT (source, row_no)", "source")
             start_writing({MEASURES_OUTPUT: long_table})
             running["measures"] = submit(materialize, latest_typed_rows(typed))
+        elif BENCHMARKS in extracts:
+            # Unused without measures, but damage shows only in a file that is parsed.
+            extracts[BENCHMARKS].count()
         summaries = {domain: summary.result() for domain, summary in running.items()}
 
         features = domain_features(summaries, extracts.get(BENCHMARKS), settings)
@@ -134,9 +165,23 @@ def publish_gold(
 
         gold = materialize(complete(assemble(features), settings))
         start_writing({GOLD: gold, MANIFEST: manifest(gold)})
-        write_text(spark, join_path(folder, REPORT), _report(features["roster"], gold, settings))
+        write_text(spark, join_path(folder, REPORT), _report(features["roster"], gold, settings, rejected or {}))
         written = frozenset(name for name, write in writes.items() if write.result())
-    return GoldRun(folder, tables, written)
+    return GoldRun(target.root, tables, written)
+
+
+def _extract_paths(spark: SparkSession, input_dir: str, file_names: Mapping[str, str] | None) -> dict[str, str]:
+    file_names = {name: layout.file_name for name, layout in LAYOUTS.items()} | dict(file_names or {})
+    paths = {name: join_path(input_dir, file_name) for name, file_name in file_names.items()}
+    return {name: path for name, path in paths.items() if exists(spark, path)}
+
+
+def find_damaged_extracts(
+    spark: SparkSession, input_dir: str, file_names: Mapping[str, str] | None = None, single_line: Collection[str] = ()
+) -> dict[str, list[DamagedFile]]:
+    """The files of each extract in the folder that have an unclosed quote or a record longer than their header."""
+    paths = _extract_paths(spark, input_dir, file_names)
+    return map_concurrently(spark, lambda name: find_damaged_files(spark, paths[name], name in single_line), paths)
 
 
 def read_extracts(
@@ -146,6 +191,7 @@ def read_extracts(
     role_overrides: Mapping[str, Mapping[str, str]] | None = None,
     single_line: Collection[str] = (),
     spread: bool = False,
+    rejected: Rejections | None = None,
 ) -> dict[str, DataFrame]:
     """Read and conform whichever extracts the folder holds.
 
@@ -155,20 +201,21 @@ def read_extracts(
         single_line: The extracts in which no cell holds a line break. Spark splits their large files among tasks.
         spread: Deal out the records of the other extracts right after one task per file has found them, so that all
             further work is shared. That pays if an extract is a single large file.
+        rejected: The result of :func:`find_damaged_extracts`, to leave those files out. Without it, damage is an error.
     """
     unknown = {*(file_names or {}), *(role_overrides or {}), *single_line} - LAYOUTS.keys()
     if unknown:
         raise ValueError(f"Unknown extracts {sorted(unknown)}; expected some of {list(LAYOUTS)}.")
-    file_names = {name: layout.file_name for name, layout in LAYOUTS.items()} | dict(file_names or {})
-    paths = {name: join_path(input_dir, file_name) for name, file_name in file_names.items()}
+    paths = _extract_paths(spark, input_dir, file_names)
 
     def read(name: str) -> DataFrame:
-        text = read_csv_text(spark, paths[name], ordered=LAYOUTS[name].ordered, single_line=name in single_line)
+        options = {"ordered": LAYOUTS[name].ordered, "single_line": name in single_line}
+        text = read_csv_text(spark, paths[name], rejected=(rejected or {}).get(name), **options)
         if spread and name not in single_line:
             text = text.hint("rebalance")
         return conform(text, LAYOUTS[name].roles, (role_overrides or {}).get(name))
 
-    extracts = map_concurrently(spark, read, [name for name, path in paths.items() if exists(spark, path)])
+    extracts = map_concurrently(spark, read, paths)
     return extracts | align_row_orders({name: extracts[name] for name in MEASURE_SOURCES if name in extracts})
 
 
@@ -185,6 +232,7 @@ def run_gold(
     output_dir: str,
     settings: Settings | None = None,
     direction_file: str | None = None,
+    reject_damaged: bool = False,
     **reading,
 ) -> GoldRun:
     """Turn the CSV extracts in ``input_dir`` into Gold, published under ``output_dir``.
@@ -192,20 +240,25 @@ def run_gold(
     Only the roster is required. By default the run is as of today, with a 36-month window, a rare-level cutoff of 50
     and no negated measures. ``direction_file`` is a YAML file that lists those under ``lower_is_better``. Further
     keyword arguments go to :func:`read_extracts`.
+
+    A file with an unclosed quote or a record longer than its header stops the run with a ``DamagedFileError``, and
+    earlier outputs stay as they were. With ``reject_damaged``, such files are left out whole instead, and listed with
+    their reasons in the output ``rejected_files``.
     """
     settings = settings or Settings()
     if direction_file:
         settings = replace(settings, lower_is_better=read_lower_is_better(spark, direction_file))
     else:
         warn_of_unused_directions(spark, input_dir, settings)
-    return publish_gold(spark, read_extracts(spark, input_dir, **reading), output_dir, settings)
+    files = (reading.get("file_names"), reading.get("single_line", ()))
+    rejected = find_damaged_extracts(spark, input_dir, *files) if reject_damaged else None
+    with reporting_damage():
+        extracts = read_extracts(spark, input_dir, rejected=rejected, **reading)
+        return publish_gold(spark, extracts, output_dir, settings, rejected=rejected)
 
 
 def run_in_place(spark: SparkSession, folder: str, settings: Settings | None = None, **reading) -> GoldRun:
-    """:func:`run_gold` on a folder as it is: with its ``measure_direction.yaml``, if any, and into its ``outputs``.
-
-    The file ``outputs/CURRENT`` names the subfolder that holds the latest complete run.
-    """
+    """:func:`run_gold` on a folder as it is: with its ``measure_direction.yaml``, if any, and into its ``outputs``."""
     directions = join_path(folder, DIRECTION_FILE)
     found = directions if exists(spark, directions) else None
     return run_gold(spark, folder, join_path(folder, OUTPUT_FOLDER), settings, found, **reading)

@@ -1,16 +1,25 @@
 """Headed CSV files, read as text and written so that every cell survives the trip."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from featuretable.functions.expressions import column, literal, quoted
 from featuretable.operators.clean import null_missing_cells
 from featuretable.operators.schema import columns_of_type, normalize_headers
-from featuretable.sources.filesystem import is_folder
+from featuretable.sources.csv_damage import (
+    LONG_RECORD,
+    DamagedFile,
+    DamagedFileError,
+    damaged_files,
+    find_unclosed_quotes,
+    is_long_record,
+    long_record_error,
+)
+from featuretable.sources.filesystem import decoded_path, is_folder, literal_glob
 
 ROW_ORDER = "row_no"
 
@@ -20,6 +29,10 @@ _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ig
 # Left to itself, Spark's parser takes the first line end that it sees for the only kind, and merges other records.
 _MULTILINE = {"multiLine": True, "lineSep": "\n"}
 
+# Spark puts the text of a record that does not fit the header here. It can tell only if it parses all columns.
+_CORRUPT = "_corrupt record"
+_REPORTING = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "columnPruning": False}
+
 # Where a row lies: its file, the offset of its block in the file, and a number that rises within the block.
 _PLACE = "_metadata.file_path AS file, _metadata.file_block_start AS block, monotonically_increasing_id() AS row"
 
@@ -49,27 +62,73 @@ def _with_row_numbers(table: DataFrame, path: str) -> DataFrame:
     return table.withColumn(ROW_ORDER, F.expr(f"coalesce(try_cast({ROW_ORDER} AS BIGINT), raise_error({problem}))"))
 
 
-def read_csv_text(spark: SparkSession, path: str, *, ordered: bool = False, single_line: bool = False) -> DataFrame:
+def _sources(spark: SparkSession, path: str, rejected: Collection[DamagedFile]) -> list[str]:
+    """What to read in order to get all files under ``path`` but the rejected ones."""
+    if not rejected:
+        return [str(path)]
+    files = set(map(decoded_path, spark.read.text(str(path)).inputFiles()))
+    return [literal_glob(file) for file in sorted(files - {damaged.file for damaged in rejected})]
+
+
+def _read_records(
+    spark: SparkSession, path: str, single_line: bool, rejected: Collection[DamagedFile]
+) -> tuple[DataFrame, Column]:
+    """The records that are not blank, under normalized headers, and whether one of them is longer than the header."""
+    sources = _sources(spark, path, rejected)
+    options = _DIALECT | _REPORTING | {"enforceSchema": not is_folder(spark, path)}
+    reader = spark.read.options(**options, **(_MULTILINE if sources and not single_line else {}))
+    # If every file is rejected, their first line still says which columns the table has.
+    header = reader.csv(sources or str(path))
+    _check_header(header.columns, path)
+    cells = normalize_headers(header).columns
+    schema = StructType([*header.schema, StructField(_CORRUPT, StringType())])
+    records = reader.csv(sources if cells else [], schema).toDF(*cells, _CORRUPT)
+    if not cells:
+        return records.where(F.lit(False)), F.lit(False)
+    first, *others = map(quoted, cells)
+    is_blank = " AND ".join([rf"btrim({first}, ' \t\r') <=> ''", *(f"{name} IS NULL" for name in others)])
+    is_long = is_long_record(column(_CORRUPT), len(cells))
+    return records.where(is_long | ~F.expr(is_blank)), is_long
+
+
+def find_damaged_files(spark: SparkSession, path: str, single_line: bool = False) -> list[DamagedFile]:
+    """The CSV files under ``path`` that have an unclosed quote, or else a record with more cells than their header."""
+    unclosed = find_unclosed_quotes(spark, path, single_line)
+    records, is_long = _read_records(spark, path, single_line, unclosed)
+    # A cell is counted only because Spark refuses a query that reads nothing but the text of corrupt records.
+    files = records.where(is_long).groupBy("_metadata.file_path").agg(F.count(column(records.columns[0])))
+    return sorted([*unclosed, *damaged_files(files, LONG_RECORD)])
+
+
+def read_csv_text(
+    spark: SparkSession,
+    path: str,
+    *,
+    ordered: bool = False,
+    single_line: bool = False,
+    rejected: Collection[DamagedFile] | None = None,
+) -> DataFrame:
     """Read a CSV file, or a folder of parts with one header, with every column as text, so leading zeros survive.
 
     Headers are normalized and missing spellings become null. Records end in LF or CRLF, even mixed, so a carriage
-    return at the very end of one is never data. Blank lines are skipped. ``ordered`` adds a ``row_no`` that sorts in
-    file order, unless the file has its own, which must then be a whole number in every record.
+    return at the very end of one is never data. Blank lines are skipped, and short records end in nulls. ``ordered``
+    adds a ``row_no`` that sorts in file order, unless the file has its own, which must then be a whole number in every
+    record.
 
     Quoted cells may hold line breaks, and therefore each file is read by one task. Declare with ``single_line`` that
     none does, and Spark splits large files among tasks.
+
+    A damaged file is an error that names it: at once for an unclosed quote, and for a long record when it is parsed.
+    To leave such files out instead, pass the result of :func:`find_damaged_files` as ``rejected``.
     """
-    options = _DIALECT | {"enforceSchema": not is_folder(spark, path)} | ({} if single_line else _MULTILINE)
-    raw = spark.read.options(**options).csv(str(path))
-    _check_header(raw.columns, path)
-    table = normalize_headers(raw)
-    cells = table.columns
+    if rejected is None and (unclosed := find_unclosed_quotes(spark, path, single_line)):
+        raise DamagedFileError(unclosed)
+    records, is_long = _read_records(spark, path, single_line, rejected or ())
+    table = records.where(F.when(is_long, long_record_error(F.col("_metadata.file_path"))).otherwise(True))
+    cells = table.columns[:-1]
     if ordered and ROW_ORDER not in cells:
         table = table.withColumn(ROW_ORDER, F.expr(f"struct({_PLACE})"))
-    if cells:
-        first, *others = map(quoted, cells)
-        is_blank = " AND ".join([rf"btrim({first}, ' \t\r') <=> ''", *(f"{name} IS NULL" for name in others)])
-        table = _without_line_ends(table.where(f"NOT ({is_blank})"), cells)
+    table = _without_line_ends(table.drop(_CORRUPT), cells)
     return null_missing_cells(_with_row_numbers(table, path) if ordered and ROW_ORDER in cells else table)
 
 

@@ -1,5 +1,11 @@
 """Small file operations through Hadoop's file system layer, so that paths mean the same as they do to Spark."""
 
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import SparkSession
 
 
@@ -8,6 +14,17 @@ def join_path(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def decoded_path(uri: str) -> str:
+    """The path of a file, from any of the ways in which Spark writes its URI."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
+def literal_glob(path: str) -> str:
+    """The pattern under which Spark's readers find exactly this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -37,6 +54,35 @@ def remove_at_exit(spark: SparkSession, folder: str) -> None:
     filesystem.deleteOnExit(location)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name inside ``parent``, and remove that folder, and no other, when the block ends."""
+    folder = join_path(parent, f"run-{uuid.uuid4().hex}")
+    filesystem, made_here = _locate(spark, folder)
+    filesystem.mkdirs(made_here)
+    try:
+        yield folder
+    finally:
+        filesystem.delete(made_here, True)
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a finished file its final name. On HDFS and POSIX disks it takes a predecessor's place in a single step."""
+    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    hadoop, is_local = spark._jvm.org.apache.hadoop.fs, filesystem.getUri().getScheme() == "file"
+    filesystem.mkdirs(new.getParent())
+    if not is_local and filesystem.exists(new):
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(filesystem.getUri(), filesystem.getConf()).rename(old, new, options)
+        return
+    # Spark may come with Hive's variant of the local file system, which unlike Hadoop's own has no replacing rename.
+    renaming = hadoop.LocalFileSystem(filesystem.getRawFileSystem()) if is_local else filesystem
+    # Hadoop also reports a failure if it merely found no checksum file to move along.
+    if not renaming.rename(old, new) and filesystem.exists(old):
+        raise OSError(f"Could not rename {source} to {target}.")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -55,6 +101,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def read_first_line(spark: SparkSession, path: str) -> str:
+    """The first line of a UTF-8 file of any size, without its line end."""
+    filesystem, location = _locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop
+    line = hadoop.io.Text()
+    with closing(filesystem.open(location)) as stream:
+        hadoop.util.LineReader(stream).readLine(line)
+    return line.toString()
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes, rewrite: bool = False) -> None:
     """Create a small file. An existing file is an error, unless it is one that is meant to be rewritten."""
     filesystem, location = _locate(spark, path)

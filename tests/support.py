@@ -91,6 +91,12 @@ def read_csv_folder(folder: str | Path) -> list[dict[str, str]]:
     return records
 
 
+def files_in(folder: Path) -> dict[str, bytes]:
+    """The content of every file under a folder but Hadoop's checksums, by relative path."""
+    files = (path for path in folder.rglob("*") if path.is_file() and path.suffix != ".crc")
+    return {path.relative_to(folder).as_posix(): path.read_bytes() for path in files}
+
+
 def physical_plan(df: DataFrame) -> str:
     """The text that ``explain`` prints."""
     with contextlib.redirect_stdout(io.StringIO()) as printed:

@@ -14,8 +14,9 @@ from featuretable.plans.gold.frozen import apply_preparation, store_preparation
 from featuretable.plans.layouts import LAYOUTS
 from featuretable.plans.settings import IMPUTED_FEATURES, Settings
 from featuretable.runtime import materialize
+from featuretable.sources.csv_damage import DamagedFileError
 from featuretable.sources.versions import VersionedFolder
-from tests.support import assert_rows, frame, read_csv_folder
+from tests.support import assert_rows, files_in, frame, read_csv_folder
 
 SETTINGS = Settings(date(2025, 9, 30), rare_cutoff=2, lower_is_better=["READMIT"])
 
@@ -92,7 +93,7 @@ def deliver(folder: Path, files: dict[str, str]) -> str:
 
 
 def tables_in(folder: Path) -> set[str]:
-    return {path.name for path in folder.iterdir() if path.is_dir()}
+    return {path.name for path in folder.iterdir() if path.is_dir() and not path.name.startswith("_")}
 
 
 def stop(*_):
@@ -194,15 +195,49 @@ def test_file_names_and_roles_can_be_overridden(spark, tmp_path):
 
 def test_a_rerun_replaces_all_outputs_even_after_a_stop(spark, extracts, tmp_path, monkeypatch):
     roster = {"provider_info": extracts["provider_info"]}
-    first = run.publish_gold(spark, roster | {"penalties": extracts["penalties"]}, tmp_path, SETTINGS)
+    run.publish_gold(spark, roster | {"penalties": extracts["penalties"]}, tmp_path, SETTINGS)
+    first = files_in(tmp_path)
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(run, "complete", stop)
         run.publish_gold(spark, roster, tmp_path, SETTINGS)
-    assert VersionedFolder(spark, tmp_path).current() == first.folder
+    assert files_in(tmp_path) == first
+
+    last = run.publish_gold(spark, roster, tmp_path, SETTINGS)
+    assert files_in(tmp_path).keys() == first.keys()
+    filled = {table for table in tables_in(tmp_path) if read_csv_folder(tmp_path / table)}
+    assert filled == {"clean_provider_info", "gold", "manifest"}
+    assert [list(record) for record in read_csv_folder(tmp_path / "gold")] == [last.gold.columns] * 5
+
+
+def test_damaged_files_stop_a_run_or_are_rejected_until_they_are_resent(spark, tmp_path, capsys):
+    folder = Path(deliver(tmp_path / "in", {"provider_info": "ccn,state\n1,AL\n"}))
+    parts, outputs = folder / LAYOUTS["penalties"].file_name, folder / "outputs"
+    parts.mkdir()
+    # Made-up damage: an amount with an unquoted comma, and a file that was cut off.
+    for name, records in {"a": "1,1\n", "b": "1,20\n1,3,000\n", "c": '1,400\n1,"50,0'}.items():
+        (parts / f"{name}.csv").write_text(f"ccn,fine\n{records}")
+
+    main(["in-place", "--data-dir", str(folder), "--reject-damaged"])
+    assert read_csv_folder(outputs / "gold")[0]["total_fines_usd_36mo"] == "1.0"
+    assert [tuple(record.values()) for record in read_csv_folder(outputs / "rejected_files")] == [
+        ("penalties", (parts / "b.csv").as_uri(), "long_record"),
+        ("penalties", (parts / "c.csv").as_uri(), "unclosed_quote"),
+    ]
+    assert "Rejected files: 2" in (outputs / "report.txt").read_text()
+
+    earlier = files_in(outputs)
+    with pytest.raises(SystemExit, match="1"):
+        main(["in-place", "--data-dir", str(folder)])
+    assert "c.csv has an unclosed quote" in capsys.readouterr().err
+    (parts / "c.csv").write_text('ccn,fine\n1,400\n1,"50,000"\n')
+    with pytest.raises(DamagedFileError, match="b.csv has a record longer"):
+        run.run_in_place(spark, folder, SETTINGS)
+    assert files_in(outputs) == earlier
 
-    run.publish_gold(spark, roster, tmp_path, SETTINGS)
-    current = Path(VersionedFolder(spark, tmp_path).current())
-    assert tables_in(current) == {"clean_provider_info", "gold", "manifest"}
+    (parts / "b.csv").write_text('ccn,fine\n1,20\n1,"3,000"\n')
+    run.run_in_place(spark, folder, SETTINGS)
+    assert read_csv_folder(outputs / "gold")[0]["total_fines_usd_36mo"] == "53421.0"
+    assert read_csv_folder(outputs / "rejected_files") == []
 
 
 def test_a_refresh_counts_each_delivery_once_whatever_stops_it(spark, extracts, tmp_path, monkeypatch):
@@ -288,7 +323,7 @@ def test_command_line_run_in_place_with_further_date_layouts(spark, tmp_path):
     (folder / run.DIRECTION_FILE).write_text("lower_is_better: [READMIT]")
     layouts = ["--date-layout", "yyyy-MM-dd'T'HH:mm:ss", "--date-layout", "MMM d, yyyy"]
     main(["in-place", "--data-dir", str(folder), "--as-of", "2025-09-30", "--single-line", "qm_mds", *layouts])
-    current = folder / "outputs" / (folder / "outputs" / "CURRENT").read_text()
+    current = folder / "outputs"
     assert read_csv_folder(current / "clean_penalties_36mo")[0]["total_fines_usd_36mo"] == "12.0"
     assert sorted(record["value"] for record in read_csv_folder(current / "clean_qm_long")) == ["-20.0", "-30.0"]
     with pytest.raises(ValueError, match="date layout"):

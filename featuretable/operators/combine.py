@@ -36,6 +36,12 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
+def fingerprint(*tables: DataFrame) -> str:
+    """A short digest of tables without repeated rows, to notice when a lookup has changed since an earlier run."""
+    hashes = union_all(table.selectExpr("xxhash64(to_json(struct(*))) AS hash") for table in tables)
+    return str(hashes.agg(F.bit_xor("hash")).first()[0])
+
+
 def stack_sources(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Append tables, recording in the column ``label`` which one each row came from."""
     return union_all(table.withColumn(label, F.lit(name)) for name, table in tables.items())

@@ -1,4 +1,4 @@
-"""Pearson correlations between the columns of a table, each over the rows where both columns are present."""
+"""Pearson correlations between the columns of a wide table or the series of a long one, where both are present."""
 
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched, combinations_with_replacement
@@ -9,15 +9,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from featuretable.functions.expressions import quoted, text_array
+from featuretable.functions.expressions import column, quoted, text_array
 from featuretable.operators.combine import union_all
+from featuretable.operators.numbering import number_rows
 from featuretable.operators.schema import columns_of_type
+from featuretable.runtime import broadcast_if_small, materialize
 
 # A task pairs two tiles of at most so many columns, so that none of its matrices exceeds 8 MB.
 TILE_COLUMNS = 500
 
+# A task multiplies about so many values of series at a time, and the keys of one pair of tiles go to so many tasks.
+_PRODUCTS_AT_ONCE, _TILE_SHARES = 2**18, 64
+
 _MOMENTS = "a int, b int, n double, mean_a double, mean_b double, squares_a double, squares_b double, products double"
 _RANGES = "least_a double, least_b double, greatest_a double, greatest_b double"
+_CORRELATION = """CASE WHEN varies AND squares_a > 0 AND squares_b > 0
+    THEN IF(a = b, 1D, greatest(-1D, least(1D, products / sqrt(squares_a) / sqrt(squares_b))))
+END AS correlation"""
 
 
 def _partition_moments(df: DataFrame, left: Sequence[int], right: Sequence[int]) -> DataFrame:
@@ -95,12 +103,7 @@ def _correlate(df: DataFrame, features: Mapping[str, str]) -> DataFrame:
     moments = _merge_moments(union_all(parts))
     both_orders = "inline(array_distinct(array(struct(a AS x, b AS y), struct(b AS x, a AS y))))"
     return moments.selectExpr("*", both_orders).selectExpr(
-        f"{text_array(features)}[x] AS feature_a",
-        f"{text_array(features)}[y] AS feature_b",
-        "pair_count",
-        """CASE WHEN varies AND squares_a > 0 AND squares_b > 0
-                THEN IF(a = b, 1D, greatest(-1D, least(1D, products / sqrt(squares_a) / sqrt(squares_b))))
-           END AS correlation""",
+        f"{text_array(features)}[x] AS feature_a", f"{text_array(features)}[y] AS feature_b", "pair_count", _CORRELATION
     )
 
 
@@ -115,12 +118,83 @@ def correlations(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return _correlate(df, {name: name for name in columns})
 
 
-def correlate_series(df: DataFrame, keys: Sequence[str], label: str, value: str, series: Sequence[str]) -> DataFrame:
-    """:func:`correlations` between the listed labels of a long table that has one value per key and label."""
-    # Labels may differ only in case, which column names cannot, so the columns are named by position.
-    columns = {name: str(position) for position, name in enumerate(series, start=1)}
-    numbered = df.withColumn("_column", F.expr(f"string(array_position({text_array(series)}, {quoted(label)}))"))
-    return _correlate(numbered.groupBy(*keys).pivot("_column", list(columns.values())).agg(F.max(value)), columns)
+def _tile_pairs(values: DataFrame) -> DataFrame:
+    """For each key and each two tiles in which it has values, those values as ``left`` and ``right``, sorted by tiles.
+
+    Series are ``number``ed by frequency, so the common ones share few tiles. A tile without values costs a key nothing.
+    """
+    tile = F.expr(f"number DIV {TILE_COLUMNS}").alias("tile")
+    tiles = values.repartition("key").groupBy("key", tile).agg(F.collect_list(F.struct("number", "value")))
+    paired = tiles.toDF("key", "tile_a", "left").join(tiles.toDF("key", "tile_b", "right").hint("merge"), "key")
+    shared = paired.where("tile_a <= tile_b").withColumn("share", F.pmod(F.xxhash64("key"), F.lit(_TILE_SHARES)))
+    return shared.drop("key").hint("rebalance", "tile_a", "tile_b", "share").sortWithinPartitions("tile_a", "tile_b")
+
+
+def _sparse_moments(tile_pairs: DataFrame) -> DataFrame:
+    """Reduce each partition of :func:`_tile_pairs` to the moments of the pairs of series that meet in it.
+
+    As in :func:`_partition_moments`, the work functions are nested so that executors need no copy of this package.
+    """
+    schema, held_pairs, at_once = f"{_MOMENTS}, {_RANGES}", TILE_COLUMNS**2, _PRODUCTS_AT_ONCE
+    fields = [field.split()[0] for field in schema.split(", ")]
+
+    def observations(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        """Each two values of one key as the moments of a sample of one, with a row per field."""
+        sizes = [side.value_lengths().to_numpy().astype(np.int64) for side in batch.columns]
+        (a, x), (b, y) = ([cells.to_numpy() for cells in side.flatten().flatten()] for side in batch.columns)
+        left_starts, right_starts = (size.cumsum() - size for size in sizes)
+        ends = (sizes[0] * sizes[1]).cumsum()
+        for first in range(0, ends[-1], at_once):
+            product = np.arange(first, min(first + at_once, ends[-1]))
+            row = np.searchsorted(ends, product, "right")
+            i, j = np.divmod(ends[row] - 1 - product, sizes[1][row]) + np.stack([left_starts[row], right_starts[row]])
+            i, j = np.stack([i, j])[:, a[i] < b[j]]
+            pair, none = [x[i], y[j]], np.zeros(len(i))
+            yield np.stack([a[i], b[j], none + 1, *pair, none, none, none, *pair, *pair])
+
+    def merge(moments: np.ndarray) -> np.ndarray:
+        """Combine the moments of equal pairs, correcting for how far each mean lies from the common one."""
+        moments = moments[:, np.lexsort(moments[1::-1])]
+        starts = np.flatnonzero(np.diff(moments[:2], prepend=-1).any(axis=0))
+        pair, n, means, squares, products, least, greatest = np.split(moments, [2, 3, 5, 7, 8, 10])
+        total = np.add.reduceat(n, starts, 1)
+        common = np.add.reduceat(n * means, starts, 1) / total
+        shifts = means - np.repeat(common, np.diff(starts, append=n.size), axis=1)
+        spread = np.add.reduceat(np.vstack([squares + n * shifts**2, products + n * shifts.prod(axis=0)]), starts, 1)
+        extremes = np.minimum.reduceat(least, starts, 1), np.maximum.reduceat(greatest, starts, 1)
+        return np.vstack([pair[:, starts], total, common, spread, *extremes])
+
+    def as_batch(moments: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([*moments[:2].astype(np.int32), *moments[2:]], names=fields)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.empty((len(fields), 0))
+        for observed in (observed for batch in batches for observed in observations(batch)):
+            held = merge(np.hstack([held, observed]))
+            if held.shape[1] > held_pairs:
+                yield as_batch(held)
+                held = held[:, :0]
+        yield as_batch(held)
+
+    return tile_pairs.select("left", "right").mapInArrow(summarize, schema)
+
+
+def correlate_series(df: DataFrame, keys: Sequence[str], label: str, value: str) -> DataFrame:
+    """Correlate the series of a long table, which has at most one value per key and label, over their common keys.
+
+    There may be any number of labels, and the work follows the values that actually meet. The result is laid out like
+    that of :func:`correlations`, but has only the pairs with a common key, and each once, with the smaller label as
+    ``feature_a``. Null labels and null or NaN values are left out.
+    """
+    cells = df.select(F.struct(*map(column, keys)), column(label), column(value).cast("double"))
+    present = materialize(cells.toDF("key", "label", "value").dropna())
+    by_frequency = number_rows(present.groupBy("label").agg((-F.count("*")).alias("rarity")), ["rarity", "label"])
+    numbers = broadcast_if_small(by_frequency.selectExpr("label", "int(position) AS number"))
+    moments = _merge_moments(_sparse_moments(_tile_pairs(present.join(numbers, "label"))))
+    named = moments.join(numbers.toDF("label_a", "a"), "a").join(numbers.toDF("label_b", "b"), "b")
+    return named.selectExpr(
+        "least(label_a, label_b) AS feature_a", "greatest(label_a, label_b) AS feature_b", "pair_count", _CORRELATION
+    )
 
 
 def rank_by_target(matrix: DataFrame, target: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretable.functions.dates import quarter_ends
-from featuretable.functions.expressions import evaluated_once, is_listed
+from featuretable.functions.expressions import evaluated_once
 from featuretable.functions.numbers import clip, parse_number
 from featuretable.operators.clean import parse_dates
 from featuretable.operators.combine import Listed, mark_listed
@@ -89,10 +89,10 @@ def latest_measures_upsert(
 
     The new rows are merged period by period, cut at the delivery dates.
     """
-    tables, store = TableFolder(spark, data_dir), latest_store(spark, output_dir)
-    for delivery, extracts in pending_deliveries(store.folder, tables, MEASURE_SOURCES, delivery_dates):
-        merge_delivery(store, delivery, summarize_delivery(measure_rows(extracts)))
-    return signed(store.read(), tables.measures("lower_is_better"))
+    tables, latest = TableFolder(spark, data_dir), latest_store(spark, output_dir)
+    for delivery, extracts in pending_deliveries(latest.store, tables, MEASURE_SOURCES, delivery_dates):
+        merge_delivery(latest, delivery, summarize_delivery(measure_rows(extracts)))
+    return signed(latest.read(), tables.measures("lower_is_better"))
 
 
 def measure_zscores_peer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,10 +178,7 @@ def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the dictionary's measures across facilities, to see which ones count twice in the unweighted score."""
     tables = TableFolder(spark, data_dir)
-    measures = tables.measure_ids()
-    rows = load_measure_rows(tables).where(is_listed("measure_id", measures))
+    rows = mark_listed(load_measure_rows(tables), "measure_id", tables.measures(), "is_listed").where("is_listed")
     latest = signed(latest_rows(rows), tables.measures("lower_is_better"))
-    pairs = correlate_series(latest, ["ccn"], "measure_id", "value", measures)
-    return pairs.where("feature_a < feature_b AND pair_count > 0").withColumnsRenamed(
-        {"feature_a": "measure_a", "feature_b": "measure_b"}
-    )
+    pairs = correlate_series(latest, ["ccn"], "measure_id", "value")
+    return pairs.withColumnsRenamed({"feature_a": "measure_a", "feature_b": "measure_b"})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from featuretable.operators.dedupe import keep_last
 from featuretable.plans.measures.panel import LATEST_ORDER, SERIES, latest_rows
-from featuretable.sources.buckets import BucketedTable
+from featuretable.sources.segments import SegmentedTable
 from featuretable.sources.versions import VersionedFolder
 
 LATEST_SCHEMA = (
@@ -16,9 +16,13 @@ LATEST_SCHEMA = (
 )
 
 
-def latest_store(spark: SparkSession, root: str | None = None) -> BucketedTable:
-    """The table under ``root``. All rows of a facility share a bucket."""
-    return BucketedTable(VersionedFolder(spark, root), LATEST_SCHEMA)
+def _later_rows(summaries: DataFrame) -> DataFrame:
+    return keep_last(summaries, SERIES, LATEST_ORDER, rows_seen=F.sum("rows_seen"))
+
+
+def latest_store(spark: SparkSession, root: str | None = None) -> SegmentedTable:
+    """The table under ``root``."""
+    return SegmentedTable(VersionedFolder(spark, root), LATEST_SCHEMA, SERIES, _later_rows)
 
 
 def summarize_delivery(rows: DataFrame) -> DataFrame:
@@ -26,14 +30,10 @@ def summarize_delivery(rows: DataFrame) -> DataFrame:
     return latest_rows(rows, rows_seen=F.count("*"))
 
 
-def _later_rows(stored: DataFrame, summary: DataFrame) -> DataFrame:
-    return keep_last(stored.unionByName(summary), SERIES, LATEST_ORDER, rows_seen=F.sum("rows_seen"))
-
-
-def merge_delivery(store: BucketedTable, delivery: str, summary: DataFrame) -> None:
+def merge_delivery(store: SegmentedTable, delivery: str, summary: DataFrame) -> None:
     """Merge a delivery's summary into the stored table, unless a delivery of that name was merged before.
 
-    An incoming row replaces the stored one only if it is the later one, so deliveries may come in any order.
-    Earlier deliveries are not read again.
+    An incoming row replaces the stored one only if it is the later one, so deliveries may come in any order. Only the
+    summary is written, and earlier deliveries are not read again.
     """
-    store.merge(summary, ["ccn"], _later_rows, delivery)
+    store.add(summary, delivery)

@@ -1,6 +1,6 @@
 """Taking in the parts of growing tables exactly once.
 
-A ledger beside the store lists every part that has been seen. A call records the new parts there, as one *landing*,
+A ledger table beside the store lists every part that has been seen. A call appends the new parts, as one *landing*,
 before any of their rows are merged, and the next call first finishes a landing that was interrupted. ``received_at``
 only divides a landing into deliveries, so a row counts however old its stamp is.
 """
@@ -10,18 +10,24 @@ from collections.abc import Collection, Iterable, Iterator
 from datetime import date
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuretable.functions.dates import midnight
 from featuretable.operators.combine import union_all
 from featuretable.sources.filesystem import join_path, read_text, write_text
+from featuretable.sources.segments import SegmentedTable
 from featuretable.sources.tables import TableFolder
 from featuretable.sources.versions import VersionedFolder
 
 Delivery = tuple[str, dict[str, DataFrame]]
 
+# Only the parts of one landing are ever listed on Spark's driver. A larger backlog becomes several landings.
+PARTS_PER_LANDING = 100_000
+
 _LANDING_FILE = "landing.json"
+_LEDGER_SCHEMA = "part string, bytes long, landing long"
 
 
 def received_between(start: date | None, end: date | None) -> Column:
@@ -31,17 +37,34 @@ def received_between(start: date | None, end: date | None) -> Column:
     return from_start & (received < midnight(end)) if end else from_start | received.isNull()
 
 
-def _last_landing(ledger: VersionedFolder) -> dict | None:
-    folder = ledger.current()
-    return json.loads(read_text(ledger.spark, join_path(folder, _LANDING_FILE))) if folder else None
+def _last_landing(ledger: SegmentedTable) -> dict | None:
+    folder = ledger.store.current()
+    return json.loads(read_text(ledger.store.spark, join_path(folder, _LANDING_FILE))) if folder else None
+
+
+def _new_parts(ledger: SegmentedTable, tables: TableFolder, names: Iterable[str]) -> pa.Table:
+    """The next ``part`` files that the ledger lacks, with their ``bytes``."""
+    seen = ledger.scan().selectExpr("part", "bytes AS seen_bytes")
+    unknown = union_all(map(tables.parts, names)).join(seen, "part", "left").where("NOT bytes <=> seen_bytes")
+    parts = unknown.orderBy(F.desc_nulls_last("seen_bytes"), "part").limit(PARTS_PER_LANDING).toArrow()
+    if len(parts) and parts["seen_bytes"][0].is_valid:
+        raise ValueError(f"{parts['part'][0]} has changed since it was taken in; deliver new rows as new parts.")
+    return parts.select(["part", "bytes"])
 
 
-def _deliveries(landing: dict, store: VersionedFolder, tables: TableFolder, names: Iterable[str]) -> Iterator[Delivery]:
-    parts = {name: [part for part in landing["new"] if part.split("/")[0] == f"{name}.parquet"] for name in names}
-    for start, end in pairwise([None, *map(date.fromisoformat, landing["cut_days"]), None]):
-        delivery, belongs = f"landing_{landing['number']}_from_{start or 'start'}", received_between(start, end)
-        if not store.includes(delivery):
-            yield delivery, {name: tables.extract(name, parts[name]).where(belongs) for name in parts}
+def _record_landing(ledger: SegmentedTable, landing: dict, parts: pa.Table) -> None:
+    spark = ledger.store.spark
+    entries = spark.createDataFrame(parts).withColumn("landing", F.lit(landing["number"]).cast("long"))
+    with ledger.store.publish() as version:
+        ledger.stage(version, entries.coalesce(1))
+        write_text(spark, join_path(version, _LANDING_FILE), json.dumps(landing))
+
+
+def _open_periods(landing: dict, store: VersionedFolder) -> dict[str, Column]:
+    """The landing's deliveries that the store has yet to take in, and which rows belong to each."""
+    periods = pairwise([None, *map(date.fromisoformat, landing["cut_days"]), None])
+    named = {f"landing_{landing['number']}_from_{start or 'start'}": (start, end) for start, end in periods}
+    return {delivery: received_between(*period) for delivery, period in named.items() if not store.includes(delivery)}
 
 
 def pending_deliveries(
@@ -52,18 +75,21 @@ def pending_deliveries(
     The caller publishes each under its name before asking for the next. A delivery ends at the start of each of the
     ``cut_days``. Parts that were taken in may be removed, but one whose size has changed since is an error.
     """
-    ledger = VersionedFolder(store.spark, join_path(store.root, "_landings"))
-    last = _last_landing(ledger)
-    if last:
-        yield from _deliveries(last, store, tables, names)
-
-    seen, present = last["seen"] if last else {}, dict(union_all(map(tables.parts, names)).collect())
-    if changed := sorted(part for part in seen.keys() & present.keys() if seen[part] != present[part]):
-        raise ValueError(f"{changed[0]} has changed since {store.root} took it in; deliver new rows as new parts.")
-    new = sorted(present.keys() - seen.keys())
-    if new or not last:
-        number, cuts = last["number"] + 1 if last else 1, sorted({f"{day:%Y-%m-%d}" for day in cut_days})
-        landing = {"number": number, "new": new, "cut_days": cuts, "seen": seen | present}
-        with ledger.publish() as folder:
-            write_text(store.spark, join_path(folder, _LANDING_FILE), json.dumps(landing))
-        yield from _deliveries(landing, store, tables, names)
+
+    def deliveries(periods: dict[str, Column], landed: pa.Table) -> Iterator[Delivery]:
+        paths = landed["part"].to_pylist()
+        parts = {name: [path for path in paths if path.split("/")[0] == f"{name}.parquet"] for name in names}
+        for delivery, belongs in periods.items():
+            yield delivery, {name: tables.extract(name, parts[name]).where(belongs) for name in names}
+
+    ledger = SegmentedTable(VersionedFolder(store.spark, join_path(store.root, "_landings")), _LEDGER_SCHEMA)
+    landing, cuts = _last_landing(ledger), sorted({f"{day:%Y-%m-%d}" for day in cut_days})
+    if landing and (unfinished := _open_periods(landing, store)):
+        yield from deliveries(unfinished, ledger.scan().where(F.col("landing") == landing["number"]).toArrow())
+
+    while len(parts := _new_parts(ledger, tables, names)) or not landing:
+        landing = {"number": landing["number"] + 1 if landing else 1, "cut_days": cuts}
+        _record_landing(ledger, landing, parts)
+        yield from deliveries(_open_periods(landing, store), parts)
+        if len(parts) < PARTS_PER_LANDING:
+            return

@@ -94,11 +94,6 @@ class TableFolder:
         """The valid state codes."""
         return sorted(self.regions)
 
-    def measures(self, condition: str) -> Listed:
+    def measures(self, condition: str = "true") -> Listed:
         """The ids of the dictionary's measures, however many, that meet a SQL condition such as ``lower_is_better``."""
         return as_listed(self.table("measure_dictionary").where(condition).select("measure_id"))
-
-    def measure_ids(self, condition: str = "true") -> list[str]:
-        """Like :meth:`measures` but always a list, for uses in which each id becomes a column or a line of a file."""
-        listed = self.table("measure_dictionary").where(condition).select("measure_id")
-        return sorted(row.measure_id for row in collect_lookup(listed, "dictionary measures"))

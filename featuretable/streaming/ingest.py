@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from featuretable.plans.facility_key import with_ccn
 from featuretable.plans.layouts import KEY_ROLE
 from featuretable.sources.archive import LOADED, parse_files, read_named_records, spread_large_files, unusable
 from featuretable.sources.filesystem import exists, join_path
-from featuretable.sources.sinks import write_parquet, write_tables
+from featuretable.sources.segments import SegmentedTable
 from featuretable.streaming.store import StreamStore
 
 _BATCHES = "batches"
@@ -20,14 +21,19 @@ INGESTED_SCHEMAS = {
 }
 
 
-def _store_files(files: DataFrame, folder: str) -> None:
+def _table(store: StreamStore, name: str) -> SegmentedTable:
+    return SegmentedTable(store.folder(_BATCHES), INGESTED_SCHEMAS[name], name=name)
+
+
+def _store_files(store: StreamStore, files: DataFrame, folder: str) -> None:
     location = join_path(folder, "records")
     records = with_ccn(read_named_records(spread_large_files(files), [KEY_ROLE]))
     records.select("file_id", "record_no", "ccn", "cells", "kind").write.partitionBy("kind").parquet(location)
     stored = files.sparkSession.read.schema(INGESTED_SCHEMAS["records"]).parquet(location)
     counts = stored.groupBy("file_id").agg(F.count("*").alias("record_count"), F.count("ccn").alias("keyed_records"))
     ledger = files.select("file_id", "kind", "status").join(counts, "file_id", "left").fillna(0)
-    write_tables({"ledger": ledger, "quarantine": unusable(files)}, folder, write_parquet)
+    _table(store, "ledger").stage(folder, ledger)
+    _table(store, "quarantine").stage(folder, unusable(files).to(StructType.fromDDL(INGESTED_SCHEMAS["quarantine"])))
 
 
 def ingest_files(store: StreamStore, arriving: DataFrame) -> StreamingQuery:
@@ -44,7 +50,7 @@ def ingest_files(store: StreamStore, arriving: DataFrame) -> StreamingQuery:
         files.persist()
         try:
             with batches.publish(delivery) as folder:
-                _store_files(files, folder)
+                _store_files(store, files, folder)
         finally:
             files.unpersist()
 
@@ -54,8 +60,7 @@ def ingest_files(store: StreamStore, arriving: DataFrame) -> StreamingQuery:
 
 def read_ingested(store: StreamStore, table: str) -> DataFrame:
     """The ``ledger`` or the ``quarantine`` of all batches so far."""
-    folders = [join_path(version, table) for version in store.folder(_BATCHES).versions()]
-    return store.spark.read.schema(INGESTED_SCHEMAS[table]).parquet(*folders)
+    return _table(store, table).read()
 
 
 def read_ingested_records(store: StreamStore, kind: str) -> DataFrame:

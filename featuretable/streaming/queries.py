@@ -22,7 +22,7 @@ from featuretable.plans.settings import RELEASE_DATE, WINDOW_MONTHS
 from featuretable.runtime import materialize
 from featuretable.sources.tables import TableFolder
 from featuretable.streaming.ingest import ingest_files, read_ingested
-from featuretable.streaming.scores import SCORES_SCHEMA, SCORES_TABLE, maintain_scores
+from featuretable.streaming.scores import maintain_scores, scores_table
 from featuretable.streaming.store import StreamStore
 
 
@@ -30,7 +30,7 @@ def _catch_up(table: str, aggregate: DataFrame, keys: Sequence[str], output_dir:
     store = StreamStore(aggregate.sparkSession, output_dir)
     store.require_basis(basis)
     store.maintain(table, aggregate, keys).awaitTermination()
-    return store.read(table, aggregate.schema)
+    return store.table(table, aggregate.schema, keys).read()
 
 
 def _measure_stream(tables: TableFolder, files_per_batch: int | None) -> DataFrame:
@@ -91,7 +91,7 @@ def stream_facility_scores(
         tables.extract("state_us_averages"),
         tables.measures("lower_is_better"),
     ).awaitTermination()
-    return store.read(SCORES_TABLE, SCORES_SCHEMA)
+    return scores_table(store).read()
 
 
 def stream_file_ingest(

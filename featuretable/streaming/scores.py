@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from featuretable.operators.combine import Listed, union_all
+from featuretable.operators.combine import Listed, fingerprint
 from featuretable.plans.measures.panel import signed
 from featuretable.plans.measures.scores import benchmark_zscores, composite_scores, typed_benchmarks
-from featuretable.plans.measures.store import LATEST_SCHEMA, merge_delivery, summarize_delivery
+from featuretable.plans.measures.store import latest_store, merge_delivery, summarize_delivery
 from featuretable.plans.roster.cleaning import attach_state
 from featuretable.runtime import materialize
-from featuretable.sources.buckets import touched_buckets
 from featuretable.sources.filesystem import exists, join_path, read_text, write_bytes
+from featuretable.sources.segments import SegmentedTable
 from featuretable.streaming.store import StreamStore
 
 LATEST_TABLE, SCORES_TABLE = "latest_measures", "facility_scores"
@@ -20,9 +20,9 @@ SCORES_SCHEMA = (
 )
 
 
-def _fingerprint(*tables: DataFrame) -> str:
-    hashes = union_all(table.selectExpr("xxhash64(to_json(struct(*))) AS hash") for table in tables)
-    return str(hashes.agg(F.bit_xor("hash")).first()[0])
+def scores_table(store: StreamStore) -> SegmentedTable:
+    """The stored scores, with one row per key."""
+    return store.table(SCORES_TABLE, SCORES_SCHEMA, ["ccn"])
 
 
 def maintain_scores(
@@ -34,24 +34,24 @@ def maintain_scores(
     facility is scored afresh from its stored latest rows. Both steps can be repeated after a stop without effect.
     If the roster, the benchmarks or the directions differ from those of the last start, all facilities are rescored.
     """
-    latest, scores = store.table(LATEST_TABLE, LATEST_SCHEMA), store.table(SCORES_TABLE, SCORES_SCHEMA)
+    latest, scores = latest_store(store.spark, store.folder(LATEST_TABLE).root), scores_table(store)
     published = typed_benchmarks(benchmarks, lower_is_better)
 
     def rescore(stored: DataFrame) -> None:
         zscores = benchmark_zscores(attach_state(signed(stored, lower_is_better), roster), published)
         totals = {"measure_count": F.count("*"), "latest_period_end": F.max("period_end")}
-        scores.upsert(composite_scores(zscores, **totals), ["ccn"])
+        scores.add(composite_scores(zscores, **totals))
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(summarize_delivery(batch))
         merge_delivery(latest, f"batch_{batch_id}", arrived)
-        rescore(latest.read(touched_buckets(arrived, ["ccn"])).join(arrived.select("ccn").distinct(), "ccn", "semi"))
+        rescore(latest.look_up(arrived.select("ccn")))
 
     scored_with = join_path(store.root, "scored_with")
-    lookups = _fingerprint(roster, signed(published.withColumn("value", F.lit(1.0)), lower_is_better))
+    lookups = fingerprint(roster, signed(published.withColumn("value", F.lit(1.0)), lower_is_better))
     if not exists(store.spark, scored_with) or read_text(store.spark, scored_with) != lookups:
         write_bytes(store.spark, scored_with, b"unknown", rewrite=True)
-        if latest.locations():
+        if latest.segments():
             rescore(latest.read())
         write_bytes(store.spark, scored_with, lookups.encode(), rewrite=True)
     return store.start(rows.drop("period_start", "received_at"), take_in)

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from featuretable.runtime import new_folder
-from featuretable.sources.buckets import BucketedTable
 from featuretable.sources.filesystem import exists, join_path, read_text, write_text
+from featuretable.sources.segments import SegmentedTable
 from featuretable.sources.versions import VersionedFolder
 
 
@@ -38,18 +38,17 @@ class StreamStore:
             raise ValueError(f"{self.root} was started with {stored}, not {basis}; use a new folder.")
 
     def maintain(self, table: str, aggregate: DataFrame, keys: Sequence[str]) -> StreamingQuery:
-        """Keep ``table`` equal to a streaming aggregate that has one row per ``keys``."""
-        stored = self.table(table, aggregate.schema)
-        return self.start(aggregate, lambda changes, _: stored.upsert(changes, keys))
+        """Keep ``table`` equal to a streaming aggregate that has one row per ``keys``.
+
+        A batch writes only the rows that it changed. They are whole rows, so writing them twice does no harm.
+        """
+        stored = self.table(table, aggregate.schema, keys)
+        return self.start(aggregate, lambda changes, _: stored.add(changes))
 
     def folder(self, table: str) -> VersionedFolder:
         """The published versions of a table."""
         return VersionedFolder(self.spark, join_path(self.root, table))
 
-    def table(self, table: str, schema: StructType | str) -> BucketedTable:
-        """A table that batches update by key."""
-        return BucketedTable(self.folder(table), schema)
-
-    def read(self, table: str, schema: StructType | str) -> DataFrame:
-        """The current rows of such a table; none before the first batch."""
-        return self.table(table, schema).read()
+    def table(self, table: str, schema: StructType | str, keys: Sequence[str]) -> SegmentedTable:
+        """A table in which batches insert or replace rows by key. It has no rows before the first batch."""
+        return SegmentedTable(self.folder(table), schema, keys)

@@ -10,7 +10,6 @@ import pytest
 from featuretable.runtime import collect_lookup, materialize, shared_folder
 from featuretable.sources import versions
 from featuretable.sources.archive import parse_files, read_cells, read_named_records
-from featuretable.sources.buckets import BUCKETS, BucketedTable
 from featuretable.sources.csv_files import read_csv_text, write_csv
 from featuretable.sources.directions import read_lower_is_better
 from featuretable.sources.versions import VersionedFolder
@@ -177,15 +176,6 @@ def test_a_fixed_file_names_the_current_version_and_spares_listing_them(spark, t
     assert (store.current(), store.includes(".."), store.includes("d")) == (str(tmp_path / "00000003"), True, False)
 
 
-def test_a_batch_with_one_key_rewrites_one_bucket(spark, tmp_path):
-    table = BucketedTable(VersionedFolder(spark, tmp_path), "id long, note string")
-    table.upsert(spark.range(1000).selectExpr("id", "'old' AS note"), ["id"])
-    table.upsert(frame(spark, table.schema, [(7, "new")]), ["id"])
-    table.upsert(frame(spark, table.schema, []), ["id"])
-    assert [len(list(Path(version).glob("rows/bucket=*"))) for version in table.folder.versions()] == [BUCKETS, 1, 0]
-    assert_rows(table.read(), [(key, "new" if key == 7 else "old") for key in range(1000)])
-
-
 def test_checkpoints_go_to_the_configured_folder(spark):
     configured = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(configured.glob("*/rdd-*"))

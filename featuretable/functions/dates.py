@@ -1,6 +1,6 @@
 """Reading dates from text, and date arithmetic. Nothing here depends on the session's time zone."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from featuretable.functions.expressions import column, literal, quoted
 
 DAYS_PER_MONTH = 30
+UNDATED = "undated"
 
 
 class DateLayout(NamedTuple):
@@ -66,10 +67,25 @@ def last_counted_day(name: str) -> Column:
     return F.coalesce(column(name).cast("date").cast("timestamp_ntz"), midnight(date.max))
 
 
+def _window_start(as_of: date, months: int) -> date:
+    return as_of - timedelta(days=DAYS_PER_MONTH * months)
+
+
 def is_recent(name: str, as_of: date, months: int) -> Column:
     """Whether a moment is at most ``months`` 30-day months before ``as_of``. Future and unknown moments are."""
     moment = column(name)
-    return moment.isNull() | (moment >= midnight(as_of - timedelta(days=DAYS_PER_MONTH * months)))
+    return moment.isNull() | (moment >= midnight(_window_start(as_of, months)))
+
+
+def month_of(name: str) -> Column:
+    """A moment's calendar month as ``yyyy-MM``, or ``undated``."""
+    return F.coalesce(column(name).cast("string").substr(1, 7), F.lit(UNDATED))
+
+
+def recent_months(as_of: date, months: int) -> Callable[[str], bool]:
+    """A test of whether a :func:`month_of` can hold a moment that :func:`is_recent`."""
+    first = _window_start(as_of, months).isoformat()[:7]
+    return lambda month: month == UNDATED or month >= first
 
 
 def quarter_ends(last: date, count: int) -> list[date]:

@@ -15,6 +15,7 @@ from featuretable.plans.events.citations import (
     weighted_citations,
     with_severity_rate,
 )
+from featuretable.plans.events.history import EVENT_EXTRACTS, EventHistory, monthly_timeline
 from featuretable.plans.events.incentives import first_multipliers
 from featuretable.plans.events.penalties import penalty_totals, typed_penalties
 from featuretable.plans.events.scenarios import features_by_snapshot, features_by_window
@@ -24,6 +25,7 @@ from featuretable.plans.roster.cleaning import BEDS, attach_state
 from featuretable.plans.roster.queries import load_facilities
 from featuretable.plans.settings import RELEASE_DATE, WINDOW_MONTHS
 from featuretable.runtime import materialize
+from featuretable.sources.deliveries import pending_deliveries
 from featuretable.sources.sinks import publish
 from featuretable.sources.tables import TableFolder
 
@@ -120,3 +122,17 @@ def point_in_time_features(
     """Backfill the penalty, severity and recency features as they were known at each past quarter end."""
     extracts = TableFolder(spark, data_dir).extracts(["provider_info", "penalties", "health_citations", "survey_dates"])
     return features_by_snapshot(extracts, quarter_ends(as_of, quarters), window_months)
+
+
+def event_history_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = RELEASE_DATE,
+    window_months: int = 12,
+) -> DataFrame:
+    """Add newly landed penalties and citations to a stored history, and read each key's monthly timeline from it."""
+    history = EventHistory(spark, output_dir)
+    for delivery, extracts in pending_deliveries(history.store, TableFolder(spark, data_dir), EVENT_EXTRACTS):
+        history.add(delivery, extracts)
+    return monthly_timeline(history.window(as_of, window_months))

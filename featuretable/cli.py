@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from featuretable.jobs import JOBS
 from featuretable.plans.gold.features import MissingRosterError
-from featuretable.plans.gold.refresh import refresh_gold
+from featuretable.plans.gold.refresh import publish_changes, refresh_gold
 from featuretable.plans.gold.run import read_extracts, run_gold, run_in_place, warn_of_unused_directions
 from featuretable.plans.layouts import LAYOUTS
 from featuretable.plans.settings import RARE_CUTOFF, WINDOW_MONTHS, Settings
@@ -62,6 +62,10 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
     return store.current()
 
 
+def _compare(spark: SparkSession, options: argparse.Namespace) -> str:
+    return publish_changes(spark, *options.versions, options.out_dir)
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> str:
     job = JOBS[options.name]
     offered = {"output_dir": join_path(options.out_dir, "tables"), "as_of": options.as_of}
@@ -102,6 +106,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh = commands.add_parser("refresh", parents=gold, help="merge a delivery of CSV extracts into stored Gold")
     refresh.add_argument("--delivery", required=True, help="unique name of the delivery; a repeat has no effect")
     refresh.set_defaults(run=_refresh)
+    compare = commands.add_parser("compare", parents=[target], help="list the cells that differ between stored Golds")
+    compare.add_argument("versions", nargs=2, metavar="VERSION", help="the old and the new folder that refresh printed")
+    compare.set_defaults(run=_compare)
     jobs = commands.add_parser("job", help="run one job on a folder of Parquet tables")
     names = jobs.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, job in JOBS.items():

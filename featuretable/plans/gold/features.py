@@ -1,5 +1,7 @@
 """From the domain summaries to Gold. The columns of an absent domain are left out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from featuretable.operators.combine import assemble_wide
@@ -45,12 +47,15 @@ def require_roster(extracts: Tables) -> None:
         raise MissingRosterError(f"The provider roster (provider_info, published as {file_name}) is required.")
 
 
-def _quality_scores(summaries: Tables, benchmarks: DataFrame | None, settings: Settings) -> DataFrame:
-    latest = signed(summaries["measures"].select(*SERIES, "value"), settings.lower_is_better)
+def measure_zscores(
+    summaries: Tables, benchmarks: DataFrame | None, settings: Settings, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Score each latest value against benchmarks if given, else peers. ``carry`` names further columns to keep."""
+    latest = signed(summaries["measures"].select(*SERIES, "value", *carry), settings.lower_is_better)
     located = attach_state(latest, summaries["roster"])
     if benchmarks is None or not set(PEER_GROUP) <= set(benchmarks.columns):
-        return composite_scores(peer_zscores(located))
-    return composite_scores(benchmark_zscores(located, typed_benchmarks(benchmarks, settings.lower_is_better)))
+        return peer_zscores(located)
+    return benchmark_zscores(located, typed_benchmarks(benchmarks, settings.lower_is_better))
 
 
 def domain_features(summaries: Tables, benchmarks: DataFrame | None, settings: Settings) -> dict[str, DataFrame]:
@@ -61,7 +66,7 @@ def domain_features(summaries: Tables, benchmarks: DataFrame | None, settings: S
     if "incentives" in summaries:
         features["incentives"] = summaries["incentives"].drop("row_no")
     if "measures" in summaries:
-        features["measures"] = _quality_scores(summaries, benchmarks, settings)
+        features["measures"] = composite_scores(measure_zscores(summaries, benchmarks, settings))
     return features
 
 

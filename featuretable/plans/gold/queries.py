@@ -6,13 +6,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from featuretable.operators.changes import cell_changes
 from featuretable.plans.gold.features import BENCHMARKS, assemble_extracts, build_gold
 from featuretable.plans.gold.frozen import apply_preparation, store_preparation
-from featuretable.plans.gold.refresh import advance_gold, refresh_gold
+from featuretable.plans.gold.refresh import advance_gold, publish_changes, refresh_gold
 from featuretable.plans.gold.run import GOLD, publish_gold
+from featuretable.plans.gold.trace import trace_rows
 from featuretable.plans.layouts import GOLD_EXTRACTS, LAYOUTS
 from featuretable.plans.settings import RELEASE_DATE, Settings
+from featuretable.runtime import map_concurrently
 from featuretable.sources.deliveries import pending_deliveries, received_between
 from featuretable.sources.filesystem import join_path
 from featuretable.sources.sinks import publish, write_parquet
@@ -48,10 +49,26 @@ def run_report(
     return publish_gold(spark, tables.extracts(LAYOUTS), output_dir, load_settings(tables, as_of)).inventory()
 
 
-def _refresh(store: VersionedFolder, tables: TableFolder, settings: Settings, delivery_dates: Sequence[date]) -> None:
+def trace_source_rows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RELEASE_DATE
+) -> DataFrame:
+    """Publish, for every delivered row, whether Gold uses it, or why not and which row it uses instead."""
+    tables = TableFolder(spark, data_dir)
+    trace = trace_rows(tables.extracts(GOLD_EXTRACTS), load_settings(tables, as_of))
+    return spark.read.parquet(join_path(publish({"trace": trace}, output_dir, write_parquet), "trace"))
+
+
+def _refresh(
+    store: VersionedFolder,
+    tables: TableFolder,
+    settings: Settings,
+    delivery_dates: Sequence[date] = (),
+    received_before: date | None = None,
+) -> None:
     delivered = [name for name in GOLD_EXTRACTS if name != BENCHMARKS]
     for delivery, extracts in pending_deliveries(store, tables, delivered, delivery_dates):
-        refresh_gold(store, delivery, extracts | tables.extracts([BENCHMARKS]), settings)
+        known = {name: rows.where(received_between(None, received_before)) for name, rows in extracts.items()}
+        refresh_gold(store, delivery, known | tables.extracts([BENCHMARKS]), settings)
 
 
 def gold_table_refresh(
@@ -80,7 +97,7 @@ def gold_table_advance_as_of(
     """Store Gold as of one day, then move it to each later date without its extracts, so that old events drop out."""
     tables, store = TableFolder(spark, data_dir), VersionedFolder(spark, output_dir)
     settings = load_settings(tables, as_of)
-    _refresh(store, tables, settings, delivery_dates=())
+    _refresh(store, tables, settings)
     for day in later_dates:
         advance_gold(store, replace(settings, as_of=day))
     return store.read(GOLD)
@@ -93,12 +110,21 @@ def gold_changes(
     as_of: date = RELEASE_DATE,
     delivery_date: date = LAST_DELIVERY,
 ) -> DataFrame:
-    """Store Gold before and after the rows received from a day on, and publish the cells that this delivery changed."""
-    tables, store = TableFolder(spark, data_dir), VersionedFolder(spark, output_dir)
-    _refresh(store, tables, load_settings(tables, as_of), [delivery_date])
-    old, new = (spark.read.parquet(join_path(version, GOLD)) for version in store.versions()[-2:])
-    folder = publish({"cells": cell_changes(old, new, "ccn")}, join_path(store.root, "changes"), write_parquet)
-    return spark.read.parquet(join_path(folder, "cells"))
+    """Store Gold without and with the rows received from a day on, and publish the cells that those rows changed.
+
+    Each side has a store that is named for its cutoff, so a later call brings both up to date with any new parts.
+    """
+    tables, root = TableFolder(spark, data_dir), VersionedFolder(spark, output_dir).root
+    settings = load_settings(tables, as_of)
+
+    def stored_version(cutoff: date | None) -> str:
+        store = VersionedFolder(spark, join_path(root, f"before_{cutoff:%Y-%m-%d}" if cutoff else "all"))
+        _refresh(store, tables, settings, received_before=cutoff)
+        advance_gold(store, settings)
+        return store.current()
+
+    old, new = map_concurrently(spark, stored_version, [delivery_date, None]).values()
+    return spark.read.parquet(publish_changes(spark, old, new, join_path(root, "changes")))
 
 
 def apply_stored_preparation(

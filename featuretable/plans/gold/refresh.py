@@ -1,9 +1,8 @@
 """Keeping a stored Gold table current as deliveries land and time passes.
 
-The store holds the domain summaries beside Gold. A delivery is summarized on its own and merged into them, so the
-cost follows the size of the delivery and the number of facilities, not the history. Gold is then derived anew,
-because one new row can move a median or a frequency for every facility. Events are summarized by day, so they can
-leave the window when the as-of date advances.
+The store holds the domain summaries beside Gold. A delivery is summarized on its own and added to them, so the cost
+follows the size of the delivery and the number of facilities, not the history. Gold is then derived anew, because one
+new row can move a median or a frequency for every facility. An advance of the as-of date writes nothing but Gold.
 """
 
 import json
@@ -13,38 +12,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from featuretable.operators.changes import cell_changes
+from featuretable.operators.combine import fingerprint, listing
 from featuretable.operators.schema import columns_of_type
 from featuretable.plans.gold.features import BENCHMARKS, assemble, complete, domain_features, require_roster
 from featuretable.plans.gold.run import GOLD
-from featuretable.plans.gold.summaries import DOMAINS, Tables, merge_summaries, over_all_days, summarize
+from featuretable.plans.gold.state import DOMAINS, SCORES, GoldState
+from featuretable.plans.gold.summaries import Tables, summarize
+from featuretable.plans.measures.panel import MEASURE_SOURCES
 from featuretable.plans.settings import Settings
-from featuretable.runtime import map_concurrently
 from featuretable.sources.csv_files import ROW_ORDER
-from featuretable.sources.filesystem import join_path, list_names, read_text, write_text
-from featuretable.sources.sinks import write_parquet, write_tables
+from featuretable.sources.filesystem import join_path, read_text, write_text
+from featuretable.sources.sinks import publish, write_parquet
 from featuretable.sources.versions import VersionedFolder
 
 _BASIS_FILE = "summary_settings.json"
 
+# The extracts that the quality scores depend on.
+_SCORE_INPUTS = {"provider_info", BENCHMARKS, *MEASURE_SOURCES}
 
-def _basis(settings: Settings) -> dict:
-    """The settings that are built into stored summaries."""
-    return {"as_of": str(settings.as_of), "window_months": settings.window_months, "states": sorted(settings.states)}
+
+def _basis(spark: SparkSession, settings: Settings) -> dict:
+    """The settings that are built into stored summaries and scores."""
+    negated = settings.lower_is_better
+    return {
+        "as_of": str(settings.as_of),
+        "window_months": settings.window_months,
+        "states": sorted(settings.states),
+        "directions": fingerprint(negated if isinstance(negated, DataFrame) else listing(spark, "id", set(negated))),
+    }
+
+
+def _stored_basis(store: VersionedFolder) -> dict:
+    version = store.current()
+    return json.loads(read_text(store.spark, join_path(version, _BASIS_FILE))) if version else {}
 
 
 def _check_basis(stored: Mapping, wanted: Mapping, root: str) -> None:
     if wanted["as_of"] < stored["as_of"]:
         raise ValueError(f"{root} is as of {stored['as_of']} and cannot go back; use a new folder.")
-    if {**stored, "as_of": wanted["as_of"]} != wanted:
+    if any(stored[setting] != wanted[setting] for setting in ("window_months", "states")):
         raise ValueError(f"{root} was built with another window or state list; use a new folder.")
 
 
-def _read_state(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The summaries and benchmarks that one version of the store holds."""
-    names = [name for name in list_names(spark, folder) if name in (*DOMAINS, BENCHMARKS)]
-    return map_concurrently(spark, lambda name: spark.read.parquet(join_path(folder, name)), names)
-
-
 def _after_earlier_deliveries(extract: DataFrame, earlier_version: int) -> DataFrame:
     """Make rows that are ordered only by their place in a file sort after those of all earlier deliveries."""
     if ROW_ORDER not in columns_of_type(extract, StructType):
@@ -52,6 +62,11 @@ def _after_earlier_deliveries(extract: DataFrame, earlier_version: int) -> DataF
     return extract.withColumn(ROW_ORDER, F.struct(F.lit(earlier_version).alias("delivery"), f"{ROW_ORDER}.*"))
 
 
+def _quality_scores(state: GoldState, settings: Settings) -> DataFrame | None:
+    inputs = state.read(["roster", "measures", BENCHMARKS])
+    return domain_features(inputs, inputs.get(BENCHMARKS), settings).get("measures")
+
+
 def refresh_gold(store: VersionedFolder, delivery: str, extracts: Tables, settings: Settings) -> None:
     """Take a delivery of new rows into the store's table ``gold``, unless one of that name was taken in before.
 
@@ -61,27 +76,32 @@ def refresh_gold(store: VersionedFolder, delivery: str, extracts: Tables, settin
     """
     if store.includes(delivery):
         return
-    spark, earlier = store.spark, store.current()
-    if earlier is None:
-        require_roster(extracts)
+    basis, earlier_basis = _basis(store.spark, settings), _stored_basis(store)
+    if earlier_basis:
+        _check_basis(earlier_basis, basis, store.root)
     else:
-        _check_basis(json.loads(read_text(spark, join_path(earlier, _BASIS_FILE))), _basis(settings), store.root)
-
-    version = store.current_number()
-    ordered = {name: _after_earlier_deliveries(extract, version) for name, extract in extracts.items()}
-    state = _read_state(spark, earlier) if earlier else {}
-    merged = merge_summaries(state, summarize(ordered, settings, by_day=True), settings)
-    if BENCHMARKS in extracts:
-        merged[BENCHMARKS] = extracts[BENCHMARKS]
-    with store.publish(delivery) as folder:
-        write_text(spark, join_path(folder, _BASIS_FILE), json.dumps(_basis(settings)))
-        write_tables(merged, folder, write_parquet)
-        summaries = over_all_days(_read_state(spark, folder))
-        benchmarks = summaries.pop(BENCHMARKS, None)
-        gold = complete(assemble(domain_features(summaries, benchmarks, settings)), settings)
-        write_parquet(gold, join_path(folder, GOLD))
+        require_roster(extracts)
+    scores_are_stale = _SCORE_INPUTS & extracts.keys() or basis["directions"] != earlier_basis.get("directions")
+
+    number = store.current_number()
+    ordered = {name: _after_earlier_deliveries(extract, number) for name, extract in extracts.items()}
+    with store.publish(delivery) as version:
+        write_text(store.spark, join_path(version, _BASIS_FILE), json.dumps(basis))
+        state = GoldState(store, version, settings)
+        state.take_in(summarize(ordered, settings, by_day=True), extracts.get(BENCHMARKS))
+        state.put(SCORES, _quality_scores(state, settings) if scores_are_stale else None)
+        summaries = state.read([SCORES if domain == "measures" else domain for domain in DOMAINS])
+        gold = complete(assemble(domain_features(summaries, None, settings)), settings)
+        write_parquet(gold, join_path(version, GOLD))
 
 
 def advance_gold(store: VersionedFolder, settings: Settings) -> None:
     """Move the stored Gold table to the settings' as-of date, without reading any extract. A repeat has no effect."""
-    refresh_gold(store, f"as_of_{settings.as_of}", {}, settings)
+    if _stored_basis(store).get("as_of") != str(settings.as_of):
+        refresh_gold(store, f"as_of_{settings.as_of}", {}, settings)
+
+
+def publish_changes(spark: SparkSession, old_version: str, new_version: str, output_dir: str | None = None) -> str:
+    """Publish the cells in which the Gold tables of any two version folders differ, and return that table's path."""
+    old, new = (spark.read.parquet(join_path(version, GOLD)) for version in (old_version, new_version))
+    return join_path(publish({"cells": cell_changes(old, new, "ccn")}, output_dir, write_parquet), "cells")

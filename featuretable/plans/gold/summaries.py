@@ -4,37 +4,23 @@ Two summaries of a domain merge into the summary of all their rows, so a refresh
 """
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from featuretable.functions.date_patterns import respell_date
 from featuretable.functions.headers import match_names
-from featuretable.operators.dedupe import keep_first, keep_last
-from featuretable.operators.rollup import EVENT_DAY, roll_up, within_lookback
 from featuretable.operators.schema import select_available
-from featuretable.plans.events.citations import SEVERITY_TOTALS, severity_totals
+from featuretable.plans.events.citations import severity_totals
 from featuretable.plans.events.incentives import first_multipliers
-from featuretable.plans.events.penalties import PENALTY_TOTALS, penalty_totals
-from featuretable.plans.events.surveys import SURVEY_DATE_TOTALS, last_surveys
+from featuretable.plans.events.penalties import penalty_totals
+from featuretable.plans.events.surveys import last_surveys
 from featuretable.plans.layouts import LAYOUTS
-from featuretable.plans.measures.panel import LATEST_ORDER, MEASURE_SOURCES, SERIES, latest_rows, measure_rows
+from featuretable.plans.measures.panel import MEASURE_SOURCES, latest_rows, measure_rows
 from featuretable.plans.roster.cleaning import SPINE, first_listings
 from featuretable.plans.settings import Settings
 
 Tables = Mapping[str, DataFrame]
 
-_EVENT_TOTALS = {"penalties": PENALTY_TOTALS, "citations": SEVERITY_TOTALS}
-_REDUCERS = {
-    "roster": partial(keep_first, keys=["ccn"], order=["row_no"]),
-    "penalties": partial(roll_up, keys=["ccn", EVENT_DAY], totals=PENALTY_TOTALS),
-    "surveys": partial(roll_up, keys=["ccn"], totals=SURVEY_DATE_TOTALS),
-    "citations": partial(roll_up, keys=["ccn", EVENT_DAY], totals=SEVERITY_TOTALS),
-    "incentives": partial(keep_first, keys=["ccn"], order=["row_no"]),
-    "measures": partial(keep_last, keys=SERIES, order=LATEST_ORDER),
-}
-DOMAINS = tuple(_REDUCERS)
-
 
 def with_usual_dates(extracts: Tables, settings: Settings) -> dict[str, DataFrame]:
     """Rewrite the dates that are in one of the settings' further layouts in a usual one."""
@@ -70,21 +56,3 @@ def summarize(
     if MEASURE_SOURCES.keys() & extracts.keys():
         summaries["measures"] = latest_rows(measure_rows(extracts))
     return summaries
-
-
-def merge_summaries(earlier: Tables, later: Tables, settings: Settings) -> dict[str, DataFrame]:
-    """Combine the summaries by day of two deliveries, leaving out the days that the window has passed."""
-    merged = {**earlier, **later}
-    for domain in earlier.keys() & later.keys():
-        merged[domain] = _REDUCERS[domain](earlier[domain].unionByName(later[domain], allowMissingColumns=True))
-    for domain in earlier.keys() & _EVENT_TOTALS.keys():
-        merged[domain] = within_lookback(merged[domain], EVENT_DAY, settings.as_of, settings.window_months)
-    return merged
-
-
-def over_all_days(summaries: Tables) -> dict[str, DataFrame]:
-    """Turn summaries by day into plain ones."""
-    return {
-        domain: roll_up(summary, ["ccn"], _EVENT_TOTALS[domain]) if domain in _EVENT_TOTALS else summary
-        for domain, summary in summaries.items()
-    }

@@ -280,6 +280,30 @@ def test_events_leave_the_window_as_the_date_advances(spark, extracts, tmp_path)
         )
 
 
+def test_a_version_rewrites_only_what_its_delivery_touches(spark, extracts, tmp_path, capsys):
+    store, unsigned = VersionedFolder(spark, tmp_path / "store"), replace(SETTINGS, lower_is_better=())
+    refresh.refresh_gold(store, "all", extracts, SETTINGS)
+    refresh.refresh_gold(store, "reversed", {}, unsigned)
+    assert_rows(store.read("gold").select("ccn", "qm_domain_z_state"), zip(EXPECTED_GOLD["ccn"], [-1, 0, 1, 0, 0]))
+    # Made-up corruption of what an advance has no need to read: the latest measures, and a month that has left.
+    first = Path(store.versions()[0])
+    for part in [*first.glob("measures/*.parquet"), *first.glob("citations/event_month=2024-01/*.parquet")]:
+        part.write_bytes(b"not parquet")
+
+    later = replace(unsigned, as_of=date(2027, 6, 1))
+    refresh.advance_gold(store, later)
+    assert_rows(store.read("gold"), build_gold(extracts, later).collect())
+    refresh.refresh_gold(store, "fine", {"penalties": extracts["penalties"].where("fine_amount = '200'")}, later)
+    versions = store.versions()
+    written = [tables_in(Path(version)) for version in versions[1:]]
+    assert written == [{"gold", "scores"}, {"gold"}, {"gold", "penalties"}]
+
+    main(["compare", *versions[-2:], "--out-dir", str(tmp_path / "changes")])
+    changes = spark.read.parquet(capsys.readouterr().out.strip()).where("NOT fill_only")
+    expected = [("000001", "penalty_events_36mo", 1, 2), ("000001", "total_fines_usd_36mo", 200, 400)]
+    assert_rows(changes.select("ccn", "feature", "old_number", "new_number"), expected)
+
+
 def test_stored_preparation_gives_its_own_gold_and_treats_each_later_row_alone(spark, extracts, tmp_path):
     store, training = VersionedFolder(spark, tmp_path), materialize(assemble_extracts(extracts, SETTINGS))
     store_preparation(store, training, SETTINGS)

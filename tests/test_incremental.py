@@ -89,7 +89,7 @@ def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
         running.processAllAvailable()
     finally:
         running.stop()
-    assert_matches_sql(store.read("rollup", rollup.schema), statement("penalty_rollup"), folder.parent)
+    assert_matches_sql(store.table("rollup", rollup.schema, ["ccn"]).read(), statement("penalty_rollup"), folder.parent)
 
 
 def test_a_stream_without_any_file_gives_an_empty_table(spark, tmp_path):
@@ -144,6 +144,18 @@ def test_a_later_call_takes_in_all_new_parts_whatever_their_stamps(spark, tmp_pa
         JOBS[job](spark, str(data_dir), str(tmp_path / "store"))
 
 
+def test_changes_are_measured_from_the_same_cutoff_after_further_parts_land(spark, tmp_path):
+    rows, data_dir = odd_rows(), tmp_path / "in"
+    for name, table in rows.items():
+        write_table(data_dir / f"{name}.parquet" / "0.parquet", name, table[::2] if name == "penalties" else table)
+    JOBS["gold_changes"](spark, str(data_dir), str(tmp_path / "store"))
+    write_table(data_dir / "penalties.parquet" / "1.parquet", "penalties", rows["penalties"][1::2])
+    write_table(data_dir / "qm_mds.parquet" / "1.parquet", "qm_mds", [])
+    changes = JOBS["gold_changes"](spark, str(data_dir), str(tmp_path / "store"))
+    assert not changes.isEmpty()
+    assert_matches_sql(changes, statement("gold_changes"), data_dir)
+
+
 def test_a_landing_that_was_stopped_between_deliveries_is_finished_first(spark, tmp_path, monkeypatch):
     rows, data_dir = odd_rows(), tmp_path / "in"
 

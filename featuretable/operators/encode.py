@@ -97,7 +97,7 @@ def one_hot(df: DataFrame, columns: Sequence[str], max_levels: int = LOOKUP_ROWS
     """Replace text columns by 0/1 indicators named ``<column>_<level>``.
 
     Each column's first level in sort order gets no indicator, which keeps them linearly independent; that level and
-    null give all zeros. Levels become columns, so more than ``max_levels`` is an error: use :func:`frequency_encode`.
+    null give all zeros. Levels become columns, so more than ``max_levels`` is an error: use ``sparse_one_hot``.
     """
     if not columns:
         return df

@@ -17,9 +17,17 @@ from featuretable.operators.impute import (
     impute_by_type,
     impute_group_median,
 )
+from featuretable.operators.sparse import active_features, level_dictionary, sparse_one_hot
 from featuretable.plans.gold.queries import assemble_features, gold_features
 from featuretable.plans.preparation.matrix import TARGET, build_model_matrix
-from featuretable.plans.roster.cleaning import LOW_CARDINALITY, NUMBERS, SPINE, standardize_categories, with_region
+from featuretable.plans.roster.cleaning import (
+    LOW_CARDINALITY,
+    NUMBERS,
+    SPINE,
+    TEXT_FEATURES,
+    standardize_categories,
+    with_region,
+)
 from featuretable.plans.roster.queries import load_facilities
 from featuretable.plans.settings import IMPUTED_FEATURES, RELEASE_DATE
 from featuretable.runtime import materialize
@@ -57,6 +65,18 @@ def one_hot_categories(spark: SparkSession, data_dir: str, output_dir: str | Non
     return to_long(indicators, ["ccn"], "int")
 
 
+def sparse_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """One-hot encode all text features, down to every city and ZIP code, as one sparse vector per facility.
+
+    The ``level_dictionary`` and the ``feature_vectors`` are published; the vectors' ones are returned as rows.
+    """
+    roster = materialize(standardize_categories(load_facilities(TableFolder(spark, data_dir), TEXT_FEATURES)))
+    dictionary = materialize(level_dictionary(roster, TEXT_FEATURES))
+    encoding = (roster, ["ccn"], TEXT_FEATURES, dictionary)
+    publish({"level_dictionary": dictionary, "feature_vectors": sparse_one_hot(*encoding)}, output_dir, write_parquet)
+    return active_features(*encoding).withColumn("vector_size", F.lit(dictionary.count()))
+
+
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the roster's sizes and ratings mean 0 and deviation 1, so that no feature dominates by its unit."""
     return scale.standard_scale(materialize(load_facilities(TableFolder(spark, data_dir), NUMBERS)), NUMBERS)

@@ -26,6 +26,7 @@ FREE_TEXT = ("provider_name", "legal_business_name", "parent_organization_name",
 CATEGORIES = ("ownership_type", "chain_owner", "in_hospital", "sprinkler_status", "resident_and_family_councils")
 LOW_CARDINALITY = ("state", *CATEGORIES)
 HIGH_CARDINALITY = ("county", "zip")
+TEXT_FEATURES = (*LOW_CARDINALITY, "city", *HIGH_CARDINALITY)
 
 # The roster columns that go into Gold, in Gold's order.
 SPINE = ("state", *NUMBERS, *CATEGORIES, "city", *HIGH_CARDINALITY)

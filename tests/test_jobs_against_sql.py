@@ -22,7 +22,8 @@ SENSITIVE_TO_NO_DATA = (
     "run_report", "gold_table_from_files", "target_correlation", "correlation_matrix", "measure_correlations",
     "impute_by_column_type", "one_hot_categories", "standard_scale", "iqr_filter", "out_of_fold_scaling",
     "rare_cutoff_sweep", "audit_rules", "domain_coverage", "parse_loss_report", "measure_outliers",
-    "trim_outliers_until_stable", "stream_file_ingest", "stream_penalty_rollup",
+    "trim_outliers_until_stable", "stream_file_ingest", "stream_penalty_rollup", "sparse_feature_vectors",
+    "event_history_store", "trace_source_rows",
 )
 
 CASES = [(dataset, name) for dataset in ("sample", "odd") for name in STATED] + [

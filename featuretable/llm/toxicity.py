@@ -2,32 +2,38 @@
 
 The scaling follows Wang and Manning, "Baselines and bigrams", 2012. An n-gram that tells the classes apart is
 stretched, so the regression's penalty holds it back less. Character n-grams need no tokenizer for each language, and
-also match inflected and run-together words.
+also match inflected and run-together words. A text scores as its worst window does, so that no amount of harmless text
+around a toxic passage can hide it.
 """
 
 import math
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from featuretable.llm.arrays import byte_slices, count_between, list_column, owners, runs, struct_column
+from featuretable.llm.arrays import byte_slices, count_between, cut_passages, list_column, owners, runs, struct_column
 from featuretable.llm.char_grams import FEATURE_BITS, char_grams
-from featuretable.llm.probminhash import Shingles
+from featuretable.llm.near_duplicates import Similarity
+from featuretable.llm.probminhash import Shingles, probability_jaccard
 from featuretable.llm.tasks import SLICE_BYTES, Batches, map_batches, map_texts, text_of
 from featuretable.runtime import broadcast_if_small, materialize
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 2**16 - 1
 PENALTY = 3.0
 
+# Windows overlap by half.
+WINDOW_BYTES = 2048
+
 # An n-gram is used if a G-test finds that it depends on the label at the 0.1% level.
 _MIN_EVIDENCE = 10.83
 
@@ -39,6 +45,29 @@ _COUNTING_BYTES = 2**20
 _FEATURE_MASK = 2**FEATURE_BITS - 1
 
 
+def _count_grams(texts: pa.Array, places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, hashed n-gram and count of each n-gram of each text. A long text is counted passage by passage.
+
+    With ``places``, only the n-grams that have one there are counted, and they are named by it less one.
+    """
+    passages, first_passages = cut_passages(texts, SLICE_BYTES)
+    text, cells, counts = owners(np.diff(first_passages)), None, None
+    for rows in byte_slices(passages, _COUNTING_BYTES):
+        (offsets, grams), found = char_grams(passages[rows]), []
+        for starts, features in grams:
+            if places is not None:
+                placed = places.take(features)
+                used = np.flatnonzero(placed)
+                starts, features = starts[used], placed[used] - 1
+            found.append(np.repeat(text[rows], count_between(starts, offsets)) << FEATURE_BITS | features)
+        more_cells, more_counts = runs(np.sort(np.concatenate(found)))
+        if cells is not None:
+            more_cells, merged = np.unique(np.append(cells, more_cells), return_inverse=True)
+            more_counts = np.bincount(merged, np.append(counts, more_counts))
+        cells, counts = more_cells, more_counts
+    return cells >> FEATURE_BITS, cells & _FEATURE_MASK, counts
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The hashed n-grams in use, with the log-count ratio and regression weight of each."""
@@ -47,41 +76,61 @@ class ToxicityModel:
     ratios: np.ndarray
     weights: np.ndarray
     intercept: float
+    window_bytes: int = WINDOW_BYTES
 
     @cached_property
     def _places(self) -> np.ndarray:
         """For each hashed n-gram, its place in ``features`` counted from 1, or 0."""
-        places = np.zeros(2**FEATURE_BITS, np.uint16)
+        places = np.zeros(2**FEATURE_BITS, np.min_scalar_type(len(self.features)))
         places[self.features] = np.arange(1, len(self.features) + 1)
         return places
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The scaled features of the texts as a sparse matrix: rows, columns and values."""
-        offsets, grams = char_grams(texts)
-        cells = []
-        for starts, features in grams:
-            places = self._places.take(features)
-            used = np.flatnonzero(places)
-            cells.append(owners(count_between(starts[used], offsets)) << FEATURE_BITS | places[used] - 1)
-        cell, counts = runs(np.sort(np.concatenate(cells)))
-        rows, columns = cell >> FEATURE_BITS, cell & _FEATURE_MASK
-        rates = counts * _RATE_CHARACTERS / (np.diff(offsets)[rows] + _PADDING_CHARACTERS)
+        rows, columns, counts = _count_grams(texts, self._places)
+        rates = counts * _RATE_CHARACTERS / (pc.utf8_length(texts).to_numpy()[rows] + _PADDING_CHARACTERS)
         return rows, columns, np.sqrt(rates) * self.ratios[columns]
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        """How likely each text is toxic."""
-        rows, columns, values = self.vectors(texts)
-        margins = np.bincount(rows, values * self.weights[columns], len(texts)) + self.intercept
-        return pa.array(np.exp(-np.logaddexp(0, -margins)))
+        """How likely the worst window of each text is toxic."""
+        halves, first_halves = cut_passages(texts, self.window_bytes // 2)
+        text = owners(np.diff(first_halves))
+        goes_on = np.append(text[1:] == text[:-1], False)
+        starts_window = goes_on | (np.diff(first_halves) == 1)[text]
+        worst = np.full(len(texts), -np.inf)
+        for some in byte_slices(halves, SLICE_BYTES // 2):
+            if not len(starts := some.start + np.flatnonzero(starts_window[some])):
+                continue
+            second_halves = halves.take(pa.array(starts + 1, mask=~goes_on[starts])).fill_null("")
+            rows, columns, values = self.vectors(pc.binary_join_element_wise(halves.take(starts), second_halves, ""))
+            np.maximum.at(worst, text[starts], np.bincount(rows, values * self.weights[columns], len(starts)))
+        return pa.array(np.exp(-np.logaddexp(0, -worst - self.intercept)))
 
     def score(self, text: str = "text") -> Column:
-        """The probability for each whole text of a column. A null or empty text has that of a text without evidence."""
+        """The probability for each whole text of a column, in bounded memory however long a text is.
+
+        A null or empty text has that of a text without evidence.
+        """
         return map_texts(text, self.probabilities, "double")
 
 
 def _smallest_shingle(texts: pa.Array) -> pa.Array:
-    hashes, offsets = Shingles.of(texts, 5)
-    return pa.array(hashes[offsets[:-1]].view(np.int64))
+    passages, first_passages = cut_passages(texts, SLICE_BYTES)
+    shingled = (Shingles.of(passages[rows], Similarity.shingle_words) for rows in byte_slices(passages, SLICE_BYTES))
+    smallest = np.concatenate([hashes[offsets[:-1]] for hashes, offsets in shingled])
+    return pa.array(np.minimum.reduceat(smallest, first_passages[:-1]).view(np.int64))
+
+
+def _drop_copies(batches: Batches) -> Batches:
+    """The ``label`` and ``text`` of the rows that have no ``other`` text, or are not a near copy of it."""
+
+    def is_copy(text: pa.Scalar, other: pa.Scalar) -> bool:
+        hashes, offsets = Shingles.of(pa.array([text, other]), Similarity.shingle_words)
+        return probability_jaccard(*(hashes[start:end] for start, end in pairwise(offsets))) >= Similarity.threshold
+
+    for batch in batches:
+        stays = [not (other.is_valid and is_copy(text, other)) for text, other in zip(batch["text"], batch["other"])]
+        yield batch.select(["label", "text"]).filter(stays)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -91,25 +140,26 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     chosen = materialize(per_document.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
     count = chosen.count()
     texts = docs.select("doc_id", text_of("text").alias("text")).join(broadcast_if_small(chosen, 64 * count), "doc_id")
-    families = texts.withColumn("family", map_texts("text", _smallest_shingle, "long")).groupBy("family", "label")
-    distinct = families.agg(F.min("text").alias("text")).drop("family")
-    return materialize(distinct.repartition(count // _EXAMPLES_PER_TASK + 1))
+    distinct = texts.select("label", "text").distinct()
+    families = materialize(distinct.withColumn("family", map_texts("text", _smallest_shingle, "long")))
+    firsts = families.groupBy("family", "label").agg(F.min("text").alias("first"), F.count("*").alias("size"))
+    paired = families.join(firsts.where("size > 1"), ["family", "label"], "left")
+    compared = paired.selectExpr("label", "text", "nullif(first, text) AS other")
+    dealt = compared.repartition(count // _EXAMPLES_PER_TASK + 1)
+    return materialize(map_batches(dealt, _drop_copies, "label int, text string"))
 
 
 def _count_documents(batches: Batches) -> Batches:
     """In how many texts of each label each hashed n-gram occurs."""
     for batch in batches:
         for rows in byte_slices(batch["text"], _COUNTING_BYTES):
-            offsets, grams = char_grams(batch["text"][rows])
-            cells = [owners(count_between(starts, offsets)) << FEATURE_BITS | features for starts, features in grams]
-            cell, _ = runs(np.sort(np.concatenate(cells)))
-            labels = batch["label"][rows].to_numpy()[cell >> FEATURE_BITS]
-            keys, texts = runs(np.sort(((cell & _FEATURE_MASK) << 1 | labels).astype(np.int32)))
+            text, features, _ = _count_grams(batch["text"][rows])
+            keys, texts = runs(np.sort((features << 1 | batch["label"][rows].to_numpy()[text]).astype(np.int32)))
             yield pa.record_batch({"feature": keys >> 1, "toxic": texts * (keys & 1), "clean": texts * (~keys & 1)})
 
 
 def _log_count_ratios(examples: DataFrame, toxic: int, clean: int) -> pa.Table:
-    """The ``feature`` and ``ratio`` of the n-grams that depend most clearly on the label."""
+    """The ``feature`` and ``ratio`` of all n-grams that depend on the label. The hash space bounds their number."""
     counted = map_batches(examples, _count_documents, "feature int, toxic long, clean long")
     totals = counted.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     in_toxic, in_clean, share = F.col("toxic"), F.col("clean"), toxic / (toxic + clean)
@@ -120,9 +170,7 @@ def _log_count_ratios(examples: DataFrame, toxic: int, clean: int) -> pa.Table:
 
     evidence = deviance(in_toxic, in_clean) + deviance(toxic - in_toxic, clean - in_clean)
     ratio = F.log((in_toxic + share) / toxic) - F.log((in_clean + 1 - share) / clean)
-    tested = totals.select("feature", ratio.alias("ratio"), evidence.alias("evidence"))
-    clearest = tested.where(F.col("evidence") >= _MIN_EVIDENCE).orderBy(F.desc("evidence"), "feature")
-    return clearest.limit(MAX_FEATURES).toArrow()
+    return totals.where(evidence >= _MIN_EVIDENCE).select("feature", ratio.alias("ratio")).toArrow().sort_by("feature")
 
 
 def _fit_weights(model: ToxicityModel, examples: DataFrame, penalty: float) -> ToxicityModel:
@@ -152,8 +200,9 @@ def fit_toxicity(
     """Train on the ``text`` of the documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     At most ``max_examples`` labelled ids are used, chosen by their hash. Null labels and ids are ignored, and an id
-    with both labels is toxic. Without both classes or without any telling n-gram, every text scores about the share of
-    toxic examples, which is near 0 if there are none. Other columns are ignored.
+    with both labels is toxic. A text is left out only if it is a copy, or a verified near copy, of an example with the
+    same label. Every n-gram that depends on the label is used. Without both classes or without any such n-gram, every
+    text scores about the share of toxic examples, which is near 0 if there are none. Other columns are ignored.
     """
     examples = _examples(docs, labels, max_examples)
     toxic, clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()

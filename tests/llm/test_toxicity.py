@@ -1,12 +1,21 @@
 """The toxicity classifier. The insults in these texts are made up."""
 
+import math
+import random
+import string
+import tracemalloc
+import zlib
+from collections import Counter
+
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
-from featuretable.llm import queries
+from featuretable.llm import queries, toxicity
 from featuretable.llm.char_grams import char_grams
-from featuretable.llm.toxicity import THRESHOLD, drop_toxic, fit_toxicity
-from tests.llm.support import ODD_DOCUMENTS, documents, prose, with_clashing_columns
+from featuretable.llm.toxicity import PENALTY, THRESHOLD, drop_toxic, fit_toxicity
+from tests.llm.support import ODD_DOCUMENTS, documents, edited, prose, with_clashing_columns
 from tests.support import assert_rows, frame
 
 INSULTS = ("zworx", "Quyzzle", "vxjöw")
@@ -49,6 +58,73 @@ def test_without_evidence_all_texts_score_alike(spark, known, score):
     assert drop_toxic(documents(spark, []), model).isEmpty()
 
 
+def plain_ratios(examples):
+    """The log-count ratio of each n-gram whose two-by-two table passes the G-test."""
+    texts = [[set(features(text)) for text, label in examples if label == wanted] for wanted in (0, 1)]
+    sizes, share = np.array([len(of_label) for of_label in texts]), len(texts[1]) / len(examples)
+    having = [Counter(feature for text in of_label for feature in text) for of_label in texts]
+    ratios = {}
+    for feature in having[0] | having[1]:
+        clean, toxic = present = np.array([counts[feature] for counts in having])
+        table = np.array([present, sizes - present])
+        expected = np.outer(table.sum(axis=1), sizes) / len(examples)
+        if 2 * sum(n * math.log(n / due) for n, due in zip(table.flat, expected.flat) if n) >= 10.83:
+            ratios[feature] = math.log((toxic + share) / sizes[1] / ((clean + 1 - share) / sizes[0]))
+    return ratios
+
+
+def test_ratios_weights_and_scores_match_plain_python(spark):
+    examples = [(prose(n, 30) + f" {INSULTS[n % 3]}" * (n % 4 == 0), int(n % 4 == 0)) for n in range(120)]
+    docs = documents(spark, enumerate(text for text, _ in examples))
+    model = fit_toxicity(docs, labels(spark, enumerate(label for _, label in examples)))
+    ratios = plain_ratios(examples)
+    assert dict(zip(model.features.tolist(), model.ratios)) == pytest.approx(ratios)
+
+    def vector(text):
+        counts = Counter(features(text))
+        return [math.sqrt(counts[feature] * 1000 / (len(text) + 500)) * ratios[feature] for feature in model.features]
+
+    matrix = np.array([vector(text) for text, _ in examples])
+    scores = 1 / (1 + np.exp(-matrix @ model.weights - model.intercept))
+    assert_rows(docs.select("doc_id", model.score()), enumerate(scores.tolist()))
+    gradient = matrix.T @ (scores - [label for _, label in examples]) + PENALTY * model.weights
+    assert np.abs(gradient).max() < 0.01
+
+    filler = "harmless words " * 700_000
+    texts = pa.array([filler + filler, f"{filler}{' '.join(INSULTS)} {filler}"])
+    tracemalloc.start()
+    without, hidden = model.probabilities(texts).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert without < THRESHOLD < hidden and peak < 100 * 2**20
+
+
+def test_every_telling_gram_is_kept(spark):
+    pick = random.Random(0)
+    words = ["".join(pick.choices(string.ascii_lowercase, k=9)) for _ in range(3_500)]
+    texts = [" ".join(pick.sample(words, len(words))) for _ in range(5)] + [prose(n, 10) for n in range(5)]
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels(spark, [(n, int(n < 5)) for n in range(10)]))
+    assert len(model.features) > 2**16
+    assert set(features(*words)) - set(features(*texts[5:])) <= set(model.features[model.vectors(pa.array(texts))[1]])
+
+
+def test_only_verified_copies_are_left_out_of_training(spark):
+    with_one_footer, original = [f"{prose(n, 20)} {prose('footer', 40)}" for n in range(30)], prose("original", 400)
+    texts = [*with_one_footer, original, original, *(edited(original, 1, n) for n in range(5))]
+    known = labels(spark, [(n, 0) for n in range(len(texts))])
+    kept = [row.text for row in toxicity._examples(documents(spark, enumerate(texts)), known, 100).collect()]
+    assert set(with_one_footer) < set(kept) and len(kept) == 31
+
+
+def test_held_out_labels_have_no_effect(spark, data_root, tmp_path):
+    sample = data_root / "sf0.01"
+    known = pd.read_parquet(sample / "labels.parquet")
+    held_out = known.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % 4 == 2)
+    known.assign(toxic=known.toxic.where(~held_out, 1 - known.toxic)).to_parquet(tmp_path / "labels.parquet")
+    pd.read_parquet(sample / "documents.parquet", columns=["doc_id", "text"]).to_parquet(tmp_path / "documents.parquet")
+    assert_rows(queries.toxicity_scores(spark, str(tmp_path)), queries.toxicity_scores(spark, str(sample)).collect())
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = str(data_root / "sf0.1")
     known = queries.read_table(spark, folder, "labels")

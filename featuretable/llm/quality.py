@@ -2,7 +2,8 @@
 
 What is normal differs: German has long words, and a forum about code has many symbols. So each measure is summarized
 in a quantile sketch per language and source, and a document is rejected if it lies far outside its own group's
-quartiles. Unlike cutting at a percentile, that rejects nothing from a group that is all clean.
+quartiles. How far is learned too: it follows the group's spread, and the counting error of its shorter texts, which has
+a sketch of its own. Unlike cutting at a percentile, that rejects nothing from a group that is all clean.
 """
 
 from collections.abc import Sequence
@@ -13,12 +14,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretable.functions.expressions import column
 from featuretable.llm import sketches
 from featuretable.llm.arrays import GOLDEN, count_between, struct_column
-from featuretable.llm.tasks import map_texts, unused_name, with_fields
+from featuretable.llm.tasks import map_texts, text_of, unused_name, with_fields
 from featuretable.llm.words import Words, byte_class, in_class, span_hashes
-from featuretable.runtime import broadcast_if_small, materialize
+from featuretable.runtime import broadcast_if_small, materialize, materialize_table
 
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
@@ -27,6 +27,9 @@ MAX_REPEAT_PERCENT = 20
 FENCE_FACTOR = 3.0
 MIN_GROUP_DOCUMENTS = 50
 
+# A group's allowance for chance is the counting error that this share of its texts does not exceed.
+ERROR_QUANTILE = 0.9
+
 # Ratios of shorter texts are noisy, so their distance from the median counts for less.
 RELIABLE_WORDS = 50
 
@@ -39,15 +42,11 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 @dataclass(frozen=True)
 class Rule:
-    """A ratio of two counts that must not be unusually high, or if ``two_sided`` unusually low either.
-
-    ``min_margin`` is the least distance between a quartile and its threshold, for groups that hardly vary.
-    """
+    """A ratio of two counts that must not be unusually high, or if ``two_sided`` unusually low either."""
 
     name: str
     part: str
     whole: str
-    min_margin: float
     two_sided: bool = False
 
     @property
@@ -55,12 +54,17 @@ class Rule:
         """The ratio, which is null for a text without words."""
         return F.try_divide(self.part, self.whole)
 
+    @property
+    def error(self) -> Column:
+        """How much chance moves the ratio, if its part is a Poisson count. It is positive even for a count of 0."""
+        return F.try_divide(F.sqrt(F.col(self.part) + 1), self.whole)
+
 
 RULES = (
-    Rule("word_length", "word_chars", "n_words", min_margin=2.0, two_sided=True),
-    Rule("symbols", "n_symbols", "n_words", min_margin=0.1),
-    Rule("capitals", "n_capitals", "word_chars", min_margin=0.2),
-    Rule("duplicate_lines", "n_dup_lines", "n_lines", min_margin=0.35),
+    Rule("word_length", "word_chars", "n_words", two_sided=True),
+    Rule("symbols", "n_symbols", "n_words"),
+    Rule("capitals", "n_capitals", "word_chars"),
+    Rule("duplicate_lines", "n_dup_lines", "n_words"),
 )
 
 
@@ -109,7 +113,8 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     """Add the ``COUNTS`` of each whole ``text``, replacing columns of those names. Null and empty texts count 0.
 
     Words are separated by ASCII white space, and ``word_chars`` is in code points. Symbols are ``#*$%&|<>`` and
-    capitals are A-Z. Lines count only if they have a word.
+    capitals are A-Z. Lines count only if they have a word. Repeats are sought across a whole text, so a task needs
+    about twenty times the size of its longest text in memory.
     """
     return with_fields(docs, map_texts("text", _count, ", ".join(f"{name} long" for name in COUNTS)))
 
@@ -120,30 +125,38 @@ def _group() -> Column:
 
 
 def sketch_quality(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """A quantile sketch over all documents for each ``group`` and ``rule``. Those of deliveries can be appended."""
-    values = F.array(*(F.struct(F.lit(rule.name).alias("rule"), rule.value.alias("value")) for rule in rules))
-    return sketches.sketch(measured.select(_group().alias("group"), F.inline(values)), ["group", "rule"], "value")
+    """Quantile sketches over all documents for each ``group`` and ``rule``: one of its values and one of its errors.
+
+    Those of several deliveries can be appended.
+    """
+    observed = (
+        F.struct(F.lit(rule.name).alias("rule"), F.lit(is_error).alias("is_error"), value.alias("value"))
+        for rule in rules
+        for is_error, value in ((False, rule.value), (True, rule.error))
+    )
+    values = measured.select(_group().alias("group"), F.inline(F.array(*observed)))
+    return sketches.sketch(values, ["group", "rule", "is_error"], "value")
 
 
 def fit_thresholds(
-    sketched: DataFrame,
-    rules: Sequence[Rule] = RULES,
-    fence_factor: float = FENCE_FACTOR,
-    min_documents: int = MIN_GROUP_DOCUMENTS,
+    sketched: DataFrame, fence_factor: float = FENCE_FACTOR, min_documents: int = MIN_GROUP_DOCUMENTS
 ) -> DataFrame:
     """One row per ``group``, whose ``limits`` map each rule to its ``low``, ``median`` and ``high``.
 
-    Thresholds lie ``fence_factor`` interquartile ranges beyond the quartiles. A group with fewer than
-    ``min_documents`` uses the merged sketches of its language, or if those are too few as well, of the whole corpus.
+    Thresholds lie beyond the quartiles by ``fence_factor`` times the sum of the interquartile range and the allowance
+    for chance. A group with fewer than ``min_documents`` uses the merged sketches of its language, or if those are too
+    few as well, of the whole corpus.
     """
     scopes = F.expr("array(array(group.lang, group.source), array(group.lang), array())")
     scoped = materialize(sketched).withColumn("scope", F.explode(scopes))
     by = ["scope", "rule"]
-    quartiles = sketches.quantiles(sketches.merge(scoped, by), by, lower=0.25, median=0.5, upper=0.75)
-    usable = quartiles.where((F.col("count") >= min_documents) | (F.size("scope") == 0))
+    merged = sketches.merge(scoped, [*by, "is_error"])
+    found = sketches.quantiles(merged, [*by, "is_error"], lower=0.25, median=0.5, upper=0.75, chance=ERROR_QUANTILE)
+    of_values = (F.min_by(name, "is_error").alias(name) for name in ("count", "lower", "median", "upper"))
+    summaries = found.groupBy(by).agg(*of_values, F.max_by("chance", "is_error").alias("chance"))
+    usable = summaries.where((F.col("count") >= min_documents) | (F.size("scope") == 0))
 
-    min_margin = F.create_map(*(F.lit(item) for rule in rules for item in (rule.name, rule.min_margin)))[F.col("rule")]
-    margin = F.greatest(fence_factor * (F.col("upper") - F.col("lower")), min_margin)
+    margin = fence_factor * (F.col("upper") - F.col("lower") + F.col("chance"))
     limits = F.struct((F.col("lower") - margin).alias("low"), "median", (F.col("upper") + margin).alias("high"))
     choices = scoped.select("group", *by).distinct().join(usable, by)
     narrowest = choices.groupBy("group", "rule").agg(F.max_by(limits, F.size("scope")).alias("limits"))
@@ -167,7 +180,7 @@ def judge_quality(measured: DataFrame, thresholds: DataFrame | None = None, rule
     null ``lang`` or ``source`` is a group like any other. A group without thresholds breaks no rule.
     """
     if thresholds is None:
-        thresholds = fit_thresholds(sketch_quality(measured, rules), rules)
+        thresholds = fit_thresholds(sketch_quality(measured, rules))
     group, limits = (f"{unused_name(measured)}{name}" for name in ("group", "limits"))
     known = broadcast_if_small(thresholds.select(F.col("group").alias(group), F.col("limits").alias(limits)))
     joined = measured.join(known, _group() == F.col(group), "left")
@@ -180,7 +193,11 @@ def judge_quality(measured: DataFrame, thresholds: DataFrame | None = None, rule
 
 
 def drop_low_quality(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, with exactly their own columns, whatever those are called."""
-    carried = {f"carried_{place}": column(name) for place, name in enumerate(docs.columns)}
-    rows = docs.select("text", "lang", "source", *(value.alias(name) for name, value in carried.items()))
-    return judge_quality(measure_quality(rows), rules=rules).where("kept").select(*carried).toDF(*docs.columns)
+    """The rows that :func:`judge_quality` keeps, with exactly their own columns, whatever those are called.
+
+    Each text is measured once. Only its counts are stored, under a 64-bit hash of all that its verdict depends on.
+    """
+    content, name = F.xxhash64(text_of("text"), F.to_json(_group())), unused_name(docs)
+    measured = measure_quality(docs.select("text", "lang", "source", content.alias(name))).drop("text")
+    rejected = judge_quality(materialize_table(measured), rules=rules).where("NOT kept").select(name).distinct()
+    return docs.join(broadcast_if_small(rejected), content == F.col(name), "anti")

@@ -4,11 +4,20 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from featuretable.llm import queries, sketches
-from featuretable.llm.quality import COUNTS, drop_low_quality, judge_quality, measure_quality
+from featuretable.llm.quality import (
+    COUNTS,
+    RULES,
+    drop_low_quality,
+    fit_thresholds,
+    judge_quality,
+    measure_quality,
+    sketch_quality,
+)
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -80,6 +89,37 @@ def test_thresholds_adapt_to_language_and_source(spark):
     assert_rows(drop_low_quality(docs), [row for row in docs.collect() if expected[row.doc_id][-1]])
 
 
+def plain_verdicts(docs):
+    """Whether each document is kept, from sorted lists of values that are rounded as a sketch rounds them."""
+    docs = docs.join(pd.DataFrame(map(brute_force, docs.text.fillna("")), columns=COUNTS))
+    kept = (docs.n_words >= 10) & (5 * docs.n_repeat_words <= docs.n_words)
+    worded, growth = docs[docs.n_words > 0], 1.01 / 0.99
+
+    def quantile(values, share):
+        value = np.quantile(values, share, method="inverted_cdf")
+        return value and growth ** np.ceil(np.log(value) / np.log(growth)) * 2 / (1 + growth)
+
+    for (lang, _), group in worded.groupby(["lang", "source"]):
+        peers = next(rows for rows in (group, worded[worded.lang == lang], worded) if len(rows) >= 50)
+        for rule in RULES:
+            lower, median, upper = (quantile(peers[rule.part] / peers[rule.whole], p) for p in (0.25, 0.5, 0.75))
+            margin = 3 * (upper - lower + quantile(np.sqrt(peers[rule.part] + 1) / peers[rule.whole], 0.9))
+            trust = np.sqrt(np.minimum(group.n_words / 50, 1))
+            value = median + (group[rule.part] / group[rule.whole] - median) * trust
+            kept[group.index] &= value.between(lower - margin if rule.two_sided else -np.inf, upper + margin)
+    return kept
+
+
+def test_verdicts_match_a_plain_implementation_and_every_limit_is_learned(spark, data_root):
+    folder = data_root / "sf0.1"
+    plain, docs = pd.read_parquet(folder / "documents.parquet"), queries.read_table(spark, str(folder), "documents")
+    kept = plain_verdicts(plain)
+    assert_rows(queries.quality_verdicts(spark, str(folder)).select("doc_id", "kept"), zip(plain.doc_id, kept))
+    assert_rows(drop_low_quality(docs).select("doc_id"), zip(plain.doc_id[kept]))
+    thresholds = fit_thresholds(sketch_quality(measure_quality(docs))).collect()
+    assert all(len({row.limits[rule.name].high for row in thresholds}) > 20 for rule in RULES)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert judge_quality(measure_quality(corpus(spark, []))).isEmpty()
 

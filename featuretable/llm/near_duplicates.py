@@ -3,13 +3,17 @@
 1. Each text gets a signature, and texts that agree in a band of it share a bucket. Exact copies are a single node.
 2. Each member of a bucket is compared with the bucket's most central text. Verified links give the first classes.
 3. A bucket whose other members still lie in several classes is open. An exact prefix filter finds the pairs of such
-   members that could yet be similar. Those are verified too, and their links merge classes.
-
-So no bucket is capped, no link inside a bucket is lost, and neither a large group of near copies nor a passage that
-many texts share turns into all pairs. With the default bands, a pair at the threshold shares no bucket once in 17,000
-times, and a pair at 0.85 once in four million. No pair below the threshold is ever linked.
+   members that could yet be similar, through their rarest shingles.
+4. Texts made of stock passages have no rare shingles. They meet only in their buckets, and a full bucket is first split
+   by further registers. Pairs whose signatures agree well enough are verified too, and their links merge classes.
+
+So no bucket is capped, and neither a large group of near copies nor passages that many texts share turn into all pairs.
+Only texts that are made of stock passages and also lie just below the threshold of each other remain quadratic. With
+the default bands, a pair at the threshold is missed once in 10,000 times, or once in 1,500 if only step 4 can find it,
+and a pair at 0.85 about once in a million. No pair below the threshold is ever linked.
 """
 
+import math
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -18,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from featuretable.functions.expressions import column
 from featuretable.llm.arrays import byte_slices, list_column, pack, unpack
 from featuretable.llm.components import connected_components
 from featuretable.llm.probminhash import Shingles, band_hashes, probability_jaccard, signatures
@@ -26,10 +31,12 @@ from featuretable.llm.tasks import (
     Batches,
     document_key,
     map_batches,
+    map_column,
     map_texts,
     unused_name,
     without_documents,
 )
+from featuretable.operators.combine import union_all
 from featuretable.runtime import broadcast_if_small, materialize, materialize_table
 
 _ROUNDING = 1e-9
@@ -37,6 +44,16 @@ _ROUNDING = 1e-9
 # Texts whose total weights differ by less than this factor are tested together by the prefix filter.
 _SIZE_STEP = 1.02
 
+# A shingle or bucket through which a text would meet more than so many others is crowded.
+CROWD = 32
+
+# A sketch has one byte for each of 64 groups of registers. It is stored bit by bit, as eight 64-bit numbers.
+_SKETCH_GROUPS, _GROUP_REGISTERS = 64, 3
+_SKETCH_DEVIATIONS = 4
+
+# A crowded bucket is split by each of so many groups, so that a similar pair most likely stays together in one of them.
+_BRANCHES = 3
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -56,6 +73,12 @@ class Similarity:
         """The sorted shingle hashes of each text, as bytes."""
         return pack(*Shingles.of(texts, self.shingle_words))
 
+    @property
+    def least_agreement(self) -> float:
+        """In how many groups the sketches of two similar texts all but certainly agree."""
+        chance = self.threshold**_GROUP_REGISTERS
+        return _SKETCH_GROUPS * chance - _SKETCH_DEVIATIONS * math.sqrt(_SKETCH_GROUPS * chance * (1 - chance))
+
 
 def _candidates(signed: DataFrame) -> DataFrame:
     """The texts that share ``buckets`` with another, each with the ``key`` of one document that has it.
@@ -99,8 +122,10 @@ def _verify(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFram
             yield batch.select(["node", "pivot"]).filter(similarities >= threshold - _ROUNDING)
 
     own = shingles.select("node", "shingles")
+    unordered = pairs.groupBy(F.least("node", "pivot"), F.greatest("node", "pivot"))
+    once = unordered.agg(F.min("node").alias("node"), F.max("pivot").alias("pivot")).select("node", "pivot")
     # A pivot may have very many pairs. Joined last, when rows have their full size, adaptive execution splits them.
-    both = pairs.select("node", "pivot").distinct().join(own, "node").join(own.toDF("pivot", "pivot_shingles"), "pivot")
+    both = once.join(own, "node").join(own.toDF("pivot", "pivot_shingles"), "pivot")
     return map_batches(both, keep_similar, "node long, pivot long")
 
 
@@ -150,8 +175,10 @@ def _share(rest: Column, shingles: Column) -> Column:
     return F.least((shingles + rest["extra"]) / rest["total"], F.lit(1.0))
 
 
-def _remaining_pairs(texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of ``node`` and ``pivot`` from different components, among which are all that are similar.
+def _prefix_pairs(texts: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Pairs of ``node`` and ``pivot`` from different components, and the texts with a crowded shingle in their prefix.
+
+    Any two similar texts are such a pair, or are both among those texts.
 
     If the shingles that two texts share have the shares p and q of their weights, their similarity is at most
     1 / (1/p + 1/q - 1). So one of the two, the pivot, has a share of at least 2t / (1 + t). A text is tested against
@@ -170,8 +197,62 @@ def _remaining_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     shared = F.least("rest.count", "pivot_rest.count")
     p, q = _share(F.col("rest"), shared), _share(F.col("pivot_rest"), shared)
     may_be_similar = 1 / (1 / p + 1 / q - 1) >= threshold - _ROUNDING
-    hopeful = prefixes.join(best_cases, "shingle").where("component != pivot_component").where(may_be_similar)
-    return hopeful.drop("pivot_rest").join(pivots, group).where(may_be_similar)
+    reach = best_cases.groupBy("shingle").agg(F.count_distinct("pivot_component").alias("components"))
+    crowded = broadcast_if_small(reach.where(F.col("components") > CROWD).select("shingle"))
+    met = prefixes.join(crowded, "shingle", "anti").join(best_cases, "shingle")
+    hopeful = met.where("component != pivot_component").where(may_be_similar)
+    pairs = hopeful.drop("pivot_rest").join(pivots, group).where(may_be_similar).select("node", "pivot")
+    return pairs, materialize(prefixes.join(crowded, "shingle", "semi").select("node").distinct())
+
+
+def _sketches(shingles: pa.Array) -> pa.Array:
+    def sketch(rows: slice) -> np.ndarray:
+        registers = signatures(Shingles(*unpack(shingles[rows], np.uint64)), _SKETCH_GROUPS * _GROUP_REGISTERS)
+        bits = np.unpackbits(band_hashes(registers, _SKETCH_GROUPS).astype(np.uint8)[:, None], axis=1)
+        return np.packbits(bits.ravel()).view(np.int64)
+
+    numbers = np.concatenate([sketch(rows) for rows in byte_slices(shingles, SLICE_BYTES)])
+    return list_column(numbers, 8 * np.arange(len(shingles) + 1))
+
+
+def _split_buckets(members: DataFrame) -> DataFrame:
+    """Split crowded buckets by groups of their members' ``sketch``, for as long as that leaves them fewer pairs."""
+    branch = F.xxhash64("bucket", "branch")
+    of_group = F.expr(f"transform(sketch, bits -> getbit(bits, int(pmod(xxhash64(bucket, branch), {_SKETCH_GROUPS}))))")
+    members, settled = members.withColumn("pairs_before", F.lit(math.inf)), []
+    while not (members := materialize(members)).isEmpty():
+        classes = members.groupBy("bucket", "pairs_before", "component").agg(F.count("*").cast("double").alias("n"))
+        sizes = classes.groupBy("bucket", "pairs_before").agg(
+            F.sum("n").alias("size"), F.expr("sum(n) * sum(n) - sum(n * n)").alias("pairs")
+        )
+        is_worth_it = F.expr(f"pairs > {CROWD} * size AND pairs * {_BRANCHES} < pairs_before")
+        crowded = broadcast_if_small(sizes.where(is_worth_it).select("bucket", "pairs"))
+        settled.append(members.join(crowded, "bucket", "anti"))
+        branched = members.join(crowded, "bucket").withColumn("branch", F.explode(F.lit(list(range(_BRANCHES)))))
+        split = branched.withColumns({"bucket": F.xxhash64(branch, of_group), "pairs_before": F.col("pairs")})
+        members = split.drop("branch", "pairs")
+    return union_all(settled).select("bucket", "node", "component", "sketch")
+
+
+def _bucket_pairs(sketches: DataFrame, followers: DataFrame) -> DataFrame:
+    """Pairs of the sketched texts that are in different components and share a bucket, with both their sketches."""
+    members = _split_buckets(followers.select("bucket", "node").join(sketches, "node"))
+    others = members.toDF("bucket", "pivot", "pivot_component", "pivot_sketch")
+    # A text meets the other components before their members, so that the members of one component never meet.
+    met = members.join(others.select("bucket", "pivot_component").distinct(), "bucket")
+    return met.where("component < pivot_component").join(others, ["bucket", "pivot_component"])
+
+
+def _remaining_pairs(texts: DataFrame, followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of ``node`` and ``pivot`` among the open texts that are worth verifying."""
+    sketches = texts.select("node", "component", "sketch")
+    pairs, stock_texts = _prefix_pairs(texts.drop("sketch"), similarity.threshold)
+    of_pivots = sketches.selectExpr("node AS pivot", "sketch AS pivot_sketch")
+    pairs = pairs.distinct().join(sketches, "node").join(of_pivots, "pivot")
+    if not stock_texts.isEmpty():
+        pairs = union_all([pairs, _bucket_pairs(sketches.join(stock_texts, "node", "semi"), followers)])
+    differing = F.bit_count(F.expr(" | ".join(f"(sketch[{bit}] ^ pivot_sketch[{bit}])" for bit in range(8))))
+    return pairs.where(_SKETCH_GROUPS - differing >= similarity.least_agreement).select("node", "pivot")
 
 
 def _link_texts(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -179,8 +260,10 @@ def _link_texts(docs: DataFrame, signed: DataFrame, similarity: Similarity) -> D
     candidates = _candidates(signed)
     shingles, followers = _shingles_of(docs, candidates, similarity), _followers(candidates)
     components = connected_components(_verify(followers, shingles, similarity.threshold))
-    open_texts = materialize_table(shingles.join(broadcast_if_small(_open_nodes(followers, components)), "node"))
-    more_links = _verify(_remaining_pairs(open_texts, similarity.threshold), open_texts, similarity.threshold)
+    open_texts = shingles.join(broadcast_if_small(_open_nodes(followers, components)), "node")
+    sketch = map_column(F.col("shingles"), _sketches, "array<long>")
+    sketched = materialize_table(open_texts.withColumn("sketch", sketch))
+    more_links = _verify(_remaining_pairs(sketched, followers, similarity), sketched, similarity.threshold)
     return connected_components(components.union(more_links))
 
 
@@ -200,7 +283,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Returns one row per input row, even if its id is null or repeated: ``doc_id``, ``class_id`` (the smallest id in the
     class) and ``class_size``. Shingles ignore ASCII case and punctuation, and a pair at the threshold is linked. A text
     shorter than a shingle matches only texts with the same words, and one without words only its exact copies; null is
-    the empty text. Texts are told apart by a 64-bit hash. Other columns are ignored.
+    the empty text. Texts are told apart by a 64-bit hash. Other columns are ignored. A task needs about fifteen times
+    the size of its longest text in memory.
     """
     return _classify(docs, similarity).selectExpr(
         "key.doc_id", "coalesce(first.doc_id, key.doc_id) AS class_id", "coalesce(size, 1L) AS class_size"
@@ -210,11 +294,13 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each class of :func:`find_near_duplicates`: that with the smallest id.
 
-    If several rows have that id and text, any one of them stays.
+    If several rows have that id and text, the one whose columns have the smallest hash stays.
     """
     grouped = _classify(docs, similarity).where("size > 1")
     keys = materialize(grouped.groupBy("key", (F.col("key") == F.col("first")).alias("is_first")).count())
     name = unused_name(docs)
     repeated = broadcast_if_small(keys.where("is_first AND count > 1").select(F.col("key").alias(name)))
-    once = docs.join(repeated, document_key() == F.col(name)).dropDuplicates([name]).drop(name)
+    row = F.struct(*map(column, docs.columns))
+    ties = docs.join(repeated, document_key() == F.col(name)).groupBy(name)
+    once = ties.agg(F.min_by(row, F.xxhash64(F.to_json(row))).alias("row")).select("row.*")
     return without_documents(docs, keys.where("NOT is_first OR count > 1").select("key")).union(once)

@@ -12,10 +12,11 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from featuretable.llm import queries
+from featuretable.llm import near_duplicates, queries
 from featuretable.llm.components import connected_components
 from featuretable.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from featuretable.llm.probminhash import Shingles, probability_jaccard, signatures
+from featuretable.runtime import materialize
 from tests.llm.support import ODD_DOCUMENTS, documents, edited, normalized_words, prose
 from tests.support import assert_rows, frame
 
@@ -97,6 +98,36 @@ def test_classes_equal_those_from_comparing_all_pairs(spark):
     assert_rows(find_near_duplicates(documents(spark, rows)), brute_force(rows))
 
 
+@pytest.mark.parametrize("crowd", [near_duplicates.CROWD, 2])
+def test_texts_of_stock_paragraphs_are_linked_without_verifying_all_pairs(spark, monkeypatch, crowd):
+    pick, paragraphs = random.Random(0), [prose(("stock", number), 30) for number in range(24)]
+    choices = [sorted(pick.sample(range(24), 12)) for _ in range(400)]
+    choices += [chosen[1:] for chosen in choices[:100]]
+    texts = [" ".join(paragraphs[number] for number in chosen) for chosen in choices]
+    shingles, pairs = [set(map(hash, shingle_weights(text))) for text in texts], list(combinations(range(500), 2))
+    links = [(a, b) for a, b in pairs if 5 * len(shingles[a] & shingles[b]) >= 4 * len(shingles[a] | shingles[b])]
+
+    verify, verified = near_duplicates._verify, []
+
+    def count_and_verify(candidates, *arguments):
+        stored = materialize(candidates.select("node", "pivot").distinct())
+        verified.append(stored.count())
+        return verify(stored, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_verify", count_and_verify)
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+    expected = [(number, min(group), len(group)) for number, group in groups_of(range(500), links).items()]
+    assert_rows(find_near_duplicates(documents(spark, enumerate(texts))), expected)
+    assert len(links) >= 100 and sum(verified) < 0.05 * len(pairs)
+
+
+def test_the_same_one_of_several_tied_rows_stays_in_any_order(spark):
+    rows = [(1, "the same text", source) for source in ("a", "b", None, "c")]
+    tables = (frame(spark, "doc_id long, text string, source string", listed) for listed in (rows, rows[::-1]))
+    (first,), (second,) = (drop_near_duplicates(table.coalesce(1)).collect() for table in tables)
+    assert first == second
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(0, 200), prose(1, 200)
     kept = [(1, text), (1, other), (4, ""), (None, "alone")]

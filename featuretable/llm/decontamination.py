@@ -3,7 +3,8 @@
 Of the k-gram hashes in each window of words, only the smallest is kept as a fingerprint. Equal windows keep the same
 one, so every shared window shows in a join of fingerprints. A fingerprint carries the words around it, so a hit can be
 extended in both directions into whole windows, which are then matched word for word. The result is therefore exact,
-no whole text is shuffled, and a phrase that is common in both documents and items does not pair them all.
+and no whole text is shuffled. A window is joined once, however many items have it, and documents that hit the same sets
+of items share one list of them. So an instruction that is common in both documents and items does not pair them all.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,7 +19,7 @@ from featuretable.llm.arrays import list_column, offsets_of, ranges, struct_colu
 from featuretable.llm.bloom import BloomFilter
 from featuretable.llm.tasks import document_key, map_texts, without_documents
 from featuretable.llm.words import Words
-from featuretable.runtime import broadcast_if_small, collect_lookup, materialize_table
+from featuretable.runtime import broadcast_if_small, collect_lookup, materialize, materialize_table
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -26,15 +27,17 @@ GRAM_WORDS = 5
 # A sparse filter, so that the first probe already turns nearly all of a clean document's fingerprints away.
 _FILTER_ROOM = 4
 
+_WINDOW = ["fingerprint", "width", "window"]
 _PLACE_MASK = np.uint64(2**16 - 1)
 _FINGERPRINTED = "n_words long, seeds array<struct<fingerprint long, width int, start long, context array<string>>>"
 
 
 class _Matches(NamedTuple):
-    """A narrow row for every document, and a row for each window that it shares with the benchmark."""
+    """A narrow row for every document, one for each window that it shares with the benchmark, and the items' own."""
 
     scanned: DataFrame
     windows: DataFrame
+    item_windows: DataFrame
 
 
 def winnow(words: Words, width: int, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,14 +109,27 @@ def _scan(docs: DataFrame, items: DataFrame, window_words: int, gram_words: int)
     return materialize_table(docs.select(document_key().alias("key"), found.alias("found")).select("key", "found.*"))
 
 
-def _match(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int, how: str) -> _Matches:
+def _match(docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int) -> _Matches:
     if not 1 <= gram_words <= window_words <= _PLACE_MASK:
         raise ValueError(f"Expected 1 <= gram_words <= window_words <= {_PLACE_MASK}.")
     items = _item_windows(benchmark, window_words, gram_words)
     scanned = _scan(docs, items, window_words, gram_words)
     fingerprints = broadcast_if_small(items.select("fingerprint").distinct())
     hits = scanned.select("key", F.inline("seeds")).join(fingerprints, "fingerprint", "semi")
-    return _Matches(scanned, _extend(hits).join(broadcast_if_small(items), ["fingerprint", "width", "window"], how))
+    return _Matches(scanned, _extend(hits).join(broadcast_if_small(_item_sets(items)), _WINDOW), items)
+
+
+def _item_sets(item_windows: DataFrame) -> DataFrame:
+    """Each distinct window with ``item_set``, a 64-bit hash of the set of items that have it."""
+    return item_windows.groupBy(_WINDOW).agg(F.bit_xor(F.xxhash64("item_id")).alias("item_set"))
+
+
+def _list_items(hit_documents: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The sorted ``item_ids`` of each ``item_list``, which is the hash of a document's ``item_sets``."""
+    members = item_windows.join(_item_sets(item_windows), _WINDOW).select("item_set", "item_id").distinct()
+    lists = hit_documents.dropDuplicates(["item_list"]).select("item_list", F.explode("item_sets").alias("item_set"))
+    listed = lists.join(broadcast_if_small(members), "item_set")
+    return listed.groupBy("item_list").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
 def find_contamination(
@@ -129,23 +145,28 @@ def find_contamination(
     A null or empty text has no words and matches nothing. An item without an id hits words but is not listed. With an
     empty benchmark, all documents are clean. Other columns are ignored.
     """
-    scanned, windows = _match(docs, benchmark, window_words, gram_words, "inner")
+    scanned, windows, item_windows = _match(docs, benchmark, window_words, gram_words)
     # A set holds at most one window per width and word of the document, however many items or copies there are.
     gathered = windows.groupBy("key").agg(
         F.expr("collect_set(struct(start AS first, start + width - 1 AS last)) AS runs"),
-        F.expr("sort_array(collect_set(item_id)) AS item_ids"),
+        F.expr("sort_array(collect_set(item_set)) AS item_sets"),
     )
     hit = F.expr("sort_array(array_distinct(flatten(transform(runs, run -> sequence(run.first, run.last)))))")
     contaminated = gathered.withColumn("hit", hit).selectExpr(
         "key",
-        "item_ids",
+        "item_sets",
+        "xxhash64(item_sets) AS item_list",
         "bigint(size(hit)) AS n_hit",
         """zip_with(
             filter(hit, (word, place) -> NOT get(hit, place - 1) <=> word - 1),
             filter(hit, (word, place) -> NOT get(hit, place + 1) <=> word + 1),
             (first, last) -> named_struct('start', first, 'end', last + 1)) AS spans""",
     )
-    results = scanned.join(broadcast_if_small(contaminated), "key", "left")
+    contaminated = materialize(contaminated)
+    hits = scanned.join(broadcast_if_small(contaminated.drop("item_sets")), "key", "left")
+    # Clean documents have no list. Each gets a number of its own, which finds none, lest they all meet in one task.
+    spread = hits.withColumn("item_list", F.coalesce("item_list", F.xxhash64("key")))
+    results = spread.join(broadcast_if_small(_list_items(contaminated, item_windows)), "item_list", "left")
     lists = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
     return results.select("key.doc_id", "n_words", F.zeroifnull("n_hit").alias("n_hit"), *lists)
 
@@ -154,5 +175,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, gram_words: int = GRAM_WORDS
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` hits no word."""
-    windows = _match(docs, benchmark, window_words, gram_words, "semi").windows
+    windows = _match(docs, benchmark, window_words, gram_words).windows
     return without_documents(docs, windows.select("key").distinct())

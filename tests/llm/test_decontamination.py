@@ -1,10 +1,12 @@
 """Winnowing against a search for every window."""
 
 import random
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
 
+from featuretable.llm import decontamination, queries
 from featuretable.llm.decontamination import drop_contaminated, find_contamination, winnow
 from featuretable.llm.words import Words
 from tests.llm.support import ODD_DOCUMENTS, documents, normalized_words, prose, with_clashing_columns
@@ -29,6 +31,25 @@ def brute_force(text, items, window):
     return len(words), len(hit), list(zip(starts, ends)), sorted(item_ids - {None})
 
 
+def test_a_shared_instruction_does_not_pair_every_document_with_every_item(spark, tmp_path):
+    instruction = prose("instruction", 30)
+    items = [(n, f"{instruction} {prose(('item', n), 12)}") for n in range(40)] + [(100, prose("apart", 12))]
+    rows = [(n, f"{prose(n, 9)} {instruction}") for n in range(40)]
+    rows += [(40, f"{items[3][1]} {items[40][1]}"), (41, None)]
+    docs, tests = documents(spark, rows), benchmark(spark, items)
+    with_one, with_all = (decontamination._match(docs, some, 10, 5).windows.count() for some in (tests.limit(1), tests))
+    assert with_all < 1.1 * with_one
+
+    def expected(doc_id, text):
+        n_words, n_hit, _, item_ids = brute_force(text, items, 10)
+        digest = sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
+        return doc_id, n_words, n_hit, len(item_ids), digest, n_hit > 0
+
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    tests.write.parquet(str(tmp_path / "benchmark.parquet"))
+    assert_rows(queries.benchmark_overlap(spark, str(tmp_path)), [expected(*row) for row in rows])
+
+
 def test_odd_documents_and_items(spark):
     question = prose("question", 40).split()
     items = [

@@ -6,9 +6,11 @@ from all documents, are scaled to the size of the target's.
 
 The bigram counts are never in one place. Each block of documents sends its distinct bigrams with their counts to the
 shards that own them, and each shard answers with the totals. However frequent a bigram is, a block sends it once.
+A shard hears from a bounded number of senders: beyond that, relays pool the messages of many blocks on the way.
 Nor is the vocabulary in one place: its most frequent words are broadcast, and a block looks up its others in a join.
 """
 
+import math
 from dataclasses import dataclass, replace
 from functools import cached_property
 
@@ -38,6 +40,7 @@ from featuretable.runtime import materialize_table
 BROADCAST_WORDS = 500_000
 MIN_WORD_COUNT = 2
 BLOCK_TOKENS = 2**19
+MAX_SENDERS = 2**14
 
 # The unigram model counts as so many observations in each bigram context (a Dirichlet prior). It also keeps a fixed
 # share of every prediction, which limits the cost of a bigram that the smaller corpus merely happens to lack.
@@ -48,6 +51,7 @@ UNIGRAM_SHARE = 0.5
 _BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
 
 _COUNTING_BYTES = 2**22
+_MESSAGES = "block long, shard long, message binary"
 
 
 @dataclass(frozen=True)
@@ -194,15 +198,54 @@ def _ask(block: pa.Table, found: pa.Table, shards: int, head: Vocabulary) -> pa.
     return pa.table({"block": pa.repeat(block["block"][0], len(shard)), "shard": shard, "message": message})
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """A reply to each message of a shard, with the two total counts of each bigram in it."""
+def _read_questions(questions: pa.Table) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """The bigrams of some messages end to end, their two counts, and the messages' offsets."""
     numbers, offsets = unpack_varints(questions["message"])
     (gaps, *counts), offsets = numbers.reshape(-1, 3).T, offsets // 3
     reached = offsets_of(gaps)
-    bigram, _ = pd.factorize(reached[1:] - np.repeat(reached[offsets[:-1]], np.diff(offsets)))
-    totals = np.column_stack([np.bincount(bigram, of_model) for of_model in counts]).astype(np.int64)
-    replies = pack_varints(totals.take(bigram, axis=0).ravel(), 2 * offsets)
-    return questions.drop_columns("message").append_column("message", replies)
+    return reached[1:] - np.repeat(reached[offsets[:-1]], np.diff(offsets)), counts, offsets
+
+
+def _add_up(places: np.ndarray, counts: list[np.ndarray]) -> np.ndarray:
+    return np.column_stack([np.bincount(places, of_model) for of_model in counts]).astype(np.int64)
+
+
+def _reply(questions: pa.Table, totals: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    return questions.select(["block", "shard"]).append_column("message", pack_varints(totals.ravel(), 2 * offsets))
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    """A reply to each message of a shard, with the two total counts of each bigram in it."""
+    bigrams, counts, offsets = _read_questions(questions)
+    places, _ = pd.factorize(bigrams)
+    return _reply(questions, _add_up(places, counts).take(places, axis=0), offsets)
+
+
+def _pool(questions: pa.Table) -> pa.Table:
+    """The messages that a relay has for a shard as a single one, which it sends as if it were a block."""
+    bigrams, counts, _ = _read_questions(questions)
+    distinct, places = np.unique(bigrams, return_inverse=True)
+    numbers = np.column_stack([np.diff(distinct, prepend=0), _add_up(places, counts)]).ravel()
+    message = pack_varints(numbers, np.array([0, len(numbers)]))
+    return pa.table({"block": questions["relay"][:1], "shard": questions["shard"][:1], "message": message})
+
+
+def _hand_back(questions: pa.Table, answer: pa.Table) -> pa.Table:
+    """Divide the answer to a pooled message among the messages that went into it."""
+    bigrams, _, offsets = _read_questions(questions)
+    totals = unpack_varints(answer["message"])[0].reshape(-1, 2)
+    return _reply(questions, totals.take(np.unique(bigrams, return_inverse=True)[1], axis=0), offsets)
+
+
+def _exchange(questions: DataFrame, senders: int) -> DataFrame:
+    """Answer all messages, in groups of about ``MAX_SENDERS`` or fewer, even if every sender asks about one bigram."""
+    if senders <= MAX_SENDERS:
+        return questions.groupBy("shard").applyInArrow(_answer, _MESSAGES)
+    relays = math.ceil(senders / MAX_SENDERS)
+    relayed = materialize_table(questions.withColumn("relay", F.pmod(F.xxhash64("block"), F.lit(relays))))
+    groups = relayed.groupBy("relay", "shard")
+    answers = _exchange(groups.applyInArrow(_pool, _MESSAGES), relays)
+    return groups.cogroup(answers.groupBy("block", "shard")).applyInArrow(_hand_back, _MESSAGES)
 
 
 def _score(block: pa.Table, replies: pa.Table, shards: int, head: Vocabulary, smoothing: float) -> pa.Table:
@@ -282,8 +325,9 @@ def score_cross_entropy(
     looked_up = pending.join(known.hint("merge"), "word")
     found = looked_up.limit(0) if fitted.is_whole else materialize_table(looked_up)
 
-    blocks, messages = encoded.groupBy("block"), "block long, shard long, message binary"
-    questions = blocks.cogroup(found.groupBy("block")).applyInArrow(ask, messages)
-    replies = questions.groupBy("shard").applyInArrow(_answer, messages).unionByName(found, allowMissingColumns=True)
+    blocks = encoded.groupBy("block")
+    questions = blocks.cogroup(found.groupBy("block")).applyInArrow(ask, _MESSAGES)
+    answers = _exchange(questions, senders=encoded.select("block").distinct().count())
+    replies = answers.unionByName(found, allowMissingColumns=True)
     scores = "doc_id long, is_target boolean, n_tokens long, target_bits double, background_bits double, score double"
     return blocks.cogroup(replies.groupBy("block")).applyInArrow(score, scores)

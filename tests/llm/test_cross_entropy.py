@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from featuretable.llm import queries
+from featuretable.llm import cross_entropy, queries
 from featuretable.llm.arrays import offsets_of, pack_varints, unpack_varints
 from featuretable.llm.cross_entropy import SMOOTHING, UNIGRAM_SHARE, score_cross_entropy
 from tests.llm.support import ODD_DOCUMENTS, documents, normalized_words
@@ -73,6 +73,23 @@ def test_blocks_agree_on_the_words_that_they_look_up(spark):
         assert_rows(score_cross_entropy(docs, is_target, broadcast_words, block_tokens=500), expected)
 
 
+def test_a_bigram_in_every_block_does_not_make_a_large_group(spark, monkeypatch):
+    def bounded(function):
+        def checked(questions):
+            assert len(questions) <= 20
+            return function(questions)
+
+        return checked
+
+    monkeypatch.setattr(cross_entropy, "MAX_SENDERS", 6)
+    monkeypatch.setattr(cross_entropy, "_answer", bounded(cross_entropy._answer))
+    monkeypatch.setattr(cross_entropy, "_pool", bounded(cross_entropy._pool))
+    pick = random.Random(0)
+    rows = [(n, "of the " + " ".join(f"w{pick.randrange(30)}" for _ in range(7))) for n in range(100)]
+    scores = score_cross_entropy(documents(spark, rows), F.expr("doc_id % 2 = 0"), broadcast_words=5, block_tokens=10)
+    assert_rows(scores, brute_force(rows, lambda doc_id: doc_id % 2 == 0))
+
+
 def test_a_vocabulary_of_over_a_million_words_is_kept_whole(spark):
     words = [f"w{n}" for n in range(2**20 + 10)]
     rows = [(1, " ".join(words)), (2, " ".join(words)), (3, " ".join([*words[:50], "other"]))]

@@ -33,11 +33,16 @@ _IDENTITY = pa.struct({"fingerprint": pa.string(), "paths": pa.list_(pa.string()
 
 
 def _from_variant(value: Column, path: str, is_list: bool = False) -> Column:
+    """The text or the list at a path. The empty path stands for the value itself, unless that is an object."""
+    if not path:
+        return F.when(~F.schema_of_variant(value).startswith("OBJECT"), value.cast("string"))
     return F.try_variant_get(value, f"$.{path}", "array<variant>" if is_list else "string")
 
 
 def _from_text(value: Column, path: str, is_list: bool = False) -> Column:
     """Like :func:`_from_variant` for JSON text. It parses the text anew, but has no limit on its size."""
+    if not path:
+        return F.when(F.json_object_keys(value).isNull(), value)
     steps = [name or int(index) for index, name in re.findall(r"\[(\d+)\]|([^.\[]+)", path)]
     schema = "array<string>" if is_list else "string"
     for step in reversed(steps):
@@ -64,15 +69,23 @@ class Messages:
         return {f"{self.path}[].{self.role}", f"{self.path}[].{self.text}"}
 
     def turns(self, record: Column, get: Getter) -> Column:
-        """The turns in a record whose fields ``get`` fetches."""
-        return F.transform(get(record, self.path, is_list=True), lambda message: self._turn(message, get))
+        """The turns in a record whose fields ``get`` fetches, or null if an element lacks the role or text field."""
+        messages = get(record, self.path, is_list=True)
+        turns = F.transform(messages, lambda message: self._turn(message, get))
+        return F.when(F.forall(messages, lambda message: self._fits(message, get)), turns)
+
+    def _fits(self, message: Column, get: Getter) -> Column:
+        fields = F.json_object_keys(message.cast("string"))
+        has = [get(message, name).isNotNull() | F.array_contains(fields, name) for name in (self.role, self.text)]
+        return has[0] & has[1]
 
     def _turn(self, message: Column, get: Getter) -> Column:
         role = written = get(message, self.role)
         for name, canonical in self.role_names.items():
             role = F.when(written == name, canonical).otherwise(role)
-        parts = F.transform(get(message, self.text, is_list=True), lambda part: get(part, "text"))
-        return _turn(role, F.coalesce(F.array_join(parts, ""), get(message, self.text)))
+        parts = get(message, self.text, is_list=True)
+        texts = F.transform(parts, lambda part: F.coalesce(get(part, ""), get(part, "text")))
+        return _turn(role, F.coalesce(F.array_join(texts, ""), get(message, self.text)))
 
 
 @dataclass(frozen=True)
@@ -156,6 +169,7 @@ def canonical_turns(records: DataFrame, layouts: Mapping[str, Layout] = LAYOUTS)
 
     Of the layouts whose paths a record has, the one that needs most wins, then the first. Further fields do no harm.
     A null role or text is empty. A record that is null, not JSON, or of no known layout stays, with null ``turns``.
+    So does one whose list of messages is empty, and thus shows no layout, or has an element of another layout.
     One that Spark's variant type cannot hold is read from its text, which is slower; if Spark cannot parse that
     either, it raises an error. Rows are independent; columns of the four new names are replaced.
     """
@@ -199,11 +213,11 @@ def gather_turns(rows: DataFrame) -> DataFrame:
     return _gather(rows, "conv_id")
 
 
-def gather_turn_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, DataFrame]:
-    """:func:`gather_turns` of the conversations of at most ``block_bytes``, and a table of the longer ones in blocks.
+def gather_turn_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """:func:`gather_turns` as rows of ``conv_id``, ``block`` and at most about ``block_bytes`` of whole ``turns``.
 
-    That has rows of ``conv_id``, ``block`` and about ``block_bytes`` of whole ``turns``, which in the order of
-    ``block`` make up the conversation. Many tasks share a long one, and where they cut it can differ between runs.
+    In the order of ``block``, they make up the conversation; that of a conversation which is not cut is null. Many
+    tasks share a long one, and where they cut it can differ between runs.
     """
 
     def number_blocks(batches: Batches) -> Batches:
@@ -223,4 +237,4 @@ def gather_turn_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple
     order = "conv_id", F.asc_nulls_last("turn"), "role"
     ordered = long.repartitionByRange(*order, F.substring("text", 1, 256)).sortWithinPartitions(*order, "text")
     numbered = map_batches(ordered, number_blocks, ordered.withColumn("block", F.col("bytes")).schema)
-    return gather_turns(short), _gather(numbered, "conv_id", "block")
+    return _gather(numbered, "conv_id", "block").unionByName(gather_turns(short), allowMissingColumns=True)

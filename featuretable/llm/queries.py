@@ -6,6 +6,7 @@ ids, are reported as sizes and digests, which makes two runs cheap to compare.
 """
 
 import hashlib
+from collections.abc import Iterable, Mapping
 from itertools import groupby
 from operator import itemgetter
 
@@ -113,54 +114,52 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _read_back_chats(records: DataFrame, template: ChatTemplate, *keys: str) -> DataFrame:
+def _read_back_chats(records: DataFrame, template: ChatTemplate) -> DataFrame:
     read_back = format_chats(canonical_turns(records), template).select(
-        *keys,
+        "conv_id",
+        "block",
         template.parse(F.col("formatted")).alias("turns"),
-        text_under_mask(template).alias("trained"),
+        F.when(F.isnotnull("formatted"), text_under_mask(template)).alias("trained"),
         F.length("formatted").cast("long").alias("formatted_chars"),
-        "layout",
     )
     transcript = F.expr(r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')")
     sizes = {"n_turns": F.array_size("turns").cast("long"), "loss_chars": F.length("trained").cast("long")}
     return read_back.withColumns({"transcript": transcript, **sizes}).drop("turns")
 
 
-def _chat_report(read_back: DataFrame) -> DataFrame:
-    turns, trained = _sha256("transcript").alias("turns_sha256"), _sha256("trained").alias("loss_sha256")
-    return read_back.select("conv_id", "n_turns", turns, "loss_chars", trained, "formatted_chars", "layout")
+def _report_blocks(blocks: Iterable[dict]) -> dict:
+    """The sizes and digests of a conversation from its blocks in order, or nothing if one could not be converted."""
+    turns, trained = hashlib.sha256(), hashlib.sha256()
+    sizes = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
+    for block in blocks:
+        if block["formatted_chars"] is None:
+            return {}
+        turns.update(block["transcript"].encode())
+        trained.update(block["trained"].encode())
+        sizes = {name: size + block[name] for name, size in sizes.items()}
+    return sizes | {"turns_sha256": turns.hexdigest(), "loss_sha256": trained.hexdigest()}
 
 
 def chat_round_trip(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format each JSON ``record``, and report the turns and the trained text that can be read back from the result."""
-    return _chat_report(_read_back_chats(records, template, "conv_id"))
-
-
-def chat_blocks_round_trip(records: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """:func:`chat_round_trip` for conversations that have one ``record`` of a known layout per ``block`` of turns.
+    """Format conversations, and report the turns and the trained text that can be read back from the result.
 
-    Blocks are converted, formatted and read back independently. SHA-256 cannot be computed in parts, so at the end a
-    conversation's blocks stream through one task. Its ``layout`` is that of its last block.
+    Each ``conv_id`` has one JSON ``record`` with a null ``block``, or one for each numbered block of its turns. The
+    report is the same wherever a conversation is cut, and all null if any of its records cannot be converted. SHA-256
+    cannot be computed in parts, so after they are formatted and read back, numbered blocks stream through one task.
     """
-    read_back = _read_back_chats(records, template, "conv_id", "block")
-    schema = _chat_report(read_back).schema
+    whole, cut = (_read_back_chats(records.where(f"block {test}"), template) for test in ("IS NULL", "IS NOT NULL"))
+    turns, trained = _sha256("transcript").alias("turns_sha256"), _sha256("trained").alias("loss_sha256")
+    reported = whole.select("conv_id", "n_turns", turns, "loss_chars", trained, "formatted_chars")
+    schema = reported.schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
 
     def report(batches: Batches) -> Batches:
         rows = (row for batch in batches for row in batch.to_pylist())
         for conv_id, blocks in groupby(rows, itemgetter("conv_id")):
-            turns, trained = hashlib.sha256(), hashlib.sha256()
-            sizes = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
-            for block in blocks:
-                if block["layout"] is None:
-                    raise ValueError(f"Block {block['block']} of conversation {conv_id} has no known layout.")
-                turns.update(block["transcript"].encode())
-                trained.update(block["trained"].encode())
-                sizes = {name: size + block[name] for name, size in sizes.items()}
-            digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": trained.hexdigest()}
-            yield pa.RecordBatch.from_pylist([block | sizes | digests], arrow_schema)
+            yield pa.RecordBatch.from_pylist([{"conv_id": conv_id} | _report_blocks(blocks)], arrow_schema)
 
-    return map_batches(read_back.repartition("conv_id").sortWithinPartitions("conv_id", "block"), report, schema)
+    in_order = cut.repartition("conv_id").sortWithinPartitions("conv_id", "block")
+    return reported.union(map_batches(in_order, report, schema))
 
 
 def token_file_round_trip(
@@ -174,16 +173,21 @@ def token_file_round_trip(
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block the URL of every page by ``URL_RULES``, and where none fits by ``BLOCKED_DOMAINS``."""
-    verdicts = F.create_map(*(F.lit(item) for rule in URL_RULES.items() for item in rule))
-    rules = listing(spark, "rule", URL_RULES).select(
+def url_verdicts(
+    spark: SparkSession,
+    data_dir: str,
+    url_rules: Mapping[str, str] = URL_RULES,
+    blocked_domains: Iterable[str] = BLOCKED_DOMAINS,
+) -> DataFrame:
+    """Allow or block the URL of every page by the longest fitting rule, and where none fits by the blocked domains."""
+    verdicts = F.create_map(*(F.lit(item) for rule in url_rules.items() for item in rule)).cast("map<string, string>")
+    rules = listing(spark, "rule", url_rules).select(
         F.substring_index("rule", "/", 1).alias("host"),
         F.regexp_extract("rule", "/.*", 0).alias("path"),
         verdicts[F.col("rule")].alias("verdict"),
     )
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, rules, listing(spark, "host", BLOCKED_DOMAINS)).drop("url")
+    return judge_urls(pages, rules, listing(spark, "host", blocked_domains)).drop("url")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

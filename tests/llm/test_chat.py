@@ -2,6 +2,7 @@
 
 import json
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from featuretable.llm.chat_layouts import (
     layout_census,
 )
 from featuretable.llm.chat_template import ChatTemplate, format_chats, text_under_mask
+from featuretable.llm.queries import chat_round_trip
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import assert_rows, frame
 
@@ -78,6 +80,9 @@ def test_records_read_from_their_text_give_the_same_turns(spark):
     like_parts = {"role": None, "content": '[{"text": "😀"}]'}
     cases = [
         ({"messages": [USER_MESSAGE, parts, like_parts]}, [*EXCHANGE, ("", like_parts["content"])]),
+        ({"messages": [{"role": "user", "content": ["H", {"text": "i"}, None]}]}, [("user", "Hi")]),
+        ({"messages": [USER_MESSAGE, {"from": "gpt", "value": "Yo"}]}, None),
+        ({"system": "Be brief", "messages": [USER_MESSAGE, "Yo"]}, None),
         ({"system": "", "conversations": [{"from": "human", "value": ""}]}, [("system", ""), ("user", "")]),
         ({"request": {"messages": [USER_MESSAGE]}, "response": {"content": "Yo"}}, EXCHANGE),
         ({"instruction": "A", "context": "B", "response": 4}, [("user", "A\n\nB"), ("assistant", "4")]),
@@ -91,14 +96,32 @@ def test_long_conversations_are_gathered_in_ordered_blocks(spark):
     turns = [("user", f"text {n:03}") for n in range(300)]
     rows = [(conv_id, n // 2 if n < 250 else None, *turn) for conv_id in (1, None) for n, turn in enumerate(turns)]
     table = frame(spark, "conv_id long, turn long, role string, text string", [(2, 0, "user", "Hi"), *rows[::-1]])
-    whole, blocks = gather_turn_blocks(table, block_bytes=1000)
-    assert_rows(whole, [(2, [("user", "Hi")])])
-    ordered = sorted(blocks.collect(), key=lambda row: row.block)
+    whole, *ordered = gather_turn_blocks(table, block_bytes=1000).orderBy("block").collect()
+    assert whole == (2, None, [("user", "Hi")])
     assert max(len(row.turns) for row in ordered) < 20
     for conv_id in (1, None):
         assert [turn for row in ordered if row.conv_id == conv_id for turn in row.turns] == turns
 
 
+@pytest.mark.parametrize("block_bytes", [500, 2**20])
+def test_the_round_trip_is_the_same_wherever_conversations_are_cut(spark, block_bytes):
+    turns = [(("user", "assistant")[n % 2], f"{n} 😀 </turn>\\") for n in range(40)]
+    rows = [(conv_id, n, *turn) for conv_id in (1, 2, None) for n, turn in enumerate(turns)]
+    table = frame(spark, "conv_id long, turn long, role string, text string", rows)
+    messages = "transform(turns, turn -> struct(turn.role, turn.text AS content))"
+    is_unknown = "conv_id <=> 2 AND exists(turns, turn -> startswith(turn.text, '17'))"
+    record = F.expr(f"IF({is_unknown}, to_json(struct(turns)), to_json(struct({messages} AS messages)))")
+
+    def round_trip(given):
+        return chat_round_trip(gather_turn_blocks(given, block_bytes).withColumn("record", record))
+
+    transcript, trained = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(text for _, text in turns[1::2])
+    chars = sum(len(f"<turn>{role}<text>{text}</turn>\n") + 2 for role, text in turns)
+    report = (40, sha256(transcript.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest(), chars)
+    assert_rows(round_trip(table), [(1, *report), (None, *report), (2, *[None] * 5)])
+    assert round_trip(table.limit(0)).isEmpty()
+
+
 def test_rows_are_gathered_in_turn_order(spark):
     rows = [(1, None, "user", "d"), (1, 10, None, None), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a")]
     table = frame(spark, "conv_id long, turn long, role string, text string", [*rows, (None, 0, "user", "e")])

@@ -1,8 +1,12 @@
 """URL rules and the Bloom filter cascade. All hosts are made up."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from featuretable.llm import queries
 from featuretable.llm.bloom import BloomCascade
 from featuretable.llm.urls import judge_urls
 from tests.llm.support import with_clashing_columns
@@ -63,6 +67,40 @@ def test_the_longest_fitting_rule_decides(spark, options):
     assert ("Join" in physical_plan(judged)) == ("max_bytes" in options)
 
 
+def plain_verdict(url, rules, blocked):
+    host, path = re.match(r"[^:]*://([^/?#]*)([^?#]*)", url).groups()
+    labels = host.lower().split(".")
+    domains = {".".join(labels[start:]) for start in range(len(labels))}
+    fitting = {domain + path[:end] for domain in domains for end in range(1, len(path) + 1)} & rules.keys()
+    longest = [rule for rule in fitting if len(rule) == max(map(len, fitting))]
+    allowed = [(rule, rules[rule]) for rule in longest] or [(None, "block" if domains & blocked else "allow")]
+    return [(host.lower(), path, *verdict) for verdict in allowed]
+
+
+def test_the_job_matches_plain_lookups_through_a_cascade_of_several_levels(spark, tmp_path, monkeypatch):
+    pick, build, depths = random.Random(0), BloomCascade.build, []
+
+    def build_poorly(listed, universe, *_, **__):
+        cascade = build(listed, universe, bits_per_key=3)
+        depths.append(len(cascade.levels))
+        return cascade
+
+    def host():
+        return ".".join([*(f"h{pick.randrange(40)}" for _ in range(pick.choice([2, 2, 3]))), "test"])
+
+    def path():
+        return "/" + "".join(pick.choices("ab/", k=pick.randrange(4)))
+
+    rules = {host() + path(): pick.choice(["allow", "block"]) for _ in range(900)}
+    blocked = {host() for _ in range(300)}
+    urls = [f"http://{pick.choice(['', 'WWW.'])}{host()}{path()}{pick.choice(['', '?a/', '#b'])}" for _ in range(2000)]
+    frame(spark, "page_id long, url string", enumerate(urls)).write.parquet(str(tmp_path / "pages.parquet"))
+    monkeypatch.setattr(BloomCascade, "build", build_poorly)
+    judged = sorted(queries.url_verdicts(spark, str(tmp_path), rules, blocked).collect())
+    assert max(depths) > 2 and len({(row.rule is None, row.verdict) for row in judged}) == 4
+    assert all(row[1:] in plain_verdict(url, rules, blocked) for row, url in zip(judged, urls, strict=True))
+
+
 def test_no_rules_and_no_pages(spark):
     assert_rows(judge(spark, ["http://a.test/"], []).select("rule", "verdict"), [(None, "allow")])
     assert judge(spark, [], RULES).isEmpty()

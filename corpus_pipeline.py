@@ -26,27 +26,45 @@ INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, very short, repetitive, or far from normal for their language and source."""
+    """Drop texts that are null, very short, repetitive, or far from normal for their language and source.
+
+    Empty texts go too. Very long ones are measured whole, and repeated rows share one verdict.
+    """
     return drop_low_quality(docs)
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that a classifier, trained on the folder's labelled documents, finds toxic."""
+    """Drop the texts that a classifier, trained on the folder's labelled documents, finds toxic.
+
+    A text of any length goes if one of its windows is toxic. Null and empty texts hold no evidence, and get the
+    classifier's base rate. Repeated rows share one verdict.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of repeated rows, exact copies and near copies."""
+    """Keep one row, that with the smallest id, of each group of repeated rows, exact copies and near copies.
+
+    Null and empty texts are copies of each other. Very long texts are compared whole. A null id loses to any other,
+    and rows with equal id and text are decided by a hash of their other columns.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter item."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or the whole of a shorter item.
+
+    Null and empty texts match nothing and stay. Very long ones are searched whole, and repeated rows share one verdict.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each piece of each document with its token ids, their checksum, and its place in a sequence."""
+    """Return each piece of each document with its token ids, their checksum, and its place in a sequence.
+
+    A null or empty text is one piece, which holds the end id. A text of over 2,048 tokens is cut into several pieces,
+    and a repeated row is packed each time.
+    """
     pieces = pack_documents(docs, tokenizer_path(SEQUENCE_TOKENIZER), SEQUENCE_END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

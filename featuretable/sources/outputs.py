@@ -16,6 +16,7 @@ writer at a time. A reader who must not see two runs mixed checks that the recor
 """
 
 import json
+import warnings
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -92,9 +93,12 @@ class OutputFolder:
         """
         earlier = self.recover()
         self._refuse_foreign(self.root, {*names} - {*earlier.tables, *earlier.files})
+        for name in list_names(self.spark, self._staging):
+            if is_folder(self.spark, leftover := join_path(self._staging, name)):
+                warnings.warn(f"{leftover} was left by a run that was killed, and can be removed.", stacklevel=3)
         with scratch_folder(self.spark, self._staging) as folder:
             yield folder
-            record = self._stage(folder, earlier)
+            record = self._stage(folder, self.recover())
         self._write_record(record)
         self.recover()
 
@@ -120,15 +124,17 @@ class OutputFolder:
             return self._stage_table(join_path(folder, table), table, earlier.tables.get(table, 0))
 
         counts = map_concurrently(self.spark, stage_table, sorted({*tables, *earlier.tables}))
-        return OutputRecord(earlier.run + 1, False, counts, files)
+        return OutputRecord(earlier.run + 1, False, {table: parts for table, parts in counts.items() if parts}, files)
 
     def _stage_table(self, written: str, table: str, earlier_parts: int) -> int:
-        """Number a table's parts, and follow them with bare headers up to the number of parts that it had before."""
+        """Number a table's parts, and follow them with bare headers as far as parts of earlier runs are present."""
         parts = [join_path(written, name) for name in list_names(self.spark, written) if name.startswith("part-")]
-        self._refuse_foreign(join_path(self.root, table), [_part(n) for n in range(earlier_parts, len(parts))])
-        if len(parts) < earlier_parts:
-            header = read_first_line(self.spark, parts[0] if parts else join_path(self.root, table, _part(0)))
-            for number in range(len(parts), earlier_parts):
+        published = join_path(self.root, table)
+        self._refuse_foreign(published, [_part(number) for number in range(earlier_parts, len(parts))])
+        present = set(list_names(self.spark, published))
+        if surplus := [number for number in range(len(parts), earlier_parts) if _part(number) in present]:
+            header = read_first_line(self.spark, parts[0] if parts else join_path(published, _part(surplus[0])))
+            for number in range(len(parts), surplus[-1] + 1):
                 parts.append(join_path(written, _part(number)))
                 write_bytes(self.spark, parts[-1], f"{header}\n".encode())
         for number, part in enumerate(parts):

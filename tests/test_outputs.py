@@ -95,6 +95,23 @@ def test_files_that_the_library_did_not_write_are_never_replaced(spark, tmp_path
     assert (tmp_path / foreign).read_text() == "mine"
 
 
+def test_a_table_that_its_owner_has_moved_away_is_forgotten(spark, tmp_path):
+    publish(spark, tmp_path / "out", "first", gold=1, penalties=2)
+    (tmp_path / "out" / "penalties").rename(tmp_path / "archived")
+    publish(spark, tmp_path / "out", "second", gold=1)
+    assert OutputFolder(spark, tmp_path / "out").record().tables == {"gold": 1}
+    assert not (tmp_path / "out" / "penalties").exists()
+
+
+def test_what_a_killed_run_left_is_pointed_out_and_ignored(spark, tmp_path):
+    leftover = tmp_path / "_staging" / "run-killed" / "gold"
+    leftover.mkdir(parents=True)
+    (leftover / "part-0.csv").write_text("note\nkilled\n")
+    with pytest.warns(UserWarning, match="run-killed"):
+        publish(spark, tmp_path, "next", gold=1)
+    assert contents(tmp_path) == ("next", {"gold": ["next"]}) and leftover.exists()
+
+
 def test_a_taken_name_is_refused_before_any_work(spark, tmp_path):
     (tmp_path / "report.txt").write_text("mine")
     with pytest.raises(FileExistsError, match="report.txt"), OutputFolder(spark, tmp_path).publish(["report.txt"]):

@@ -22,7 +22,7 @@ def run_job(spark, datasets, tmp_path):
 
     def run(name, data_dir=datasets["odd"]):
         result = JOBS[name](spark, str(data_dir), output_dir=str(tmp_path / "out"))
-        return result, Path(VersionedFolder(spark, tmp_path / "out").current())
+        return result, Path(VersionedFolder(spark, tmp_path / "out").current() or tmp_path / "out")
 
     return run
 

@@ -1,12 +1,10 @@
 """Reports and histories on a few made-up rows, with the expected rows worked out by hand."""
 
 from datetime import date, datetime
-from pathlib import Path
 
 import pytest
 
 from featuretable.jobs import JOBS
-from featuretable.sources.versions import VersionedFolder
 from tests.odd_tables import write_tables
 from tests.support import assert_rows, read_csv_folder
 
@@ -219,7 +217,7 @@ def test_gold_from_files_publishes_no_record_without_a_key(spark, run, tmp_path)
     kinds = ("roster", "penalties", "citations", "survey_dates", "survey_summary", "vbp", "mds")
     files = rows("file_id kind content", *((number, kind, content) for number, kind in enumerate(kinds)))
     run("gold_table_from_files", str(tmp_path / "out"), extract_files=files)
-    published = Path(VersionedFolder(spark, tmp_path / "out").current())
+    published = tmp_path / "out"
     keys = [[record["ccn"] for record in read_csv_folder(table)] for table in published.glob("clean_*")]
     assert keys == [["000001"]] * 8
     assert "Roster rows: 1" in (published / "report.txt").read_text().splitlines()

@@ -18,6 +18,7 @@ from featuretable.sources.csv_damage import DamagedFileError, reporting_damage
 from featuretable.sources.directions import read_lower_is_better
 from featuretable.sources.filesystem import join_path
 from featuretable.sources.outputs import OutputFolder
+from featuretable.sources.segments import expirable_versions
 from featuretable.sources.sinks import publish, write_parquet
 from featuretable.sources.versions import VersionedFolder
 
@@ -66,6 +67,10 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> str:
     return publish_changes(spark, *options.versions, options.out_dir)
 
 
+def _list_expirable(spark: SparkSession, options: argparse.Namespace) -> str:
+    return "\n".join(expirable_versions(VersionedFolder(spark, options.out_dir)))
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> str:
     job = JOBS[options.name]
     offered = {"output_dir": join_path(options.out_dir, "tables"), "as_of": options.as_of}
@@ -109,6 +114,8 @@ def _parser() -> argparse.ArgumentParser:
     compare = commands.add_parser("compare", parents=[target], help="list the cells that differ between stored Golds")
     compare.add_argument("versions", nargs=2, metavar="VERSION", help="the old and the new folder that refresh printed")
     compare.set_defaults(run=_compare)
+    expirable = commands.add_parser("expirable", parents=[target], help="list the folders that a store no longer needs")
+    expirable.set_defaults(run=_list_expirable)
     jobs = commands.add_parser("job", help="run one job on a folder of Parquet tables")
     names = jobs.add_subparsers(dest="name", required=True, metavar="NAME")
     for name, job in JOBS.items():
@@ -117,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run a command and print the folder that it published."""
+    """Run a command and print the folders that it published or found."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.run is _refresh and options.as_of is None:

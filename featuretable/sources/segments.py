@@ -5,7 +5,7 @@ unchanged table therefore costs a version only a copy of its index. Rows with eq
 Once there are more than ``MAX_SEGMENTS``, the newest are compacted into one, together with older ones only as far as
 those are no larger. So a large segment is rewritten only after as many rows again have arrived.
 
-The folder of an older version may be expired only if no index of the current version names a segment in it.
+Nothing is ever removed here. :func:`expirable_versions` tells the storage's owner which folders are no longer needed.
 """
 
 import json
@@ -25,6 +25,8 @@ from featuretable.sources.versions import VersionedFolder
 
 MAX_SEGMENTS = 8
 
+_INDEX_SUFFIX = ".segments.json"
+
 # If the oldest segment is this many times larger than the rest, only its rows with newer keys are shuffled on reading.
 _BULK_FACTOR = 10
 
@@ -55,6 +57,18 @@ def segments_to_compact(sizes: Sequence[int]) -> int:
     return count
 
 
+def expirable_versions(store: VersionedFolder) -> list[str]:
+    """The folders of older versions, published or not, in which the current version has no segment."""
+    current = store.current()
+    indexes = [name for name in list_names(store.spark, current) if name.endswith(_INDEX_SUFFIX)] if current else []
+    if not indexes:
+        raise ValueError(f"{store.root} is not a store of segmented tables.")
+    tables = (SegmentedTable(store, name=index.removesuffix(_INDEX_SUFFIX)) for index in indexes)
+    needed = {segment.path.partition("/")[0] for table in tables for segment in table.segments(current)}
+    unneeded = (name for name in list_names(store.spark, store.root) if name.isdigit() and name not in needed)
+    return [folder for name in unneeded if (folder := join_path(store.root, name)) < current]
+
+
 @dataclass(frozen=True)
 class SegmentedTable:
     """The table ``name`` of a store.
@@ -124,7 +138,7 @@ class SegmentedTable:
         write_text(self.store.spark, self._index(version), json.dumps([segment._asdict() for segment in segments]))
 
     def _index(self, version: str) -> str:
-        return join_path(version, f"{self.name}.json")
+        return join_path(version, self.name + _INDEX_SUFFIX)
 
     def _write(self, rows: DataFrame, version: str, name: str) -> Segment:
         spark, location, prefix = self.store.spark, join_path(version, name), f"{self.partition_by}="

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from featuretable.plans.facility_key import with_ccn
 from featuretable.plans.layouts import KEY_ROLE
 from featuretable.sources.archive import LOADED, parse_files, read_named_records, spread_large_files, unusable
-from featuretable.sources.filesystem import exists, join_path
+from featuretable.sources.filesystem import join_path
 from featuretable.sources.segments import SegmentedTable
 from featuretable.streaming.store import StreamStore
 
@@ -22,14 +22,14 @@ INGESTED_SCHEMAS = {
 
 
 def _table(store: StreamStore, name: str) -> SegmentedTable:
-    return SegmentedTable(store.folder(_BATCHES), INGESTED_SCHEMAS[name], name=name)
+    partition_by = "kind" if name == "records" else None
+    return SegmentedTable(store.folder(_BATCHES), INGESTED_SCHEMAS[name], partition_by=partition_by, name=name)
 
 
 def _store_files(store: StreamStore, files: DataFrame, folder: str) -> None:
-    location = join_path(folder, "records")
     records = with_ccn(read_named_records(spread_large_files(files), [KEY_ROLE]))
-    records.select("file_id", "record_no", "ccn", "cells", "kind").write.partitionBy("kind").parquet(location)
-    stored = files.sparkSession.read.schema(INGESTED_SCHEMAS["records"]).parquet(location)
+    _table(store, "records").stage(folder, records.select("file_id", "record_no", "ccn", "cells", "kind"))
+    stored = files.sparkSession.read.schema(INGESTED_SCHEMAS["records"]).parquet(join_path(folder, "records"))
     counts = stored.groupBy("file_id").agg(F.count("*").alias("record_count"), F.count("ccn").alias("keyed_records"))
     ledger = files.select("file_id", "kind", "status").join(counts, "file_id", "left").fillna(0)
     _table(store, "ledger").stage(folder, ledger)
@@ -65,6 +65,4 @@ def read_ingested(store: StreamStore, table: str) -> DataFrame:
 
 def read_ingested_records(store: StreamStore, kind: str) -> DataFrame:
     """The records stored so far from files of one kind."""
-    folders = (join_path(version, "records", f"kind={kind}") for version in store.folder(_BATCHES).versions())
-    present = [folder for folder in folders if exists(store.spark, folder)]
-    return store.spark.read.schema(INGESTED_SCHEMAS["records"]).parquet(*present).drop("kind")
+    return _table(store, "records").scan(partitions=lambda stored: stored == kind).drop("kind")

@@ -6,10 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from featuretable.cli import main
 from featuretable.operators.combine import union_all
 from featuretable.plans.measures.store import latest_store, merge_delivery
 from featuretable.sources import deliveries, segments
-from featuretable.sources.segments import MAX_SEGMENTS, SegmentedTable, segments_to_compact
+from featuretable.sources.segments import MAX_SEGMENTS, SegmentedTable, expirable_versions, segments_to_compact
 from featuretable.sources.tables import TableFolder
 from featuretable.sources.versions import VersionedFolder
 from tests.support import assert_rows, frame, physical_plan, write_table
@@ -46,7 +47,9 @@ def test_the_newest_row_wins_across_compactions_and_versions_stay_readable(spark
         changes = dict.fromkeys([None, *pick.sample(range(200), size)] if size else [], f"step {step}")
         table.add(frame(spark, SCHEMA, changes.items()).coalesce(1))
         states.append(states[-1] | changes)
+        in_use = {str(tmp_path / Path(file).parts[-3]) for file in table.scan().inputFiles()}
         assert len(table.segments()) <= 3
+        assert set(expirable_versions(table.store)) == set(table.store.versions()[:-1]) - in_use
     versions = table.store.versions()
     assert max(map(rows_written, versions[1:-1])) < 40
     for step in (1, 4, 6, 7):
@@ -80,6 +83,8 @@ def test_a_folder_with_other_contents_is_not_taken_for_an_empty_table(spark, tmp
         pass
     with pytest.raises(ValueError, match="use a new folder"):
         SegmentedTable(store, SCHEMA).add(frame(spark, SCHEMA, [(1, "a")]))
+    with pytest.raises(ValueError, match="not a store"):
+        main(["expirable", "--out-dir", str(tmp_path)])
 
 
 def test_a_backlog_lands_in_bounded_steps_and_the_ledger_only_grows(spark, tmp_path, monkeypatch):

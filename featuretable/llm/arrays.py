@@ -13,6 +13,14 @@ _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 # Counted for each row besides its content, so that a bound on bytes also bounds the number of empty rows.
 ROW_OVERHEAD_BYTES = 64
 
+# Steps that need many temporary arrays take so many values at a time, however long a row is. No result depends on it.
+CHUNK_VALUES = 2**18
+
+
+def chunks(count: int) -> Iterator[slice]:
+    """Divide ``count`` values into runs of at most ``CHUNK_VALUES``."""
+    return (slice(start, min(start + CHUNK_VALUES, count)) for start in range(0, count, CHUNK_VALUES))
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, so that every output bit depends on every input bit."""

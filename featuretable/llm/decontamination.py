@@ -7,7 +7,7 @@ and no whole text is shuffled. A window is joined once, however many items have
 of items share one list of them. So an instruction that is common in both documents and items does not pair them all.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from featuretable.llm.arrays import list_column, offsets_of, ranges, struct_column
+from featuretable.llm.arrays import chunks, list_column, offsets_of, ranges, struct_column
 from featuretable.llm.bloom import BloomFilter
 from featuretable.llm.tasks import document_key, map_texts, without_documents
 from featuretable.llm.words import Words
@@ -43,15 +43,16 @@ class _Matches(NamedTuple):
 def winnow(words: Words, width: int, gram_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Where the leftmost smallest k-gram of any window of ``width`` words begins, and its hash."""
     gram_words = min(gram_words, width)
-    grams = words.gram_hashes(gram_words)
-    # With its place in the window as its lowest bits, the minimum tells where it was found.
-    ranks = grams & ~_PLACE_MASK
-    smallest = ranks.copy()
-    for place in range(1, width - gram_words + 1):
-        np.minimum(smallest[:-place], ranks[place:] | place, out=smallest[:-place])
-    windows = words.gram_starts(width)
+    grams, begins_window = words.gram_hashes(gram_words), words.begins_gram(width)
     is_chosen = np.zeros(len(grams), bool)
-    is_chosen[windows + (smallest[windows] & _PLACE_MASK).view(np.int64)] = True
+    for part in chunks(len(grams)):
+        # With its place in the window as its lowest bits, the minimum tells where it was found.
+        ranks = grams[part.start : part.stop + width] & ~_PLACE_MASK
+        smallest = ranks.copy()
+        for place in range(1, width - gram_words + 1):
+            np.minimum(smallest[:-place], ranks[place:] | place, out=smallest[:-place])
+        windows = np.flatnonzero(begins_window[part])
+        is_chosen[part.start + windows + (smallest[windows] & _PLACE_MASK).view(np.int64)] = True
     return np.flatnonzero(is_chosen), grams[is_chosen]
 
 
@@ -63,12 +64,16 @@ def _fingerprints(
     A seed's ``context`` has the words of all windows that hold its k-gram, from the word number ``start`` on.
     """
 
+    def wanted_seeds(words: Words, width: int) -> Iterator[np.ndarray]:
+        at, hashes = winnow(words, width, gram_words)
+        for part in chunks(len(at)):
+            wanted = part.start + np.flatnonzero(is_wanted(words, width, at[part], hashes[part]))
+            yield np.stack([at[wanted], hashes[wanted].view(np.int64), np.full(len(wanted), width)])
+
     def fingerprint(texts: pa.Array) -> pa.Array:
         words, found = Words.normalized(texts), [np.empty((3, 0), np.int64)]
         for width in widths:
-            at, hashes = winnow(words, width, gram_words)
-            wanted = is_wanted(words, width, at, hashes)
-            found.append(np.stack([at[wanted], hashes[wanted].view(np.int64), np.full(wanted.sum(), width)]))
+            found += wanted_seeds(words, width)
         seeds = np.concatenate(found, axis=1)
         at, hashes, width = seeds[:, np.argsort(seeds[0])]
         text = np.searchsorted(words.offsets, at, "right") - 1

@@ -144,10 +144,12 @@ def _open_nodes(followers: DataFrame, components: DataFrame) -> DataFrame:
 def _list_shingles(batches: Batches) -> Batches:
     for batch in batches:
         for rows in byte_slices(batch["shingles"], SLICE_BYTES):
-            text, hashes, weights = Shingles(*unpack(batch["shingles"][rows], np.uint64)).weighted()
-            owner = {name: batch[name][rows].take(text) for name in ("node", "component")}
-            totals = np.bincount(text, weights)[text]
-            yield pa.record_batch(owner | {"shingle": hashes.view(np.int64), "weight": weights, "total": totals})
+            shingles = Shingles(*unpack(batch["shingles"][rows], np.uint64))
+            totals = sum(np.bincount(text, weights, len(shingles.offsets)) for text, _, weights in shingles.weighted())
+            for text, hashes, weights in shingles.weighted():
+                owner = {name: batch[name][rows].take(text) for name in ("node", "component")}
+                listed = {"shingle": hashes.view(np.int64), "weight": weights, "total": totals[text]}
+                yield pa.record_batch(owner | listed)
 
 
 def _prefixes(texts: DataFrame, threshold: float) -> DataFrame:
@@ -283,8 +285,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Returns one row per input row, even if its id is null or repeated: ``doc_id``, ``class_id`` (the smallest id in the
     class) and ``class_size``. Shingles ignore ASCII case and punctuation, and a pair at the threshold is linked. A text
     shorter than a shingle matches only texts with the same words, and one without words only its exact copies; null is
-    the empty text. Texts are told apart by a 64-bit hash. Other columns are ignored. A task needs about fifteen times
-    the size of its longest text in memory.
+    the empty text. Texts are told apart by a 64-bit hash. Other columns are ignored. Signing a text takes about seven
+    times its size in memory, and verifying a pair about eight times the size of both.
     """
     return _classify(docs, similarity).selectExpr(
         "key.doc_id", "coalesce(first.doc_id, key.doc_id) AS class_id", "coalesce(size, 1L) AS class_size"

@@ -4,12 +4,13 @@ The method is ProbMinHash1 of Ertl, "ProbMinHash: a class of locality-sensitive
 Jaccard similarity", 2020. For equal weights, the similarity is the ordinary Jaccard index.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from featuretable.llm.arrays import GOLDEN, mix, offsets_of, owners, ranges, runs
+from featuretable.llm.arrays import GOLDEN, chunks, count_between, mix, offsets_of, owners, runs
 from featuretable.llm.words import Words, span_hashes
 
 
@@ -25,8 +26,7 @@ class Shingles(NamedTuple):
         words = Words.normalized(texts)
         full = np.maximum(words.counts - size + 1, 0)
         offsets = offsets_of(np.maximum(full, 1))
-        hashes = np.empty(offsets[-1], np.uint64)
-        hashes[ranges(offsets[:-1], full)] = words.gram_hashes(size)[words.gram_starts(size)]
+        hashes = np.insert(words.gram_hashes(size)[words.begins_gram(size)], offsets_of(full)[:-1][full == 0], 0)
         for count in np.unique(words.counts[full == 0]):
             short, bounds = np.flatnonzero(words.counts == count), words.text_offsets
             if count:
@@ -37,12 +37,15 @@ class Shingles(NamedTuple):
             of_text.sort()
         return cls(hashes, offsets)
 
-    def weighted(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The text, hash and weight of each distinct shingle of each text."""
-        is_first = np.append(True, self.hashes[1:] != self.hashes[:-1])
-        is_first[self.offsets[:-1]] = True
-        first = np.flatnonzero(is_first)
-        return owners(np.diff(self.offsets))[first], self.hashes[first], weight(np.diff(first, append=len(is_first)))
+    def weighted(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The text, hash and weight of each distinct shingle of each text, a chunk at a time."""
+        is_bound = np.ones(len(self.hashes) + 1, bool)
+        is_bound[1:-1] = self.hashes[1:] != self.hashes[:-1]
+        is_bound[self.offsets] = True
+        bounds = np.flatnonzero(is_bound)
+        for part in chunks(len(bounds) - 1):
+            starts, ends = bounds[part], bounds[1:][part]
+            yield owners(count_between(starts, self.offsets)), self.hashes[starts], weight(ends - starts)
 
 
 def weight(occurrences: np.ndarray) -> np.ndarray:
@@ -57,23 +60,23 @@ def signatures(shingles: Shingles, registers: int) -> np.ndarray:
     register keeps the shingle that arrives first. A shingle stops once it is later than every register of its text,
     so most shingles of a long text stop after one arrival.
     """
-    text, hashes, weights = shingles.weighted()
     earliest = np.full((len(shingles.offsets) - 1) * registers, np.inf)
     winners = np.zeros(len(earliest), np.uint64)
-    clock, arrived = np.zeros(len(hashes)), 0
-    while len(hashes):
-        # The fewer shingles are left, the more arrivals each draws at once.
-        draws = min(max(len(earliest) // len(hashes), 1), registers)
-        random = mix(hashes + GOLDEN * np.arange(arrived + 1, arrived + draws + 1, dtype=np.uint64)[:, None])
-        gaps = -np.log(((random >> 32).view(np.int64) + 0.5) / 2**32)
-        times = clock + np.cumsum(gaps, axis=0) / weights
-        places = text * registers + ((random & 0xFFFFFFFF) * registers >> 32).view(np.int64)
-        np.minimum.at(earliest, places.ravel(), times.ravel())
-        won = np.flatnonzero(times == earliest[places])
-        winners[places.ravel()[won]] = hashes[won % len(hashes)]
-        racing = np.flatnonzero(times[-1] < earliest.reshape(-1, registers).max(axis=1)[text])
-        text, hashes, weights, clock = text[racing], hashes[racing], weights[racing], times[-1, racing]
-        arrived += draws
+    for text, hashes, weights in shingles.weighted():
+        clock, arrived = np.zeros(len(hashes)), 0
+        while len(hashes):
+            # The fewer shingles are left, the more arrivals each draws at once.
+            draws = min(max(len(earliest) // len(hashes), 1), registers)
+            random = mix(hashes + GOLDEN * np.arange(arrived + 1, arrived + draws + 1, dtype=np.uint64)[:, None])
+            gaps = -np.log(((random >> 32).view(np.int64) + 0.5) / 2**32)
+            times = clock + np.cumsum(gaps, axis=0) / weights
+            places = text * registers + ((random & 0xFFFFFFFF) * registers >> 32).view(np.int64)
+            np.minimum.at(earliest, places.ravel(), times.ravel())
+            won = np.flatnonzero(times == earliest[places])
+            winners[places.ravel()[won]] = hashes[won % len(hashes)]
+            racing = np.flatnonzero(times[-1] < earliest.reshape(-1, registers).max(axis=1)[text])
+            text, hashes, weights, clock = text[racing], hashes[racing], weights[racing], times[-1, racing]
+            arrived += draws
     return winners.reshape(-1, registers)
 
 

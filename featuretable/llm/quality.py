@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from featuretable.llm import sketches
-from featuretable.llm.arrays import GOLDEN, count_between, struct_column
+from featuretable.llm.arrays import GOLDEN, chunks, count_between, struct_column
 from featuretable.llm.tasks import map_texts, text_of, unused_name, with_fields
 from featuretable.llm.words import Words, byte_class, in_class, span_hashes
 from featuretable.runtime import broadcast_if_small, materialize, materialize_table
@@ -69,7 +69,12 @@ RULES = (
 
 
 def _count_bytes(words: Words, members: bytes) -> np.ndarray:
-    return np.add.reduceat(in_class(words.data, members), words.text_offsets[:-1], dtype=np.int64)
+    counts = np.zeros(len(words.counts), np.int64)
+    for part in chunks(len(words.data)):
+        bounds = words.text_offsets.clip(part.start, part.stop) - part.start
+        texts = np.flatnonzero(np.diff(bounds))
+        counts[texts] += np.add.reduceat(in_class(words.data[part], members), bounds[texts], dtype=np.int64)
+    return counts
 
 
 def _count_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -83,15 +88,25 @@ def _count_lines(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return lines, lines - count_between(np.sort(starts[distinct]), words.text_offsets)
 
 
+def _found_twice(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys that occur more than once, ascending. Sorts ``keys`` in place."""
+    keys.sort()
+    is_repeat = np.append(False, keys[1:] == keys[:-1])
+    return keys[1:][is_repeat[1:] > is_repeat[:-1]]
+
+
 def _count_repeated_words(words: Words) -> np.ndarray:
     """The words of each text inside a window that the text holds more than once."""
-    windows = words.gram_starts(REPEAT_WINDOW)
-    keys = (words.gram_hashes(REPEAT_WINDOW) + words.text_numbers.view(np.uint64) * GOLDEN)[windows]
-    order = np.argsort(keys)
-    repeats = np.flatnonzero(np.diff(keys[order]) == 0)
-    repeated = windows[order[np.append(repeats, repeats + 1)]]
-    is_covered = np.zeros(len(words.starts), bool)
-    is_covered[repeated[:, None] + np.arange(REPEAT_WINDOW)] = True
+    begins, keys = words.begins_gram(REPEAT_WINDOW), words.gram_hashes(REPEAT_WINDOW)
+    keys += np.repeat(np.arange(len(words.counts), dtype=np.uint64) * GOLDEN, words.counts)
+    repeated, is_covered = _found_twice(keys[begins]), np.zeros(len(keys), bool)
+    # Their leading bits rule out nearly all keys, which is much faster than searching for each.
+    is_possible = np.zeros(2**16, bool)
+    is_possible[repeated >> 48] = True
+    for part in chunks(len(keys)):
+        windows = part.start + np.flatnonzero(begins[part] & is_possible[keys[part] >> 48])
+        windows = windows[repeated.take(np.searchsorted(repeated, keys[windows]), mode="clip") == keys[windows]]
+        is_covered[windows[:, None] + np.arange(REPEAT_WINDOW)] = True
     return count_between(np.flatnonzero(is_covered), words.offsets)
 
 
@@ -114,7 +129,7 @@ def measure_quality(docs: DataFrame) -> DataFrame:
 
     Words are separated by ASCII white space, and ``word_chars`` is in code points. Symbols are ``#*$%&|<>`` and
     capitals are A-Z. Lines count only if they have a word. Repeats are sought across a whole text, so a task needs
-    about twenty times the size of its longest text in memory.
+    a copy of its longest text and 40 bytes for each word of it.
     """
     return with_fields(docs, map_texts("text", _count, ", ".join(f"{name} long" for name in COUNTS)))
 

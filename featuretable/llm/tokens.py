@@ -15,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from featuretable.llm.arrays import offsets_of, pack, ranges, unpack
+from featuretable.llm.arrays import chunks, offsets_of, pack, ranges, unpack
 from featuretable.llm.words import byte_class, in_class, span_hashes
 from featuretable.sources.filesystem import read_text
 
@@ -91,9 +91,15 @@ class Encoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_offsets = unpack(texts)
         cuts = np.sort(np.concatenate([text_offsets, _word_ends(data)]), kind="stable")
-        found = self._look_up(pack(data, cuts), span_hashes(data, cuts[:-1], cuts[1:]))
-        ids = self._ids[ranges(found["start"], found["size"])]
-        return ids, offsets_of(found["size"])[np.searchsorted(cuts, text_offsets)]
+        first_cuts = np.searchsorted(cuts, text_offsets)
+        ids, offsets = [np.empty(0, TOKEN)], np.zeros_like(text_offsets)
+        for part in chunks(len(cuts) - 1):
+            bounds = cuts[part.start : part.stop + 1]
+            passage, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
+            found = self._look_up(pack(passage, bounds), span_hashes(passage, bounds[:-1], bounds[1:]))
+            ids.append(self._ids[ranges(found["start"], found["size"])])
+            offsets += offsets_of(found["size"])[first_cuts.clip(part.start, part.stop) - part.start]
+        return np.concatenate(ids), offsets
 
     def _look_up(self, parts: pa.Array, hashes: np.ndarray) -> np.ndarray:
         """The cache entry of each part, after adding those that were absent. An empty part matches an empty slot."""

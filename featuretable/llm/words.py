@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from featuretable.llm.arrays import GOLDEN, mix, offsets_of, owners, pack, ranges, unpack
+from featuretable.llm.arrays import GOLDEN, chunks, mix, offsets_of, owners, pack, ranges, unpack
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -25,17 +25,28 @@ def in_class(data: np.ndarray, members: bytes) -> np.ndarray:
     return np.frombuffer(data.tobytes().translate(members), bool)
 
 
+def _hash_spans(eights: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``eights`` has the eight bytes from each position on. A hash is a sum over them, so chunks can cut a span."""
+    offsets, sums = offsets_of((lengths + 7) >> 3), lengths.astype(np.uint64)
+    for part in chunks(offsets[-1]):
+        bounds = offsets.clip(part.start, part.stop)
+        loads = np.diff(bounds)
+        depth = (np.arange(part.start, part.stop) - np.repeat(offsets[:-1], loads)) << 3
+        values = eights[np.repeat(starts, loads) + depth]
+        bytes_beyond_end = np.maximum(depth + 8 - np.repeat(lengths, loads), 0)
+        values <<= (bytes_beyond_end << 3).view(np.uint64)
+        totals = np.cumulative_sum(mix(values + depth.view(np.uint64) * GOLDEN), include_initial=True)
+        sums += np.diff(totals[bounds - part.start])
+    return mix(sums)
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, which is read eight bytes at a time."""
-    lengths = ends - starts
-    loads = (lengths + 7) >> 3
-    depth = ranges(0, loads) << 3
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    values = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))[np.repeat(starts, loads) + depth]
-    bytes_beyond_end = np.maximum(depth + 8 - np.repeat(lengths, loads), 0)
-    values <<= (bytes_beyond_end << 3).view(np.uint64)
-    totals = np.cumulative_sum(mix(values + depth.view(np.uint64) * GOLDEN), include_initial=True)
-    return mix(np.diff(totals[offsets_of(loads)]) + lengths.view(np.uint64))
+    eights, hashes = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,)), np.empty(len(starts), np.uint64)
+    for part in chunks(len(starts)):
+        hashes[part] = _hash_spans(eights, starts[part], ends[part] - starts[part])
+    return hashes
 
 
 @dataclass(frozen=True)
@@ -62,8 +73,8 @@ class Words:
         # A line break after each text keeps words and lines from running into the next text.
         empty, line_break = pa.scalar("", texts.type), pa.scalar("\n", texts.type)
         data, offsets = unpack(pc.binary_join_element_wise(texts, empty, line_break))
-        edges = np.flatnonzero(np.diff(in_class(data, word_bytes), prepend=False))
-        return cls(data, offsets, edges[::2].copy(), edges[1::2].copy())
+        inside = np.append(False, in_class(data, word_bytes))
+        return cls(data, offsets, np.flatnonzero(inside[1:] > inside[:-1]), np.flatnonzero(inside[1:] < inside[:-1]))
 
     @cached_property
     def offsets(self) -> np.ndarray:
@@ -85,9 +96,15 @@ class Words:
         """A 64-bit hash of each word."""
         return span_hashes(self.data, self.starts, self.ends)
 
+    def begins_gram(self, size: int) -> np.ndarray:
+        """Whether a run of ``size`` words of one text begins at each word."""
+        begins, too_late = np.ones(len(self.starts), bool), np.minimum(self.counts, size - 1)
+        begins[ranges(self.offsets[1:] - too_late, too_late)] = False
+        return begins
+
     def gram_starts(self, size: int) -> np.ndarray:
         """The words at which a run of ``size`` words of one text begins."""
-        return ranges(self.offsets[:-1], np.maximum(self.counts - size + 1, 0))
+        return np.flatnonzero(self.begins_gram(size))
 
     def gram_hashes(self, size: int) -> np.ndarray:
         """A hash of the ``size`` words from each word on. It has a meaning only at :meth:`gram_starts`."""
@@ -95,7 +112,9 @@ class Words:
         for shift in range(1, size):
             grams *= GOLDEN
             grams[:-shift] += self.hashes[shift:]
-        return mix(grams)
+        for part in chunks(len(grams)):
+            grams[part] = mix(grams[part])
+        return grams
 
     def strings(self, chosen: np.ndarray) -> pa.Array:
         """The words with these numbers, as text."""

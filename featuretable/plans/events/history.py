@@ -3,6 +3,9 @@
 In the extracts, dates are text in several layouts, so even a short window must parse every row. The history parses each
 event once, when it is delivered, and files it under its month. A window then opens only its own months and the undated
 events, and so costs the same however far back the history goes.
+
+A fine may be reduced on appeal, and a citation struck. Such corrections are kept in a table of their own and applied on
+reading, so they rewrite no month, and it does not matter whether they arrive before or after their events.
 """
 
 from collections.abc import Mapping
@@ -12,13 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from featuretable.functions.dates import month_of, recent_months
-from featuretable.operators.combine import stack_sources
+from featuretable.functions.expressions import column
+from featuretable.operators.combine import stack_sources, union_all
+from featuretable.operators.dedupe import keep_last
 from featuretable.operators.rollup import within_lookback
 from featuretable.operators.schema import select_available
 from featuretable.plans.events.citations import weighted_citations
 from featuretable.plans.events.penalties import DENIAL_FLAG, typed_penalties
 from featuretable.plans.facility_key import with_ccn
+from featuretable.runtime import broadcast_if_small, materialize, materialize_table
 from featuretable.sources.csv_files import without_file_order
+from featuretable.sources.filesystem import join_path
 from featuretable.sources.segments import SegmentedTable
 from featuretable.sources.versions import VersionedFolder
 
@@ -43,6 +50,7 @@ EVENT_COLUMNS = {
     "received_at": "timestamp_ntz",
     "event_month": "string",
 }
+EVENT_KEY = ["kind", "row_no"]
 
 
 def typed_events(extracts: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,6 +65,23 @@ def typed_events(extracts: Mapping[str, DataFrame]) -> DataFrame:
     return events.select([values.get(name, F.lit(None)).try_cast(to).alias(name) for name, to in EVENT_COLUMNS.items()])
 
 
+def resent_events(extracts: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``kind`` and ``row_no`` of each row whose cells all equal those of an earlier row, its ``original_row_no``.
+
+    Only digests of the cells are shuffled, so long texts stay where they are read.
+    """
+
+    def digests(rows: DataFrame) -> DataFrame:
+        cells = F.struct(*(column(name) for name in rows.columns if name not in ("row_no", "received_at")))
+        return rows.select("row_no", F.unhex(F.sha2(F.to_json(cells), 256)).alias("digest"))
+
+    kinds = {kind: digests(extracts[name]) for name, (kind, _, _) in EVENT_EXTRACTS.items() if name in extracts}
+    rows, content = materialize_table(stack_sources(kinds, "kind")), ["kind", "digest"]
+    sent = rows.groupBy(content).agg(F.min("row_no").alias("original_row_no"), F.count("*").alias("times"))
+    repeated = rows.join(broadcast_if_small(sent.where("times > 1")), content)
+    return repeated.where("row_no > original_row_no").select(*EVENT_KEY, "original_row_no")
+
+
 class EventHistory:
     """The history under ``root``. Without one, a new one is made in the cluster's shared folder."""
 
@@ -64,18 +89,53 @@ class EventHistory:
         self.store = VersionedFolder(spark, root)
         schema = ", ".join(map(" ".join, EVENT_COLUMNS.items()))
         self._events = SegmentedTable(self.store, schema, partition_by="event_month", name="events")
+        corrections = VersionedFolder(spark, join_path(self.store.root, "_corrections"))
+        self._corrections = SegmentedTable(corrections, keys=EVENT_KEY)
 
     def add(self, delivery: str, extracts: Mapping[str, DataFrame]) -> None:
         """Append the events of a delivery's extracts, unless a delivery of that name was added before."""
         self._events.add(typed_events(extracts), delivery)
 
+    def restate(self, correction: str, extracts: Mapping[str, DataFrame]) -> None:
+        """Put these rows in place of the events with their ``row_no``, even if those are withdrawn or yet to come.
+
+        Of several rows with one number, the one received last counts. A later correction overrides an earlier one.
+        """
+        restated = keep_last(typed_events(extracts), EVENT_KEY, ["received_at"])
+        self._correct(correction, restated.withColumn("withdrawn", F.lit(False)))
+
+    def withdraw(self, correction: str, events: DataFrame) -> None:
+        """Strike the events with the ``kind`` and ``row_no`` of these rows, until a later correction restates them."""
+        self._correct(correction, events.selectExpr("kind", "bigint(row_no) AS row_no", "true AS withdrawn").distinct())
+
+    def has_correction(self, correction: str) -> bool:
+        """Whether a correction of this name was made. Making it again then has no effect."""
+        return self._corrections.store.includes(correction)
+
     def events(self) -> DataFrame:
-        """Every event, whatever its age."""
-        return self._events.scan()
+        """Every event as corrected, whatever its age."""
+        return self._corrected(self._events.scan())
 
     def window(self, as_of: date, months: int) -> DataFrame:
         """The events of the ``months`` 30-day months before ``as_of``, and those that are later or undated."""
-        return within_lookback(self._events.scan(partitions=recent_months(as_of, months)), "event_date", as_of, months)
+        recent = self._corrected(self._events.scan(partitions=recent_months(as_of, months)))
+        return within_lookback(recent, "event_date", as_of, months)
+
+    def _correct(self, correction: str, rows: DataFrame) -> None:
+        if self.has_correction(correction):
+            return
+        rows, kinds = materialize(rows), [kind for kind, _, _ in EVENT_EXTRACTS.values()]
+        if not rows.where(F.isnull("row_no") | F.isnull("kind") | ~F.col("kind").isin(kinds)).isEmpty():
+            raise ValueError(f"Each row of the correction {correction} needs a row_no and one of the kinds {kinds}.")
+        self._corrections.add(rows, correction)
+
+    def _corrected(self, delivered: DataFrame) -> DataFrame:
+        """All corrections apply to any part of the history, since one may move an event into another month."""
+        if not self._corrections.segments():
+            return delivered
+        corrections = self._corrections.read()
+        untouched = delivered.join(broadcast_if_small(corrections.select(EVENT_KEY)), EVENT_KEY, "anti")
+        return union_all([untouched, corrections.where("NOT withdrawn").drop("withdrawn")])
 
 
 def monthly_timeline(events: DataFrame) -> DataFrame:

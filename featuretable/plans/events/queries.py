@@ -15,7 +15,7 @@ from featuretable.plans.events.citations import (
     weighted_citations,
     with_severity_rate,
 )
-from featuretable.plans.events.history import EVENT_EXTRACTS, EventHistory, monthly_timeline
+from featuretable.plans.events.history import EVENT_EXTRACTS, EVENT_KEY, EventHistory, monthly_timeline, resent_events
 from featuretable.plans.events.incentives import first_multipliers
 from featuretable.plans.events.penalties import penalty_totals, typed_penalties
 from featuretable.plans.events.scenarios import features_by_snapshot, features_by_window
@@ -24,7 +24,7 @@ from featuretable.plans.facility_key import with_ccn
 from featuretable.plans.roster.cleaning import BEDS, attach_state
 from featuretable.plans.roster.queries import load_facilities
 from featuretable.plans.settings import RELEASE_DATE, WINDOW_MONTHS
-from featuretable.runtime import materialize
+from featuretable.runtime import broadcast_if_small, materialize
 from featuretable.sources.deliveries import pending_deliveries
 from featuretable.sources.sinks import publish
 from featuretable.sources.tables import TableFolder
@@ -124,6 +124,13 @@ def point_in_time_features(
     return features_by_snapshot(extracts, quarter_ends(as_of, quarters), window_months)
 
 
+def _current_history(tables: TableFolder, output_dir: str | None) -> EventHistory:
+    history = EventHistory(tables.spark, output_dir)
+    for delivery, extracts in pending_deliveries(history.store, tables, EVENT_EXTRACTS):
+        history.add(delivery, extracts)
+    return history
+
+
 def event_history_store(
     spark: SparkSession,
     data_dir: str,
@@ -132,7 +139,24 @@ def event_history_store(
     window_months: int = 12,
 ) -> DataFrame:
     """Add newly landed penalties and citations to a stored history, and read each key's monthly timeline from it."""
-    history = EventHistory(spark, output_dir)
-    for delivery, extracts in pending_deliveries(history.store, TableFolder(spark, data_dir), EVENT_EXTRACTS):
-        history.add(delivery, extracts)
+    return monthly_timeline(_current_history(TableFolder(spark, data_dir), output_dir).window(as_of, window_months))
+
+
+def event_history_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: date = RELEASE_DATE,
+    window_months: int = 12,
+) -> DataFrame:
+    """Keep a history in which a penalty or citation that was sent twice counts once, and read the monthly timelines.
+
+    Whenever new parts have landed, the extracts are searched for resent rows, and those still standing are withdrawn.
+    """
+    tables = TableFolder(spark, data_dir)
+    history = _current_history(tables, output_dir)
+    correction = f"resent_up_to_version_{history.store.current_number()}"
+    if not history.has_correction(correction):
+        resent = resent_events(tables.extracts(EVENT_EXTRACTS))
+        history.withdraw(correction, history.events().join(broadcast_if_small(resent), EVENT_KEY, "semi"))
     return monthly_timeline(history.window(as_of, window_months))

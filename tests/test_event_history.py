@@ -1,6 +1,6 @@
 """The stored history answers any window as the extracts would, without opening older months."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from featuretable.jobs import JOBS
 from featuretable.plans.events.citations import severity_totals
-from featuretable.plans.events.history import EventHistory, monthly_timeline
+from featuretable.plans.events.history import EventHistory, monthly_timeline, resent_events
 from featuretable.plans.events.penalties import penalty_totals
 from featuretable.sources import segments
 from featuretable.sources.tables import TableFolder
 from tests.odd_tables import odd_rows
-from tests.support import assert_rows, frame, write_table
+from tests.support import assert_rows, files_in, frame, write_table
 
 PENALTIES = "provider_number string, issued_date string, fine_amount string, payment_denial string"
+NUMBERED_PENALTIES = f"row_no bigint, {PENALTIES}, received_at timestamp_ntz"
 
 
 @pytest.fixture(scope="module")
@@ -65,3 +66,59 @@ def test_a_window_opens_only_its_own_months_and_the_undated_events(spark, tmp_pa
         monthly_timeline(events).where(F.col("ccn") == "000001").drop("ccn"),
         [("2024-10", 2, 24, 0, 0, 0), ("2031-01", 1, 32, 0, 0, 0), ("undated", 2, 192, 0, 0, 0)],
     )
+
+
+def fines(spark, *rows):
+    """An extract of one facility's penalties from their numbers, dates and amounts, received in that order."""
+    received = (datetime(2025, 1, day) for day in range(1, 32))
+    cells = [(number, "1", day, str(amount), "N", next(received)) for number, day, amount in rows]
+    return {"penalties": frame(spark, NUMBERED_PENALTIES, cells)}
+
+
+def test_corrections_move_strike_and_reinstate_events_without_rewriting_any_month(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_SEGMENTS", 2)
+    history = EventHistory(spark, tmp_path)
+    history.add("june", fines(spark, (1, "2025-06-01", 10), (2, "2025-06-02", 20), (3, "2015-06-03", 30)))
+    delivered = files_in(Path(history.store.current()))
+
+    def recent():
+        return history.window(date(2025, 9, 30), 12).select("row_no", "event_month", "fine_amount")
+
+    struck = frame(spark, "kind string, row_no int", [("penalty", 1), ("penalty", 1), ("citation", 2), ("penalty", 4)])
+    history.withdraw("appeal", struck)
+    assert_rows(recent(), [(2, "2025-06", 20)])
+    history.restate("typos", fines(spark, (2, "2015-06-02", 20), (3, "2025-06-03", 99), (3, "2025-05-03", 33)))
+    assert_rows(recent(), [(3, "2025-05", 33)])
+    history.restate("upheld", fines(spark, (1, None, 5)))
+    history.withdraw("appeal", struck)
+    assert files_in(Path(history.store.current())) == delivered
+
+    history.add("july", fines(spark, (4, "2025-07-01", 40), (None, "2025-07-02", 50)))
+    assert_rows(recent(), [(1, "undated", 5), (3, "2025-05", 33), (None, "2025-07", 50)])
+    assert_rows(history.events().select("row_no"), zip([1, 2, 3, None]))
+
+
+@pytest.mark.parametrize("key", [("penalty", None), (None, 1), ("penalties", 1)])
+def test_a_correction_that_can_name_no_event_is_refused_whole(spark, tmp_path, key):
+    history = EventHistory(spark, tmp_path)
+    with pytest.raises(ValueError, match="needs a row_no"):
+        history.withdraw("appeal", frame(spark, "kind string, row_no int", [("penalty", 2), key]))
+    assert not history.has_correction("appeal")
+
+
+def test_only_rows_that_agree_in_every_cell_are_resent(spark):
+    rows = [(7, "1", None, "5"), (3, "1", None, "5"), (9, "1", None, "5"), (4, "1", "5", None), (5, "01", None, "5")]
+    penalties = frame(spark, NUMBERED_PENALTIES, [(*row, None, datetime(2025, 1, row[0])) for row in rows])
+    assert_rows(resent_events({"penalties": penalties}), [("penalty", 7, 3), ("penalty", 9, 3)])
+
+
+def test_a_later_part_withdraws_only_the_rows_that_it_shows_to_be_resent(spark, tmp_path):
+    fine = {"provider_number": "1", "issued_date": "2025-06-01", "fine_amount": "10"}
+    write_table(tmp_path / "health_citations.parquet", "health_citations", [])
+    for version, (numbers, withdrawn) in enumerate([([5, 6], [6]), ([2, 8], [5, 8])], 1):
+        rows = [fine | {"row_no": number} for number in numbers]
+        write_table(tmp_path / "penalties.parquet" / f"{version}.parquet", "penalties", rows)
+        timeline = JOBS["event_history_corrections"](spark, str(tmp_path), str(tmp_path / "store"))
+        assert_rows(timeline, [("000001", "2025-06", 1, 10, 0, 0, 0)])
+        written = spark.read.parquet(str(tmp_path / "store" / "_corrections" / f"{version:08d}" / "rows"))
+        assert_rows(written.select("row_no"), zip(withdrawn))

@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 from featuretable.jobs import JOBS
 from featuretable.plans.gold.features import MissingRosterError
-from featuretable.plans.gold.refresh import publish_changes, refresh_gold
-from featuretable.plans.gold.run import read_extracts, run_gold, run_in_place, warn_of_unused_directions
+from featuretable.plans.gold.refresh import publish_changes, refresh_from_files
+from featuretable.plans.gold.run import run_gold, run_in_place, warn_of_unused_directions
 from featuretable.plans.layouts import LAYOUTS
 from featuretable.plans.settings import RARE_CUTOFF, WINDOW_MONTHS, Settings
 from featuretable.session import create_session
@@ -59,7 +59,7 @@ def _recover(spark: SparkSession, options: argparse.Namespace) -> str:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
     store, settings = VersionedFolder(spark, options.out_dir), _settings(spark, options)
     warn_of_unused_directions(spark, options.data_dir, settings)
-    refresh_gold(store, options.delivery, read_extracts(spark, options.data_dir, **_reading(options)), settings)
+    refresh_from_files(store, options.delivery, options.data_dir, settings, options.reject_damaged, **_reading(options))
     return store.current()
 
 
@@ -108,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     in_place.set_defaults(run=_build_in_place, measure_direction_config=None)
     recover = commands.add_parser("recover", parents=[target], help="finish a build that stopped while committing")
     recover.set_defaults(run=_recover)
-    refresh = commands.add_parser("refresh", parents=gold, help="merge a delivery of CSV extracts into stored Gold")
+    refresh = commands.add_parser("refresh", parents=[*gold, lenient], help="merge CSV extracts into stored Gold")
     refresh.add_argument("--delivery", required=True, help="unique name of the delivery; a repeat has no effect")
     refresh.set_defaults(run=_refresh)
     compare = commands.add_parser("compare", parents=[target], help="list the cells that differ between stored Golds")

@@ -16,11 +16,12 @@ from featuretable.operators.changes import cell_changes
 from featuretable.operators.combine import fingerprint, listing
 from featuretable.operators.schema import columns_of_type
 from featuretable.plans.gold.features import BENCHMARKS, assemble, complete, domain_features, require_roster
-from featuretable.plans.gold.run import GOLD
+from featuretable.plans.gold.run import GOLD, REJECTED, Rejections, find_damaged_extracts, read_extracts, rejection_list
 from featuretable.plans.gold.state import DOMAINS, SCORES, GoldState
 from featuretable.plans.gold.summaries import Tables, summarize
 from featuretable.plans.measures.panel import MEASURE_SOURCES
 from featuretable.plans.settings import Settings
+from featuretable.sources.csv_damage import reporting_damage
 from featuretable.sources.csv_files import ROW_ORDER
 from featuretable.sources.filesystem import join_path, read_text, write_text
 from featuretable.sources.sinks import publish, write_parquet
@@ -67,15 +68,22 @@ def _quality_scores(state: GoldState, settings: Settings) -> DataFrame | None:
     return domain_features(inputs, inputs.get(BENCHMARKS), settings).get("measures")
 
 
-def refresh_gold(store: VersionedFolder, delivery: str, extracts: Tables, settings: Settings) -> None:
+def refresh_gold(
+    store: VersionedFolder, delivery: str, extracts: Tables, settings: Settings, rejected: Rejections | None = None
+) -> None:
     """Take a delivery of new rows into the store's table ``gold``, unless one of that name was taken in before.
 
     The first delivery must hold a roster; later ones may hold any extracts. Delivered benchmarks replace the stored
     ones. The as-of date may advance, but not go back. Summaries and Gold are published together, so a refresh that
     stops changes nothing and can be repeated.
+
+    The files that were ``rejected`` from the extracts are listed beside Gold. If any of them holds benchmarks, the
+    stored benchmarks stay, since the rest would replace them with an incomplete set.
     """
     if store.includes(delivery):
         return
+    if rejected and rejected.get(BENCHMARKS):
+        extracts = {name: extract for name, extract in extracts.items() if name != BENCHMARKS}
     basis, earlier_basis = _basis(store.spark, settings), _stored_basis(store)
     if earlier_basis:
         _check_basis(earlier_basis, basis, store.root)
@@ -93,6 +101,25 @@ def refresh_gold(store: VersionedFolder, delivery: str, extracts: Tables, settin
         summaries = state.read([SCORES if domain == "measures" else domain for domain in DOMAINS])
         gold = complete(assemble(domain_features(summaries, None, settings)), settings)
         write_parquet(gold, join_path(version, GOLD))
+        if rejected is not None:
+            write_parquet(rejection_list(store.spark, rejected), join_path(version, REJECTED))
+
+
+def refresh_from_files(
+    store: VersionedFolder, delivery: str, input_dir: str, settings: Settings, reject_damaged: bool = False, **reading
+) -> None:
+    """:func:`refresh_gold` with the CSV extracts in ``input_dir``. Keyword arguments go to :func:`read_extracts`.
+
+    A damaged file stops the refresh with a ``DamagedFileError``. With ``reject_damaged`` it is left out whole instead,
+    and listed in the new version's ``rejected_files``. Once resent, such files are a further delivery of their own.
+    """
+    if store.includes(delivery):
+        return
+    files = (reading.get("file_names"), reading.get("single_line", ()))
+    rejected = find_damaged_extracts(store.spark, input_dir, *files) if reject_damaged else None
+    with reporting_damage():
+        extracts = read_extracts(store.spark, input_dir, rejected=rejected, **reading)
+        refresh_gold(store, delivery, extracts, settings, rejected)
 
 
 def advance_gold(store: VersionedFolder, settings: Settings) -> None:

@@ -90,7 +90,8 @@ def manifest(gold: DataFrame) -> DataFrame:
     return listing(gold.sparkSession, "feature", gold.columns)
 
 
-def _rejection_list(spark: SparkSession, rejected: Rejections) -> DataFrame:
+def rejection_list(spark: SparkSession, rejected: Rejections) -> DataFrame:
+    """The ``extract``, ``file`` and ``reason`` of each file that was left out."""
     rows = [{"extract": name, **damaged._asdict()} for name, files in rejected.items() for damaged in files]
     schema = pa.schema(dict.fromkeys(("extract", *DamagedFile._fields), pa.string()))
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1)
@@ -144,7 +145,7 @@ def publish_gold(
         running = {domain: submit(materialize, summary) for domain, summary in pending.items()}
         start_writing(also or {})
         if rejected is not None:
-            start_writing({REJECTED: _rejection_list(spark, rejected)})
+            start_writing({REJECTED: rejection_list(spark, rejected)})
         if "survey_summary" in extracts:
             start_writing({SURVEY_TOTALS_OUTPUT: survey_totals(extracts["survey_summary"])})
         if measures:

@@ -240,6 +240,36 @@ def test_damaged_files_stop_a_run_or_are_rejected_until_they_are_resent(spark, t
     assert read_csv_folder(outputs / "rejected_files") == []
 
 
+def test_a_refresh_rejects_damaged_files_keeps_its_benchmarks_and_takes_resent_files_later(spark, tmp_path):
+    store, averages = VersionedFolder(spark, tmp_path / "store"), "state,measure_id,state_mean,state_std\nAL,M,1,2\n"
+    first = {"provider_info": "ccn,state\n1,AL\n", "qm_mds": "ccn,measure_id,value\n1,M,7\n"}
+    june = deliver(tmp_path / "june", first | {"state_us_averages": averages})
+    refresh.refresh_from_files(store, "june", june, SETTINGS)
+
+    def fines_and_score():
+        return store.read("gold").select("total_fines_usd_36mo", "qm_domain_z_state").collect()
+
+    # Made-up damage: benchmarks that were cut off, and an amount with an unquoted comma.
+    july = deliver(tmp_path / "july", {"state_us_averages": averages + 'TX,"M'})
+    parts = Path(july, LAYOUTS["penalties"].file_name)
+    parts.mkdir()
+    for name, records in {"a": "1,1\n", "b": "1,20\n1,3,000\n"}.items():
+        (parts / f"{name}.csv").write_text(f"ccn,fine\n{records}")
+    with pytest.raises(DamagedFileError):
+        refresh.refresh_from_files(store, "july", july, SETTINGS)
+    assert len(store.versions()) == 1
+
+    folders = ["--data-dir", str(july), "--out-dir", store.root]
+    main(["refresh", *folders, "--as-of", "2025-09-30", "--delivery", "july", "--reject-damaged"])
+    reasons = [("penalties", "long_record"), ("state_us_averages", "unclosed_quote")]
+    assert_rows(store.read("rejected_files").select("extract", "reason"), reasons)
+    assert fines_and_score() == [(1, 3)]
+
+    resent = deliver(tmp_path / "resent", {"penalties": 'ccn,fine\n1,20\n1,"3,000"\n'})
+    refresh.refresh_from_files(store, "july resent", resent, SETTINGS, reject_damaged=True)
+    assert fines_and_score() == [(3021, 3)] and store.read("rejected_files").isEmpty()
+
+
 def test_a_refresh_counts_each_delivery_once_whatever_stops_it(spark, extracts, tmp_path, monkeypatch):
     store = VersionedFolder(spark, tmp_path)
     penalties = extracts["penalties"]

@@ -22,16 +22,35 @@ def _cells(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFr
     return df.selectExpr(*map(quoted, keys), cells).where("level IS NOT NULL")
 
 
+def _first_levels(levels: DataFrame) -> DataFrame:
+    return materialize(levels.groupBy("column_name").agg(F.min("level").alias("level")))
+
+
+def _number_levels(levels: DataFrame, baselines: DataFrame, columns: Sequence[str], start: int = 0) -> DataFrame:
+    place = F.array_position(F.expr(text_array(columns)), F.col("column_name"))
+    kept = levels.join(broadcast_if_small(baselines), _LEVEL, "anti").withColumn("place", place)
+    return number_rows(kept, ["place", "level"]).selectExpr(*_LEVEL, f"int({start} + position) AS feature_index")
+
+
 def level_dictionary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A ``feature_index`` for each ``column_name`` and ``level``, from 0 by column and then in code-point order.
 
     Null is no level, and each column's first level is left out, which keeps the indicators linearly independent.
     """
     levels = materialize(_cells(df, [], columns).distinct())
-    first = levels.groupBy("column_name").agg(F.min("level").alias("level"))
-    place = F.array_position(F.expr(text_array(columns)), F.col("column_name"))
-    kept = levels.join(broadcast_if_small(first), _LEVEL, "anti").withColumn("place", place)
-    return number_rows(kept, ["place", "level"]).selectExpr(*_LEVEL, "int(position) AS feature_index")
+    return _number_levels(levels, _first_levels(levels), columns)
+
+
+def further_levels(df: DataFrame, columns: Sequence[str], known: DataFrame) -> DataFrame:
+    """The levels that ``known``, the earlier results of this function, lacks. Their indices follow all of its own.
+
+    The first level of a new column is its baseline, and has a null index. It is listed so that it stays the baseline,
+    even if a level that sorts before it turns up later. The others are in the order of :func:`level_dictionary`.
+    """
+    unseen = materialize(_cells(df, [], columns).distinct().join(known, _LEVEL, "anti"))
+    baselines = _first_levels(unseen).join(known.select("column_name").distinct(), "column_name", "anti")
+    start = known.where("feature_index IS NOT NULL").count()
+    return union_all([_number_levels(unseen, baselines, columns, start), baselines])
 
 
 def active_features(df: DataFrame, keys: Sequence[str], columns: Sequence[str], dictionary: DataFrame) -> DataFrame:

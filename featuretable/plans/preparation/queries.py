@@ -18,19 +18,22 @@ from featuretable.operators.impute import (
     impute_group_median,
 )
 from featuretable.operators.sparse import active_features, level_dictionary, sparse_one_hot
-from featuretable.plans.gold.queries import assemble_features, gold_features
+from featuretable.plans.gold.queries import LAST_DELIVERY, assemble_features, gold_features
+from featuretable.plans.preparation.levels import LevelStore
 from featuretable.plans.preparation.matrix import TARGET, build_model_matrix
 from featuretable.plans.roster.cleaning import (
     LOW_CARDINALITY,
     NUMBERS,
     SPINE,
     TEXT_FEATURES,
+    facilities,
     standardize_categories,
     with_region,
 )
 from featuretable.plans.roster.queries import load_facilities
 from featuretable.plans.settings import IMPUTED_FEATURES, RELEASE_DATE
 from featuretable.runtime import materialize
+from featuretable.sources.deliveries import received_between
 from featuretable.sources.sinks import publish, write_parquet
 from featuretable.sources.tables import TableFolder
 
@@ -77,6 +80,27 @@ def sparse_feature_vectors(spark: SparkSession, data_dir: str, output_dir: str |
     return active_features(*encoding).withColumn("vector_size", F.lit(dictionary.count()))
 
 
+def encode_later_facilities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, training_end: date = LAST_DELIVERY
+) -> DataFrame:
+    """One-hot encode all text features with a stored dictionary that takes in new levels without moving any index.
+
+    If ``output_dir`` holds none yet, it is first learned from the listings received before ``training_end``. Returns
+    the vectors' ones as rows, in which ``added_by`` is ``training`` or ``later``.
+    """
+    tables, levels = TableFolder(spark, data_dir), LevelStore(spark, output_dir)
+    listings = tables.extract("provider_info")
+
+    def text_features(rows: DataFrame) -> DataFrame:
+        return materialize(standardize_categories(facilities(rows, TEXT_FEATURES, tables.states)))
+
+    if levels.store.current() is None:
+        levels.learn("training", text_features(listings.where(received_between(None, training_end))), TEXT_FEATURES)
+    roster = text_features(listings)
+    levels.learn("later", roster, TEXT_FEATURES)
+    return active_features(roster, ["ccn"], TEXT_FEATURES, levels.dictionary())
+
+
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the roster's sizes and ratings mean 0 and deviation 1, so that no feature dominates by its unit."""
     return scale.standard_scale(materialize(load_facilities(TableFolder(spark, data_dir), NUMBERS)), NUMBERS)

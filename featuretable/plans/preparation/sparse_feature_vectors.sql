@@ -1,18 +1,13 @@
-WITH texts AS (
-    SELECT categories.* EXCLUDE (row_no), city, county, zip
-    FROM {categories_to_encode} categories JOIN {facilities} USING (ccn)
+WITH levels AS (
+    SELECT DISTINCT column_name, place, level
+    FROM {held_levels}
+    QUALIFY level > min(level) OVER (PARTITION BY column_name)
 ),
-held AS (SELECT * FROM texts UNPIVOT (level FOR column_name IN (COLUMNS(* EXCLUDE (ccn))))),
-levels AS (SELECT DISTINCT column_name, level FROM held QUALIFY level > min(level) OVER (PARTITION BY column_name)),
 dictionary AS (
     SELECT
         *,
-        list_position([
-            'state', 'ownership_type', 'chain_owner', 'in_hospital', 'sprinkler_status', 'resident_and_family_councils',
-            'city', 'county', 'zip'
-        ], column_name) AS place,
         (row_number() OVER (ORDER BY place, level) - 1)::INT AS feature_index,
         (count(*) OVER ())::INT AS vector_size
     FROM levels
 )
-SELECT ccn, column_name, level, feature_index, vector_size FROM held JOIN dictionary USING (column_name, level)
+SELECT ccn, column_name, level, feature_index, vector_size FROM {held_levels} JOIN dictionary USING (column_name, level)

@@ -23,7 +23,7 @@ SENSITIVE_TO_NO_DATA = (
     "impute_by_column_type", "one_hot_categories", "standard_scale", "iqr_filter", "out_of_fold_scaling",
     "rare_cutoff_sweep", "audit_rules", "domain_coverage", "parse_loss_report", "measure_outliers",
     "trim_outliers_until_stable", "stream_file_ingest", "stream_penalty_rollup", "sparse_feature_vectors",
-    "event_history_store", "trace_source_rows",
+    "event_history_store", "trace_source_rows", "event_history_corrections", "encode_later_facilities",
 )
 
 CASES = [(dataset, name) for dataset in ("sample", "odd") for name in STATED] + [

@@ -12,6 +12,7 @@ from featuretable.jobs import JOBS
 from featuretable.operators import correlate
 from featuretable.operators.encode import one_hot
 from featuretable.operators.sparse import level_dictionary, sparse_one_hot
+from featuretable.plans.preparation.levels import LevelStore
 from featuretable.runtime import materialize
 from tests.odd_tables import write_tables
 from tests.support import assert_rows, frame, physical_plan, query
@@ -32,6 +33,24 @@ def test_vectors_equal_the_wide_form_and_keep_their_meaning_for_later_rows(spark
     assert sparse_one_hot(later, ["id"], COLUMNS, dictionary).collect() == [(1, SparseVector(8, [1, 5], [1, 1]))]
 
 
+def test_a_stored_dictionary_grows_without_moving_an_index_or_a_baseline(spark, tmp_path):
+    levels, first = LevelStore(spark, tmp_path), frame(spark, TOWNS, [(1, "m", "x", None), (2, "n", "y", None)])
+    assert levels.dictionary().isEmpty()
+    trained = levels.learn("june", first, COLUMNS)
+    assert_rows(levels.dictionary().drop("added_by"), level_dictionary(first, COLUMNS).collect())
+
+    later = frame(spark, TOWNS, [(3, "a", "y", "p"), (4, "m", "z", "q"), (4, "m", "z", "q"), (5, None, None, None)])
+    extended = levels.learn("july", later, COLUMNS)
+    added = [("town", "a", 2, "july"), ("empty", "q", 3, "july"), ("a.b", "z", 4, "july")]
+    assert_rows(levels.dictionary(), [("town", "n", 0, "june"), ("a.b", "y", 1, "june"), *added])
+    assert_rows(spark.read.parquet(f"{extended}/levels"), [*added, ("empty", "p", None, "july")])
+    assert levels.learn("again", first.union(later), COLUMNS) == extended
+
+    for version, size, ones in ((trained, 2, [[1], [], []]), (extended, 5, [[1, 2], [3, 4], []])):
+        vectors = sparse_one_hot(later, ["id"], COLUMNS, levels.dictionary(version)).orderBy("id").collect()
+        assert [vector for _, vector in vectors] == [SparseVector(size, at, [1] * len(at)) for at in ones]
+
+
 def test_a_hundred_thousand_levels(spark, small_tasks):
     table = spark.range(150_000).selectExpr("id", "format_string('%06d', greatest(id - 49999, 0)) AS zip")
     dictionary = materialize(level_dictionary(table, ["zip"]))

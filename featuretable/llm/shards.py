@@ -44,7 +44,8 @@ def shard_bounds(rows: DataFrame, order: Column, size: Column, shard_bytes: int
     They come from a sample in which the hash of a row, weighted by its ``size``, decides whether it takes part. The
     sample is bounded: rather than there being more than ``MAX_SHARDS``, the shards grow.
     """
-    uniform = order["tie"] / 2.0**64 + 0.5
+    # Hashed again, or only the rows that sort first within a key would be drawn, and a hot key would not be split.
+    uniform = F.xxhash64(order["tie"]) / 2.0**64 + 0.5
     weighed = rows.select(order.alias("order"), (uniform / (size + ROW_OVERHEAD_BYTES)).alias("priority"))
     sample = weighed.where(F.col("priority") < _SAMPLES_PER_SHARD / shard_bytes).orderBy("priority")
     orders = sample.limit(MAX_SHARDS * _SAMPLES_PER_SHARD).toArrow()["order"].combine_chunks()

@@ -14,7 +14,7 @@ from featuretable.llm import cross_entropy, queries
 from featuretable.llm.arrays import offsets_of, pack_varints, unpack_varints
 from featuretable.llm.cross_entropy import SMOOTHING, UNIGRAM_SHARE, score_cross_entropy
 from tests.llm.support import ODD_DOCUMENTS, documents, normalized_words
-from tests.support import assert_rows
+from tests.support import assert_rows, frame
 
 
 def brute_force(rows, is_target, min_count=2):
@@ -103,6 +103,16 @@ def test_no_target_and_no_rows(spark):
     assert score_cross_entropy(documents(spark, []), F.lit(True)).isEmpty()
 
 
+def test_the_target_of_the_job_is_each_document_with_a_good_label_once(spark, tmp_path):
+    pick = random.Random(0)
+    rows = [(doc_id, " ".join(pick.choices("abcdef", k=30))) for doc_id in (1, 2, 3, 4, 5, 6, 6, None)] + [(7, None)]
+    labels = [(1, 1), (1, 1), (2, 0), (2, 1), (3, 0), (4, None), (6, 1), (7, 1), (8, 1), (None, 1)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    frame(spark, "doc_id long, quality int", labels).write.parquet(str(tmp_path / "labels.parquet"))
+    scores = queries.cross_entropy_scores(spark, str(tmp_path))
+    assert_rows(scores, brute_force(rows, lambda doc_id: doc_id in (1, 2, 6, 7)))
+
+
 def test_good_documents_score_lower_than_junk(spark, data_root):
     folder = str(data_root / "sf0.01")
     scored = queries.cross_entropy_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")

@@ -286,7 +286,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     class) and ``class_size``. Shingles ignore ASCII case and punctuation, and a pair at the threshold is linked. A text
     shorter than a shingle matches only texts with the same words, and one without words only its exact copies; null is
     the empty text. Texts are told apart by a 64-bit hash. Other columns are ignored. Signing a text takes about seven
-    times its size in memory, and verifying a pair about eight times the size of both.
+    times its size in memory, and verifying a pair several arrays of the shingles of both.
     """
     return _classify(docs, similarity).selectExpr(
         "key.doc_id", "coalesce(first.doc_id, key.doc_id) AS class_id", "coalesce(size, 1L) AS class_size"

@@ -27,6 +27,27 @@ _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**
 
 _PACKAGE = Path(__file__).parents[1]
 
+# Each worker cache, with its counts of hits and misses when memory was last released.
+_cache_uses: dict[Callable, tuple] = {}
+
+
+def worker_cache(build: Callable) -> Callable:
+    """Keep the last result of ``build`` from task to task, until the worker has done work that did not need it."""
+    cached = lru_cache(maxsize=1)(build)
+    _cache_uses[cached] = cached.cache_info()
+    return cached
+
+
+def release_memory() -> None:
+    """Hand unused caches and freed memory back. Workers are reused, and would keep the peak of every earlier stage."""
+    for cached, uses in _cache_uses.items():
+        if cached.cache_info() == uses:
+            cached.cache_clear()
+        _cache_uses[cached] = cached.cache_info()
+    # The system's pool is also the one that NumPy and the tokenizers allocate from.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
 
 @lru_cache(maxsize=1)
 def _ship_package(context: SparkContext) -> None:
@@ -56,15 +77,22 @@ def text_of(name: str) -> Column:
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` for a function that uses this package."""
+
+    def apply(batches: Batches) -> Batches:
+        yield from function(batches)
+        release_memory()
+
     _prepare(df.sparkSession)
-    return df.mapInArrow(function, schema)
+    return df.mapInArrow(apply, schema)
 
 
 def map_column(values: Column, function: Callable[[pa.Array], pa.Array], return_type: str) -> Column:
     """Apply a function from one Arrow array to another of the same length."""
 
     def apply(batch: pa.Array) -> pa.Array:
-        return function(batch)
+        result = function(batch)
+        release_memory()
+        return result
 
     _prepare(SparkSession.active())
     # The mark only keeps the optimizer from evaluating the function a second time for a filter on its result.

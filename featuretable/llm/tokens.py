@@ -6,7 +6,6 @@ same ids as encoding whole texts, many times faster.
 """
 
 import os
-from functools import lru_cache
 from itertools import batched, chain
 
 import numpy as np
@@ -16,6 +15,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from featuretable.llm.arrays import chunks, offsets_of, pack, ranges, unpack
+from featuretable.llm.tasks import worker_cache
 from featuretable.llm.words import byte_class, in_class, span_hashes
 from featuretable.sources.filesystem import read_text
 
@@ -124,7 +124,7 @@ class Encoder:
         return start
 
 
-@lru_cache(maxsize=1)
+@worker_cache
 def load_encoder(definition: str) -> Encoder:
     """The worker's encoder for a tokenizer file's content. It keeps the words it has seen from task to task."""
     # Spark already runs one task per core.

@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from featuretable.jobs import JOBS
+from featuretable.plans.gold.corrections import correct_from_files, refresh_correctable
 from featuretable.plans.gold.features import MissingRosterError
-from featuretable.plans.gold.refresh import publish_changes, refresh_from_files
+from featuretable.plans.gold.refresh import history_position, publish_changes, refresh_from_files, refresh_gold
 from featuretable.plans.gold.run import run_gold, run_in_place, warn_of_unused_directions
 from featuretable.plans.layouts import LAYOUTS
 from featuretable.plans.settings import RARE_CUTOFF, WINDOW_MONTHS, Settings
@@ -59,7 +60,15 @@ def _recover(spark: SparkSession, options: argparse.Namespace) -> str:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
     store, settings = VersionedFolder(spark, options.out_dir), _settings(spark, options)
     warn_of_unused_directions(spark, options.data_dir, settings)
-    refresh_from_files(store, options.delivery, options.data_dir, settings, options.reject_damaged, **_reading(options))
+    refresh = refresh_correctable if options.correctable or history_position(store) else refresh_gold
+    reading = _reading(options) | {"reject_damaged": options.reject_damaged}
+    refresh_from_files(store, options.delivery, options.data_dir, settings, refresh=refresh, **reading)
+    return store.current()
+
+
+def _correct(spark: SparkSession, options: argparse.Namespace) -> str:
+    store, settings = VersionedFolder(spark, options.out_dir), _settings(spark, options)
+    correct_from_files(store, options.correction, options.data_dir, settings, options.withdraw, **_reading(options))
     return store.current()
 
 
@@ -110,7 +119,12 @@ def _parser() -> argparse.ArgumentParser:
     recover.set_defaults(run=_recover)
     refresh = commands.add_parser("refresh", parents=[*gold, lenient], help="merge CSV extracts into stored Gold")
     refresh.add_argument("--delivery", required=True, help="unique name of the delivery; a repeat has no effect")
+    refresh.add_argument("--correctable", action="store_true", help="in a new store, keep the events for corrections")
     refresh.set_defaults(run=_refresh)
+    correct = commands.add_parser("correct", parents=gold, help="restate penalties and citations in stored Gold")
+    correct.add_argument("--correction", required=True, help="unique name of the correction; a repeat has no effect")
+    correct.add_argument("--withdraw", action="store_true", help="strike the listed events instead")
+    correct.set_defaults(run=_correct)
     compare = commands.add_parser("compare", parents=[target], help="list the cells that differ between stored Golds")
     compare.add_argument("versions", nargs=2, metavar="VERSION", help="the old and the new folder that refresh printed")
     compare.set_defaults(run=_compare)
@@ -129,6 +143,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if options.run is _refresh and options.as_of is None:
         parser.error("refresh needs --as-of, which must be the same for all deliveries")
+    if options.run is _correct and options.as_of is None:
+        parser.error("correct needs --as-of, the store's date or a later one")
     try:
         with reporting_damage():
             print(options.run(SparkSession.getActiveSession() or create_session(), options))

@@ -10,6 +10,7 @@ reading, so they rewrite no month, and it does not matter whether they arrive be
 
 from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from featuretable.plans.facility_key import with_ccn
 from featuretable.runtime import broadcast_if_small, materialize, materialize_table
 from featuretable.sources.csv_files import without_file_order
 from featuretable.sources.filesystem import join_path
-from featuretable.sources.segments import SegmentedTable
+from featuretable.sources.segments import Partitions, SegmentedTable
 from featuretable.sources.versions import VersionedFolder
 
 # For each extract, the kind of its events, how they are typed, and the column that dates them.
@@ -52,6 +53,15 @@ EVENT_COLUMNS = {
 }
 EVENT_KEY = ["kind", "row_no"]
 
+_EVENT_SCHEMA = ", ".join(map(" ".join, EVENT_COLUMNS.items()))
+
+
+class Position(NamedTuple):
+    """A state of a history, as the version numbers of its events and of its corrections. 0 is before the first."""
+
+    events: int = 0
+    corrections: int = 0
+
 
 def typed_events(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """Every row of whichever event extracts are given as ``EVENT_COLUMNS``, even if it has no key or no date."""
@@ -87,8 +97,7 @@ class EventHistory:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.store = VersionedFolder(spark, root)
-        schema = ", ".join(map(" ".join, EVENT_COLUMNS.items()))
-        self._events = SegmentedTable(self.store, schema, partition_by="event_month", name="events")
+        self._events = SegmentedTable(self.store, _EVENT_SCHEMA, partition_by="event_month", name="events")
         corrections = VersionedFolder(spark, join_path(self.store.root, "_corrections"))
         self._corrections = SegmentedTable(corrections, keys=EVENT_KEY)
 
@@ -114,13 +123,46 @@ class EventHistory:
 
     def events(self) -> DataFrame:
         """Every event as corrected, whatever its age."""
-        return self._corrected(self._events.scan())
+        return self.events_at(self.position(), lambda month: True)
 
     def window(self, as_of: date, months: int) -> DataFrame:
         """The events of the ``months`` 30-day months before ``as_of``, and those that are later or undated."""
-        recent = self._corrected(self._events.scan(partitions=recent_months(as_of, months)))
+        recent = self.events_at(self.position(), recent_months(as_of, months))
         return within_lookback(recent, "event_date", as_of, months)
 
+    def position(self) -> Position:
+        """The current state, which can still be read after further deliveries and corrections."""
+        return Position(self.store.current_number(), self._corrections.store.current_number())
+
+    def events_at(self, position: Position, months: Partitions) -> DataFrame:
+        """The uncorrected events of the wanted months, and all restated ones, as a correction may change a month."""
+        delivered = self._no_events()
+        if position.events:
+            delivered = self._events.scan(self.store.folder(position.events), months)
+        if not position.corrections:
+            return delivered
+        corrections = self._corrections_at(position)
+        untouched = delivered.join(broadcast_if_small(corrections.select(EVENT_KEY)), EVENT_KEY, "anti")
+        return union_all([untouched, corrections.where("NOT withdrawn").drop("withdrawn")])
+
+    def corrected_months(self, old: Position, new: Position, months: Partitions) -> DataFrame:
+        """Each ``kind`` and ``event_month`` that loses or gains an event by the corrections between two positions.
+
+        Of the delivered events, only the keys are read, and only in the wanted months.
+        """
+        made = materialize(self._corrections_at(new).subtract(self._corrections_at(old)))
+        replaced = self.events_at(old, months).join(broadcast_if_small(made.select(EVENT_KEY)), EVENT_KEY, "semi")
+        return union_all([replaced, made.where("NOT withdrawn")]).select("kind", "event_month").distinct()
+
+    def uncorrected(self, extracts: Mapping[str, DataFrame], position: Position) -> dict[str, DataFrame]:
+        """The extracts without the events that corrections up to a position have restated or withdrawn in advance."""
+        kept = dict(extracts)
+        for name, (kind, _, _) in EVENT_EXTRACTS.items():
+            if position.corrections and name in kept and "row_no" in without_file_order(kept[name]).columns:
+                corrected = self._corrections_at(position).where(F.col("kind") == kind).select("row_no")
+                kept[name] = kept[name].join(broadcast_if_small(corrected), "row_no", "anti")
+        return kept
+
     def _correct(self, correction: str, rows: DataFrame) -> None:
         if self.has_correction(correction):
             return
@@ -129,13 +171,15 @@ class EventHistory:
             raise ValueError(f"Each row of the correction {correction} needs a row_no and one of the kinds {kinds}.")
         self._corrections.add(rows, correction)
 
-    def _corrected(self, delivered: DataFrame) -> DataFrame:
-        """All corrections apply to any part of the history, since one may move an event into another month."""
-        if not self._corrections.segments():
-            return delivered
-        corrections = self._corrections.read()
-        untouched = delivered.join(broadcast_if_small(corrections.select(EVENT_KEY)), EVENT_KEY, "anti")
-        return union_all([untouched, corrections.where("NOT withdrawn").drop("withdrawn")])
+    def _no_events(self) -> DataFrame:
+        return self.store.spark.read.schema(_EVENT_SCHEMA).parquet()
+
+    def _corrections_at(self, position: Position) -> DataFrame:
+        """The newest correction of each event, with all ``EVENT_COLUMNS`` even if there are only withdrawals."""
+        none = self._no_events().withColumn("withdrawn", F.lit(False))
+        if not position.corrections:
+            return none
+        return union_all([none, self._corrections.read(self._corrections.store.folder(position.corrections))])
 
 
 def monthly_timeline(events: DataFrame) -> DataFrame:
@@ -147,3 +191,11 @@ def monthly_timeline(events: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == "citation").alias("citation_count"),
         F.zeroifnull(F.sum("severity_weight")).alias("severity_weight_sum"),
     )
+
+
+def withdraw_resent(history: EventHistory, extracts: Mapping[str, DataFrame]) -> None:
+    """Withdraw the :func:`resent_events` that are still standing, unless nothing was delivered since the last time."""
+    correction = f"resent_up_to_version_{history.store.current_number()}"
+    if not history.has_correction(correction):
+        resent = broadcast_if_small(resent_events(extracts))
+        history.withdraw(correction, history.events().join(resent, EVENT_KEY, "semi"))

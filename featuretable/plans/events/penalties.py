@@ -14,6 +14,7 @@ from featuretable.plans.facility_key import keyed
 
 DENIAL_FLAG = "had_any_payment_denial"
 PENALTY_TOTALS = {"penalty_events_36mo": F.sum, "total_fines_usd_36mo": sum_or_zero, DENIAL_FLAG: F.max}
+PENALTY_SHARES = ("1L AS penalty_events_36mo", "fine_amount AS total_fines_usd_36mo", f"is_denial AS {DENIAL_FLAG}")
 
 
 def typed_penalties(extract: DataFrame) -> DataFrame:
@@ -24,9 +25,7 @@ def typed_penalties(extract: DataFrame) -> DataFrame:
 
 def penalty_shares(extract: DataFrame) -> DataFrame:
     """Every typed penalty with what it adds to each of ``PENALTY_TOTALS``."""
-    return typed_penalties(extract).selectExpr(
-        "*", "1L AS penalty_events_36mo", "fine_amount AS total_fines_usd_36mo", f"is_denial AS {DENIAL_FLAG}"
-    )
+    return typed_penalties(extract).selectExpr("*", *PENALTY_SHARES)
 
 
 def penalty_totals(extract: DataFrame, as_of: date, window_months: int, by_day: bool = False) -> DataFrame:

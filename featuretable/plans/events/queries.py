@@ -15,7 +15,7 @@ from featuretable.plans.events.citations import (
     weighted_citations,
     with_severity_rate,
 )
-from featuretable.plans.events.history import EVENT_EXTRACTS, EVENT_KEY, EventHistory, monthly_timeline, resent_events
+from featuretable.plans.events.history import EVENT_EXTRACTS, EventHistory, monthly_timeline, withdraw_resent
 from featuretable.plans.events.incentives import first_multipliers
 from featuretable.plans.events.penalties import penalty_totals, typed_penalties
 from featuretable.plans.events.scenarios import features_by_snapshot, features_by_window
@@ -24,7 +24,7 @@ from featuretable.plans.facility_key import with_ccn
 from featuretable.plans.roster.cleaning import BEDS, attach_state
 from featuretable.plans.roster.queries import load_facilities
 from featuretable.plans.settings import RELEASE_DATE, WINDOW_MONTHS
-from featuretable.runtime import broadcast_if_small, materialize
+from featuretable.runtime import materialize
 from featuretable.sources.deliveries import pending_deliveries
 from featuretable.sources.sinks import publish
 from featuretable.sources.tables import TableFolder
@@ -155,8 +155,5 @@ def event_history_corrections(
     """
     tables = TableFolder(spark, data_dir)
     history = _current_history(tables, output_dir)
-    correction = f"resent_up_to_version_{history.store.current_number()}"
-    if not history.has_correction(correction):
-        resent = resent_events(tables.extracts(EVENT_EXTRACTS))
-        history.withdraw(correction, history.events().join(broadcast_if_small(resent), EVENT_KEY, "semi"))
+    withdraw_resent(history, tables.extracts(EVENT_EXTRACTS))
     return monthly_timeline(history.window(as_of, window_months))

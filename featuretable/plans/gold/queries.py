@@ -1,11 +1,13 @@
 """Jobs that build Gold from the Parquet tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from featuretable.plans.events.history import EVENT_EXTRACTS, withdraw_resent
+from featuretable.plans.gold.corrections import apply_corrections, history_of, refresh_correctable
 from featuretable.plans.gold.features import BENCHMARKS, assemble_extracts, build_gold
 from featuretable.plans.gold.frozen import apply_preparation, store_preparation
 from featuretable.plans.gold.refresh import advance_gold, publish_changes, refresh_gold
@@ -64,11 +66,12 @@ def _refresh(
     settings: Settings,
     delivery_dates: Sequence[date] = (),
     received_before: date | None = None,
+    refresh: Callable[..., None] = refresh_gold,
 ) -> None:
     delivered = [name for name in GOLD_EXTRACTS if name != BENCHMARKS]
     for delivery, extracts in pending_deliveries(store, tables, delivered, delivery_dates):
         known = {name: rows.where(received_between(None, received_before)) for name, rows in extracts.items()}
-        refresh_gold(store, delivery, known | tables.extracts([BENCHMARKS]), settings)
+        refresh(store, delivery, known | tables.extracts([BENCHMARKS]), settings)
 
 
 def gold_table_refresh(
@@ -103,6 +106,22 @@ def gold_table_advance_as_of(
     return store.read(GOLD)
 
 
+def gold_table_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = RELEASE_DATE
+) -> DataFrame:
+    """Keep a stored Gold table in which a penalty or citation that was sent twice counts once, and return it.
+
+    New parts are taken in as delivered. The resent rows are then withdrawn, and only their months are summed again.
+    """
+    tables, store = TableFolder(spark, data_dir), VersionedFolder(spark, output_dir)
+    settings = load_settings(tables, as_of)
+    _refresh(store, tables, settings, refresh=refresh_correctable)
+    withdraw_resent(history_of(store), tables.extracts(EVENT_EXTRACTS))
+    apply_corrections(store, settings)
+    advance_gold(store, settings)
+    return store.read(GOLD)
+
+
 def gold_changes(
     spark: SparkSession,
     data_dir: str,

@@ -6,7 +6,8 @@ new row can move a median or a frequency for every facility. An advance of the a
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from pyspark.sql.types import StructType
 from featuretable.operators.changes import cell_changes
 from featuretable.operators.combine import fingerprint, listing
 from featuretable.operators.schema import columns_of_type
+from featuretable.plans.events.history import EVENT_EXTRACTS, Position
 from featuretable.plans.gold.features import BENCHMARKS, assemble, complete, domain_features, require_roster
 from featuretable.plans.gold.run import GOLD, REJECTED, Rejections, find_damaged_extracts, read_extracts, rejection_list
-from featuretable.plans.gold.state import DOMAINS, SCORES, GoldState
+from featuretable.plans.gold.state import DOMAINS, SCORES, GoldState, Months
 from featuretable.plans.gold.summaries import Tables, summarize
 from featuretable.plans.measures.panel import MEASURE_SOURCES
 from featuretable.plans.settings import Settings
@@ -33,6 +35,15 @@ _BASIS_FILE = "summary_settings.json"
 _SCORE_INPUTS = {"provider_info", BENCHMARKS, *MEASURE_SOURCES}
 
 
+@dataclass(frozen=True)
+class Revision:
+    """The position in its event history that a version of Gold reaches, and the months it sums anew to get there."""
+
+    position: Position
+    months: Months = field(default_factory=dict)
+    totals: Tables = field(default_factory=dict)
+
+
 def _basis(spark: SparkSession, settings: Settings) -> dict:
     """The settings that are built into stored summaries and scores."""
     negated = settings.lower_is_better
@@ -49,10 +60,24 @@ def _stored_basis(store: VersionedFolder) -> dict:
     return json.loads(read_text(store.spark, join_path(version, _BASIS_FILE))) if version else {}
 
 
-def _check_basis(stored: Mapping, wanted: Mapping, root: str) -> None:
-    if wanted["as_of"] < stored["as_of"]:
+def history_position(store: VersionedFolder) -> Position | None:
+    """How much of its event history the stored Gold table reflects, or None if it keeps no history."""
+    position = _stored_basis(store).get("history")
+    return Position(*position) if position else None
+
+
+def check_refresh(store: VersionedFolder, extracts: Tables, settings: Settings) -> None:
+    """Fail before anything is written if the store cannot take in these extracts under these settings."""
+    if stored := _stored_basis(store):
+        _check_basis(stored, settings, store.root)
+    else:
+        require_roster(extracts)
+
+
+def _check_basis(stored: Mapping, settings: Settings, root: str) -> None:
+    if str(settings.as_of) < stored["as_of"]:
         raise ValueError(f"{root} is as of {stored['as_of']} and cannot go back; use a new folder.")
-    if any(stored[setting] != wanted[setting] for setting in ("window_months", "states")):
+    if stored["window_months"] != settings.window_months or stored["states"] != sorted(settings.states):
         raise ValueError(f"{root} was built with another window or state list; use a new folder.")
 
 
@@ -69,7 +94,12 @@ def _quality_scores(state: GoldState, settings: Settings) -> DataFrame | None:
 
 
 def refresh_gold(
-    store: VersionedFolder, delivery: str, extracts: Tables, settings: Settings, rejected: Rejections | None = None
+    store: VersionedFolder,
+    delivery: str,
+    extracts: Tables,
+    settings: Settings,
+    rejected: Rejections | None = None,
+    revision: Revision | None = None,
 ) -> None:
     """Take a delivery of new rows into the store's table ``gold``, unless one of that name was taken in before.
 
@@ -79,16 +109,19 @@ def refresh_gold(
 
     The files that were ``rejected`` from the extracts are listed beside Gold. If any of them holds benchmarks, the
     stored benchmarks stay, since the rest would replace them with an incomplete set.
+
+    A store that keeps an event history takes events only with a ``revision``, so that the two cannot drift apart.
     """
     if store.includes(delivery):
         return
     if rejected and rejected.get(BENCHMARKS):
         extracts = {name: extract for name, extract in extracts.items() if name != BENCHMARKS}
+    check_refresh(store, extracts, settings)
     basis, earlier_basis = _basis(store.spark, settings), _stored_basis(store)
-    if earlier_basis:
-        _check_basis(earlier_basis, basis, store.root)
-    else:
-        require_roster(extracts)
+    basis["history"] = revision.position if revision else earlier_basis.get("history")
+    if basis["history"] and not revision and EVENT_EXTRACTS.keys() & extracts.keys():
+        raise ValueError(f"{store.root} keeps an event history, so it must be refreshed as a correctable store.")
+    months, totals = (revision.months, revision.totals) if revision else ({}, {})
     scores_are_stale = _SCORE_INPUTS & extracts.keys() or basis["directions"] != earlier_basis.get("directions")
 
     number = store.current_number()
@@ -96,7 +129,7 @@ def refresh_gold(
     with store.publish(delivery) as version:
         write_text(store.spark, join_path(version, _BASIS_FILE), json.dumps(basis))
         state = GoldState(store, version, settings)
-        state.take_in(summarize(ordered, settings, by_day=True), extracts.get(BENCHMARKS))
+        state.take_in(summarize(ordered, settings, by_day=True) | totals, extracts.get(BENCHMARKS), months)
         state.put(SCORES, _quality_scores(state, settings) if scores_are_stale else None)
         summaries = state.read([SCORES if domain == "measures" else domain for domain in DOMAINS])
         gold = complete(assemble(domain_features(summaries, None, settings)), settings)
@@ -106,9 +139,15 @@ def refresh_gold(
 
 
 def refresh_from_files(
-    store: VersionedFolder, delivery: str, input_dir: str, settings: Settings, reject_damaged: bool = False, **reading
+    store: VersionedFolder,
+    delivery: str,
+    input_dir: str,
+    settings: Settings,
+    reject_damaged: bool = False,
+    refresh: Callable[..., None] = refresh_gold,
+    **reading,
 ) -> None:
-    """:func:`refresh_gold` with the CSV extracts in ``input_dir``. Keyword arguments go to :func:`read_extracts`.
+    """``refresh`` a store with the CSV extracts in ``input_dir``. Keyword arguments go to :func:`read_extracts`.
 
     A damaged file stops the refresh with a ``DamagedFileError``. With ``reject_damaged`` it is left out whole instead,
     and listed in the new version's ``rejected_files``. Once resent, such files are a further delivery of their own.
@@ -119,7 +158,7 @@ def refresh_from_files(
     rejected = find_damaged_extracts(store.spark, input_dir, *files) if reject_damaged else None
     with reporting_damage():
         extracts = read_extracts(store.spark, input_dir, rejected=rejected, **reading)
-        refresh_gold(store, delivery, extracts, settings, rejected)
+        refresh(store, delivery, extracts, settings, rejected)
 
 
 def advance_gold(store: VersionedFolder, settings: Settings) -> None:

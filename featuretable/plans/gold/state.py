@@ -5,7 +5,7 @@ rest. Penalties and citations are summed by day and filed by month. Days leave t
 have left it are no longer opened.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -26,6 +26,9 @@ from featuretable.sources.versions import VersionedFolder
 
 SCORES = "scores"
 
+# Some months of each event domain.
+Months = Mapping[str, Collection[str]]
+
 _MONTH = "event_month"
 _EVENT_TOTALS = {"penalties": PENALTY_TOTALS, "citations": SEVERITY_TOTALS}
 
@@ -48,14 +51,18 @@ class GoldState:
         self.store, self.version = store, version
         self._window = (settings.as_of, settings.window_months)
 
-    def take_in(self, summaries: Tables, benchmarks: DataFrame | None) -> None:
-        """Carry over the current state, with a delivery's summaries by day added and its benchmarks put in place."""
+    def take_in(self, summaries: Tables, benchmarks: DataFrame | None, overwritten: Months) -> None:
+        """Carry over the current state, with a delivery's summaries by day added and its benchmarks put in place.
+
+        In the ``overwritten`` months of a domain, the summaries replace the stored ones instead.
+        """
+        live = recent_months(*self._window)
 
         def stage(domain: str) -> None:
             rows = summaries.get(domain)
             if rows is not None and domain in _EVENT_TOTALS:
                 rows = rows.withColumn(_MONTH, month_of(EVENT_DAY))
-            self._table(domain).stage(self.version, rows, live=recent_months(*self._window))
+            self._table(domain).stage(self.version, rows, live=live, overwritten=overwritten.get(domain, ()))
 
         map_concurrently(self.store.spark, stage, DOMAINS)
         self.put(BENCHMARKS, benchmarks)

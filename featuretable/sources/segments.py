@@ -9,7 +9,7 @@ Nothing is ever removed here. :func:`expirable_versions` tells the storage's own
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -46,6 +46,10 @@ class Segment(NamedTuple):
     schema: dict
     partitions: list[str]
 
+    def keeping(self, wanted: Partitions) -> "Segment":
+        """The same files, of which only the wanted partitions still count."""
+        return self._replace(partitions=list(filter(wanted, self.partitions)))
+
 
 def segments_to_compact(sizes: Sequence[int]) -> int:
     """How many of the newest segments to merge into one, given the sizes of all, oldest first."""
@@ -120,18 +124,27 @@ class SegmentedTable:
         with self.store.publish(delivery) as version:
             self.stage(version, rows)
 
-    def stage(self, version: str, rows: DataFrame | None, replace: bool = False, live: Partitions = _every) -> None:
+    def stage(
+        self,
+        version: str,
+        rows: DataFrame | None,
+        replace: bool = False,
+        live: Partitions = _every,
+        overwritten: Collection[str] = (),
+    ) -> None:
         """Put the table into a version that is being published, with any further ``rows``, or if ``replace`` only them.
 
         Partitions that are not ``live`` leave the table. That rewrites nothing, as they are only struck from the index.
+        Those that are ``overwritten`` lose their earlier rows in the same way, and keep only the new ones.
         """
-        segments = [] if replace and rows is not None else self.segments()
+        earlier = [] if replace and rows is not None else self.segments()
+        segments = [segment.keeping(lambda partition: partition not in overwritten) for segment in earlier]
         if rows is not None:
             added = self._write(rows, version, self.name)
             # A segment without rows is worth keeping only for columns that no other has.
             if added.rows or added.schema not in (segment.schema for segment in segments):
                 segments.append(added)
-        segments = [segment._replace(partitions=list(filter(live, segment.partitions))) for segment in segments]
+        segments = [segment.keeping(live) for segment in segments]
         if count := segments_to_compact([segment.rows for segment in segments]):
             merged = self._merge(self._open(segments[-count:]))
             segments[-count:] = [self._write(merged, version, f"{self.name}_compacted")]

@@ -34,15 +34,19 @@ from featuretable.plans.measures.scores import (
     peer_zscores,
     typed_benchmarks,
 )
-from featuretable.plans.measures.store import latest_store, merge_delivery, summarize_delivery
+from featuretable.plans.measures.store import latest_store, log_changes, merge_delivery, summarize_delivery
 from featuretable.plans.roster.cleaning import attach_state
 from featuretable.plans.roster.queries import load_facilities
 from featuretable.plans.settings import RELEASE_DATE
 from featuretable.runtime import materialize, materialize_table
 from featuretable.sources.deliveries import pending_deliveries
+from featuretable.sources.segments import SegmentedTable
 from featuretable.sources.sinks import publish
 from featuretable.sources.tables import TableFolder
 
+# The days on which the release's later deliveries of measures begin.
+DELIVERY_DATES = (date(2025, 1, 1), date(2025, 7, 1))
+
 
 def load_measure_rows(tables: TableFolder) -> DataFrame:
     """The rows of both measure extracts."""
@@ -79,20 +83,34 @@ def last_listed_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     return last_listed_rows(load_measure_rows(TableFolder(spark, data_dir)))
 
 
+def _current_latest(tables: TableFolder, output_dir: str | None, delivery_dates: Sequence[date]) -> SegmentedTable:
+    latest = latest_store(tables.spark, output_dir)
+    for delivery, extracts in pending_deliveries(latest.store, tables, MEASURE_SOURCES, delivery_dates):
+        merge_delivery(latest, delivery, summarize_delivery(measure_rows(extracts)))
+    return latest
+
+
 def latest_measures_upsert(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    delivery_dates: Sequence[date] = (date(2025, 1, 1), date(2025, 7, 1)),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_dates: Sequence[date] = DELIVERY_DATES
 ) -> DataFrame:
     """Merge the parts that landed since the last call into a stored table of latest values, and return it signed.
 
     The new rows are merged period by period, cut at the delivery dates.
     """
-    tables, latest = TableFolder(spark, data_dir), latest_store(spark, output_dir)
-    for delivery, extracts in pending_deliveries(latest.store, tables, MEASURE_SOURCES, delivery_dates):
-        merge_delivery(latest, delivery, summarize_delivery(measure_rows(extracts)))
-    return signed(latest.read(), tables.measures("lower_is_better"))
+    tables = TableFolder(spark, data_dir)
+    return signed(_current_latest(tables, output_dir, delivery_dates).read(), tables.measures("lower_is_better"))
+
+
+def latest_measure_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delivery_dates: Sequence[date] = DELIVERY_DATES
+) -> DataFrame:
+    """Log which signed latest values each delivery added, advanced or restated, so that a copy can follow the table.
+
+    It merges new parts as :func:`latest_measures_upsert` does, and the two jobs can share one ``output_dir``.
+    """
+    tables = TableFolder(spark, data_dir)
+    changes = log_changes(_current_latest(tables, output_dir, delivery_dates))
+    return signed(changes, tables.measures("lower_is_better"), ["old_value", "new_value"])
 
 
 def measure_zscores_peer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 from featuretable.operators.dedupe import keep_last
 from featuretable.plans.measures.panel import LATEST_ORDER, SERIES, latest_rows
+from featuretable.sources.filesystem import join_path
 from featuretable.sources.segments import SegmentedTable
 from featuretable.sources.versions import VersionedFolder
 
 LATEST_SCHEMA = (
     "ccn string, measure_id string, value double, period_end timestamp_ntz, source string, row_no long, rows_seen long"
 )
+CHANGES_SCHEMA = (
+    "delivery int, ccn string, measure_id string, change string, old_value double, new_value double, "
+    "old_period_end timestamp_ntz, new_period_end timestamp_ntz, source string, row_no long"
+)
 
 
 def _later_rows(summaries: DataFrame) -> DataFrame:
@@ -37,3 +42,26 @@ def merge_delivery(store: SegmentedTable, delivery: str, summary: DataFrame) ->
     summary is written, and earlier deliveries are not read again.
     """
     store.add(summary, delivery)
+
+
+def _describe_changes(changes: DataFrame, delivery: int) -> DataFrame:
+    kind = "CASE WHEN old IS NULL THEN 'new' WHEN old.period_end <=> new.period_end THEN 'restated' ELSE 'newer' END"
+    noticeable = changes.where("old IS NULL OR NOT (old.value <=> new.value AND old.period_end <=> new.period_end)")
+    sides = (f"{side}.{name} AS {side}_{name}" for name in ("value", "period_end") for side in ("old", "new"))
+    return noticeable.selectExpr(
+        f"{delivery} AS delivery", *SERIES, f"{kind} AS change", *sides, "new.source", "new.row_no"
+    )
+
+
+def log_changes(latest: SegmentedTable) -> DataFrame:
+    """Bring the stored log of what each ``delivery``, counted from 1, did to the latest values up to date, and read it.
+
+    A ``change`` is ``new`` for a key's first value of a measure, ``newer`` for a later period, and ``restated`` for
+    another value of the same period. Late and resent rows change nothing. Each delivery is logged exactly once, from
+    its version and the one before, so call this before those expire.
+    """
+    spark, versions = latest.store.spark, [None, *latest.store.versions()]
+    log = SegmentedTable(VersionedFolder(spark, join_path(latest.store.root, "_changes")), CHANGES_SCHEMA)
+    for delivery in range(len(log.store.versions()) + 1, len(versions)):
+        log.add(_describe_changes(latest.changes(versions[delivery - 1], versions[delivery]), delivery))
+    return log.read()

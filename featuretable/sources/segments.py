@@ -117,6 +117,26 @@ class SegmentedTable:
         listed = broadcast_if_small(wanted.distinct())
         return self._merge([rows.join(listed, wanted.columns, "semi") for rows in self._open(self.segments())])
 
+    def changes(self, old: str | None, new: str) -> DataFrame:
+        """Each key whose row differs between two version folders, with its other columns as ``old`` and ``new``.
+
+        A struct is null where its version lacks the key, as it is for all keys without ``old``. Only keys of segments
+        that the versions do not share can differ, so only their rows are shuffled.
+        """
+        before, after, key = self.segments(old) if old else [], self.segments(new), F.struct(*self.keys)
+        unshared = [segment for segment in (*before, *after) if (segment in before) != (segment in after)]
+        touched = broadcast_if_small(union_all(self._open(unshared)).select(key.alias("_key"))) if before else None
+
+        def touched_rows(segments: Sequence[Segment], side: str) -> DataFrame:
+            tables = self._open(segments)
+            if touched is not None:
+                tables = [table.join(touched, key == F.col("_key"), "semi") for table in tables]
+            rows = self._merge(tables)
+            return rows.select(key.alias("_key"), F.struct(*rows.drop(*self.keys).columns).alias(side))
+
+        both = touched_rows(before, "old").join(touched_rows(after, "new"), "_key", "full")
+        return both.where("NOT old <=> new").select("_key.*", "old", "new")
+
     def add(self, rows: DataFrame, delivery: str | None = None) -> None:
         """Publish a version with further rows. A ``delivery`` that was added before has no effect."""
         if delivery and self.store.includes(delivery):

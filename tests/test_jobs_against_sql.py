@@ -24,7 +24,7 @@ SENSITIVE_TO_NO_DATA = (
     "rare_cutoff_sweep", "audit_rules", "domain_coverage", "parse_loss_report", "measure_outliers",
     "trim_outliers_until_stable", "stream_file_ingest", "stream_penalty_rollup", "sparse_feature_vectors",
     "event_history_store", "trace_source_rows", "event_history_corrections", "encode_later_facilities",
-    "gold_table_corrections",
+    "gold_table_corrections", "latest_measure_changes",
 )
 
 CASES = [(dataset, name) for dataset in ("sample", "odd") for name in STATED] + [

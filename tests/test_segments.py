@@ -1,6 +1,7 @@
 """Segmented tables equal a plain dictionary of their rows, at a cost that follows what is added."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 
 from featuretable.cli import main
 from featuretable.operators.combine import union_all
-from featuretable.plans.measures.store import latest_store, merge_delivery
+from featuretable.plans.measures.store import LATEST_SCHEMA, latest_store, log_changes, merge_delivery
 from featuretable.sources import deliveries, segments
 from featuretable.sources.segments import MAX_SEGMENTS, SegmentedTable, expirable_versions, segments_to_compact
 from featuretable.sources.tables import TableFolder
@@ -99,3 +100,34 @@ def test_a_backlog_lands_in_bounded_steps_and_the_ledger_only_grows(spark, tmp_p
     assert_rows(union_all(taken).select("row_no"), zip(range(4)))
     ledger = VersionedFolder(spark, tmp_path / "store" / "_landings")
     assert [rows_written(version) for version in ledger.versions()] == [2, 1, 1]
+
+
+def test_changes_between_any_versions_equal_those_between_dictionaries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_SEGMENTS", 2)
+    table, pick, states = SegmentedTable(VersionedFolder(spark, tmp_path), SCHEMA, ["id"]), random.Random(1), [{}]
+    for _ in range(3):
+        added = {key: pick.choice(["a", "b", None]) for key in [None, *pick.sample(range(20), 10)]}
+        table.add(frame(spark, SCHEMA, added.items()))
+        states.append(states[-1] | {key: (note,) for key, note in added.items()})
+    versions = [None, *table.store.versions()]
+    for old, new in [(0, 1), (1, 2), (2, 3), (3, 1), (3, 3)]:
+        rows = ((key, states[old].get(key), states[new].get(key)) for key in states[-1])
+        assert_rows(table.changes(versions[old], versions[new]), [row for row in rows if row[1] != row[2]])
+
+
+def test_the_log_has_each_noticeable_change_once_whenever_it_is_updated(spark, tmp_path):
+    june, july, table = datetime(2025, 6, 30), datetime(2025, 7, 31), latest_store(spark, tmp_path)
+
+    def deliver(number, **values):
+        rows = [(ccn, "FALLS", value, period, "mds", number, 1) for ccn, (value, period) in values.items()]
+        merge_delivery(table, str(number), frame(spark, LATEST_SCHEMA, rows))
+
+    assert log_changes(table).isEmpty()
+    deliver(1, late=(1.0, july), resent=(1.0, june), mended=(1.0, june))
+    log_changes(table)
+    deliver(2, late=(2.0, june), resent=(1.0, june), mended=(None, june))
+    deliver(3, resent=(1.0, july))
+    first = [(1, ccn, "new", None, 1.0) for ccn in ("late", "resent", "mended")]
+    for _ in range(2):
+        logged = log_changes(table).select("delivery", "ccn", "change", "old_value", "new_value")
+        assert_rows(logged, [*first, (2, "mended", "restated", 1.0, None), (3, "resent", "newer", 1.0, 1.0)])

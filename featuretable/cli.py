@@ -43,12 +43,12 @@ def _reading(options: argparse.Namespace) -> dict:
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> str:
-    reading = _reading(options) | {"reject_damaged": options.reject_damaged}
+    reading = _reading(options) | {"reject_damaged": options.reject_damaged, "quarantine": options.quarantine}
     return run_gold(spark, options.data_dir, options.out_dir, _settings(spark, options), **reading).folder
 
 
 def _build_in_place(spark: SparkSession, options: argparse.Namespace) -> str:
-    reading = _reading(options) | {"reject_damaged": options.reject_damaged}
+    reading = _reading(options) | {"reject_damaged": options.reject_damaged, "quarantine": options.quarantine}
     return run_in_place(spark, options.data_dir, _settings(spark, options), **reading).folder
 
 
@@ -102,18 +102,20 @@ def _gold_options() -> argparse.ArgumentParser:
 
 
 def _parser() -> argparse.ArgumentParser:
-    source, target, directed, lenient = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, target, directed, lenient, sparing = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--data-dir", required=True, help="folder that holds the input")
     source.add_argument("--as-of", type=date.fromisoformat, help="day that windows and recency are measured from")
     target.add_argument("--out-dir", required=True, help="folder to publish into")
     directed.add_argument("--measure-direction-config", help="YAML file that lists measures under lower_is_better")
     lenient.add_argument("--reject-damaged", action="store_true", help="list damaged files and go on without them")
+    sparing.add_argument("--quarantine", action="store_true", help="set long records aside, and keep their files")
     common, gold = [source, target], [source, _gold_options(), target, directed]
 
     parser = argparse.ArgumentParser(prog="featuretable", description=__doc__)
     commands = parser.add_subparsers(required=True)
-    commands.add_parser("build", parents=[*gold, lenient], help="build Gold from CSV extracts").set_defaults(run=_build)
-    in_place = commands.add_parser("in-place", parents=[*gold[:2], lenient], help="build Gold inside a folder as it is")
+    build = commands.add_parser("build", parents=[*gold, lenient, sparing], help="build Gold from CSV extracts")
+    build.set_defaults(run=_build)
+    in_place = commands.add_parser("in-place", parents=[*gold[:2], lenient, sparing], help="build Gold inside a folder")
     in_place.set_defaults(run=_build_in_place, measure_direction_config=None)
     recover = commands.add_parser("recover", parents=[target], help="finish a build that stopped while committing")
     recover.set_defaults(run=_recover)

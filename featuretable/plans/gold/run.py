@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featuretable.operators.combine import listing, union_all
+from featuretable.operators.combine import listing, stack_sources, union_all
 from featuretable.operators.schema import conform
 from featuretable.plans.events.surveys import survey_totals
 from featuretable.plans.gold.features import BENCHMARKS, assemble, complete, domain_features, require_roster
@@ -18,10 +18,11 @@ from featuretable.plans.layouts import LAYOUTS
 from featuretable.plans.measures.panel import MEASURE_SOURCES, latest_typed_rows, measure_rows, signed, typed_measures
 from featuretable.plans.settings import Settings
 from featuretable.runtime import job_pool, map_concurrently, materialize, materialize_table
-from featuretable.sources.csv_damage import DamagedFile, reporting_damage
+from featuretable.sources.csv_damage import DamagedFile, find_unclosed_quotes, reporting_damage
 from featuretable.sources.csv_files import (
     align_row_orders,
     find_damaged_files,
+    long_records,
     read_csv,
     read_csv_text,
     without_file_order,
@@ -32,6 +33,7 @@ from featuretable.sources.filesystem import exists, join_path, write_text
 from featuretable.sources.outputs import OutputFolder
 
 GOLD, MANIFEST, REPORT, REJECTED = "gold", "manifest", "report.txt", "rejected_files"
+QUARANTINED = "quarantined_records"
 
 # What a folder of extracts may hold besides them.
 DIRECTION_FILE, OUTPUT_FOLDER = "measure_direction.yaml", "outputs"
@@ -97,7 +99,8 @@ def rejection_list(spark: SparkSession, rejected: Rejections) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1)
 
 
-def _report(roster: DataFrame, gold: DataFrame, settings: Settings, rejected: Rejections) -> str:
+def _report(roster: DataFrame, tables: Tables, settings: Settings, rejected: Rejections) -> str:
+    gold = tables[GOLD]
     lines = [
         "Gold feature table run",
         f"As of {settings.as_of}, window {settings.window_months} months, rare-level cutoff {settings.rare_cutoff}",
@@ -106,11 +109,13 @@ def _report(roster: DataFrame, gold: DataFrame, settings: Settings, rejected: Re
         f"Gold columns: {len(gold.columns)}",
         f"Rejected files: {sum(map(len, rejected.values()))}",
     ]
+    if QUARANTINED in tables:
+        lines.append(f"Quarantined records: {tables[QUARANTINED].count()}")
     return "\n".join(lines) + "\n"
 
 
 def _write_output(name: str, table: DataFrame, folder: str) -> bool:
-    if name not in (GOLD, MANIFEST, REJECTED) and table.isEmpty():
+    if name not in (GOLD, MANIFEST, REJECTED, QUARANTINED) and table.isEmpty():
         return False
     write_csv(table, join_path(folder, name))
     return True
@@ -166,7 +171,7 @@ def publish_gold(
 
         gold = materialize(complete(assemble(features), settings))
         start_writing({GOLD: gold, MANIFEST: manifest(gold)})
-        write_text(spark, join_path(folder, REPORT), _report(features["roster"], gold, settings, rejected or {}))
+        write_text(spark, join_path(folder, REPORT), _report(features["roster"], tables, settings, rejected or {}))
         written = frozenset(name for name, write in writes.items() if write.result())
     return GoldRun(target.root, tables, written)
 
@@ -178,11 +183,32 @@ def _extract_paths(spark: SparkSession, input_dir: str, file_names: Mapping[str,
 
 
 def find_damaged_extracts(
-    spark: SparkSession, input_dir: str, file_names: Mapping[str, str] | None = None, single_line: Collection[str] = ()
+    spark: SparkSession,
+    input_dir: str,
+    file_names: Mapping[str, str] | None = None,
+    single_line: Collection[str] = (),
+    quotes_only: bool = False,
 ) -> dict[str, list[DamagedFile]]:
-    """The files of each extract in the folder that have an unclosed quote or a record longer than their header."""
+    """The files of each extract in the folder that have an unclosed quote or, unless ``quotes_only``, a long record."""
     paths = _extract_paths(spark, input_dir, file_names)
-    return map_concurrently(spark, lambda name: find_damaged_files(spark, paths[name], name in single_line), paths)
+    find = find_unclosed_quotes if quotes_only else find_damaged_files
+    return map_concurrently(spark, lambda name: find(spark, paths[name], name in single_line), paths)
+
+
+def _quarantine(
+    spark: SparkSession,
+    input_dir: str,
+    file_names: Mapping[str, str] | None,
+    single_line: Collection[str],
+    rejected: Rejections,
+) -> DataFrame:
+    """The long records of all files that are not rejected whole, each with its ``extract``."""
+    paths = _extract_paths(spark, input_dir, file_names)
+
+    def find(name: str) -> DataFrame:
+        return long_records(spark, paths[name], name in single_line, rejected.get(name, ()))
+
+    return stack_sources(map_concurrently(spark, find, paths), "extract").selectExpr("extract", "* EXCEPT (extract)")
 
 
 def read_extracts(
@@ -193,6 +219,7 @@ def read_extracts(
     single_line: Collection[str] = (),
     spread: bool = False,
     rejected: Rejections | None = None,
+    skip_long: bool = False,
 ) -> dict[str, DataFrame]:
     """Read and conform whichever extracts the folder holds.
 
@@ -203,6 +230,7 @@ def read_extracts(
         spread: Deal out the records of the other extracts right after one task per file has found them, so that all
             further work is shared. That pays if an extract is a single large file.
         rejected: The result of :func:`find_damaged_extracts`, to leave those files out. Without it, damage is an error.
+        skip_long: Leave out the records that are longer than their header, for a caller who lists them.
     """
     unknown = {*(file_names or {}), *(role_overrides or {}), *single_line} - LAYOUTS.keys()
     if unknown:
@@ -210,7 +238,7 @@ def read_extracts(
     paths = _extract_paths(spark, input_dir, file_names)
 
     def read(name: str) -> DataFrame:
-        options = {"ordered": LAYOUTS[name].ordered, "single_line": name in single_line}
+        options = {"ordered": LAYOUTS[name].ordered, "single_line": name in single_line, "skip_long": skip_long}
         text = read_csv_text(spark, paths[name], rejected=(rejected or {}).get(name), **options)
         if spread and name not in single_line:
             text = text.hint("rebalance")
@@ -234,6 +262,7 @@ def run_gold(
     settings: Settings | None = None,
     direction_file: str | None = None,
     reject_damaged: bool = False,
+    quarantine: bool = False,
     **reading,
 ) -> GoldRun:
     """Turn the CSV extracts in ``input_dir`` into Gold, published under ``output_dir``.
@@ -244,7 +273,8 @@ def run_gold(
 
     A file with an unclosed quote or a record longer than its header stops the run with a ``DamagedFileError``, and
     earlier outputs stay as they were. With ``reject_damaged``, such files are left out whole instead, and listed with
-    their reasons in the output ``rejected_files``.
+    their reasons in the output ``rejected_files``. With ``quarantine``, a long record costs only itself: its text goes
+    into the output ``quarantined_records``, and the rest of its file counts. An unclosed quote still concerns the file.
     """
     settings = settings or Settings()
     if direction_file:
@@ -252,10 +282,12 @@ def run_gold(
     else:
         warn_of_unused_directions(spark, input_dir, settings)
     files = (reading.get("file_names"), reading.get("single_line", ()))
-    rejected = find_damaged_extracts(spark, input_dir, *files) if reject_damaged else None
+    rejected = find_damaged_extracts(spark, input_dir, *files, quotes_only=quarantine) if reject_damaged else None
     with reporting_damage():
-        extracts = read_extracts(spark, input_dir, rejected=rejected, **reading)
-        return publish_gold(spark, extracts, output_dir, settings, rejected=rejected)
+        extracts = read_extracts(spark, input_dir, rejected=rejected, skip_long=quarantine, **reading)
+        require_roster(extracts)
+        also = {QUARANTINED: _quarantine(spark, input_dir, *files, rejected or {})} if quarantine else None
+        return publish_gold(spark, extracts, output_dir, settings, also, rejected)
 
 
 def run_in_place(spark: SparkSession, folder: str, settings: Settings | None = None, **reading) -> GoldRun:

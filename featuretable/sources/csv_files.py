@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from featuretable.functions.expressions import column, literal, quoted
 from featuretable.operators.clean import null_missing_cells
 from featuretable.operators.schema import columns_of_type, normalize_headers
+from featuretable.runtime import materialize
 from featuretable.sources.csv_damage import (
     LONG_RECORD,
     DamagedFile,
@@ -100,6 +101,23 @@ def find_damaged_files(spark: SparkSession, path: str, single_line: bool = False
     return sorted([*unclosed, *damaged_files(files, LONG_RECORD)])
 
 
+def long_records(
+    spark: SparkSession, path: str, single_line: bool = False, rejected: Collection[DamagedFile] = ()
+) -> DataFrame:
+    """The ``file``, ``first_cell`` and whole text of each ``record`` that has more cells than its header.
+
+    Files with an unclosed quote must be ``rejected``, since nobody can tell where their records end.
+    """
+    records, is_long = _read_records(spark, path, single_line, rejected)
+    found = records.where(is_long).select(
+        F.col("_metadata.file_path").alias("file"),
+        column(records.columns[0]).alias("first_cell"),
+        F.regexp_replace(column(_CORRUPT), r"\A\n+|\r\z", "").alias("record"),
+    )
+    # Stored, because Spark refuses any later step that reads nothing but the text of corrupt records.
+    return materialize(found)
+
+
 def read_csv_text(
     spark: SparkSession,
     path: str,
@@ -107,6 +125,7 @@ def read_csv_text(
     ordered: bool = False,
     single_line: bool = False,
     rejected: Collection[DamagedFile] | None = None,
+    skip_long: bool = False,
 ) -> DataFrame:
     """Read a CSV file, or a folder of parts with one header, with every column as text, so leading zeros survive.
 
@@ -119,12 +138,14 @@ def read_csv_text(
     none does, and Spark splits large files among tasks.
 
     A damaged file is an error that names it: at once for an unclosed quote, and for a long record when it is parsed.
-    To leave such files out instead, pass the result of :func:`find_damaged_files` as ``rejected``.
+    To leave such files out instead, pass the result of :func:`find_damaged_files` as ``rejected``. With ``skip_long``,
+    exactly the :func:`long_records` are left out, and the other records of their files stay.
     """
     if rejected is None and (unclosed := find_unclosed_quotes(spark, path, single_line)):
         raise DamagedFileError(unclosed)
     records, is_long = _read_records(spark, path, single_line, rejected or ())
-    table = records.where(F.when(is_long, long_record_error(F.col("_metadata.file_path"))).otherwise(True))
+    failure = long_record_error(F.col("_metadata.file_path"))
+    table = records.where(~is_long if skip_long else F.when(is_long, failure).otherwise(True))
     cells = table.columns[:-1]
     if ordered and ROW_ORDER not in cells:
         table = table.withColumn(ROW_ORDER, F.expr(f"struct({_PLACE})"))
@@ -154,6 +175,11 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFram
     return spark.read.options(**_DIALECT, **_MULTILINE).csv(str(path), schema=schema)
 
 
+def read_csv_parts(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Like :func:`read_csv` for exactly these parts, whose header names the columns."""
+    return spark.read.options(**_DIALECT, **_MULTILINE).csv(list(map(literal_glob, files)))
+
+
 def write_csv(df: DataFrame, path: str, records_per_file: int = _RECORDS_PER_FILE) -> None:
     """Write a new folder of headed CSV parts. Timestamps become ``yyyy-MM-dd HH:mm:ss`` and structs become JSON."""
     flat = df.withColumns(

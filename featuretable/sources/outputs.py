@@ -12,7 +12,7 @@ announcement on, whoever comes next can finish the commit without the run's inpu
 Outputs are replaced but never deleted, and only those that the record lists. A part that an earlier run needed and this
 one does not is replaced by a bare header, so every table folder holds exactly the latest run's rows. There is one
 writer at a time. A reader who must not see two runs mixed checks that the record is ``complete`` and has the same
-``run`` before and after reading.
+``run`` before and after reading, or takes a :meth:`OutputFolder.snapshot`.
 """
 
 import json
@@ -21,9 +21,12 @@ from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 
-from featuretable.runtime import map_concurrently, new_folder
+from featuretable.runtime import map_concurrently, materialize, new_folder
+from featuretable.sources.csv_files import read_csv_parts
 from featuretable.sources.filesystem import (
     exists,
     is_folder,
@@ -85,6 +88,24 @@ class OutputFolder:
         map_concurrently(self.spark, move_into_place, record.paths)
         return self._write_record(replace(record, complete=True))
 
+    def snapshot(self, tables: Collection[str], attempts: int = 5) -> tuple[int, dict[str, DataFrame]]:
+        """The number of the latest run and copies, as text, of these of its tables. No other run's row is among them.
+
+        Nothing is written into the folder: of a commit that was stopped, each part is read where it lies. If a commit
+        moves files meanwhile, reading starts over.
+        """
+        for _ in range(attempts):
+            run, parts = located = self._locate(tables)
+            try:
+                copies = {table: materialize(read_csv_parts(self.spark, files)) for table, files in parts.items()}
+            except (PySparkException, Py4JJavaError):
+                if self._locate(tables) == located:
+                    raise
+            else:
+                if self._locate(tables) == located:
+                    return run, copies
+        raise TimeoutError(f"The outputs in {self.root} were replaced during each of {attempts} attempts to read them.")
+
     @contextmanager
     def publish(self, names: Collection[str] = ()) -> Iterator[str]:
         """Yield an empty folder. The CSV tables and files in it become the outputs if the block ends without an error.
@@ -105,6 +126,20 @@ class OutputFolder:
     def _staged(self, path: str) -> str:
         return join_path(self._staging, path.replace("/", "."))
 
+    def _locate(self, tables: Collection[str]) -> tuple[int, dict[str, list[str]]]:
+        """The latest run that was announced, and where the parts of its tables are now."""
+        record = self.record()
+        if absent := sorted({*tables} - record.tables.keys()):
+            raise FileNotFoundError(f"{self.root} has no output {absent[0]}.")
+        names = [] if record.complete else list_names(self.spark, self._staging)
+        waiting = {join_path(self._staging, name) for name in names}
+
+        def place(table: str, number: int) -> str:
+            path = join_path(table, _part(number))
+            return self._staged(path) if self._staged(path) in waiting else join_path(self.root, path)
+
+        return record.run, {name: [place(name, number) for number in range(record.tables[name])] for name in tables}
+
     def _refuse_foreign(self, folder: str, new_names: Collection[str]) -> None:
         if taken := sorted({*new_names} & {*list_names(self.spark, folder)}):
             raise FileExistsError(f"{join_path(folder, taken[0])} is not an output of this library; move it away.")

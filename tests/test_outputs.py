@@ -125,3 +125,43 @@ def test_a_file_is_replaced_on_a_file_system_other_than_the_local_one(spark, tmp
     move_file(spark, "viewfs://outputs/data/new", "viewfs://outputs/data/old")
     assert read_text(spark, "viewfs://outputs/data/old") == "new"
     assert files_in(tmp_path).keys() == {"old"}
+
+
+def notes_of(snapshot):
+    run, tables = snapshot
+    return run, {name: [row.note for row in table.collect()] for name, table in tables.items()}
+
+
+def test_a_snapshot_of_a_stopped_commit_is_whole_and_changes_no_file(spark, tmp_path, monkeypatch):
+    def move_all_but_one(spark, source, target):
+        if target.endswith("gold/part-00001.csv"):
+            raise InterruptedError
+        move_file(spark, source, target)
+
+    publish(spark, tmp_path, "first", gold=3, penalties=1)
+    monkeypatch.setattr(outputs, "move_file", move_all_but_one)
+    with pytest.raises(InterruptedError):
+        publish(spark, tmp_path, "second", gold=2)
+    assert contents(tmp_path)[1] == {"gold": ["second", "first"]}
+    before, folder = files_in(tmp_path), OutputFolder(spark, tmp_path)
+    assert notes_of(folder.snapshot(["gold", "penalties"])) == (2, {"gold": ["second"] * 2, "penalties": []})
+    assert files_in(tmp_path) == before
+    with pytest.raises(FileNotFoundError, match="citations"):
+        folder.snapshot(["citations"])
+
+
+def test_a_snapshot_starts_over_if_a_run_commits_between_two_tables(spark, tmp_path, monkeypatch):
+    upcoming, read_parts = ["third", "second"], outputs.read_csv_parts
+
+    def read_during_a_commit(spark, files):
+        if "penalties" in files[0] and upcoming:
+            publish(spark, tmp_path, upcoming.pop(), gold=1, penalties=1)
+        return read_parts(spark, files)
+
+    publish(spark, tmp_path, "first", gold=1, penalties=1)
+    monkeypatch.setattr(outputs, "read_csv_parts", read_during_a_commit)
+    with pytest.raises(TimeoutError):
+        OutputFolder(spark, tmp_path).snapshot(["gold", "penalties"], attempts=1)
+    snapshot = OutputFolder(spark, tmp_path).snapshot(["gold", "penalties"])
+    publish(spark, tmp_path, "fourth", gold=1)
+    assert notes_of(snapshot) == (3, {"gold": ["third"], "penalties": ["third"]})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from featuretable.functions.expressions import column
 from featuretable.operators.numbering import number_rows
-from featuretable.runtime import materialize
+from featuretable.runtime import broadcast_if_small, materialize
 
 DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -142,6 +142,18 @@ def _prove_subroots(subroots: DataFrame, shape: TreeShape) -> DataFrame:
     return proven.selectExpr("payload AS group", "proof", "struct(digest AS subroot, roots AS root) AS roots")
 
 
+def _row_tiers(
+    rows: DataFrame, fields: Sequence[str], key: str, group: str, payload: Column, shape: TreeShape
+) -> list[DataFrame]:
+    leaves = rows.select(
+        F.struct(column(group).alias("name")).alias("group"),
+        column(key).alias("key"),
+        leaf_digest(*map(column, fields)).alias("digest"),
+        payload.alias("payload"),
+    )
+    return _tiers(number_rows(leaves, ["key", "digest"], ["group"]), shape)
+
+
 def build_manifest(
     rows: DataFrame,
     fields: Sequence[str] = DOCUMENT_FIELDS,
@@ -162,17 +174,48 @@ def build_manifest(
     carried = list(dict.fromkeys([key, group, *keep]))
     if clashing := {name.lower() for name in carried} & {"leaf", "subroot", "root", "proof"}:
         raise ValueError(f"The manifest has its own columns {sorted(clashing)}; rename those that are to be kept.")
-    leaves = rows.select(
-        F.struct(column(group).alias("name")).alias("group"),
-        column(key).alias("key"),
-        leaf_digest(*map(column, fields)).alias("digest"),
-        F.struct(*map(column, carried)).alias("payload"),
-    )
-    tiers = _tiers(number_rows(leaves, ["key", "digest"], ["group"]), shape)
+    tiers = _row_tiers(rows, fields, key, group, F.struct(*map(column, carried)), shape)
     proven = _hand_down(tiers, _prove_subroots(_block_roots(tiers[-1]), shape), shape.arity)
     return proven.select("payload.*", F.col("digest").alias("leaf"), "roots.*", "proof")
 
 
+def group_roots(
+    rows: DataFrame,
+    fields: Sequence[str] = DOCUMENT_FIELDS,
+    key: str = "doc_id",
+    group: str = "lang",
+    shape: TreeShape = TreeShape(),
+) -> DataFrame:
+    """Each ``group`` with the ``subroot`` and ``root`` that :func:`build_manifest` gives it, but no row's proof.
+
+    A proof shows that a row belongs to a release, but not that a copy is complete: rows may have been removed together
+    with their entries. A copy is complete if it gives the published root, and else its subroots show where it is not.
+    """
+    tiers = _row_tiers(rows, fields, key, group, F.lit(0), shape)
+    return _prove_subroots(_block_roots(tiers[-1]), shape).select(F.col("group.name").alias(group), "roots.*")
+
+
+def compare_manifests(old: DataFrame, new: DataFrame, key: str = "doc_id", group: str = "lang") -> DataFrame:
+    """Each ``key``, null included, whose rows differ between two releases, found from their whole manifests alone.
+
+    ``n_removed`` and ``n_added`` count its leaves, repeated ones each time, and ``change`` is ``added``, ``removed`` or
+    with both ``changed``. A row that moves to another group has changed. Groups with equal subroots are not shuffled,
+    and no proof is read. The manifests are read twice, so store them first; either may be empty.
+    """
+
+    def entries(manifest: DataFrame, sign: int) -> DataFrame:
+        values = (F.struct(column(group).alias("name")), column(key), "leaf", "subroot", F.lit(sign))
+        return manifest.select(*values).toDF("group", "key", "leaf", "subroot", "sign")
+
+    both = entries(old, -1).union(entries(new, 1))
+    subroots = both.groupBy("group", "subroot").agg((F.min("sign") == F.max("sign")).alias("is_unmatched"))
+    differing = both.join(broadcast_if_small(subroots.where("is_unmatched").select("group")), "group", "semi")
+    leaves = differing.groupBy("group", "key", "leaf").agg(F.sum("sign").alias("gained")).where("gained != 0")
+    totals = (F.expr("sum(greatest(-gained, 0)) AS n_removed"), F.expr("sum(greatest(gained, 0)) AS n_added"))
+    change = F.expr("CASE WHEN n_removed = 0 THEN 'added' WHEN n_added = 0 THEN 'removed' ELSE 'changed' END AS change")
+    return leaves.groupBy("key").agg(*totals).select(F.col("key").alias(key), "n_removed", "n_added", change)
+
+
 def audit_rows(
     rows: DataFrame, manifest: DataFrame, root: str, fields: Sequence[str] = DOCUMENT_FIELDS, key: str = "doc_id"
 ) -> DataFrame:

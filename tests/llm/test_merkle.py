@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from featuretable.llm.merkle import TreeShape, audit_rows, build_manifest, fold_proof
+from featuretable.llm.merkle import TreeShape, audit_rows, build_manifest, compare_manifests, fold_proof, group_roots
 from tests.llm.support import ODD_DOCUMENTS, prose, with_clashing_columns
 from tests.support import assert_rows, frame, physical_plan
 
@@ -115,3 +115,31 @@ def test_impossible_requests_are_refused(spark):
         TreeShape(arity=1)
     with pytest.raises(ValueError, match="root"):
         build_manifest(frame(spark, f"{SCHEMA}, root string", []), keep=["root"])
+
+
+def test_group_roots_equal_those_of_the_plain_tree_and_so_expose_a_lost_row(spark):
+    rows = odd_corpus() + corpus({"de": 9})
+    roots = group_roots(with_clashing_columns(frame(spark, SCHEMA, rows[:-1])), shape=TreeShape(block_levels=3))
+    whole, short = ({(entry[0][2], *entry[2:4]) for entry in plain_manifest(some)} for some in (rows, rows[:-1]))
+    assert_rows(roots, short)
+    assert {lang for lang, _ in {entry[:2] for entry in whole} - {entry[:2] for entry in short}} == {"de"}
+    assert group_roots(frame(spark, SCHEMA, [])).isEmpty()
+
+
+def test_two_manifests_differ_exactly_where_their_rows_do(spark):
+    def manifest(rows):
+        entries = [(row[0], row[2], leaf, subroot) for row, leaf, subroot, *_ in plain_manifest(rows)] if rows else []
+        return with_clashing_columns(frame(spark, "doc_id long, lang string, leaf string, subroot string", entries))
+
+    def plain_changes(old, new):
+        removed, added = (
+            Counter(row[0] for row in (Counter(first) - Counter(second)).elements())
+            for first, second in [(old, new), (new, old)]
+        )
+        names = {(False, True): "added", (True, False): "removed", (True, True): "changed"}
+        return [(key, removed[key], added[key], names[key in removed, key in added]) for key in removed | added]
+
+    first = odd_corpus() + corpus({"de": 5, "fr": 3}) + [(2001, "s", None, 1, "moves"), (2002, "s", "en", 1, None)]
+    second = first[:20] + first[23:-5] + [(2001, "s", "es", 1, "moves"), (2002, "s", "en", 1, ""), (None,) * 5]
+    for old, new in [(first, second), (first, first), ([], second)]:
+        assert_rows(compare_manifests(manifest(old), manifest(new)), plain_changes(old, new))

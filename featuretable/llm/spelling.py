@@ -34,18 +34,29 @@ _NEIGHBOURS = "word string, n long, n_near long, form string, form_n long"
 # Blocks are indexed together up to about this many words, which keeps the sets of all their queries in the CPU's cache.
 _INDEXED_WORDS = 4096
 
+# The words of a longer text are listed passage by passage, since a list of them all is many times the text's size.
+_PASSAGE_CHARACTERS = 2**18
+
+
+def _passages(text: Column, letters: str) -> Column:
+    """A text in passages that add up to it, none of which ends inside a run of letters."""
+    cut = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PASSAGE_CHARACTERS}}}+[{letters}]*+"), 0)
+    return F.when(F.octet_length(text) > _PASSAGE_CHARACTERS, cut).otherwise(F.array(text))
+
 
 def word_occurrences(docs: DataFrame, min_length: int = MIN_LENGTH, letters: str = LETTERS) -> DataFrame:
     """One row per maximal run of at least ``min_length`` ``letters`` in each whole ``text``, with A-Z lower-cased.
 
     The run takes the place of ``text`` and of any earlier ``word``; other columns stay. Null and empty texts have none.
+    A very long text takes a few copies of itself in memory, however many words it has.
     """
     kept, run = [column(name) for name in docs.columns if name.lower() not in ("text", "word")], unused_name(docs)
-    found = F.regexp_extract_all(text_of("text"), F.lit(f"[{letters}]{{{min_length},}}"), 0)
+    passages = docs.select(*kept, F.explode(_passages(text_of("text"), letters)).alias(run))
+    found = F.regexp_extract_all(run, F.lit(f"[{letters}]{{{min_length},}}"), 0)
     # Lower-casing is much faster than translating, but would also change letters beyond ASCII.
     translated = F.translate(run, _ASCII_LOWER_CASE.upper(), _ASCII_LOWER_CASE)
     word = F.when(F.octet_length(run) == F.length(run), F.lower(run)).otherwise(translated)
-    return docs.select(*kept, F.explode(found).alias(run)).select(*kept, word.alias("word"))
+    return passages.select(*kept, F.explode(found).alias(run)).select(*kept, word.alias("word"))
 
 
 def count_words(occurrences: DataFrame, min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:

@@ -111,3 +111,13 @@ def test_odd_documents(spark):
     assert ("x" * 5_001, "x" * 5_000, "x" * 5_000, 2, 1, 20) in expected
     assert_rows(spelling_variants(documents(spark, rows)), expected)
     assert spelling_variants(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("characters", [1, 5, 2**18])
+def test_passages_of_any_size_give_the_words_of_the_whole_text(spark, monkeypatch, characters):
+    monkeypatch.setattr(spelling, "_PASSAGE_CHARACTERS", characters)
+    # Made-up text whose characters alternate between one and two UTF-16 units, which can exhaust a matcher's stack.
+    rows = [*ODD_DOCUMENTS, (1, "😀a" * 200_000 + "Überlänge\nAFTERWARDS")]
+    expected = Counter((doc_id, run) for doc_id, text in rows for run in plain_runs(text) if len(run) >= 7)
+    found = word_occurrences(documents(spark, rows)).groupBy("doc_id", "word").count()
+    assert {(doc_id, word): count for doc_id, word, count in found.collect()} == expected

@@ -5,15 +5,18 @@ a few hundred kilobytes of lookup tables, so scoring is one pass over the corpus
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from featuretable.functions.expressions import column
 from featuretable.llm.additive_model import AdditiveModel, Boosting, fit_additive_model, logistic
-from featuretable.llm.arrays import pack, struct_column, unpack
+from featuretable.llm.arrays import list_column, pack, struct_column, unpack
 from featuretable.llm.tasks import map_texts, with_fields
 from featuretable.llm.text_signals import SIGNALS, text_signals
 from featuretable.runtime import broadcast_if_small, materialize
@@ -45,6 +48,15 @@ class QualityClassifier:
         """Each whole text's ``score``, the probability that it is good, and the ``weakest_term`` of that score."""
         return map_texts(text, self._assess, "score double, weakest_term string")
 
+    def _explain(self, texts: pa.Array) -> pa.Array:
+        contributions = self.model.contributions(text_signals(texts))
+        effects = list_column(contributions.ravel(), len(self.model.tables) * np.arange(len(texts) + 1))
+        return struct_column(score=logistic(self.model.intercept + contributions.sum(axis=1)), effects=effects)
+
+    def explain(self, text: str = "text") -> Column:
+        """Each whole text's ``score``, and the ``effects`` on its log-odds of the terms, in their order."""
+        return map_texts(text, self._explain, "score double, effects array<double>")
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the bins and tables to a new JSON file, to be reviewed or to score later deliveries alike."""
         stored = {
@@ -105,3 +117,27 @@ def score_quality(docs: DataFrame, classifier: QualityClassifier) -> DataFrame:
 def keep_good(docs: DataFrame, classifier: QualityClassifier, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, with exactly their own columns, whose ``text`` scores at least ``threshold``."""
     return docs.where(classifier.assess()["score"] >= threshold)
+
+
+def explain_losses(
+    docs: DataFrame, classifier: QualityClassifier, by: Sequence[str] = (), threshold: float = THRESHOLD
+) -> DataFrame:
+    """Show how many texts :func:`keep_good` would drop from each group, such as a language, and for which reasons.
+
+    Returns a row per ``group``, a struct of any ``by`` columns, and ``term``. It has the group's ``n_kept`` and
+    ``n_dropped``, and the term's mean effect on the log-odds of each of the two as ``kept_effect`` and
+    ``dropped_effect``, or null without such texts. Null is a group like any other, repeated rows all count, and an
+    empty table gives no rows. Each task sends one row per group, whatever the group's size.
+    """
+    group = F.struct(*map(column, by)) if by else F.lit(None).cast("string")
+    explained = docs.select(group.alias("group"), classifier.explain().alias("text")).select("group", "text.*")
+    sides, terms = {"kept": F.col("score") >= threshold, "dropped": F.col("score") < threshold}, classifier.term_names
+
+    def means(place: int, term: str) -> Column:
+        effect = F.col("effects")[place]
+        averages = (F.avg(F.when(belongs, effect)).alias(f"{side}_effect") for side, belongs in sides.items())
+        return F.struct(F.lit(term).alias("term"), *averages)
+
+    counts = (F.count_if(belongs).alias(f"n_{side}") for side, belongs in sides.items())
+    totals = explained.groupBy("group").agg(*counts, F.array(*starmap(means, enumerate(terms))).alias("terms"))
+    return totals.select("group", "n_kept", "n_dropped", F.inline("terms"))

@@ -17,7 +17,13 @@ from hypothesis import strategies as st
 from featuretable.llm import additive_model, queries
 from featuretable.llm.additive_model import Boosting, fit_additive_model
 from featuretable.llm.arrays import cut_passages
-from featuretable.llm.quality_classifier import QualityClassifier, fit_quality_classifier, keep_good, score_quality
+from featuretable.llm.quality_classifier import (
+    QualityClassifier,
+    explain_losses,
+    fit_quality_classifier,
+    keep_good,
+    score_quality,
+)
 from featuretable.llm.text_signals import SIGNALS, text_signals
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support import assert_rows, frame, physical_plan
@@ -188,3 +194,21 @@ def test_held_out_labels_have_no_effect(spark, data_root, tmp_path):
     scores = queries.quality_scores(spark, str(sample)).collect()
     assert {row.doc_id for row in scores if row.held_out} & set(labels.doc_id) == set(labels.doc_id[held_out])
     assert_rows(queries.quality_scores(spark, str(tmp_path)), scores)
+
+
+def test_the_losses_of_each_group_are_explained_by_plain_means_of_table_entries(spark, classifier):
+    rows, model, effects = ODD_DOCUMENTS + EXAMPLES[:12], classifier.model, {}
+    for (doc_id, _), signals in zip(rows, text_signals(pa.array([text or "" for _, text in rows]))):
+        bins = [bisect_left(edges, value) for edges, value in zip(model.edges, signals)]
+        entries = [table[tuple(bins[feature] for feature in term)] for term, table in model.tables.items()]
+        sides = effects.setdefault(None if doc_id is None else doc_id % 2, ([], []))
+        sides[plain_score(model, signals) < 0.3].append(entries)
+    expected = [
+        (group, *map(len, sides), term, *(np.mean(side, axis=0)[place] if side else None for side in sides))
+        for group, sides in effects.items()
+        for place, term in enumerate(classifier.term_names)
+    ]
+    docs = documents(spark, rows).selectExpr("*", "pmod(doc_id, 2) AS term")
+    assert_rows(explain_losses(docs, classifier, ["term"]).selectExpr("group.term AS id", "* EXCEPT (group)"), expected)
+    assert explain_losses(docs, classifier).first().n_kept == keep_good(docs, classifier).count()
+    assert explain_losses(docs.limit(0), classifier).isEmpty()

@@ -41,9 +41,11 @@ _MIN_EVIDENCE = 10.83
 _RATE_CHARACTERS, _PADDING_CHARACTERS = 1000, 500
 
 _EXAMPLES_PER_TASK = 1000
-_COUNTING_BYTES = 2**20
 _FEATURE_MASK = 2**FEATURE_BITS - 1
 
+# Listing n-grams takes over a hundred bytes per character, so it is done on less text than their counts are pooled for.
+_LISTING_BYTES, _COUNTING_BYTES = 2**16, 2**20
+
 
 def _count_grams(texts: pa.Array, places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, hashed n-gram and count of each n-gram of each text. A long text is counted passage by passage.
@@ -52,7 +54,7 @@ def _count_grams(texts: pa.Array, places: np.ndarray | None = None) -> tuple[np.
     """
     passages, first_passages = cut_passages(texts, SLICE_BYTES)
     text, cells, counts = owners(np.diff(first_passages)), None, None
-    for rows in byte_slices(passages, _COUNTING_BYTES):
+    for rows in byte_slices(passages, SLICE_BYTES):
         (offsets, grams), found = char_grams(passages[rows]), []
         for starts, features in grams:
             if places is not None:
@@ -98,7 +100,7 @@ class ToxicityModel:
         goes_on = np.append(text[1:] == text[:-1], False)
         starts_window = goes_on | (np.diff(first_halves) == 1)[text]
         worst = np.full(len(texts), -np.inf)
-        for some in byte_slices(halves, SLICE_BYTES // 2):
+        for some in byte_slices(halves, _LISTING_BYTES):
             if not len(starts := some.start + np.flatnonzero(starts_window[some])):
                 continue
             second_halves = halves.take(pa.array(starts + 1, mask=~goes_on[starts])).fill_null("")
@@ -151,10 +153,15 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 def _count_documents(batches: Batches) -> Batches:
     """In how many texts of each label each hashed n-gram occurs."""
+
+    def labelled_grams(examples: pa.RecordBatch) -> np.ndarray:
+        text, features, _ = _count_grams(examples["text"])
+        return (features << 1 | examples["label"].to_numpy()[text]).astype(np.int32)
+
     for batch in batches:
-        for rows in byte_slices(batch["text"], _COUNTING_BYTES):
-            text, features, _ = _count_grams(batch["text"][rows])
-            keys, texts = runs(np.sort((features << 1 | batch["label"][rows].to_numpy()[text]).astype(np.int32)))
+        for pooled in (batch[rows] for rows in byte_slices(batch["text"], _COUNTING_BYTES)):
+            found = [labelled_grams(pooled[rows]) for rows in byte_slices(pooled["text"], _LISTING_BYTES)]
+            keys, texts = runs(np.sort(np.concatenate(found)))
             yield pa.record_batch({"feature": keys >> 1, "toxic": texts * (keys & 1), "clean": texts * (~keys & 1)})
 
 

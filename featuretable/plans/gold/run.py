@@ -226,9 +226,9 @@ def read_extracts(
     Args:
         file_names: File names by extract, where they differ from the published ones.
         role_overrides: By extract, the normalized column name to use for a role instead of searching for it.
-        single_line: The extracts in which no cell holds a line break. Spark splits their large files among tasks.
-        spread: Deal out the records of the other extracts right after one task per file has found them, so that all
-            further work is shared. That pays if an extract is a single large file.
+        single_line: The extracts in which no cell holds a line break. Their large files are split with fewer scans.
+        spread: Deal out the records of the other extracts right after they are found, so that all further work is
+            shared. That pays if an extract is a single file that is not split, such as a compressed one.
         rejected: The result of :func:`find_damaged_extracts`, to leave those files out. Without it, damage is an error.
         skip_long: Leave out the records that are longer than their header, for a caller who lists them.
     """

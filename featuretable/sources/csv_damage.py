@@ -10,7 +10,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from featuretable.sources.filesystem import decoded_path
@@ -83,19 +83,31 @@ def _line_end(ends_between: str, ends_inside: str) -> Column:
     return F.when(between, _BETWEEN).when(inside, _INSIDE).otherwise(_BROKEN)
 
 
+def _line_ends() -> tuple[Column, Column]:
+    return (
+        _line_end(_WHOLE_RECORD, _OPENS_CELL).alias("between"),
+        _line_end(f"{_CLOSES_CELL}(?:,{_CELL})*+", f"{_QUOTED_TEXT}|{_CLOSES_CELL},{_OPENS_CELL}").alias("inside"),
+    )
+
+
+def cell_edges() -> tuple[Column, Column]:
+    """Whether a line ``opens`` a cell that goes on if it begins a record, and ``closes`` one if it continues it."""
+    has_quote, (between, inside) = F.col("value").contains('"'), _line_ends()
+    return (has_quote & (between == _INSIDE)).alias("opens"), (has_quote & (inside == _BETWEEN)).alias("closes")
+
+
 def _quoted_lines(lines: DataFrame) -> DataFrame:
     """The lines with a quote, numbered, and where each ends if it begins ``between`` records or ``inside`` a cell."""
     return lines.where(F.col("value").contains('"')).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line"),
-        _line_end(_WHOLE_RECORD, _OPENS_CELL).alias("between"),
-        _line_end(f"{_CLOSES_CELL}(?:,{_CELL})*+", f"{_QUOTED_TEXT}|{_CLOSES_CELL},{_OPENS_CELL}").alias("inside"),
+        *_line_ends(),
     )
 
 
-def _file_ends(lines: DataFrame) -> DataFrame:
-    """Where each ``file`` ends, from following its quoted lines in bounded chunks, and then its chunks.
+def _chunks(lines: DataFrame) -> DataFrame:
+    """Where each bounded ``chunk`` of quoted lines ends, by where it begins, and whether a line of it ``closes_cell``.
 
     An ordinary line is a whole record and could not continue a cell. It is not shuffled, but leaves a gap in the
     numbers, so the work beyond the scan follows the cells with line breaks.
@@ -112,12 +124,43 @@ def _file_ends(lines: DataFrame) -> DataFrame:
         array_append(sort_array(collect_list({unusual})), struct(max(line) + 1 AS line, {no_effect})),
         struct(min(line) - 1 AS line, {no_effect}),
         (so_far, next) -> struct(next.line, {", ".join(followed)}))"""
-    file_end = f"""aggregate(
+    return lines.groupBy("file", "block", F.expr(f"line DIV {_CHUNK_LINES}")).agg(
+        F.expr(chunk_end).alias("chunk"), F.bool_or(F.col("inside") == _BETWEEN).alias("closes_cell")
+    )
+
+
+def _end_of_chunks(start: int) -> Column:
+    return F.expr(f"""aggregate(
         sort_array(collect_list(struct(block, chunk))).chunk,
-        {_BETWEEN},
-        (so_far, next) -> decode(so_far, {_BETWEEN}, next.between, {_INSIDE}, next.inside, {_BROKEN}))"""
-    chunks = lines.groupBy("file", "block", F.expr(f"line DIV {_CHUNK_LINES}")).agg(F.expr(chunk_end).alias("chunk"))
-    return chunks.groupBy("file").agg(F.expr(file_end).alias("end"))
+        {start},
+        (so_far, next) -> decode(so_far, {_BETWEEN}, next.between, {_INSIDE}, next.inside, {_BROKEN}))""")
+
+
+def _file_ends(lines: DataFrame) -> DataFrame:
+    """Where each ``file`` ends, from following its quoted lines in bounded chunks, and then its chunks."""
+    return _chunks(lines).groupBy("file").agg(_end_of_chunks(_BETWEEN).alias("end"))
+
+
+def with_open_cells(blocks: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add if each ``block`` of a sound ``file`` ``starts_inside`` a cell, ``ends_inside`` one, and ``closes_cell``.
+
+    A block either settles where it ends, however it begins, or hands on or reverses the state that it finds. So only
+    the reversals since the last settling block count.
+    """
+    effects = _chunks(_quoted_lines(lines)).groupBy("file", "block").agg(
+        (_end_of_chunks(_BETWEEN) == _INSIDE).alias("enters"),
+        (_end_of_chunks(_INSIDE) == _BETWEEN).alias("leaves"),
+        F.bool_or("closes_cell").alias("closes_cell"),
+    )
+    in_file, in_run = (Window.partitionBy(*keys).orderBy("block") for keys in (["file"], ["file", "run"]))
+    return (
+        blocks.join(effects, ["file", "block"], "left")
+        .fillna(False)
+        .withColumn("run", F.count_if(F.col("enters") != F.col("leaves")).over(in_file))
+        .withColumn("ends_inside", F.count_if("enters").over(in_run) % 2 == 1)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_file))
+        .drop("enters", "leaves", "run")
+    )
 
 
 def find_unclosed_quotes(spark: SparkSession, path: str, single_line: bool = False) -> list[DamagedFile]:

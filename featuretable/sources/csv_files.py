@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from featuretable.functions.expressions import column, literal, quoted
 from featuretable.operators.clean import null_missing_cells
 from featuretable.operators.schema import columns_of_type, normalize_headers
 from featuretable.runtime import materialize
+from featuretable.sources.csv_blocks import has_large_file, read_record_texts
 from featuretable.sources.csv_damage import (
     LONG_RECORD,
     DamagedFile,
@@ -40,6 +42,20 @@ _PLACE = "_metadata.file_path AS file, _metadata.file_block_start AS block, mono
 # Written files are kept small enough never to need splitting.
 _RECORDS_PER_FILE = 1_000_000
 
+# What from_csv takes for a line end. Where that character is data, it passes through in disguise.
+_LINE_END = "\uffff"
+_DISGUISES = (("\ufffe", "\ufffe0"), (_LINE_END, "\ufffe1"))
+
+
+class _Records(NamedTuple):
+    """Parsed records, the names of their cells, and for each if it is too long, its file and its ``_PLACE``."""
+
+    table: DataFrame
+    cells: list[str]
+    is_long: Column
+    file: Column
+    place: Column
+
 
 def _check_header(names: Sequence[str], path: str) -> None:
     if names == ["\r"]:
@@ -71,33 +87,64 @@ def _sources(spark: SparkSession, path: str, rejected: Collection[DamagedFile])
     return [literal_glob(file) for file in sorted(files - {damaged.file for damaged in rejected})]
 
 
-def _read_records(
-    spark: SparkSession, path: str, single_line: bool, rejected: Collection[DamagedFile]
-) -> tuple[DataFrame, Column]:
-    """The records that are not blank, under normalized headers, and whether one of them is longer than the header."""
-    sources = _sources(spark, path, rejected)
-    options = _DIALECT | _REPORTING | {"enforceSchema": not is_folder(spark, path)}
+def _parse_records(texts: DataFrame, header: Sequence[str], cells: Sequence[str], folder: str | None) -> DataFrame:
+    """The cells, corrupt text and ``_place`` of record texts. All files of a ``folder`` must have this header."""
+    schema = ", ".join([*(f"cell_{number} string" for number in range(len(cells))), f"{quoted(_CORRUPT)} string"])
+    options = {name: str(value) for name, value in (_DIALECT | _REPORTING | {"header": False}).items()}
+
+    def swapped(text: Column, pairs: Sequence[tuple[str, str]]) -> Column:
+        for old, new in pairs:
+            text = F.replace(text, F.lit(old), F.lit(new))
+        return text
+
+    def parse(text: Column) -> Column:
+        return F.from_csv(F.concat(text, F.lit(_LINE_END)), schema, options)
+
+    text = F.col("_text")
+    disguised = F.to_json(parse(swapped(text, _DISGUISES)))
+    restored = F.from_json(swapped(disguised, [pair[::-1] for pair in _DISGUISES[::-1]]), schema)
+    # A generator makes the cells plain columns, so later filters neither parse again nor multiply in the plan.
+    record = F.inline(F.array(F.when(text.contains(_LINE_END), restored).otherwise(parse(text))))
+    parsed = texts.where(text != "").select("*", record.alias(*cells, _CORRUPT))
+    corrupt = F.when(column(_CORRUPT).isNotNull(), text)
+    is_data = ~F.col("_is_header")
+    if folder:
+        found, wanted = (F.array(*map(F.lower, names)) for names in (map(column, cells), map(F.lit, header)))
+        failure = F.raise_error(F.concat("_place.file", F.lit(f" has another header than the rest of {folder}.")))
+        is_data = F.when(is_data, True).when(corrupt.isNull() & (found == wanted), False).otherwise(failure)
+    return parsed.where(is_data).select(*map(column, cells), corrupt.alias(_CORRUPT), "_place")
+
+
+def _read_records(spark: SparkSession, path: str, single_line: bool, rejected: Collection[DamagedFile]) -> _Records:
+    """The records that are not blank, under normalized headers."""
+    sources, folder = _sources(spark, path, rejected), path if is_folder(spark, path) else None
+    options = _DIALECT | _REPORTING | {"enforceSchema": not folder}
     reader = spark.read.options(**options, **(_MULTILINE if sources and not single_line else {}))
     # If every file is rejected, their first line still says which columns the table has.
     header = reader.csv(sources or str(path))
     _check_header(header.columns, path)
     cells = normalize_headers(header).columns
-    schema = StructType([*header.schema, StructField(_CORRUPT, StringType())])
-    records = reader.csv(sources if cells else [], schema).toDF(*cells, _CORRUPT)
+    if cells and sources and not single_line and has_large_file(spark, sources):
+        records = _parse_records(read_record_texts(spark, sources), header.columns, cells, folder)
+        origin = F.col("_place.file"), F.col("_place")
+    else:
+        schema = StructType([*header.schema, StructField(_CORRUPT, StringType())])
+        records = reader.csv(sources if cells else [], schema).toDF(*cells, _CORRUPT)
+        origin = F.col("_metadata.file_path"), F.expr(f"struct({_PLACE})")
     if not cells:
-        return records.where(F.lit(False)), F.lit(False)
+        return _Records(records.where(F.lit(False)), cells, F.lit(False), *origin)
     first, *others = map(quoted, cells)
     is_blank = " AND ".join([rf"btrim({first}, ' \t\r') <=> ''", *(f"{name} IS NULL" for name in others)])
     is_long = is_long_record(column(_CORRUPT), len(cells))
-    return records.where(is_long | ~F.expr(is_blank)), is_long
+    return _Records(records.where(is_long | ~F.expr(is_blank)), cells, is_long, *origin)
 
 
 def find_damaged_files(spark: SparkSession, path: str, single_line: bool = False) -> list[DamagedFile]:
     """The CSV files under ``path`` that have an unclosed quote, or else a record with more cells than their header."""
     unclosed = find_unclosed_quotes(spark, path, single_line)
-    records, is_long = _read_records(spark, path, single_line, unclosed)
+    records, _, is_long, file, _ = _read_records(spark, path, single_line, unclosed)
     # A cell is counted only because Spark refuses a query that reads nothing but the text of corrupt records.
-    files = records.where(is_long).groupBy("_metadata.file_path").agg(F.count(column(records.columns[0])))
+    files = records.where(is_long).groupBy(file).agg(F.count(column(records.columns[0])))
     return sorted([*unclosed, *damaged_files(files, LONG_RECORD)])
 
 
@@ -108,9 +155,9 @@ def long_records(
 
     Files with an unclosed quote must be ``rejected``, since nobody can tell where their records end.
     """
-    records, is_long = _read_records(spark, path, single_line, rejected)
+    records, _, is_long, file, _ = _read_records(spark, path, single_line, rejected)
     found = records.where(is_long).select(
-        F.col("_metadata.file_path").alias("file"),
+        file.alias("file"),
         column(records.columns[0]).alias("first_cell"),
         F.regexp_replace(column(_CORRUPT), r"\A\n+|\r\z", "").alias("record"),
     )
@@ -134,8 +181,8 @@ def read_csv_text(
     adds a ``row_no`` that sorts in file order, unless the file has its own, which must then be a whole number in every
     record.
 
-    Quoted cells may hold line breaks, and therefore each file is read by one task. Declare with ``single_line`` that
-    none does, and Spark splits large files among tasks.
+    Large files are split among tasks. Quoted cells may hold line breaks, so that takes further scans to find where
+    records begin. Declare with ``single_line`` that none does, to spare them.
 
     A damaged file is an error that names it: at once for an unclosed quote, and for a long record when it is parsed.
     To leave such files out instead, pass the result of :func:`find_damaged_files` as ``rejected``. With ``skip_long``,
@@ -143,13 +190,10 @@ def read_csv_text(
     """
     if rejected is None and (unclosed := find_unclosed_quotes(spark, path, single_line)):
         raise DamagedFileError(unclosed)
-    records, is_long = _read_records(spark, path, single_line, rejected or ())
-    failure = long_record_error(F.col("_metadata.file_path"))
-    table = records.where(~is_long if skip_long else F.when(is_long, failure).otherwise(True))
-    cells = table.columns[:-1]
-    if ordered and ROW_ORDER not in cells:
-        table = table.withColumn(ROW_ORDER, F.expr(f"struct({_PLACE})"))
-    table = _without_line_ends(table.drop(_CORRUPT), cells)
+    records, cells, is_long, file, place = _read_records(spark, path, single_line, rejected or ())
+    table = records.where(~is_long if skip_long else F.when(is_long, long_record_error(file)).otherwise(True))
+    order = [place.alias(ROW_ORDER)] if ordered and ROW_ORDER not in cells else []
+    table = _without_line_ends(table.select(*map(column, cells), *order), cells)
     return null_missing_cells(_with_row_numbers(table, path) if ordered and ROW_ORDER in cells else table)
 
 

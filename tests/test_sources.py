@@ -10,7 +10,7 @@ import pytest
 from featuretable.runtime import collect_lookup, materialize, shared_folder
 from featuretable.sources import versions
 from featuretable.sources.archive import parse_files, read_cells, read_named_records
-from featuretable.sources.csv_files import read_csv_text, write_csv
+from featuretable.sources.csv_files import long_records, read_csv_text, write_csv
 from featuretable.sources.directions import read_lower_is_better
 from featuretable.sources.versions import VersionedFolder
 from tests.support import assert_rows, frame, read_csv_folder
@@ -69,7 +69,42 @@ def test_files_keep_their_order_and_are_split_if_declared_single_line(splitting,
     table = read_csv_text(splitting, tmp_path, ordered=True, single_line=single_line)
     read = table.repartition(5).orderBy("row_no").collect()
     assert [(row.n, row.first, row.second) for row in read] == [(n, notes[a], notes[b]) for n, a, b in rows]
-    assert (len({row.row_no.block for row in read}) > 5) == single_line
+    assert len({row.row_no.block for row in read}) > 5
+
+
+@pytest.mark.parametrize("block_bytes", [150, 4000])
+def test_a_large_file_with_line_breaks_is_split_and_reads_as_it_does_whole(spark, splitting, tmp_path, block_bytes):
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    splitting.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    rng, path = random.Random(block_bytes), tmp_path / "a.csv"
+    odd = ['"a\r\nb"', " ", "#é", "a\uffffb", '"\ufffe1\uffff\n"', '""', '",\n,"', '"' + "long\n" * 70 + '"']
+    notes = [*PLAIN_NOTES, *MULTILINE_NOTES, *odd]
+    text = '\n"A\nb",c,d\n'
+    while len(text) < 30 * block_bytes:
+        text += ",".join(rng.choices(notes, k=rng.randrange(5))) + rng.choice(["\n", "\r\n"])
+    path.write_bytes(text.encode() + b'\xff,"\xfe\n"')
+    split, whole = (
+        sorted(read_csv_text(session, path, ordered=True, skip_long=True).collect(), key=lambda row: row.row_no)
+        for session in (splitting, spark)
+    )
+    assert [row[:3] for row in split] == [row[:3] for row in whole]
+    assert len({row.row_no for row in split}) == len(split)
+    assert len({row.row_no.block for row in split}) > 10
+    assert_rows(long_records(splitting, path), long_records(spark, path).collect())
+
+
+def test_a_wide_file_is_split_too(splitting, tmp_path):
+    rows = [[f"{number}\n{place}" for place in range(40)] for number in range(30)]
+    records = [",".join(f"Cell {place}" for place in range(40)), *('"' + '","'.join(row) + '"' for row in rows)]
+    (tmp_path / "a.csv").write_text("\n".join(records))
+    assert_rows(materialize(read_csv_text(splitting, tmp_path)), rows)
+
+
+def test_large_parts_with_different_headers_are_an_error(splitting, tmp_path):
+    (tmp_path / "a.csv").write_text("x,y\n" + '1,"2\n"\n' * 300)
+    (tmp_path / "b.csv").write_text("y,x\n2,1\n")
+    with pytest.raises(Exception, match="another header"):
+        read_csv_text(splitting, tmp_path).collect()
 
 
 @pytest.mark.parametrize("single_line", [True, False])

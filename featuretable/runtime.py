@@ -19,6 +19,9 @@ BROADCAST_BYTES = 64 * 2**20
 LOOKUP_ROWS = 10_000
 CONCURRENT_JOBS = 10
 
+# A row group is the least that a task reads, and one of Parquet's usual 128 MiB can take gigabytes to sort.
+ROW_GROUP_BYTES = 16 * 2**20
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -63,7 +66,7 @@ def materialize_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFr
     The copy is removed when the application ends.
     """
     location = new_folder(df.sparkSession, "table")
-    df.write.partitionBy(*partition_by).parquet(location)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(location)
     remove_at_exit(df.sparkSession, location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from featuretable.runtime import collect_lookup, materialize, shared_folder
+from featuretable.runtime import collect_lookup, materialize, materialize_table, shared_folder
 from featuretable.sources import versions
 from featuretable.sources.archive import parse_files, read_cells, read_named_records
 from featuretable.sources.csv_files import long_records, read_csv_text, write_csv
@@ -219,6 +219,12 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert stored.count() == 3 and shared_folder(spark) == str(configured)
 
 
+def test_a_table_stored_by_one_task_is_read_by_several(splitting):
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "8m")
+    stored = materialize_table(splitting.range(0, 5_000_000, numPartitions=1).selectExpr("xxhash64(id) AS noise"))
+    assert stored.selectExpr("spark_partition_id()").distinct().count() > 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -5,7 +5,7 @@ becomes a regular expression here.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,12 +23,13 @@ _FIELDS = {
     **{2 * letter: r"\d\d" for letter in "MdHms"},
     **{letter: r"\d\d?" for letter in "MdHms"},
 }
+_TOKEN = re.compile(r"'([^']+)'|([A-Za-z])\2*|.")
 
 
 def compile_pattern(pattern: str) -> tuple[str, list[str]]:
     """A regular expression with one group per field of the pattern, and those fields. Other letters must be quoted."""
     parts, fields = [], []
-    for token in re.finditer(r"'([^']+)'|([A-Za-z])\2*|.", pattern):
+    for token in _TOKEN.finditer(pattern):
         if token[2]:
             fields.append(token[0])
         parts.append(f"({_FIELDS.get(token[0])})" if token[2] else re.escape(token[1] or token[0]))
@@ -38,16 +39,50 @@ def compile_pattern(pattern: str) -> tuple[str, list[str]]:
     return rf"\A *{''.join(parts)} *\z", fields
 
 
+def _width(token: re.Match) -> int | None:
+    """How many characters a token of a pattern stands for, unless that varies."""
+    if token[2] and (len(token[0]) == 1 or token[0] == "MMMM"):
+        return None
+    return len(token[1] or token[0])
+
+
+def _field_texts(name: str, pattern: str) -> Iterator[str]:
+    """SQL for each field of a cell that fits the pattern. It is cut out by position, and else by matching again."""
+    tokens, cell = list(_TOKEN.finditer(pattern)), f"trim({quoted(name)})"
+    widths, spelled = list(map(_width, tokens)), "".join(token[1] or token[0] for token in tokens)
+    for group, place in enumerate((place for place, token in enumerate(tokens) if token[2]), 1):
+        before, after = (None if None in side else sum(side) for side in (widths[:place], widths[place + 1 :]))
+        width = widths[place]
+        if [before, width, after].count(None) > 1 or spelled != spelled.strip(" "):
+            yield f"regexp_extract({quoted(name)}, {literal(compile_pattern(pattern)[0])}, {group})"
+        elif before is None:
+            yield f"substr({cell}, {-width - after}, {width})"
+        else:
+            yield f"substr({cell}, {before + 1}, {width or f'length({cell}) - {before + after}'})"
+
+
 def _read(name: str, pattern: str) -> Column:
+    """The fields go through one cast, which keeps Spark's generated code short enough for the JVM to compile it."""
     expression, fields = compile_pattern(pattern)
-    values = dict.fromkeys("yMdHms", "0")
-    for group, field in enumerate(fields, 1):
-        text = f"regexp_extract({quoted(name)}, {literal(expression)}, {group})"
-        month = f"array_position({text_array(_SHORT_MONTHS)}, lower(left({text}, 3)))"
-        values[field[0]] = f"int({month if field.startswith('MMM') else text})"
-    return F.when(column(name).rlike(expression), F.expr(f"try_make_timestamp_ntz({', '.join(values.values())})"))
+    texts = {}
+    for field, text in zip(fields, _field_texts(name, pattern)):
+        month = f"string(array_position({text_array(_SHORT_MONTHS)}, lower(left({text}, 3))))"
+        texts[field[0]] = month if field.startswith("MMM") else text
+    iso = f"concat_ws('-', {texts['y']}, {texts['M']}, {texts['d']})"
+    if texts.keys() & set("Hm"):
+        iso = f"concat({iso}, ' ', {texts.get('H', literal('0'))}, ':', {texts.get('m', literal('0'))})"
+    moment = f"try_cast({iso} AS TIMESTAMP_NTZ)"
+    if "s" in texts:
+        # A leap second is the start of the next minute.
+        moment += f" + get(sequence(0, 60), int({texts['s']})) * INTERVAL 1 SECOND"
+    return F.when(column(name).rlike(expression), F.expr(moment))
+
+
+def read_date(name: str, patterns: Sequence[str]) -> Column:
+    """A cell as a timestamp without zone, by the first of the patterns in which it is a real date, and else null."""
+    return F.coalesce(*(_read(name, pattern) for pattern in patterns), F.lit(None).cast("timestamp_ntz"))
 
 
 def respell_date(name: str, patterns: Sequence[str]) -> Column:
     """Write a cell as ``yyyy-MM-dd HH:mm:ss`` if it is a real date in one of the patterns, and else leave it."""
-    return F.coalesce(*(_read(name, pattern).cast("string") for pattern in patterns), column(name))
+    return F.coalesce(read_date(name, patterns).cast("string"), column(name))

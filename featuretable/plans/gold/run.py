@@ -13,7 +13,7 @@ from featuretable.operators.combine import listing, stack_sources, union_all
 from featuretable.operators.schema import conform
 from featuretable.plans.events.surveys import survey_totals
 from featuretable.plans.gold.features import BENCHMARKS, assemble, complete, domain_features, require_roster
-from featuretable.plans.gold.summaries import Tables, summarize, with_usual_dates
+from featuretable.plans.gold.summaries import Tables, summarize
 from featuretable.plans.layouts import LAYOUTS
 from featuretable.plans.measures.panel import MEASURE_SOURCES, latest_typed_rows, measure_rows, signed, typed_measures
 from featuretable.plans.settings import Settings
@@ -155,7 +155,7 @@ def publish_gold(
             start_writing({SURVEY_TOTALS_OUTPUT: survey_totals(extracts["survey_summary"])})
         if measures:
             # The largest input is read and parsed once, for both its long table and its summary.
-            typed = materialize_table(typed_measures(measure_rows(with_usual_dates(measures, settings))))
+            typed = materialize_table(typed_measures(measure_rows(measures), date_layouts=settings.date_layouts))
             long_table = signed(typed, settings.lower_is_better).selectExpr("* EXCEPT (source, row_no)", "source")
             start_writing({MEASURES_OUTPUT: long_table})
             running["measures"] = submit(materialize, latest_typed_rows(typed))

@@ -3,11 +3,12 @@
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from featuretable.functions.date_patterns import read_date
 from featuretable.functions.dates import parse_date
 from featuretable.functions.expressions import column, evaluated_once
 from featuretable.functions.numbers import negate_where, parse_number
-from featuretable.operators.clean import parse_dates
 from featuretable.operators.combine import Listed, mark_listed, stack_sources
 from featuretable.operators.dedupe import keep_last
 from featuretable.operators.rollup import drop_null_keys
@@ -44,10 +45,15 @@ def with_period_end(rows: DataFrame) -> DataFrame:
     return rows.withColumn("period_end", evaluated_once(parse_date("period_end")))
 
 
-def typed_measures(rows: DataFrame, identifiers: Sequence[str] = LISTING_ORDER) -> DataFrame:
-    """Every row with its value and period parsed, led by the columns that identify it."""
-    typed = parse_dates(with_value(with_ccn(rows)), ["period_start", "period_end"])
-    return typed.select(*identifiers, *SERIES, "value", "period_start", "period_end")
+def typed_measures(
+    rows: DataFrame, identifiers: Sequence[str] = LISTING_ORDER, date_layouts: Sequence[str] = ()
+) -> DataFrame:
+    """Every row with its value and period parsed, led by the columns that identify it. ``date_layouts`` come first."""
+    period = (
+        F.coalesce(read_date(name, date_layouts), parse_date(name)).alias(name)
+        for name in ("period_start", "period_end")
+    )
+    return with_value(with_ccn(rows)).select(*identifiers, *SERIES, "value", *period)
 
 
 def signed(measures: DataFrame, lower_is_better: Listed, columns: Sequence[str] = ("value",)) -> DataFrame:

@@ -155,7 +155,8 @@ def publish_gold(
             start_writing({SURVEY_TOTALS_OUTPUT: survey_totals(extracts["survey_summary"])})
         if measures:
             # The largest input is read and parsed once, for both its long table and its summary.
-            typed = materialize_table(typed_measures(measure_rows(measures), date_layouts=settings.date_layouts))
+            parsed = typed_measures(measure_rows(measures), date_layouts=settings.date_layouts)
+            typed = materialize_table(parsed, compression="zstd")
             long_table = signed(typed, settings.lower_is_better).selectExpr("* EXCEPT (source, row_no)", "source")
             start_writing({MEASURES_OUTPUT: long_table})
             running["measures"] = submit(materialize, latest_typed_rows(typed))

@@ -2,17 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from featuretable.functions.date_patterns import read_date
 from featuretable.functions.dates import parse_date
-from featuretable.functions.expressions import column, evaluated_once
+from featuretable.functions.expressions import column, evaluated_once, text_array
 from featuretable.functions.numbers import negate_where, parse_number
 from featuretable.operators.combine import Listed, mark_listed, stack_sources
 from featuretable.operators.dedupe import keep_last
 from featuretable.operators.rollup import drop_null_keys
-from featuretable.plans.facility_key import keyed, with_ccn
+from featuretable.plans.facility_key import keyed, look_up_by_ccn, with_ccn
 
 # The measure extracts and the source label of their rows.
 MEASURE_SOURCES = {"qm_claims": "claims", "qm_mds": "mds"}
@@ -23,6 +23,10 @@ SERIES = ("ccn", "measure_id")
 LISTING_ORDER = ("source", "row_no")
 LATEST_ORDER = ("period_end", *LISTING_ORDER)
 
+# The share of a measure's rows that counts as recent, and the bits of a long. Neither has a bearing on which row wins.
+_RECENT_SHARE, _MASK_BITS = 0.1, 64
+_END_DAY = "unix_date(date(period_end))"
+
 
 def measure_rows(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of whichever measure extracts are given, still as text, with their ``source``."""
@@ -75,9 +79,39 @@ def latest_rows(rows: DataFrame, carry: Sequence[str] = (), **totals: Column) ->
     return latest.select(*SERIES, "value", *carry, *LATEST_ORDER, *totals)
 
 
+def _recent_since(rows: DataFrame) -> dict[str, int]:
+    """For each of the commonest measures, the ``_END_DAY`` from which on its rows count as recent."""
+    days = rows.where("period_end IS NOT NULL").groupBy("measure_id", F.expr(_END_DAY).alias("day")).count()
+    measure, count = Window.partitionBy("measure_id"), F.sum("count")
+    summed = days.withColumns({"total": count.over(measure), "since": count.over(measure.orderBy(F.desc("day")))})
+    starts = summed.where(F.col("since") >= F.col("total") * _RECENT_SHARE).groupBy("measure_id", "total").max("day")
+    return {name: day for name, _, day in starts.orderBy(F.desc("total"), "measure_id").take(_MASK_BITS)}
+
+
+def _without_superseded(rows: DataFrame) -> DataFrame:
+    """Drop the older rows of each series that has a recent one, without shuffling them. They cannot be its latest.
+
+    A facility's recently reported measures are the bits of one number, so the lookup is bounded like the keys. A series
+    without a recent row, or whose measure is too rare to have a bit, keeps all its rows.
+    """
+    since = _recent_since(rows)
+    if not since:
+        return rows
+    placed = rows.withColumn("_place", F.expr(f"int(array_position({text_array(since)}, measure_id)) - 1"))
+    bit = F.expr("IF(_place < 0, 0L, shiftleft(1L, _place))")
+    is_recent = F.expr(_END_DAY) >= F.get(F.lit(list(since.values())), "_place")
+    reported = placed.where(is_recent).groupBy("ccn").agg(F.bit_or(bit).alias("_reported"))
+    has_no_recent_row = F.zeroifnull("_reported").bitwiseAND(bit) == 0
+    return look_up_by_ccn(placed, reported).where(is_recent | has_no_recent_row).select(rows.columns)
+
+
 def latest_typed_rows(typed: DataFrame) -> DataFrame:
-    """:func:`latest_rows` for rows that :func:`typed_measures` has already parsed."""
-    return keep_last(drop_null_keys(typed, SERIES).select(*SERIES, "value", *LATEST_ORDER), SERIES, LATEST_ORDER)
+    """:func:`latest_rows` for stored rows that :func:`typed_measures` has already parsed. They are scanned three times.
+
+    In a large history a task sees about one period, so aggregation alone would sort and shuffle most of the rows.
+    """
+    rows = drop_null_keys(typed, SERIES).select(*SERIES, "value", *LATEST_ORDER)
+    return keep_last(_without_superseded(rows), SERIES, LATEST_ORDER)
 
 
 def last_listed_rows(rows: DataFrame) -> DataFrame:

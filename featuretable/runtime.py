@@ -60,13 +60,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def materialize_table(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize_table(df: DataFrame, partition_by: Sequence[str] = (), compression: str | None = None) -> DataFrame:
     """Like :func:`materialize` but as Parquet, for a large result of which each later step reads only a part.
 
-    The copy is removed when the application ends.
+    ``compression`` names a codec other than the session's. The copy is removed when the application ends.
     """
     location = new_folder(df.sparkSession, "table")
-    df.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*partition_by).parquet(location)
+    writer = df.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*partition_by)
+    writer.parquet(location, compression=compression)
     remove_at_exit(df.sparkSession, location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
